@@ -1,0 +1,59 @@
+"""Small metadata operations on whichever file system Spark itself would use for a path."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A file or folder on a local disk, HDFS or an object store."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = path
+        self.hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self.file_system = self.hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def absolute_path(self) -> str:
+        """The path from the root of its file system, without scheme or host."""
+        return self.file_system.makeQualified(self.hadoop_path).toUri().getPath()
+
+    def exists(self) -> bool:
+        return self.file_system.exists(self.hadoop_path)
+
+    def is_file(self) -> bool:
+        return self.exists() and self.file_system.getFileStatus(self.hadoop_path).isFile()
+
+    def make_folder(self) -> None:
+        self.file_system.mkdirs(self.hadoop_path)
+
+    def names(self) -> list[str]:
+        """The names in the folder, or none if it does not exist."""
+        if not self.exists():
+            return []
+        entries = self.file_system.listStatus(self.hadoop_path)
+        return sorted(entries[index].getPath().getName() for index in range(len(entries)))
+
+    def greatest_number(self) -> int | None:
+        """The greatest name in a folder of numbered log entries, ignoring their extensions."""
+        stems = (name.partition(".")[0] for name in self.names())
+        return max((int(stem) for stem in stems if stem.isdigit()), default=None)
+
+    def read_text(self) -> str:
+        stream = self.file_system.open(self.hadoop_path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, text: str) -> None:
+        """Create the file so that readers see all of it or nothing. It must not exist yet."""
+        folder = self.hadoop_path.getParent().toString()
+        draft = Location(self.spark, f"{folder}/_draft-{uuid.uuid4().hex}")
+        stream = self.file_system.create(draft.hadoop_path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self.exists() or not self.file_system.rename(draft.hadoop_path, self.hadoop_path):
+            raise FileExistsError(f"another job has written {self.path} in the meantime")

@@ -1,0 +1,71 @@
+"""Scratch tables in the cluster's shared checkpoint folder.
+
+A written table cuts lineage, outlives any executor and tells the optimizer its true size. All of
+them lie in one folder that this application creates for itself and removes when it ends.
+"""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from arenalake.session import is_local
+from arenalake.sources.files import Location
+
+_short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if named:
+        return named.rstrip("/")
+    if is_local(spark):
+        return tempfile.gettempdir()
+    raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+
+
+@cache
+def _own_folder(spark: SparkSession, parent: str) -> str:
+    folder = Location(spark, f"{parent}/arenalake-{uuid.uuid4().hex}")
+    folder.make_folder()
+    folder.file_system.deleteOnExit(folder.hadoop_path)
+    return folder.path
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A path in scratch space at which nothing exists yet."""
+    parent = _short_lived_folder.get() or _own_folder(spark, shared_folder(spark))
+    return f"{parent}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made inside the block as soon as it ends."""
+    folder = Location(spark, scratch_path(spark, "block"))
+    token = _short_lived_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _short_lived_folder.reset(token)
+        folder.file_system.delete(folder.hadoop_path, True)
+
+
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute the rows once into a scratch table, and read it back in `reader` if one is given."""
+    spark = reader or rows.sparkSession
+    path = scratch_path(spark, "rows")
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialize the rows and compute some aggregates over all of them in the same pass."""
+    observation = Observation()
+    named = [measure.alias(name) for name, measure in measures.items()]
+    return materialize(rows.observe(observation, *named)), observation.get

@@ -1,0 +1,25 @@
+"""Profile snapshots, which bypass the topic and arrive as files holding one JSON array each."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from arenalake import schemas
+from arenalake.functions import json_text
+from arenalake.functions.numbers import divide_down
+
+
+def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
+    """Read a file or a folder of them. A damaged file fails the job, or its players would vanish."""
+    return spark.read.json(path, schema=schemas.SNAPSHOT, multiLine=True, mode="FAILFAST")
+
+
+def write_json_arrays(rows: DataFrame, folder: str, rows_per_file: int = 20_000) -> None:
+    """Write stored rows to a new folder as JSON arrays of at most `rows_per_file` objects.
+
+    Spark cannot split a JSON array, so many bounded files are what keeps their reader parallel.
+    """
+    chunk = divide_down(F.monotonically_increasing_id(), rows_per_file).alias("chunk")
+    objects = rows.select(chunk, json_text.serialize(F.struct(*rows.columns)).alias("object"))
+    array = F.concat(F.lit("["), F.array_join(F.collect_list("object"), ",\n"), F.lit("]"))
+    arrays = objects.groupBy("chunk").agg(array.alias("value")).select("value")
+    arrays.write.option("maxRecordsPerFile", 1).text(folder)
