@@ -46,6 +46,12 @@ def element_texts(text: Column) -> Column:
     return _parse(text, "array<string>")
 
 
+def unescape_surrogates(text: Column) -> Column:
+    """Spell out characters such as emoji, which Spark escapes when it copies nested JSON."""
+    doubled = F.to_json(F.array(text))
+    return element_texts(F.regexp_replace(doubled, r"(\\{4})|\\(\\uD[89A-F])", "$1$2"))[0]
+
+
 def is_object(text: Column) -> Column:
     """Whether the text is one complete JSON object."""
     return parse_object(text, "unused string").isNotNull()

@@ -1,7 +1,6 @@
 """Run every stage in order: day files, topic, Bronze, Silver, Gold."""
 
 import logging
-from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import SparkSession
@@ -10,28 +9,13 @@ from arenalake.jobs.gold import refresh_gold
 from arenalake.jobs.ingest import ingest_topic
 from arenalake.jobs.publish import publish_files
 from arenalake.jobs.silver import refresh_silver
+from arenalake.layers.tables import LakeLayout
 from arenalake.sources.files import Location
 from arenalake.sources.topic import FolderTopic, Topic
 
 log = logging.getLogger(__name__)
 
 
-@dataclass
-class LakeLayout:
-    """Where the stages keep their data under one root folder."""
-
-    root: str
-
-    def __post_init__(self) -> None:
-        self.topic = f"{self.root}/topic"
-        self.publish_report = f"{self.root}/publish_report"
-        self.bronze = f"{self.root}/bronze"
-        self.bronze_progress = f"{self.root}/bronze_progress"
-        self.silver = f"{self.root}/silver"
-        self.gold = f"{self.root}/gold"
-        self.finished_stages = f"{self.root}/finished_stages"
-
-
 def run_all_stages(
     spark: SparkSession,
     landing_dir: str,

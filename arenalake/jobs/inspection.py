@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from arenalake.jobs.reporting import report, store
+from arenalake.functions import json_text
+from arenalake.jobs.reporting import report
 from arenalake.layers.silver import is_type
 from arenalake.operators.joins import having_keys, lacking_keys, lookup
 from arenalake.operators.ranking import first_per_key
 from arenalake.schemas import KILL, KNOWN_TYPES
 from arenalake.sources import match_logs
 from arenalake.sources.scratch import materialize
+from arenalake.sources.table import stored
 
 ENTRIES_TRIED = 8
 SAMPLE_CHARACTERS = 2000
@@ -17,7 +19,7 @@ SAMPLE_CHARACTERS = 2000
 
 def scan_logs(logs: DataFrame, out_dir: str) -> DataFrame:
     """Store and return a row for each event of the readable logs, and report the other logs."""
-    scanned = store(match_logs.log_events(logs), f"{out_dir}/scanned")
+    scanned = stored(match_logs.log_events(logs), f"{out_dir}/scanned")
     unreadable = scanned.where(~F.col("is_readable")).select("log_url")
     report(unreadable, "match logs are unreadable", f"{out_dir}/unreadable_logs")
     return scanned.where(F.col("event_index").isNotNull()).drop("is_readable")
@@ -36,7 +38,7 @@ def inspect_samples(
     with_kill = having_keys(entries, profiles.where(is_type(KILL)), ["log_url"])
     chosen = first_per_key(with_kill, ["sample_id"], ["entry_index"])
     found = lookup(chosen, profiles, ["log_url"], "inner").drop("entry_index", "log_url")
-    found = store(found, f"{out_dir}/profiles")
+    found = stored(found, f"{out_dir}/profiles")
     unmatched = lacking_keys(sample_answers.select("sample_id"), found, ["sample_id"])
     report(unmatched, "samples have no log with a kill", f"{out_dir}/unmatched_samples")
     return found
@@ -45,18 +47,19 @@ def inspect_samples(
 def type_profiles(logs: DataFrame) -> DataFrame:
     """The event types of each readable log by frequency, with the first example of known types."""
     events = match_logs.log_events(logs, with_text=True).where(F.col("event_index").isNotNull())
-    example = F.when(is_type(*KNOWN_TYPES), F.substring("event_text", 1, SAMPLE_CHARACTERS))
+    example = F.when(is_type(*KNOWN_TYPES), F.col("event_text"))
     per_type = events.groupBy("log_url", "event_type").agg(
         F.count("*").alias("event_count"),
-        F.min(F.struct("event_index", example.alias("sample_text"))).alias("first"),
+        F.min(F.struct("event_index", example.alias("text"))).alias("first"),
     )
     in_log = Window.partitionBy("log_url")
     by_frequency = in_log.orderBy(F.desc("event_count"), "first.event_index")
+    sample_text = json_text.unescape_surrogates(F.col("first.text"))
     return per_type.select(
         "log_url",
         "event_type",
         "event_count",
         F.sum("event_count").over(in_log).alias("total_events"),
         F.row_number().over(by_frequency).alias("frequency_rank"),
-        "first.sample_text",
+        F.substring(sample_text, 1, SAMPLE_CHARACTERS).alias("sample_text"),
     )

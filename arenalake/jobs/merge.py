@@ -14,17 +14,16 @@ from pyspark.sql import functions as F
 
 from arenalake.jobs import silver as rebuilds
 from arenalake.jobs.gold import rebuild_player_stats
-from arenalake.jobs.silver import LIFECYCLE, of_family, with_family
 from arenalake.layers import gold, profiles, silver
 from arenalake.layers.envelopes import decode_records
-from arenalake.layers.tables import GoldTables, SilverTables
+from arenalake.layers.tables import GoldTables, SilverTables, stored_of_types, with_family
 from arenalake.operators.history import differences
 from arenalake.operators.joins import having_keys, lacking_keys, lookup
-from arenalake.schemas import FACT_TABLES
+from arenalake.schemas import FACT_TABLES, LIFECYCLE_TYPES
 from arenalake.session import concurrently
 from arenalake.sources.scratch import materialize, short_lived_scratch
 from arenalake.sources.snapshots import read_snapshots
-from arenalake.sources.table import INSERTED, UNCHANGED, UPDATED, KeyedTable, Manifest, Table
+from arenalake.sources.table import INSERTED, UNCHANGED, UPDATED, Manifest, Table
 from arenalake.sources.topic import Topic
 
 log = logging.getLogger(__name__)
@@ -65,7 +64,7 @@ def merge_facts(tables: SilverTables) -> None:
 
 def merge_fact_table(tables: SilverTables, name: str) -> None:
     def insert(new_events: DataFrame, state: Manifest) -> None:
-        rows = silver.facts(of_family(new_events, name), FACT_TABLES[name])
+        rows = stored_of_types(new_events, [FACT_TABLES[name]])
         tables.facts[name].append(rows, {"events": state.version})
 
     rebuild = partial(rebuilds.rebuild_fact_table, tables, name)
@@ -76,14 +75,16 @@ def merge_matches(tables: SilverTables) -> None:
     """Pair again the starts and ends of the matches that have gained one, old events included."""
 
     def upsert(new_events: DataFrame, state: Manifest) -> None:
-        new = of_family(new_events, LIFECYCLE)
-        touched = having_keys(of_family(tables.events.read(state), LIFECYCLE), new, ["match_id"])
+        new = stored_of_types(new_events, LIFECYCLE_TYPES)
+        old_and_new = stored_of_types(tables.events.read(state), LIFECYCLE_TYPES)
+        touched = having_keys(old_and_new, new, ["match_id"])
         flags = new.select("event_id", F.lit(True).alias("is_new"))
         events = materialize(lookup(touched, flags, ["event_id"]))
         starts = silver.match_starts(events, F.col("is_new").alias("new_start"))
         ends = silver.match_ends(events, F.col("is_new").alias("new_end"))
         change = F.when(F.col("new_start"), INSERTED).when(F.col("new_end"), UPDATED)
-        rows = silver.pair_matches(starts, ends).withColumn("change_type", change.otherwise(UNCHANGED))
+        rows = silver.pair_matches(starts, ends)
+        rows = rows.withColumn("change_type", change.otherwise(UNCHANGED))
         tables.matches.upsert(rows, {"events": state.version})
 
     rebuild = partial(rebuilds.rebuild_matches, tables)
@@ -106,7 +107,7 @@ def merge_profiles(tables: SilverTables, delivery: DataFrame) -> None:
         tables.history.upsert(changes, {"snapshots": state.version})
 
     rebuild = partial(rebuilds.rebuild_history, tables)
-    _catch_up(tables.history, "snapshots", tables.snapshots.changes, upsert, rebuild)
+    _catch_up(tables.history, "snapshots", tables.snapshots, upsert, rebuild)
     check_one_current_version(tables.history.read())
 
 
@@ -134,7 +135,7 @@ def update_player_stats(silver_tables: SilverTables, tables: GoldTables) -> None
     tables.tallies.append(gold.player_tallies(untallied), {"kills": progress["kills"]})
 
     fighters = gold.kill_sides(kills.written_since(players.progress["kills"], now["kills"]))
-    versions = history.changes.written_since(players.progress["history"], now["history"])
+    versions = history.written_since(players.progress["history"], now["history"])
     with short_lived_scratch(silver_tables.spark):
         accounts = fighters.select("account_id").union(versions.select("account_id")).distinct()
         of_touched = partial(having_keys, table=materialize(accounts), keys=["account_id"])
@@ -145,7 +146,7 @@ def update_player_stats(silver_tables: SilverTables, tables: GoldTables) -> None
 
 
 def _catch_up(
-    target: Table | KeyedTable,
+    target: Table,
     source_name: str,
     source: Table,
     merge: Callable[[DataFrame, Manifest], None],

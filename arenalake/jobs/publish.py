@@ -7,10 +7,10 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from arenalake.functions.numbers import total
-from arenalake.jobs.reporting import store
 from arenalake.layers.envelopes import with_record_bytes
 from arenalake.sources.day_files import LandingFolder, file_envelopes
 from arenalake.sources.scratch import materialize, short_lived_scratch
+from arenalake.sources.table import stored
 from arenalake.sources.topic import Topic
 
 log = logging.getLogger(__name__)
@@ -36,7 +36,7 @@ def publish_files(
     with short_lived_scratch(spark):
         parsed = materialize(landing.parsed())
         topic.send(with_record_bytes(file_envelopes(parsed)))
-        per_file = store(landing.counts(parsed), report_dir)
+        per_file = stored(landing.counts(parsed), report_dir)
     valid = F.col("is_valid")
     totals = per_file.agg(F.count_if(valid), F.count_if(~valid), total("envelope_count")).first()
     result = PublishReport(*totals)

@@ -4,25 +4,13 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from arenalake.sources.table import Table
+from arenalake.sources.table import write_table
 
 log = logging.getLogger(__name__)
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the table at `path` by the rows, and read it back."""
-    table = Table(rows.sparkSession, path, _nullable_schema(rows))
-    table.replace(rows)
-    return table.read()
-
-
-def report(findings: DataFrame, what: str, path: str) -> int:
-    """Store all findings as a table, warn if there are any, and return their number."""
-    count = Table(findings.sparkSession, path, _nullable_schema(findings)).replace(findings)
+def report(findings: DataFrame, what: str, path: str) -> None:
+    """Store all findings as a table, since there may be many, and warn if there are any."""
+    count = write_table(findings, path)
     if count:
         log.warning("%d %s, listed in %s", count, what, path)
-    return count
-
-
-def _nullable_schema(rows: DataFrame) -> str:
-    return ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)

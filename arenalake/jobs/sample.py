@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 
 from arenalake.audits.matches import draw_matches
-from arenalake.jobs.reporting import store
 from arenalake.layers import silver
 from arenalake.operators.joins import having_keys
 from arenalake.schemas import RECORD_ID, START
 from arenalake.sources.scratch import materialize, short_lived_scratch
+from arenalake.sources.table import stored, write_table
 
 
 def write_match_sample(bronze: DataFrame, out_dir: str, seed: int) -> DataFrame:
@@ -18,7 +18,8 @@ def write_match_sample(bronze: DataFrame, out_dir: str, seed: int) -> DataFrame:
     with short_lived_scratch(bronze.sparkSession):
         events = silver.typed_events(bronze, [START]).select("match_id", "mode", *RECORD_ID)
         events = materialize(events)
-        matches = store(draw_matches(events, seed), f"{out_dir}/matches")
+        matches = stored(draw_matches(events, seed), f"{out_dir}/matches")
         sampled = having_keys(events, matches.where("is_sampled"), ["match_id"])
-        store(bronze.join(sampled, list(RECORD_ID), "left_semi").select(*bronze.columns), f"{out_dir}/events")
+        sample = bronze.join(sampled, list(RECORD_ID), "left_semi").select(*bronze.columns)
+        write_table(sample, f"{out_dir}/events")
     return matches

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from arenalake.layers import profiles, quality, silver
-from arenalake.layers.tables import SilverTables
+from arenalake.layers.tables import SilverTables, stored_of_types, with_family
 from arenalake.schemas import FACT_TABLES, LIFECYCLE_TYPES
 from arenalake.session import concurrently
 from arenalake.sources.bronze import read_bronze
@@ -16,8 +16,6 @@ from arenalake.sources.table import Table
 
 log = logging.getLogger(__name__)
 
-LIFECYCLE = "lifecycle"
-
 
 def refresh_silver(
     spark: SparkSession, bronze_dir: str, silver_dir: str, snapshots_path: str | None = None
@@ -49,18 +47,6 @@ def refresh_silver(
     return metrics
 
 
-def with_family(events: DataFrame) -> DataFrame:
-    """Add the partition in which an event is stored: its fact table, `lifecycle` or `other`."""
-    family = F.when(silver.is_type(*LIFECYCLE_TYPES), LIFECYCLE)
-    for name, event_type in FACT_TABLES.items():
-        family = family.when(silver.is_type(event_type), name)
-    return events.withColumn("family", family.otherwise("other"))
-
-
-def of_family(stored_events: DataFrame, family: str) -> DataFrame:
-    return stored_events.where(F.col("family") == family)
-
-
 def rebuild_events(tables: SilverTables, bronze: DataFrame) -> None:
     """Deduplicate and parse Bronze, once for all the tables that follow from it."""
     tables.events.replace(with_family(silver.typed_events(bronze)))
@@ -72,13 +58,13 @@ def rebuild_facts(tables: SilverTables) -> None:
 
 def rebuild_fact_table(tables: SilverTables, name: str) -> None:
     state = tables.events.manifest()
-    rows = silver.facts(of_family(tables.events.read(state), name), FACT_TABLES[name])
+    rows = stored_of_types(tables.events.read(state), [FACT_TABLES[name]])
     tables.facts[name].replace(rows, {"events": state.version})
 
 
 def rebuild_matches(tables: SilverTables) -> None:
     state = tables.events.manifest()
-    rows = silver.matches(of_family(tables.events.read(state), LIFECYCLE))
+    rows = silver.matches(stored_of_types(tables.events.read(state), LIFECYCLE_TYPES))
     tables.matches.replace(rows, {"events": state.version})
 
 

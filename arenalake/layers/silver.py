@@ -43,6 +43,8 @@ def with_payload_fields(envelopes: DataFrame, event_types: Sequence[str]) -> Dat
 
     A field is null in rows whose type does not declare it, and a broken payload keeps its row.
     """
+    if not event_types:
+        return envelopes.drop("payload")
     fields = schemas.payload_fields(*event_types)
     payload = F.when(is_type(*event_types), F.col("payload"))
     parsed = json_text.spread(json_text.parse_object(payload, schemas.ddl(fields)))

@@ -1,10 +1,13 @@
-"""The stored tables of the Silver and Gold folders."""
+"""The folders of a lake, and the stored tables of Silver and Gold."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from arenalake import schemas
 from arenalake.layers.profiles import SNAPSHOT_KEY, VERSION_KEY
-from arenalake.layers.silver import fact_columns
+from arenalake.layers.silver import fact_columns, is_type
 from arenalake.sources.table import KeyedTable, Table
 
 EVENTS = (
@@ -31,6 +34,38 @@ MATCH_SUMMARY = (
 )
 ITEM_CATEGORY_STATS = "category string, pickup_count bigint"
 
+# The partition of the `events` table in which each known type is stored.
+FAMILIES = {
+    **dict.fromkeys(schemas.LIFECYCLE_TYPES, "lifecycle"),
+    **{event_type: name for name, event_type in schemas.FACT_TABLES.items()},
+}
+
+
+def with_family(events: DataFrame) -> DataFrame:
+    """Add the partition in which each event is stored. Unknown types share one."""
+    known = [F.when(is_type(event_type), family) for event_type, family in FAMILIES.items()]
+    return events.withColumn("family", F.coalesce(*known, F.lit("other")))
+
+
+def stored_of_types(stored_events: DataFrame, event_types: Sequence[str]) -> DataFrame:
+    """The stored events of some known types, read from their partitions alone."""
+    families = [FAMILIES[event_type] for event_type in event_types]
+    return stored_events.where(F.col("family").isin(families) & is_type(*event_types))
+
+
+class LakeLayout:
+    """Where the stages keep their data under one root folder."""
+
+    def __init__(self, root: str) -> None:
+        self.root = root
+        self.topic = f"{root}/topic"
+        self.publish_report = f"{root}/publish_report"
+        self.bronze = f"{root}/bronze"
+        self.bronze_progress = f"{root}/bronze_progress"
+        self.silver = f"{root}/silver"
+        self.gold = f"{root}/gold"
+        self.finished_stages = f"{root}/finished_stages"
+
 
 class SilverTables:
     """The six published Silver tables, and two that let later deliveries be merged into them.
@@ -41,7 +76,6 @@ class SilverTables:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
-        self.folder = folder
         self.events = Table(spark, f"{folder}/events", EVENTS, partition_by=["family"])
         self.snapshots = KeyedTable(spark, f"{folder}/snapshots", SNAPSHOTS, SNAPSHOT_KEY)
         self.facts = {

@@ -2,9 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,7 +38,8 @@ def with_regression(
     rows, training, constant = _prepare(rows, features, label, default)
     if constant is not None:
         return rows.withColumn("prediction", F.lit(constant))
-    return LinearRegression(regParam=_RIDGE, solver="normal").fit(training).transform(rows)
+    model = LinearRegression(regParam=_RIDGE, solver="normal").fit(training)
+    return rows.withColumn("prediction", _linear_term(model, features))
 
 
 def with_probability(rows: DataFrame, features: Sequence[Column], label: Column) -> DataFrame:
@@ -46,8 +47,16 @@ def with_probability(rows: DataFrame, features: Sequence[Column], label: Column)
     rows, training, constant = _prepare(rows, features, label, 0.5)
     if constant is not None:
         return rows.withColumn("prediction", F.lit(constant))
-    scored = LogisticRegression(regParam=_RIDGE, tol=1e-4).fit(training).transform(rows)
-    return scored.withColumn("prediction", vector_to_array(F.col("probability"))[1])
+    model = LogisticRegression(regParam=_RIDGE, tol=1e-4).fit(training)
+    return rows.withColumn("prediction", 1 / (1 + F.exp(-_linear_term(model, features))))
+
+
+def _linear_term(
+    model: LinearRegressionModel | LogisticRegressionModel, features: Sequence[Column]
+) -> Column:
+    """The fitted model as a plain expression, which needs neither vectors nor the model in tasks."""
+    weighted = zip(model.coefficients.toArray().tolist(), features, strict=True)
+    return sum((weight * feature for weight, feature in weighted), F.lit(model.intercept))
 
 
 def _prepare(
@@ -59,8 +68,7 @@ def _prepare(
         least=F.min("label"),
         greatest=F.max("label"),
     )
-    rows = with_features(rows, features)
     constant = None
     if labels["least"] == labels["greatest"]:
         constant = default if labels["least"] is None else labels["least"]
-    return rows, rows.where(F.col("label").isNotNull()), constant
+    return rows, with_features(rows.where(F.col("label").isNotNull()), features), constant

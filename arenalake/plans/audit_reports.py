@@ -6,10 +6,10 @@ from arenalake.audits import content, deliveries, matches
 from arenalake.jobs.sample import write_match_sample
 from arenalake.layers import quality, silver
 from arenalake.layers.envelopes import decode_records
-from arenalake.plans.inputs import MATCH_COLUMNS, SEED, Inputs
+from arenalake.plans.inputs import MATCH_COLUMNS, SEED, Inputs, open_inputs
 from arenalake.schemas import END, KILL, LIFECYCLE_TYPES, PICKUP
 from arenalake.sources import day_files, match_logs
-from arenalake.sources.scratch import materialize, scratch_path
+from arenalake.sources.scratch import scratch_path
 
 
 def _stages(inputs: Inputs) -> dict[str, DataFrame]:
@@ -20,78 +20,84 @@ def _stages(inputs: Inputs) -> dict[str, DataFrame]:
     }
 
 
+def event_union(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All envelopes of day files, topic and Bronze with their stage, to trace where an event is."""
+    return deliveries.envelopes_of_all_stages(_stages(open_inputs(spark, data_dir)))
+
+
 def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many events lie in each combination of day files, topic and Bronze."""
-    return deliveries.reconcile_stages(_stages(Inputs(spark, data_dir)))
+    return deliveries.reconcile_stages(_stages(open_inputs(spark, data_dir)))
 
 
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events delivered more than once, how far apart, and whether the copies disagree."""
-    return deliveries.duplicate_deliveries(Inputs(spark, data_dir).bronze())
+    return deliveries.duplicate_deliveries(open_inputs(spark, data_dir).bronze())
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which past days the rows of each ingestion day reopen."""
-    return deliveries.late_arrivals(Inputs(spark, data_dir).bronze())
+    return deliveries.late_arrivals(open_inputs(spark, data_dir).bronze())
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of topic offsets that never reached Bronze."""
-    return deliveries.offset_gaps(Inputs(spark, data_dir).bronze())
+    return deliveries.offset_gaps(open_inputs(spark, data_dir).bronze())
 
 
 def key_affinity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each match kept to one topic partition, and how far out of order it arrived."""
-    return deliveries.key_affinity(Inputs(spark, data_dir).bronze())
+    return deliveries.key_affinity(open_inputs(spark, data_dir).bronze())
 
 
 def quality_metrics_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The duplicate and loss figures as they stood at the end of each ingestion day."""
-    bronze = Inputs(spark, data_dir).bronze()
+    bronze = open_inputs(spark, data_dir).bronze()
     events = silver.deduplicate(silver.blank_other_types(bronze, LIFECYCLE_TYPES))
     return quality.daily_metrics(bronze, events)
 
 
 def event_type_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event types of the raw log by frequency, with the first example of each."""
-    return content.event_type_frequency(Inputs(spark, data_dir).bronze())
+    return content.event_type_frequency(open_inputs(spark, data_dir).bronze())
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payload fields and JSON kinds that events really carry, held against the declared ones."""
-    return content.payload_schema_drift(silver.deduplicate(Inputs(spark, data_dir).bronze()))
+    return content.payload_schema_drift(silver.deduplicate(open_inputs(spark, data_dir).bronze()))
 
 
 def recover_account_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing account ids, recovered from the nicknames that the same match shows elsewhere."""
-    return content.recover_account_ids(Inputs(spark, data_dir).events(KILL, PICKUP))
+    return content.recover_account_ids(open_inputs(spark, data_dir).events(KILL, PICKUP))
 
 
 def match_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each match's number of events of every type, and whether it holds a kill."""
-    return matches.match_event_counts(silver.deduplicate(Inputs(spark, data_dir).bronze()))
+    return matches.match_event_counts(open_inputs(spark, data_dir).all_events())
 
 
 def incomplete_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matches suspected of log loss, with how far their logs got."""
-    events = silver.typed_events(Inputs(spark, data_dir).bronze(), LIFECYCLE_TYPES)
-    events = materialize(events.select("event_type", *MATCH_COLUMNS))
+    inputs = open_inputs(spark, data_dir)
+    events = inputs.reusable(inputs.all_events(*LIFECYCLE_TYPES), MATCH_COLUMNS)
     return matches.incomplete_matches(silver.matches(events), events)
 
 
 def match_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orphans, doubled starts and ends, reversed times, wrong durations and stray events."""
-    return matches.integrity_issues(silver.typed_events(Inputs(spark, data_dir).bronze(), [END]))
+    return matches.integrity_issues(open_inputs(spark, data_dir).all_events(END))
 
 
 def match_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every match, and whether it is in the written sample of a tenth of each mode's matches."""
-    return write_match_sample(Inputs(spark, data_dir).bronze(), scratch_path(spark, "sample"), SEED)
+    bronze = open_inputs(spark, data_dir).bronze()
+    return write_match_sample(bronze, scratch_path(spark, "sample"), SEED)
 
 
 def sampled_match_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matches listed by the game service, their log addresses and which logs are missing."""
-    table = Inputs(spark, data_dir).table
+    table = open_inputs(spark, data_dir).table
     return match_logs.sampled_assets(
         table("sample_responses"), table("match_responses"), table("match_logs")
     )

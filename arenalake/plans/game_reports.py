@@ -3,144 +3,143 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from arenalake.analytics import activity, combat, matches, network, sketches, tiers, weapons
-from arenalake.jobs.reporting import store
 from arenalake.layers.silver import is_type
-from arenalake.plans.inputs import SEED, Inputs
-from arenalake.schemas import ACCOUNT_FIELDS, DAMAGE, GAMEPLAY_TYPES, KILL, LIFECYCLE_TYPES, PICKUP
+from arenalake.plans.inputs import SEED, Inputs, open_inputs
+from arenalake.schemas import ACCOUNT_FIELDS, DAMAGE, KILL, LIFECYCLE_TYPES, PICKUP
 from arenalake.sources.scratch import scratch_path
+from arenalake.sources.table import stored
 
 
-def _kills_and(
-    other_type: str, inputs: Inputs, columns: list[str]
-) -> tuple[DataFrame, DataFrame]:
-    events = inputs.stored_events([KILL, other_type], ["attacker_account_id", *columns])
+def _kills_and(other_type: str, inputs: Inputs, columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    events = inputs.reusable(inputs.events(KILL, other_type), ["attacker_account_id", *columns])
     return events.where(is_type(KILL)), events.where(is_type(other_type))
 
 
 def weapon_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Use, reach and pickups of every weapon."""
     columns = ["weapon", "distance", "item_id"]
-    return weapons.weapon_stats(*_kills_and(PICKUP, Inputs(spark, data_dir), columns))
+    return weapons.weapon_stats(*_kills_and(PICKUP, open_inputs(spark, data_dir), columns))
 
 
 def kill_distance_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kills made from implausibly far for their weapon."""
-    return weapons.distance_outliers(Inputs(spark, data_dir).kills())
+    return weapons.distance_outliers(open_inputs(spark, data_dir).kills())
 
 
 def player_weapon_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's weapons ranked by kills."""
-    return weapons.player_weapon_ranking(Inputs(spark, data_dir).kills())
+    return weapons.player_weapon_ranking(open_inputs(spark, data_dir).kills())
 
 
 def loot_to_kill_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often, and how soon, picking up each weapon leads to a kill with it."""
     columns = ["match_id", "event_time", "weapon", "account_id", "item_id", "category"]
-    return weapons.loot_to_kill_funnel(*_kills_and(PICKUP, Inputs(spark, data_dir), columns))
+    return weapons.loot_to_kill_funnel(*_kills_and(PICKUP, open_inputs(spark, data_dir), columns))
 
 
 def frequent_loadouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sets of items that players often collect together within a match."""
-    return weapons.frequent_loadouts(Inputs(spark, data_dir).events(PICKUP))
+    return weapons.frequent_loadouts(open_inputs(spark, data_dir).events(PICKUP))
 
 
 def kills_with_tier_at_event(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every kill with the tiers that both players held at that moment."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return tiers.kills_with_tiers(inputs.kills(), inputs.profile_history())
 
 
 def tier_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How players move between tiers from one snapshot to the next."""
-    return tiers.tier_transitions(Inputs(spark, data_dir).settled_snapshots())
+    return tiers.tier_transitions(open_inputs(spark, data_dir).settled_snapshots())
 
 
 def tier_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best players of each current tier by K/D ratio."""
-    return tiers.tier_leaderboard(Inputs(spark, data_dir).player_stats())
+    return tiers.tier_leaderboard(open_inputs(spark, data_dir).player_stats())
 
 
 def map_mode_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match volume, log loss, duration and kills by map and mode, with all subtotals."""
-    return matches.map_mode_cube(Inputs(spark, data_dir).match_summary())
+    return matches.map_mode_cube(open_inputs(spark, data_dir).match_summary())
 
 
 def player_match_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each match's scoreboard: kills, deaths, damage, pickups and finishing place."""
-    return matches.scoreboards(Inputs(spark, data_dir).gameplay())
+    return matches.scoreboards(open_inputs(spark, data_dir).gameplay())
 
 
 def concurrent_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The peak number of matches running at once in each hour."""
-    return matches.concurrent_matches(Inputs(spark, data_dir).events(*LIFECYCLE_TYPES))
+    return matches.concurrent_matches(open_inputs(spark, data_dir).events(*LIFECYCLE_TYPES))
 
 
 def kill_assists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The players who hit a victim shortly before someone else made the kill."""
     columns = ["event_id", "match_id", "event_time", "victim_account_id", "damage"]
-    return combat.kill_assists(*_kills_and(DAMAGE, Inputs(spark, data_dir), columns))
+    return combat.kill_assists(*_kills_and(DAMAGE, open_inputs(spark, data_dir), columns))
 
 
 def kill_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's longest and current run of kills without dying."""
-    return combat.kill_streaks(Inputs(spark, data_dir).kills())
+    return combat.kill_streaks(open_inputs(spark, data_dir).kills())
 
 
 def daily_active_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily, new and trailing seven-day active players."""
-    return activity.daily_active_players(Inputs(spark, data_dir).gameplay())
+    return activity.daily_active_players(open_inputs(spark, data_dir).gameplay())
 
 
 def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many players of each first-seen day come back on each later day."""
-    return activity.retention_cohorts(Inputs(spark, data_dir).gameplay())
+    return activity.retention_cohorts(open_inputs(spark, data_dir).gameplay())
 
 
 def frequent_coplayers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of players who share at least three matches, and their kills of each other."""
-    events = Inputs(spark, data_dir).stored_events(GAMEPLAY_TYPES, ["match_id", *ACCOUNT_FIELDS])
+    inputs = open_inputs(spark, data_dir)
+    events = inputs.reusable(inputs.gameplay(), ["match_id", *ACCOUNT_FIELDS])
     return network.frequent_coplayers(events, events.where(is_type(KILL)))
 
 
 def kill_graph_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players ranked by whom they beat."""
-    return network.kill_graph_rank(Inputs(spark, data_dir).kills())
+    return network.kill_graph_rank(open_inputs(spark, data_dir).kills())
 
 
 def kill_trading_cores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tight circles of players who all kill one another."""
-    return network.kill_trading_cores(Inputs(spark, data_dir).kills())
+    return network.kill_trading_cores(open_inputs(spark, data_dir).kills())
 
 
 def player_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Communities of players who mostly fight among themselves."""
-    return network.player_communities(Inputs(spark, data_dir).kills(), SEED)
+    return network.player_communities(open_inputs(spark, data_dir).kills(), SEED)
 
 
 def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of accounts tied together by having used the same nicknames."""
-    table = Inputs(spark, data_dir).table
+    table = open_inputs(spark, data_dir).table
     return network.linked_accounts(table("profile_snapshots").unionByName(table("profile_updates")))
 
 
 def approx_active_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct players per day, per week and overall, from stored daily sketches."""
-    daily = sketches.daily_player_sketches(Inputs(spark, data_dir).gameplay())
-    return sketches.player_estimates(store(daily, scratch_path(spark, "player_sketches")))
+    daily = sketches.daily_player_sketches(open_inputs(spark, data_dir).gameplay())
+    return sketches.player_estimates(stored(daily, scratch_path(spark, "player_sketches")))
 
 
 def approx_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of delivery delay per day and event type."""
-    return sketches.delivery_lag_percentiles(Inputs(spark, data_dir).bronze())
+    return sketches.delivery_lag_percentiles(open_inputs(spark, data_dir).bronze())
 
 
 def approx_hot_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The match keys that overload each topic partition, found in bounded memory."""
-    return sketches.hot_matches(Inputs(spark, data_dir).bronze())
+    return sketches.hot_matches(open_inputs(spark, data_dir).bronze())
 
 
 def approx_replay_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's records screened against a stored Bloom filter of all event ids in Bronze."""
-    inputs = Inputs(spark, data_dir)
-    seen_ids = store(sketches.seen_ids_filter(inputs.bronze()), scratch_path(spark, "seen_ids"))
+    inputs = open_inputs(spark, data_dir)
+    seen_ids = stored(sketches.seen_ids_filter(inputs.bronze()), scratch_path(spark, "seen_ids"))
     return sketches.screen_replays(inputs.topic().read(), seen_ids)

@@ -1,16 +1,18 @@
-"""The inputs of queries, and the Silver rows that they derive from them on the fly."""
+"""Where queries get their rows: from raw input tables, or from a lake that the jobs have built."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from arenalake.layers import gold, profiles, silver
+from arenalake.layers.tables import LakeLayout, SilverTables, stored_of_types
 from arenalake.schemas import GAMEPLAY_TYPES, KILL, LIFECYCLE_TYPES, payload_fields
-from arenalake.sources.bronze import store_bronze
+from arenalake.sources.bronze import read_bronze, store_bronze
 from arenalake.sources.day_files import land_files
 from arenalake.sources.inputs import input_path, read_input
 from arenalake.sources.scratch import materialize, scratch_path
 from arenalake.sources.snapshots import write_json_arrays
+from arenalake.sources.table import read_manifest
 from arenalake.sources.topic import FolderTopic
 
 SEED = 7
@@ -18,7 +20,7 @@ MATCH_COLUMNS = ("match_id", "event_time", *payload_fields(*LIFECYCLE_TYPES))
 
 
 class Inputs:
-    """The raw tables of one data folder."""
+    """A folder of raw input tables. Silver rows are derived from them on the fly."""
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self.spark = spark
@@ -33,18 +35,16 @@ class Inputs:
     def topic(self) -> FolderTopic:
         return FolderTopic(self.spark, input_path(self.data_dir, "topic_records"))
 
+    def all_events(self, *parsed_types: str) -> DataFrame:
+        """The events of every type, with at least the payload fields of `parsed_types`."""
+        return silver.typed_events(self.bronze(), parsed_types)
+
     def events(self, *event_types: str) -> DataFrame:
         return silver.events_of_types(self.bronze(), event_types)
 
-    def stored_events(self, event_types: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    def reusable(self, events: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Some columns of the events, deduplicated once for a query that reads them repeatedly."""
-        return materialize(self.events(*event_types).select("event_type", *columns))
-
-    def gameplay(self) -> DataFrame:
-        return self.events(*GAMEPLAY_TYPES)
-
-    def kills(self) -> DataFrame:
-        return silver.kills(self.events(KILL))
+        return materialize(events.select("event_type", *columns))
 
     def settled_snapshots(self) -> DataFrame:
         return profiles.settle_snapshots(self.table("profile_snapshots"))
@@ -52,6 +52,12 @@ class Inputs:
     def profile_history(self) -> DataFrame:
         return profiles.profile_history(self.settled_snapshots())
 
+    def gameplay(self) -> DataFrame:
+        return self.events(*GAMEPLAY_TYPES)
+
+    def kills(self) -> DataFrame:
+        return silver.kills(self.events(KILL))
+
     def current_profiles(self) -> DataFrame:
         return profiles.current_profiles(self.profile_history())
 
@@ -59,7 +65,7 @@ class Inputs:
         return gold.player_stats(gold.player_tallies(self.kills()), self.profile_history())
 
     def match_summary(self) -> DataFrame:
-        events = self.stored_events([*LIFECYCLE_TYPES, KILL], MATCH_COLUMNS)
+        events = self.reusable(self.events(*LIFECYCLE_TYPES, KILL), MATCH_COLUMNS)
         return gold.match_summary(silver.matches(events), events.where(silver.is_type(KILL)))
 
     def landing_folder(self) -> str:
@@ -79,3 +85,39 @@ class Inputs:
         folder = scratch_path(self.spark, "bronze")
         store_bronze(self.bronze(), folder)
         return folder
+
+
+class LakeInputs(Inputs):
+    """A lake folder. Reports read its stored Silver tables and need not deduplicate again."""
+
+    def __init__(self, spark: SparkSession, data_dir: str) -> None:
+        super().__init__(spark, data_dir)
+        self.lake = LakeLayout(data_dir)
+        self.silver = SilverTables(spark, self.lake.silver)
+
+    def bronze(self) -> DataFrame:
+        return read_bronze(self.spark, self.lake.bronze)
+
+    def topic(self) -> FolderTopic:
+        return FolderTopic(self.spark, self.lake.topic)
+
+    def all_events(self, *parsed_types: str) -> DataFrame:
+        return self.silver.events.read()
+
+    def events(self, *event_types: str) -> DataFrame:
+        return stored_of_types(self.silver.events.read(), event_types)
+
+    def reusable(self, events: DataFrame, columns: Sequence[str]) -> DataFrame:
+        return events.select("event_type", *columns)
+
+    def settled_snapshots(self) -> DataFrame:
+        return self.silver.snapshots.read()
+
+    def profile_history(self) -> DataFrame:
+        return self.silver.history.read()
+
+
+def open_inputs(spark: SparkSession, data_dir: str) -> Inputs:
+    """The lake in the folder if it holds one, and otherwise its raw input tables."""
+    is_lake = read_manifest(spark, f"{LakeLayout(data_dir).silver}/events").version > 0
+    return LakeInputs(spark, data_dir) if is_lake else Inputs(spark, data_dir)

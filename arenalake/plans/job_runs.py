@@ -12,7 +12,7 @@ from arenalake.functions.nulls import all_present
 from arenalake.functions.numbers import or_zero, total
 from arenalake.functions.times import utc_date
 from arenalake.jobs import alerts, compaction, inspection
-from arenalake.jobs.end_to_end import LakeLayout, run_all_stages
+from arenalake.jobs.end_to_end import run_all_stages
 from arenalake.jobs.export import Export
 from arenalake.jobs.gold import refresh_gold
 from arenalake.jobs.ingest import ingest_topic
@@ -21,7 +21,7 @@ from arenalake.jobs.quarantine import RecordScreening
 from arenalake.jobs.silver import record_run, refresh_silver
 from arenalake.layers import silver
 from arenalake.layers.envelopes import decode_records
-from arenalake.layers.tables import GoldTables, SilverTables
+from arenalake.layers.tables import GoldTables, LakeLayout, SilverTables
 from arenalake.operators.unions import union_all
 from arenalake.plans.inputs import Inputs
 from arenalake.schemas import ENVELOPE_FIELDS, LIFECYCLE_TYPES, RECORD_ID
@@ -217,10 +217,12 @@ def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _as_ingested(bronze: DataFrame) -> DataFrame:
-    """Give each topic partition tasks of its own, with ranges of offsets standing in for batches."""
-    batch = F.struct("kafka_partition", F.shiftright("kafka_offset", 16).alias("range"))
-    batches = bronze.select(batch).distinct().count()
-    return bronze.repartitionByRange(max(batches, 1), batch)
+    """Give each topic partition tasks of its own, with runs of offsets standing in for batches."""
+    partitions = bronze.agg(F.collect_set("kafka_partition")).first()[0] or [0]
+    tasks_each = bronze.sparkSession.sparkContext.defaultParallelism
+    partition = F.array_position(F.lit(partitions), F.col("kafka_partition"))
+    task = partition * tasks_each + F.pmod(F.shiftright("kafka_offset", 16), F.lit(tasks_each))
+    return bronze.repartitionById(len(partitions) * tasks_each, task.cast("int"))
 
 
 def daily_event_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,60 +3,99 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from arenalake.layers import envelopes, gold, silver
-from arenalake.plans.inputs import MATCH_COLUMNS, Inputs
-from arenalake.schemas import DAMAGE, LIFECYCLE_TYPES, PICKUP
+from arenalake.plans.inputs import MATCH_COLUMNS, open_inputs
+from arenalake.schemas import DAMAGE, END, LIFECYCLE_TYPES, PICKUP, START
+from arenalake.sources.day_files import LandingFolder, file_envelopes
+from arenalake.sources.snapshots import read_snapshots
+
+
+def json_event_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every envelope of the valid landed day files, with its file and position."""
+    landing = LandingFolder(spark, open_inputs(spark, data_dir).landing_folder())
+    return file_envelopes(landing.parsed())
+
+
+def json_snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profile snapshots as read from the JSON array files in which they are delivered."""
+    return read_snapshots(spark, open_inputs(spark, data_dir).snapshot_folder())
 
 
 def item_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category of every picked-up item according to the item lists."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return envelopes.classify_pickups(inputs.table("match_actions"), inputs.table("item_lists"))
 
 
 def envelope_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed game actions as envelopes with a stable id, an ISO time and a JSON payload."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return envelopes.encode_actions(inputs.table("match_actions"), inputs.table("item_lists"))
 
 
+def envelope_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The envelope and lineage of every record on the topic, to look at it before ingesting."""
+    return envelopes.decode_records(open_inputs(spark, data_dir).topic().read())
+
+
 def event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earliest delivery of each event over the whole Bronze history."""
-    return silver.deduplicate(Inputs(spark, data_dir).bronze())
+    return silver.deduplicate(open_inputs(spark, data_dir).bronze())
 
 
 def silver_kills(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed fact table of kills."""
-    return Inputs(spark, data_dir).kills()
+    return open_inputs(spark, data_dir).kills()
 
 
 def silver_damages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed fact table of hits."""
-    return silver.damages(Inputs(spark, data_dir).events(DAMAGE))
+    return silver.damages(open_inputs(spark, data_dir).events(DAMAGE))
 
 
 def silver_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed fact table of item pickups."""
-    return silver.pickups(Inputs(spark, data_dir).events(PICKUP))
+    return silver.pickups(open_inputs(spark, data_dir).events(PICKUP))
+
+
+def match_starts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The starts of matches with their settings."""
+    return silver.match_starts(open_inputs(spark, data_dir).events(START))
+
+
+def match_ends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ends of matches with their outcome, including those whose start never came."""
+    return silver.match_ends(open_inputs(spark, data_dir).events(END))
 
 
 def silver_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match starts paired with their ends, and flagged where the end is missing."""
-    return silver.matches(Inputs(spark, data_dir).stored_events(LIFECYCLE_TYPES, MATCH_COLUMNS))
+    inputs = open_inputs(spark, data_dir)
+    return silver.matches(inputs.reusable(inputs.events(*LIFECYCLE_TYPES), MATCH_COLUMNS))
 
 
 def player_profile_scd(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Type 2 history of every account's nickname and tier."""
-    return Inputs(spark, data_dir).profile_history()
+    return open_inputs(spark, data_dir).profile_history()
+
+
+def current_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account's present nickname and tier, whether or not it has played."""
+    return open_inputs(spark, data_dir).current_profiles()
+
+
+def kills_per_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of kills in every match, including matches whose start never came."""
+    return gold.kills_per_match(open_inputs(spark, data_dir).kills())
 
 
 def player_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's kills, deaths, K/D ratio, favourite weapon and current profile."""
-    return Inputs(spark, data_dir).player_stats()
+    return open_inputs(spark, data_dir).player_stats()
 
 
 def match_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each started match with its settings, outcome and total kills."""
-    return Inputs(spark, data_dir).match_summary()
+    return open_inputs(spark, data_dir).match_summary()
 
 
 def item_category_stats(spark: SparkSession, data_dir: str) -> DataFrame:

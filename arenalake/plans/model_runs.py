@@ -2,54 +2,53 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arenalake.layers import silver
 from arenalake.models import cheating, durations, players, ratings, recommendations
 from arenalake.models.training import cutoff_date
-from arenalake.plans.inputs import SEED, Inputs
-from arenalake.schemas import ACCOUNT_FIELDS, END, GAMEPLAY_TYPES, KILL, PICKUP
+from arenalake.plans.inputs import SEED, open_inputs
+from arenalake.schemas import ACCOUNT_FIELDS, END, KILL, PICKUP
 
 
 def daily_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's Elo rating after every day with a duel."""
-    return ratings.daily_elo(Inputs(spark, data_dir).kills())
+    return ratings.daily_elo(open_inputs(spark, data_dir).kills())
 
 
 def skill_strength_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """One Bradley-Terry strength per player, fitted to the whole kill history."""
-    return ratings.bradley_terry(Inputs(spark, data_dir).kills())
+    return ratings.bradley_terry(open_inputs(spark, data_dir).kills())
 
 
 def playstyle_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players in four groups by how much they fight, loot and shoot from afar."""
-    return players.playstyle_clusters(Inputs(spark, data_dir).events(KILL, PICKUP), SEED)
+    return players.playstyle_clusters(open_inputs(spark, data_dir).events(KILL, PICKUP), SEED)
 
 
 def tier_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's tier level as estimated from play alone."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return players.tier_prediction(inputs.gameplay(), inputs.current_profiles())
 
 
 def churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that each player stays away during the last week of the log."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return players.churn_prediction(inputs.gameplay(), cutoff_date(inputs.bronze()))
 
 
 def weapon_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three untried weapons for each player, learned from players with the same favourite."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return recommendations.recommend_weapons(inputs.kills(), cutoff_date(inputs.bronze()))
 
 
 def lost_end_duration_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each match lasted, estimated without its end event."""
-    return durations.estimate_durations(silver.typed_events(Inputs(spark, data_dir).bronze(), [END]))
+    return durations.estimate_durations(open_inputs(spark, data_dir).all_events(END))
 
 
 def cheat_suspect_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each attacker's kill rate, reach and damage are for its tier and weapons."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     columns = ["match_id", *ACCOUNT_FIELDS, "weapon", "distance", "damage_type", "damage"]
-    events = inputs.stored_events(GAMEPLAY_TYPES, columns)
+    events = inputs.reusable(inputs.gameplay(), columns)
     return cheating.suspect_scores(events, inputs.current_profiles())

@@ -11,8 +11,9 @@ from arenalake.functions import json_text
 from arenalake.operators.joins import lookup
 
 LOG_EVENT = "_T string, at string, actor struct<id: string>, target struct<id: string>"
-SAMPLE_ANSWER = "data struct<relationships: struct<matches: struct<data: array<struct<id: string>>>>>"
-MATCH_ANSWER = "included array<struct<type: string, attributes: struct<URL: string>>>"
+# Array elements are variants, so that one of an unexpected shape does not spoil the others.
+SAMPLE_ANSWER = "data struct<relationships: struct<matches: struct<data: array<variant>>>>"
+MATCH_ANSWER = "included array<variant>"
 
 
 def read_log_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,19 +73,27 @@ def log_events(logs: DataFrame, with_text: bool = False) -> DataFrame:
     )
 
 
+def _text_at(element: Column, path: str) -> Column:
+    return F.try_variant_get(element, path, "string")
+
+
 def sample_entries(sample_answers: DataFrame) -> DataFrame:
     """The matches that each sample lists: `sample_id`, `entry_index` from 1 and `match_id`."""
     answer = json_text.parse_object(F.col("body"), SAMPLE_ANSWER)
-    match_ids = answer["data"]["relationships"]["matches"]["data"]["id"]
-    entries = sample_answers.select("sample_id", F.posexplode(match_ids).alias("index", "match_id"))
-    return entries.select("sample_id", (F.col("index") + 1).alias("entry_index"), "match_id")
+    listed = F.posexplode(answer["data"]["relationships"]["matches"]["data"])
+    return sample_answers.select("sample_id", listed.alias("index", "entry")).select(
+        "sample_id",
+        (F.col("index") + 1).alias("entry_index"),
+        _text_at(F.col("entry"), "$.id").alias("match_id"),
+    )
 
 
 def log_addresses(match_answers: DataFrame) -> DataFrame:
     """The `log_url` of each match: the address of its first asset, or null."""
     included = json_text.parse_object(F.col("body"), MATCH_ANSWER)["included"]
-    first_asset = F.get(F.filter(included, lambda item: item["type"] == "asset"), 0)
-    return match_answers.select("match_id", first_asset["attributes"]["URL"].alias("log_url"))
+    assets = F.filter(included, lambda element: _text_at(element, "$.type") == "asset")
+    address = _text_at(F.get(assets, 0), "$.attributes.URL")
+    return match_answers.select("match_id", address.alias("log_url"))
 
 
 def sampled_assets(sample_answers: DataFrame, match_answers: DataFrame, logs: DataFrame) -> DataFrame:

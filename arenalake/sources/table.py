@@ -1,14 +1,15 @@
 """Parquet tables whose every write is all or nothing.
 
-A write goes to a folder of its own and takes effect when a small manifest naming that folder is
-published. A job that stops halfway therefore leaves the table as it was, and a running reader keeps
-its files. Nothing is deleted: `unused_folders` tells a retention policy what may go. A table has
-one writer at a time.
+Spark's overwrite deletes a table before writing it anew, so a job that stops leaves nothing. Here
+a write goes to a folder of its own and takes effect when a small manifest naming that folder is
+published. A stopped job leaves the table as it was, and a running reader keeps its files. Nothing
+is deleted: `unused_folders` tells a retention policy what may go. A table has one writer at a time.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -26,12 +27,13 @@ INSERTED, UPDATED, UNCHANGED, DELETED = "inserted", "updated", "unchanged", "del
 
 @dataclass(frozen=True)
 class Manifest:
-    """The state of a table after one write."""
+    """The state of a table after one write. `folders` has their row counts, oldest first."""
 
     version: int = 0
     replaced_at: int = 0
-    folders: list[str] = field(default_factory=list)
+    folders: dict[str, int] = field(default_factory=dict)
     progress: dict[str, int] = field(default_factory=dict)
+    definition: dict = field(default_factory=dict)
 
     def covers(self, progress: Progress | None) -> bool:
         """Whether every named input has already been applied up to the given position."""
@@ -60,6 +62,7 @@ class Table:
         self.columns = StructType.fromDDL(schema).fieldNames()
         self.partition_by = list(partition_by)
         self.file_format = file_format
+        self.definition = {"schema": schema, "file_format": file_format}
 
     def manifest(self) -> Manifest:
         """The table's present state. Its version is 0 before the first write."""
@@ -70,11 +73,10 @@ class Table:
         return self._scan((manifest or self.manifest()).folders).drop("commit")
 
     def written_since(self, version: int, manifest: Manifest) -> DataFrame:
-        """The rows added by writes after `version`, up to the state `manifest`."""
+        """The rows of the writes after `version`, up to the state `manifest`."""
         if version < manifest.replaced_at:
             raise LookupError(f"{self.path} was replaced after version {version}")
-        later = [name for name in manifest.folders if _version_of(name) > version]
-        return self._scan(later).drop("commit")
+        return self._scan(f for f in manifest.folders if _version_of(f) > version).drop("commit")
 
     def replace(self, rows: DataFrame, progress: Progress | None = None) -> int:
         """Make `rows` the whole table and return their number."""
@@ -86,12 +88,12 @@ class Table:
         """Add `rows` and return their number. `verify` sees the new files first and may raise."""
         return self._write(rows, progress, replacing=False, verify=verify)
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.format(self.file_format).schema(f"{self.schema}, commit string")
-        if folders:
-            reader = reader.option("basePath", self.path)
-        rows = reader.load([f"{self.path}/{name}" for name in folders])
-        return rows.select(*self.columns, "commit")
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        paths = [f"{self.path}/{name}" for name in folders]
+        options = {"basePath": self.path} if paths else {}
+        schema = f"{self.schema}, commit string"
+        rows = self.spark.read.load(paths, self.file_format, schema, **options)
+        return rows.selectExpr(*self.columns, "commit")
 
     def _write(
         self,
@@ -106,8 +108,7 @@ class Table:
         version = before.version + 1
         folder = f"commit={version:010d}-{uuid.uuid4().hex[:8]}"
         written = Observation()
-        counted = rows.select(*self.columns).observe(written, F.count("*").alias("rows"))
-        counted.write.save(
+        rows.selectExpr(*self.columns).observe(written, F.count("*").alias("rows")).write.save(
             f"{self.path}/{folder}",
             format=self.file_format,
             partitionBy=self.partition_by or None,
@@ -116,53 +117,50 @@ class Table:
         if verify:
             verify(self._scan([folder]).drop("commit"))
         row_count = written.get["rows"]
-        kept = [] if replacing else before.folders
+        kept = {} if replacing else before.folders
         after = Manifest(
             version=version,
             replaced_at=version if replacing else before.replaced_at,
-            folders=[*kept, folder] if row_count else kept,
+            folders={**kept, folder: row_count} if row_count else kept,
             progress={**before.progress, **(progress or {})},
+            definition=self.definition,
         )
         _manifest_file(self.spark, self.path, version).publish_text(json.dumps(asdict(after)))
         return row_count
 
 
-class KeyedTable:
-    """A stored table in which a write replaces the rows of some keys and leaves the others alone.
+class KeyedTable(Table):
+    """A table in which an upsert replaces the rows of some keys and leaves the others alone.
 
     An upsert appends only the changed rows, and a reader takes each key's rows from the last write
-    that has the key. A key may have several rows, and null is a key like any other.
+    that has the key. A key may have several rows, and null is a key like any other. Once many
+    upserts outweigh the first write, all are folded into one, so rewriting never costs more than
+    twice what was upserted.
     """
 
-    MAX_FOLDERS = 64
+    MIN_UPSERTS_PER_FOLD = 16
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> None:
-        self.path = path
+        super().__init__(spark, path, f"{schema}, change_type string")
         self.key = list(key)
-        self.changes = Table(spark, path, f"{schema}, change_type string")
-
-    def manifest(self) -> Manifest:
-        return self.changes.manifest()
+        self.definition = {"schema": schema, "key": self.key}
 
     def read(self, manifest: Manifest | None = None) -> DataFrame:
-        """The rows as they are now, or were at `manifest`."""
         return self.read_with_change_type(manifest).drop("change_type")
 
     def read_with_change_type(self, manifest: Manifest | None = None) -> DataFrame:
-        """The rows with the `change_type` that their last upsert gave them."""
-        folders = (manifest or self.manifest()).folders
-        rows = self.changes._scan(folders)
+        """The rows with the `change_type` that their last write gave them."""
+        folders = list((manifest or self.manifest()).folders)
+        rows = self._scan(folders)
         if len(folders) > 1:
             # Only the upserts are aggregated; the large first write is merely probed against them.
-            upserts = self.changes._scan(folders[1:])
-            latest = upserts.groupBy(*self.key).agg(F.max("commit").alias("latest"))
+            latest = self._scan(folders[1:]).groupBy(*self.key).agg(F.max("commit").alias("latest"))
             is_latest = F.col("latest").isNull() | (F.col("commit") == F.col("latest"))
-            rows = lookup(rows, latest, self.key).where(is_latest)
-        return rows.where(F.col("change_type") != DELETED).select(*self.changes.columns)
+            rows = lookup(rows, latest, self.key).where(is_latest).drop("latest")
+        return rows.where(F.col("change_type") != DELETED).drop("commit")
 
     def replace(self, rows: DataFrame, progress: Progress | None = None) -> int:
-        """Make `rows` the whole table and return their number."""
-        return self.changes.replace(rows.withColumn("change_type", F.lit(UNCHANGED)), progress)
+        return super().replace(rows.withColumn("change_type", F.lit(UNCHANGED)), progress)
 
     def upsert(
         self, rows: DataFrame, progress: Progress | None = None, deleted: DataFrame | None = None
@@ -171,20 +169,49 @@ class KeyedTable:
 
         A key that is in both keeps its new rows. `rows` may bring a `change_type` of its own.
         """
-        if len(self.manifest().folders) >= self.MAX_FOLDERS:
+        sizes = list(self.manifest().folders.values())
+        if len(sizes) > self.MIN_UPSERTS_PER_FOLD and sum(sizes[1:]) >= sizes[0]:
             self.replace(self.read())
         if "change_type" not in rows.columns:
             rows = rows.withColumn("change_type", F.lit(UPDATED))
         if deleted is not None:
             tombstones = deleted.select(*self.key, F.lit(DELETED).alias("change_type"))
             rows = rows.unionByName(tombstones, allowMissingColumns=True)
-        return self.changes.append(rows, progress)
+        return self.append(rows, progress)
+
+
+def write_table(rows: DataFrame, path: str) -> int:
+    """Replace the table at `path` by the rows, whatever their columns, and return their number."""
+    schema = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
+    return Table(rows.sparkSession, path, schema).replace(rows)
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The present rows of any table that this library has written."""
+    manifest = read_manifest(spark, path)
+    if manifest.version == 0:
+        raise FileNotFoundError(f"no table in {path}")
+    kind = KeyedTable if "key" in manifest.definition else Table
+    return kind(spark, path, **manifest.definition).read(manifest)
+
+
+def stored(rows: DataFrame, path: str) -> DataFrame:
+    """The rows as read back after writing them to the table at `path`."""
+    write_table(rows, path)
+    return read_table(rows.sparkSession, path)
 
 
 def read_manifest(spark: SparkSession, path: str) -> Manifest:
-    """The present state of the table at `path`."""
-    version = Location(spark, f"{path}/_manifests").greatest_number()
-    if version is None:
+    """The latest manifest. Versions have no gaps, so bisection finds it without a long listing."""
+
+    def is_missing(version: int) -> bool:
+        return not _manifest_file(spark, path, version).exists()
+
+    missing = 1
+    while not is_missing(missing):
+        missing *= 2
+    version = bisect_left(range(missing), True, lo=missing // 2 + 1, key=is_missing) - 1
+    if version == 0:
         return Manifest()
     return Manifest(**json.loads(_manifest_file(spark, path, version).read_text()))
 

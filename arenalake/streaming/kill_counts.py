@@ -67,7 +67,7 @@ class LiveKillsByTier:
 
     def __init__(self, spark: SparkSession, folder: str, current_profiles: DataFrame) -> None:
         self.folder = folder
-        self.profiles = current_profiles
+        self.tiers = current_profiles.select("account_id", "current_tier")
         self.pairs = KeyedTable(spark, f"{folder}/pairs", TIER_PAIR, ["attacker_tier", "victim_tier"])
 
     def catch_up(self, records: DataFrame) -> None:
@@ -77,8 +77,7 @@ class LiveKillsByTier:
     def apply(self, kills: DataFrame, progress: Progress) -> None:
         for role in ("attacker", "victim"):
             account = f"{role}_account_id"
-            tiers = self.profiles.select("account_id", "current_tier").toDF(account, f"{role}_tier")
-            kills = lookup(kills, tiers, [account])
+            kills = lookup(kills, self.tiers.toDF(account, f"{role}_tier"), [account])
         partials = kills.groupBy(*self.pairs.key).agg(
             F.count("*").alias("kill_count"),
             F.count("distance").alias("distance_count"),

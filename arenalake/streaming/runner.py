@@ -50,7 +50,7 @@ def run_until_drained(spark: SparkSession, writer: DataStreamWriter, progress_di
 def drain(
     changes: DataFrame,
     folder: str,
-    tables: Sequence[Table | KeyedTable],
+    tables: Sequence[Table],
     apply: Callable[[DataFrame, Progress], None],
 ) -> None:
     """Hand each batch of changed rows to `apply`, which writes `tables` with the progress given.
@@ -84,7 +84,7 @@ def drain_into(changes: DataFrame, folder: str, table: KeyedTable) -> None:
 def _run_batches(
     changes: DataFrame,
     folder: str,
-    tables: Sequence[Table | KeyedTable],
+    tables: Sequence[Table],
     handle: Callable[[DataFrame, int], None],
 ) -> None:
     spark = changes.sparkSession

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from arenalake.plans.catalog import defining_sql
@@ -27,6 +28,10 @@ def defined_rows(data_dir: str, name: str) -> list[dict]:
     return run_sql(data_dir, defining_sql(name)).to_pylist()
 
 
+def input_rows(data_dir: str, name: str) -> list[dict]:
+    return pq.read_table(input_path(data_dir, name)).to_pylist()
+
+
 def dicts(rows: DataFrame) -> list[dict]:
     return rows.toArrow().to_pylist()
 
