@@ -18,17 +18,17 @@ def kill_assists(kills: DataFrame, damages: DataFrame, window: int = ASSIST_WIND
     target = ["match_id", "victim_account_id"]
     time = parse_micros("event_time")
     attacker = F.col("attacker_account_id")
-    deaths = kills.select(
-        F.col("event_id").alias("kill_event_id"), *target, attacker.alias("killer"), time.alias("died")
-    )
-    hits = damages.where(attacker != F.col("victim_account_id")).select(
-        *target, attacker.alias("assist_account_id"), "damage", time.alias("hit")
+    deaths = kills.select("event_id", *target, attacker.alias("killer"), time.alias("died"))
+    hits = (
+        damages.where(attacker != F.col("victim_account_id"))
+        .groupBy(*target, attacker.alias("assist_account_id"), time.alias("hit"))
+        .agg(F.count("*").alias("hits"), F.sum("damage").alias("damage"))
     )
     return (
         join_preceding(deaths, hits, target, "died", "hit", window)
         .where(~F.col("assist_account_id").eqNullSafe(F.col("killer")))
-        .groupBy("kill_event_id", "assist_account_id", *target)
-        .agg(F.count("*").alias("hit_count"), total("damage").alias("assist_damage"))
+        .groupBy(F.col("event_id").alias("kill_event_id"), "assist_account_id", *target)
+        .agg(F.sum("hits").alias("hit_count"), total("damage").alias("assist_damage"))
     )
 
 

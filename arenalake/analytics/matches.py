@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from arenalake.functions.numbers import or_zero, total
 from arenalake.functions.times import DAY, HOUR, MINUTE, floor_to, parse_micros, wall_clock
-from arenalake.layers.silver import is_role, is_type, with_roles
+from arenalake.layers.silver import is_role, is_type, match_starts, pairing_counts, with_roles
 from arenalake.operators.joins import lookup
 from arenalake.operators.running import BlockedOrder, with_preceding_sum
 from arenalake.schemas import END, KILL, START
@@ -14,17 +14,30 @@ from arenalake.sources.scratch import materialize
 _CUBE_GRAINS = ["map_mode", "map", "mode", "all"]
 
 
-def map_mode_cube(match_summary: DataFrame) -> DataFrame:
-    """Match volume, log loss, kills and duration by map and mode, with all subtotals."""
+def map_mode_cube(events: DataFrame) -> DataFrame:
+    """Match volume, log loss, kills and duration by map and mode, with all subtotals.
+
+    `events` is a stored table of starts, ends and kills. The figures are those of the rows of the
+    match summary, but each start is weighted by its match's ends instead of paired with them.
+    """
+    in_match = F.col("match_id").isNotNull()
+    duration = F.when(in_match, F.col("duration_seconds").cast("double"))
+    outcomes = events.groupBy("match_id").agg(
+        *pairing_counts(),
+        F.count_if(in_match & is_type(KILL)).alias("kills"),
+        F.count(duration).alias("durations"),
+        F.sum(duration).alias("seconds"),
+    )
     figures = {
-        "match_count": F.count("*"),
-        "loss_ratio": F.count_if(~F.col("is_complete")) / F.count("*"),
-        "kill_total": F.sum("total_kills"),
-        "mean_duration_seconds": F.avg("duration_seconds"),
+        "match_count": F.sum("rows_per_start"),
+        "loss_ratio": F.sum("lost_per_start") / F.sum("rows_per_start"),
+        "kill_total": F.sum(F.col("rows_per_start") * F.col("kills")),
+        "mean_duration_seconds": F.try_divide(F.sum("seconds"), F.sum("durations")),
     }
     grain = F.get(F.lit(_CUBE_GRAINS), F.grouping_id().cast("int")).alias("grain")
     return (
-        match_summary.cube("map_name", "mode")
+        lookup(match_starts(events), outcomes, ["match_id"])
+        .cube("map_name", "mode")
         .agg(grain, *[figure.alias(name) for name, figure in figures.items()])
         .select("grain", "map_name", "mode", *figures)
     )

@@ -16,8 +16,8 @@ from arenalake.schemas import CONTENT_FIELDS, ENVELOPE_FIELDS, LINEAGE_FIELDS
 
 
 def _by_offset(*keys: str) -> BlockedOrder:
-    """Offset order within a topic partition, in blocks of at most 65,536 records."""
-    block = F.shiftright("kafka_offset", 16)
+    """Offset order within a topic partition, in blocks of at most 4,096 records."""
+    block = F.shiftright("kafka_offset", 12)
     return BlockedOrder([*keys, "kafka_partition"], block, ["kafka_offset"])
 
 

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arenalake.functions.nulls import all_present
-from arenalake.functions.numbers import divide_up, or_zero
+from arenalake.functions.numbers import divide_up
 from arenalake.functions.times import SECOND, parse_micros, wall_clock
-from arenalake.layers.silver import is_type
+from arenalake.layers.silver import is_type, match_starts, pairing_counts
 from arenalake.operators.joins import lookup
 from arenalake.operators.sampling import mark_sample
 from arenalake.schemas import DAMAGE, END, KILL, KNOWN_TYPES, PICKUP, START
@@ -27,20 +27,18 @@ def match_event_counts(events: DataFrame) -> DataFrame:
     return per_match.withColumn("has_kill", F.col("kill_count") > 0)
 
 
-def incomplete_matches(matches: DataFrame, events: DataFrame) -> DataFrame:
-    """The rows of the match table that lack an end, with how far their logs got."""
-    logs = (
-        _in_a_match(events)
-        .groupBy("match_id")
-        .agg(F.count("*").alias("events"), F.max(parse_micros("event_time")).alias("last_micros"))
+def incomplete_matches(events: DataFrame) -> DataFrame:
+    """The incomplete rows of the match table, with how far their logs got. Reads `events` twice."""
+    time = F.when(F.col("match_id").isNotNull(), parse_micros("event_time"))
+    logs = events.groupBy("match_id").agg(
+        F.count("match_id").alias("event_count"),
+        wall_clock(F.max(time)).alias("last_event_time"),
+        *pairing_counts(),
     )
-    return lookup(matches.where(~F.col("is_complete")), logs, ["match_id"]).select(
-        "match_id",
-        "match_start_time",
-        "map_name",
-        "mode",
-        or_zero("events").alias("event_count"),
-        wall_clock("last_micros").alias("last_event_time"),
+    return (
+        lookup(match_starts(events), logs.where("lost_per_start > 0"), ["match_id"], "inner")
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), "lost_per_start")))
+        .drop("team_size", "rows_per_start", "lost_per_start", "copy")
     )
 
 

@@ -4,7 +4,6 @@ import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 
 from arenalake.layers import profiles, quality, silver
 from arenalake.layers.tables import SilverTables, stored_of_types, with_family

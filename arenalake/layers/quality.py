@@ -1,15 +1,12 @@
 """Quality figures of Silver runs, and the limits that they are held to."""
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from arenalake.functions.nulls import all_present
 from arenalake.functions.numbers import ratio, total
-from arenalake.functions.times import DAY, floor_to
-from arenalake.layers.silver import is_type
+from arenalake.layers.silver import is_type, pairing_counts
 from arenalake.operators.joins import lookup
-from arenalake.operators.running import BlockedOrder, with_preceding_max
 from arenalake.operators.unions import union_all
 from arenalake.schemas import END, LIFECYCLE_TYPES, START
 
@@ -21,38 +18,21 @@ def _lifecycle_match() -> Column:
     return F.when(is_type(*LIFECYCLE_TYPES), F.col("match_id")).alias("lifecycle_match")
 
 
-def _is_pairable_end() -> Column:
-    return is_type(END) & F.col("match_id").isNotNull()
-
-
-def run_metrics(bronze: DataFrame, events: DataFrame, now: datetime | None = None) -> DataFrame:
-    """One row of figures on duplicates and lost match ends, given Bronze and its distinct events.
-
-    The rows of the match table are counted from the starts and ends of each match, without pairing.
-    """
-    rows_per_start = F.greatest("ends", F.lit(1))
-    per_match = (
-        events.groupBy(_lifecycle_match())
-        .agg(
-            F.count("*").alias("events"),
-            F.count_if(is_type(START)).alias("starts"),
-            F.count_if(_is_pairable_end()).alias("ends"),
-            F.count_if(_is_pairable_end() & F.col("event_time").isNotNull()).alias("timed_ends"),
-        )
-        .select(
-            "events",
-            (F.col("starts") * rows_per_start).alias("matches"),
-            (F.col("starts") * (rows_per_start - F.col("timed_ends"))).alias("incomplete"),
-        )
+def run_metrics(bronze: DataFrame, events: DataFrame) -> DataFrame:
+    """One row of figures on duplicates and lost match ends, given Bronze and its events."""
+    per_match = events.groupBy(_lifecycle_match()).agg(
+        F.count("*").alias("events"), F.count_if(is_type(START)).alias("starts"), *pairing_counts()
     )
     deliveries = bronze.agg(F.count("*").alias("deliveries"))
+    matches = total(F.col("starts") * F.col("rows_per_start"))
+    incomplete = total(F.col("starts") * F.col("lost_per_start"))
     return union_all([per_match, deliveries]).agg(
         (total("deliveries") - total("events")).alias("duplicate_count"),
-        total("incomplete").alias("incomplete_matches"),
-        ratio(total("incomplete"), total("matches")).alias("loss_ratio"),
+        incomplete.alias("incomplete_matches"),
+        ratio(incomplete, matches).alias("loss_ratio"),
         total("events").alias("total_events"),
-        total("matches").alias("total_matches"),
-        (F.current_timestamp() if now is None else F.lit(now)).alias("run_timestamp"),
+        matches.alias("total_matches"),
+        F.current_timestamp().alias("run_timestamp"),
     )
 
 
@@ -72,7 +52,7 @@ def daily_metrics(bronze: DataFrame, events: DataFrame) -> DataFrame:
     known = F.col("lifecycle_match").isNotNull()
     started_on = F.min(F.when(known & F.col("has_start"), day)).over(match)
     ended_on = F.min(F.when(known & F.col("has_end"), day)).over(match)
-    closed_on = F.when(started_on.isNotNull() & ended_on.isNotNull(), F.greatest(started_on, ended_on))
+    closed_on = F.when(all_present(started_on, ended_on), F.greatest(started_on, ended_on))
     changes = per_match_day.select(
         day,
         "events",
@@ -113,13 +93,10 @@ def breaches(history: DataFrame, limits: DataFrame) -> DataFrame:
     readings = history.select(
         "run_timestamp", *[F.col(name).cast("double") for name in METRICS]
     ).unpivot("run_timestamp", list(METRICS), "metric", "observed_value")
-    by_time = BlockedOrder(
-        ["metric"], floor_to(F.unix_micros("run_timestamp"), DAY), ["run_timestamp"]
-    )
-    reading = F.struct("run_timestamp", "observed_value")
-    readings = with_preceding_max(readings, "previous", reading, by_time)
+    in_order = Window.partitionBy("metric").orderBy("run_timestamp")
+    readings = readings.withColumn("previous_value", F.lag("observed_value").over(in_order))
     over_limit = F.col("observed_value") > F.col("max_value")
-    was_over_limit = F.col("previous.observed_value") > F.col("max_value")
+    was_over_limit = F.col("previous_value") > F.col("max_value")
     return lookup(readings, limits.where(_is_checkable()), ["metric"], "inner", over_limit).select(
         "run_timestamp",
         "rule_name",

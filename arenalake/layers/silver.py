@@ -46,27 +46,32 @@ def with_payload_fields(envelopes: DataFrame, event_types: Sequence[str]) -> Dat
     if not event_types:
         return envelopes.drop("payload")
     fields = schemas.payload_fields(*event_types)
-    payload = F.when(is_type(*event_types), F.col("payload"))
+    payload = F.expr(_only_for(event_types, "payload"))
     parsed = json_text.spread(json_text.parse_object(payload, schemas.ddl(fields)))
-    declared = {
-        name: F.when(is_type(*[t for t in event_types if name in PAYLOAD_FIELDS[t]]), F.col(name))
-        for name in fields
-    }
-    return envelopes.select("*", parsed).withColumns(declared).drop("payload")
+    owners = {name: [t for t in event_types if name in PAYLOAD_FIELDS[t]] for name in fields}
+    return envelopes.select("*", parsed).selectExpr(
+        *[name for name in envelopes.columns if name != "payload"],
+        *[f"{_only_for(owners[name], name)} AS {name}" for name in fields],
+    )
 
 
-def blank_other_types(envelopes: DataFrame, event_types: Sequence[str]) -> DataFrame:
-    """Empty the rows of other types, which still compete for their id but need no content."""
-    wanted = is_type(*event_types)
-    return envelopes.withColumns({name: F.when(wanted, F.col(name)) for name in CONTENT_FIELDS})
+def _only_for(event_types: Sequence[str], column: str) -> str:
+    """SQL for a column that is null in the rows of all other types."""
+    listed = ", ".join(f"'{event_type}'" for event_type in event_types)
+    return f"CASE WHEN event_type IN ({listed or 'NULL'}) THEN {column} END"
 
 
-def typed_events(deliveries: DataFrame, parsed_types: Sequence[str] = KNOWN_TYPES) -> DataFrame:
-    """The earliest delivery of every event, with the payload fields of `parsed_types` as columns.
+def blank_other_types(
+    envelopes: DataFrame, event_types: Sequence[str], columns: Sequence[str] = CONTENT_FIELDS
+) -> DataFrame:
+    """Empty the rows of other types, which must still compete for their id in the shuffle."""
+    return envelopes.withColumns({name: F.expr(_only_for(event_types, name)) for name in columns})
 
-    Payloads are parsed first, so that only the fields in use cross the shuffle.
-    """
-    return deduplicate(with_payload_fields(deliveries, parsed_types))
+
+def typed_events(deliveries: DataFrame, parsed_types: Sequence[str] = KNOWN_TYPES) -> DataFrame:
+    """The earliest delivery of every event, with the payload fields of `parsed_types` as columns."""
+    survivors = deduplicate(blank_other_types(deliveries, parsed_types, ["payload"]))
+    return with_payload_fields(survivors, parsed_types)
 
 
 def events_of_types(deliveries: DataFrame, event_types: Sequence[str]) -> DataFrame:
@@ -74,8 +79,8 @@ def events_of_types(deliveries: DataFrame, event_types: Sequence[str]) -> DataFr
 
     The earliest delivery is chosen before types are looked at, since a resend may have another one.
     """
-    narrow = blank_other_types(deliveries, event_types)
-    return typed_events(narrow, event_types).where(is_type(*event_types))
+    survivors = deduplicate(blank_other_types(deliveries, event_types))
+    return with_payload_fields(survivors.where(is_type(*event_types)), event_types)
 
 
 def fact_columns(event_type: str) -> dict[str, str]:
@@ -125,6 +130,18 @@ def matches(events: DataFrame) -> DataFrame:
     return pair_matches(match_starts(events), match_ends(events))
 
 
+def pairing_counts() -> list[Column]:
+    """Aggregates over a match's events that tell what pairing would give, without pairing.
+
+    Each of its starts has `rows_per_start` rows in the match table, `lost_per_start` of them
+    incomplete. Reports that only count those rows stay linear when starts and ends repeat.
+    """
+    is_end = is_type(END) & F.col("match_id").isNotNull()
+    rows = F.greatest(F.count_if(is_end), F.lit(1))
+    complete = F.count_if(is_end & F.col("event_time").isNotNull())
+    return [rows.alias("rows_per_start"), (rows - complete).alias("lost_per_start")]
+
+
 def participants(events: DataFrame, *keep: Column | str) -> DataFrame:
     """A row for each known attacker, victim or picker of the gameplay events, as `account_id`."""
     accounts = F.explode(F.array(*schemas.ACCOUNT_FIELDS)).alias("account_id")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arenalake.analytics.network import duel_counts, head_to_head
-from arenalake.functions.numbers import total
+from arenalake.functions.numbers import or_zero, total
 from arenalake.functions.times import parse_micros, utc_date
 from arenalake.layers.silver import duels
 from arenalake.operators.joins import lookup
@@ -23,22 +23,17 @@ def daily_elo(kills: DataFrame) -> DataFrame:
     All duels of a date use the ratings from before it, and a rating moves by the mean surprise of
     its duels. Only the dates follow one another; the duels of a date are rated in parallel.
     """
-    dated = duels(kills, utc_date(parse_micros("event_time")).alias("rating_date"))
-    records = head_to_head(dated.where(F.col("rating_date").isNotNull()), "rating_date")
-    # Sorted by date, so that Parquet statistics let each step skip the other dates.
-    records = materialize(records.hint("rebalance", "rating_date").sortWithinPartitions("rating_date"))
-    dates = sorted(row.rating_date for row in records.select("rating_date").distinct().collect())
-    ratings = records.limit(0).select(
-        "account_id", "rating_date", F.col("wins").alias("duel_count"), F.lit(0.0).alias("rating")
-    )
-    history = [ratings]
-    for date in dates:
-        is_today = F.col("rating_date") == date
-        today = records.where(is_today)
-        idle = ratings.join(today, "account_id", "left_anti")
-        ratings = materialize(_rate_day(today, ratings).unionByName(idle))
-        history.append(ratings.where(is_today))
-    return union_all(history)
+    # As text, a date sorts rightly and is no constant in generated code, which all steps then share.
+    dated = duels(kills, utc_date(parse_micros("event_time")).cast("string").alias("day"))
+    records = head_to_head(dated.where(F.col("day").isNotNull()), "day")
+    # Stored by date, so that Parquet statistics let each step skip the other dates.
+    records = materialize(records.hint("rebalance", "day").sortWithinPartitions("day"))
+    days = sorted(row.day for row in records.select("day").distinct().collect())
+    states = [_rate_day(records.limit(0), records.select("account_id", F.lit(0.0)).limit(0))]
+    for day in days:
+        ratings = states[-1].select("account_id", "rating")
+        states.append(materialize(_rate_day(records.where(F.col("day") == day), ratings)))
+    return union_all(states).where(F.col("rating_date").isNotNull())
 
 
 def _with_both_values(records: DataFrame, values: DataFrame) -> DataFrame:
@@ -48,15 +43,17 @@ def _with_both_values(records: DataFrame, values: DataFrame) -> DataFrame:
 
 
 def _rate_day(records: DataFrame, ratings: DataFrame) -> DataFrame:
+    """All ratings after one day's records. Idle accounts keep theirs and have no `rating_date`."""
     own, theirs = (F.coalesce(side, F.lit(FIRST_RATING)) for side in ("own", "theirs"))
     met = F.col("wins") + F.col("losses")
     surprise = F.col("wins") - met / (1 + F.pow(10, (theirs - own) / RATING_SCALE))
     return (
-        _with_both_values(records, ratings.select("account_id", "rating"))
-        .groupBy("account_id", "rating_date")
+        union_all([_with_both_values(records, ratings), ratings.toDF("account_id", "own")])
+        .groupBy("account_id")
         .agg(
+            F.max(F.col("day").cast("date")).alias("rating_date"),
             F.sum(met).alias("duel_count"),
-            (F.max(own) + K_FACTOR * F.sum(surprise) / F.sum(met)).alias("rating"),
+            (F.max(own) + or_zero(K_FACTOR * F.sum(surprise) / F.sum(met))).alias("rating"),
         )
     )
 

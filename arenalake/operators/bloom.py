@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 
 from arenalake.operators.joins import lookup
 
-WORDS = "word bigint, bits bigint, word_count bigint"
-
 # Sixteen bits of filter per value, six of them set, wrongly pass about 0.4% of other values.
 _VALUES_PER_WORD = 4
 _BITS_PER_VALUE = 6

@@ -26,9 +26,9 @@ def lookup(
     keys differently, so it always can be.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    matches = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
     if condition is not None:
-        matches.append(condition)
+        matches &= condition
     return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 

@@ -38,7 +38,8 @@ def overlapping_pairs(
     )
     is_kept = F.col("size").isNull() | F.col("cut").isNull() | (crowd < F.col("cut"))
     kept = lookup(sized, left_out, ["member"]).where(is_kept)
-    kept = materialize(kept.select("member", "group", "size", or_zero(F.array_size("left_out")).alias("spare")))
+    spare = or_zero(F.array_size("left_out")).alias("spare")
+    kept = materialize(kept.select("member", "group", "size", spare))
     candidates = (
         _meetings(kept, tile_size)
         .groupBy("a", "b")

@@ -81,7 +81,7 @@ def incomplete_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matches suspected of log loss, with how far their logs got."""
     inputs = open_inputs(spark, data_dir)
     events = inputs.reusable(inputs.all_events(*LIFECYCLE_TYPES), MATCH_COLUMNS)
-    return matches.incomplete_matches(silver.matches(events), events)
+    return matches.incomplete_matches(events)
 
 
 def match_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from arenalake.analytics import activity, combat, matches, network, sketches, tiers, weapons
 from arenalake.layers.silver import is_type
-from arenalake.plans.inputs import SEED, Inputs, open_inputs
+from arenalake.plans.inputs import MATCH_COLUMNS, SEED, Inputs, open_inputs
 from arenalake.schemas import ACCOUNT_FIELDS, DAMAGE, KILL, LIFECYCLE_TYPES, PICKUP
 from arenalake.sources.scratch import scratch_path
 from arenalake.sources.table import stored
@@ -60,7 +60,9 @@ def tier_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def map_mode_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match volume, log loss, duration and kills by map and mode, with all subtotals."""
-    return matches.map_mode_cube(open_inputs(spark, data_dir).match_summary())
+    inputs = open_inputs(spark, data_dir)
+    events = inputs.reusable(inputs.events(*LIFECYCLE_TYPES, KILL), MATCH_COLUMNS)
+    return matches.map_mode_cube(events)
 
 
 def player_match_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,10 +64,6 @@ class Inputs:
     def player_stats(self) -> DataFrame:
         return gold.player_stats(gold.player_tallies(self.kills()), self.profile_history())
 
-    def match_summary(self) -> DataFrame:
-        events = self.reusable(self.events(*LIFECYCLE_TYPES, KILL), MATCH_COLUMNS)
-        return gold.match_summary(silver.matches(events), events.where(silver.is_type(KILL)))
-
     def landing_folder(self) -> str:
         """The day files as files in a landing folder."""
         folder = scratch_path(self.spark, "landing")

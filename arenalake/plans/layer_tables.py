@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from arenalake.layers import envelopes, gold, silver
 from arenalake.plans.inputs import MATCH_COLUMNS, open_inputs
-from arenalake.schemas import DAMAGE, END, LIFECYCLE_TYPES, PICKUP, START
+from arenalake.schemas import DAMAGE, END, KILL, LIFECYCLE_TYPES, PICKUP, START
 from arenalake.sources.day_files import LandingFolder, file_envelopes
 from arenalake.sources.snapshots import read_snapshots
 
@@ -95,7 +95,9 @@ def player_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each started match with its settings, outcome and total kills."""
-    return open_inputs(spark, data_dir).match_summary()
+    inputs = open_inputs(spark, data_dir)
+    events = inputs.reusable(inputs.events(*LIFECYCLE_TYPES, KILL), MATCH_COLUMNS)
+    return gold.match_summary(silver.matches(events), events.where(silver.is_type(KILL)))
 
 
 def item_category_stats(spark: SparkSession, data_dir: str) -> DataFrame:

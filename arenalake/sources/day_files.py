@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 from arenalake import schemas
 from arenalake.functions import json_text
 from arenalake.functions.nulls import all_present
+from arenalake.session import fallback_settings
 from arenalake.sources.files import Location
 
 # Spark chooses the names of the files it writes, so `land_files` puts each name on a folder.
 _LANDED_NAME = r"^landed=([^/]*)/part-[^/]*\.txt$"
 _FILE_PATTERN = "{*.json,part-*.txt}"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def land_files(files: DataFrame, folder: str) -> None:
@@ -47,9 +49,12 @@ class LandingFolder:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._root = Location(spark, folder).absolute_path().rstrip("/")
-        self._texts = spark.read.text(
-            folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter=_FILE_PATTERN
-        )
+        # Left alone, Spark would start one task for every subfolder that it lists.
+        listing_tasks = {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}
+        with fallback_settings(spark, listing_tasks):
+            self._texts = spark.read.text(
+                folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter=_FILE_PATTERN
+            )
 
     def parsed(self) -> DataFrame:
         """The files as `parse_files` gives them. Each is parsed by the task that reads it."""

@@ -4,6 +4,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# A writer option for output that is known to be complete without a `_SUCCESS` file.
+NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 class Location:
     """A file or folder on a local disk, HDFS or an object store."""

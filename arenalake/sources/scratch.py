@@ -15,7 +15,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from arenalake.session import is_local
-from arenalake.sources.files import Location
+from arenalake.sources.files import NO_SUCCESS_MARKER, Location
 
 _short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
 
@@ -60,7 +60,7 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     """Compute the rows once into a scratch table, and read it back in `reader` if one is given."""
     spark = reader or rows.sparkSession
     path = scratch_path(spark, "rows")
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    rows.write.options(**NO_SUCCESS_MARKER).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from arenalake.operators.joins import lookup
-from arenalake.sources.files import Location
+from arenalake.sources.files import NO_SUCCESS_MARKER, Location
 
 Progress = Mapping[str, int]
 Verifier = Callable[[DataFrame], None]
@@ -113,6 +113,7 @@ class Table:
             format=self.file_format,
             partitionBy=self.partition_by or None,
             ignoreNullFields=False,
+            **NO_SUCCESS_MARKER,
         )
         if verify:
             verify(self._scan([folder]).drop("commit"))

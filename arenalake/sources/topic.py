@@ -161,6 +161,6 @@ def to_kafka_columns(messages: DataFrame) -> DataFrame:
 
 def with_send_rank(records: DataFrame) -> DataFrame:
     """Number the records of each key from 1 in delivery order. Null keys count as one key."""
-    moment = F.shiftright(F.unix_micros("kafka_timestamp"), 16)
+    moment = F.shiftright(F.unix_micros("kafka_timestamp"), 12)
     order = BlockedOrder(["record_key"], moment, schemas.DELIVERY_ORDER)
     return with_row_number(records, "send_rank", order)

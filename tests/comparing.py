@@ -20,7 +20,7 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
             path = Path(input_path(data_dir, name))
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def defined_rows(data_dir: str, name: str) -> list[dict]:

@@ -15,7 +15,7 @@ from tests.building import NOON, record, time_text
 
 # The last two sort differently by code point than by UTF-16 unit.
 ACCOUNTS = ["a0", "a1", "a2", "a3", "a4", "a5", "a6", "a7", "A0", "", "～", "\U0001f600"]
-NICKNAMES = ["ann", "Ann", "bo ", "é", "é", "", 'q"\t\\', None]
+NICKNAMES = ["ann", "Ann", "bo ", "é", "é", "", 'q"\t\\', "\U0001f600\u2028", None]
 ITEMS = ["bow", "bow", "axe", "axe", "Axe", "gauze", "vest", "", None]
 TIERS = [*schemas.TIERS, "gold", "", None]
 UNREADABLE_TIMES = [

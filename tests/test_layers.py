@@ -6,8 +6,8 @@ from datetime import date
 
 import pytest
 
-from arenalake.schemas import END, KILL, PAYLOAD_FIELDS, PICKUP, START
 from arenalake.plans import job_runs, layer_tables
+from arenalake.schemas import END, KILL, PAYLOAD_FIELDS, PICKUP, START
 from tests.building import bronze_rows, envelope, hit, kill, snapshot, write_inputs
 from tests.comparing import assert_same_rows, defined_rows, input_rows
 
@@ -136,4 +136,4 @@ def test_envelopes_give_back_their_actions(results, data_dirs, query, data):
         finite = {k: v for k, v in detail.items() if not isinstance(v, float) or math.isfinite(v)}
         declared = PAYLOAD_FIELDS.get(row["event_type"], {})
         assert json.loads(row["payload"]) == {name: finite.get(name) for name in declared}
-        assert "\\u00e9" not in row["payload"].lower()
+        assert "\\u" not in row["payload"]

@@ -19,11 +19,12 @@ def test_repeats_are_dropped_before_the_only_shuffle(spark, data_dirs):
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
 
 
-def test_payloads_are_parsed_once_in_the_jvm_and_never_shuffled(spark, data_dirs):
-    plan = plan_of(layer_tables.silver_kills(spark, data_dirs["sf0.001"]))
-    after_shuffle, before_shuffle = plan.split("Exchange")
-    assert before_shuffle.count("from_json") == 1
-    assert "payload" not in after_shuffle and "Python" not in plan
+def test_only_surviving_payloads_are_parsed_once_and_in_the_jvm(spark, data_dirs):
+    kills = layer_tables.silver_kills(spark, data_dirs["sf0.001"])
+    plan = plan_of(kills.where("weapon is not null and distance > 0"))
+    after_shuffle, _ = plan.split("Exchange")
+    assert after_shuffle.count("from_json") == plan.count("from_json") == 1
+    assert "Python" not in plan
 
 
 @pytest.mark.parametrize("report", [audit_reports.match_event_counts, audit_reports.offset_gaps])
