@@ -1,6 +1,6 @@
 """Ties between players: who meets, beats, trades kills with or shares a name with whom."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arenalake.functions.numbers import or_zero, total
@@ -33,6 +33,25 @@ def duel_counts(records: DataFrame) -> DataFrame:
     return records.groupBy("account_id").agg(*counts)
 
 
+def player_rivals(kills: DataFrame) -> DataFrame:
+    """Each duelling player's nemesis, who killed it most, and its prey. Ties go to the least id."""
+
+    def top_opponent(count: str) -> Column:
+        return F.min(F.when(F.col(count) > 0, F.struct(-F.col(count), "opponent")))["opponent"]
+
+    return (
+        head_to_head(duels(kills))
+        .groupBy("account_id")
+        .agg(
+            F.count("*").alias("opponent_count"),
+            top_opponent("losses").alias("nemesis_account_id"),
+            F.max("losses").alias("deaths_to_nemesis"),
+            top_opponent("wins").alias("prey_account_id"),
+            F.max("wins").alias("kills_of_prey"),
+        )
+    )
+
+
 def frequent_coplayers(events: DataFrame, kills: DataFrame, min_shared: int = 3) -> DataFrame:
     """The pairs of players who share several matches, and how often each has killed the other."""
     played = participants(events.where(F.col("match_id").isNotNull()), "match_id").distinct()

@@ -1,33 +1,57 @@
 """Players by ranked tier."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arenalake.functions.times import parse_micros
 from arenalake.layers.profiles import tier_level
+from arenalake.layers.silver import participants
+from arenalake.operators.history import as_of
 from arenalake.operators.joins import lookup
 from arenalake.operators.ranking import top_per_key
 from arenalake.sources.scratch import materialize
 
 
+def _readable_time() -> Column:
+    """The time text if it is readable. Profile versions are dated by text too."""
+    return F.when(parse_micros("event_time").isNotNull(), F.col("event_time")).alias("time")
+
+
+def _with_tier(rows: DataFrame, history: DataFrame, account: str, tier: str) -> DataFrame:
+    versions = history.select("account_id", "tier", "valid_from", "valid_to")
+    return as_of(rows, versions.toDF(account, tier, "valid_from", "valid_to"), account, "time")
+
+
 def kills_with_tiers(kills: DataFrame, history: DataFrame) -> DataFrame:
-    """Every kill with the tiers that its attacker and victim held at that moment.
-
-    An account's versions do not overlap, so at most one matches and no kill is doubled.
-    """
-    readable = F.when(parse_micros("event_time").isNotNull(), F.col("event_time"))
-    time, until = F.col("time"), F.col("valid_to")
-    is_valid = (F.col("valid_from") <= time) & (until.isNull() | (time < until))
-    rows = kills.select("event_id", "attacker_account_id", "victim_account_id", readable.alias("time"))
+    """Every kill with the tiers that its attacker and victim held at that moment."""
+    rows = kills.select("event_id", "attacker_account_id", "victim_account_id", _readable_time())
     for role in ("attacker", "victim"):
-        account = f"{role}_account_id"
-        versions = history.select("account_id", "tier", "valid_from", "valid_to")
-        versions = versions.withColumnsRenamed({"account_id": account, "tier": f"{role}_tier"})
-        rows = lookup(rows, versions, [account], condition=is_valid).drop("valid_from", "valid_to")
+        rows = _with_tier(rows, history, f"{role}_account_id", f"{role}_tier")
     gap = tier_level("attacker_tier") - tier_level("victim_tier")
     return rows.drop("time").withColumn("tier_gap", gap)
 
 
+def match_balance(events: DataFrame, history: DataFrame) -> DataFrame:
+    """How evenly each match was made, by the tier levels that its players held on entering it."""
+    players = (
+        participants(events.where(F.col("match_id").isNotNull()), "match_id", _readable_time())
+        .groupBy("match_id", "account_id")
+        .agg(F.min("time").alias("time"))
+    )
+    level = tier_level("tier")
+    return (
+        _with_tier(players, history, "account_id", "tier")
+        .groupBy("match_id")
+        .agg(
+            F.count("*").alias("player_count"),
+            F.count(level).alias("ranked_count"),
+            F.avg(level).alias("mean_level"),
+            F.stddev_pop(level).alias("level_deviation"),
+            (F.max(level) - F.min(level)).alias("level_range"),
+        )
+    )
+
+
 def tier_transitions(settled_snapshots: DataFrame) -> DataFrame:
     """How many accounts moved from each tier to each other, or stayed, at every snapshot date."""
     in_order = Window.partitionBy("account_id").orderBy("snapshot_date")

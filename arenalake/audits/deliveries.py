@@ -2,11 +2,11 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arenalake.functions.hashing import digest
-from arenalake.functions.numbers import or_zero
+from arenalake.functions.numbers import or_zero, total
 from arenalake.functions.times import SECOND, parse_micros, utc_date
 from arenalake.layers.envelopes import delivery_lag
 from arenalake.operators.joins import lookup
@@ -81,6 +81,31 @@ def offset_gaps(bronze: DataFrame) -> DataFrame:
     )
 
 
+def topic_lag(records: DataFrame, bronze: DataFrame) -> DataFrame:
+    """For each topic partition, the records beyond Bronze's last offset and how long they wait.
+
+    `skipped_offsets` lie between Bronze and the first waiting record. If there are many, retention
+    may have removed records before they were ingested.
+    """
+    stored = bronze.groupBy("kafka_partition").agg(F.max("kafka_offset").alias("stored_offset"))
+    offset, last_stored = F.col("kafka_offset"), F.col("stored_offset")
+
+    def waiting(value: Column) -> Column:
+        return F.when(last_stored.isNull() | (offset > last_stored), value)
+
+    return (
+        lookup(records.withColumn("size", F.octet_length("record_value")), stored, ["kafka_partition"])
+        .groupBy("kafka_partition", "stored_offset")
+        .agg(
+            F.max(offset).alias("latest_offset"),
+            F.count(waiting(offset)).alias("waiting_records"),
+            total(waiting(F.col("size"))).alias("waiting_bytes"),
+            F.min(waiting(F.col("kafka_timestamp"))).alias("waiting_since"),
+            or_zero(F.min(waiting(offset)) - last_stored - 1).alias("skipped_offsets"),
+        )
+    )
+
+
 def key_affinity(bronze: DataFrame) -> DataFrame:
     """For each match, the partitions it used and how far its events arrived out of time order."""
     rows = bronze.where(F.col("match_id").isNotNull()).select(

@@ -11,7 +11,7 @@ from arenalake.jobs import inspection, merge
 from arenalake.jobs.alerts import check_quality
 from arenalake.jobs.compaction import compact_bronze
 from arenalake.jobs.end_to_end import run_all_stages
-from arenalake.jobs.export import export_log
+from arenalake.jobs.export import export_log, replay_export
 from arenalake.jobs.gold import refresh_gold
 from arenalake.jobs.ingest import ingest_topic
 from arenalake.jobs.inject import FAULTS, write_faulty_log
@@ -120,6 +120,7 @@ COMMANDS = {
     "update-players": merge.update_gold_players,
     "compact": compact_bronze,
     "export": export_log,
+    "replay-export": replay_export,
     "check-quality": check_quality,
     "quarantine": quarantine,
     "follow-topic": follow_topic,

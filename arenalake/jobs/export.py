@@ -2,17 +2,20 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from arenalake import schemas
 from arenalake.functions.times import parse_micros, utc_date
+from arenalake.layers.envelopes import with_record_bytes
 from arenalake.layers.silver import is_type
 from arenalake.operators.joins import lookup
 from arenalake.session import concurrently
 from arenalake.sources.bronze import read_bronze
+from arenalake.sources.scratch import materialize, short_lived_scratch
 from arenalake.sources.snapshots import read_snapshots
-from arenalake.sources.table import Table
+from arenalake.sources.table import Table, read_table
+from arenalake.sources.topic import Topic
 
 
 class Export:
@@ -40,6 +43,17 @@ def export_log(spark: SparkSession, bronze_dir: str, snapshots_path: str, export
     Export(spark, export_dir).replace(bronze, snapshots)
 
 
+def replay_export(spark: SparkSession, export_dir: str, topic: Topic) -> None:
+    """Publish every envelope of an export to a topic, to restore a lake or fill a test one."""
+    envelopes = read_table(spark, f"{export_dir}/events").drop("export_day")
+    # Large JSON Lines files are read in pieces, and each piece is sent like a file of its own.
+    piece = F.format_string("%s@%020d", F.input_file_name(), F.input_file_block_start())
+    lines = envelopes.withColumns({"file_name": piece, "line": F.monotonically_increasing_id()})
+    position = F.row_number().over(Window.partitionBy("file_name").orderBy("line"))
+    with short_lived_scratch(spark):
+        topic.send(materialize(with_record_bytes(lines.withColumn("position", position))))
+
+
 def with_export_day(bronze: DataFrame) -> DataFrame:
     """The envelopes with the day of their match's earliest readable start, or null without one.
 

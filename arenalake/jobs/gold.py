@@ -16,9 +16,7 @@ def refresh_gold(spark: SparkSession, silver_dir: str, gold_dir: str) -> dict[st
     """Replace the three Gold tables and return their row counts, taken while they are written."""
     silver, tables = SilverTables(spark, silver_dir), GoldTables(spark, gold_dir)
     kills, pickups = silver.facts["kills"], silver.facts["pickups"]
-    for source in (kills, pickups, silver.matches, silver.history):
-        if source.manifest().version == 0:
-            raise FileNotFoundError(f"no table in {source.path}; refresh Silver first")
+    _check_silver_is_whole(silver)
     steps = {
         "player_stats": partial(rebuild_player_stats, silver, tables),
         "match_summary": partial(
@@ -34,6 +32,17 @@ def refresh_gold(spark: SparkSession, silver_dir: str, gold_dir: str) -> dict[st
     return row_counts
 
 
+def _check_silver_is_whole(silver: SilverTables) -> None:
+    """Gold must not mix tables from before and after an interrupted refresh or merge."""
+    from_events = [*silver.facts.values(), silver.matches]
+    states = {table.path: table.manifest() for table in [*from_events, silver.history]}
+    for path, state in states.items():
+        if state.version == 0:
+            raise FileNotFoundError(f"no table in {path}; refresh Silver first")
+    if len({states[table.path].progress["events"] for table in from_events}) > 1:
+        raise RuntimeError("the Silver tables reflect different events; finish the Silver job first")
+
+
 def rebuild_player_stats(silver: SilverTables, tables: GoldTables) -> int:
     """Replace the tallies and the player statistics, and return the number of players."""
     kills, history = silver.facts["kills"].manifest(), silver.history.manifest()

@@ -19,23 +19,27 @@ from arenalake.layers.envelopes import decode_records
 from arenalake.layers.tables import GoldTables, SilverTables, stored_of_types, with_family
 from arenalake.operators.history import differences
 from arenalake.operators.joins import having_keys, lacking_keys, lookup
-from arenalake.schemas import FACT_TABLES, LIFECYCLE_TYPES
+from arenalake.schemas import FACT_TABLES, KNOWN_TYPES, LIFECYCLE_TYPES
 from arenalake.session import concurrently
 from arenalake.sources.scratch import materialize, short_lived_scratch
 from arenalake.sources.snapshots import read_snapshots
 from arenalake.sources.table import INSERTED, UNCHANGED, UPDATED, Manifest, Table
 from arenalake.sources.topic import Topic
+from arenalake.streaming.runner import drain
 
 log = logging.getLogger(__name__)
 
 
-def merge_backlog(spark: SparkSession, topic: Topic, silver_dir: str) -> int:
-    """Merge the topic's unseen events into the fact and match tables, and return their number."""
+def merge_backlog(spark: SparkSession, topic: Topic, silver_dir: str) -> None:
+    """Merge the topic's unseen events into the fact and match tables.
+
+    Each run reads only the records that came after the last. After a full refresh the topic is read
+    from its beginning once more, since Bronze may not have held all that had been merged.
+    """
     tables = SilverTables(spark, silver_dir)
-    admitted = admit_events(tables, topic.read())
+    folder = f"{silver_dir}/_backlog/{tables.events.manifest().replaced_at}"
+    drain(decode_records(topic.stream()), folder, [], lambda batch, _: admit_events(tables, batch))
     concurrently(spark, partial(merge_facts, tables), partial(merge_matches, tables))
-    log.info("merged %d new events into %s", admitted, silver_dir)
-    return admitted
 
 
 def merge_snapshots(spark: SparkSession, snapshots_path: str, silver_dir: str) -> None:
@@ -48,13 +52,13 @@ def update_gold_players(spark: SparkSession, silver_dir: str, gold_dir: str) ->
     update_player_stats(SilverTables(spark, silver_dir), GoldTables(spark, gold_dir))
 
 
-def admit_events(tables: SilverTables, records: DataFrame) -> int:
-    """Store the earliest delivery of each event id never seen before, and return their number."""
-    with short_lived_scratch(tables.spark):
-        delivered = materialize(silver.typed_events(decode_records(records)))
-        # History is probed with the backlog's ids, so a small backlog spares it the shuffle.
-        known_ids = having_keys(tables.events.read().select("event_id"), delivered, ["event_id"])
-        return tables.events.append(with_family(lacking_keys(delivered, known_ids, ["event_id"])))
+def admit_events(tables: SilverTables, deliveries: DataFrame) -> None:
+    """Store the earliest of the stored `deliveries` of each event id never seen before."""
+    # History is probed with the backlog's ids, so a small backlog spares it the shuffle.
+    known_ids = having_keys(tables.events.read().select("event_id"), deliveries, ["event_id"])
+    unseen = lookup(silver.deduplicate(deliveries), known_ids, ["event_id"], "left_anti")
+    admitted = tables.events.append(with_family(silver.with_payload_fields(unseen, KNOWN_TYPES)))
+    log.info("admitted %d new events to %s", admitted, tables.events.path)
 
 
 def merge_facts(tables: SilverTables) -> None:

@@ -5,15 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arenalake.functions.numbers import or_zero, ratio, total
+from arenalake.functions.numbers import ratio
 from arenalake.layers.profiles import tier_level
 from arenalake.layers.silver import is_type, participants
 from arenalake.operators.joins import lookup
 from arenalake.schemas import DAMAGE, KILL
 from arenalake.sources.scratch import materialize
 
-# The interquartile range of a normal distribution, in standard deviations.
-_NORMAL_QUARTILE_RANGE = 1.349
+# How far the quartiles of a normal distribution lie from its median, in standard deviations.
+_NORMAL_QUARTILE = 0.6745
 # No single blow weighs more than this many deviations, so one corrupt number convicts nobody.
 _MAX_BLOW_SCORE = 4.0
 SIGNALS = ("kill_rate", "reach", "damage")
@@ -72,7 +72,8 @@ def _with_robust_score(blows: DataFrame, peers: Sequence[str]) -> DataFrame:
     """Add `z`: how far a blow's `size` lies from its peers' median, judged by their quartiles."""
     quartiles = F.percentile_approx("size", [0.25, 0.5, 0.75]).alias("quartiles")
     low, median, high = (F.col("quartiles")[index] for index in range(3))
-    z = F.try_divide((F.col("size") - median) * _NORMAL_QUARTILE_RANGE, high - low)
+    excess = F.col("size") - median
+    z = F.try_divide(excess * _NORMAL_QUARTILE, F.when(excess > 0, high - median).otherwise(median - low))
     clipped = F.signum(z) * F.least(F.abs(z), F.lit(_MAX_BLOW_SCORE))
     return lookup(blows, blows.groupBy(*peers).agg(quartiles), peers).withColumn("z", clipped)
 
@@ -80,4 +81,4 @@ def _with_robust_score(blows: DataFrame, peers: Sequence[str]) -> DataFrame:
 def _pooled_score(event_type: str) -> Column:
     """The scores of an account's blows combined into one (Stouffer's method)."""
     z = F.when(is_type(event_type), F.col("z"))
-    return or_zero(ratio(total(z), F.sqrt(F.count(z))))
+    return ratio(F.sum(z), F.sqrt(F.count(z)))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from arenalake.operators.joins import lookup
 from arenalake.sources.table import DELETED, INSERTED, UPDATED
 
 
@@ -32,6 +33,16 @@ def collapse_versions(
     )
 
 
+def as_of(rows: DataFrame, versions: DataFrame, key: str, time: str) -> DataFrame:
+    """Add to each row the version of its key that is valid at its time, or nulls.
+
+    Versions do not overlap, so no row is doubled.
+    """
+    at, until = F.col(time), F.col("valid_to")
+    is_valid = (F.col("valid_from") <= at) & (until.isNull() | (at < until))
+    return lookup(rows, versions, [key], condition=is_valid).drop("valid_from", "valid_to")
+
+
 def differences(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows that turn `before` into `after`, with a `change_type`. Keys are unique, not null."""
     values = F.struct(*[name for name in after.columns if name not in key])

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arenalake.audits import content, deliveries, matches
+from arenalake.audits import content, deliveries, matches, snapshots
 from arenalake.jobs.sample import write_match_sample
 from arenalake.layers import quality, silver
 from arenalake.layers.envelopes import decode_records
@@ -45,6 +45,12 @@ def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.offset_gaps(open_inputs(spark, data_dir).bronze())
 
 
+def topic_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far Bronze is behind the topic in each partition."""
+    inputs = open_inputs(spark, data_dir)
+    return deliveries.topic_lag(inputs.topic().read(), inputs.bronze())
+
+
 def key_affinity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each match kept to one topic partition, and how far out of order it arrived."""
     return deliveries.key_affinity(open_inputs(spark, data_dir).bronze())
@@ -72,6 +78,11 @@ def recover_account_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return content.recover_account_ids(open_inputs(spark, data_dir).events(KILL, PICKUP))
 
 
+def snapshot_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The repeated, conflicting and unusable profile snapshots of each date."""
+    return snapshots.snapshot_faults(open_inputs(spark, data_dir).table("profile_snapshots"))
+
+
 def match_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each match's number of events of every type, and whether it holds a kill."""
     return matches.match_event_counts(open_inputs(spark, data_dir).all_events())

@@ -48,6 +48,12 @@ def kills_with_tier_at_event(spark: SparkSession, data_dir: str) -> DataFrame:
     return tiers.kills_with_tiers(inputs.kills(), inputs.profile_history())
 
 
+def match_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far apart the tiers of each match's players were, to judge matchmaking."""
+    inputs = open_inputs(spark, data_dir)
+    return tiers.match_balance(inputs.gameplay(), inputs.profile_history())
+
+
 def tier_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How players move between tiers from one snapshot to the next."""
     return tiers.tier_transitions(open_inputs(spark, data_dir).settled_snapshots())
@@ -96,6 +102,11 @@ def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.retention_cohorts(open_inputs(spark, data_dir).gameplay())
 
 
+def player_rivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whom each player has killed most and been killed by most."""
+    return network.player_rivals(open_inputs(spark, data_dir).kills())
+
+
 def frequent_coplayers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of players who share at least three matches, and their kills of each other."""
     inputs = open_inputs(spark, data_dir)

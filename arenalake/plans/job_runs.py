@@ -13,7 +13,7 @@ from arenalake.functions.numbers import or_zero, total
 from arenalake.functions.times import utc_date
 from arenalake.jobs import alerts, compaction, inspection
 from arenalake.jobs.end_to_end import run_all_stages
-from arenalake.jobs.export import Export
+from arenalake.jobs.export import Export, replay_export
 from arenalake.jobs.gold import refresh_gold
 from arenalake.jobs.ingest import ingest_topic
 from arenalake.jobs.publish import publish_files
@@ -232,6 +232,15 @@ def daily_event_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return export.events.read().select("export_day", *ENVELOPE_FIELDS)
 
 
+def export_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The envelopes on a fresh topic after replaying the JSON export, which are those of Bronze."""
+    inputs, folder = Inputs(spark, data_dir), scratch_path(spark, "export")
+    Export(spark, folder).replace(inputs.bronze(), inputs.table("profile_snapshots"))
+    topic = FolderTopic(spark, scratch_path(spark, "topic"))
+    replay_export(spark, folder, topic)
+    return decode_records(topic.read()).select(*ENVELOPE_FIELDS)
+
+
 def match_log_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per event of the downloaded match logs, gzipped or not."""
     logs = Inputs(spark, data_dir).table("match_logs")

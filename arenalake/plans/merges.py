@@ -8,24 +8,29 @@ from pyspark.sql import functions as F
 from arenalake.jobs import merge
 from arenalake.jobs import silver as rebuilds
 from arenalake.jobs.gold import rebuild_player_stats
+from arenalake.layers.envelopes import decode_records
 from arenalake.layers.tables import GoldTables, SilverTables
 from arenalake.operators.unions import union_all
 from arenalake.plans.inputs import Inputs
 from arenalake.session import concurrently
-from arenalake.sources.scratch import scratch_path
+from arenalake.sources.scratch import materialize, scratch_path
 
 
 def _new_silver(spark: SparkSession) -> SilverTables:
     return SilverTables(spark, scratch_path(spark, "silver"))
 
 
+def _backlog(inputs: Inputs) -> DataFrame:
+    return materialize(decode_records(inputs.topic().read()))
+
+
 def silver_facts_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stored facts after merging the backlog, with `is_new` on those that the merge inserted."""
     inputs, tables = Inputs(spark, data_dir), _new_silver(spark)
     rebuilds.rebuild_events(tables, inputs.bronze())
     rebuilds.rebuild_facts(tables)
     before = {name: table.manifest() for name, table in tables.facts.items()}
-    merge.admit_events(tables, inputs.topic().read())
+    merge.admit_events(tables, _backlog(inputs))
     merge.merge_facts(tables)
     parts = []
     for name, table in tables.facts.items():
@@ -41,7 +46,7 @@ def silver_matches_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, tables = Inputs(spark, data_dir), _new_silver(spark)
     rebuilds.rebuild_events(tables, inputs.bronze())
     rebuilds.rebuild_matches(tables)
-    merge.admit_events(tables, inputs.topic().read())
+    merge.admit_events(tables, _backlog(inputs))
     merge.merge_matches(tables)
     return tables.matches.read_with_change_type()
 
@@ -64,7 +69,7 @@ def player_stats_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         rebuilds.rebuild_fact_table(silver, "kills")
 
     def merge_kills() -> None:
-        merge.admit_events(silver, inputs.topic().read())
+        merge.admit_events(silver, _backlog(inputs))
         merge.merge_fact_table(silver, "kills")
 
     snapshots, updates = inputs.table("profile_snapshots"), inputs.table("profile_updates")

@@ -17,19 +17,20 @@ from arenalake.sources.files import Location
 
 SEND_ORDER = ("file_name", "position")
 
+# A long backlog is drained in several batches, so that a failure does not undo all the work.
+FILES_PER_BATCH = 10_000
+RECORDS_PER_BATCH = 1_000_000_000
+
 
 def stream_parquet(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Read a Parquet folder, or a single Parquet file, as a stream from its beginning."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if Location(spark, path).is_file():
         # The file source watches folders and patterns only, so spell the file as a pattern.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    return reader.parquet(path)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 @dataclass(frozen=True)
@@ -39,7 +40,7 @@ class FolderTopic:
     spark: SparkSession
     path: str
     partitions: int = 12
-    files_per_batch: int | None = None
+    files_per_batch: int = FILES_PER_BATCH
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(schemas.RECORD).parquet(self.path)
@@ -96,15 +97,13 @@ class KafkaTopic:
     spark: SparkSession
     servers: str
     name: str
-    records_per_batch: int | None = None
+    records_per_batch: int = RECORDS_PER_BATCH
 
     def read(self) -> DataFrame:
         return from_kafka_columns(self.spark.read.load(format="kafka", **self.source_options()))
 
     def stream(self) -> DataFrame:
-        options = self.source_options()
-        if self.records_per_batch:
-            options["maxOffsetsPerTrigger"] = str(self.records_per_batch)
+        options = {**self.source_options(), "maxOffsetsPerTrigger": self.records_per_batch}
         return from_kafka_columns(self.spark.readStream.load(format="kafka", **options))
 
     def send(self, messages: DataFrame) -> None:

@@ -1,15 +1,16 @@
 """Removing repeats from a stream, however long after the original they come."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arenalake import schemas
 from arenalake.functions.hashing import digest
 from arenalake.layers.envelopes import decode_records
 from arenalake.layers.silver import is_type, with_payload_fields
-from arenalake.schemas import DELIVERY_ORDER
-from arenalake.sources.table import KeyedTable
-from arenalake.streaming.runner import drain_into
+from arenalake.operators.unions import union_all
+from arenalake.schemas import DELIVERY_ORDER, RECORD_ID
+from arenalake.sources.table import KeyedTable, Progress
+from arenalake.streaming.runner import drain
 
 
 def earliest_deliveries(deliveries: DataFrame, key: str) -> DataFrame:
@@ -35,6 +36,24 @@ def earliest_deliveries(deliveries: DataFrame, key: str) -> DataFrame:
     )
 
 
+def with_verdicts(deliveries: DataFrame) -> DataFrame:
+    """The deliveries, and a verdict row for each that becomes the earliest of its event id.
+
+    For wide rows: they pass by the state, which keeps only ids and positions. `survivors` puts the
+    two kinds of rows of a batch together again.
+    """
+    verdicts = earliest_deliveries(deliveries.select("event_id", *DELIVERY_ORDER), "event_id")
+    return union_all([deliveries, verdicts])
+
+
+def survivors(batch: DataFrame, wanted: Column | bool = True) -> DataFrame:
+    """The wanted deliveries that have a verdict in a batch of `with_verdicts`, with its `displaces`."""
+    is_verdict = F.col("displaces").isNotNull()
+    verdicts = batch.where(is_verdict).select(*RECORD_ID, "displaces")
+    deliveries = batch.where(~is_verdict & wanted).drop("displaces")
+    return deliveries.join(verdicts, list(RECORD_ID)).dropDuplicates(RECORD_ID)
+
+
 def distinct_events(records: DataFrame, event_types: list[str], columns: list[str]) -> DataFrame:
     """A stream of typed events in which equal envelopes come once, identified by their `digest`."""
     envelopes = decode_records(records).where(is_type(*event_types))
@@ -52,7 +71,10 @@ class LiveEvents:
         self.events = KeyedTable(spark, f"{folder}/events", schema, ["event_id"])
 
     def catch_up(self, records: DataFrame) -> None:
-        drain_into(earliest_deliveries(decode_records(records), "event_id"), self.folder, self.events)
+        drain(with_verdicts(decode_records(records)), self.folder, [self.events], self.apply)
+
+    def apply(self, batch: DataFrame, progress: Progress) -> None:
+        self.events.upsert(survivors(batch), progress)
 
     def read(self) -> DataFrame:
         return self.events.read()

@@ -9,7 +9,7 @@ from arenalake.layers import silver
 from arenalake.schemas import FACT_TABLES, GAMEPLAY_TYPES
 from arenalake.session import concurrently
 from arenalake.sources.table import KeyedTable, Progress
-from arenalake.streaming.dedup import earliest_deliveries
+from arenalake.streaming.dedup import survivors, with_verdicts
 from arenalake.streaming.runner import drain
 
 
@@ -27,15 +27,14 @@ class LiveFacts:
 
     def catch_up(self, bronze: DataFrame) -> None:
         deliveries = silver.blank_other_types(bronze.drop("ingestion_date"), GAMEPLAY_TYPES)
-        events = silver.with_payload_fields(deliveries, GAMEPLAY_TYPES)
-        survivors = earliest_deliveries(events, "event_id")
-        drain(survivors, self.folder, list(self.tables.values()), self.apply)
+        drain(with_verdicts(deliveries), self.folder, list(self.tables.values()), self.apply)
 
-    def apply(self, survivors: DataFrame, progress: Progress) -> None:
+    def apply(self, batch: DataFrame, progress: Progress) -> None:
         """Route the survivors. A displaced delivery may have had any type, so it leaves all tables."""
-        displaced = survivors.where("displaces")
-        upserts = [
-            partial(table.upsert, silver.facts(survivors, FACT_TABLES[name]), progress, displaced)
-            for name, table in self.tables.items()
-        ]
-        concurrently(survivors.sparkSession, *upserts)
+        displaced = batch.where("displaces")
+
+        def upsert(name: str, event_type: str) -> None:
+            events = survivors(batch, silver.is_type(event_type))
+            self.tables[name].upsert(silver.with_payload_fields(events, [event_type]), progress, displaced)
+
+        concurrently(batch.sparkSession, *[partial(upsert, *table) for table in FACT_TABLES.items()])

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from arenalake.session import fallback_settings, is_local
 from arenalake.sources.files import Location
 from arenalake.sources.scratch import materialize, short_lived_scratch
-from arenalake.sources.table import KeyedTable, Progress, Table
+from arenalake.sources.table import Progress, Table
 
 # State never expires here, so it belongs on disk and is checkpointed by its changes alone.
 _STATE_ON_DISK = {
@@ -59,39 +59,14 @@ def drain(
     with adaptive execution, which Spark turns off inside a stateful stream.
     """
     spark = changes.sparkSession
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        with short_lived_scratch(spark):
-            apply(materialize(batch, spark), {"batch": batch_id})
-
-    _run_batches(changes, folder, tables, handle)
-
-
-def drain_into(changes: DataFrame, folder: str, table: KeyedTable) -> None:
-    """Upsert each batch of changed rows into one table."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        progress = {"batch": batch_id}
-        if table.manifest().covers(progress):
-            # A redone batch must still be computed, or its state would never be committed.
-            batch.write.format("noop").mode("append").save()
-        else:
-            table.upsert(batch, progress)
-
-    _run_batches(changes, folder, [table], handle)
-
-
-def _run_batches(
-    changes: DataFrame,
-    folder: str,
-    tables: Sequence[Table],
-    handle: Callable[[DataFrame, int], None],
-) -> None:
-    spark = changes.sparkSession
     progress_dir = f"{folder}/_progress"
     started, finished = last_batches(spark, progress_dir)
     for table in tables:
         if not finished <= table.manifest().progress.get("batch", -1) <= started:
             raise ProgressMismatchError(progress_dir, table.path)
-    writer = changes.writeStream.outputMode("update").foreachBatch(handle)
-    run_until_drained(spark, writer, progress_dir)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with short_lived_scratch(spark):
+            apply(materialize(batch, spark), {"batch": batch_id})
+
+    run_until_drained(spark, changes.writeStream.outputMode("update").foreachBatch(handle), progress_dir)

@@ -9,12 +9,12 @@ from arenalake.sources.files import Location
 
 
 @contextmanager
-def stopped_at(table_name: str, after_commit: bool = False) -> Iterator[None]:
+def stopped_at(table_dir: str, after_commit: bool = False) -> Iterator[None]:
     """Expect the block to fail just before, or just after, a write to the table takes effect."""
     publish_text = Location.publish_text
 
     def publish_or_stop(location: Location, text: str) -> None:
-        is_target = f"/{table_name}/_manifests/" in location.path
+        is_target = location.path.startswith(f"{table_dir}/_manifests/")
         if after_commit or not is_target:
             publish_text(location, text)
         if is_target:

@@ -30,13 +30,13 @@ def lake(tmp_path):
 
 def test_refreshes_recover_from_stops(spark, inputs, lake):
     arguments = (spark, inputs.bronze_folder(), lake.silver, inputs.snapshot_folder())
-    with stopped_at("matches"):
+    with stopped_at(f"{lake.silver}/matches"):
         refresh_silver(*arguments)
     assert SilverTables(spark, lake.silver).metrics.read().count() == 0
     with pytest.raises(FileNotFoundError):
         refresh_gold(spark, lake.silver, lake.gold)
     refresh_silver(*arguments)
-    with stopped_at("player_stats"):
+    with stopped_at(f"{lake.gold}/player_stats"):
         refresh_gold(spark, lake.silver, lake.gold)
     row_counts = refresh_gold(spark, lake.silver, lake.gold)
 
@@ -52,7 +52,7 @@ def test_refreshes_recover_from_stops(spark, inputs, lake):
 
 def test_a_full_run_resumes_at_the_failed_stage(spark, inputs, lake):
     arguments = (spark, inputs.landing_folder(), inputs.snapshot_folder(), lake.root)
-    with stopped_at("quality_metrics"):
+    with stopped_at(f"{lake.silver}/quality_metrics"):
         run_all_stages(*arguments)
     assert GoldTables(spark, lake.gold).players.manifest().version == 0
     assert run_all_stages(*arguments) == ["silver", "gold"]
@@ -70,8 +70,12 @@ def test_merges_survive_stops_and_repeats(spark, inputs, lake):
         merge.merge_profiles(silver, inputs.table("profile_updates"))
         merge.update_gold_players(spark, lake.silver, lake.gold)
 
-    for table_name in ("kills", "player_profile_scd", "player_stats"):
-        with stopped_at(table_name):
+    with stopped_at(silver.facts["kills"].path):
+        merge_everything()
+    with pytest.raises(RuntimeError, match="different events"):
+        refresh_gold(spark, lake.silver, lake.gold)
+    for table in (silver.history, gold.players):
+        with stopped_at(table.path):
             merge_everything()
     merge_everything()
     tables = [*silver.facts.values(), silver.matches, silver.history, gold.tallies, gold.players]

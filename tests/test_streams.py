@@ -34,7 +34,7 @@ def run_in_waves(catch_up, rows, folder, schema, stop):
     for wave in range(3):
         deliver(folder, shuffled[wave::3], schema)
         if wave == 1:
-            with stopped_at(stop, after_commit=True):
+            with stopped_at(f"{folder.parent}/live/{stop}", after_commit=True):
                 catch_up()
         else:
             catch_up()
