@@ -7,10 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arenalake.functions import json_text
-from arenalake.functions.hashing import chance, draw_bin, seeded_draw
+from arenalake.functions.hashing import chance, seeded_draw
 from arenalake.functions.numbers import divide_down
 from arenalake.layers.silver import is_type
-from arenalake.operators.running import BlockedOrder, with_row_number
 from arenalake.operators.sampling import mark_sample
 from arenalake.schemas import ACCOUNT_FIELDS, END, LIFECYCLE_TYPES, RECORD_ID
 
@@ -59,7 +58,5 @@ def drop_ends(log: DataFrame, seed: int, rate: float = LOST_END_RATE) -> DataFra
 
 
 def shuffle_days(log: DataFrame, seed: int) -> DataFrame:
-    """Put the rows of each ingestion day in random order, numbered from 1 by `new_position`."""
-    draw = seeded_draw(seed, "disorder", *RECORD_ID)
-    order = BlockedOrder(["ingestion_date"], draw_bin(draw), [draw, *RECORD_ID])
-    return with_row_number(log, "new_position", order).orderBy("ingestion_date", "new_position")
+    """Put the rows of each ingestion day in random order. A large day spreads over many tasks."""
+    return log.orderBy("ingestion_date", seeded_draw(seed, "disorder", *RECORD_ID), *RECORD_ID)

@@ -13,7 +13,7 @@ from arenalake.sources.table import stored, write_table
 def write_match_sample(bronze: DataFrame, out_dir: str, seed: int) -> DataFrame:
     """Draw a tenth of the matches of each mode, store all their events and return the draw.
 
-    Only the positions of surviving deliveries are shuffled; payloads are fetched for the sample.
+    The draw works on the positions of surviving deliveries; whole rows are fetched only at the end.
     """
     with short_lived_scratch(bronze.sparkSession):
         events = silver.typed_events(bronze, [START]).select("match_id", "mode", *RECORD_ID)

@@ -7,6 +7,7 @@ from arenalake import faults
 from arenalake.jobs.inject import write_faulty_log
 from arenalake.plans.inputs import SEED, Inputs
 from arenalake.schemas import RECORD_ID
+from arenalake.sources.bronze import with_stored_position
 from arenalake.sources.scratch import scratch_path
 
 
@@ -36,5 +37,5 @@ def inject_lost_ends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inject_disorder(spark: SparkSession, data_dir: str) -> DataFrame:
     """The position of every row in the log written with each day shuffled."""
-    log = _written_log(spark, data_dir, "disorder")
+    log = with_stored_position(_written_log(spark, data_dir, "disorder"), "new_position")
     return log.select(*RECORD_ID, "ingestion_date", "event_id", "new_position")

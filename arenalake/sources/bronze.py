@@ -6,10 +6,11 @@ hidden table beside them. `read_bronze` takes each day from exactly one of the t
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from arenalake import schemas
+from arenalake.operators.joins import lookup
 from arenalake.sources.table import Manifest, Table
 
 
@@ -37,6 +38,18 @@ def read_bronze(spark: SparkSession, folder: str) -> DataFrame:
     return compacted.read(manifest).unionByName(recent) if manifest.folders else recent
 
 
+def with_stored_position(rows: DataFrame, name: str) -> DataFrame:
+    """Number the rows of each day from 1, in the order in which its Parquet files hold them."""
+    file = ["ingestion_date", "file_name"]
+    located = rows.select("*", "_metadata.file_name", "_metadata.row_index")
+    # Names differ in their task number only, which gains a digit from 100,000 on.
+    in_order = Window.partitionBy("ingestion_date").orderBy(F.length("file_name"), "file_name")
+    before = (F.sum("count").over(in_order) - F.col("count")).alias("rows_before")
+    offsets = located.groupBy(*file).count().select(*file, before)
+    position = F.col("rows_before") + F.col("row_index") + 1
+    return lookup(located, offsets, file).select(*rows.columns, position.alias(name))
+
+
 def store_bronze(rows: DataFrame, folder: str) -> None:
     """Load existing Bronze rows into a new folder, with a file for each task and day."""
     rows.write.partitionBy("ingestion_date").parquet(folder)

@@ -2,8 +2,9 @@
 
 import gzip
 import zlib
+from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +16,10 @@ LOG_EVENT = "_T string, at string, actor struct<id: string>, target struct<id: s
 SAMPLE_ANSWER = "data struct<relationships: struct<matches: struct<data: array<variant>>>>"
 MATCH_ANSWER = "included array<variant>"
 
+_GZIP_MAGIC = b"\x1f\x8b"
+# Logs grow many times over when unzipped, so only a few are held in memory at once.
+_LOGS_PER_BATCH = 16
+
 
 def read_log_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files under a folder as rows of (`log_url`, `body`), whatever their extensions."""
@@ -22,26 +27,29 @@ def read_log_files(spark: SparkSession, folder: str) -> DataFrame:
     return files.select(F.col("path").alias("log_url"), F.col("content").alias("body"))
 
 
-def _unzipped(body: str) -> Column:
-    """The bytes, unzipped if they are gzip, or null if the archive is damaged.
+def _unzipped(logs: DataFrame) -> DataFrame:
+    """The logs with each `body` unzipped if it is gzip, or null if the archive is damaged.
 
-    Spark picks a codec by file name only and has no function for it, hence the UDF. It is defined
-    here so that it is shipped by value and executors need not have this package installed.
+    Spark picks a codec by file name only and has no function for it, hence the Python. It is defined
+    in here so that it is shipped by value and executors need not have this package installed.
     """
 
     def unzip(data: bytes | None) -> bytes | None:
-        if data is None or not data.startswith(b"\x1f\x8b"):
+        if data is None or not data.startswith(_GZIP_MAGIC):
             return data
         try:
             return gzip.decompress(data)
         except (OSError, EOFError, zlib.error):
             return None
 
-    @F.pandas_udf("binary")
-    def unzip_all(bodies: pd.Series) -> pd.Series:
-        return bodies.map(unzip)
+    def unzip_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, _LOGS_PER_BATCH):
+                urls, bodies = batch.slice(start, _LOGS_PER_BATCH).columns
+                texts = pa.array(map(unzip, bodies.to_pylist()), bodies.type)
+                yield pa.record_batch([urls, texts], names=batch.schema.names)
 
-    return unzip_all(body)
+    return logs.select("log_url", "body").mapInArrow(unzip_batches, "log_url string, body binary")
 
 
 def log_events(logs: DataFrame, with_text: bool = False) -> DataFrame:
@@ -50,8 +58,8 @@ def log_events(logs: DataFrame, with_text: bool = False) -> DataFrame:
     A log is readable if it is one complete JSON array of objects. Unreadable and empty logs keep a
     single row whose `event_index` is null, so that they can be reported.
     """
-    text = F.try_validate_utf8(_unzipped("body").cast("string"))
-    texts = logs.select("log_url", text.alias("text"))
+    text = F.try_validate_utf8(F.col("body").cast("string"))
+    texts = _unzipped(logs).select("log_url", text.alias("text"))
     parts = [json_text.parse_object_array(F.col("text"), LOG_EVENT).alias("fields")]
     if with_text:
         parts.append(json_text.element_texts(F.col("text")).alias("event_text"))

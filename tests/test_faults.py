@@ -12,7 +12,7 @@ from arenalake.jobs.inject import FAULTS, write_faulty_log
 from arenalake.jobs.sample import write_match_sample
 from arenalake.layers.silver import deduplicate
 from arenalake.schemas import ACCOUNT_FIELDS, DELIVERY_ORDER, END, LIFECYCLE_TYPES, RECORD_ID
-from arenalake.sources.bronze import read_bronze
+from arenalake.sources.bronze import read_bronze, with_stored_position
 from arenalake.sources.inputs import read_input
 from arenalake.sources.table import read_table
 from tests.comparing import assert_matches_sql, assert_same_rows, defined_rows, dicts, input_rows
@@ -109,11 +109,16 @@ def test_deduplication_undoes_retries_and_disorder(spark, data_dirs, tmp_path, f
 
 
 def test_shuffled_days_are_written_in_their_new_order(spark, data_dirs, tmp_path):
-    log = read_input(spark, data_dirs["odd"], "bronze_events")
-    write_faulty_log(log, "disorder", str(tmp_path / "log"), seed=3)
-    files = sorted((tmp_path / "log" / "ingestion_date=2026-08-01").glob("*.parquet"))
-    positions = [n for file in files for n in pq.read_table(file)["new_position"].to_pylist()]
-    assert positions and positions == list(range(1, len(positions) + 1))
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    log = read_input(session, data_dirs["odd"], "bronze_events").where("ingestion_date = '2026-08-01'")
+    written = write_faulty_log(log.repartition(5, "match_id"), "disorder", str(tmp_path / "log"), seed=3)
+    files = sorted((tmp_path / "log").glob("*/*.parquet"))
+    in_files = [n for file in files for n in pq.read_table(file)["kafka_offset"].to_pylist()]
+    by_position = with_stored_position(written, "position").orderBy("position")
+    assert len(files) > 1
+    for ordered in (FAULTS["disorder"](log, 3), by_position):
+        assert [row["kafka_offset"] for row in dicts(ordered)] == in_files
 
 
 @pytest.mark.parametrize("tables", ["odd", "sf0.01"])
