@@ -8,7 +8,7 @@ from arenalake.functions.times import HOUR, SECOND, floor_to, parse_micros, wall
 from arenalake.layers.gold import kill_sides, side_counts, summed_counts
 from arenalake.operators.joins import join_preceding
 from arenalake.operators.running import BlockedOrder, with_preceding_sum
-from arenalake.sources.scratch import materialize
+from arenalake.scratch import materialize
 
 ASSIST_WINDOW = 30 * SECOND
 

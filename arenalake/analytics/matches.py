@@ -9,7 +9,7 @@ from arenalake.layers.silver import is_role, is_type, match_starts, pairing_coun
 from arenalake.operators.joins import lookup
 from arenalake.operators.running import BlockedOrder, with_preceding_sum
 from arenalake.schemas import END, KILL, START
-from arenalake.sources.scratch import materialize
+from arenalake.scratch import materialize
 
 _CUBE_GRAINS = ["map_mode", "map", "mode", "all"]
 

@@ -11,7 +11,7 @@ from arenalake.operators.graph.cores import core_numbers
 from arenalake.operators.graph.pagerank import pagerank
 from arenalake.operators.joins import lookup
 from arenalake.operators.overlap import overlapping_pairs
-from arenalake.sources.scratch import materialize
+from arenalake.scratch import materialize
 
 
 def head_to_head(duel_rows: DataFrame, *keys: str) -> DataFrame:

@@ -9,7 +9,7 @@ from arenalake.layers.silver import participants
 from arenalake.operators.history import as_of
 from arenalake.operators.joins import lookup
 from arenalake.operators.ranking import top_per_key
-from arenalake.sources.scratch import materialize
+from arenalake.scratch import materialize
 
 
 def _readable_time() -> Column:

@@ -10,7 +10,7 @@ from arenalake.functions.times import SECOND, parse_micros
 from arenalake.layers.gold import weapon_preference
 from arenalake.operators.joins import having_keys, lookup
 from arenalake.operators.quantiles import exact_quantiles
-from arenalake.sources.scratch import materialize, materialize_measuring
+from arenalake.scratch import materialize, materialize_measuring
 
 # The modified z-score of Iglewicz and Hoaglin, and the value above which they call it an outlier.
 NORMAL_DEVIATION_FACTOR = 0.6745

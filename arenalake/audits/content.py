@@ -10,7 +10,7 @@ from arenalake.layers.silver import is_type
 from arenalake.operators.joins import lookup
 from arenalake.operators.ranking import first_per_key
 from arenalake.schemas import DELIVERY_ORDER, KILL, PAYLOAD_FIELDS, PICKUP
-from arenalake.sources.scratch import materialize
+from arenalake.scratch import materialize
 
 SAMPLE_CHARACTERS = 2000
 

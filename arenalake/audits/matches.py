@@ -4,13 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arenalake.functions.nulls import all_present
-from arenalake.functions.numbers import divide_up
 from arenalake.functions.times import SECOND, parse_micros, wall_clock
 from arenalake.layers.silver import is_type, match_starts, pairing_counts
 from arenalake.operators.joins import lookup
-from arenalake.operators.sampling import mark_sample
 from arenalake.schemas import DAMAGE, END, KILL, KNOWN_TYPES, PICKUP, START
-from arenalake.sources.scratch import materialize
+from arenalake.scratch import materialize
 
 _COUNTED_TYPES = {"start": START, "end": END, "kill": KILL, "damage": DAMAGE, "pickup": PICKUP}
 
@@ -78,25 +76,3 @@ def integrity_issues(events: DataFrame) -> DataFrame:
 
 def _one_if(condition: Column) -> Column:
     return F.when(condition, F.lit(1).cast("bigint"))
-
-
-def draw_matches(events: DataFrame, seed: int, one_in: int = 10) -> DataFrame:
-    """Every match with its mode and size, and `is_sampled` for one in `one_in` of each mode.
-
-    Each mode gets at least one match, and a match's chance does not depend on its size.
-    """
-    matches = (
-        _in_a_match(events)
-        .groupBy("match_id", "mode")
-        .count()
-        .groupBy("match_id")
-        .agg(F.min("mode").alias("mode"), F.sum("count").alias("event_count"))
-    )
-    return mark_sample(
-        materialize(matches),
-        "is_sampled",
-        strata=["mode"],
-        identity=["match_id"],
-        quota=lambda size: divide_up(size, one_in),
-        seed=seed,
-    )

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from arenalake.functions.numbers import divide_up
 from arenalake.operators.joins import lookup
 from arenalake.schemas import ENVELOPE_FIELDS, LINEAGE_FIELDS, RECORD_ID
+from arenalake.scratch import materialize_measuring, short_lived_scratch
 from arenalake.sources.bronze import compacted_days, ingested_rows, last_compacted_day
-from arenalake.sources.scratch import materialize_measuring, short_lived_scratch
 
 log = logging.getLogger(__name__)
 
@@ -23,12 +23,13 @@ def compact_bronze(
     through: date | None = None,
     target_file_bytes: int = TARGET_FILE_BYTES,
 ) -> int:
-    """Compact the days up to `through`, by default yesterday, and return how many there were.
+    """Compact the days up to `through` and return how many there were.
 
     Days compacted earlier are not read again. The new files take over in one step, and only after
-    their row counts and checksums match the old ones. Ingestion refuses those days from then on.
+    their row counts and checksums match the old ones. Ingestion refuses those days from then on,
+    so by default yesterday stays open too, for a run that began before midnight.
     """
-    through = through or datetime.now(UTC).date() - timedelta(days=1)
+    through = through or datetime.now(UTC).date() - timedelta(days=2)
     compacted = compacted_days(spark, bronze_dir)
     rows = ingested_rows(spark, bronze_dir, after=last_compacted_day(compacted.manifest()))
     rows = rows.where(F.col("ingestion_date") <= through)

@@ -10,7 +10,7 @@ from arenalake.jobs.ingest import ingest_topic
 from arenalake.jobs.publish import publish_files
 from arenalake.jobs.silver import refresh_silver
 from arenalake.layers.tables import LakeLayout
-from arenalake.sources.files import Location
+from arenalake.locations import Location
 from arenalake.sources.topic import FolderTopic, Topic
 
 log = logging.getLogger(__name__)
@@ -36,7 +36,7 @@ def run_all_stages(
         "silver": partial(refresh_silver, spark, lake.bronze, lake.silver, snapshots_path),
         "gold": partial(refresh_gold, spark, lake.silver, lake.gold),
     }
-    finished = Location(spark, lake.finished_stages).greatest_number() or 0
+    finished = Location(spark, lake.finished_stages).greatest_number(default=0)
     remaining = list(stages)[finished % len(stages) :]
     for number, name in enumerate(remaining, start=finished + 1):
         log.info("starting stage %s", name)

@@ -10,9 +10,9 @@ from arenalake.functions.times import parse_micros, utc_date
 from arenalake.layers.envelopes import with_record_bytes
 from arenalake.layers.silver import is_type
 from arenalake.operators.joins import lookup
+from arenalake.scratch import materialize, short_lived_scratch
 from arenalake.session import concurrently
 from arenalake.sources.bronze import read_bronze
-from arenalake.sources.scratch import materialize, short_lived_scratch
 from arenalake.sources.snapshots import read_snapshots
 from arenalake.sources.table import Table, read_table
 from arenalake.sources.topic import Topic

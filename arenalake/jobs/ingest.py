@@ -6,8 +6,8 @@ from datetime import UTC, date, datetime
 from pyspark.sql import SparkSession
 
 from arenalake.layers.envelopes import bronze_rows
+from arenalake.locations import Location
 from arenalake.sources.bronze import compacted_days, last_compacted_day
-from arenalake.sources.files import Location
 from arenalake.sources.topic import Topic
 from arenalake.streaming.runner import ProgressMismatchError, last_batches, run_until_drained
 
@@ -23,24 +23,26 @@ def ingest_topic(
 ) -> None:
     """Append every record that earlier runs have not stored to Bronze, exactly once, then stop.
 
-    Records are stored under the UTC day of the run, or under `processing_date`. Nothing is dropped,
-    however late, repeated or broken. Readers see a batch only once all of it is written.
+    Records are stored under the UTC day on which the run starts, or under `processing_date`. Nothing
+    is dropped, however late, repeated or broken. Readers see a batch only once all of it is written.
     """
+    day = processing_date or datetime.now(UTC).date()
     _check_progress_belongs_to_table(spark, bronze_dir, progress_dir)
-    _check_day_is_open(spark, bronze_dir, processing_date or datetime.now(UTC).date())
+    _check_day_is_open(spark, bronze_dir, day)
     Location(spark, bronze_dir).make_folder()
-    rows = bronze_rows(topic.stream(), processing_date)
-    sink = rows.writeStream.partitionBy("ingestion_date").format("parquet").option("path", bronze_dir)
-    run_until_drained(spark, sink, progress_dir)
+    writer = bronze_rows(topic.stream(), day).writeStream.partitionBy("ingestion_date")
+    run_until_drained(spark, writer.format("parquet").option("path", bronze_dir), progress_dir)
+    # A compaction of the day during the run would hide the rows stored after it.
+    _check_day_is_open(spark, bronze_dir, day)
     log.info("Bronze in %s has caught up with the topic", bronze_dir)
 
 
 def _check_progress_belongs_to_table(spark: SparkSession, bronze_dir: str, progress_dir: str) -> None:
     """The sink silently skips batch numbers it has seen, so fresh progress would lose records."""
     started, finished = last_batches(spark, progress_dir)
-    stored = Location(spark, f"{bronze_dir}/_spark_metadata").greatest_number()
+    stored = Location(spark, f"{bronze_dir}/_spark_metadata").greatest_number(default=-1)
     has_days = any(name.startswith("ingestion_date=") for name in Location(spark, bronze_dir).names())
-    if (has_days and started < 0) or not finished <= (-1 if stored is None else stored) <= started:
+    if (has_days and started < 0) or not finished <= stored <= started:
         raise ProgressMismatchError(progress_dir, bronze_dir)
 
 

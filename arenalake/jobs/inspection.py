@@ -9,8 +9,8 @@ from arenalake.layers.silver import is_type
 from arenalake.operators.joins import having_keys, lacking_keys, lookup
 from arenalake.operators.ranking import first_per_key
 from arenalake.schemas import KILL, KNOWN_TYPES
+from arenalake.scratch import materialize
 from arenalake.sources import match_logs
-from arenalake.sources.scratch import materialize
 from arenalake.sources.table import stored
 
 ENTRIES_TRIED = 8

@@ -17,13 +17,13 @@ from arenalake.jobs.gold import rebuild_player_stats
 from arenalake.layers import gold, profiles, silver
 from arenalake.layers.envelopes import decode_records
 from arenalake.layers.tables import GoldTables, SilverTables, stored_of_types, with_family
-from arenalake.operators.history import differences
+from arenalake.operators.history import INSERTED, UNCHANGED, UPDATED, differences
 from arenalake.operators.joins import having_keys, lacking_keys, lookup
 from arenalake.schemas import FACT_TABLES, KNOWN_TYPES, LIFECYCLE_TYPES
+from arenalake.scratch import materialize, short_lived_scratch
 from arenalake.session import concurrently
-from arenalake.sources.scratch import materialize, short_lived_scratch
 from arenalake.sources.snapshots import read_snapshots
-from arenalake.sources.table import INSERTED, UNCHANGED, UPDATED, Manifest, Table
+from arenalake.sources.table import Manifest, Table
 from arenalake.sources.topic import Topic
 from arenalake.streaming.runner import drain
 

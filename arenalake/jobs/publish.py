@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from arenalake.functions.numbers import total
 from arenalake.layers.envelopes import with_record_bytes
+from arenalake.scratch import materialize, short_lived_scratch
 from arenalake.sources.day_files import LandingFolder, file_envelopes
-from arenalake.sources.scratch import materialize, short_lived_scratch
 from arenalake.sources.table import stored
 from arenalake.sources.topic import Topic
 

@@ -1,12 +1,14 @@
 """Write a repeatable sample of whole matches, for inspection and development."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from arenalake.audits.matches import draw_matches
+from arenalake.functions.numbers import divide_up
 from arenalake.layers import silver
 from arenalake.operators.joins import having_keys
+from arenalake.operators.sampling import mark_sample
 from arenalake.schemas import RECORD_ID, START
-from arenalake.sources.scratch import materialize, short_lived_scratch
+from arenalake.scratch import materialize, short_lived_scratch
 from arenalake.sources.table import stored, write_table
 
 
@@ -23,3 +25,25 @@ def write_match_sample(bronze: DataFrame, out_dir: str, seed: int) -> DataFrame:
         sample = bronze.join(sampled, list(RECORD_ID), "left_semi").select(*bronze.columns)
         write_table(sample, f"{out_dir}/events")
     return matches
+
+
+def draw_matches(events: DataFrame, seed: int, one_in: int = 10) -> DataFrame:
+    """Every match with its mode and size, and `is_sampled` for one in `one_in` of each mode.
+
+    Each mode gets at least one match, and a match's chance does not depend on its size.
+    """
+    matches = (
+        events.where(F.col("match_id").isNotNull())
+        .groupBy("match_id", "mode")
+        .count()
+        .groupBy("match_id")
+        .agg(F.min("mode").alias("mode"), F.sum("count").alias("event_count"))
+    )
+    return mark_sample(
+        materialize(matches),
+        "is_sampled",
+        strata=["mode"],
+        identity=["match_id"],
+        quota=lambda size: divide_up(size, one_in),
+        seed=seed,
+    )

@@ -9,7 +9,7 @@ from arenalake import schemas
 from arenalake.functions import json_text
 from arenalake.functions.hashing import stable_uuid
 from arenalake.functions.nulls import all_present
-from arenalake.functions.times import iso_text, parse_micros, utc_date
+from arenalake.functions.times import iso_text, parse_micros
 from arenalake.operators.joins import lookup
 from arenalake.schemas import ENVELOPE_FIELDS, KNOWN_TYPES, LINEAGE_FIELDS, PICKUP, REQUIRED_FIELDS
 
@@ -22,7 +22,7 @@ def with_item_category(rows: DataFrame, item_lists: DataFrame) -> DataFrame:
     """Add the `category` of each row's `item_id`, and `is_listed` if any list has the item."""
     list_name = F.col("list_name")
     category = F.when(list_name.isin(*LISTED_CATEGORIES), list_name).otherwise(DEFAULT_CATEGORY)
-    return rows.transform(lookup, item_lists, ["item_id"]).select(
+    return lookup(rows, item_lists, ["item_id"]).select(
         *rows.columns, category.alias("category"), list_name.isNotNull().alias("is_listed")
     )
 
@@ -83,11 +83,9 @@ def decode_records(records: DataFrame, *keep: Column | str) -> DataFrame:
     return records.select(json_text.spread(_envelope()), *LINEAGE_FIELDS, *keep)
 
 
-def bronze_rows(records: DataFrame, processing_date: date | None = None) -> DataFrame:
+def bronze_rows(records: DataFrame, processing_date: date) -> DataFrame:
     """Decoded records under the day they are processed, so late events reopen no old partition."""
-    today = utc_date(F.unix_micros(F.current_timestamp()))
-    day = today if processing_date is None else F.lit(processing_date)
-    return decode_records(records).withColumn("ingestion_date", day)
+    return decode_records(records).withColumn("ingestion_date", F.lit(processing_date))
 
 
 def delivery_lag() -> Column:

@@ -37,10 +37,10 @@ class Location:
         entries = self.file_system.listStatus(self.hadoop_path)
         return sorted(entries[index].getPath().getName() for index in range(len(entries)))
 
-    def greatest_number(self) -> int | None:
+    def greatest_number(self, default: int) -> int:
         """The greatest name in a folder of numbered log entries, ignoring their extensions."""
         stems = (name.partition(".")[0] for name in self.names())
-        return max((int(stem) for stem in stems if stem.isdigit()), default=None)
+        return max((int(stem) for stem in stems if stem.isdigit()), default=default)
 
     def read_text(self) -> str:
         stream = self.file_system.open(self.hadoop_path)

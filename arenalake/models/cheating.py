@@ -10,7 +10,7 @@ from arenalake.layers.profiles import tier_level
 from arenalake.layers.silver import is_type, participants
 from arenalake.operators.joins import lookup
 from arenalake.schemas import DAMAGE, KILL
-from arenalake.sources.scratch import materialize
+from arenalake.scratch import materialize
 
 # How far the quartiles of a normal distribution lie from its median, in standard deviations.
 _NORMAL_QUARTILE = 0.6745

@@ -9,7 +9,7 @@ from arenalake.layers.silver import is_type
 from arenalake.models import training
 from arenalake.operators.joins import lookup
 from arenalake.schemas import END, LIFECYCLE_TYPES, START
-from arenalake.sources.scratch import materialize
+from arenalake.scratch import materialize
 
 # Events further than this from the middle of their match come from a clock that is off.
 CLOCK_TOLERANCE_SECONDS = 30 * 60

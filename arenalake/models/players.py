@@ -5,12 +5,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arenalake.analytics.activity import activity_dates
-from arenalake.functions.numbers import or_zero, ratio
+from arenalake.functions.numbers import ratio
 from arenalake.layers.profiles import tier_level
 from arenalake.layers.silver import is_role, is_type, with_roles
 from arenalake.models import training
 from arenalake.schemas import DAMAGE, KILL, TIERS
-from arenalake.sources.scratch import materialize_measuring
+from arenalake.scratch import materialize_measuring
 
 LONG_RANGE = 100
 PLAY_STYLES = 4
@@ -99,7 +99,7 @@ def churn_prediction(events: DataFrame, cutoff: Column) -> DataFrame:
         .select("*", training.is_held_out("account_id"))
     )
     usual_pause = (F.col("age_days") - F.col("idle_days") + training.HORIZON_DAYS) / F.col("active_days")
-    figures = ["active_days", "idle_days", "age_days", "recent_days", or_zero("past_events")]
+    figures = ["active_days", "idle_days", "age_days", "recent_days", "past_events"]
     features = [F.log1p(figure) for figure in (*figures, F.col("idle_days") / usual_pause)]
     return training.with_probability(players, features, F.col("churned")).select(
         "account_id", "active_days", "churned", "is_test", F.col("prediction").alias("churn_probability")

@@ -9,7 +9,7 @@ from arenalake.functions.times import parse_micros, utc_date
 from arenalake.layers.silver import duels
 from arenalake.operators.joins import lookup
 from arenalake.operators.unions import union_all
-from arenalake.sources.scratch import materialize, materialize_measuring
+from arenalake.scratch import materialize, materialize_measuring
 
 # The customary constants of the Elo system.
 FIRST_RATING = 1500.0

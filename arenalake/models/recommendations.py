@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from arenalake.analytics.weapons import player_weapon_ranking
-from arenalake.functions.numbers import or_zero
+from arenalake.analytics.weapons import weapon_counts
 from arenalake.functions.times import parse_micros, utc_date
+from arenalake.layers.gold import weapon_preference
 from arenalake.operators.joins import lookup
 from arenalake.operators.ranking import top_per_key
-from arenalake.sources.scratch import materialize_measuring
+from arenalake.scratch import materialize_measuring
 
 # A peer group is blended with this many average players, so a tiny one follows general taste.
 PRIOR_PLAYERS = 10
@@ -18,45 +18,53 @@ def recommend_weapons(kills: DataFrame, cutoff: Column, count: int = 3) -> DataF
     """For each attacker, the best weapons it had not killed with before the cutoff.
 
     A player's peers are those with the same favourite weapon, and a weapon's `score` is the share
-    of them who have killed with it. Someone who uses n weapons finds the best `count` new ones among
-    the first n + `count` of the peers' list or the general list, so no more than those are scored.
+    of them who have killed with it.
     """
     is_past = utc_date(parse_micros("event_time")) < cutoff
-    ranked = player_weapon_ranking(kills.where(is_past & F.col("weapon").isNotNull()))
-    player = Window.partitionBy("account_id")
+    is_favorite = F.col("weapon") == F.col("favorite")
     used, everyone = materialize_measuring(
-        ranked.select(
-            "account_id",
-            "weapon",
-            F.min_by("weapon", "weapon_rank").over(player).alias("favorite"),
-            F.count("*").over(player).alias("used_count"),
-        ),
-        players=F.count_if(F.col("weapon") == F.col("favorite")),
-    )
-    general = used.groupBy("weapon").agg((F.count("*") / max(everyone["players"], 1)).alias("share"))
-    among_peers = lookup(used.groupBy("favorite", "weapon").count(), general, ["weapon"])
-    peer_lists = _as_list(among_peers, "favorite")
-    general_list = _as_list(general.withColumn("count", F.lit(0)))
-
-    slots = used.where(F.col("weapon") == F.col("favorite")).select(
-        "account_id", "favorite", F.explode(F.sequence(F.lit(1), F.col("used_count") + count)).alias("slot")
+        _weapons_used(kills.where(is_past & F.col("weapon").isNotNull())), players=F.count_if(is_favorite)
     )
+    players = used.where(is_favorite).drop("weapon")
     candidates = (
-        lookup(slots, peer_lists, ["favorite", "slot"], "inner")
-        .unionByName(lookup(slots, general_list, ["slot"], "inner"))
+        _shortlists(players, used, everyone["players"], count)
         .join(used, ["account_id", "weapon"], "left_anti")
         .groupBy("account_id", "favorite", "weapon")
         .agg(F.max("votes").alias("votes"))
     )
     best = top_per_key(candidates, ["account_id"], [F.desc("votes"), "weapon"], count, "place")
-    peers = F.col("share") * everyone["players"] + PRIOR_PLAYERS
-    return lookup(best, general.withColumnRenamed("weapon", "favorite"), ["favorite"]).select(
-        "account_id", "place", "weapon", (F.col("votes") / peers).alias("score")
+    peers = players.groupBy("favorite").agg((F.count("*") + PRIOR_PLAYERS).alias("peers"))
+    score = (F.col("votes") / F.col("peers")).alias("score")
+    return lookup(best, peers, ["favorite"]).select("account_id", "place", "weapon", score)
+
+
+def _weapons_used(kills: DataFrame) -> DataFrame:
+    """A row per account and weapon, with the account's `favorite` and its number of weapons."""
+    player = Window.partitionBy("account_id")
+    return weapon_counts(kills).select(
+        "account_id",
+        "weapon",
+        F.min_by("weapon", weapon_preference("weapon_kill_count")).over(player).alias("favorite"),
+        F.count("*").over(player).alias("used_count"),
+    )
+
+
+def _shortlists(players: DataFrame, used: DataFrame, player_count: int, count: int) -> DataFrame:
+    """The weapons worth considering for each player, with their `votes`.
+
+    Someone who uses n weapons finds the best `count` new ones among the first n + `count` of the
+    peers' list or of the general list, so players are never crossed with all weapons.
+    """
+    prior_votes = PRIOR_PLAYERS * F.count("*") / max(player_count, 1)
+    general = used.groupBy("weapon").agg(prior_votes.alias("votes"))
+    among_peers = lookup(used.groupBy("favorite", "weapon").count(), general, ["weapon"]).select(
+        "favorite", "weapon", (F.col("count") + F.col("votes")).alias("votes")
     )
+    slots = players.withColumn("slot", F.explode(F.sequence(F.lit(1), F.col("used_count") + count)))
 
+    def top_of(weapons: DataFrame, *keys: str) -> DataFrame:
+        # One list is no longer than the game's arsenal.
+        slot = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("votes"), "weapon"))
+        return lookup(slots, weapons.withColumn("slot", slot), [*keys, "slot"], "inner")
 
-def _as_list(weapons: DataFrame, *keys: str) -> DataFrame:
-    """Number weapons by their votes. A list is no longer than the game's arsenal."""
-    votes = or_zero("count") + PRIOR_PLAYERS * F.col("share")
-    slot = F.row_number().over(Window.partitionBy(*keys).orderBy(votes.desc(), "weapon"))
-    return weapons.select(*keys, slot.cast("bigint").alias("slot"), "weapon", votes.alias("votes"))
+    return top_of(among_peers, "favorite").unionByName(top_of(general))

@@ -8,7 +8,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arenalake.sources.scratch import materialize_measuring
+from arenalake.scratch import materialize_measuring
 
 HELD_OUT_ENDINGS = ("0", "1", "2")
 HORIZON_DAYS = 7

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from arenalake.functions.hashing import chance, seeded_draw
 from arenalake.functions.numbers import total
 from arenalake.operators.joins import lookup
-from arenalake.sources.scratch import materialize, materialize_measuring
+from arenalake.scratch import materialize, materialize_measuring
 
 PASSES_PER_LEVEL = 5
 # If every node moved in every pass, neighbours would keep swapping communities.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arenalake.operators.joins import lookup
-from arenalake.sources.scratch import materialize_measuring
+from arenalake.scratch import materialize_measuring
 
 
 def component_roots(links: DataFrame) -> DataFrame:

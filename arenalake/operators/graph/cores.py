@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from arenalake.functions.numbers import total
 from arenalake.operators.joins import lookup
-from arenalake.sources.scratch import materialize_measuring
+from arenalake.scratch import materialize_measuring
 
 _STEPS_PER_WRITE = 3
 

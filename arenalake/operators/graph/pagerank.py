@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from arenalake.functions.numbers import or_zero
 from arenalake.operators.joins import lookup
-from arenalake.sources.scratch import materialize, materialize_measuring
+from arenalake.scratch import materialize, materialize_measuring
 
 _STEPS_PER_WRITE = 5
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from arenalake.functions.numbers import divide_up, or_zero
 from arenalake.operators.joins import lookup
 from arenalake.operators.ranking import top_per_key
-from arenalake.sources.scratch import materialize
+from arenalake.scratch import materialize
 
 # Groups up to this size cost less to pair up than to look up afterwards.
 CROWD_SIZE = 128

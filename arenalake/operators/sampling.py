@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from arenalake.functions.hashing import draw_bin, seeded_draw
 from arenalake.operators.joins import lookup
 from arenalake.operators.quantiles import values_at_ranks
-from arenalake.sources.scratch import materialize
+from arenalake.scratch import materialize
 
 
 def mark_sample(

@@ -8,8 +8,8 @@ from arenalake.layers import quality, silver
 from arenalake.layers.envelopes import decode_records
 from arenalake.plans.inputs import MATCH_COLUMNS, SEED, Inputs, open_inputs
 from arenalake.schemas import END, KILL, LIFECYCLE_TYPES, PICKUP
+from arenalake.scratch import scratch_path
 from arenalake.sources import day_files, match_logs
-from arenalake.sources.scratch import scratch_path
 
 
 def _stages(inputs: Inputs) -> dict[str, DataFrame]:

@@ -7,8 +7,8 @@ from arenalake import faults
 from arenalake.jobs.inject import write_faulty_log
 from arenalake.plans.inputs import SEED, Inputs
 from arenalake.schemas import RECORD_ID
+from arenalake.scratch import scratch_path
 from arenalake.sources.bronze import with_stored_position
-from arenalake.sources.scratch import scratch_path
 
 
 def _written_log(spark: SparkSession, data_dir: str, fault: str) -> DataFrame:

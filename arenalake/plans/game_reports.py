@@ -6,7 +6,7 @@ from arenalake.analytics import activity, combat, matches, network, sketches, ti
 from arenalake.layers.silver import is_type
 from arenalake.plans.inputs import MATCH_COLUMNS, SEED, Inputs, open_inputs
 from arenalake.schemas import ACCOUNT_FIELDS, DAMAGE, KILL, LIFECYCLE_TYPES, PICKUP
-from arenalake.sources.scratch import scratch_path
+from arenalake.scratch import scratch_path
 from arenalake.sources.table import stored
 
 

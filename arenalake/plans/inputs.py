@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from arenalake.layers import gold, profiles, silver
 from arenalake.layers.tables import LakeLayout, SilverTables, stored_of_types
 from arenalake.schemas import GAMEPLAY_TYPES, KILL, LIFECYCLE_TYPES, payload_fields
+from arenalake.scratch import materialize, scratch_path
 from arenalake.sources.bronze import read_bronze, store_bronze
 from arenalake.sources.day_files import land_files
 from arenalake.sources.inputs import input_path, read_input
-from arenalake.sources.scratch import materialize, scratch_path
 from arenalake.sources.snapshots import write_json_arrays
 from arenalake.sources.table import read_manifest
 from arenalake.sources.topic import FolderTopic

@@ -25,10 +25,10 @@ from arenalake.layers.tables import GoldTables, LakeLayout, SilverTables
 from arenalake.operators.unions import union_all
 from arenalake.plans.inputs import Inputs
 from arenalake.schemas import ENVELOPE_FIELDS, LIFECYCLE_TYPES, RECORD_ID
+from arenalake.scratch import scratch_path
 from arenalake.session import concurrently
 from arenalake.sources.bronze import compacted_days, read_bronze, store_bronze
 from arenalake.sources.day_files import LandingFolder
-from arenalake.sources.scratch import scratch_path
 from arenalake.sources.table import Table
 from arenalake.sources.topic import FolderTopic, with_send_rank
 

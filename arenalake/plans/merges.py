@@ -12,8 +12,8 @@ from arenalake.layers.envelopes import decode_records
 from arenalake.layers.tables import GoldTables, SilverTables
 from arenalake.operators.unions import union_all
 from arenalake.plans.inputs import Inputs
+from arenalake.scratch import materialize, scratch_path
 from arenalake.session import concurrently
-from arenalake.sources.scratch import materialize, scratch_path
 
 
 def _new_silver(spark: SparkSession) -> SilverTables:

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from arenalake import schemas
 from arenalake.operators.unions import union_all
 from arenalake.plans.inputs import Inputs
+from arenalake.scratch import materialize, scratch_path
 from arenalake.sources.inputs import input_path
-from arenalake.sources.scratch import materialize, scratch_path
 from arenalake.sources.topic import stream_parquet
 from arenalake.streaming.dedup import LiveEvents
 from arenalake.streaming.facts import LiveFacts

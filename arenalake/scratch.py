@@ -14,8 +14,8 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from arenalake.locations import NO_SUCCESS_MARKER, Location
 from arenalake.session import is_local
-from arenalake.sources.files import NO_SUCCESS_MARKER, Location
 
 _short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
 

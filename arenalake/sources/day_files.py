@@ -7,19 +7,22 @@ from pyspark.sql import functions as F
 from arenalake import schemas
 from arenalake.functions import json_text
 from arenalake.functions.nulls import all_present
+from arenalake.locations import Location
 from arenalake.session import fallback_settings
-from arenalake.sources.files import Location
 
 # Spark chooses the names of the files it writes, so `land_files` puts each name on a folder.
-_LANDED_NAME = r"^landed=([^/]*)/part-[^/]*\.txt$"
+_LANDED_NAME = r"^landed=([^/]*)\.d/part-[^/]*\.txt$"
 _FILE_PATTERN = "{*.json,part-*.txt}"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def land_files(files: DataFrame, folder: str) -> None:
-    """Write each row of (`file_name`, `body`) as one file of a new landing folder."""
+    """Write each row of (`file_name`, `body`) as one file of a new landing folder.
+
+    Any name will do that, once escaped, is not too long for the file system.
+    """
     writers = files.sparkSession.sparkContext.defaultParallelism
-    named = files.select(F.url_encode("file_name").alias("landed"), "body")
+    named = files.select(F.concat(F.url_encode("file_name"), F.lit(".d")).alias("landed"), "body")
     named.repartition(writers, "landed").write.partitionBy("landed").text(folder)
 
 

@@ -16,14 +16,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from arenalake.locations import NO_SUCCESS_MARKER, Location
+from arenalake.operators.history import DELETED, UNCHANGED, UPDATED
 from arenalake.operators.joins import lookup
-from arenalake.sources.files import NO_SUCCESS_MARKER, Location
 
 Progress = Mapping[str, int]
 Verifier = Callable[[DataFrame], None]
 
-INSERTED, UPDATED, UNCHANGED, DELETED = "inserted", "updated", "unchanged", "deleted"
-
 
 @dataclass(frozen=True)
 class Manifest:

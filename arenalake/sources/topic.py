@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from arenalake import schemas
 from arenalake.functions.numbers import or_zero
+from arenalake.locations import Location
 from arenalake.operators.joins import lookup
 from arenalake.operators.running import BlockedOrder, with_row_number
-from arenalake.sources.files import Location
 
 SEND_ORDER = ("file_name", "position")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arenalake.functions.times import utc_date
+from arenalake.functions.times import DAY, floor_to
 from arenalake.sources.table import Progress, Table
 
 
@@ -15,13 +15,13 @@ class DayArchive:
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
-        self.table = Table(spark, path, f"{schema}, micros bigint, day date", ["day"])
+        self.table = Table(spark, path, f"{schema}, micros bigint, day_start bigint", ["day_start"])
 
     def add(self, rows: DataFrame, progress: Progress) -> None:
-        by_day = rows.withColumn("day", utc_date("micros")).hint("rebalance", "day")
+        by_day = rows.withColumn("day_start", floor_to("micros", DAY)).hint("rebalance", "day_start")
         self.table.append(by_day, progress)
 
     def on_days_of(self, instants: DataFrame) -> DataFrame:
         """The archived rows of all days in which a `micros` time of `instants` falls."""
-        days = instants.select(utc_date("micros").alias("day")).distinct().collect()
-        return self.table.read().where(F.col("day").isin([row.day for row in days])).drop("day")
+        days = [row[0] for row in instants.select(floor_to("micros", DAY)).distinct().collect()]
+        return self.table.read().where(F.col("day_start").isin(days)).drop("day_start")

@@ -9,7 +9,7 @@ from arenalake.layers.silver import is_type
 from arenalake.operators.joins import having_keys, join_preceding, lacking_keys
 from arenalake.operators.unions import union_all
 from arenalake.schemas import DAMAGE, KILL
-from arenalake.sources.scratch import materialize
+from arenalake.scratch import materialize
 from arenalake.sources.table import KeyedTable, Progress
 from arenalake.streaming.archive import DayArchive
 from arenalake.streaming.dedup import distinct_events

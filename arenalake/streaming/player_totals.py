@@ -8,7 +8,7 @@ from arenalake.layers import gold, silver
 from arenalake.layers.envelopes import decode_records
 from arenalake.operators.joins import having_keys, lacking_keys
 from arenalake.schemas import DELIVERY_ORDER, KILL
-from arenalake.sources.scratch import materialize
+from arenalake.scratch import materialize
 from arenalake.sources.table import KeyedTable, Progress
 from arenalake.streaming.dedup import earliest_deliveries
 from arenalake.streaming.runner import drain

@@ -5,9 +5,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from arenalake.locations import Location
+from arenalake.scratch import materialize, short_lived_scratch
 from arenalake.session import fallback_settings, is_local
-from arenalake.sources.files import Location
-from arenalake.sources.scratch import materialize, short_lived_scratch
 from arenalake.sources.table import Progress, Table
 
 # State never expires here, so it belongs on disk and is checkpointed by its changes alone.
@@ -28,8 +28,8 @@ class ProgressMismatchError(RuntimeError):
 
 def last_batches(spark: SparkSession, progress_dir: str) -> tuple[int, int]:
     """The numbers of the last batch started and the last one finished, or -1."""
-    numbers = [Location(spark, f"{progress_dir}/{log}").greatest_number() for log in ("offsets", "commits")]
-    started, finished = (-1 if number is None else number for number in numbers)
+    started = Location(spark, f"{progress_dir}/offsets").greatest_number(default=-1)
+    finished = Location(spark, f"{progress_dir}/commits").greatest_number(default=-1)
     return started, finished
 
 

@@ -8,7 +8,7 @@ from arenalake.layers import silver
 from arenalake.layers.envelopes import decode_records
 from arenalake.operators import sessions
 from arenalake.schemas import GAMEPLAY_TYPES
-from arenalake.sources.scratch import materialize
+from arenalake.scratch import materialize
 from arenalake.sources.table import KeyedTable, Progress
 from arenalake.streaming.archive import DayArchive
 from arenalake.streaming.runner import drain

@@ -129,7 +129,8 @@ class OddTables:
 
     def event_files(self) -> list[tuple]:
         names = ["eu/2026-08-01.json", "eu/2026-08-02.json", "EU/a b+c%20.json", "_서울/.x=1.json"]
-        valid = [json.dumps(self.envelopes(120), indent=self.pick(None, 2)) for _ in names]
+        names += ["../up.json", "a:b*[c].gz", ""]
+        valid = [json.dumps(self.envelopes(80), indent=self.pick(None, 2)) for _ in names]
         odd = ["", " ", "[]", "[{}]", "{}", "[{}, 1]", "[{}, null]", "[{}] x", valid[0][:-9]]
         return [*zip(names, valid, strict=True), *((f"odd/{n}.json", t) for n, t in enumerate(odd))]
 

@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 import pytest
 
-from arenalake.sources.files import Location
+from arenalake.locations import Location
 
 
 @contextmanager

@@ -117,6 +117,18 @@ def test_a_late_hit_from_before_midnight_explains_a_kill(spark, tmp_path, send):
     assert_same_rows(live.read(), [("k", "m1", at(midnight + 4), "h", at(midnight - 6), 9.0)])
 
 
+def test_kills_at_the_ends_of_the_calendar_are_paired(spark, tmp_path, send):
+    live = LiveKillDamagePairs(spark, str(tmp_path / "live"))
+    events = [
+        {**blow(blow.__name__, "A", "B"), "event_time": time.isoformat()}
+        for time in (datetime.min, datetime.max)
+        for blow in (kill, hit)
+    ]
+    send(live, *map(record, events, range(4)))
+    expected = [("kill", "m1", time, "hit", time, None) for time in (datetime.min, datetime.max)]
+    assert_same_rows(live.read(), expected)
+
+
 def test_an_earlier_delivery_takes_back_a_counted_kill(spark, tmp_path, send):
     live = LivePlayerTotals(spark, str(tmp_path / "live"))
     send(live, record(kill("e1", "A", "B", at=5), 10), record(kill("e2", "A", "C", at=9), 11))

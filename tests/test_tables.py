@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from arenalake.sources import scratch
+from arenalake import scratch
 from arenalake.sources.table import KeyedTable, Table, read_table, unused_folders
 from tests.building import frame
 from tests.comparing import assert_same_rows
