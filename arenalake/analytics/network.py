@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from arenalake.analytics.duels import duel_graph, head_to_head
 from arenalake.functions.numbers import or_zero, total
-from arenalake.layers.silver import duels, participants
+from arenalake.layers.silver import participants
 from arenalake.operators.graph.communities import communities
 from arenalake.operators.graph.components import component_roots
 from arenalake.operators.graph.cores import core_numbers
@@ -14,25 +15,6 @@ from arenalake.operators.overlap import overlapping_pairs
 from arenalake.scratch import materialize
 
 
-def head_to_head(duel_rows: DataFrame, *keys: str) -> DataFrame:
-    """The `wins` and `losses` of each `account_id` against each `opponent`, seen from both sides."""
-    sides = F.array(
-        F.struct(F.col("winner").alias("account_id"), F.col("loser").alias("opponent")),
-        F.struct(F.col("loser").alias("account_id"), F.col("winner").alias("opponent")),
-    )
-    return (
-        duel_rows.select(*keys, F.posexplode(sides).alias("lost", "side"))
-        .groupBy(*keys, "side.account_id", "side.opponent")
-        .agg(F.sum(1 - F.col("lost")).alias("wins"), F.sum("lost").alias("losses"))
-    )
-
-
-def duel_counts(records: DataFrame) -> DataFrame:
-    """Each account's `win_count` and `loss_count` over all its head-to-head records."""
-    counts = [F.sum("wins").alias("win_count"), F.sum("losses").alias("loss_count")]
-    return records.groupBy("account_id").agg(*counts)
-
-
 def player_rivals(kills: DataFrame) -> DataFrame:
     """Each duelling player's nemesis, who killed it most, and its prey. Ties go to the least id."""
 
@@ -40,7 +22,7 @@ def player_rivals(kills: DataFrame) -> DataFrame:
         return F.min(F.when(F.col(count) > 0, F.struct(-F.col(count), "opponent")))["opponent"]
 
     return (
-        head_to_head(duels(kills))
+        head_to_head(kills)
         .groupBy("account_id")
         .agg(
             F.count("*").alias("opponent_count"),
@@ -60,7 +42,7 @@ def frequent_coplayers(events: DataFrame, kills: DataFrame, min_shared: int = 3)
     pairs = overlapping_pairs(played, min_shared)
     for side in ("a", "b"):
         pairs = lookup(pairs, match_counts.toDF(side, f"{side}_matches"), [side])
-    records = head_to_head(duels(kills)).toDF("a", "b", "wins", "losses").where("a < b")
+    records = head_to_head(kills).toDF("a", "b", "wins", "losses").where("a < b")
     either = F.col("a_matches") + F.col("b_matches") - F.col("shared")
     return pairs.join(records, ["a", "b"], "left").select(
         F.col("a").alias("account_a"),
@@ -74,22 +56,19 @@ def frequent_coplayers(events: DataFrame, kills: DataFrame, min_shared: int = 3)
 
 def kill_graph_rank(kills: DataFrame, iterations: int = 20) -> DataFrame:
     """PageRank in which victims pass their score to their killers, so strong victims count more."""
-    records = materialize(head_to_head(duels(kills)))
-    defeats = records.where("losses > 0").select("account_id", "opponent", "losses")
-    scores = pagerank(defeats.toDF("src", "dst", "weight"), iterations)
-    return duel_counts(records).join(scores.toDF("account_id", "score"), "account_id")
+    graph = duel_graph(head_to_head(kills))
+    defeats = graph.records.where("losses > 0").select("node", "neighbour", "losses")
+    nodes = graph.accounts.select("node", F.col("loss_count").alias("out"))
+    return graph.with_accounts(pagerank(nodes, defeats.toDF("src", "dst", "weight"), iterations))
 
 
 def kill_trading_cores(kills: DataFrame) -> DataFrame:
     """How deep each player sits among partners, meaning players who have killed each other."""
-    mutual = head_to_head(duels(kills)).where("wins > 0 and losses > 0")
-    partners = materialize(mutual.select("account_id", "opponent").toDF("node", "neighbour"))
-    return (
-        partners.groupBy("node")
-        .count()
-        .join(core_numbers(partners), "node")
-        .select("node", "count", F.col("core").cast("int"))
-        .toDF("account_id", "partner_count", "core_number")
+    graph = duel_graph(head_to_head(kills).where("wins > 0 and losses > 0"))
+    partners = graph.records.select("node", "neighbour")
+    cores = partners.groupBy("node").count().join(core_numbers(partners), "node")
+    return graph.with_accounts(cores).select(
+        "account_id", F.col("count").alias("partner_count"), F.col("core").cast("int").alias("core_number")
     )
 
 
@@ -99,22 +78,23 @@ def player_communities(kills: DataFrame, seed: int) -> DataFrame:
     `inside_share` is the share of the player's duels fought within the community, and
     `community_inside_share` the same for all its members. Near 1 marks a closed circle or pool.
     """
-    weight = (F.col("wins") + F.col("losses")).alias("weight")
-    edges = head_to_head(duels(kills)).select("account_id", "opponent", weight)
-    edges = materialize(edges.toDF("node", "neighbour", "weight"))
+    graph = duel_graph(head_to_head(kills))
+    edges = graph.records.select("node", "neighbour", (F.col("wins") + F.col("losses")).alias("weight"))
     found = materialize(communities(edges, seed))
     labelled = lookup(lookup(edges, found, ["node"]), found.toDF("neighbour", "theirs"), ["neighbour"])
-    players = labelled.groupBy("node", "community").agg(
-        F.sum("weight").alias("duel_count"),
-        total(F.when(F.col("community") == F.col("theirs"), F.col("weight"))).alias("inside"),
+    players = graph.with_accounts(
+        labelled.groupBy("node", "community").agg(
+            F.sum("weight").alias("duel_count"),
+            total(F.when(F.col("community") == F.col("theirs"), F.col("weight"))).alias("inside"),
+        )
     )
     groups = players.groupBy("community").agg(
-        F.min("node").alias("community_id"),
+        F.min("account_id").alias("community_id"),
         F.count("*").alias("community_size"),
         (F.sum("inside") / F.sum("duel_count")).alias("community_inside_share"),
     )
     return lookup(players, groups, ["community"]).select(
-        F.col("node").alias("account_id"),
+        "account_id",
         "community_id",
         "community_size",
         "duel_count",

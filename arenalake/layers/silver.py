@@ -159,10 +159,3 @@ def with_roles(events: DataFrame, *keep: Column | str) -> DataFrame:
 
 def is_role(role: str) -> Column:
     return F.col("role") == role
-
-
-def duels(kill_facts: DataFrame, *keep: Column | str) -> DataFrame:
-    """The kills between two different known accounts, as `winner` and `loser`."""
-    winner, loser = F.col("attacker_account_id"), F.col("victim_account_id")
-    between_two = kill_facts.where(winner != loser)
-    return between_two.select(winner.alias("winner"), loser.alias("loser"), *keep)

@@ -3,10 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arenalake.analytics.network import duel_counts, head_to_head
+from arenalake.analytics.duels import duel_graph, head_to_head
 from arenalake.functions.numbers import or_zero, total
 from arenalake.functions.times import parse_micros, utc_date
-from arenalake.layers.silver import duels
 from arenalake.operators.joins import lookup
 from arenalake.operators.unions import union_all
 from arenalake.scratch import materialize, materialize_measuring
@@ -24,22 +23,24 @@ def daily_elo(kills: DataFrame) -> DataFrame:
     its duels. Only the dates follow one another; the duels of a date are rated in parallel.
     """
     # As text, a date sorts rightly and is no constant in generated code, which all steps then share.
-    dated = duels(kills, utc_date(parse_micros("event_time")).cast("string").alias("day"))
+    dated = kills.withColumn("day", utc_date(parse_micros("event_time")).cast("string"))
     records = head_to_head(dated.where(F.col("day").isNotNull()), "day")
     # Stored by date, so that Parquet statistics let each step skip the other dates.
-    records = materialize(records.hint("rebalance", "day").sortWithinPartitions("day"))
-    days = sorted(row.day for row in records.select("day").distinct().collect())
-    states = [_rate_day(records.limit(0), records.select("account_id", F.lit(0.0)).limit(0))]
+    graph = duel_graph(records.hint("rebalance", "day").sortWithinPartitions("day"))
+    days = sorted(row.day for row in graph.records.select("day").distinct().collect())
+    nobody = graph.records.limit(0)
+    states = [_rate_day(nobody, nobody.select("node", F.lit(FIRST_RATING)))]
     for day in days:
-        ratings = states[-1].select("account_id", "rating")
-        states.append(materialize(_rate_day(records.where(F.col("day") == day), ratings)))
-    return union_all(states).where(F.col("rating_date").isNotNull())
+        ratings = states[-1].select("node", "rating")
+        states.append(materialize(_rate_day(graph.records.where(F.col("day") == day), ratings)))
+    rated = graph.with_accounts(union_all(states).where(F.col("rating_date").isNotNull()))
+    return rated.select("account_id", "rating_date", "duel_count", "rating")
 
 
 def _with_both_values(records: DataFrame, values: DataFrame) -> DataFrame:
     """Add the value of the account as `own` and that of its opponent as `theirs`."""
-    with_own = lookup(records, values.toDF("account_id", "own"), ["account_id"])
-    return lookup(with_own, values.toDF("opponent", "theirs"), ["opponent"])
+    with_own = lookup(records, values.toDF("node", "own"), ["node"])
+    return lookup(with_own, values.toDF("neighbour", "theirs"), ["neighbour"])
 
 
 def _rate_day(records: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -48,8 +49,8 @@ def _rate_day(records: DataFrame, ratings: DataFrame) -> DataFrame:
     met = F.col("wins") + F.col("losses")
     surprise = F.col("wins") - met / (1 + F.pow(10, (theirs - own) / RATING_SCALE))
     return (
-        union_all([_with_both_values(records, ratings), ratings.toDF("account_id", "own")])
-        .groupBy("account_id")
+        union_all([_with_both_values(records, ratings), ratings.toDF("node", "own")])
+        .groupBy("node")
         .agg(
             F.max(F.col("day").cast("date")).alias("rating_date"),
             F.sum(met).alias("duel_count"),
@@ -66,20 +67,19 @@ def bradley_terry(kills: DataFrame, tolerance: float = 0.004) -> DataFrame:
     penalty, the cost is within half the squared gradient of its minimum, so the fit ends with proof
     that it is at most the share `tolerance` above the best possible.
     """
-    records = materialize(head_to_head(duels(kills)))
-    counts = duel_counts(records)
-    fit, state = _assess(records, counts.select("account_id", F.lit(0.0)))
+    graph = duel_graph(head_to_head(kills))
+    fit, state = _assess(graph.records, graph.accounts.select("node", F.lit(0.0)))
     step = 1.0
     while state["slack"] > tolerance * (state["cost"] - state["slack"]):
         moved = F.col("strength") - step * F.col("gradient") / F.col("curvature")
-        trial, trial_state = _assess(records, fit.select("account_id", moved))
+        trial, trial_state = _assess(graph.records, fit.select("node", moved))
         if trial_state["cost"] < state["cost"]:
             fit, state = trial, trial_state
             # Below 1, or two players who only fight each other would overshoot in turn for ever.
             step = min(0.9, 2 * step)
         else:
             step /= 2
-    return counts.join(fit.select("account_id", "strength"), "account_id")
+    return graph.with_accounts(fit.select("node", "strength"))
 
 
 def _assess(records: DataFrame, strengths: DataFrame) -> tuple[DataFrame, dict[str, float]]:
@@ -90,7 +90,7 @@ def _assess(records: DataFrame, strengths: DataFrame) -> tuple[DataFrame, dict[s
     strength = F.max("own")
     fit = (
         _with_both_values(records, strengths)
-        .groupBy("account_id")
+        .groupBy("node")
         .agg(
             strength.alias("strength"),
             (F.sum(F.col("wins") * _softplus(-lead)) + strength * strength / 2).alias("cost"),

@@ -9,17 +9,20 @@ from pyspark.sql import functions as F
 from arenalake.functions.hashing import chance, seeded_draw
 from arenalake.functions.numbers import total
 from arenalake.operators.joins import lookup
-from arenalake.scratch import materialize, materialize_measuring
+from arenalake.scratch import materialize_measuring
 
 PASSES_PER_LEVEL = 5
-# If every node moved in every pass, neighbours would keep swapping communities.
-MOVING_SHARE = 0.75
-MIN_LEVEL_GAIN = 0.02
+# Moves to a smaller community are made only this often, or neighbours would swap places for ever.
+DOWNHILL_CHANCE = 0.25
+MIN_LEVEL_GAIN = 0.002
 
 
 @dataclass(frozen=True)
 class _Level:
-    """A graph whose nodes are the communities found so far."""
+    """A graph whose nodes are the communities found so far.
+
+    Every edge carries the `degree` of its node, and every node has a weightless edge to itself.
+    """
 
     nodes: DataFrame
     edges: DataFrame
@@ -36,9 +39,9 @@ def communities(edges: DataFrame, seed: int) -> DataFrame:
     level = _stored_level(edges.groupBy("node").agg(F.sum("weight").alias("degree")), edges)
     membership = level.nodes.select("node", F.col("node").alias("community"))
     for depth in count():
-        placed = level.nodes.withColumn("community", F.col("node"))
-        for number in range(PASSES_PER_LEVEL):
-            placed = materialize(_move_nodes(level, placed, seed, f"move {depth}.{number}"))
+        placed = _place_nodes(level, seed, depth)
+        if placed is None:
+            break
         merged = _merge_communities(level, placed)
         gain = merged.modularity - level.modularity
         if gain > 0:
@@ -49,34 +52,45 @@ def communities(edges: DataFrame, seed: int) -> DataFrame:
     return membership
 
 
-def _relabel(rows: DataFrame, column: str, placed: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their communities."""
-    labelled = lookup(rows, placed.select("node", "community").toDF(column, "_label"), [column])
-    return labelled.withColumn(column, F.col("_label")).drop("_label")
-
-
-def _move_nodes(level: _Level, placed: DataFrame, seed: int, turn: str) -> DataFrame:
-    options = (
-        _relabel(level.edges, "neighbour", placed)
-        .select("node", F.col("neighbour").alias("option"), "weight")
-        .union(placed.select("node", "community", F.lit(0)))
-        .groupBy("node", "option")
-        .agg(F.sum("weight").alias("ties"))
-    )
-    volumes = placed.groupBy(F.col("community").alias("option")).agg(F.sum("degree").alias("volume"))
-    stays = F.col("option") == F.col("community")
-    others = F.col("volume") - F.when(stays, F.col("degree")).otherwise(0)
+def _place_nodes(level: _Level, seed: int, depth: int) -> DataFrame | None:
+    """Start every node alone and let them move for a few passes. None if no node wants to move."""
+    placed = level.nodes.withColumn("community", F.col("node"))
+    for number in range(PASSES_PER_LEVEL):
+        own, best = F.col("own"), F.col("best")
+        choices = _best_communities(level, placed)
+        choices, nodes = materialize_measuring(choices, restless=F.count_if(best != own))
+        if not nodes["restless"]:
+            return placed if number else None
+        moves = (best > own) | chance(seeded_draw(seed, f"move {depth}.{number}", "node"), DOWNHILL_CHANCE)
+        placed = choices.withColumn("community", F.when(moves, best).otherwise(own)["community"])
+    return placed
+
+
+def _best_communities(level: _Level, placed: DataFrame) -> DataFrame:
+    """Each node's `own` and `best` community nearby, both as (volume, community)."""
+    volumes = placed.groupBy("community").agg(F.sum("degree").alias("volume"))
+    neighbours = lookup(placed.select(F.col("node").alias("neighbour"), "community"), volumes, ["community"])
+    option, is_own = F.struct("volume", "community"), F.col("is_own")
+    others = F.col("volume") - F.when(is_own, F.col("degree")).otherwise(0)
     gain = F.col("ties") - F.col("degree") * (others / level.volume)
-    may_move = chance(seeded_draw(seed, turn, "node"), MOVING_SHARE)
-    best = F.max_by("option", F.struct(gain, stays, seeded_draw(seed, "tie", "option")))
     return (
-        lookup(lookup(options, volumes, ["option"]), placed, ["node"])
-        .where(stays | may_move)
+        lookup(level.edges, neighbours, ["neighbour"])
+        .groupBy("node", "degree", "community", "volume")
+        .agg(F.sum("weight").alias("ties"), F.bool_or(F.col("node") == F.col("neighbour")).alias("is_own"))
         .groupBy("node", "degree")
-        .agg(best.alias("community"))
+        .agg(
+            F.max_by(option, is_own).alias("own"),
+            F.max_by(option, F.struct(gain, is_own, "community")).alias("best"),
+        )
     )
 
 
+def _relabel(rows: DataFrame, column: str, placed: DataFrame) -> DataFrame:
+    """Replace the nodes in a column by their communities."""
+    labelled = lookup(rows, placed.select("node", "community").toDF(column, "_label"), [column])
+    return labelled.withColumn(column, F.col("_label")).drop("_label")
+
+
 def _merge_communities(level: _Level, placed: DataFrame) -> _Level:
     nodes = placed.groupBy(F.col("community").alias("node")).agg(F.sum("degree").alias("degree"))
     edges = (
@@ -89,7 +103,15 @@ def _merge_communities(level: _Level, placed: DataFrame) -> _Level:
 
 
 def _stored_level(nodes: DataFrame, edges: DataFrame) -> _Level:
-    nodes, sums = materialize_measuring(nodes, volume=total("degree"), squares=total(F.pow("degree", 2)))
-    edges, between = materialize_measuring(edges, weight=total("weight"))
-    volume = float(sums["volume"] or 1)
-    return _Level(nodes, edges, volume, 1 - between["weight"] / volume - sums["squares"] / volume**2)
+    loops = nodes.select("node", F.col("node").alias("neighbour"), F.lit(0).alias("weight"), "degree")
+    is_loop = F.col("node") == F.col("neighbour")
+    degree = F.when(is_loop, F.col("degree").cast("double"))
+    edges, sums = materialize_measuring(
+        lookup(edges, nodes, ["node"]).unionByName(loops),
+        between=total("weight"),
+        volume=total(degree),
+        squares=total(degree * degree),
+    )
+    volume = sums["volume"] or 1.0
+    modularity = 1 - sums["between"] / volume - sums["squares"] / volume**2
+    return _Level(edges.where(is_loop).select("node", "degree"), edges, volume, modularity)

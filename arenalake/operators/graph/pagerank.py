@@ -5,29 +5,22 @@ from pyspark.sql import functions as F
 
 from arenalake.functions.numbers import or_zero
 from arenalake.operators.joins import lookup
-from arenalake.scratch import materialize, materialize_measuring
+from arenalake.scratch import materialize
 
 _STEPS_PER_WRITE = 5
 
 
-def pagerank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
-    """The `score` of each `node` of a stored table of (`src`, `dst`, `weight`) edges.
+def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
+    """The `score` of each `node`, given stored (`node`, `out`) and (`src`, `dst`, `weight`) tables.
 
-    All nodes start equal, and one without outgoing edges spreads its score over all nodes.
+    `out` is the weight of a node's outgoing edges. All nodes start equal, and one without such edges
+    spreads its score over all nodes.
 
     What every node receives alike is kept once, in an extra null node called the pool, so a score is
     the node's own value plus the pool's. An iteration is then a single join and sum that needs no
     global total, and several run in one job that shuffles the edges only once.
     """
-    ends = F.array(
-        F.struct(F.col("src").alias("node"), F.col("weight").alias("out")),
-        F.struct(F.col("dst").alias("node"), (F.col("weight") * 0).alias("out")),
-    )
-    nodes, graph = materialize_measuring(
-        edges.select(F.inline(ends)).groupBy("node").agg(F.sum("out").alias("out")),
-        size=F.count("*"),
-    )
-    even_share = 1 / max(graph["size"], 1)
+    even_share = 1 / max(nodes.count(), 1)
     pool = F.lit(None).cast(nodes.schema["node"].dataType)
 
     along_edges = lookup(edges, nodes.toDF("src", "out"), ["src"]).select(

@@ -7,8 +7,10 @@ from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from arenalake.analytics import network
+from arenalake.analytics.duels import duel_graph, head_to_head
 from arenalake.models import ratings
 from arenalake.operators.graph.components import component_roots
 from tests.building import frame
@@ -59,6 +61,15 @@ def assert_near_best_fit(rows, duels):
     assert [row["loss_count"] for row in rows] == (design == 1).sum(axis=0).tolist()
 
 
+def test_colliding_account_numbers_are_drawn_again(spark, monkeypatch):
+    def colliding_at_first(seed, account):
+        return F.xxhash64(account) * min(seed, 1)
+
+    monkeypatch.setattr("arenalake.analytics.duels._number", colliding_at_first)
+    graph = duel_graph(head_to_head(frame(spark, [("a", "b"), ("a", "c"), ("a", "a")], KILLS)))
+    assert_same_rows(graph.accounts.drop("node"), [("a", 2, 0), ("b", 0, 1), ("c", 0, 1)])
+
+
 def test_components_follow_long_chains_and_hubs(spark):
     chain = random.Random(1).sample(range(300), 300)
     star = [(2000, leaf) for leaf in range(1000, 1200)]
