@@ -12,7 +12,7 @@ from arenalake.jobs.alerts import check_quality
 from arenalake.jobs.compaction import compact_bronze
 from arenalake.jobs.end_to_end import run_all_stages
 from arenalake.jobs.export import export_log, replay_export
-from arenalake.jobs.gold import refresh_gold
+from arenalake.jobs.gold import refresh_gold, update_gold
 from arenalake.jobs.ingest import ingest_topic
 from arenalake.jobs.inject import FAULTS, write_faulty_log
 from arenalake.jobs.publish import publish_files
@@ -117,7 +117,7 @@ COMMANDS = {
     "run-all": run_all_stages,
     "merge-backlog": merge.merge_backlog,
     "merge-snapshots": merge.merge_snapshots,
-    "update-players": merge.update_gold_players,
+    "update-gold": update_gold,
     "compact": compact_bronze,
     "export": export_log,
     "replay-export": replay_export,

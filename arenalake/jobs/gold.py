@@ -1,11 +1,10 @@
-"""Rebuild Gold from the stored Silver tables."""
+"""Rebuild or update Gold from the stored Silver tables."""
 
 import logging
-from functools import partial
 
 from pyspark.sql import SparkSession
 
-from arenalake.layers import gold
+from arenalake.jobs.derived import ItemCategoryStats, MatchSummary, PlayerStats, PlayerTallies
 from arenalake.layers.tables import GoldTables, SilverTables
 from arenalake.session import concurrently
 
@@ -14,17 +13,11 @@ log = logging.getLogger(__name__)
 
 def refresh_gold(spark: SparkSession, silver_dir: str, gold_dir: str) -> dict[str, int]:
     """Replace the three Gold tables and return their row counts, taken while they are written."""
-    silver, tables = SilverTables(spark, silver_dir), GoldTables(spark, gold_dir)
-    kills, pickups = silver.facts["kills"], silver.facts["pickups"]
-    _check_silver_is_whole(silver)
+    silver, gold = _whole_silver(spark, silver_dir), GoldTables(spark, gold_dir)
     steps = {
-        "player_stats": partial(rebuild_player_stats, silver, tables),
-        "match_summary": partial(
-            tables.matches.replace, gold.match_summary(silver.matches.read(), kills.read())
-        ),
-        "item_category_stats": partial(
-            tables.items.replace, gold.item_category_stats(pickups.read())
-        ),
+        "player_stats": lambda: rebuild_players(silver, gold),
+        "match_summary": MatchSummary(silver, gold).rebuild,
+        "item_category_stats": ItemCategoryStats(silver, gold).rebuild,
     }
     row_counts = dict(zip(steps, concurrently(spark, *steps.values()), strict=True))
     for name, count in row_counts.items():
@@ -32,8 +25,30 @@ def refresh_gold(spark: SparkSession, silver_dir: str, gold_dir: str) -> dict[st
     return row_counts
 
 
-def _check_silver_is_whole(silver: SilverTables) -> None:
-    """Gold must not mix tables from before and after an interrupted refresh or merge."""
+def update_gold(spark: SparkSession, silver_dir: str, gold_dir: str) -> None:
+    """Update only the Gold rows that the merges into Silver have touched."""
+    silver, gold = _whole_silver(spark, silver_dir), GoldTables(spark, gold_dir)
+    concurrently(
+        spark,
+        lambda: update_players(silver, gold),
+        MatchSummary(silver, gold).catch_up,
+        ItemCategoryStats(silver, gold).catch_up,
+    )
+
+
+def rebuild_players(silver: SilverTables, gold: GoldTables) -> int:
+    PlayerTallies(silver, gold).rebuild()
+    return PlayerStats(silver, gold).rebuild()
+
+
+def update_players(silver: SilverTables, gold: GoldTables) -> None:
+    PlayerTallies(silver, gold).catch_up()
+    PlayerStats(silver, gold).catch_up()
+
+
+def _whole_silver(spark: SparkSession, silver_dir: str) -> SilverTables:
+    """Silver, unless Gold would mix tables from before and after an interrupted refresh or merge."""
+    silver = SilverTables(spark, silver_dir)
     from_events = [*silver.facts.values(), silver.matches]
     states = {table.path: table.manifest() for table in [*from_events, silver.history]}
     for path, state in states.items():
@@ -41,12 +56,4 @@ def _check_silver_is_whole(silver: SilverTables) -> None:
             raise FileNotFoundError(f"no table in {path}; refresh Silver first")
     if len({states[table.path].progress["events"] for table in from_events}) > 1:
         raise RuntimeError("the Silver tables reflect different events; finish the Silver job first")
-
-
-def rebuild_player_stats(silver: SilverTables, tables: GoldTables) -> int:
-    """Replace the tallies and the player statistics, and return the number of players."""
-    kills, history = silver.facts["kills"].manifest(), silver.history.manifest()
-    tallies = gold.player_tallies(silver.facts["kills"].read(kills))
-    tables.tallies.replace(tallies, {"kills": kills.version})
-    players = gold.player_stats(tables.tallies.read(), silver.history.read(history))
-    return tables.players.replace(players, {"kills": kills.version, "history": history.version})
+    return silver

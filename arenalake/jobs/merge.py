@@ -1,29 +1,23 @@
-"""Bring stored Silver and Gold tables up to date without rebuilding them.
+"""Bring stored Silver tables up to date without rebuilding them.
 
-A delivery is first admitted to `events` or `snapshots` in a single write. Every table downstream
-records the version of its source that it reflects and catches up from there. A stop between two
-writes therefore loses nothing, and a delivery that comes twice finds nothing new to admit.
+A delivery is first admitted to `events` or `snapshots` in a single write, and the published tables
+catch up from there. A delivery that comes twice finds nothing new to admit.
 """
 
 import logging
-from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arenalake.jobs import silver as rebuilds
-from arenalake.jobs.gold import rebuild_player_stats
-from arenalake.layers import gold, profiles, silver
+from arenalake.jobs.derived import ProfileHistory
+from arenalake.jobs.silver import tables_of_events
+from arenalake.layers import profiles, silver
 from arenalake.layers.envelopes import decode_records
-from arenalake.layers.tables import GoldTables, SilverTables, stored_of_types, with_family
-from arenalake.operators.history import INSERTED, UNCHANGED, UPDATED, differences
-from arenalake.operators.joins import having_keys, lacking_keys, lookup
-from arenalake.schemas import FACT_TABLES, KNOWN_TYPES, LIFECYCLE_TYPES
-from arenalake.scratch import materialize, short_lived_scratch
+from arenalake.layers.tables import SilverTables, with_family
+from arenalake.operators.joins import having_keys, lookup
+from arenalake.schemas import KNOWN_TYPES
 from arenalake.session import concurrently
 from arenalake.sources.snapshots import read_snapshots
-from arenalake.sources.table import Manifest, Table
 from arenalake.sources.topic import Topic
 from arenalake.streaming.runner import drain
 
@@ -39,7 +33,7 @@ def merge_backlog(spark: SparkSession, topic: Topic, silver_dir: str) -> None:
     tables = SilverTables(spark, silver_dir)
     folder = f"{silver_dir}/_backlog/{tables.events.manifest().replaced_at}"
     drain(decode_records(topic.stream()), folder, [], lambda batch, _: admit_events(tables, batch))
-    concurrently(spark, partial(merge_facts, tables), partial(merge_matches, tables))
+    concurrently(spark, *[table.catch_up for table in tables_of_events(tables)])
 
 
 def merge_snapshots(spark: SparkSession, snapshots_path: str, silver_dir: str) -> None:
@@ -47,13 +41,8 @@ def merge_snapshots(spark: SparkSession, snapshots_path: str, silver_dir: str) -
     merge_profiles(SilverTables(spark, silver_dir), read_snapshots(spark, snapshots_path))
 
 
-def update_gold_players(spark: SparkSession, silver_dir: str, gold_dir: str) -> None:
-    """Update the Gold statistics of the players with new kills, deaths or profile versions."""
-    update_player_stats(SilverTables(spark, silver_dir), GoldTables(spark, gold_dir))
-
-
 def admit_events(tables: SilverTables, deliveries: DataFrame) -> None:
-    """Store the earliest of the stored `deliveries` of each event id never seen before."""
+    """Store the earliest delivery of each event id never seen before. Reads `deliveries` twice."""
     # History is probed with the backlog's ids, so a small backlog spares it the shuffle.
     known_ids = having_keys(tables.events.read().select("event_id"), deliveries, ["event_id"])
     unseen = lookup(silver.deduplicate(deliveries), known_ids, ["event_id"], "left_anti")
@@ -61,57 +50,11 @@ def admit_events(tables: SilverTables, deliveries: DataFrame) -> None:
     log.info("admitted %d new events to %s", admitted, tables.events.path)
 
 
-def merge_facts(tables: SilverTables) -> None:
-    """Insert the admitted kills, damages and pickups that their tables still lack."""
-    concurrently(tables.spark, *[partial(merge_fact_table, tables, name) for name in FACT_TABLES])
-
-
-def merge_fact_table(tables: SilverTables, name: str) -> None:
-    def insert(new_events: DataFrame, state: Manifest) -> None:
-        rows = stored_of_types(new_events, [FACT_TABLES[name]])
-        tables.facts[name].append(rows, {"events": state.version})
-
-    rebuild = partial(rebuilds.rebuild_fact_table, tables, name)
-    _catch_up(tables.facts[name], "events", tables.events, insert, rebuild)
-
-
-def merge_matches(tables: SilverTables) -> None:
-    """Pair again the starts and ends of the matches that have gained one, old events included."""
-
-    def upsert(new_events: DataFrame, state: Manifest) -> None:
-        new = stored_of_types(new_events, LIFECYCLE_TYPES)
-        old_and_new = stored_of_types(tables.events.read(state), LIFECYCLE_TYPES)
-        touched = having_keys(old_and_new, new, ["match_id"])
-        flags = new.select("event_id", F.lit(True).alias("is_new"))
-        events = materialize(lookup(touched, flags, ["event_id"]))
-        starts = silver.match_starts(events, F.col("is_new").alias("new_start"))
-        ends = silver.match_ends(events, F.col("is_new").alias("new_end"))
-        change = F.when(F.col("new_start"), INSERTED).when(F.col("new_end"), UPDATED)
-        rows = silver.pair_matches(starts, ends)
-        rows = rows.withColumn("change_type", change.otherwise(UNCHANGED))
-        tables.matches.upsert(rows, {"events": state.version})
-
-    rebuild = partial(rebuilds.rebuild_matches, tables)
-    _catch_up(tables.matches, "events", tables.events, upsert, rebuild)
-
-
 def merge_profiles(tables: SilverTables, delivery: DataFrame) -> None:
-    """Replace or add the delivered snapshots, then redo the history of their accounts.
-
-    A late snapshot can split a version and a correction can join two, so an account's versions are
-    derived again from its snapshots. Only those that differ are written.
-    """
+    """Replace or add the delivered snapshots, then redo the history of their accounts."""
     delivered = profiles.settle_snapshots(delivery)
-    tables.snapshots.upsert(lacking_keys(delivered, tables.snapshots.read(), delivered.columns))
-
-    def upsert(new_snapshots: DataFrame, state: Manifest) -> None:
-        snapshots = having_keys(tables.snapshots.read(state), new_snapshots, ["account_id"])
-        stored = having_keys(tables.history.read(), new_snapshots, ["account_id"])
-        changes = differences(stored, profiles.profile_history(snapshots), profiles.VERSION_KEY)
-        tables.history.upsert(changes, {"snapshots": state.version})
-
-    rebuild = partial(rebuilds.rebuild_history, tables)
-    _catch_up(tables.history, "snapshots", tables.snapshots, upsert, rebuild)
+    tables.snapshots.upsert(lookup(delivered, tables.snapshots.read(), delivered.columns, "left_anti"))
+    ProfileHistory(tables).catch_up()
     check_one_current_version(tables.history.read())
 
 
@@ -121,46 +64,3 @@ def check_one_current_version(history: DataFrame) -> None:
     broken = current.where(F.col("versions") != 1).first()
     if broken is not None:
         raise ValueError(f"{broken.account_id} has {broken.versions} current versions")
-
-
-def update_player_stats(silver_tables: SilverTables, tables: GoldTables) -> None:
-    """Add the new kills to the tallies, then work out again the accounts that anything touched."""
-    kills, history = silver_tables.facts["kills"], silver_tables.history
-    now = {"kills": kills.manifest(), "history": history.manifest()}
-    progress = {name: state.version for name, state in now.items()}
-    players = tables.players.manifest()
-    if any(players.progress.get(name, -1) < state.replaced_at for name, state in now.items()):
-        rebuild_player_stats(silver_tables, tables)
-        return
-    if players.covers(progress):
-        return
-
-    untallied = kills.written_since(tables.tallies.manifest().progress["kills"], now["kills"])
-    tables.tallies.append(gold.player_tallies(untallied), {"kills": progress["kills"]})
-
-    fighters = gold.kill_sides(kills.written_since(players.progress["kills"], now["kills"]))
-    versions = history.written_since(players.progress["history"], now["history"])
-    with short_lived_scratch(silver_tables.spark):
-        accounts = fighters.select("account_id").union(versions.select("account_id")).distinct()
-        of_touched = partial(having_keys, table=materialize(accounts), keys=["account_id"])
-        tallies = gold.add_tallies(of_touched(tables.tallies.read()))
-        updated = gold.player_stats(tallies, of_touched(history.read(now["history"])))
-        changes = differences(of_touched(tables.players.read(players)), updated, ["account_id"])
-        tables.players.upsert(changes, progress)
-
-
-def _catch_up(
-    target: Table,
-    source_name: str,
-    source: Table,
-    merge: Callable[[DataFrame, Manifest], None],
-    rebuild: Callable[[], None],
-) -> None:
-    """Merge what the source has gained, or rebuild the target if its source has been replaced."""
-    state = source.manifest()
-    applied = target.manifest().progress.get(source_name, -1)
-    if applied < state.replaced_at:
-        rebuild()
-    elif applied < state.version:
-        with short_lived_scratch(source.spark):
-            merge(source.written_since(applied, state), state)

@@ -5,9 +5,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from arenalake.jobs.derived import DerivedTable, Facts, Matches, ProfileHistory
 from arenalake.layers import profiles, quality, silver
-from arenalake.layers.tables import SilverTables, stored_of_types, with_family
-from arenalake.schemas import FACT_TABLES, LIFECYCLE_TYPES
+from arenalake.layers.tables import SilverTables, with_family
+from arenalake.schemas import FACT_TABLES
 from arenalake.session import concurrently
 from arenalake.sources.bronze import read_bronze
 from arenalake.sources.snapshots import read_snapshots
@@ -27,11 +28,11 @@ def refresh_silver(
     tables = SilverTables(spark, silver_dir)
     bronze = read_bronze(spark, bronze_dir)
 
-    def rebuild_event_tables() -> None:
+    def rebuild_from_bronze() -> None:
         rebuild_events(tables, bronze)
-        concurrently(spark, partial(rebuild_facts, tables), partial(rebuild_matches, tables))
+        concurrently(spark, *[table.rebuild for table in tables_of_events(tables)])
 
-    steps = [rebuild_event_tables]
+    steps = [rebuild_from_bronze]
     if snapshots_path is not None:
         steps.append(partial(rebuild_profiles, tables, read_snapshots(spark, snapshots_path)))
     concurrently(spark, *steps)
@@ -46,36 +47,19 @@ def refresh_silver(
     return metrics
 
 
+def tables_of_events(tables: SilverTables) -> list[DerivedTable]:
+    """The fact tables and the match table, which all follow from the stored events."""
+    return [*[Facts(tables, name) for name in FACT_TABLES], Matches(tables)]
+
+
 def rebuild_events(tables: SilverTables, bronze: DataFrame) -> None:
     """Deduplicate and parse Bronze, once for all the tables that follow from it."""
     tables.events.replace(with_family(silver.typed_events(bronze)))
 
 
-def rebuild_facts(tables: SilverTables) -> None:
-    concurrently(tables.spark, *[partial(rebuild_fact_table, tables, name) for name in FACT_TABLES])
-
-
-def rebuild_fact_table(tables: SilverTables, name: str) -> None:
-    state = tables.events.manifest()
-    rows = stored_of_types(tables.events.read(state), [FACT_TABLES[name]])
-    tables.facts[name].replace(rows, {"events": state.version})
-
-
-def rebuild_matches(tables: SilverTables) -> None:
-    state = tables.events.manifest()
-    rows = silver.matches(stored_of_types(tables.events.read(state), LIFECYCLE_TYPES))
-    tables.matches.replace(rows, {"events": state.version})
-
-
 def rebuild_profiles(tables: SilverTables, snapshots: DataFrame) -> None:
     tables.snapshots.replace(profiles.settle_snapshots(snapshots))
-    rebuild_history(tables)
-
-
-def rebuild_history(tables: SilverTables) -> None:
-    state = tables.snapshots.manifest()
-    rows = profiles.profile_history(tables.snapshots.read(state))
-    tables.history.replace(rows, {"snapshots": state.version})
+    ProfileHistory(tables).rebuild()
 
 
 def record_run(history: Table, bronze: DataFrame, events: DataFrame) -> DataFrame:

@@ -93,5 +93,5 @@ class GoldTables:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.tallies = Table(spark, f"{folder}/player_tallies", TALLIES)
         self.players = KeyedTable(spark, f"{folder}/player_stats", PLAYER_STATS, ["account_id"])
-        self.matches = Table(spark, f"{folder}/match_summary", MATCH_SUMMARY)
-        self.items = Table(spark, f"{folder}/item_category_stats", ITEM_CATEGORY_STATS)
+        self.matches = KeyedTable(spark, f"{folder}/match_summary", MATCH_SUMMARY, ["match_id"])
+        self.items = KeyedTable(spark, f"{folder}/item_category_stats", ITEM_CATEGORY_STATS, ["category"])

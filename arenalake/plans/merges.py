@@ -5,9 +5,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arenalake.jobs import merge
-from arenalake.jobs import silver as rebuilds
-from arenalake.jobs.gold import rebuild_player_stats
+from arenalake.jobs.derived import DerivedTable, Facts, Matches, MatchSummary
+from arenalake.jobs.gold import rebuild_players, update_players
+from arenalake.jobs.merge import admit_events, merge_profiles
+from arenalake.jobs.silver import rebuild_events, rebuild_profiles
 from arenalake.layers.envelopes import decode_records
 from arenalake.layers.tables import GoldTables, SilverTables
 from arenalake.operators.unions import union_all
@@ -16,24 +17,39 @@ from arenalake.scratch import materialize, scratch_path
 from arenalake.session import concurrently
 
 
-def _new_silver(spark: SparkSession) -> SilverTables:
-    return SilverTables(spark, scratch_path(spark, "silver"))
+class _ScratchLake:
+    """Empty Silver and Gold folders in which a query fills only the tables that it is about."""
 
+    def __init__(self, spark: SparkSession, data_dir: str) -> None:
+        self.spark = spark
+        self.inputs = Inputs(spark, data_dir)
+        self.silver = SilverTables(spark, scratch_path(spark, "silver"))
+        self.gold = GoldTables(spark, scratch_path(spark, "gold"))
 
-def _backlog(inputs: Inputs) -> DataFrame:
-    return materialize(decode_records(inputs.topic().read()))
+    def build_from_bronze(self, *tables: DerivedTable) -> None:
+        rebuild_events(self.silver, self.inputs.bronze())
+        concurrently(self.spark, *[table.rebuild for table in tables])
+
+    def merge_backlog(self, *tables: DerivedTable) -> None:
+        admit_events(self.silver, materialize(decode_records(self.inputs.topic().read())))
+        concurrently(self.spark, *[table.catch_up for table in tables])
+
+    def build_profiles(self) -> None:
+        rebuild_profiles(self.silver, self.inputs.table("profile_snapshots"))
+
+    def merge_profiles(self) -> None:
+        merge_profiles(self.silver, self.inputs.table("profile_updates"))
 
 
 def silver_facts_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stored facts after merging the backlog, with `is_new` on those that the merge inserted."""
-    inputs, tables = Inputs(spark, data_dir), _new_silver(spark)
-    rebuilds.rebuild_events(tables, inputs.bronze())
-    rebuilds.rebuild_facts(tables)
-    before = {name: table.manifest() for name, table in tables.facts.items()}
-    merge.admit_events(tables, _backlog(inputs))
-    merge.merge_facts(tables)
+    lake = _ScratchLake(spark, data_dir)
+    facts = [Facts(lake.silver, name) for name in lake.silver.facts]
+    lake.build_from_bronze(*facts)
+    before = {name: table.manifest() for name, table in lake.silver.facts.items()}
+    lake.merge_backlog(*facts)
     parts = []
-    for name, table in tables.facts.items():
+    for name, table in lake.silver.facts.items():
         inserted = table.written_since(before[name].version, table.manifest())
         for is_new, rows in ((False, table.read(before[name])), (True, inserted)):
             parts.append(rows.withColumns({"fact_table": F.lit(name), "is_new": F.lit(is_new)}))
@@ -43,38 +59,38 @@ def silver_facts_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_matches_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored match table after the backlog's late starts and ends, with each row's change."""
-    inputs, tables = Inputs(spark, data_dir), _new_silver(spark)
-    rebuilds.rebuild_events(tables, inputs.bronze())
-    rebuilds.rebuild_matches(tables)
-    merge.admit_events(tables, _backlog(inputs))
-    merge.merge_matches(tables)
-    return tables.matches.read_with_change_type()
+    lake = _ScratchLake(spark, data_dir)
+    lake.build_from_bronze(Matches(lake.silver))
+    lake.merge_backlog(Matches(lake.silver))
+    return lake.silver.matches.read_with_change_type()
 
 
 def profile_scd_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored profile history after a delivery of snapshots, with each version's change."""
-    inputs, tables = Inputs(spark, data_dir), _new_silver(spark)
-    rebuilds.rebuild_profiles(tables, inputs.table("profile_snapshots"))
-    merge.merge_profiles(tables, inputs.table("profile_updates"))
-    return tables.history.read_with_change_type()
+    lake = _ScratchLake(spark, data_dir)
+    lake.build_profiles()
+    lake.merge_profiles()
+    return lake.silver.history.read_with_change_type()
 
 
 def player_stats_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored Gold player statistics after new kills and profiles, with each row's change."""
-    inputs, silver = Inputs(spark, data_dir), _new_silver(spark)
-    gold = GoldTables(spark, scratch_path(spark, "gold"))
-
-    def store_kills() -> None:
-        rebuilds.rebuild_events(silver, inputs.bronze())
-        rebuilds.rebuild_fact_table(silver, "kills")
-
-    def merge_kills() -> None:
-        merge.admit_events(silver, _backlog(inputs))
-        merge.merge_fact_table(silver, "kills")
-
-    snapshots, updates = inputs.table("profile_snapshots"), inputs.table("profile_updates")
-    concurrently(spark, store_kills, partial(rebuilds.rebuild_profiles, silver, snapshots))
-    rebuild_player_stats(silver, gold)
-    concurrently(spark, merge_kills, partial(merge.merge_profiles, silver, updates))
-    merge.update_player_stats(silver, gold)
-    return gold.players.read_with_change_type()
+    lake = _ScratchLake(spark, data_dir)
+    kills = Facts(lake.silver, "kills")
+    concurrently(spark, partial(lake.build_from_bronze, kills), lake.build_profiles)
+    rebuild_players(lake.silver, lake.gold)
+    concurrently(spark, partial(lake.merge_backlog, kills), lake.merge_profiles)
+    update_players(lake.silver, lake.gold)
+    return lake.gold.players.read_with_change_type()
+
+
+def match_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored Gold match summary after the backlog's late starts, ends and kills."""
+    lake = _ScratchLake(spark, data_dir)
+    sources = [Matches(lake.silver), Facts(lake.silver, "kills")]
+    summary = MatchSummary(lake.silver, lake.gold)
+    lake.build_from_bronze(*sources)
+    summary.rebuild()
+    lake.merge_backlog(*sources)
+    summary.catch_up()
+    return summary.table.read()

@@ -5,7 +5,7 @@ import pytest
 from arenalake.jobs import alerts, merge
 from arenalake.jobs.end_to_end import run_all_stages
 from arenalake.jobs.export import Export
-from arenalake.jobs.gold import refresh_gold
+from arenalake.jobs.gold import refresh_gold, update_gold
 from arenalake.jobs.quarantine import RecordScreening
 from arenalake.jobs.silver import refresh_silver
 from arenalake.layers.tables import GoldTables, LakeLayout, SilverTables
@@ -68,7 +68,7 @@ def test_merges_survive_stops_and_repeats(spark, inputs, lake):
     def merge_everything():
         merge.merge_backlog(spark, inputs.topic(), lake.silver)
         merge.merge_profiles(silver, inputs.table("profile_updates"))
-        merge.update_gold_players(spark, lake.silver, lake.gold)
+        update_gold(spark, lake.silver, lake.gold)
 
     with stopped_at(silver.facts["kills"].path):
         merge_everything()
@@ -78,7 +78,7 @@ def test_merges_survive_stops_and_repeats(spark, inputs, lake):
         with stopped_at(table.path):
             merge_everything()
     merge_everything()
-    tables = [*silver.facts.values(), silver.matches, silver.history, gold.tallies, gold.players]
+    tables = [*silver.facts.values(), silver.matches, silver.history, *vars(gold).values()]
     folders = [table.manifest().folders for table in tables]
     merge_everything()
     assert [table.manifest().folders for table in tables] == folders
@@ -94,6 +94,18 @@ def test_merges_survive_stops_and_repeats(spark, inputs, lake):
     }
     for sql, table in merged.items():
         assert_matches_sql(table.read_with_change_type(), inputs.data_dir, sql)
+    refresh_gold(spark, lake.silver, f"{lake.root}/rebuilt")
+    for name in ("match_summary", "item_category_stats"):
+        rebuilt = read_table(spark, f"{lake.root}/rebuilt/{name}")
+        assert_same_rows(read_table(spark, f"{lake.gold}/{name}"), rebuilt)
+
+
+def test_gold_updates_start_over_when_silver_was_rebuilt(spark, data_dirs, inputs, lake):
+    for source in (Inputs(spark, data_dirs["sf0.001"]), inputs):
+        refresh_silver(spark, source.bronze_folder(), lake.silver, source.snapshot_folder())
+        update_gold(spark, lake.silver, lake.gold)
+    for name in ("player_stats", "match_summary", "item_category_stats"):
+        assert_matches_sql(read_table(spark, f"{lake.gold}/{name}"), inputs.data_dir, name)
 
 
 def test_a_history_with_two_current_versions_is_refused(spark):
