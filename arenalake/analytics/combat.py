@@ -3,32 +3,34 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arenalake.functions.numbers import total
+from arenalake.functions.numbers import or_zero, total
 from arenalake.functions.times import HOUR, SECOND, floor_to, parse_micros, wall_clock
 from arenalake.layers.gold import kill_sides, side_counts, summed_counts
-from arenalake.operators.joins import join_preceding
 from arenalake.operators.running import BlockedOrder, with_preceding_sum
+from arenalake.operators.trailing import trailing_sums
 from arenalake.scratch import materialize
 
 ASSIST_WINDOW = 30 * SECOND
 
 
 def kill_assists(kills: DataFrame, damages: DataFrame, window: int = ASSIST_WINDOW) -> DataFrame:
-    """A row per kill and third player who hit its victim in the 30 seconds before."""
+    """A row per kill and third player who hit its victim in the 30 seconds before.
+
+    Hits are summed without being paired with kills, so a practice target that is hit and killed all
+    the time costs no more than its rows. `damages` should be a stored table.
+    """
     target = ["match_id", "victim_account_id"]
-    time = parse_micros("event_time")
+    time = parse_micros("event_time").alias("micros")
     attacker = F.col("attacker_account_id")
-    deaths = kills.select("event_id", *target, attacker.alias("killer"), time.alias("died"))
-    hits = (
-        damages.where(attacker != F.col("victim_account_id"))
-        .groupBy(*target, attacker.alias("assist_account_id"), time.alias("hit"))
-        .agg(F.count("*").alias("hits"), F.sum("damage").alias("damage"))
+    deaths = kills.select(F.col("event_id").alias("kill_event_id"), *target, attacker.alias("killer"), time)
+    hits = damages.where(attacker != F.col("victim_account_id")).select(
+        *target, attacker.alias("assist_account_id"), time, F.lit(1).alias("hit_count"), "damage"
     )
+    damage = or_zero("damage").alias("assist_damage")
     return (
-        join_preceding(deaths, hits, target, "died", "hit", window)
+        trailing_sums(deaths, hits, target, "assist_account_id", "micros", window)
         .where(~F.col("assist_account_id").eqNullSafe(F.col("killer")))
-        .groupBy(F.col("event_id").alias("kill_event_id"), "assist_account_id", *target)
-        .agg(F.sum("hits").alias("hit_count"), total("damage").alias("assist_damage"))
+        .select("kill_event_id", "assist_account_id", *target, "hit_count", damage)
     )
 
 

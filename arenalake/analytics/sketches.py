@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arenalake.analytics.activity import activity_dates
-from arenalake.functions.times import SECOND
+from arenalake.functions.times import SECOND, week_start
 from arenalake.layers.envelopes import decode_records, delivery_lag
 from arenalake.operators import bloom
 from arenalake.schemas import RECORD_ID
@@ -31,7 +31,7 @@ def daily_player_sketches(events: DataFrame) -> DataFrame:
 def player_estimates(sketches: DataFrame) -> DataFrame:
     """Distinct active players per day, per week from Monday and overall, from daily sketches."""
     day = F.col("activity_date")
-    starts = {"day": day, "week": F.date_sub(day, F.weekday(day)), "all": F.lit(None).cast("date")}
+    starts = {"day": day, "week": week_start(day), "all": F.lit(None).cast("date")}
     periods = [
         F.struct(F.lit(grain).alias("grain"), start.alias("period_start"))
         for grain, start in starts.items()

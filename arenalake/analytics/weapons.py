@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arenalake.functions.nulls import all_present
-from arenalake.functions.numbers import or_zero
-from arenalake.functions.times import SECOND, parse_micros
+from arenalake.functions.numbers import or_zero, ratio, total
+from arenalake.functions.times import SECOND, parse_micros, utc_date, week_start
 from arenalake.layers.gold import weapon_preference
 from arenalake.operators.joins import having_keys, lookup
 from arenalake.operators.quantiles import exact_quantiles
@@ -55,6 +55,39 @@ def distance_outliers(kills: DataFrame) -> DataFrame:
     return scaled.drop("gap").withColumn("score", score).where(F.col("score") > OUTLIER_SCORE)
 
 
+def weapon_shifts(kills: DataFrame) -> DataFrame:
+    """Each weapon's share of a week's kills against the week before, to see what a patch changed.
+
+    `shift_z` is the difference in standard errors (the two-proportion test). A weapon that is new or
+    has vanished has a row too. A week is left out unless it and the one before both have kills.
+    """
+    monday = week_start(utc_date(parse_micros("event_time"))).alias("monday")
+    weekly = kills.groupBy(monday, "weapon").count()
+    now, before = F.col("kill_count"), F.col("previous_count")
+    all_now, all_before = F.col("all_now"), F.col("all_before")
+    week = Window.partitionBy("week_start")
+    pooled = (now + before) / (all_now + all_before)
+    standard_error = F.sqrt(pooled * (1 - pooled) * (1 / all_now + 1 / all_before))
+    return (
+        weekly.withColumn("week_start", F.explode(F.array("monday", F.date_add("monday", 7))))
+        .groupBy("week_start", "weapon")
+        .agg(
+            total(F.when(F.col("monday") == F.col("week_start"), F.col("count"))).alias("kill_count"),
+            total(F.when(F.col("monday") < F.col("week_start"), F.col("count"))).alias("previous_count"),
+        )
+        .withColumns({"all_now": F.sum(now).over(week), "all_before": F.sum(before).over(week)})
+        .where((all_now > 0) & (all_before > 0))
+        .select(
+            "week_start",
+            "weapon",
+            now,
+            (now / all_now).alias("kill_share"),
+            (before / all_before).alias("previous_share"),
+            ratio(now / all_now - before / all_before, standard_error).alias("shift_z"),
+        )
+    )
+
+
 def weapon_counts(kills: DataFrame) -> DataFrame:
     """The `weapon_kill_count` of each known attacker, as `account_id`, with each weapon."""
     attacker = F.col("attacker_account_id")

@@ -6,13 +6,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arenalake.functions.hashing import digest
+from arenalake.functions.nulls import all_present
 from arenalake.functions.numbers import or_zero, total
 from arenalake.functions.times import SECOND, parse_micros, utc_date
 from arenalake.layers.envelopes import delivery_lag
+from arenalake.layers.silver import deduplicate
 from arenalake.operators.joins import lookup
 from arenalake.operators.running import BlockedOrder, with_preceding_max
 from arenalake.operators.unions import union_all
-from arenalake.schemas import CONTENT_FIELDS, ENVELOPE_FIELDS, LINEAGE_FIELDS
+from arenalake.schemas import CONTENT_FIELDS, DELIVERY_ORDER, ENVELOPE_FIELDS, LINEAGE_FIELDS, REQUIRED_FIELDS
+from arenalake.scratch import materialize
 
 
 def _by_offset(*keys: str) -> BlockedOrder:
@@ -43,6 +46,27 @@ def duplicate_deliveries(bronze: DataFrame) -> DataFrame:
     )
 
 
+def reissued_events(bronze: DataFrame) -> DataFrame:
+    """The events that repeat an earlier one in everything but the id, with that `original_event_id`.
+
+    A sender that gives its retries new ids slips past deduplication, and a reissued start or end
+    doubles the rows of its match. Only events with all required fields are compared.
+    """
+    content = digest(*CONTENT_FIELDS).alias("content")
+    events = deduplicate(bronze.select(*REQUIRED_FIELDS, *DELIVERY_ORDER, content))
+    events = materialize(events.where(all_present(*REQUIRED_FIELDS)))
+    repeated = events.groupBy("content").count().where("count > 1").drop("count")
+    copies = lookup(events, repeated, ["content"], "inner")
+    originals = copies.groupBy("content").agg(F.min(F.struct(*DELIVERY_ORDER, "event_id")).alias("first"))
+    delay = F.unix_micros("kafka_timestamp") - F.unix_micros("first.kafka_timestamp")
+    is_later = F.col("event_id") != F.col("first.event_id")
+    return lookup(copies, originals, ["content"], "inner", is_later).select(
+        *REQUIRED_FIELDS,
+        F.col("first.event_id").alias("original_event_id"),
+        (delay / SECOND).alias("delay_seconds"),
+    )
+
+
 def late_arrivals(bronze: DataFrame) -> DataFrame:
     """How the rows of each ingestion day spread over the days on which their events happened."""
     event_date = utc_date(parse_micros("event_time")).alias("event_date")

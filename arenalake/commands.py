@@ -16,7 +16,8 @@ from arenalake.jobs.gold import refresh_gold, update_gold
 from arenalake.jobs.ingest import ingest_topic
 from arenalake.jobs.inject import FAULTS, write_faulty_log
 from arenalake.jobs.publish import publish_files
-from arenalake.jobs.quarantine import RecordScreening
+from arenalake.jobs.quarantine import RecordScreening, RepairedRecords
+from arenalake.jobs.reconcile import verify_lake
 from arenalake.jobs.sample import write_match_sample
 from arenalake.jobs.silver import refresh_silver
 from arenalake.layers.profiles import current_profiles
@@ -35,6 +36,7 @@ from arenalake.streaming.lifecycle import LiveMatchStatus
 from arenalake.streaming.player_totals import LivePlayerTotals
 from arenalake.streaming.quality import LiveQualityAlerts
 from arenalake.streaming.sessions import LivePlayerSessions
+from arenalake.views import create_views
 
 LIVE_TABLES = {
     "events": LiveEvents,
@@ -52,6 +54,11 @@ def quarantine(spark: SparkSession, topic: Topic, out_dir: str) -> None:
     RecordScreening(spark, out_dir).catch_up(topic)
 
 
+def repair(spark: SparkSession, quarantine_dir: str) -> None:
+    """Write cured copies of the newly quarantined records whose faults have an evident cure."""
+    RepairedRecords(spark, quarantine_dir).catch_up()
+
+
 def follow_topic(spark: SparkSession, view: Literal[*LIVE_TABLES], topic: Topic, out_dir: str) -> None:
     """Bring a live table up to date with the topic's new records."""
     LIVE_TABLES[view](spark, out_dir).catch_up(topic.stream())
@@ -102,6 +109,16 @@ def query(
         table.write_table(result, out_dir)
 
 
+def sql(spark: SparkSession, lake_dir: str, statement: str, out_dir: str | None = None) -> None:
+    """Run Spark SQL on a lake's tables; write the result as plain Parquet or show its start."""
+    create_views(spark, lake_dir)
+    result = spark.sql(statement)
+    if out_dir is None:
+        result.show()
+    else:
+        result.write.parquet(out_dir)
+
+
 def show(spark: SparkSession, table_dir: str) -> None:
     """Print a stored table's first rows, its manifest and the folders that it no longer uses."""
     table.read_table(spark, table_dir).show()
@@ -122,7 +139,9 @@ COMMANDS = {
     "export": export_log,
     "replay-export": replay_export,
     "check-quality": check_quality,
+    "verify": verify_lake,
     "quarantine": quarantine,
+    "repair": repair,
     "follow-topic": follow_topic,
     "follow-tiers": follow_tiers,
     "follow-bronze": follow_bronze,
@@ -131,5 +150,6 @@ COMMANDS = {
     "scan-logs": scan_logs,
     "inspect-samples": inspect_samples,
     "query": query,
+    "sql": sql,
     "show": show,
 }

@@ -46,6 +46,11 @@ def utc_date(micros: Column | str) -> Column:
     return wall_clock(micros).cast("date")
 
 
+def week_start(day: Column | str) -> Column:
+    """The Monday of a date's week."""
+    return F.date_sub(day, F.weekday(day))
+
+
 def iso_text(time: Column | str) -> Column:
     """ISO text of a timestamp without a zone: six fraction digits, or none if all are zero."""
     plain = _column(time).cast("string")

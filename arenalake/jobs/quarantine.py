@@ -1,4 +1,4 @@
-"""Validate topic records and set the bad ones aside with their original bytes."""
+"""Validate topic records, set the bad ones aside with their original bytes, and repair some."""
 
 from functools import partial
 
@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arenalake import schemas
+from arenalake.jobs.derived import DerivedTable, Rows
 from arenalake.layers.envelopes import with_rejection_reason
+from arenalake.layers.repairs import repair_records
 from arenalake.session import concurrently
 from arenalake.sources.table import Progress, Table
 from arenalake.sources.topic import Topic
@@ -14,6 +16,7 @@ from arenalake.streaming.runner import drain
 
 QUARANTINED = f"{schemas.RECORD}, reason string, event_id string, value_bytes bigint"
 PASSED = f"{schemas.ENVELOPE}, {schemas.LINEAGE}"
+REPAIRED = f"{PASSED}, repaired_fields string"
 
 
 class RecordScreening:
@@ -37,3 +40,14 @@ class RecordScreening:
             partial(self.quarantined.append, judged.where(failed), progress),
             partial(self.passed.append, judged.where(~failed), progress),
         )
+
+
+class RepairedRecords(DerivedTable):
+    """Cured copies of quarantined records. The quarantine keeps the originals as they came."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        repaired = Table(spark, f"{folder}/repaired", REPAIRED)
+        super().__init__(repaired, quarantined=RecordScreening(spark, folder).quarantined)
+
+    def all_rows(self, sources: Rows) -> DataFrame:
+        return repair_records(sources["quarantined"])

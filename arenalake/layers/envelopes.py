@@ -93,19 +93,27 @@ def delivery_lag() -> Column:
     return F.unix_micros("kafka_timestamp") - parse_micros("event_time")
 
 
+def envelope_fault() -> Column:
+    """The first check that a decoded envelope fails, or null."""
+    return (
+        F.when(~all_present(*REQUIRED_FIELDS), "missing_field")
+        .when(~F.col("event_type").isin(*KNOWN_TYPES), "unknown_type")
+        .when(parse_micros("event_time").isNull(), "bad_time")
+        .when(~json_text.is_object(F.coalesce("payload", F.lit("{}"))), "bad_payload")
+    )
+
+
 def with_rejection_reason(records: DataFrame) -> DataFrame:
     """Add the decoded envelope and the first check that a record fails, or null, as `reason`."""
-    envelope = F.col("envelope")
-    reason = (
-        F.when(F.col("value_bytes") == 0, "empty")
-        .when(envelope.isNull(), "malformed")
-        .when(~all_present(*[envelope[name] for name in REQUIRED_FIELDS]), "missing_field")
-        .when(~envelope["event_type"].isin(*KNOWN_TYPES), "unknown_type")
-        .when(parse_micros(envelope["event_time"]).isNull(), "bad_time")
-        .when(~json_text.is_object(F.coalesce(envelope["payload"], F.lit("{}"))), "bad_payload")
-        .when(~F.col("record_key").eqNullSafe(envelope["match_id"].cast("binary")), "key_mismatch")
+    reason = F.coalesce(
+        F.when(F.col("value_bytes") == 0, "empty").when(F.col("envelope").isNull(), "malformed"),
+        envelope_fault(),
+        F.when(~F.col("record_key").eqNullSafe(F.col("match_id").cast("binary")), "key_mismatch"),
     )
     size = F.coalesce(F.octet_length("record_value"), F.lit(0)).cast("bigint")
-    return records.select(
-        "*", size.alias("value_bytes"), F.explode(F.array(_envelope())).alias("envelope")
-    ).select(*records.columns, "value_bytes", "envelope.*", reason.alias("reason"))
+    return (
+        records.select("*", size.alias("value_bytes"), F.explode(F.array(_envelope())).alias("envelope"))
+        .select("*", "envelope.*")
+        .withColumn("reason", reason)
+        .drop("envelope")
+    )

@@ -15,6 +15,8 @@ FIRST_RATING = 1500.0
 K_FACTOR = 32
 RATING_SCALE = 400
 
+_SMALLEST_STEP = 1e-6
+
 
 def daily_elo(kills: DataFrame) -> DataFrame:
     """Each account's Elo rating after every date on which it duelled.
@@ -77,8 +79,10 @@ def bradley_terry(kills: DataFrame, tolerance: float = 0.004) -> DataFrame:
             fit, state = trial, trial_state
             # Below 1, or two players who only fight each other would overshoot in turn for ever.
             step = min(0.9, 2 * step)
-        else:
+        elif step > _SMALLEST_STEP:
             step /= 2
+        else:
+            raise ArithmeticError(f"floating point cannot bring the fit within {tolerance} of the best")
     return graph.with_accounts(fit.select("node", "strength"))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arenalake.functions.numbers import or_zero
+from arenalake.functions.numbers import or_zero, total
 from arenalake.operators.joins import lookup
 from arenalake.scratch import materialize
 
@@ -31,7 +31,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float
     from_pool = flows.groupBy("dst").agg(F.sum("share").alias("share")).select(pool, "dst", "share")
     flows = materialize(flows.union(from_pool))
 
-    values = edges.sparkSession.range(1, numPartitions=1).select(pool, F.lit(even_share))
+    values = nodes.select("node", F.lit(even_share))
     for step in range(1, iterations + 1):
         sent = lookup(flows, values.toDF("src", "value"), ["src"], "inner")
         values = sent.groupBy("dst").agg(F.sum(F.col("share") * F.col("value")).alias("value"))
@@ -39,5 +39,5 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float
             values = materialize(values)
 
     values = values.toDF("node", "value")
-    pooled = values.where(F.col("node").isNull()).agg(F.sum("value")).scalar()
+    pooled = values.where(F.col("node").isNull()).agg(total("value")).scalar()
     return nodes.join(values, "node", "left").select("node", (or_zero("value") + pooled).alias("score"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arenalake.audits import content, deliveries, matches, snapshots
+from arenalake.audits import content, deliveries, matches, snapshots, traffic
 from arenalake.jobs.sample import write_match_sample
 from arenalake.layers import quality, silver
 from arenalake.layers.envelopes import decode_records
@@ -35,6 +35,21 @@ def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.duplicate_deliveries(open_inputs(spark, data_dir).bronze())
 
 
+def reissued_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events that repeat an earlier one under a new id, which deduplication cannot catch."""
+    return deliveries.reissued_events(open_inputs(spark, data_dir).bronze())
+
+
+def hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hour's records against the same hour of the week before, to spot outages and floods."""
+    return traffic.hourly_volume(open_inputs(spark, data_dir).bronze())
+
+
+def watermark_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many deliveries a stream would drop with each of several watermark delays."""
+    return traffic.watermark_losses(open_inputs(spark, data_dir).bronze())
+
+
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which past days the rows of each ingestion day reopen."""
     return deliveries.late_arrivals(open_inputs(spark, data_dir).bronze())

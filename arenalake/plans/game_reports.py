@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arenalake.analytics import activity, combat, matches, network, sketches, tiers, weapons
+from arenalake.analytics import activity, combat, matches, network, sketches, survival, tiers, weapons
 from arenalake.layers.silver import is_type
 from arenalake.plans.inputs import MATCH_COLUMNS, SEED, Inputs, open_inputs
-from arenalake.schemas import ACCOUNT_FIELDS, DAMAGE, KILL, LIFECYCLE_TYPES, PICKUP
+from arenalake.schemas import ACCOUNT_FIELDS, DAMAGE, KILL, KNOWN_TYPES, LIFECYCLE_TYPES, PICKUP
 from arenalake.scratch import scratch_path
 from arenalake.sources.table import stored
 
@@ -26,6 +26,11 @@ def kill_distance_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return weapons.distance_outliers(open_inputs(spark, data_dir).kills())
 
 
+def weekly_weapon_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each weapon's share of the kills moved from week to week."""
+    return weapons.weapon_shifts(open_inputs(spark, data_dir).kills())
+
+
 def player_weapon_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's weapons ranked by kills."""
     return weapons.player_weapon_ranking(open_inputs(spark, data_dir).kills())
@@ -81,6 +86,13 @@ def concurrent_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return matches.concurrent_matches(open_inputs(spark, data_dir).events(*LIFECYCLE_TYPES))
 
 
+def survival_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance of still being alive after each minute of a match, by mode."""
+    inputs = open_inputs(spark, data_dir)
+    columns = ["match_id", "event_time", "mode", *ACCOUNT_FIELDS]
+    return survival.survival_curves(inputs.reusable(inputs.events(*KNOWN_TYPES), columns))
+
+
 def kill_assists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The players who hit a victim shortly before someone else made the kill."""
     columns = ["event_id", "match_id", "event_time", "victim_account_id", "damage"]

@@ -12,7 +12,7 @@ from arenalake.sources.bronze import read_bronze, store_bronze
 from arenalake.sources.day_files import land_files
 from arenalake.sources.inputs import input_path, read_input
 from arenalake.sources.snapshots import write_json_arrays
-from arenalake.sources.table import read_manifest
+from arenalake.sources.table import is_table
 from arenalake.sources.topic import FolderTopic
 
 SEED = 7
@@ -115,5 +115,5 @@ class LakeInputs(Inputs):
 
 def open_inputs(spark: SparkSession, data_dir: str) -> Inputs:
     """The lake in the folder if it holds one, and otherwise its raw input tables."""
-    is_lake = read_manifest(spark, f"{LakeLayout(data_dir).silver}/events").version > 0
+    is_lake = is_table(spark, f"{LakeLayout(data_dir).silver}/events")
     return LakeInputs(spark, data_dir) if is_lake else Inputs(spark, data_dir)

@@ -17,7 +17,8 @@ from arenalake.jobs.export import Export, replay_export
 from arenalake.jobs.gold import refresh_gold
 from arenalake.jobs.ingest import ingest_topic
 from arenalake.jobs.publish import publish_files
-from arenalake.jobs.quarantine import RecordScreening
+from arenalake.jobs.quarantine import RecordScreening, RepairedRecords
+from arenalake.jobs.reconcile import control_totals
 from arenalake.jobs.silver import record_run, refresh_silver
 from arenalake.layers import silver
 from arenalake.layers.envelopes import decode_records
@@ -91,11 +92,21 @@ def envelope_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return screening.quarantined.read().select(*RECORD_ID, "reason", "event_id", "value_bytes")
 
 
+def quarantine_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantined records that could be cured, as sound envelopes with the fields repaired."""
+    folder = scratch_path(spark, "screening")
+    RecordScreening(spark, folder).catch_up(Inputs(spark, data_dir).topic())
+    repairs = RepairedRecords(spark, folder)
+    repairs.catch_up()
+    return repairs.table.read()
+
+
 def _refreshed_silver(spark: SparkSession, data_dir: str, runs: int) -> LakeLayout:
     inputs, lake = Inputs(spark, data_dir), _new_lake(spark)
-    bronze_dir, snapshots_dir = concurrently(spark, inputs.bronze_folder, inputs.snapshot_folder)
+    load_bronze = partial(store_bronze, inputs.bronze(), lake.bronze)
+    _, snapshots_dir = concurrently(spark, load_bronze, inputs.snapshot_folder)
     for _ in range(runs):
-        refresh_silver(spark, bronze_dir, lake.silver, snapshots_dir)
+        refresh_silver(spark, lake.bronze, lake.silver, snapshots_dir)
     return lake
 
 
@@ -145,6 +156,13 @@ def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The control totals of a freshly built lake, each as expected from one layer and found in the next."""
+    lake = _refreshed_silver(spark, data_dir, runs=1)
+    refresh_gold(spark, lake.silver, lake.gold)
+    return control_totals(spark, lake.root)
+
+
 def files_to_gold_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Gold player statistics after every stage has run on the day files."""
     inputs, lake = Inputs(spark, data_dir), _new_lake(spark)

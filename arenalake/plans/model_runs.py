@@ -1,11 +1,16 @@
 """Ratings and predictions, fitted and applied in one go."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from arenalake.models import cheating, durations, players, ratings, recommendations
+from arenalake.models import cheating, durations, evaluation, players, ratings, recommendations
 from arenalake.models.training import cutoff_date
+from arenalake.operators.unions import union_all
 from arenalake.plans.inputs import SEED, open_inputs
 from arenalake.schemas import ACCOUNT_FIELDS, END, KILL, PICKUP
+from arenalake.session import concurrently
 
 
 def daily_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +51,18 @@ def lost_end_duration_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     return durations.estimate_durations(open_inputs(spark, data_dir).all_events(END))
 
 
+def model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tier, churn and duration models do on held-out rows, beside a guess without a model."""
+    models = (tier_prediction, churn_prediction, lost_end_duration_estimate)
+    tiers, churn, lengths = concurrently(spark, *[partial(model, spark, data_dir) for model in models])
+    scores = {
+        "tier": evaluation.root_mean_squared_error(tiers, "tier_level", "predicted_level"),
+        "churn": evaluation.area_under_roc(churn, "churned", "churn_probability"),
+        "duration": evaluation.mean_absolute_error(lengths, "duration_seconds", "estimated_seconds"),
+    }
+    return union_all(score.select(F.lit(name).alias("model"), "*") for name, score in scores.items())
+
+
 def cheat_suspect_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each attacker's kill rate, reach and damage are for its tier and weapons."""
     inputs = open_inputs(spark, data_dir)

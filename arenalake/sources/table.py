@@ -186,6 +186,11 @@ def write_table(rows: DataFrame, path: str) -> int:
     return Table(rows.sparkSession, path, schema).replace(rows)
 
 
+def is_table(spark: SparkSession, path: str) -> bool:
+    """Whether any write to a table at `path` has taken effect."""
+    return _manifest_file(spark, path, 1).exists()
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The present rows of any table that this library has written."""
     manifest = read_manifest(spark, path)

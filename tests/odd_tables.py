@@ -115,8 +115,12 @@ class OddTables:
         }
 
     def bronze_row(self, event: dict) -> dict:
-        day = NOON.date() + timedelta(days=self.pick(0, 0, 1, 2, 15))
-        return {**event, **self.lineage(), "ingestion_date": day}
+        days_later = self.pick(0, 0, 1, 2, 15)
+        row = {**event, **self.lineage(), "ingestion_date": NOON.date() + timedelta(days=days_later)}
+        if days_later == 15:
+            # The last ingestion takes in what the broker has received over two weeks.
+            row["kafka_timestamp"] += timedelta(days=row["kafka_offset"] % 13)
+        return row
 
     def record(self, event: dict) -> dict:
         event = self.mostly(event, {**event, "version": 2}, {**event, "match_id": 5}, {}, {"event_id": 1})

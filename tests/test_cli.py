@@ -1,6 +1,7 @@
 """Each stage runs alone from the command line."""
 
 import json
+import shlex
 
 import pytest
 
@@ -15,7 +16,7 @@ def test_the_stages_one_by_one(spark, tmp_path, monkeypatch, capsys):
     monkeypatch.setattr(cli, "start_session", lambda name: spark)
 
     def run(command_line):
-        cli.main(command_line.replace("@", f"{tmp_path}/").split())
+        cli.main(shlex.split(command_line.replace("@", f"{tmp_path}/")))
 
     (tmp_path / "landing").mkdir()
     events = [envelope("e1", START), kill("e2", "A", "B", weapon="bow")]
@@ -31,6 +32,8 @@ def test_the_stages_one_by_one(spark, tmp_path, monkeypatch, capsys):
     run("check-quality --silver-dir @silver --limits-path @limits.json --alerts-dir @quality")
     run("follow-bronze --bronze-dir @bronze --out-dir @live")
     run("query --name player_weapon_ranking --data-dir @ --out-dir @ranking")
+    run("verify --lake-dir @")
+    run("sql --lake-dir @ --statement 'select weapon from kills join bronze using (event_id)' --out-dir @sql")
     run("show --table-dir @gold/player_stats")
 
     expected = [("A", 1, 0, 1.0, "bow", "ann", "Gold"), ("B", 0, 1, 0.0, None, None, None)]
@@ -38,6 +41,7 @@ def test_the_stages_one_by_one(spark, tmp_path, monkeypatch, capsys):
     assert_same_rows(read_table(spark, f"{tmp_path}/ranking"), [("A", "bow", 1, 1.0, 1)])
     assert read_table(spark, f"{tmp_path}/quality/alerts").count() == 1
     assert read_table(spark, f"{tmp_path}/live/kills").count() == 1
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/sql"), [("bow",)])
     assert (tmp_path / "bronze" / "ingestion_date=2026-09-01").is_dir()
     assert "favorite_weapon" in capsys.readouterr().out
 

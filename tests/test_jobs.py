@@ -6,14 +6,17 @@ from arenalake.jobs import alerts, merge
 from arenalake.jobs.end_to_end import run_all_stages
 from arenalake.jobs.export import Export
 from arenalake.jobs.gold import refresh_gold, update_gold
-from arenalake.jobs.quarantine import RecordScreening
+from arenalake.jobs.quarantine import RecordScreening, RepairedRecords
+from arenalake.jobs.reconcile import LakeMismatchError, verify_lake
 from arenalake.jobs.silver import refresh_silver
 from arenalake.layers.tables import GoldTables, LakeLayout, SilverTables
 from arenalake.plans.catalog import all_queries
 from arenalake.plans.inputs import Inputs
-from arenalake.schemas import RECORD_ID
+from arenalake.schemas import KILL, RECORD_ID
+from arenalake.sources.bronze import store_bronze
 from arenalake.sources.table import read_table
-from tests.building import frame
+from arenalake.sources.topic import FolderTopic
+from tests.building import bronze, deliver, frame, kill, record, time_text
 from tests.comparing import assert_matches_sql, assert_same_rows, defined_rows
 from tests.stopping import stopped_at
 
@@ -108,6 +111,21 @@ def test_gold_updates_start_over_when_silver_was_rebuilt(spark, data_dirs, input
         assert_matches_sql(read_table(spark, f"{lake.gold}/{name}"), inputs.data_dir, name)
 
 
+def test_verifying_a_lake_names_the_layer_that_fell_behind(spark, inputs, lake):
+    store_bronze(bronze(spark, [kill("e1", "A", "B"), kill("e1", "A", "B")]), lake.bronze)
+    refresh_silver(spark, lake.bronze, lake.silver, inputs.snapshot_folder())
+    refresh_gold(spark, lake.silver, lake.gold)
+    verify_lake(spark, lake.root)
+
+    later = bronze(spark, [kill("e2", "A", None)])
+    later.write.mode("append").partitionBy("ingestion_date").parquet(lake.bronze)
+    with pytest.raises(LakeMismatchError, match=": events is 1, not 2$"):
+        verify_lake(spark, lake.root)
+    refresh_silver(spark, lake.bronze, lake.silver)
+    with pytest.raises(LakeMismatchError, match=": player_kills is 1, not 2$"):
+        verify_lake(spark, lake.root)
+
+
 def test_a_history_with_two_current_versions_is_refused(spark):
     history = frame(spark, [("A", True), ("B", True), ("B", True)], "account_id string, is_current boolean")
     with pytest.raises(ValueError, match="B has 2"):
@@ -124,6 +142,34 @@ def test_each_record_is_passed_or_quarantined_once(spark, inputs, tmp_path):
     assert_same_rows(quarantined.select(records.columns), not_passed.select(records.columns))
 
 
+def test_only_evident_faults_are_repaired_and_only_once(spark, tmp_path):
+    # The faults in these records are made up for the test.
+    sound = kill("e", "A", "B")
+    faults = [
+        {"event_type": f" {KILL.lower()}", "event_time": "1785585600250"},
+        {"event_time": "2026-08-01 12:00:00Z"},
+        {"match_id": None},
+        {"event_time": "n/a"},
+        {"event_id": None},
+        {"event_type": KILL.lower(), "payload": "{"},
+    ]
+    records = [{**record({**sound, **fault}, n), "record_key": b"m1"} for n, fault in enumerate(faults)]
+    folder = str(tmp_path / "screening")
+    repairs = RepairedRecords(spark, folder)
+    for wave in (records[:2], records[2:], []):
+        deliver(tmp_path / "topic", wave)
+        RecordScreening(spark, folder).catch_up(FolderTopic(spark, str(tmp_path / "topic")))
+        repairs.catch_up()
+    assert_same_rows(
+        repairs.table.read().select("event_type", "match_id", "event_time", "repaired_fields"),
+        [
+            (KILL, "m1", time_text(0.25), "event_type,event_time"),
+            (KILL, "m1", time_text(0), "event_time"),
+            (KILL, "m1", time_text(0), "match_id"),
+        ],
+    )
+
+
 def test_no_alert_is_recorded_twice(spark, inputs, tmp_path):
     history, limits = inputs.table("quality_history"), inputs.table("quality_limits")
     runs = (history.orderBy("run_timestamp").limit(10), history, history)

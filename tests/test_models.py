@@ -11,6 +11,7 @@ import pytest
 
 from arenalake.layers import silver
 from arenalake.models.cheating import suspect_scores
+from arenalake.models.evaluation import area_under_roc
 from arenalake.plans import model_runs
 from arenalake.schemas import END, GAMEPLAY_TYPES, TIERS
 from tests.building import bronze, frame, hit, kill, time_text, write_inputs
@@ -140,6 +141,35 @@ def test_duration_estimates_beat_the_mean(results, data_dirs, query, data):
         assert error <= 0.5 * abs(truth - column(train, "duration_seconds").mean()).mean()
 
 
+@pytest.mark.parametrize("query", ["model_scorecard"])
+@pytest.mark.parametrize("data", ["odd", "sf0.1"])
+def test_the_scorecard_agrees_with_numpy(results, query, data):
+    def errors(model, label, prediction, power):
+        train, test = split(results.rows(model, data), label)
+        guesses = (column(test, prediction), column(train, label).mean())
+        return len(test), *[(abs(column(test, label) - g) ** power).mean() ** (1 / power) for g in guesses]
+
+    _, test = split(results.rows("churn_prediction", data), "churned")
+    scores, left = column(test, "churn_probability"), column(test, "churned") == 1
+    ordered = (np.sign(scores[left][:, None] - scores[~left]) + 1) / 2
+    durations = errors("lost_end_duration_estimate", "duration_seconds", "estimated_seconds", power=1)
+    assert_same_rows(
+        results.rows(query, data),
+        [
+            ("tier", "rmse", *errors("tier_prediction", "tier_level", "predicted_level", power=2)),
+            ("churn", "auc", len(test), ordered.mean() if ordered.size else None, 0.5),
+            ("duration", "mae", *durations),
+        ],
+    )
+
+
+def test_tied_scores_count_half_in_the_area_under_the_curve(spark):
+    held_out = [(True, 1.0), (True, 0.4), (False, 0.4), (False, 0.0)]
+    rows = [*[(*row, True) for row in held_out], (False, 1.0, False)]
+    scored = frame(spark, rows, "left boolean, chance double, is_test boolean")
+    assert_same_rows(area_under_roc(scored, "left", "chance"), [("auc", 4, 0.875, 0.5)])
+
+
 def test_tiers_of_test_accounts_do_not_reach_the_model(spark, results, odd_rows, tmp_path):
     snapshots = [
         {**row, "tier": "Master"} if is_test(row["account_id"] or "") else row

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -14,6 +14,7 @@ from arenalake.operators.joins import having_keys, join_preceding, lacking_keys,
 from arenalake.operators.overlap import overlapping_pairs
 from arenalake.operators.quantiles import exact_quantiles
 from arenalake.operators.sampling import mark_sample
+from arenalake.operators.trailing import trailing_sums
 from tests.building import frame
 from tests.comparing import assert_same_rows, dicts
 
@@ -48,6 +49,37 @@ def test_join_preceding_finds_every_pair_within_reach_once(spark):
     assert_same_rows(joined, expected)
 
 
+def test_trailing_sums_equal_brute_force(spark):
+    pick = random.Random(5)
+    times = [None, *range(-30, 30)]
+    anchors = [(number, pick.choice(KEYS), pick.choice(times)) for number in range(80)]
+    others = [
+        (pick.choice(KEYS), pick.choice(["x", "y", None]), pick.choice(times), pick.choice([0.5, 3.0, 1e30]))
+        for _ in range(200)
+    ]
+    expected = defaultdict(float)
+    for (number, key, at), (other_key, source, before, amount) in product(anchors, others):
+        if None not in (key, at, before) and key == other_key and 0 <= at - before <= 7:
+            expected[number, key, at, source] += amount
+    sums = trailing_sums(
+        frame(spark, anchors, "number int, key string, at long"),
+        frame(spark, others, "key string, source string, at long, amount double"),
+        ["key"],
+        "source",
+        "at",
+        width=7,
+    )
+    assert_same_rows(sums, [(*row, amount) for row, amount in expected.items()])
+
+
+def test_a_burst_on_one_key_is_summed_without_pairing(spark):
+    """Pairing these rows would take 20 billion."""
+    burst = spark.range(200_000).selectExpr("'hot' as key", "id as at")
+    others = burst.selectExpr("*", "'x' as source", "1 as rows")
+    sums = trailing_sums(burst, others, ["key"], "source", "at", width=150_000)
+    assert sums.where("rows = least(at, 150000) + 1").count() == 200_000
+
+
 def test_running_figures_carry_over_block_boundaries(spark):
     pick = random.Random(2)
     rows = [(pick.choice(KEYS), at, pick.choice([None, *range(-5, 6)])) for at in range(-150, 150)]

@@ -7,6 +7,7 @@ from tests.comparing import assert_same_rows, run_sql
 
 DEFINED = [name for name in all_queries() if has_sql(name)]
 OTHERS = [name for name in all_queries() if not has_sql(name)]
+ROWS_WITHOUT_INPUT = {"quality_metrics": 1, "model_scorecard": 3}
 
 
 @pytest.mark.parametrize("query", DEFINED)
@@ -22,4 +23,4 @@ def test_query_gives_the_rows_of_its_sql(results, data_dirs, query, data):
 @pytest.mark.parametrize("query", OTHERS)
 @pytest.mark.parametrize("data", ["empty"])
 def test_query_without_sql_accepts_empty_tables(results, query, data):
-    assert results.table(query, data).num_rows == (1 if query == "quality_metrics" else 0)
+    assert results.table(query, data).num_rows == ROWS_WITHOUT_INPUT.get(query, 0)
