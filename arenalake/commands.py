@@ -35,6 +35,7 @@ from arenalake.streaming.kill_damage import LiveKillDamagePairs
 from arenalake.streaming.lifecycle import LiveMatchStatus
 from arenalake.streaming.player_totals import LivePlayerTotals
 from arenalake.streaming.quality import LiveQualityAlerts
+from arenalake.streaming.runner import wait_for
 from arenalake.streaming.sessions import LivePlayerSessions
 from arenalake.views import create_views
 
@@ -51,7 +52,7 @@ LIVE_TABLES = {
 
 def quarantine(spark: SparkSession, topic: Topic, out_dir: str) -> None:
     """Sort the topic's new records into a table of passed and one of quarantined records."""
-    RecordScreening(spark, out_dir).catch_up(topic)
+    RecordScreening(spark, out_dir).catch_up(topic.stream())
 
 
 def repair(spark: SparkSession, quarantine_dir: str) -> None:
@@ -59,20 +60,31 @@ def repair(spark: SparkSession, quarantine_dir: str) -> None:
     RepairedRecords(spark, quarantine_dir).catch_up()
 
 
-def follow_topic(spark: SparkSession, view: Literal[*LIVE_TABLES], topic: Topic, out_dir: str) -> None:
-    """Bring a live table up to date with the topic's new records."""
-    LIVE_TABLES[view](spark, out_dir).catch_up(topic.stream())
+def follow_topic(
+    spark: SparkSession,
+    view: Literal[*LIVE_TABLES],
+    topic: Topic,
+    out_dir: str,
+    every_seconds: int | None = None,
+) -> None:
+    """Bring a live table up to date with the topic's new records, once or every so often."""
+    wait_for(LIVE_TABLES[view](spark, out_dir).start(topic.stream(), every_seconds))
 
 
-def follow_tiers(spark: SparkSession, topic: Topic, silver_dir: str, out_dir: str) -> None:
-    """Bring the live tier-against-tier table up to date, using Silver's current profiles."""
+def follow_tiers(
+    spark: SparkSession, topic: Topic, silver_dir: str, out_dir: str, every_seconds: int | None = None
+) -> None:
+    """Bring the live tier-against-tier table up to date, using Silver's profiles as of the start."""
     profiles = current_profiles(SilverTables(spark, silver_dir).history.read())
-    LiveKillsByTier(spark, out_dir, profiles).catch_up(topic.stream())
+    wait_for(LiveKillsByTier(spark, out_dir, profiles).start(topic.stream(), every_seconds))
 
 
-def follow_bronze(spark: SparkSession, bronze_dir: str, out_dir: str) -> None:
+def follow_bronze(
+    spark: SparkSession, bronze_dir: str, out_dir: str, every_seconds: int | None = None
+) -> None:
     """Bring the live kill, damage and pickup tables up to date with Bronze's new files."""
-    LiveFacts(spark, out_dir).catch_up(stream_parquet(spark, bronze_dir, schemas.BRONZE))
+    bronze = stream_parquet(spark, bronze_dir, schemas.BRONZE)
+    wait_for(LiveFacts(spark, out_dir).start(bronze, every_seconds))
 
 
 def inject(

@@ -41,6 +41,12 @@ def parse_object_array(text: Column, schema: str) -> Column:
     )
 
 
+def lines_as_array(text: Column) -> Column:
+    """The text of a JSON array with the values of JSON Lines text, or null if it is not UTF-8."""
+    lines = F.regexp_extract_all(F.try_validate_utf8(text), F.lit(r"\S[^\n]*"), 0)
+    return F.concat(F.lit("["), F.array_join(lines, ","), F.lit("]"))
+
+
 def element_texts(text: Column) -> Column:
     """The JSON text of each object in a JSON array."""
     return _parse(text, "array<string>")

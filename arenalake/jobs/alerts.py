@@ -9,6 +9,7 @@ from arenalake.jobs.reporting import report
 from arenalake.layers import quality
 from arenalake.layers.tables import SilverTables
 from arenalake.operators.joins import lacking_keys
+from arenalake.sources.row_files import read_rows
 from arenalake.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -24,8 +25,8 @@ def alert_table(spark: SparkSession, alerts_dir: str) -> Table:
 
 
 def check_quality(spark: SparkSession, silver_dir: str, limits_path: str, alerts_dir: str) -> int:
-    """Hold Silver's run history to the rules in a JSON array; return the number of new alerts."""
-    limits = spark.read.json(limits_path, schemas.QUALITY_LIMIT, multiLine=True, mode="FAILFAST")
+    """Hold Silver's run history to the rules in a file; return the number of new alerts."""
+    limits = read_rows(spark, limits_path, schemas.QUALITY_LIMIT)
     return record_alerts(SilverTables(spark, silver_dir).metrics.read(), limits, alerts_dir)
 
 

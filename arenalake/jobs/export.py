@@ -13,7 +13,7 @@ from arenalake.operators.joins import lookup
 from arenalake.scratch import materialize, short_lived_scratch
 from arenalake.session import concurrently
 from arenalake.sources.bronze import read_bronze
-from arenalake.sources.snapshots import read_snapshots
+from arenalake.sources.row_files import read_snapshots
 from arenalake.sources.table import Table, read_table
 from arenalake.sources.topic import Topic
 

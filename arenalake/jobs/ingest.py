@@ -9,7 +9,7 @@ from arenalake.layers.envelopes import bronze_rows
 from arenalake.locations import Location
 from arenalake.sources.bronze import compacted_days, last_compacted_day
 from arenalake.sources.topic import Topic
-from arenalake.streaming.runner import ProgressMismatchError, last_batches, run_until_drained
+from arenalake.streaming.runner import ProgressMismatchError, last_batches, start_stream, wait_for
 
 log = logging.getLogger(__name__)
 
@@ -31,7 +31,7 @@ def ingest_topic(
     _check_day_is_open(spark, bronze_dir, day)
     Location(spark, bronze_dir).make_folder()
     writer = bronze_rows(topic.stream(), day).writeStream.partitionBy("ingestion_date")
-    run_until_drained(spark, writer.format("parquet").option("path", bronze_dir), progress_dir)
+    wait_for(start_stream(spark, writer.format("parquet").option("path", bronze_dir), progress_dir))
     # A compaction of the day during the run would hide the rows stored after it.
     _check_day_is_open(spark, bronze_dir, day)
     log.info("Bronze in %s has caught up with the topic", bronze_dir)

@@ -17,22 +17,36 @@ from arenalake.layers.tables import SilverTables, with_family
 from arenalake.operators.joins import having_keys, lookup
 from arenalake.schemas import KNOWN_TYPES
 from arenalake.session import concurrently
-from arenalake.sources.snapshots import read_snapshots
+from arenalake.sources.row_files import read_snapshots
+from arenalake.sources.table import Progress
 from arenalake.sources.topic import Topic
-from arenalake.streaming.runner import drain
+from arenalake.streaming.runner import StreamJob
 
 log = logging.getLogger(__name__)
 
 
-def merge_backlog(spark: SparkSession, topic: Topic, silver_dir: str) -> None:
-    """Merge the topic's unseen events into the fact and match tables.
+class _EventAdmission(StreamJob):
+    """Admits the topic's new records to the stored events.
 
-    Each run reads only the records that came after the last. After a full refresh the topic is read
-    from its beginning once more, since Bronze may not have held all that had been merged.
+    After a full refresh the topic is read from its beginning once more, since Bronze may not have held
+    all that had been merged.
     """
+
+    def __init__(self, tables: SilverTables, folder: str) -> None:
+        self.tables = tables
+        super().__init__(f"{folder}/{tables.events.manifest().replaced_at}")
+
+    def changes(self, records: DataFrame) -> DataFrame:
+        return decode_records(records)
+
+    def apply(self, deliveries: DataFrame, progress: Progress) -> None:
+        admit_events(self.tables, deliveries)
+
+
+def merge_backlog(spark: SparkSession, topic: Topic, silver_dir: str) -> None:
+    """Merge the unseen events among the topic's new records into the fact and match tables."""
     tables = SilverTables(spark, silver_dir)
-    folder = f"{silver_dir}/_backlog/{tables.events.manifest().replaced_at}"
-    drain(decode_records(topic.stream()), folder, [], lambda batch, _: admit_events(tables, batch))
+    _EventAdmission(tables, f"{silver_dir}/_backlog").catch_up(topic.stream())
     concurrently(spark, *[table.catch_up for table in tables_of_events(tables)])
 
 

@@ -11,27 +11,25 @@ from arenalake.layers.envelopes import with_rejection_reason
 from arenalake.layers.repairs import repair_records
 from arenalake.session import concurrently
 from arenalake.sources.table import Progress, Table
-from arenalake.sources.topic import Topic
-from arenalake.streaming.runner import drain
+from arenalake.streaming.runner import StreamJob
 
 QUARANTINED = f"{schemas.RECORD}, reason string, event_id string, value_bytes bigint"
 PASSED = f"{schemas.ENVELOPE}, {schemas.LINEAGE}"
 REPAIRED = f"{PASSED}, repaired_fields string"
 
 
-class RecordScreening:
+class RecordScreening(StreamJob):
     """Sorts each new record of the topic into exactly one of `passed` and `quarantined`."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.folder = folder
         self.passed = Table(spark, f"{folder}/passed", PASSED)
         self.quarantined = Table(spark, f"{folder}/quarantined", QUARANTINED)
+        super().__init__(folder, self.passed, self.quarantined)
 
-    def catch_up(self, topic: Topic) -> None:
-        judged = with_rejection_reason(topic.stream())
+    def changes(self, records: DataFrame) -> DataFrame:
+        judged = with_rejection_reason(records)
         failed = F.col("reason").isNotNull()
-        judged = judged.withColumn("record_value", F.when(failed, F.col("record_value")))
-        drain(judged, self.folder, [self.passed, self.quarantined], self.apply)
+        return judged.withColumn("record_value", F.when(failed, F.col("record_value")))
 
     def apply(self, judged: DataFrame, progress: Progress) -> None:
         failed = F.col("reason").isNotNull()

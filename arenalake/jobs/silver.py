@@ -11,7 +11,7 @@ from arenalake.layers.tables import SilverTables, with_family
 from arenalake.schemas import FACT_TABLES
 from arenalake.session import concurrently
 from arenalake.sources.bronze import read_bronze
-from arenalake.sources.snapshots import read_snapshots
+from arenalake.sources.row_files import read_snapshots
 from arenalake.sources.table import Table
 
 log = logging.getLogger(__name__)

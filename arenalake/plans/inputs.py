@@ -11,7 +11,7 @@ from arenalake.scratch import materialize, scratch_path
 from arenalake.sources.bronze import read_bronze, store_bronze
 from arenalake.sources.day_files import land_files
 from arenalake.sources.inputs import input_path, read_input
-from arenalake.sources.snapshots import write_json_arrays
+from arenalake.sources.row_files import write_json_arrays
 from arenalake.sources.table import is_table
 from arenalake.sources.topic import FolderTopic
 

@@ -88,14 +88,14 @@ def bronze_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def envelope_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic records that fail validation, each with the first reason."""
     screening = RecordScreening(spark, scratch_path(spark, "screening"))
-    screening.catch_up(Inputs(spark, data_dir).topic())
+    screening.catch_up(Inputs(spark, data_dir).topic().stream())
     return screening.quarantined.read().select(*RECORD_ID, "reason", "event_id", "value_bytes")
 
 
 def quarantine_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantined records that could be cured, as sound envelopes with the fields repaired."""
     folder = scratch_path(spark, "screening")
-    RecordScreening(spark, folder).catch_up(Inputs(spark, data_dir).topic())
+    RecordScreening(spark, folder).catch_up(Inputs(spark, data_dir).topic().stream())
     repairs = RepairedRecords(spark, folder)
     repairs.catch_up()
     return repairs.table.read()

@@ -6,7 +6,7 @@ from arenalake.layers import envelopes, gold, silver
 from arenalake.plans.inputs import MATCH_COLUMNS, open_inputs
 from arenalake.schemas import DAMAGE, END, KILL, LIFECYCLE_TYPES, PICKUP, START
 from arenalake.sources.day_files import LandingFolder, file_envelopes
-from arenalake.sources.snapshots import read_snapshots
+from arenalake.sources.row_files import read_snapshots
 
 
 def json_event_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Tables built from Bronze and the snapshots, then updated from the backlog and new snapshots."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,28 +11,39 @@ from arenalake.jobs.gold import rebuild_players, update_players
 from arenalake.jobs.merge import admit_events, merge_profiles
 from arenalake.jobs.silver import rebuild_events, rebuild_profiles
 from arenalake.layers.envelopes import decode_records
+from arenalake.layers.silver import blank_other_types
 from arenalake.layers.tables import GoldTables, SilverTables
 from arenalake.operators.unions import union_all
 from arenalake.plans.inputs import Inputs
+from arenalake.schemas import GAMEPLAY_TYPES, KILL, LIFECYCLE_TYPES
 from arenalake.scratch import materialize, scratch_path
 from arenalake.session import concurrently
 
 
 class _ScratchLake:
-    """Empty Silver and Gold folders in which a query fills only the tables that it is about."""
+    """Empty Silver and Gold folders in which a query fills only the tables made of some event types.
 
-    def __init__(self, spark: SparkSession, data_dir: str) -> None:
+    Events of all other types are stored by their id alone, which is all that a merge asks of them.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, *event_types: str) -> None:
         self.spark = spark
+        self.event_types = event_types
         self.inputs = Inputs(spark, data_dir)
         self.silver = SilverTables(spark, scratch_path(spark, "silver"))
         self.gold = GoldTables(spark, scratch_path(spark, "gold"))
 
     def build_from_bronze(self, *tables: DerivedTable) -> None:
-        rebuild_events(self.silver, self.inputs.bronze())
+        rebuild_events(self.silver, blank_other_types(self.inputs.bronze(), self.event_types))
         concurrently(self.spark, *[table.rebuild for table in tables])
 
-    def merge_backlog(self, *tables: DerivedTable) -> None:
-        admit_events(self.silver, materialize(decode_records(self.inputs.topic().read())))
+    def backlog_after(self, *builds: Callable[[], None]) -> DataFrame:
+        """Run the builds and return the topic's backlog, which is decoded meanwhile."""
+        backlog = blank_other_types(decode_records(self.inputs.topic().read()), self.event_types)
+        return concurrently(self.spark, partial(materialize, backlog), *builds)[0]
+
+    def merge(self, backlog: DataFrame, *tables: DerivedTable) -> None:
+        admit_events(self.silver, backlog)
         concurrently(self.spark, *[table.catch_up for table in tables])
 
     def build_profiles(self) -> None:
@@ -43,11 +55,11 @@ class _ScratchLake:
 
 def silver_facts_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stored facts after merging the backlog, with `is_new` on those that the merge inserted."""
-    lake = _ScratchLake(spark, data_dir)
+    lake = _ScratchLake(spark, data_dir, *GAMEPLAY_TYPES)
     facts = [Facts(lake.silver, name) for name in lake.silver.facts]
-    lake.build_from_bronze(*facts)
+    backlog = lake.backlog_after(partial(lake.build_from_bronze, *facts))
     before = {name: table.manifest() for name, table in lake.silver.facts.items()}
-    lake.merge_backlog(*facts)
+    lake.merge(backlog, *facts)
     parts = []
     for name, table in lake.silver.facts.items():
         inserted = table.written_since(before[name].version, table.manifest())
@@ -59,9 +71,10 @@ def silver_facts_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_matches_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored match table after the backlog's late starts and ends, with each row's change."""
-    lake = _ScratchLake(spark, data_dir)
-    lake.build_from_bronze(Matches(lake.silver))
-    lake.merge_backlog(Matches(lake.silver))
+    lake = _ScratchLake(spark, data_dir, *LIFECYCLE_TYPES)
+    matches = Matches(lake.silver)
+    backlog = lake.backlog_after(partial(lake.build_from_bronze, matches))
+    lake.merge(backlog, matches)
     return lake.silver.matches.read_with_change_type()
 
 
@@ -75,22 +88,22 @@ def profile_scd_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_stats_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored Gold player statistics after new kills and profiles, with each row's change."""
-    lake = _ScratchLake(spark, data_dir)
+    lake = _ScratchLake(spark, data_dir, KILL)
     kills = Facts(lake.silver, "kills")
-    concurrently(spark, partial(lake.build_from_bronze, kills), lake.build_profiles)
+    backlog = lake.backlog_after(partial(lake.build_from_bronze, kills), lake.build_profiles)
     rebuild_players(lake.silver, lake.gold)
-    concurrently(spark, partial(lake.merge_backlog, kills), lake.merge_profiles)
+    concurrently(spark, partial(lake.merge, backlog, kills), lake.merge_profiles)
     update_players(lake.silver, lake.gold)
     return lake.gold.players.read_with_change_type()
 
 
 def match_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored Gold match summary after the backlog's late starts, ends and kills."""
-    lake = _ScratchLake(spark, data_dir)
+    lake = _ScratchLake(spark, data_dir, *LIFECYCLE_TYPES, KILL)
     sources = [Matches(lake.silver), Facts(lake.silver, "kills")]
     summary = MatchSummary(lake.silver, lake.gold)
-    lake.build_from_bronze(*sources)
+    backlog = lake.backlog_after(partial(lake.build_from_bronze, *sources))
     summary.rebuild()
-    lake.merge_backlog(*sources)
+    lake.merge(backlog, *sources)
     summary.catch_up()
     return summary.table.read()

@@ -1,4 +1,7 @@
-"""Day files: JSON arrays of envelopes that game servers drop into a landing folder."""
+"""Day files: JSON arrays of envelopes that game servers drop into a landing folder.
+
+A file named `.jsonl` holds one envelope per line instead.
+"""
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +15,7 @@ from arenalake.session import fallback_settings
 
 # Spark chooses the names of the files it writes, so `land_files` puts each name on a folder.
 _LANDED_NAME = r"^landed=([^/]*)\.d/part-[^/]*\.txt$"
-_FILE_PATTERN = "{*.json,part-*.txt}"
+_FILE_PATTERN = "{*.json,*.jsonl,part-*.txt}"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -61,8 +64,9 @@ class LandingFolder:
 
     def parsed(self) -> DataFrame:
         """The files as `parse_files` gives them. Each is parsed by the task that reads it."""
-        name = self._name(F.col("_metadata.file_path"))
-        return parse_files(self._texts.select(name, F.col("value").alias("body")))
+        path, text = F.col("_metadata.file_path"), F.col("value")
+        body = F.when(path.endswith(".jsonl"), json_text.lines_as_array(text)).otherwise(text)
+        return parse_files(self._texts.select(self._name(path), body.alias("body")))
 
     def counts(self, parsed: DataFrame) -> DataFrame:
         """For every file, whether it is valid and what it holds. An invalid file holds nothing."""

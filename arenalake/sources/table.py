@@ -23,6 +23,9 @@ from arenalake.operators.joins import lookup
 Progress = Mapping[str, int]
 Verifier = Callable[[DataFrame], None]
 
+# A stream adds a folder with every batch, and each read lists them all.
+MAX_STREAM_FOLDERS = 1000
+
 
 @dataclass(frozen=True)
 class Manifest:
@@ -135,7 +138,7 @@ class KeyedTable(Table):
     An upsert appends only the changed rows, and a reader takes each key's rows from the last write
     that has the key. A key may have several rows, and null is a key like any other. Once many
     upserts outweigh the first write, all are folded into one, so rewriting never costs more than
-    twice what was upserted.
+    twice what was upserted. Very many small upserts are folded as well.
     """
 
     MIN_UPSERTS_PER_FOLD = 16
@@ -170,7 +173,8 @@ class KeyedTable(Table):
         A key that is in both keeps its new rows. `rows` may bring a `change_type` of its own.
         """
         sizes = list(self.manifest().folders.values())
-        if len(sizes) > self.MIN_UPSERTS_PER_FOLD and sum(sizes[1:]) >= sizes[0]:
+        is_outweighed = len(sizes) > self.MIN_UPSERTS_PER_FOLD and sum(sizes[1:]) >= sizes[0]
+        if is_outweighed or len(sizes) >= MAX_STREAM_FOLDERS:
             self.replace(self.read())
         if "change_type" not in rows.columns:
             rows = rows.withColumn("change_type", F.lit(UPDATED))

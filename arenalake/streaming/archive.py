@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arenalake.functions.times import DAY, floor_to
-from arenalake.sources.table import Progress, Table
+from arenalake.sources.table import MAX_STREAM_FOLDERS, Progress, Table
 
 
 class DayArchive:
@@ -18,6 +18,9 @@ class DayArchive:
         self.table = Table(spark, path, f"{schema}, micros bigint, day_start bigint", ["day_start"])
 
     def add(self, rows: DataFrame, progress: Progress) -> None:
+        """Append a batch, after gathering the earlier ones into whole days if they are very many."""
+        if len(self.table.manifest().folders) >= MAX_STREAM_FOLDERS:
+            self.table.replace(self.table.read().hint("rebalance", "day_start"))
         by_day = rows.withColumn("day_start", floor_to("micros", DAY)).hint("rebalance", "day_start")
         self.table.append(by_day, progress)
 

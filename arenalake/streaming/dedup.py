@@ -10,7 +10,7 @@ from arenalake.layers.silver import is_type, with_payload_fields
 from arenalake.operators.unions import union_all
 from arenalake.schemas import DELIVERY_ORDER, RECORD_ID
 from arenalake.sources.table import KeyedTable, Progress
-from arenalake.streaming.runner import drain
+from arenalake.streaming.runner import StreamJob
 
 
 def earliest_deliveries(deliveries: DataFrame, key: str) -> DataFrame:
@@ -62,16 +62,16 @@ def distinct_events(records: DataFrame, event_types: list[str], columns: list[st
     return earliest_deliveries(events, "digest").where(~F.col("displaces")).select("digest", *columns)
 
 
-class LiveEvents:
+class LiveEvents(StreamJob):
     """The earliest delivery of every event id on the topic."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.folder = folder
         schema = f"{schemas.ENVELOPE}, {schemas.LINEAGE}"
         self.events = KeyedTable(spark, f"{folder}/events", schema, ["event_id"])
+        super().__init__(folder, self.events)
 
-    def catch_up(self, records: DataFrame) -> None:
-        drain(with_verdicts(decode_records(records)), self.folder, [self.events], self.apply)
+    def changes(self, records: DataFrame) -> DataFrame:
+        return with_verdicts(decode_records(records))
 
     def apply(self, batch: DataFrame, progress: Progress) -> None:
         self.events.upsert(survivors(batch), progress)

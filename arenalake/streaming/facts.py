@@ -10,24 +10,24 @@ from arenalake.schemas import FACT_TABLES, GAMEPLAY_TYPES
 from arenalake.session import concurrently
 from arenalake.sources.table import KeyedTable, Progress
 from arenalake.streaming.dedup import survivors, with_verdicts
-from arenalake.streaming.runner import drain
+from arenalake.streaming.runner import StreamJob
 
 
-class LiveFacts:
+class LiveFacts(StreamJob):
     """Kills, damages and pickups with exactly the rows that a full rebuild would give them."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.folder = folder
         self.tables = {
             name: KeyedTable(
                 spark, f"{folder}/{name}", schemas.ddl(silver.fact_columns(event_type)), ["event_id"]
             )
             for name, event_type in FACT_TABLES.items()
         }
+        super().__init__(folder, *self.tables.values())
 
-    def catch_up(self, bronze: DataFrame) -> None:
+    def changes(self, bronze: DataFrame) -> DataFrame:
         deliveries = silver.blank_other_types(bronze.drop("ingestion_date"), GAMEPLAY_TYPES)
-        drain(with_verdicts(deliveries), self.folder, list(self.tables.values()), self.apply)
+        return with_verdicts(deliveries)
 
     def apply(self, batch: DataFrame, progress: Progress) -> None:
         """Route the survivors. A displaced delivery may have had any type, so it leaves all tables."""

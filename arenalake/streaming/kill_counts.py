@@ -8,7 +8,7 @@ from arenalake.operators.joins import having_keys, lookup
 from arenalake.schemas import KILL
 from arenalake.sources.table import KeyedTable, Progress
 from arenalake.streaming.dedup import distinct_events
-from arenalake.streaming.runner import drain
+from arenalake.streaming.runner import StreamJob
 
 TREND = (
     "window_start timestamp_ntz, window_end timestamp_ntz, weapon string, "
@@ -27,20 +27,19 @@ def _accumulate(table: KeyedTable, partials: DataFrame, progress: Progress, **me
     table.upsert(stored.unionByName(partials).groupBy(*table.key).agg(*merged), progress)
 
 
-class LiveWeaponTrends:
+class LiveWeaponTrends(StreamJob):
     """Kills per weapon in windows of event time that last an hour and begin every 15 minutes.
 
     A window never closes: a kill that arrives days late still updates its four windows.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.folder = folder
         key = ["window_start", "window_end", "weapon"]
         self.windows = KeyedTable(spark, f"{folder}/windows", TREND, key)
+        super().__init__(folder, self.windows)
 
-    def catch_up(self, records: DataFrame) -> None:
-        kills = distinct_events(records, [KILL], ["event_time", "weapon", "distance"])
-        drain(kills, self.folder, [self.windows], self.apply)
+    def changes(self, records: DataFrame) -> DataFrame:
+        return distinct_events(records, [KILL], ["event_time", "weapon", "distance"])
 
     def apply(self, kills: DataFrame, progress: Progress) -> None:
         timed = kills.withColumn("time", wall_clock(parse_micros("event_time")))
@@ -62,17 +61,17 @@ class LiveWeaponTrends:
         return self.windows.read()
 
 
-class LiveKillsByTier:
+class LiveKillsByTier(StreamJob):
     """Kills and their mean distance for each pair of attacker's and victim's current tier."""
 
     def __init__(self, spark: SparkSession, folder: str, current_profiles: DataFrame) -> None:
-        self.folder = folder
         self.tiers = current_profiles.select("account_id", "current_tier")
         self.pairs = KeyedTable(spark, f"{folder}/pairs", TIER_PAIR, ["attacker_tier", "victim_tier"])
+        super().__init__(folder, self.pairs)
 
-    def catch_up(self, records: DataFrame) -> None:
+    def changes(self, records: DataFrame) -> DataFrame:
         columns = ["attacker_account_id", "victim_account_id", "distance"]
-        drain(distinct_events(records, [KILL], columns), self.folder, [self.pairs], self.apply)
+        return distinct_events(records, [KILL], columns)
 
     def apply(self, kills: DataFrame, progress: Progress) -> None:
         for role in ("attacker", "victim"):

@@ -13,7 +13,7 @@ from arenalake.scratch import materialize
 from arenalake.sources.table import KeyedTable, Progress
 from arenalake.streaming.archive import DayArchive
 from arenalake.streaming.dedup import distinct_events
-from arenalake.streaming.runner import drain
+from arenalake.streaming.runner import StreamJob
 
 REACH = 10 * SECOND
 FIGHT = ("match_id", "attacker_account_id", "victim_account_id")
@@ -27,7 +27,7 @@ PAIR = (
 )
 
 
-class LiveKillDamagePairs:
+class LiveKillDamagePairs(StreamJob):
     """Each kill with every hit between the same two players in the ten seconds before it.
 
     A kill that no hit explains has a row without a damage. That row is withdrawn as soon as a hit
@@ -35,15 +35,14 @@ class LiveKillDamagePairs:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.folder = folder
         self.blows = DayArchive(spark, f"{folder}/blows", BLOW)
         self.pairs = KeyedTable(spark, f"{folder}/pairs", PAIR, ["kill_digest", "damage_digest"])
+        super().__init__(folder, self.blows.table, self.pairs)
 
-    def catch_up(self, records: DataFrame) -> None:
+    def changes(self, records: DataFrame) -> DataFrame:
         columns = ["event_id", "event_type", "event_time", *FIGHT, "damage"]
         blows = distinct_events(records, [KILL, DAMAGE], columns)
-        timed = blows.withColumn("micros", parse_micros("event_time")).where(all_present("micros"))
-        drain(timed, self.folder, [self.blows.table, self.pairs], self.apply)
+        return blows.withColumn("micros", parse_micros("event_time")).where(all_present("micros"))
 
     def apply(self, blows: DataFrame, progress: Progress) -> None:
         batch = progress["batch"]

@@ -9,13 +9,13 @@ from arenalake.layers.silver import is_type
 from arenalake.operators.joins import lacking_keys
 from arenalake.schemas import END, LIFECYCLE_TYPES, START
 from arenalake.sources.table import KeyedTable, Progress
-from arenalake.streaming.runner import drain
+from arenalake.streaming.runner import StreamJob
 
 STATUS = "match_id string, start_time timestamp_ntz, end_time timestamp_ntz, status string"
 OVERDUE_AFTER = HOUR
 
 
-class LiveMatchStatus:
+class LiveMatchStatus(StreamJob):
     """Each match's earliest start and end, and a status: complete, orphan_end, running or lost.
 
     A match is lost once the broker's clock is more than an hour past its start, and turns complete
@@ -23,15 +23,15 @@ class LiveMatchStatus:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.folder = folder
         self.matches = KeyedTable(spark, f"{folder}/matches", STATUS, ["match_id"])
+        super().__init__(folder, self.matches)
 
-    def catch_up(self, records: DataFrame) -> None:
+    def changes(self, records: DataFrame) -> DataFrame:
         time = parse_micros("event_time")
         match = F.when(is_type(*LIFECYCLE_TYPES) & time.isNotNull(), F.col("match_id"))
         # Every record also counts under the null match, whose row thus carries the stream's clock.
         groups = F.explode(F.array_distinct(F.array(match, F.lit(None))))
-        bounds = (
+        return (
             decode_records(records)
             .withColumn("match_id", groups)
             .groupBy("match_id")
@@ -41,7 +41,6 @@ class LiveMatchStatus:
                 F.max(F.unix_micros("kafka_timestamp")).alias("clock"),
             )
         )
-        drain(bounds, self.folder, [self.matches], self.apply)
 
     def apply(self, bounds: DataFrame, progress: Progress) -> None:
         """Write the matches that the batch touched, and the running ones that it made overdue."""

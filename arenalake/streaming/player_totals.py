@@ -11,7 +11,7 @@ from arenalake.schemas import DELIVERY_ORDER, KILL
 from arenalake.scratch import materialize
 from arenalake.sources.table import KeyedTable, Progress
 from arenalake.streaming.dedup import earliest_deliveries
-from arenalake.streaming.runner import drain
+from arenalake.streaming.runner import StreamJob
 
 COUNTED_KILL = (
     "event_id string, attacker_account_id string, victim_account_id string, time timestamp_ntz"
@@ -22,7 +22,7 @@ TOTALS = (
 )
 
 
-class LivePlayerTotals:
+class LivePlayerTotals(StreamJob):
     """Totals over the earliest delivery of each kill, upserted for the accounts in each batch.
 
     New kills are simply added. Only when a batch displaces a delivery counted earlier are the
@@ -30,11 +30,11 @@ class LivePlayerTotals:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.folder = folder
         self.kills = KeyedTable(spark, f"{folder}/kills", COUNTED_KILL, ["event_id"])
         self.totals = KeyedTable(spark, f"{folder}/totals", TOTALS, ["account_id"])
+        super().__init__(folder, self.totals, self.kills)
 
-    def catch_up(self, records: DataFrame) -> None:
+    def changes(self, records: DataFrame) -> DataFrame:
         deliveries = silver.blank_other_types(decode_records(records), [KILL])
         events = silver.with_payload_fields(deliveries, [KILL]).select(
             "event_id",
@@ -45,8 +45,7 @@ class LivePlayerTotals:
             *DELIVERY_ORDER,
         )
         survivors = earliest_deliveries(events, "event_id")
-        relevant = survivors.where(silver.is_type(KILL) | F.col("displaces"))
-        drain(relevant, self.folder, [self.totals, self.kills], self.apply)
+        return survivors.where(silver.is_type(KILL) | F.col("displaces"))
 
     def apply(self, survivors: DataFrame, progress: Progress) -> None:
         """Write the totals first: a redone batch then still finds the kills as they were before."""

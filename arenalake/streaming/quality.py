@@ -8,7 +8,7 @@ from arenalake.functions.times import HOUR, MINUTE, floor_to
 from arenalake.layers.envelopes import decode_records, delivery_lag
 from arenalake.schemas import REQUIRED_FIELDS
 from arenalake.sources.table import KeyedTable, Progress
-from arenalake.streaming.runner import drain
+from arenalake.streaming.runner import StreamJob
 
 HOURLY = (
     "hour_start timestamp, record_count bigint, broken_count bigint, late_count bigint, "
@@ -19,7 +19,7 @@ MAX_BROKEN_PERCENT = 2
 MAX_LATE_PERCENT = 10
 
 
-class LiveQualityAlerts:
+class LiveQualityAlerts(StreamJob):
     """Figures for each hour of broker time, and one alert for each hour that is over a limit.
 
     Later records can bring an hour back under its limits, and its alert is then withdrawn. Nothing
@@ -27,15 +27,15 @@ class LiveQualityAlerts:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.folder = folder
         self.hours = KeyedTable(spark, f"{folder}/hours", HOURLY, ["hour_start"])
         self.alerts = KeyedTable(spark, f"{folder}/alerts", HOURLY, ["hour_start"])
+        super().__init__(folder, self.hours, self.alerts)
 
-    def catch_up(self, records: DataFrame) -> None:
+    def changes(self, records: DataFrame) -> DataFrame:
         hour = F.timestamp_micros(floor_to(F.unix_micros("kafka_timestamp"), HOUR))
         too_broken = F.col("broken_count") * 100 > F.col("record_count") * MAX_BROKEN_PERCENT
         too_late = F.col("late_count") * 100 > F.col("record_count") * MAX_LATE_PERCENT
-        hours = (
+        return (
             decode_records(records)
             .groupBy(hour.alias("hour_start"))
             .agg(
@@ -45,7 +45,6 @@ class LiveQualityAlerts:
             )
             .withColumn("is_alert", too_broken | too_late)
         )
-        drain(hours, self.folder, [self.hours, self.alerts], self.apply)
 
     def apply(self, hours: DataFrame, progress: Progress) -> None:
         self.hours.upsert(hours, progress)

@@ -1,9 +1,9 @@
-"""Running a stream until its backlog is drained, with progress saved for the next run."""
+"""Running streams with their progress saved for the next run."""
 
-from collections.abc import Callable, Sequence
+from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from arenalake.locations import Location
 from arenalake.scratch import materialize, short_lived_scratch
@@ -35,40 +35,64 @@ def last_batches(spark: SparkSession, progress_dir: str) -> tuple[int, int]:
     return started, finished
 
 
-def run_until_drained(spark: SparkSession, writer: DataStreamWriter, progress_dir: str) -> None:
-    """Process everything that is available now, then stop."""
+def start_stream(
+    spark: SparkSession, writer: DataStreamWriter, progress_dir: str, every_seconds: int | None = None
+) -> StreamingQuery:
+    """Start a stream that runs a batch every so often or, by default, ends once its backlog is drained."""
     settings = dict(_STATE_ON_DISK)
     if is_local(spark):
         # State partitions are never coalesced, and Spark's default of 200 swamps a single machine.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    if every_seconds is None:
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=f"{every_seconds} seconds")
     with fallback_settings(spark, settings):
-        query = writer.trigger(availableNow=True).start(checkpointLocation=progress_dir)
+        return writer.start(checkpointLocation=progress_dir)
+
+
+def wait_for(query: StreamingQuery) -> None:
+    """Wait until the stream ends, and stop it if the wait is interrupted."""
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def drain(
-    changes: DataFrame,
-    folder: str,
-    tables: Sequence[Table],
-    apply: Callable[[DataFrame, Progress], None],
-) -> None:
-    """Hand each batch of changed rows to `apply`, which writes `tables` with the progress given.
-
-    The batch is first written to scratch space. `apply` can thus read it many times, and plans it
-    with adaptive execution, which Spark turns off inside a stateful stream.
-    """
-    spark = changes.sparkSession
-    progress_dir = f"{folder}/_progress"
-    started, finished = last_batches(spark, progress_dir)
-    for table in tables:
-        if not finished <= table.manifest().progress.get("batch", -1) <= started:
-            raise ProgressMismatchError(progress_dir, table.path)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        with short_lived_scratch(spark):
-            apply(materialize(batch, spark), {"batch": batch_id})
-
-    run_until_drained(spark, changes.writeStream.outputMode("update").foreachBatch(handle), progress_dir)
+class StreamJob(ABC):
+    """Keeps stored tables current from a stream, exactly once, with its progress in `folder`."""
+
+    def __init__(self, folder: str, *tables: Table) -> None:
+        self._progress_dir = f"{folder}/_progress"
+        self._tables = tables
+
+    @abstractmethod
+    def changes(self, source: DataFrame) -> DataFrame:
+        """The stream of new or changed rows that follows from the source."""
+
+    @abstractmethod
+    def apply(self, batch: DataFrame, progress: Progress) -> None:
+        """Write a batch of changes to every table with the progress given, so a redone one is skipped.
+
+        The batch lies in scratch space. It can thus be read many times, and is planned with adaptive
+        execution, which Spark turns off inside a stateful stream.
+        """
+
+    def catch_up(self, source: DataFrame) -> None:
+        """Process everything that is available now, then stop."""
+        wait_for(self.start(source))
+
+    def start(self, source: DataFrame, every_seconds: int | None = None) -> StreamingQuery:
+        """Resume from the saved progress. With `every_seconds` the stream runs until it is stopped."""
+        spark = source.sparkSession
+        started, finished = last_batches(spark, self._progress_dir)
+        for table in self._tables:
+            if not finished <= table.manifest().progress.get("batch", -1) <= started:
+                raise ProgressMismatchError(self._progress_dir, table.path)
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            with short_lived_scratch(spark):
+                self.apply(materialize(batch, spark), {"batch": batch_id})
+
+        writer = self.changes(source).writeStream.outputMode("update").foreachBatch(handle)
+        return start_stream(spark, writer, self._progress_dir, every_seconds)

@@ -11,7 +11,7 @@ from arenalake.schemas import GAMEPLAY_TYPES
 from arenalake.scratch import materialize
 from arenalake.sources.table import KeyedTable, Progress
 from arenalake.streaming.archive import DayArchive
-from arenalake.streaming.runner import drain
+from arenalake.streaming.runner import StreamJob
 
 GAP = 30 * MINUTE
 ACTIVITY = "account_id string, event_id string, match_id string"
@@ -22,7 +22,7 @@ SESSION = (
 BOUNDS = ("account_id", "session_start", "session_end")
 
 
-class LivePlayerSessions:
+class LivePlayerSessions(StreamJob):
     """Each account's activity cut into sessions at every pause of more than 30 minutes.
 
     A late event can lengthen a session or join two. Distinct counts cannot be added up, so the
@@ -30,16 +30,15 @@ class LivePlayerSessions:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.folder = folder
         self.activity = DayArchive(spark, f"{folder}/activity", ACTIVITY)
         self.sessions = KeyedTable(spark, f"{folder}/sessions", SESSION, BOUNDS[:2])
+        super().__init__(folder, self.activity.table, self.sessions)
 
-    def catch_up(self, records: DataFrame) -> None:
+    def changes(self, records: DataFrame) -> DataFrame:
         events = silver.with_payload_fields(decode_records(records), GAMEPLAY_TYPES)
         timed = events.withColumn("micros", parse_micros("event_time"))
         activity = silver.participants(timed, "event_id", "match_id", "micros")
-        activity = activity.where(F.col("micros").isNotNull())
-        drain(activity, self.folder, [self.activity.table, self.sessions], self.apply)
+        return activity.where(F.col("micros").isNotNull())
 
     def apply(self, activity: DataFrame, progress: Progress) -> None:
         self.activity.add(activity, progress)

@@ -135,7 +135,7 @@ def test_a_history_with_two_current_versions_is_refused(spark):
 def test_each_record_is_passed_or_quarantined_once(spark, inputs, tmp_path):
     screening, records = RecordScreening(spark, str(tmp_path)), inputs.topic().read()
     for _ in range(2):
-        screening.catch_up(inputs.topic())
+        screening.catch_up(inputs.topic().stream())
     passed, quarantined = screening.passed.read(), screening.quarantined.read()
     assert passed.count() + quarantined.count() == records.count()
     not_passed = records.join(passed, list(RECORD_ID), "left_anti")
@@ -158,7 +158,7 @@ def test_only_evident_faults_are_repaired_and_only_once(spark, tmp_path):
     repairs = RepairedRecords(spark, folder)
     for wave in (records[:2], records[2:], []):
         deliver(tmp_path / "topic", wave)
-        RecordScreening(spark, folder).catch_up(FolderTopic(spark, str(tmp_path / "topic")))
+        RecordScreening(spark, folder).catch_up(FolderTopic(spark, str(tmp_path / "topic")).stream())
         repairs.catch_up()
     assert_same_rows(
         repairs.table.read().select("event_type", "match_id", "event_time", "repaired_fields"),

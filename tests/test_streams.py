@@ -10,6 +10,7 @@ from arenalake import schemas
 from arenalake.plans.inputs import Inputs
 from arenalake.schemas import END, PICKUP, START
 from arenalake.sources.topic import FolderTopic, stream_parquet
+from arenalake.streaming import archive
 from arenalake.streaming.dedup import LiveEvents
 from arenalake.streaming.facts import LiveFacts
 from arenalake.streaming.kill_counts import LiveKillsByTier, LiveWeaponTrends
@@ -19,7 +20,7 @@ from arenalake.streaming.player_totals import LivePlayerTotals
 from arenalake.streaming.quality import LiveQualityAlerts
 from arenalake.streaming.runner import ProgressMismatchError
 from arenalake.streaming.sessions import LivePlayerSessions
-from tests.building import deliver, envelope, hit, kill, record, time_text
+from tests.building import deliver, envelope, frame, hit, kill, record, time_text
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.stopping import stopped_at
 
@@ -109,6 +110,22 @@ def test_a_late_event_joins_two_sessions_across_midnight(spark, tmp_path, send):
     assert_same_rows(live.read(), [("A", at(midnight - 1900), at(midnight + 1700), 2, 2)])
 
 
+def test_a_running_stream_takes_in_each_delivery_and_gathers_its_archive(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archive, "MAX_STREAM_FOLDERS", 2)
+    live, topic = LivePlayerSessions(spark, str(tmp_path / "live")), tmp_path / "topic"
+    topic.mkdir()
+    query = live.start(FolderTopic(spark, str(topic)).stream(), every_seconds=1)
+    try:
+        for number in range(3):
+            records = frame(spark, [record(kill(f"e{number}", "A", None, at=number), number)], schemas.RECORD)
+            records.write.mode("append").parquet(str(topic))
+            query.processAllAvailable()
+            assert_same_rows(live.read(), [("A", at(0), at(number), number + 1, 1)])
+    finally:
+        query.stop()
+    assert len(live.activity.table.manifest().folders) <= 2
+
+
 def test_a_late_hit_from_before_midnight_explains_a_kill(spark, tmp_path, send):
     live, midnight = LiveKillDamagePairs(spark, str(tmp_path / "live")), 12 * 3600
     send(live, record(kill("k", "A", "B", at=midnight + 4), 0))
