@@ -29,6 +29,7 @@ def event_type_frequency(bronze: DataFrame) -> DataFrame:
     )
     rows = bronze.withColumn("payload", F.substring("payload", 1, SAMPLE_CHARACTERS))
     earliest = lookup(rows, types, ["event_type", "kafka_timestamp"], "inner")
+    # These windows see one row per event type.
     by_frequency = Window.orderBy(F.desc("row_count"), F.asc_nulls_last("event_type"))
     return first_per_key(earliest, ["event_type"], DELIVERY_ORDER).select(
         "event_type",

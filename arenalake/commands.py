@@ -10,6 +10,7 @@ from arenalake import schemas
 from arenalake.jobs import inspection, merge
 from arenalake.jobs.alerts import check_quality
 from arenalake.jobs.compaction import compact_bronze
+from arenalake.jobs.encode import land_actions
 from arenalake.jobs.end_to_end import run_all_stages
 from arenalake.jobs.export import export_log, replay_export
 from arenalake.jobs.gold import refresh_gold, update_gold
@@ -17,6 +18,7 @@ from arenalake.jobs.ingest import ingest_topic
 from arenalake.jobs.inject import FAULTS, write_faulty_log
 from arenalake.jobs.publish import publish_files
 from arenalake.jobs.quarantine import RecordScreening, RepairedRecords
+from arenalake.jobs.ratings import update_ratings
 from arenalake.jobs.reconcile import verify_lake
 from arenalake.jobs.sample import write_match_sample
 from arenalake.jobs.silver import refresh_silver
@@ -75,7 +77,7 @@ def follow_tiers(
     spark: SparkSession, topic: Topic, silver_dir: str, out_dir: str, every_seconds: int | None = None
 ) -> None:
     """Bring the live tier-against-tier table up to date, using Silver's profiles as of the start."""
-    profiles = current_profiles(SilverTables(spark, silver_dir).history.read())
+    profiles = current_profiles(SilverTables(spark, silver_dir).history.required().read())
     wait_for(LiveKillsByTier(spark, out_dir, profiles).start(topic.stream(), every_seconds))
 
 
@@ -139,6 +141,7 @@ def show(spark: SparkSession, table_dir: str) -> None:
 
 
 COMMANDS = {
+    "encode": land_actions,
     "publish": publish_files,
     "ingest": ingest_topic,
     "silver": refresh_silver,
@@ -147,6 +150,7 @@ COMMANDS = {
     "merge-backlog": merge.merge_backlog,
     "merge-snapshots": merge.merge_snapshots,
     "update-gold": update_gold,
+    "update-ratings": update_ratings,
     "compact": compact_bronze,
     "export": export_log,
     "replay-export": replay_export,

@@ -27,7 +27,7 @@ def alert_table(spark: SparkSession, alerts_dir: str) -> Table:
 def check_quality(spark: SparkSession, silver_dir: str, limits_path: str, alerts_dir: str) -> int:
     """Hold Silver's run history to the rules in a file; return the number of new alerts."""
     limits = read_rows(spark, limits_path, schemas.QUALITY_LIMIT)
-    return record_alerts(SilverTables(spark, silver_dir).metrics.read(), limits, alerts_dir)
+    return record_alerts(SilverTables(spark, silver_dir).metrics.required().read(), limits, alerts_dir)
 
 
 def record_alerts(history: DataFrame, limits: DataFrame, alerts_dir: str) -> int:

@@ -17,7 +17,7 @@ from arenalake.operators.joins import having_keys, lookup
 from arenalake.operators.unions import union_all
 from arenalake.schemas import FACT_TABLES, LIFECYCLE_TYPES
 from arenalake.scratch import materialize, short_lived_scratch
-from arenalake.sources.table import KeyedTable, Table
+from arenalake.sources.table import KeyedTable, Manifest, Table
 
 Rows = Mapping[str, DataFrame]
 
@@ -42,13 +42,13 @@ class DerivedTable(ABC):
 
     def rebuild(self) -> int:
         """Replace the table and return its number of rows."""
-        states = {name: source.manifest() for name, source in self.sources.items()}
+        states = self._source_states()
         rows = self.all_rows({name: self.sources[name].read(state) for name, state in states.items()})
         return self.table.replace(rows, {name: state.version for name, state in states.items()})
 
     def catch_up(self) -> None:
         """Write only what has changed, or rebuild if a source was replaced in the meantime."""
-        states = {name: source.manifest() for name, source in self.sources.items()}
+        states = self._source_states()
         versions = {name: state.version for name, state in states.items()}
         applied = self.table.manifest().progress
         if any(applied.get(name, -1) < state.replaced_at for name, state in states.items()):
@@ -62,6 +62,9 @@ class DerivedTable(ABC):
             with short_lived_scratch(self.table.spark):
                 write(self.changed_rows(rows, new), versions)
 
+    def _source_states(self) -> dict[str, Manifest]:
+        return {name: source.required().manifest() for name, source in self.sources.items()}
+
 
 def _touched_by(key: str, *changes: DataFrame, **tables: DataFrame) -> Rows:
     """The tables cut down to the keys that occur in any of the changes."""

@@ -49,11 +49,8 @@ def update_players(silver: SilverTables, gold: GoldTables) -> None:
 def _whole_silver(spark: SparkSession, silver_dir: str) -> SilverTables:
     """Silver, unless Gold would mix tables from before and after an interrupted refresh or merge."""
     silver = SilverTables(spark, silver_dir)
+    silver.history.required()
     from_events = [*silver.facts.values(), silver.matches]
-    states = {table.path: table.manifest() for table in [*from_events, silver.history]}
-    for path, state in states.items():
-        if state.version == 0:
-            raise FileNotFoundError(f"no table in {path}; refresh Silver first")
-    if len({states[table.path].progress["events"] for table in from_events}) > 1:
+    if len({table.required().manifest().progress["events"] for table in from_events}) > 1:
         raise RuntimeError("the Silver tables reflect different events; finish the Silver job first")
     return silver

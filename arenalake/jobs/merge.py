@@ -34,7 +34,7 @@ class _EventAdmission(StreamJob):
 
     def __init__(self, tables: SilverTables, folder: str) -> None:
         self.tables = tables
-        super().__init__(f"{folder}/{tables.events.manifest().replaced_at}")
+        super().__init__(f"{folder}/{tables.events.required().manifest().replaced_at}")
 
     def changes(self, records: DataFrame) -> DataFrame:
         return decode_records(records)
@@ -67,7 +67,8 @@ def admit_events(tables: SilverTables, deliveries: DataFrame) -> None:
 def merge_profiles(tables: SilverTables, delivery: DataFrame) -> None:
     """Replace or add the delivered snapshots, then redo the history of their accounts."""
     delivered = profiles.settle_snapshots(delivery)
-    tables.snapshots.upsert(lookup(delivered, tables.snapshots.read(), delivered.columns, "left_anti"))
+    stored = tables.snapshots.required().read()
+    tables.snapshots.upsert(lookup(delivered, stored, delivered.columns, "left_anti"))
     ProfileHistory(tables).catch_up()
     check_one_current_version(tables.history.read())
 

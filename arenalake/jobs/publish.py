@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from arenalake.functions.numbers import total
 from arenalake.layers.envelopes import with_record_bytes
-from arenalake.scratch import materialize, short_lived_scratch
-from arenalake.sources.day_files import LandingFolder, file_envelopes
+from arenalake.scratch import short_lived_scratch
+from arenalake.sources.day_files import LandingFolder, file_counts, file_envelopes
 from arenalake.sources.table import stored
 from arenalake.sources.topic import Topic
 
@@ -34,9 +34,9 @@ def publish_files(
     """
     landing = LandingFolder(spark, landing_dir)
     with short_lived_scratch(spark):
-        parsed = materialize(landing.parsed())
+        parsed = landing.parsed_once()
         topic.send(with_record_bytes(file_envelopes(parsed)))
-        per_file = stored(landing.counts(parsed), report_dir)
+        per_file = stored(file_counts(parsed), report_dir)
     valid = F.col("is_valid")
     totals = per_file.agg(F.count_if(valid), F.count_if(~valid), total("envelope_count")).first()
     result = PublishReport(*totals)

@@ -33,6 +33,7 @@ MATCH_SUMMARY = (
     "survivor_count int, is_complete boolean, total_kills bigint"
 )
 ITEM_CATEGORY_STATS = "category string, pickup_count bigint"
+ELO_RATINGS = "account_id string, rating_date date, duel_count bigint, rating double"
 
 # The partition of the `events` table in which each known type is stored.
 FAMILIES = {
@@ -88,10 +89,11 @@ class SilverTables:
 
 
 class GoldTables:
-    """The three published Gold tables, and the tallies that keep `player_stats` updatable."""
+    """The three Gold summaries, the tallies that keep `player_stats` updatable, and the ratings."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.tallies = Table(spark, f"{folder}/player_tallies", TALLIES)
         self.players = KeyedTable(spark, f"{folder}/player_stats", PLAYER_STATS, ["account_id"])
         self.matches = KeyedTable(spark, f"{folder}/match_summary", MATCH_SUMMARY, ["match_id"])
         self.items = KeyedTable(spark, f"{folder}/item_category_stats", ITEM_CATEGORY_STATS, ["category"])
+        self.ratings = KeyedTable(spark, f"{folder}/elo_ratings", ELO_RATINGS, ["account_id", "rating_date"])

@@ -18,27 +18,46 @@ RATING_SCALE = 400
 _SMALLEST_STEP = 1e-6
 
 
-def daily_elo(kills: DataFrame) -> DataFrame:
+def daily_elo(kills: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """Each account's Elo rating after every date on which it duelled.
 
     All duels of a date use the ratings from before it, and a rating moves by the mean surprise of
-    its duels. Only the dates follow one another; the duels of a date are rated in parallel.
+    its duels. Only the dates follow one another; the duels of a date are rated in parallel. Accounts
+    start from their (`account_id`, `rating`) in `earlier`, if they have one.
     """
     # As text, a date sorts rightly and is no constant in generated code, which all steps then share.
-    dated = kills.withColumn("day", utc_date(parse_micros("event_time")).cast("string"))
+    dated = kills.withColumn("day", _duel_date().cast("string"))
     records = head_to_head(dated.where(F.col("day").isNotNull()), "day")
     # Stored by date, so that Parquet statistics let each step skip the other dates.
     graph = duel_graph(records.hint("rebalance", "day").sortWithinPartitions("day"))
     days = sorted(row.day for row in graph.records.select("day").distinct().collect())
-    nobody = graph.records.limit(0)
-    states = [_rate_day(nobody, nobody.select("node", F.lit(FIRST_RATING)))]
+    if earlier is None:
+        earlier = graph.accounts.limit(0).select("account_id", F.lit(FIRST_RATING).alias("rating"))
+    ratings = graph.accounts.join(earlier, "account_id").select("node", "rating")
+    states = [_rate_day(graph.records.limit(0), ratings.limit(0))]
     for day in days:
-        ratings = states[-1].select("node", "rating")
         states.append(materialize(_rate_day(graph.records.where(F.col("day") == day), ratings)))
+        ratings = states[-1].select("node", "rating")
     rated = graph.with_accounts(union_all(states).where(F.col("rating_date").isNotNull()))
     return rated.select("account_id", "rating_date", "duel_count", "rating")
 
 
+def revised_elo(ratings: DataFrame, kills: DataFrame, new_kills: DataFrame) -> DataFrame:
+    """The rows that bring stored `daily_elo` ratings up to date, now that `kills` include `new_kills`.
+
+    A late duel changes its own date and, through the ratings, every later one, but no earlier one.
+    """
+    duels = new_kills.where(F.col("attacker_account_id") != F.col("victim_account_id"))
+    reopened = duels.agg(F.min(_duel_date())).scalar()
+    settled = ratings.where(F.col("rating_date") < reopened)
+    earlier = settled.groupBy("account_id").agg(F.max_by("rating", "rating_date").alias("rating"))
+    return daily_elo(kills.where(_duel_date() >= reopened), materialize(earlier))
+
+
+def _duel_date() -> Column:
+    return utc_date(parse_micros("event_time"))
+
+
 def _with_both_values(records: DataFrame, values: DataFrame) -> DataFrame:
     """Add the value of the account as `own` and that of its opponent as `theirs`."""
     with_own = lookup(records, values.toDF("node", "own"), ["node"])

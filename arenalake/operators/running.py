@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arenalake.functions.numbers import or_zero
+from arenalake.scratch import materialize
 
 _EARLIER_ROWS = (Window.unboundedPreceding, -1)
 
@@ -29,6 +30,14 @@ class BlockedOrder:
     within: Sequence[Column | str]
 
 
+def stored_in_blocks(rows: DataFrame, column: str) -> DataFrame:
+    """Add a `block` that rises with a column which has no coarse version of its own, such as a name.
+
+    Spark samples the column to cut it into even ranges. The rows are stored so that the cuts stay put.
+    """
+    return materialize(rows.repartitionByRange(column).withColumn("block", F.spark_partition_id()))
+
+
 def with_preceding_sum(rows: DataFrame, name: str, value: Column, order: BlockedOrder) -> DataFrame:
     """Add the sum of `value` over the earlier rows of the key, which is 0 for its first row."""
     return _with_preceding(rows, name, value, order, F.sum, lambda a, b: or_zero(a) + or_zero(b))

@@ -29,7 +29,7 @@ from arenalake.schemas import ENVELOPE_FIELDS, LIFECYCLE_TYPES, RECORD_ID
 from arenalake.scratch import scratch_path
 from arenalake.session import concurrently
 from arenalake.sources.bronze import compacted_days, read_bronze, store_bronze
-from arenalake.sources.day_files import LandingFolder
+from arenalake.sources.day_files import LandingFolder, file_counts
 from arenalake.sources.table import Table
 from arenalake.sources.topic import FolderTopic, with_send_rank
 
@@ -50,7 +50,7 @@ def _one_row_per_table(tables: Mapping[str, DataFrame], *figures: Column) -> Dat
 def event_file_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each landed day file is valid, and what it holds."""
     landing = LandingFolder(spark, Inputs(spark, data_dir).landing_folder())
-    return landing.counts(landing.parsed())
+    return file_counts(landing.parsed_once())
 
 
 def publish_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,11 +235,12 @@ def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _as_ingested(bronze: DataFrame) -> DataFrame:
-    """Give each topic partition tasks of its own, with runs of offsets standing in for batches."""
+    """Give each topic partition tasks of its own, with days and runs of offsets standing in for batches."""
     partitions = bronze.agg(F.collect_set("kafka_partition")).first()[0] or [0]
     tasks_each = bronze.sparkSession.sparkContext.defaultParallelism
     partition = F.array_position(F.lit(partitions), F.col("kafka_partition"))
-    task = partition * tasks_each + F.pmod(F.shiftright("kafka_offset", 16), F.lit(tasks_each))
+    batch = F.unix_date("ingestion_date") + F.shiftright("kafka_offset", 20)
+    task = partition * tasks_each + F.pmod(batch, F.lit(tasks_each))
     return bronze.repartitionById(len(partitions) * tasks_each, task.cast("int"))
 
 

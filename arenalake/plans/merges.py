@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from arenalake.jobs.derived import DerivedTable, Facts, Matches, MatchSummary
 from arenalake.jobs.gold import rebuild_players, update_players
 from arenalake.jobs.merge import admit_events, merge_profiles
+from arenalake.jobs.ratings import EloRatings
 from arenalake.jobs.silver import rebuild_events, rebuild_profiles
 from arenalake.layers.envelopes import decode_records
 from arenalake.layers.silver import blank_other_types
@@ -107,3 +108,14 @@ def match_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     lake.merge(backlog, *sources)
     summary.catch_up()
     return summary.table.read()
+
+
+def elo_ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored daily Elo ratings after the backlog's kills, the late ones of which reopen past days."""
+    lake = _ScratchLake(spark, data_dir, KILL)
+    kills, ratings = Facts(lake.silver, "kills"), EloRatings(lake.silver, lake.gold)
+    backlog = lake.backlog_after(partial(lake.build_from_bronze, kills))
+    ratings.rebuild()
+    lake.merge(backlog, kills)
+    ratings.catch_up()
+    return ratings.table.read()

@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 from arenalake import schemas
 from arenalake.functions import json_text
 from arenalake.functions.nulls import all_present
+from arenalake.functions.numbers import or_zero
 from arenalake.locations import Location
+from arenalake.operators.joins import lacking_keys
+from arenalake.operators.unions import union_all
+from arenalake.scratch import materialize_measuring
 from arenalake.session import fallback_settings
 
 # Spark chooses the names of the files it writes, so `land_files` puts each name on a folder.
@@ -50,6 +54,26 @@ def file_envelopes(parsed: DataFrame) -> DataFrame:
     return elements.select("file_name", (F.col("index") + 1).alias("position"), "envelope.*")
 
 
+def file_counts(parsed: DataFrame) -> DataFrame:
+    """For every file, whether it is valid and what it holds. An invalid file holds nothing."""
+    envelopes = F.col("envelopes")
+
+    def is_incomplete(envelope: Column) -> Column:
+        return ~all_present(*[envelope[name] for name in schemas.REQUIRED_FIELDS])
+
+    lists = {
+        "envelope_count": envelopes,
+        "event_id_count": F.array_distinct(F.array_compact(envelopes["event_id"])),
+        "match_count": F.array_distinct(F.array_compact(envelopes["match_id"])),
+        "incomplete_count": F.filter(envelopes, is_incomplete),
+    }
+    return parsed.select(
+        "file_name",
+        envelopes.isNotNull().alias("is_valid"),
+        *[or_zero(F.array_size(values)).cast("bigint").alias(name) for name, values in lists.items()],
+    )
+
+
 class LandingFolder:
     """The day files under a folder at one moment, named by their paths within it."""
 
@@ -68,29 +92,15 @@ class LandingFolder:
         body = F.when(path.endswith(".jsonl"), json_text.lines_as_array(text)).otherwise(text)
         return parse_files(self._texts.select(self._name(path), body.alias("body")))
 
-    def counts(self, parsed: DataFrame) -> DataFrame:
-        """For every file, whether it is valid and what it holds. An invalid file holds nothing."""
-        envelopes = F.col("envelopes")
-
-        def is_incomplete(envelope: Column) -> Column:
-            return ~all_present(*[envelope[name] for name in schemas.REQUIRED_FIELDS])
-
-        lists = {
-            "envelope_count": envelopes,
-            "event_id_count": F.array_distinct(F.array_compact(envelopes["event_id"])),
-            "match_count": F.array_distinct(F.array_compact(envelopes["match_id"])),
-            "incomplete_count": F.filter(envelopes, is_incomplete),
-        }
-        valid = parsed.where(envelopes.isNotNull()).select(
-            "file_name",
-            F.lit(True).alias("is_valid"),
-            *[F.size(values).cast("bigint").alias(name) for name, values in lists.items()],
-        )
-        everything = self._listing().join(valid, "file_name", "left")
-        return everything.fillna({"is_valid": False, **dict.fromkeys(lists, 0)})
+    def parsed_once(self) -> DataFrame:
+        """The parsed files in scratch space, with the files of no bytes, which a scan skips, as invalid."""
+        parsed, scanned = materialize_measuring(self.parsed(), files=F.count("*"))
+        if scanned["files"] == len(self._texts._jdf.inputFiles()):
+            return parsed
+        return union_all([parsed, lacking_keys(self._listing(), parsed, ["file_name"])])
 
     def _listing(self) -> DataFrame:
-        """All file names, from the listing that Spark already holds: a scan skips empty files."""
+        """All file names, from the listing that Spark already holds."""
         paths = pa.table({"path": pa.array(self._texts.inputFiles(), pa.string())})
         return self._texts.sparkSession.createDataFrame(paths).select(self._name(F.col("path")))
 

@@ -11,6 +11,7 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from typing import Self
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -70,6 +71,12 @@ class Table:
         """The table's present state. Its version is 0 before the first write."""
         return read_manifest(self.spark, self.path)
 
+    def required(self) -> Self:
+        """The table, if it has ever been written. A mistyped path must not pass for an empty source."""
+        if not is_table(self.spark, self.path):
+            raise FileNotFoundError(f"no table in {self.path}")
+        return self
+
     def read(self, manifest: Manifest | None = None) -> DataFrame:
         """The rows as they are now, or were at `manifest`. Later writes do not change them."""
         return self._scan((manifest or self.manifest()).folders).drop("commit")

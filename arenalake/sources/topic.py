@@ -13,7 +13,7 @@ from arenalake import schemas
 from arenalake.functions.numbers import or_zero
 from arenalake.locations import Location
 from arenalake.operators.joins import lookup
-from arenalake.operators.running import BlockedOrder, with_row_number
+from arenalake.operators.running import BlockedOrder, stored_in_blocks, with_preceding_sum, with_row_number
 
 SEND_ORDER = ("file_name", "position")
 
@@ -72,21 +72,25 @@ class FolderTopic:
     def _starting_points(self, routed: DataFrame) -> DataFrame:
         """The first offset of each file in each partition, and the clock when the file's turn comes.
 
-        The clock ticks one microsecond per record. These windows see counts per file, not records.
+        The clock ticks one microsecond per record.
         """
         stored = self.read()
         ends = stored.groupBy("kafka_partition").agg((F.max("kafka_offset") + 1).alias("next_offset"))
         last_time = stored.agg(F.max("kafka_timestamp")).scalar()
         now = F.unix_micros(F.greatest(F.current_timestamp(), last_time))
-        size = F.sum("count")
-        in_partition = size.over(Window.partitionBy("kafka_partition").orderBy("file_name"))
-        earlier = size.over(Window.orderBy("file_name")) - size.over(Window.partitionBy("file_name"))
-        sizes = routed.groupBy("file_name", "kafka_partition").count()
-        return lookup(sizes, ends, ["kafka_partition"]).select(
+        shares = stored_in_blocks(routed.groupBy("file_name", "kafka_partition").count(), "file_name")
+
+        def sent_before(name: str, *keys: str) -> DataFrame:
+            sizes = shares.groupBy("block", "file_name", *keys).agg(F.sum("count").alias("size"))
+            in_order = BlockedOrder(keys, F.col("block"), ["file_name"])
+            return with_preceding_sum(sizes, name, F.col("size"), in_order).drop("block", "size")
+
+        earlier = sent_before("in_partition", "kafka_partition").join(sent_before("in_all"), "file_name")
+        return lookup(earlier, ends, ["kafka_partition"]).select(
             "file_name",
             "kafka_partition",
-            (or_zero("next_offset") + in_partition - F.col("count")).alias("first_offset"),
-            (now + earlier).alias("clock"),
+            (or_zero("next_offset") + F.col("in_partition")).alias("first_offset"),
+            (now + F.col("in_all")).alias("clock"),
         )
 
 

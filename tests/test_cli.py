@@ -6,18 +6,23 @@ import shlex
 import pytest
 
 from arenalake import cli
-from arenalake.schemas import START
+from arenalake.layers.envelopes import decode_records
+from arenalake.schemas import ENVELOPE_FIELDS, START
+from arenalake.sources.inputs import input_path
 from arenalake.sources.table import read_table
+from arenalake.sources.topic import FolderTopic
 from tests.building import envelope, kill, snapshot
 from tests.comparing import assert_same_rows
 
 
-def test_the_stages_one_by_one(spark, tmp_path, monkeypatch, capsys):
+@pytest.fixture
+def run(spark, tmp_path, monkeypatch):
+    """Run a command line in which @ stands for the test's folder."""
     monkeypatch.setattr(cli, "start_session", lambda name: spark)
+    return lambda command_line: cli.main(shlex.split(command_line.replace("@", f"{tmp_path}/")))
 
-    def run(command_line):
-        cli.main(shlex.split(command_line.replace("@", f"{tmp_path}/")))
 
+def test_the_stages_one_by_one(spark, run, tmp_path, capsys):
     (tmp_path / "landing").mkdir()
     events = [envelope("e1", START), kill("e2", "A", "B", weapon="bow")]
     (tmp_path / "landing" / "2026-08-01.json").write_text(json.dumps(events, indent=2))
@@ -32,6 +37,7 @@ def test_the_stages_one_by_one(spark, tmp_path, monkeypatch, capsys):
     run("check-quality --silver-dir @silver --limits-path @limits.json --alerts-dir @quality")
     run("follow-bronze --bronze-dir @bronze --out-dir @live")
     run("query --name player_weapon_ranking --data-dir @ --out-dir @ranking")
+    run("update-ratings --silver-dir @silver --gold-dir @gold")
     run("verify --lake-dir @")
     run("sql --lake-dir @ --statement 'select weapon from kills join bronze using (event_id)' --out-dir @sql")
     run("show --table-dir @gold/player_stats")
@@ -39,6 +45,8 @@ def test_the_stages_one_by_one(spark, tmp_path, monkeypatch, capsys):
     expected = [("A", 1, 0, 1.0, "bow", "ann", "Gold"), ("B", 0, 1, 0.0, None, None, None)]
     assert_same_rows(read_table(spark, f"{tmp_path}/gold/player_stats"), expected)
     assert_same_rows(read_table(spark, f"{tmp_path}/ranking"), [("A", "bow", 1, 1.0, 1)])
+    ratings = read_table(spark, f"{tmp_path}/gold/elo_ratings")
+    assert_same_rows(ratings.select("rating"), [(1516.0,), (1484.0,)])
     assert read_table(spark, f"{tmp_path}/quality/alerts").count() == 1
     assert read_table(spark, f"{tmp_path}/live/kills").count() == 1
     assert_same_rows(spark.read.parquet(f"{tmp_path}/sql"), [("bow",)])
@@ -46,6 +54,36 @@ def test_the_stages_one_by_one(spark, tmp_path, monkeypatch, capsys):
     assert "favorite_weapon" in capsys.readouterr().out
 
 
+def test_encoded_actions_reach_the_topic_unchanged(spark, run, results, data_dirs, tmp_path):
+    actions, lists = (input_path(data_dirs["odd"], name) for name in ("match_actions", "item_lists"))
+    run(f"encode --actions-path {actions} --item-lists-path {lists} --landing-dir @landing")
+    run("publish --landing-dir @landing --topic @topic --report-dir @report")
+    assert_same_rows(
+        decode_records(FolderTopic(spark, f"{tmp_path}/topic").read()).select(*ENVELOPE_FIELDS),
+        results.table("envelope_encode", "odd").select(ENVELOPE_FIELDS).to_pylist(),
+    )
+
+
+@pytest.mark.parametrize(
+    "command_line",
+    [
+        "gold --silver-dir @typo --gold-dir @out",
+        "update-ratings --silver-dir @typo --gold-dir @out",
+        "merge-backlog --topic @ --silver-dir @out",
+        "merge-snapshots --snapshots-path @none.json --silver-dir @out",
+        "check-quality --silver-dir @typo --limits-path @none.json --alerts-dir @out",
+        "follow-tiers --topic @ --silver-dir @typo --out-dir @out",
+        "repair --quarantine-dir @out",
+        "sql --lake-dir @typo --statement 'select 1' --out-dir @out",
+    ],
+)
+def test_a_missing_source_is_not_taken_for_an_empty_one(run, tmp_path, command_line):
+    (tmp_path / "none.json").write_text("[]")
+    with pytest.raises(FileNotFoundError):
+        run(command_line)
+    assert not (tmp_path / "out").exists()
+
+
 @pytest.mark.parametrize("arguments", ["gold --silver-dir x", "query --name nothing --data-dir x"])
 def test_wrong_arguments_are_refused_before_spark_starts(arguments):
     with pytest.raises(SystemExit):

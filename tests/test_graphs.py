@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from datetime import datetime
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -11,17 +12,19 @@ from pyspark.sql import functions as F
 
 from arenalake.analytics import network
 from arenalake.analytics.duels import duel_graph, head_to_head
+from arenalake.layers.tables import ELO_RATINGS
 from arenalake.models import ratings
 from arenalake.operators.graph.components import component_roots
+from arenalake.schemas import KILL
 from tests.building import frame
 from tests.comparing import assert_same_rows, defined_rows, dicts
 
 KILLS = "attacker_account_id string, victim_account_id string"
 
 
-def duels_in(data_dir):
+def duels_in(data_dir, events="typed_events"):
     """(winner, loser, time) of each kill between two different known accounts."""
-    kills = defined_rows(data_dir, "kill_events")
+    kills = [event for event in defined_rows(data_dir, events) if event["event_type"] == KILL]
     sides = [(k["attacker_account_id"], k["victim_account_id"], k["happened"]) for k in kills]
     return [(a, b, time) for a, b, time in sides if a != b and None not in (a, b)]
 
@@ -91,11 +94,9 @@ def test_cores_equal_peeling(results, data_dirs, query, data):
     assert_same_rows(results.rows(query, data), cores_by_peeling(kills))
 
 
-@pytest.mark.parametrize("query", ["daily_elo_ratings"])
-@pytest.mark.parametrize("data", ["odd", "sf0.01"])
-def test_elo_equals_rating_duel_by_duel(results, data_dirs, query, data):
+def elo_duel_by_duel(duels):
     by_day = defaultdict(list)
-    for winner, loser, time in duels_in(data_dirs[data]):
+    for winner, loser, time in duels:
         if time is not None:
             by_day[time.date()] += [(winner, loser, 1), (loser, winner, 0)]
     rating, expected = defaultdict(lambda: 1500.0), []
@@ -106,7 +107,27 @@ def test_elo_equals_rating_duel_by_duel(results, data_dirs, query, data):
         for account, values in surprises.items():
             rating[account] += 32 * sum(values) / len(values)
             expected.append((account, day, len(values), rating[account]))
-    assert_same_rows(results.rows(query, data), expected)
+    return expected
+
+
+@pytest.mark.parametrize(
+    "query, events", [("daily_elo_ratings", "typed_events"), ("elo_ratings_upsert", "merged_events")]
+)
+@pytest.mark.parametrize("data", ["odd", "sf0.01"])
+def test_elo_equals_rating_duel_by_duel(results, data_dirs, query, events, data):
+    assert_same_rows(results.rows(query, data), elo_duel_by_duel(duels_in(data_dirs[data], events)))
+
+
+def test_a_late_duel_revises_its_own_and_later_dates_only(spark):
+    def kills(duels):
+        return frame(spark, [(a, b, time.isoformat()) for a, b, time in duels], f"{KILLS}, event_time string")
+
+    old = [(*sides, datetime(2026, 7, day)) for day, sides in enumerate(["ab", "ab", "bc", "ca"], start=1)]
+    late = [("d", "a", datetime(2026, 7, 3))]
+    self_kill = [("a", "a", datetime(2026, 7, 1))]
+    stored = frame(spark, elo_duel_by_duel(old), ELO_RATINGS)
+    revised = ratings.revised_elo(stored, kills(old + late + self_kill), kills(late + self_kill))
+    assert_same_rows(revised, [row for row in elo_duel_by_duel(old + late) if row[1].day >= 3])
 
 
 @pytest.mark.parametrize("query", ["skill_strength_fit"])

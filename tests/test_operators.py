@@ -96,6 +96,16 @@ def test_running_figures_carry_over_block_boundaries(spark):
     assert_same_rows(result, expected)
 
 
+def test_names_are_numbered_in_order_across_sampled_blocks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    names = [f"{server}/{number}" for server in ("eu", "eu-2", "서울") for number in range(100)]
+    blocked = running.stored_in_blocks(frame(session, [(name,) for name in names], "name string"), "name")
+    numbered = running.with_row_number(blocked, "number", running.BlockedOrder([], F.col("block"), ["name"]))
+    assert_same_rows(numbered.select("number", "name"), enumerate(sorted(names), start=1))
+    assert blocked.select("block").distinct().count() > 1
+
+
 def test_quantiles_are_exact(spark):
     pick = random.Random(3)
     groups = {

@@ -21,6 +21,7 @@ from tests.building import NOON, bronze_rows, deliver, envelope, frame, record
 from tests.comparing import assert_same_rows, defined_rows, dicts, input_rows
 
 DAY_1, DAY_2 = date(2026, 9, 1), date(2026, 9, 2)
+MESSAGES = "record_key binary, record_value binary, file_name string, position int"
 
 
 @pytest.mark.parametrize("query", ["publish_event_files"])
@@ -70,6 +71,20 @@ def test_publishing_twice_continues_offsets_and_delivery_order(spark, tmp_path):
         assert offsets == list(range(len(offsets)))
 
 
+def test_offsets_follow_send_order_when_many_tasks_number_the_files(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    keys = [b"hot", b"m1", b"hot", None, b"m2", b"hot", b"m3"]
+    messages = [(keys[n % 7], b"%d" % n, f"{n // 5:02d}.json", n % 5 + 1) for n in range(200)]
+    topic = topics.FolderTopic(session, str(tmp_path), 3)
+    topic.send(frame(session, reversed(messages), MESSAGES))
+    delivered, next_offsets = dicts(topic.read().orderBy(*DELIVERY_ORDER)), Counter()
+    assert [int(row["record_value"]) for row in delivered] == list(range(200))
+    for row in delivered:
+        assert row["kafka_offset"] == next_offsets[row["kafka_partition"]]
+        next_offsets[row["kafka_partition"]] += 1
+
+
 def test_kafka_addresses_and_columns(spark):
     topic = topics.open_topic(spark, "kafka://one:9092,two:9092/match-events")
     assert topic.source_options() == {
@@ -83,11 +98,7 @@ def test_kafka_addresses_and_columns(spark):
     received = topics.from_kafka_columns(frame(spark, [(b"k", b"v", "t", 1, 2, NOON)], source))
     assert received.dtypes == frame(spark, [], schemas.RECORD).dtypes
     assert_same_rows(received, [(b"k", b"v", 1, 2, NOON)])
-    messages = frame(
-        spark,
-        [(b"m", b"3", "b", 1), (b"m", b"2", "a", 10), (b"m", b"1", "a", 9)],
-        "record_key binary, record_value binary, file_name string, position int",
-    )
+    messages = frame(spark, [(b"m", b"3", "b", 1), (b"m", b"2", "a", 10), (b"m", b"1", "a", 9)], MESSAGES)
     outgoing = topics.to_kafka_columns(messages.repartition(3))
     assert dicts(outgoing) == [{"key": b"m", "value": value} for value in (b"1", b"2", b"3")]
 
