@@ -38,7 +38,7 @@ def control_totals(spark: SparkSession, lake_dir: str) -> DataFrame:
     all_ids = read_bronze(spark, lake.bronze).select("event_id").union(events.select("event_id"))
     rows = F.count("*")
     expected = [
-        _figures(all_ids.distinct(), events=rows),
+        _figures(all_ids.distinct(), events=rows, event_ids=rows),
         _figures(events, **{name: F.count_if(is_type(kind)) for name, kind in FACT_TABLES.items()}),
         _figures(silver.snapshots.read(), current_profiles=F.count_distinct("account_id")),
         _figures(
@@ -51,6 +51,7 @@ def control_totals(spark: SparkSession, lake_dir: str) -> DataFrame:
     ]
     found = [
         _figures(events, events=rows),
+        _figures(events.select("event_id").distinct(), event_ids=rows),
         *[_figures(table, **{name: rows}) for name, table in facts.items()],
         _figures(history, current_profiles=F.count_if("is_current")),
         _figures(gold.players.read(), player_kills=total("kill_count"), player_deaths=total("death_count")),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from arenalake.functions.numbers import total
 from arenalake.operators.running import BlockedOrder, with_preceding_sum
+from arenalake.scratch import materialize
 
 _PROBABILITY_BLOCKS = 65_536
 
@@ -46,7 +47,7 @@ def _against_mean(
 def area_under_roc(scored: DataFrame, label: str, probability: str) -> DataFrame:
     """The exact chance that a true row is scored above a false one, with ties counting half."""
     trues, falses = F.col("trues"), F.col("falses")
-    per_score = (
+    per_score = materialize(
         scored.where("is_test")
         .groupBy(probability)
         .agg(F.count_if(label).alias("trues"), F.count_if(~F.col(label)).alias("falses"))

@@ -2,6 +2,7 @@
 -- uses: event_dedup silver_kills silver_damages silver_pickups silver_matches current_profile
 WITH figures (figure, total) AS (
     SELECT 'events', count(*) FROM event_dedup
+    UNION ALL SELECT 'event_ids', count(*) FROM event_dedup
     UNION ALL SELECT 'kills', count(*) FROM silver_kills
     UNION ALL SELECT 'damages', count(*) FROM silver_damages
     UNION ALL SELECT 'pickups', count(*) FROM silver_pickups

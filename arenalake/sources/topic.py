@@ -6,14 +6,14 @@ Both hand out records with the columns of `schemas.RECORD`. Both take messages w
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from arenalake import schemas
 from arenalake.functions.numbers import or_zero
 from arenalake.locations import Location
 from arenalake.operators.joins import lookup
-from arenalake.operators.running import BlockedOrder, stored_in_blocks, with_preceding_sum, with_row_number
+from arenalake.operators.running import BlockedOrder, stored_in_blocks, with_row_number
 
 SEND_ORDER = ("file_name", "position")
 
@@ -72,28 +72,41 @@ class FolderTopic:
     def _starting_points(self, routed: DataFrame) -> DataFrame:
         """The first offset of each file in each partition, and the clock when the file's turn comes.
 
-        The clock ticks one microsecond per record.
+        The clock ticks one microsecond per record. Files are counted up within blocks of neighbouring
+        names, and only the totals of those blocks meet in one task.
         """
         stored = self.read()
         ends = stored.groupBy("kafka_partition").agg((F.max("kafka_offset") + 1).alias("next_offset"))
         last_time = stored.agg(F.max("kafka_timestamp")).scalar()
         now = F.unix_micros(F.greatest(F.current_timestamp(), last_time))
         shares = stored_in_blocks(routed.groupBy("file_name", "kafka_partition").count(), "file_name")
-
-        def sent_before(name: str, *keys: str) -> DataFrame:
-            sizes = shares.groupBy("block", "file_name", *keys).agg(F.sum("count").alias("size"))
-            in_order = BlockedOrder(keys, F.col("block"), ["file_name"])
-            return with_preceding_sum(sizes, name, F.col("size"), in_order).drop("block", "size")
-
-        earlier = sent_before("in_partition", "kafka_partition").join(sent_before("in_all"), "file_name")
-        return lookup(earlier, ends, ["kafka_partition"]).select(
+        blocks = shares.groupBy("block", "kafka_partition").agg(F.sum("count").alias("count"))
+        block_starts = lookup(_with_sent_before(blocks, "block"), ends, ["kafka_partition"]).select(
+            "block",
+            "kafka_partition",
+            (or_zero("next_offset") + F.col("to_partition")).alias("block_offset"),
+            (now + F.col("to_topic")).alias("block_clock"),
+        )
+        in_blocks = _with_sent_before(shares.repartition("block"), "file_name", "block")
+        return in_blocks.join(block_starts, ["block", "kafka_partition"]).select(
             "file_name",
             "kafka_partition",
-            (or_zero("next_offset") + F.col("in_partition")).alias("first_offset"),
-            (now + F.col("in_all")).alias("clock"),
+            (F.col("block_offset") + F.col("to_partition")).alias("first_offset"),
+            (F.col("block_clock") + F.col("to_topic")).alias("clock"),
         )
 
 
+def _with_sent_before(counts: DataFrame, unit: str, *within: str) -> DataFrame:
+    """Add to a `count` per unit and partition what earlier units sent `to_partition` and `to_topic`."""
+
+    def by_earlier_units(*keys: str) -> Column:
+        so_far = F.sum("count").over(Window.partitionBy(*keys).orderBy(unit))
+        return so_far - F.sum("count").over(Window.partitionBy(*keys, unit))
+
+    to_partition = by_earlier_units(*within, "kafka_partition")
+    return counts.withColumns({"to_topic": by_earlier_units(*within), "to_partition": to_partition})
+
+
 @dataclass(frozen=True)
 class KafkaTopic:
     """A topic on a Kafka cluster. Needs the `spark-sql-kafka-0-10` package on the class path."""

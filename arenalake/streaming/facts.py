@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from arenalake import schemas
 from arenalake.layers import silver
-from arenalake.schemas import FACT_TABLES, GAMEPLAY_TYPES
+from arenalake.schemas import FACT_TABLES
 from arenalake.session import concurrently
 from arenalake.sources.table import KeyedTable, Progress
 from arenalake.streaming.dedup import survivors, with_verdicts
@@ -26,7 +26,7 @@ class LiveFacts(StreamJob):
         super().__init__(folder, *self.tables.values())
 
     def changes(self, bronze: DataFrame) -> DataFrame:
-        deliveries = silver.blank_other_types(bronze.drop("ingestion_date"), GAMEPLAY_TYPES)
+        deliveries = silver.blank_other_types(bronze.drop("ingestion_date"), list(FACT_TABLES.values()))
         return with_verdicts(deliveries)
 
     def apply(self, batch: DataFrame, progress: Progress) -> None:

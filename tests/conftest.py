@@ -22,6 +22,8 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "4",
         # A half-hour zone with daylight saving, to prove that no result depends on the session's.
         "spark.sql.session.timeZone": "America/St_Johns",
+        # Any join that the optimizer reduces to a cross join fails its test.
+        "spark.sql.crossJoin.enabled": "false",
         "spark.log.level": "ERROR",
     }
     session = start_session("arenalake tests", settings)

@@ -119,7 +119,11 @@ def test_verifying_a_lake_names_the_layer_that_fell_behind(spark, inputs, lake):
 
     later = bronze(spark, [kill("e2", "A", None)])
     later.write.mode("append").partitionBy("ingestion_date").parquet(lake.bronze)
-    with pytest.raises(LakeMismatchError, match=": events is 1, not 2$"):
+    with pytest.raises(LakeMismatchError, match=": event_ids is 1, not 2; events is 1, not 2$"):
+        verify_lake(spark, lake.root)
+    events = SilverTables(spark, lake.silver).events
+    events.append(events.read())
+    with pytest.raises(LakeMismatchError, match=": event_ids is 1, not 2; kills is"):
         verify_lake(spark, lake.root)
     refresh_silver(spark, lake.bronze, lake.silver)
     with pytest.raises(LakeMismatchError, match=": player_kills is 1, not 2$"):
