@@ -17,20 +17,25 @@ from arenalake.operators.unions import union_all
 from arenalake.scratch import materialize_measuring
 from arenalake.session import fallback_settings
 
-# Spark chooses the names of the files it writes, so `land_files` puts each name on a folder.
-_LANDED_NAME = r"^landed=([^/]*)\.d/part-[^/]*\.txt$"
+# Spark chooses the names of the files it writes, so `land_files` puts each name on folders. It is cut
+# into pieces that stay within the usual limit of 255 bytes even after Spark has escaped them again.
+_LANDED_PATH = r"^(landed\d+=[^/]*\.d/)+part-[^/]*\.txt$"
+_LANDED_PIECE = r"=([^/]*)\.d/"
+_PIECE_LENGTH = 140
 _FILE_PATTERN = "{*.json,*.jsonl,part-*.txt}"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def land_files(files: DataFrame, folder: str) -> None:
-    """Write each row of (`file_name`, `body`) as one file of a new landing folder.
-
-    Any name will do that, once escaped, is not too long for the file system.
-    """
-    writers = files.sparkSession.sparkContext.defaultParallelism
-    named = files.select(F.concat(F.url_encode("file_name"), F.lit(".d")).alias("landed"), "body")
-    named.repartition(writers, "landed").write.partitionBy("landed").text(folder)
+    """Write each row of (`file_name`, `body`) as one file of a new landing folder."""
+    name = F.url_encode("file_name")
+    longest = files.agg(F.max(F.length(name))).first()[0] or 1
+    pieces = {
+        f"landed{number}": F.concat(F.substring(name, start + 1, _PIECE_LENGTH), F.lit(".d"))
+        for number, start in enumerate(range(0, longest, _PIECE_LENGTH))
+    }
+    spread = files.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_name")
+    spread.withColumns(pieces).select(*pieces, "body").write.partitionBy(*pieces).text(folder)
 
 
 def _percent_decoded(text: Column) -> Column:
@@ -107,5 +112,6 @@ class LandingFolder:
     def _name(self, uri: Column) -> Column:
         path = _percent_decoded(F.regexp_replace(uri, "^[^/:]+:(//[^/]*)?", ""))
         relative = F.substr(path, F.lit(len(self._root) + 2))
-        landed = F.url_decode(_percent_decoded(F.regexp_extract(relative, _LANDED_NAME, 1)))
-        return F.when(relative.rlike(_LANDED_NAME), landed).otherwise(relative).alias("file_name")
+        pieces = F.regexp_extract_all(relative, F.lit(_LANDED_PIECE))
+        landed = F.url_decode(_percent_decoded(F.array_join(pieces, "")))
+        return F.when(relative.rlike(_LANDED_PATH), landed).otherwise(relative).alias("file_name")

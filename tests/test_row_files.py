@@ -6,7 +6,7 @@ import pytest
 
 from arenalake import schemas
 from arenalake.jobs.export import Export
-from arenalake.sources.day_files import LandingFolder, file_envelopes
+from arenalake.sources.day_files import LandingFolder, file_envelopes, land_files
 from arenalake.sources.row_files import read_snapshots
 from tests.building import bronze, deliver, frame, kill
 from tests.comparing import assert_same_rows
@@ -45,3 +45,10 @@ def test_day_files_may_hold_one_envelope_per_line(spark, tmp_path):
         file_envelopes(LandingFolder(spark, str(tmp_path)).parsed()),
         [("whole.jsonl", position, *event.values()) for position, event in enumerate(events, start=1)],
     )
+
+
+def test_landed_files_keep_names_that_are_long_once_escaped(spark, tmp_path):
+    names = [f"{'서울' * 40}/2026-08-01.json", "x" * 140, "x" * 141, "landed1=.d/a.json", ""]
+    folder = str(tmp_path / "landing")
+    land_files(frame(spark, [(name, "[]") for name in names], "file_name string, body string"), folder)
+    assert_same_rows(LandingFolder(spark, folder).parsed(), [(name, []) for name in names])
