@@ -29,7 +29,10 @@ def daily_player_sketches(events: DataFrame) -> DataFrame:
 
 
 def player_estimates(sketches: DataFrame) -> DataFrame:
-    """Distinct active players per day, per week from Monday and overall, from daily sketches."""
+    """Distinct active players per day, per week from Monday and overall, from daily sketches.
+
+    A day may have several sketches. An account that is in more than one of them counts once.
+    """
     day = F.col("activity_date")
     starts = {"day": day, "week": week_start(day), "all": F.lit(None).cast("date")}
     periods = [
@@ -37,10 +40,10 @@ def player_estimates(sketches: DataFrame) -> DataFrame:
         for grain, start in starts.items()
     ]
     return (
-        sketches.select(F.inline(F.array(*periods)), "sketch")
+        sketches.select(F.inline(F.array(*periods)), day, "sketch")
         .groupBy("grain", "period_start")
         .agg(
-            F.count("*").alias("active_days"),
+            F.count_distinct(day).alias("active_days"),
             F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("player_estimate"),
         )
     )

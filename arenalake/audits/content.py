@@ -1,6 +1,6 @@
 """What events contain: their types, their payload fields and the account ids they lack."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arenalake.functions import json_text
@@ -9,6 +9,7 @@ from arenalake.functions.numbers import or_zero
 from arenalake.layers.silver import is_type
 from arenalake.operators.joins import lookup
 from arenalake.operators.ranking import first_per_key
+from arenalake.operators.running import BlockedOrder, stored_in_blocks, with_row_number
 from arenalake.schemas import DELIVERY_ORDER, KILL, PAYLOAD_FIELDS, PICKUP
 from arenalake.scratch import materialize
 
@@ -20,23 +21,25 @@ def event_type_frequency(bronze: DataFrame) -> DataFrame:
 
     Counting needs no payloads. Only the rows delivered at a type's first instant compete as samples.
     """
-    types = materialize(
-        bronze.groupBy("event_type").agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("match_id").alias("match_count"),
-            F.min("kafka_timestamp").alias("kafka_timestamp"),
-        )
+    types = bronze.groupBy("event_type").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("match_id").alias("match_count"),
+        F.min("kafka_timestamp").alias("kafka_timestamp"),
     )
+    # A broken sender can make as many types as there are rows, so they are ranked in blocks.
+    precedence = F.struct(-F.col("row_count"), F.isnull("event_type"), "event_type")
+    types = stored_in_blocks(types.withColumn("precedence", precedence), "precedence")
+    ranks = with_row_number(types, "rank", BlockedOrder([], F.col("block"), ["precedence"]))
+
     rows = bronze.withColumn("payload", F.substring("payload", 1, SAMPLE_CHARACTERS))
     earliest = lookup(rows, types, ["event_type", "kafka_timestamp"], "inner")
-    # These windows see one row per event type.
-    by_frequency = Window.orderBy(F.desc("row_count"), F.asc_nulls_last("event_type"))
-    return first_per_key(earliest, ["event_type"], DELIVERY_ORDER).select(
+    samples = first_per_key(earliest, ["event_type"], DELIVERY_ORDER)
+    return lookup(samples, ranks.select("event_type", "rank"), ["event_type"]).select(
         "event_type",
         "row_count",
-        (F.col("row_count") / F.sum("row_count").over(Window.partitionBy())).alias("row_share"),
+        (F.col("row_count") / types.agg(F.sum("row_count")).scalar()).alias("row_share"),
         "match_count",
-        F.row_number().over(by_frequency).alias("frequency_rank"),
+        F.col("rank").cast("int").alias("frequency_rank"),
         F.col("event_id").alias("sample_event_id"),
         F.col("payload").alias("sample_payload"),
     )

@@ -25,6 +25,7 @@ def _option_settings(parameter: inspect.Parameter) -> dict[str, Any]:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with a subcommand for each entry of `COMMANDS`."""
     parser = argparse.ArgumentParser(
         prog="arenalake", epilog="A topic is kafka://host:port/name, or a folder that stands in."
     )
@@ -41,6 +42,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command in a session of its own. Wrong arguments are refused before Spark starts."""
     arguments = vars(build_parser().parse_args(argv))
     command = arguments.pop("command")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

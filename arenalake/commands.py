@@ -2,12 +2,14 @@
 
 import json
 from dataclasses import asdict
+from datetime import date
 from typing import Literal
 
 from pyspark.sql import SparkSession
 
 from arenalake import schemas
 from arenalake.jobs import inspection, merge
+from arenalake.jobs.activity import update_activity
 from arenalake.jobs.alerts import check_quality
 from arenalake.jobs.compaction import compact_bronze
 from arenalake.jobs.encode import land_actions
@@ -90,15 +92,31 @@ def follow_bronze(
 
 
 def inject(
-    spark: SparkSession, fault: Literal[*FAULTS], bronze_dir: str, out_dir: str, seed: int = 0
+    spark: SparkSession,
+    fault: Literal[*FAULTS],
+    bronze_dir: str,
+    out_dir: str,
+    seed: int = 0,
+    first_day: date | None = None,
+    last_day: date | None = None,
 ) -> None:
-    """Write a copy of Bronze with a deliberate fault, to test the jobs downstream."""
-    write_faulty_log(read_bronze(spark, bronze_dir), fault, out_dir, seed)
+    """Write Bronze, or some of its ingestion days, with a deliberate fault, to test the jobs downstream."""
+    write_faulty_log(read_bronze(spark, bronze_dir, first_day, last_day), fault, out_dir, seed)
+
 
+def sample(
+    spark: SparkSession,
+    bronze_dir: str,
+    out_dir: str,
+    seed: int = 0,
+    first_day: date | None = None,
+    last_day: date | None = None,
+) -> None:
+    """Write all events of a tenth of the matches of each mode.
 
-def sample(spark: SparkSession, bronze_dir: str, out_dir: str, seed: int = 0) -> None:
-    """Write all events of a tenth of the matches of each mode."""
-    write_match_sample(read_bronze(spark, bronze_dir), out_dir, seed)
+    With a range of ingestion days, only the events stored on those days are drawn from and written.
+    """
+    write_match_sample(read_bronze(spark, bronze_dir, first_day, last_day), out_dir, seed)
 
 
 def scan_logs(spark: SparkSession, logs_dir: str, out_dir: str) -> None:
@@ -151,6 +169,7 @@ COMMANDS = {
     "merge-snapshots": merge.merge_snapshots,
     "update-gold": update_gold,
     "update-ratings": update_ratings,
+    "update-activity": update_activity,
     "compact": compact_bronze,
     "export": export_log,
     "replay-export": replay_export,

@@ -21,7 +21,7 @@ def _parse(text: Column, data_type: str) -> Column:
     one-element array and cannot tell `{}` from garbage. As an array element it does none of this.
     """
     framed = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{data_type}>", _STRICT)
-    return _let(framed, lambda values: F.when(F.size(values) == 2, values[0]))
+    return _let(framed, lambda values: F.when((F.size(values) == 2) & F.get(values, 1).isNull(), values[0]))
 
 
 def parse_object(text: Column, schema: str) -> Column:

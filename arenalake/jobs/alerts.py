@@ -21,6 +21,7 @@ ALERT = (
 
 
 def alert_table(spark: SparkSession, alerts_dir: str) -> Table:
+    """The table with one row per Silver run and rule that it broke."""
     return Table(spark, f"{alerts_dir}/alerts", ALERT)
 
 

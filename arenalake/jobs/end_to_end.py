@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
+from arenalake.jobs.alerts import check_quality
 from arenalake.jobs.gold import refresh_gold
 from arenalake.jobs.ingest import ingest_topic
 from arenalake.jobs.publish import publish_files
@@ -22,11 +23,13 @@ def run_all_stages(
     snapshots_path: str,
     lake_dir: str,
     topic: Topic | None = None,
+    limits_path: str | None = None,
 ) -> list[str]:
     """Publish, ingest, and refresh Silver and Gold; return the names of the stages that ran.
 
     Each stage reads what the one before stored and leaves a numbered marker when it has succeeded.
-    After a stop the next call resumes at the failed stage; after a full run it starts anew.
+    After a stop the next call resumes at the failed stage; after a full run it starts anew. With
+    `limits_path` the finished run is held to those quality limits, and breaches are recorded as alerts.
     """
     lake = LakeLayout(lake_dir)
     topic = topic or FolderTopic(spark, lake.topic)
@@ -42,4 +45,6 @@ def run_all_stages(
         log.info("starting stage %s", name)
         stages[name]()
         Location(spark, f"{lake.finished_stages}/{number:08d}.{name}").publish_text("")
+    if limits_path is not None:
+        check_quality(spark, lake.silver, limits_path, lake.quality)
     return remaining

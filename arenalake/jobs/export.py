@@ -29,6 +29,7 @@ class Export:
 
     def replace(self, bronze: DataFrame, snapshots: DataFrame) -> None:
         # Rebalancing gathers small days into single files and splits large ones over many tasks.
+        """Write both tables anew. Readers see each one's earlier rows until its write is complete."""
         envelopes = with_export_day(bronze).hint("rebalance", "export_day")
         concurrently(
             self.spark,

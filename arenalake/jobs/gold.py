@@ -37,11 +37,13 @@ def update_gold(spark: SparkSession, silver_dir: str, gold_dir: str) -> None:
 
 
 def rebuild_players(silver: SilverTables, gold: GoldTables) -> int:
+    """Replace the tallies and the player statistics, and return the number of players."""
     PlayerTallies(silver, gold).rebuild()
     return PlayerStats(silver, gold).rebuild()
 
 
 def update_players(silver: SilverTables, gold: GoldTables) -> None:
+    """Tally the new kills, then rewrite the statistics of the accounts that have changed."""
     PlayerTallies(silver, gold).catch_up()
     PlayerStats(silver, gold).catch_up()
 

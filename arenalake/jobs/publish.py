@@ -18,6 +18,8 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class PublishReport:
+    """The totals of one publisher run."""
+
     accepted_files: int
     rejected_files: int
     sent_records: int

@@ -58,6 +58,7 @@ def rebuild_events(tables: SilverTables, bronze: DataFrame) -> None:
 
 
 def rebuild_profiles(tables: SilverTables, snapshots: DataFrame) -> None:
+    """Replace the settled snapshots, and the history that follows from them."""
     tables.snapshots.replace(profiles.settle_snapshots(snapshots))
     ProfileHistory(tables).rebuild()
 

@@ -95,23 +95,28 @@ def facts(events: DataFrame, event_type: str) -> DataFrame:
 
 
 def kills(events: DataFrame) -> DataFrame:
+    """Who killed whom, with what and from how far."""
     return facts(events, KILL)
 
 
 def damages(events: DataFrame) -> DataFrame:
+    """Who hit whom, and how hard."""
     return facts(events, DAMAGE)
 
 
 def pickups(events: DataFrame) -> DataFrame:
+    """Who picked up which item."""
     return facts(events, PICKUP)
 
 
 def match_starts(events: DataFrame, *keep: Column) -> DataFrame:
+    """The time and settings of every start, and any further columns to keep."""
     time = F.col("event_time").alias("match_start_time")
     return events.where(is_type(START)).select("match_id", time, *PAYLOAD_FIELDS[START], *keep)
 
 
 def match_ends(events: DataFrame, *keep: Column) -> DataFrame:
+    """The time and outcome of every end, and any further columns to keep."""
     time = F.col("event_time").alias("match_end_time")
     return events.where(is_type(END)).select("match_id", time, *PAYLOAD_FIELDS[END], *keep)
 
@@ -158,4 +163,5 @@ def with_roles(events: DataFrame, *keep: Column | str) -> DataFrame:
 
 
 def is_role(role: str) -> Column:
+    """Whether a row of `with_roles` has the role."""
     return F.col("role") == role

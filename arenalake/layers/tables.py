@@ -34,6 +34,8 @@ MATCH_SUMMARY = (
 )
 ITEM_CATEGORY_STATS = "category string, pickup_count bigint"
 ELO_RATINGS = "account_id string, rating_date date, duel_count bigint, rating double"
+PLAYER_SKETCHES = "activity_date date, sketch binary"
+ACTIVE_PLAYERS = "grain string, period_start date, active_days bigint, player_estimate bigint"
 
 # The partition of the `events` table in which each known type is stored.
 FAMILIES = {
@@ -65,6 +67,7 @@ class LakeLayout:
         self.bronze_progress = f"{root}/bronze_progress"
         self.silver = f"{root}/silver"
         self.gold = f"{root}/gold"
+        self.quality = f"{root}/quality"
         self.finished_stages = f"{root}/finished_stages"
 
 
@@ -89,7 +92,7 @@ class SilverTables:
 
 
 class GoldTables:
-    """The three Gold summaries, the tallies that keep `player_stats` updatable, and the ratings."""
+    """The Gold summaries and ratings, and the tallies and sketches that keep them updatable."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.tallies = Table(spark, f"{folder}/player_tallies", TALLIES)
@@ -97,3 +100,5 @@ class GoldTables:
         self.matches = KeyedTable(spark, f"{folder}/match_summary", MATCH_SUMMARY, ["match_id"])
         self.items = KeyedTable(spark, f"{folder}/item_category_stats", ITEM_CATEGORY_STATS, ["category"])
         self.ratings = KeyedTable(spark, f"{folder}/elo_ratings", ELO_RATINGS, ["account_id", "rating_date"])
+        self.sketches = Table(spark, f"{folder}/player_sketches", PLAYER_SKETCHES)
+        self.activity = Table(spark, f"{folder}/active_players", ACTIVE_PLAYERS)

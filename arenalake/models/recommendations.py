@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arenalake.analytics.weapons import weapon_counts
+from arenalake.functions.numbers import or_zero
 from arenalake.functions.times import parse_micros, utc_date
 from arenalake.layers.gold import weapon_preference
 from arenalake.operators.joins import lookup
@@ -23,11 +24,13 @@ def recommend_weapons(kills: DataFrame, cutoff: Column, count: int = 3) -> DataF
     is_past = utc_date(parse_micros("event_time")) < cutoff
     is_favorite = F.col("weapon") == F.col("favorite")
     used, everyone = materialize_measuring(
-        _weapons_used(kills.where(is_past & F.col("weapon").isNotNull())), players=F.count_if(is_favorite)
+        _weapons_used(kills.where(is_past & F.col("weapon").isNotNull())),
+        players=F.count_if(is_favorite),
+        most_used=or_zero(F.max("used_count")),
     )
     players = used.where(is_favorite).drop("weapon")
     candidates = (
-        _shortlists(players, used, everyone["players"], count)
+        _shortlists(players, used, everyone["players"], everyone["most_used"], count)
         .join(used, ["account_id", "weapon"], "left_anti")
         .groupBy("account_id", "favorite", "weapon")
         .agg(F.max("votes").alias("votes"))
@@ -49,11 +52,14 @@ def _weapons_used(kills: DataFrame) -> DataFrame:
     )
 
 
-def _shortlists(players: DataFrame, used: DataFrame, player_count: int, count: int) -> DataFrame:
+def _shortlists(
+    players: DataFrame, used: DataFrame, player_count: int, most_used: int, count: int
+) -> DataFrame:
     """The weapons worth considering for each player, with their `votes`.
 
     Someone who uses n weapons finds the best `count` new ones among the first n + `count` of the
-    peers' list or of the general list, so players are never crossed with all weapons.
+    peers' list or of the general list, so players are never crossed with all weapons, and no list
+    is sorted beyond what the player with the `most_used` weapons needs.
     """
     prior_votes = PRIOR_PLAYERS * F.count("*") / max(player_count, 1)
     general = used.groupBy("weapon").agg(prior_votes.alias("votes"))
@@ -63,8 +69,7 @@ def _shortlists(players: DataFrame, used: DataFrame, player_count: int, count: i
     slots = players.withColumn("slot", F.explode(F.sequence(F.lit(1), F.col("used_count") + count)))
 
     def top_of(weapons: DataFrame, *keys: str) -> DataFrame:
-        # One list is no longer than the game's arsenal.
-        slot = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("votes"), "weapon"))
-        return lookup(slots, weapons.withColumn("slot", slot), [*keys, "slot"], "inner")
+        listed = top_per_key(weapons, keys, [F.desc("votes"), "weapon"], most_used + count, "slot")
+        return lookup(slots, listed, [*keys, "slot"], "inner")
 
     return top_of(among_peers, "favorite").unionByName(top_of(general))

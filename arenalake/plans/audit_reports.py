@@ -21,108 +21,183 @@ def _stages(inputs: Inputs) -> dict[str, DataFrame]:
 
 
 def event_union(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All envelopes of day files, topic and Bronze with their stage, to trace where an event is."""
+    """All envelopes of day files, topic and Bronze with their stage, to trace where an event is.
+
+    Repeats are kept. Invalid day files add nothing.
+    """
     return deliveries.envelopes_of_all_stages(_stages(open_inputs(spark, data_dir)))
 
 
 def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many events lie in each combination of day files, topic and Bronze."""
+    """How many events lie in each combination of day files, topic and Bronze.
+
+    Shows what is still on its way and what was sent twice. An event is in conflict if its copies differ
+    in anything but the id.
+    """
     return deliveries.reconcile_stages(_stages(open_inputs(spark, data_dir)))
 
 
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events delivered more than once, how far apart, and whether the copies disagree."""
+    """The events delivered more than once, how far apart, and whether the copies disagree.
+
+    One version means plain retries. More mean that a sender reused an id for other content, which
+    deduplication discards.
+    """
     return deliveries.duplicate_deliveries(open_inputs(spark, data_dir).bronze())
 
 
 def reissued_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events that repeat an earlier one under a new id, which deduplication cannot catch."""
+    """The events that repeat an earlier one under a new id, which deduplication cannot catch.
+
+    Such events are counted twice downstream, and a reissued start or end doubles the rows of its match.
+    """
     return deliveries.reissued_events(open_inputs(spark, data_dir).bronze())
 
 
 def hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each hour's records against the same hour of the week before, to spot outages and floods."""
+    """Each hour's records against the same hour of the week before, to spot outages and floods.
+
+    The usual count is the median of the seven days before. An hour without any record still gets a row.
+    """
     return traffic.hourly_volume(open_inputs(spark, data_dir).bronze())
 
 
 def watermark_losses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many deliveries a stream would drop with each of several watermark delays."""
+    """How many deliveries a stream would drop with each of several watermark delays.
+
+    Run it before giving a stream a watermark: a single clock that runs ahead can make it drop far more
+    than what is really late.
+    """
     return traffic.watermark_losses(open_inputs(spark, data_dir).bronze())
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which past days the rows of each ingestion day reopen."""
+    """Which past days the rows of each ingestion day reopen.
+
+    Tells how far back daily reports must be redone. Rows with an unreadable time form a group without
+    an event date.
+    """
     return deliveries.late_arrivals(open_inputs(spark, data_dir).bronze())
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ranges of topic offsets that never reached Bronze."""
+    """The ranges of topic offsets that never reached Bronze.
+
+    Each gap comes with the broker times of the records on both sides, to find the outage behind it.
+    Nothing counts as missing beyond a partition's first and last offsets.
+    """
     return deliveries.offset_gaps(open_inputs(spark, data_dir).bronze())
 
 
 def topic_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far Bronze is behind the topic in each partition."""
+    """How far Bronze is behind the topic in each partition.
+
+    Tells how many records and bytes are waiting, since when, and whether offsets between Bronze and the
+    backlog are gone.
+    """
     inputs = open_inputs(spark, data_dir)
     return deliveries.topic_lag(inputs.topic().read(), inputs.bronze())
 
 
 def key_affinity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each match kept to one topic partition, and how far out of order it arrived."""
+    """Whether each match kept to one topic partition, and how far out of order it arrived.
+
+    An event is out of order if one that happened later lies before it in the same match and partition.
+    """
     return deliveries.key_affinity(open_inputs(spark, data_dir).bronze())
 
 
 def quality_metrics_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The duplicate and loss figures as they stood at the end of each ingestion day."""
+    """The duplicate and loss figures as they stood at the end of each ingestion day.
+
+    Gives a quality history for days on which none was recorded. The figures are cumulative, and open
+    matches fall again when late ends arrive.
+    """
     bronze = open_inputs(spark, data_dir).bronze()
     events = silver.deduplicate(silver.blank_other_types(bronze, LIFECYCLE_TYPES))
     return quality.daily_metrics(bronze, events)
 
 
 def event_type_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The event types of the raw log by frequency, with the first example of each."""
+    """The event types of the raw log by frequency, with the first example of each.
+
+    Repeated deliveries count, and misspelt or missing types have rows of their own, which is how they
+    are found.
+    """
     return content.event_type_frequency(open_inputs(spark, data_dir).bronze())
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payload fields and JSON kinds that events really carry, held against the declared ones."""
+    """The payload fields and JSON kinds that events really carry, held against the declared ones.
+
+    Undeclared fields are ignored by Silver and mistyped ones may turn null, so this is where a changed
+    sender shows, with the day on which it began.
+    """
     return content.payload_schema_drift(silver.deduplicate(open_inputs(spark, data_dir).bronze()))
 
 
 def recover_account_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing account ids, recovered from the nicknames that the same match shows elsewhere."""
+    """Missing account ids, recovered from the nicknames that the same match shows elsewhere.
+
+    One row per anonymous attacker, victim or picker. The id is filled in only if exactly one account
+    used that nickname in the match.
+    """
     return content.recover_account_ids(open_inputs(spark, data_dir).events(KILL, PICKUP))
 
 
 def snapshot_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The repeated, conflicting and unusable profile snapshots of each date."""
+    """The repeated, conflicting and unusable profile snapshots of each date.
+
+    The profile history keeps one snapshot per account and date without complaint; this counts what it
+    left out.
+    """
     return snapshots.snapshot_faults(open_inputs(spark, data_dir).table("profile_snapshots"))
 
 
 def match_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each match's number of events of every type, and whether it holds a kill."""
+    """Each match's number of events of every type, and whether it holds a kill.
+
+    Matches without a start are included, and unknown types are counted together.
+    """
     return matches.match_event_counts(open_inputs(spark, data_dir).all_events())
 
 
 def incomplete_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The matches suspected of log loss, with how far their logs got."""
+    """The matches suspected of log loss, with how far their logs got.
+
+    These are the rows of the match table without an end. Their event count and last event time tell a
+    log that broke off from one that lacks only its end.
+    """
     inputs = open_inputs(spark, data_dir)
     events = inputs.reusable(inputs.all_events(*LIFECYCLE_TYPES), MATCH_COLUMNS)
     return matches.incomplete_matches(events)
 
 
 def match_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orphans, doubled starts and ends, reversed times, wrong durations and stray events."""
+    """Orphans, doubled starts and ends, reversed times, wrong durations and stray events.
+
+    The match table only knows whether an end exists. This gives a row for each other fault of a match,
+    and none for a sound one.
+    """
     return matches.integrity_issues(open_inputs(spark, data_dir).all_events(END))
 
 
 def match_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every match, and whether it is in the written sample of a tenth of each mode's matches."""
+    """Every match, and whether it is in the written sample of a tenth of each mode's matches.
+
+    Whole matches are drawn, so joins and totals within a match hold in the sample. The same seed draws
+    the same matches.
+    """
     bronze = open_inputs(spark, data_dir).bronze()
     return write_match_sample(bronze, scratch_path(spark, "sample"), SEED)
 
 
 def sampled_match_assets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The matches listed by the game service, their log addresses and which logs are missing."""
+    """The matches listed by the game service, their log addresses and which logs are missing.
+
+    A match's log is the first asset of its stored answer. The entries with an address that is not
+    downloaded yet are the work list of a downloader.
+    """
     table = open_inputs(spark, data_dir).table
     return match_logs.sampled_assets(
         table("sample_responses"), table("match_responses"), table("match_logs")

@@ -44,6 +44,7 @@ def all_queries() -> dict[str, Query]:
 
 
 def has_sql(name: str) -> bool:
+    """Whether a SQL file defines the query's result."""
     return (_SQL_FOLDER / f"{name}.sql").is_file()
 
 

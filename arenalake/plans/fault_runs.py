@@ -16,26 +16,38 @@ def _written_log(spark: SparkSession, data_dir: str, fault: str) -> DataFrame:
 
 
 def inject_null_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log written with the account ids of 3% of its in-play events blanked."""
+    """The log written with the account ids of 3% of its in-play events blanked.
+
+    Tests that jobs cope with anonymous events. Nicknames and all other fields keep their values.
+    """
     log = _written_log(spark, data_dir, "null-ids")
     return log.select(*RECORD_ID, "event_id", "event_type", "is_picked", "payload")
 
 
 def inject_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each row occurs in the log written with 1% of each day's in-play events doubled."""
+    """How often each row occurs in the log written with 1% of each day's in-play events doubled.
+
+    The copies stand for a sender's retries. Silver must come out the same with and without them.
+    """
     log = _written_log(spark, data_dir, "duplicates")
     per_row = log.groupBy(*RECORD_ID, "ingestion_date", "event_id", "event_type")
     return per_row.agg(F.count("*").alias("copy_count"))
 
 
 def inject_lost_ends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row, and whether it is missing from the log written without 5% of the match ends."""
+    """Every row, and whether it is missing from the log written without 5% of the match ends.
+
+    Tests loss detection. A match that is picked loses all its ends, repeated ones included.
+    """
     _written_log(spark, data_dir, "lost-ends")
     marked = faults.mark_lost_ends(Inputs(spark, data_dir).bronze(), SEED)
     return marked.select(*RECORD_ID, "match_id", "event_type", "is_dropped")
 
 
 def inject_disorder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The position of every row in the log written with each day shuffled."""
+    """The position of every row in the log written with each day shuffled.
+
+    Tests that no job depends on the order in which rows are stored.
+    """
     log = with_stored_position(_written_log(spark, data_dir, "disorder"), "new_position")
     return log.select(*RECORD_ID, "ingestion_date", "event_id", "new_position")

@@ -16,155 +16,259 @@ def _kills_and(other_type: str, inputs: Inputs, columns: list[str]) -> tuple[Dat
 
 
 def weapon_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Use, reach and pickups of every weapon."""
+    """Use, reach and pickups of every weapon.
+
+    The table that weapons are balanced by: share of kills, distinct users, and the mean, exact median
+    and exact 95th percentile of the distance.
+    """
     columns = ["weapon", "distance", "item_id"]
     return weapons.weapon_stats(*_kills_and(PICKUP, open_inputs(spark, data_dir), columns))
 
 
 def kill_distance_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The kills made from implausibly far for their weapon."""
+    """The kills made from implausibly far for their weapon.
+
+    A sign of cheating or bad data. The median and the median deviation are used because the outliers
+    themselves would distort a mean.
+    """
     return weapons.distance_outliers(open_inputs(spark, data_dir).kills())
 
 
 def weekly_weapon_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each weapon's share of the kills moved from week to week."""
+    """How each weapon's share of the kills moved from week to week.
+
+    `shift_z` gives the move in standard errors, to tell the effect of a patch from chance.
+    """
     return weapons.weapon_shifts(open_inputs(spark, data_dir).kills())
 
 
 def player_weapon_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each player's weapons ranked by kills."""
+    """Each player's weapons ranked by kills.
+
+    Ties go by weapon name, with the unknown weapon last, so rank 1 is the favourite weapon of
+    `player_stats`.
+    """
     return weapons.player_weapon_ranking(open_inputs(spark, data_dir).kills())
 
 
 def loot_to_kill_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often, and how soon, picking up each weapon leads to a kill with it."""
+    """How often, and how soon, picking up each weapon leads to a kill with it.
+
+    A find is a player's first pickup of a weapon in a match. This tells weapons that are strong from
+    those that are merely common.
+    """
     columns = ["match_id", "event_time", "weapon", "account_id", "item_id", "category"]
     return weapons.loot_to_kill_funnel(*_kills_and(PICKUP, open_inputs(spark, data_dir), columns))
 
 
 def frequent_loadouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sets of items that players often collect together within a match."""
+    """The sets of items that players often collect together within a match.
+
+    A set is listed if one loadout in 200, and at least five, contain it. A lift above 1 means that its
+    items go together more often than by chance.
+    """
     return weapons.frequent_loadouts(open_inputs(spark, data_dir).events(PICKUP))
 
 
 def kills_with_tier_at_event(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every kill with the tiers that both players held at that moment."""
+    """Every kill with the tiers that both players held at that moment.
+
+    Current tiers would misjudge old fights. `tier_gap` is positive where the attacker ranked higher.
+    """
     inputs = open_inputs(spark, data_dir)
     return tiers.kills_with_tiers(inputs.kills(), inputs.profile_history())
 
 
 def match_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far apart the tiers of each match's players were, to judge matchmaking."""
+    """How far apart the tiers of each match's players were, to judge matchmaking.
+
+    A player's tier is taken at their first event in the match. Unranked players are counted but have no
+    level.
+    """
     inputs = open_inputs(spark, data_dir)
     return tiers.match_balance(inputs.gameplay(), inputs.profile_history())
 
 
 def tier_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How players move between tiers from one snapshot to the next."""
+    """How players move between tiers from one snapshot to the next.
+
+    Staying in a tier counts as a move, so the shares from each tier and date add up to 1.
+    """
     return tiers.tier_transitions(open_inputs(spark, data_dir).settled_snapshots())
 
 
 def tier_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best players of each current tier by K/D ratio."""
+    """The ten best players of each current tier by K/D ratio.
+
+    Five kills are needed to be ranked, so that one lucky fight does not top a list. Ties go to the
+    player with more kills.
+    """
     return tiers.tier_leaderboard(open_inputs(spark, data_dir).player_stats())
 
 
 def map_mode_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match volume, log loss, duration and kills by map and mode, with all subtotals."""
+    """Match volume, log loss, duration and kills by map and mode, with all subtotals.
+
+    `grain` says what a row is summed over, which tells a subtotal from a map or mode that is null in
+    the data.
+    """
     inputs = open_inputs(spark, data_dir)
     events = inputs.reusable(inputs.events(*LIFECYCLE_TYPES, KILL), MATCH_COLUMNS)
     return matches.map_mode_cube(events)
 
 
 def player_match_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each match's scoreboard: kills, deaths, damage, pickups and finishing place."""
+    """Each match's scoreboard: kills, deaths, damage, pickups and finishing place.
+
+    Players are placed by the time of their first death, latest first. Those who never died share first
+    place.
+    """
     return matches.scoreboards(open_inputs(spark, data_dir).gameplay())
 
 
 def concurrent_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The peak number of matches running at once in each hour."""
+    """The peak number of matches running at once in each hour.
+
+    For planning server capacity. Only matches with a readable start and a later readable end count.
+    """
     return matches.concurrent_matches(open_inputs(spark, data_dir).events(*LIFECYCLE_TYPES))
 
 
 def survival_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance of still being alive after each minute of a match, by mode."""
+    """The chance of still being alive after each minute of a match, by mode.
+
+    Shows the pace of each mode. Survivors and players of matches with a lost end count for as long as
+    they were seen.
+    """
     inputs = open_inputs(spark, data_dir)
     columns = ["match_id", "event_time", "mode", *ACCOUNT_FIELDS]
     return survival.survival_curves(inputs.reusable(inputs.events(*KNOWN_TYPES), columns))
 
 
 def kill_assists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The players who hit a victim shortly before someone else made the kill."""
+    """The players who hit a victim shortly before someone else made the kill.
+
+    Hits count for 30 seconds. Neither the killer nor the victim can assist, and one hit may assist
+    several kills.
+    """
     columns = ["event_id", "match_id", "event_time", "victim_account_id", "damage"]
     return combat.kill_assists(*_kills_and(DAMAGE, open_inputs(spark, data_dir), columns))
 
 
 def kill_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each player's longest and current run of kills without dying."""
+    """Each player's longest and current run of kills without dying.
+
+    Streaks carry on from one match to the next. Killing oneself ends a streak and adds nothing to it.
+    """
     return combat.kill_streaks(open_inputs(spark, data_dir).kills())
 
 
 def daily_active_players(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily, new and trailing seven-day active players."""
+    """Daily, new and trailing seven-day active players.
+
+    A player is active on the day that a kill, hit or pickup of theirs happened, not the day it arrived.
+    Stickiness is the day's share of the week's players.
+    """
     return activity.daily_active_players(open_inputs(spark, data_dir).gameplay())
 
 
 def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many players of each first-seen day come back on each later day."""
+    """How many players of each first-seen day come back on each later day.
+
+    A player counts on exactly the days of activity, and days on which nobody of a cohort played have no
+    row.
+    """
     return activity.retention_cohorts(open_inputs(spark, data_dir).gameplay())
 
 
 def player_rivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whom each player has killed most and been killed by most."""
+    """Whom each player has killed most and been killed by most.
+
+    Only duels count, that is, kills between two different known accounts.
+    """
     return network.player_rivals(open_inputs(spark, data_dir).kills())
 
 
 def frequent_coplayers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of players who share at least three matches, and their kills of each other."""
+    """The pairs of players who share at least three matches, and their kills of each other.
+
+    Finds teams, friends and players who hunt one another. `overlap` is the share of the two players'
+    matches that they played together.
+    """
     inputs = open_inputs(spark, data_dir)
     events = inputs.reusable(inputs.gameplay(), ["match_id", *ACCOUNT_FIELDS])
     return network.frequent_coplayers(events, events.where(is_type(KILL)))
 
 
 def kill_graph_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Players ranked by whom they beat."""
+    """Players ranked by whom they beat.
+
+    Twenty iterations of PageRank pass each victim's score to its killers, so farming weak players earns
+    little. The scores add up to 1.
+    """
     return network.kill_graph_rank(open_inputs(spark, data_dir).kills())
 
 
 def kill_trading_cores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tight circles of players who all kill one another."""
+    """Tight circles of players who all kill one another.
+
+    Partners have each killed the other. A core number of k means belonging to a circle in which
+    everyone has k partners or more, a sign of arranged kills.
+    """
     return network.kill_trading_cores(open_inputs(spark, data_dir).kills())
 
 
 def player_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Communities of players who mostly fight among themselves."""
+    """Communities of players who mostly fight among themselves.
+
+    Reveals matchmaking pools and closed circles. A community is named after its least account id.
+    """
     return network.player_communities(open_inputs(spark, data_dir).kills(), SEED)
 
 
 def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of accounts tied together by having used the same nicknames."""
+    """Groups of accounts tied together by having used the same nicknames.
+
+    Finds likely second accounts. Ties are followed through chains of any length, and an account without
+    any is a group of one.
+    """
     table = open_inputs(spark, data_dir).table
     return network.linked_accounts(table("profile_snapshots").unionByName(table("profile_updates")))
 
 
 def approx_active_players(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct players per day, per week and overall, from stored daily sketches."""
+    """Estimated distinct players per day, per week and overall, from stored daily sketches.
+
+    Weeks and the total come from merging the days' sketches, without reading an event again. The
+    standard error is 0.8%.
+    """
     daily = sketches.daily_player_sketches(open_inputs(spark, data_dir).gameplay())
     return sketches.player_estimates(stored(daily, scratch_path(spark, "player_sketches")))
 
 
 def approx_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated percentiles of delivery delay per day and event type."""
+    """Estimated percentiles of delivery delay per day and event type.
+
+    Tells how long a stream or a daily report should wait. A negative delay comes from a clock that runs
+    ahead.
+    """
     return sketches.delivery_lag_percentiles(open_inputs(spark, data_dir).bronze())
 
 
 def approx_hot_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The match keys that overload each topic partition, found in bounded memory."""
+    """The match keys that overload each topic partition, found in bounded memory.
+
+    Every match with 1% or more of a partition's rows is listed, and none with under 0.5%.
+    """
     return sketches.hot_matches(open_inputs(spark, data_dir).bronze())
 
 
 def approx_replay_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic's records screened against a stored Bloom filter of all event ids in Bronze."""
+    """The topic's records screened against a stored Bloom filter of all event ids in Bronze.
+
+    No replay is missed, and about one new id in 250 is held up, so few records need a look at the full
+    history.
+    """
     inputs = open_inputs(spark, data_dir)
     seen_ids = stored(sketches.seen_ids_filter(inputs.bronze()), scratch_path(spark, "seen_ids"))
     return sketches.screen_replays(inputs.topic().read(), seen_ids)

@@ -40,6 +40,7 @@ class Inputs:
         return silver.typed_events(self.bronze(), parsed_types)
 
     def events(self, *event_types: str) -> DataFrame:
+        """The deduplicated events of some types, with their payload fields as columns."""
         return silver.events_of_types(self.bronze(), event_types)
 
     def reusable(self, events: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -53,6 +54,7 @@ class Inputs:
         return profiles.profile_history(self.settled_snapshots())
 
     def gameplay(self) -> DataFrame:
+        """The kills, hits and pickups together."""
         return self.events(*GAMEPLAY_TYPES)
 
     def kills(self) -> DataFrame:

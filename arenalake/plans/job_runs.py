@@ -48,13 +48,21 @@ def _one_row_per_table(tables: Mapping[str, DataFrame], *figures: Column) -> Dat
 
 
 def event_file_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each landed day file is valid, and what it holds."""
+    """Whether each landed day file is valid, and what it holds.
+
+    A check to run before publishing: envelopes, distinct events and matches, and envelopes that lack a
+    required field. An invalid file counts as holding nothing.
+    """
     landing = LandingFolder(spark, Inputs(spark, data_dir).landing_folder())
     return file_counts(landing.parsed_once())
 
 
 def publish_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic's records after publishing the day files, numbered per match in send order."""
+    """The topic's records after publishing the day files, numbered per match in send order.
+
+    The match is the record key, so its events share a partition and keep their order, which is by file
+    name and then by position in the file.
+    """
     lake = _new_lake(spark)
     topic = FolderTopic(spark, lake.topic)
     publish_files(spark, Inputs(spark, data_dir).landing_folder(), topic, lake.publish_report)
@@ -67,14 +75,22 @@ def publish_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Bronze table after draining the topic into it."""
+    """The Bronze table after draining the topic into it.
+
+    Bronze is what every other table can be rebuilt from, so it keeps each record, however late,
+    repeated or broken, with its place on the topic.
+    """
     lake = _new_lake(spark)
     ingest_topic(spark, Inputs(spark, data_dir).topic(), lake.bronze, lake.bronze_progress)
     return read_bronze(spark, lake.bronze)
 
 
 def bronze_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze after three daily runs: on all but the last day's records, on none, and on the rest."""
+    """Bronze after three daily runs: on all but the last day's records, on none, and on the rest.
+
+    Shows what a scheduler can rely on: each run resumes from saved progress, and a record is stored
+    once, under the day of the first run that saw it.
+    """
     lake, records = _new_lake(spark), Inputs(spark, data_dir).table("topic_records")
     day = utc_date(F.unix_micros("kafka_timestamp"))
     is_early = day < records.agg(F.max(day)).scalar()
@@ -86,14 +102,22 @@ def bronze_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def envelope_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic records that fail validation, each with the first reason."""
+    """The topic records that fail validation, each with the first reason.
+
+    Checks run from the bytes inwards: value, JSON, required fields, type, time and payload, and then
+    the key. The original bytes are stored so that a sender's fault can be traced.
+    """
     screening = RecordScreening(spark, scratch_path(spark, "screening"))
     screening.catch_up(Inputs(spark, data_dir).topic().stream())
     return screening.quarantined.read().select(*RECORD_ID, "reason", "event_id", "value_bytes")
 
 
 def quarantine_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarantined records that could be cured, as sound envelopes with the fields repaired."""
+    """The quarantined records that could be cured, as sound envelopes with the fields repaired.
+
+    Only faults with a single reading are cured, such as a type in the wrong case. Ids and payloads are
+    never made up.
+    """
     folder = scratch_path(spark, "screening")
     RecordScreening(spark, folder).catch_up(Inputs(spark, data_dir).topic().stream())
     repairs = RepairedRecords(spark, folder)
@@ -111,7 +135,11 @@ def _refreshed_silver(spark: SparkSession, data_dir: str, runs: int) -> LakeLayo
 
 
 def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows, entities and doubtful rows of each Silver table after two refreshes."""
+    """The rows, entities and doubtful rows of each Silver table after two refreshes.
+
+    The second refresh must replace the five tables and add one more row of metrics. Doubtful rows are
+    anonymous facts, incomplete matches, closed versions and runs with any loss.
+    """
     tables = SilverTables(spark, _refreshed_silver(spark, data_dir, runs=2).silver)
     anonymous_fight = ~all_present("attacker_account_id", "victim_account_id")
     described = {
@@ -134,7 +162,11 @@ def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows, counted events and unknowns of each Gold table after two refreshes."""
+    """The rows, counted events and unknowns of each Gold table after two refreshes.
+
+    Gold reads stored Silver only, and the second refresh must leave the same tables. Unknowns are
+    players without a tier, matches without a duration and the null category.
+    """
     lake = _refreshed_silver(spark, data_dir, runs=1)
     for _ in range(2):
         refresh_gold(spark, lake.silver, lake.gold)
@@ -157,14 +189,21 @@ def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The control totals of a freshly built lake, each as expected from one layer and found in the next."""
+    """The control totals of a freshly built lake, each as expected from one layer and found in the next.
+
+    Any difference between the two means that a job lost or doubled rows.
+    """
     lake = _refreshed_silver(spark, data_dir, runs=1)
     refresh_gold(spark, lake.silver, lake.gold)
     return control_totals(spark, lake.root)
 
 
 def files_to_gold_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Gold player statistics after every stage has run on the day files."""
+    """The Gold player statistics after every stage has run on the day files.
+
+    Publishing, ingestion, Silver and Gold each read what the stage before has stored, as in a scheduled
+    run. Of repeated events the first one sent survives.
+    """
     inputs, lake = Inputs(spark, data_dir), _new_lake(spark)
     landing_dir, snapshots_dir = concurrently(spark, inputs.landing_folder, inputs.snapshot_folder)
     run_all_stages(spark, landing_dir, snapshots_dir, lake.root)
@@ -172,7 +211,11 @@ def files_to_gold_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def republish_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze and Silver after publishing the same files once and twice: only duplicates grow."""
+    """Bronze and Silver after publishing the same files once and twice: only duplicates grow.
+
+    The publisher keeps no memory of what it has sent, so Silver has to absorb a full replay. There is a
+    row of figures for each of the two runs.
+    """
     landing_dir, lake = Inputs(spark, data_dir).landing_folder(), _new_lake(spark)
     topic, tables = FolderTopic(spark, lake.topic), SilverTables(spark, lake.silver)
     states = []
@@ -197,7 +240,11 @@ def republish_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The row of duplicate and loss figures that a run appends to the stored run history."""
+    """The row of duplicate and loss figures that a run appends to the stored run history.
+
+    The figures cover all of Bronze. Events are counted after deduplication, and the loss ratio is the
+    share of the match table's rows that lack an end.
+    """
     inputs = Inputs(spark, data_dir)
     history = Table(spark, scratch_path(spark, "quality_metrics"), schemas.RUN_METRICS)
     history.append(inputs.table("quality_history"))
@@ -206,14 +253,22 @@ def quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alert table after holding every recorded Silver run to the quality limits."""
+    """The alert table after holding every recorded Silver run to the quality limits.
+
+    A run breaks a rule by exceeding its maximum. `is_new` marks the first of an unbroken series of
+    breaches, so that people are notified once.
+    """
     inputs, folder = Inputs(spark, data_dir), scratch_path(spark, "alerts")
     alerts.record_alerts(inputs.table("quality_history"), inputs.table("quality_limits"), folder)
     return alerts.alert_table(spark, folder).read()
 
 
 def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day of Bronze after compaction, with its numbers of files before and after."""
+    """Each day of Bronze after compaction, with its numbers of files before and after.
+
+    Frequent ingestion leaves many small files that slow every scan. The other columns are taken from
+    the compacted table and show that its rows are the same.
+    """
     folder = scratch_path(spark, "bronze")
     store_bronze(_as_ingested(Inputs(spark, data_dir).bronze()), folder)
     before = compaction.files_per_day(read_bronze(spark, folder))
@@ -245,14 +300,21 @@ def _as_ingested(bronze: DataFrame) -> DataFrame:
 
 
 def daily_event_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The JSON export of the raw log read back, each envelope under its match's starting day."""
+    """The JSON export of the raw log read back, each envelope under its match's starting day.
+
+    A match that crosses midnight stays in one folder. Envelopes whose match has no readable start go to
+    a folder of their own and have no day.
+    """
     inputs, export = Inputs(spark, data_dir), Export(spark, scratch_path(spark, "export"))
     export.replace(inputs.bronze(), inputs.table("profile_snapshots"))
     return export.events.read().select("export_day", *ENVELOPE_FIELDS)
 
 
 def export_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The envelopes on a fresh topic after replaying the JSON export, which are those of Bronze."""
+    """The envelopes on a fresh topic after replaying the JSON export, which are those of Bronze.
+
+    Proves that a lake can be restored from its export.
+    """
     inputs, folder = Inputs(spark, data_dir), scratch_path(spark, "export")
     Export(spark, folder).replace(inputs.bronze(), inputs.table("profile_snapshots"))
     topic = FolderTopic(spark, scratch_path(spark, "topic"))
@@ -261,13 +323,21 @@ def export_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_log_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per event of the downloaded match logs, gzipped or not."""
+    """One row per event of the downloaded match logs, gzipped or not.
+
+    Compression is told from the bytes, not from the address. A log that cannot be read whole gives no
+    rows and is reported.
+    """
     logs = Inputs(spark, data_dir).table("match_logs")
     return inspection.scan_logs(logs, scratch_path(spark, "log_scan"))
 
 
 def inspect_match_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each sample of matches, the event types of its first log with a kill, with examples."""
+    """For each sample of matches, the event types of its first log with a kill, with examples.
+
+    This is how payload schemas are designed and checked against the real game. The first eight entries
+    of a sample are tried, and examples are cut to 2,000 characters.
+    """
     table = Inputs(spark, data_dir).table
     inspect = partial(inspection.inspect_samples, out_dir=scratch_path(spark, "inspection"))
     return inspect(table("sample_responses"), table("match_responses"), table("match_logs"))

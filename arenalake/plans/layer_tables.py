@@ -10,96 +10,162 @@ from arenalake.sources.row_files import read_snapshots
 
 
 def json_event_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every envelope of the valid landed day files, with its file and position."""
+    """Every envelope of the valid landed day files, with its file and position.
+
+    Shows what a publisher run would send. A file that is cut off or holds anything but objects gives no
+    rows at all.
+    """
     landing = LandingFolder(spark, open_inputs(spark, data_dir).landing_folder())
     return file_envelopes(landing.parsed())
 
 
 def json_snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The profile snapshots as read from the JSON array files in which they are delivered."""
+    """The profile snapshots as read from the JSON array files in which they are delivered.
+
+    Snapshots bypass the topic. They are read with the declared schema, and a damaged file fails the
+    read instead of losing accounts.
+    """
     return read_snapshots(spark, open_inputs(spark, data_dir).snapshot_folder())
 
 
 def item_classify(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The category of every picked-up item according to the item lists."""
+    """The category of every picked-up item according to the item lists.
+
+    Weapons, healing items and armour are known by their lists. Everything else passes for ammunition,
+    so `is_listed` shows where the lists have fallen behind the game.
+    """
     inputs = open_inputs(spark, data_dir)
     return envelopes.classify_pickups(inputs.table("match_actions"), inputs.table("item_lists"))
 
 
 def envelope_encode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed game actions as envelopes with a stable id, an ISO time and a JSON payload."""
+    """Typed game actions as envelopes with a stable id, an ISO time and a JSON payload.
+
+    The id follows from the action, so encoding it again gives a repeat that Silver drops. A payload
+    holds just the declared fields of its type, with nulls written out.
+    """
     inputs = open_inputs(spark, data_dir)
     return envelopes.encode_actions(inputs.table("match_actions"), inputs.table("item_lists"))
 
 
 def envelope_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The envelope and lineage of every record on the topic, to look at it before ingesting."""
+    """The envelope and lineage of every record on the topic, to look at it before ingesting.
+
+    A value that is not a UTF-8 JSON object keeps its row, with five nulls. Payloads stay text.
+    """
     return envelopes.decode_records(open_inputs(spark, data_dir).topic().read())
 
 
 def event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The earliest delivery of each event over the whole Bronze history."""
+    """The earliest delivery of each event over the whole Bronze history.
+
+    Senders retry and resend, sometimes days later and with other content. The first delivery wins
+    whole, whatever its type, so a resend never changes a figure.
+    """
     return silver.deduplicate(open_inputs(spark, data_dir).bronze())
 
 
 def silver_kills(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed fact table of kills."""
+    """The typed fact table of kills.
+
+    One row per event id, with both players, the weapon and the distance. Anonymous kills and broken
+    payloads stay, with nulls, so that match totals are right.
+    """
     return open_inputs(spark, data_dir).kills()
 
 
 def silver_damages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed fact table of hits."""
+    """The typed fact table of hits.
+
+    One row per event id, with both accounts, the amount and its kind. Amounts are kept as sent, even if
+    zero or negative.
+    """
     return silver.damages(open_inputs(spark, data_dir).events(DAMAGE))
 
 
 def silver_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed fact table of item pickups."""
+    """The typed fact table of item pickups.
+
+    One row per event id, with the player, the item and the category that the server sent.
+    """
     return silver.pickups(open_inputs(spark, data_dir).events(PICKUP))
 
 
 def match_starts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The starts of matches with their settings."""
+    """The starts of matches with their settings.
+
+    A match that was started under two event ids has two rows.
+    """
     return silver.match_starts(open_inputs(spark, data_dir).events(START))
 
 
 def match_ends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ends of matches with their outcome, including those whose start never came."""
+    """The ends of matches with their outcome, including those whose start never came.
+
+    Pairing leaves such ends out of the match table, so this is where to look for them.
+    """
     return silver.match_ends(open_inputs(spark, data_dir).events(END))
 
 
 def silver_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match starts paired with their ends, and flagged where the end is missing."""
+    """Match starts paired with their ends, and flagged where the end is missing.
+
+    A missing end is the lake's measure of log loss. Every start is paired with every end of its match,
+    and a match that is still running counts as incomplete too.
+    """
     inputs = open_inputs(spark, data_dir)
     return silver.matches(inputs.reusable(inputs.events(*LIFECYCLE_TYPES), MATCH_COLUMNS))
 
 
 def player_profile_scd(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Type 2 history of every account's nickname and tier."""
+    """The Type 2 history of every account's nickname and tier.
+
+    Lets a report ask what a player was at some moment. A version holds from `valid_from` up to, but not
+    at, `valid_to`, and the one open version of an account is its current one.
+    """
     return open_inputs(spark, data_dir).profile_history()
 
 
 def current_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every account's present nickname and tier, whether or not it has played."""
+    """Every account's present nickname and tier, whether or not it has played.
+
+    These are the open versions of the profile history, one per account.
+    """
     return open_inputs(spark, data_dir).current_profiles()
 
 
 def kills_per_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of kills in every match, including matches whose start never came."""
+    """The number of kills in every match, including matches whose start never came.
+
+    Anonymous kills count. A match without kills has no row.
+    """
     return gold.kills_per_match(open_inputs(spark, data_dir).kills())
 
 
 def player_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each player's kills, deaths, K/D ratio, favourite weapon and current profile."""
+    """Each player's kills, deaths, K/D ratio, favourite weapon and current profile.
+
+    Everyone with a kill or a death has a row, and a known side counts even if the other is anonymous.
+    Without deaths the ratio is the number of kills. Nickname and tier come from the profile history,
+    not from events.
+    """
     return open_inputs(spark, data_dir).player_stats()
 
 
 def match_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each started match with its settings, outcome and total kills."""
+    """Each started match with its settings, outcome and total kills.
+
+    Has the rows of the match table. The duration is the one that the server reported, and the total
+    includes kills by unknown players.
+    """
     inputs = open_inputs(spark, data_dir)
     events = inputs.reusable(inputs.events(*LIFECYCLE_TYPES, KILL), MATCH_COLUMNS)
     return gold.match_summary(silver.matches(events), events.where(silver.is_type(KILL)))
 
 
 def item_category_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of pickups in each item category."""
+    """The number of pickups in each item category.
+
+    Pickups without a category form a group of their own, so the counts add up to the pickups table.
+    """
     return gold.item_category_stats(silver_pickups(spark, data_dir))

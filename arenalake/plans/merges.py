@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arenalake.jobs.activity import PlayerSketches, update_active_players
 from arenalake.jobs.derived import DerivedTable, Facts, Matches, MatchSummary
 from arenalake.jobs.gold import rebuild_players, update_players
 from arenalake.jobs.merge import admit_events, merge_profiles
@@ -55,7 +56,11 @@ class _ScratchLake:
 
 
 def silver_facts_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stored facts after merging the backlog, with `is_new` on those that the merge inserted."""
+    """All stored facts after merging the backlog, with `is_new` on those that the merge inserted.
+
+    An event is new only if its id has never been seen under any type. Stored facts never change, so
+    merging a backlog twice is harmless.
+    """
     lake = _ScratchLake(spark, data_dir, *GAMEPLAY_TYPES)
     facts = [Facts(lake.silver, name) for name in lake.silver.facts]
     backlog = lake.backlog_after(partial(lake.build_from_bronze, *facts))
@@ -71,7 +76,11 @@ def silver_facts_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_matches_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored match table after the backlog's late starts and ends, with each row's change."""
+    """The stored match table after the backlog's late starts and ends, with each row's change.
+
+    A late end completes a match that looked lost, and a late start finds the end that was waiting for
+    it. The rows are those that a rebuild would give.
+    """
     lake = _ScratchLake(spark, data_dir, *LIFECYCLE_TYPES)
     matches = Matches(lake.silver)
     backlog = lake.backlog_after(partial(lake.build_from_bronze, matches))
@@ -80,7 +89,11 @@ def silver_matches_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_scd_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored profile history after a delivery of snapshots, with each version's change."""
+    """The stored profile history after a delivery of snapshots, with each version's change.
+
+    A delivered snapshot replaces the stored one of its account and date. Late and corrected ones may
+    thus split or join versions far in the past.
+    """
     lake = _ScratchLake(spark, data_dir)
     lake.build_profiles()
     lake.merge_profiles()
@@ -88,7 +101,11 @@ def profile_scd_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def player_stats_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored Gold player statistics after new kills and profiles, with each row's change."""
+    """The stored Gold player statistics after new kills and profiles, with each row's change.
+
+    Only the accounts that were touched are worked out again, from stored tallies per weapon, so a
+    favourite weapon can be overtaken without reading old kills.
+    """
     lake = _ScratchLake(spark, data_dir, KILL)
     kills = Facts(lake.silver, "kills")
     backlog = lake.backlog_after(partial(lake.build_from_bronze, kills), lake.build_profiles)
@@ -99,7 +116,10 @@ def player_stats_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored Gold match summary after the backlog's late starts, ends and kills."""
+    """The stored Gold match summary after the backlog's late starts, ends and kills.
+
+    Only the matches that the backlog touches are written again.
+    """
     lake = _ScratchLake(spark, data_dir, *LIFECYCLE_TYPES, KILL)
     sources = [Matches(lake.silver), Facts(lake.silver, "kills")]
     summary = MatchSummary(lake.silver, lake.gold)
@@ -111,7 +131,10 @@ def match_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def elo_ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored daily Elo ratings after the backlog's kills, the late ones of which reopen past days."""
+    """The stored daily Elo ratings after the backlog's kills, the late ones of which reopen past days.
+
+    Days before the earliest new duel keep their ratings; that day and all later ones are rated again.
+    """
     lake = _ScratchLake(spark, data_dir, KILL)
     kills, ratings = Facts(lake.silver, "kills"), EloRatings(lake.silver, lake.gold)
     backlog = lake.backlog_after(partial(lake.build_from_bronze, kills))
@@ -119,3 +142,16 @@ def elo_ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     lake.merge(backlog, kills)
     ratings.catch_up()
     return ratings.table.read()
+
+
+def active_players_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored estimates of active players after sketching only the backlog's new events.
+
+    Distinct counts cannot be added up, but sketches can be merged. A late event counts on the day it
+    happened, and a player already seen that day counts once.
+    """
+    lake = _ScratchLake(spark, data_dir, *GAMEPLAY_TYPES)
+    backlog = lake.backlog_after(partial(lake.build_from_bronze, PlayerSketches(lake.silver, lake.gold)))
+    admit_events(lake.silver, backlog)
+    update_active_players(lake.silver, lake.gold)
+    return lake.gold.activity.read()

@@ -14,45 +14,75 @@ from arenalake.session import concurrently
 
 
 def daily_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each player's Elo rating after every day with a duel."""
+    """Each player's Elo rating after every day with a duel.
+
+    Everyone starts at 1500. A day's duels are all judged by the ratings of the day before, so their
+    order does not matter.
+    """
     return ratings.daily_elo(open_inputs(spark, data_dir).kills())
 
 
 def skill_strength_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One Bradley-Terry strength per player, fitted to the whole kill history."""
+    """One Bradley-Terry strength per player, fitted to the whole kill history.
+
+    For matchmaking: a player of strength a beats one of strength b with chance 1 / (1 + exp(b - a)). A
+    penalty keeps unbeaten players finite.
+    """
     return ratings.bradley_terry(open_inputs(spark, data_dir).kills())
 
 
 def playstyle_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Players in four groups by how much they fight, loot and shoot from afar."""
+    """Players in four groups by how much they fight, loot and shoot from afar.
+
+    The groups come from k-means on three shares, so they describe style and not the amount of play.
+    Their numbers mean nothing.
+    """
     return players.playstyle_clusters(open_inputs(spark, data_dir).events(KILL, PICKUP), SEED)
 
 
 def tier_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each player's tier level as estimated from play alone."""
+    """Each player's tier level as estimated from play alone.
+
+    Places unranked players and shows misplaced ones. The tiers of accounts marked `is_test` are not
+    learned from.
+    """
     inputs = open_inputs(spark, data_dir)
     return players.tier_prediction(inputs.gameplay(), inputs.current_profiles())
 
 
 def churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance that each player stays away during the last week of the log."""
+    """The chance that each player stays away during the last week of the log.
+
+    The model sees only play from before that week, and learns nothing from the accounts marked
+    `is_test`.
+    """
     inputs = open_inputs(spark, data_dir)
     return players.churn_prediction(inputs.gameplay(), cutoff_date(inputs.bronze()))
 
 
 def weapon_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three untried weapons for each player, learned from players with the same favourite."""
+    """Three untried weapons for each player, learned from players with the same favourite.
+
+    The last week of the log is left out of learning, so that the suggestions can be checked against it.
+    """
     inputs = open_inputs(spark, data_dir)
     return recommendations.recommend_weapons(inputs.kills(), cutoff_date(inputs.bronze()))
 
 
 def lost_end_duration_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each match lasted, estimated without its end event."""
+    """How long each match lasted, estimated without its end event.
+
+    Fills in the durations of matches whose end was lost. Matches with a known duration get an estimate
+    too, and those marked `is_test` measure its error.
+    """
     return durations.estimate_durations(open_inputs(spark, data_dir).all_events(END))
 
 
 def model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the tier, churn and duration models do on held-out rows, beside a guess without a model."""
+    """How the tier, churn and duration models do on held-out rows, beside a guess without a model.
+
+    A model that no longer beats its baseline should not be used.
+    """
     models = (tier_prediction, churn_prediction, lost_end_duration_estimate)
     tiers, churn, lengths = concurrently(spark, *[partial(model, spark, data_dir) for model in models])
     scores = {
@@ -64,7 +94,11 @@ def model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cheat_suspect_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unusual each attacker's kill rate, reach and damage are for its tier and weapons."""
+    """How unusual each attacker's kill rate, reach and damage are for its tier and weapons.
+
+    The score orders accounts for a person to look at and proves nothing. `main_signal` says where to
+    look first.
+    """
     inputs = open_inputs(spark, data_dir)
     columns = ["match_id", *ACCOUNT_FIELDS, "weapon", "distance", "damage_type", "damage"]
     events = inputs.reusable(inputs.gameplay(), columns)

@@ -26,12 +26,20 @@ def _drained(live_table: type, spark: SparkSession, data_dir: str, *tables: Data
 
 
 def stream_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The earliest delivery of each event on the topic."""
+    """The earliest delivery of each event on the topic.
+
+    Ids are remembered without a time limit, since resends come days later. A delivery that arrives late
+    but was sent earlier replaces the stored one.
+    """
     return _drained(LiveEvents, spark, data_dir)
 
 
 def stream_silver_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of the three fact tables kept from Bronze as a stream, in shared columns."""
+    """The rows of the three fact tables kept from Bronze as a stream, in shared columns.
+
+    The tables equal those of a full rebuild. `label` is the weapon, kind of damage or item, and
+    `amount` the distance or damage.
+    """
     live = LiveFacts(spark, scratch_path(spark, "live"))
     live.catch_up(stream_parquet(spark, input_path(data_dir, "bronze_events"), schemas.BRONZE))
     facts = [table.read().withColumn("fact_table", F.lit(name)) for name, table in live.tables.items()]
@@ -48,36 +56,63 @@ def stream_silver_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_weapon_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Kills per weapon over a sliding hour of event time."""
+    """Kills per weapon over a sliding hour of event time.
+
+    A window begins every 15 minutes, so a kill counts in four. Exact resends count once, and late kills
+    update old windows.
+    """
     return _drained(LiveWeaponTrends, spark, data_dir)
 
 
 def stream_match_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The status of every match on the topic: complete, running, lost or an orphaned end."""
+    """The status of every match on the topic: complete, running, lost or an orphaned end.
+
+    Spots log loss within the hour instead of at the next refresh. A match is lost once the broker's
+    clock is more than an hour past its start, until its end arrives.
+    """
     return _drained(LiveMatchStatus, spark, data_dir)
 
 
 def stream_player_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each player's activity cut into play sessions."""
+    """Each player's activity cut into play sessions.
+
+    A pause of more than 30 minutes ends a session, whatever the match. Open sessions are included, and
+    a late event can join two.
+    """
     return _drained(LivePlayerSessions, spark, data_dir)
 
 
 def stream_kill_damage_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each kill with the hits that led to it, or alone if no hit explains it."""
+    """Each kill with the hits that led to it, or alone if no hit explains it.
+
+    A hit leads to a kill if the same attacker dealt it to the same victim, in that match, at most ten
+    seconds before. Unexplained kills point to lost events or cheating.
+    """
     return _drained(LiveKillDamagePairs, spark, data_dir)
 
 
 def stream_kills_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Kills counted by the current tiers of attacker and victim."""
+    """Kills counted by the current tiers of attacker and victim.
+
+    A live view of whom matchmaking sets against whom. Players who are anonymous or have no profile fall
+    under the null tier.
+    """
     profiles = materialize(Inputs(spark, data_dir).current_profiles())
     return _drained(LiveKillsByTier, spark, data_dir, profiles)
 
 
 def stream_player_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each player's kills, deaths, K/D ratio and latest fight."""
+    """Each player's kills, deaths, K/D ratio and latest fight.
+
+    The live counterpart of `player_stats`. Each batch writes only the accounts that it changes.
+    """
     return _drained(LivePlayerTotals, spark, data_dir)
 
 
 def stream_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Broken and late records in each hour of the topic, and whether the hour raises an alert."""
+    """Broken and late records in each hour of the topic, and whether the hour raises an alert.
+
+    An hour alerts if over 2% of its records lack a required field, or over 10% reached the broker more
+    than ten minutes after they happened.
+    """
     return _drained(LiveQualityAlerts, spark, data_dir)

@@ -20,6 +20,7 @@ def compacted_days(spark: SparkSession, folder: str) -> Table:
 
 
 def last_compacted_day(manifest: Manifest) -> date | None:
+    """The day through which Bronze is closed to ingestion, or None before the first compaction."""
     ordinal = manifest.progress.get("day")
     return None if ordinal is None else date.fromordinal(ordinal)
 
@@ -30,12 +31,19 @@ def ingested_rows(spark: SparkSession, folder: str, after: date | None) -> DataF
     return rows if after is None else rows.where(F.col("ingestion_date") > after)
 
 
-def read_bronze(spark: SparkSession, folder: str) -> DataFrame:
-    """All committed rows of Bronze."""
+def read_bronze(
+    spark: SparkSession, folder: str, first_day: date | None = None, last_day: date | None = None
+) -> DataFrame:
+    """The committed rows of Bronze. Given a range of ingestion days, no other day's file is opened."""
     compacted = compacted_days(spark, folder)
     manifest = compacted.manifest()
     recent = ingested_rows(spark, folder, last_compacted_day(manifest))
-    return compacted.read(manifest).unionByName(recent) if manifest.folders else recent
+    rows = compacted.read(manifest).unionByName(recent) if manifest.folders else recent
+    if first_day is not None:
+        rows = rows.where(F.col("ingestion_date") >= first_day)
+    if last_day is not None:
+        rows = rows.where(F.col("ingestion_date") <= last_day)
+    return rows
 
 
 def with_stored_position(rows: DataFrame, name: str) -> DataFrame:

@@ -30,6 +30,7 @@ INPUT_SCHEMAS = {
 
 
 def input_path(data_dir: str, name: str) -> str:
+    """Where an input table lies within a data folder."""
     return f"{data_dir}/{name}.parquet"
 
 

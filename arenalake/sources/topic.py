@@ -43,9 +43,11 @@ class FolderTopic:
     files_per_batch: int = FILES_PER_BATCH
 
     def read(self) -> DataFrame:
+        """All records that are on the topic now."""
         return self.spark.read.schema(schemas.RECORD).parquet(self.path)
 
     def stream(self) -> DataFrame:
+        """The records as a stream, from the earliest or from the reader's saved progress."""
         return stream_parquet(self.spark, self.path, schemas.RECORD, self.files_per_batch)
 
     def send(self, messages: DataFrame) -> None:
@@ -117,13 +119,16 @@ class KafkaTopic:
     records_per_batch: int = RECORDS_PER_BATCH
 
     def read(self) -> DataFrame:
+        """All records that the brokers still retain."""
         return from_kafka_columns(self.spark.read.load(format="kafka", **self.source_options()))
 
     def stream(self) -> DataFrame:
+        """The records as a stream, from the earliest or from the reader's saved progress."""
         options = {**self.source_options(), "maxOffsetsPerTrigger": self.records_per_batch}
         return from_kafka_columns(self.spark.readStream.load(format="kafka", **options))
 
     def send(self, messages: DataFrame) -> None:
+        """Send every message at least once. A retried task sends again, and Silver drops the repeats."""
         options = {
             "kafka.bootstrap.servers": self.servers,
             "kafka.enable.idempotence": "true",

@@ -77,4 +77,5 @@ class LiveEvents(StreamJob):
         self.events.upsert(survivors(batch), progress)
 
     def read(self) -> DataFrame:
+        """The surviving delivery of each event as of the last batch."""
         return self.events.read()

@@ -58,6 +58,7 @@ class LiveWeaponTrends(StreamJob):
         )
 
     def read(self) -> DataFrame:
+        """A row per window and weapon with a kill, the unfinished windows included."""
         return self.windows.read()
 
 
@@ -86,5 +87,6 @@ class LiveKillsByTier(StreamJob):
         _accumulate(self.pairs, partials, progress, **sums)
 
     def read(self) -> DataFrame:
+        """A row per pair of tiers, with the mean worked out from the stored sums."""
         mean = F.try_divide("distance_total", "distance_count").alias("mean_distance")
         return self.pairs.read().select(*self.pairs.key, "kill_count", mean)

@@ -60,6 +60,7 @@ class LiveKillDamagePairs(StreamJob):
         self.pairs.upsert(union_all([pairs, unexplained]), progress, deleted=withdrawn)
 
     def read(self) -> DataFrame:
+        """The pairs and the kills that are unexplained so far, with their times in UTC."""
         return self.pairs.read().select(
             "kill_event_id",
             "match_id",

@@ -53,6 +53,7 @@ class LiveMatchStatus(StreamJob):
         self.matches.upsert(changed, progress)
 
     def read(self) -> DataFrame:
+        """Every match with its status as of the last batch."""
         return self.matches.read()
 
 

@@ -70,6 +70,7 @@ class LivePlayerTotals(StreamJob):
         self.kills.upsert(new_kills, progress, deleted=displacing)
 
     def read(self) -> DataFrame:
+        """Every account's totals as of the last batch."""
         return self.totals.read()
 
 

@@ -51,4 +51,5 @@ class LiveQualityAlerts(StreamJob):
         self.alerts.upsert(hours.where("is_alert"), progress, deleted=hours.where("not is_alert"))
 
     def read(self) -> DataFrame:
+        """The figures of every hour, whether or not it alerts."""
         return self.hours.read()

@@ -66,4 +66,5 @@ class LivePlayerSessions(StreamJob):
         return sessions.with_session_bounds(spans, "account_id", GAP)
 
     def read(self) -> DataFrame:
+        """All sessions, open ones included, with their bounds in UTC."""
         return self.sessions.read().withColumns({name: wall_clock(name) for name in BOUNDS[1:]})

@@ -2,6 +2,7 @@
 
 import json
 import shlex
+from datetime import date
 
 import pytest
 
@@ -11,7 +12,7 @@ from arenalake.schemas import ENVELOPE_FIELDS, START
 from arenalake.sources.inputs import input_path
 from arenalake.sources.table import read_table
 from arenalake.sources.topic import FolderTopic
-from tests.building import envelope, kill, snapshot
+from tests.building import deliver, envelope, kill, record, snapshot
 from tests.comparing import assert_same_rows
 
 
@@ -54,6 +55,37 @@ def test_the_stages_one_by_one(spark, run, tmp_path, capsys):
     assert "favorite_weapon" in capsys.readouterr().out
 
 
+def test_a_whole_run_raises_alerts_and_late_play_reaches_the_activity_table(spark, run, tmp_path):
+    (tmp_path / "landing").mkdir()
+    events = [envelope("e1", START), kill("e2", "A", "B")]
+    (tmp_path / "landing" / "2026-08-01.json").write_text(json.dumps(events))
+    (tmp_path / "none.json").write_text("[]")
+    rule = {"rule_name": "loss", "metric": "loss_ratio", "max_value": 0.1}
+    (tmp_path / "limits.json").write_text(json.dumps([rule]))
+
+    run("run-all --landing-dir @landing --snapshots-path @none.json --limits-path @limits.json --lake-dir @")
+    alerts = read_table(spark, f"{tmp_path}/quality/alerts")
+    assert_same_rows(alerts.select("rule_name", "observed_value"), [("loss", 1.0)])
+
+    run("update-activity --silver-dir @silver --gold-dir @gold")
+    late = [kill("e3", "A", "C"), kill("e4", "A", None, at=24 * 3600), kill("e2", "X", "Y")]
+    deliver(tmp_path / "backlog", [record(event, offset) for offset, event in enumerate(late)])
+    run("merge-backlog --topic @backlog --silver-dir @silver")
+    for _ in range(2):
+        run("update-activity --silver-dir @silver --gold-dir @gold")
+
+    assert read_table(spark, f"{tmp_path}/gold/player_sketches").count() == 3
+    assert_same_rows(
+        read_table(spark, f"{tmp_path}/gold/active_players"),
+        [
+            ("day", date(2026, 8, 1), 1, 3),
+            ("day", date(2026, 8, 2), 1, 1),
+            ("week", date(2026, 7, 27), 2, 3),
+            ("all", None, 2, 3),
+        ],
+    )
+
+
 def test_encoded_actions_reach_the_topic_unchanged(spark, run, results, data_dirs, tmp_path):
     actions, lists = (input_path(data_dirs["odd"], name) for name in ("match_actions", "item_lists"))
     run(f"encode --actions-path {actions} --item-lists-path {lists} --landing-dir @landing")
@@ -69,6 +101,7 @@ def test_encoded_actions_reach_the_topic_unchanged(spark, run, results, data_dir
     [
         "gold --silver-dir @typo --gold-dir @out",
         "update-ratings --silver-dir @typo --gold-dir @out",
+        "update-activity --silver-dir @typo --gold-dir @out",
         "merge-backlog --topic @ --silver-dir @out",
         "merge-snapshots --snapshots-path @none.json --silver-dir @out",
         "check-quality --silver-dir @typo --limits-path @none.json --alerts-dir @out",

@@ -23,6 +23,7 @@ NOT_OBJECTS = [
     '{"n": 1}}',
     '{"n": 1}]',
     '{"n": 1}, {"n": 2}',
+    '{"n": 1}, {"n": 2}]',
 ]
 JSON_VALUES = st.recursive(
     st.none() | st.booleans() | st.integers() | st.floats(-1e300, 1e300) | st.text(max_size=6),

@@ -1,18 +1,35 @@
 """Properties of physical plans that only show at scale."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
+from arenalake import schemas
+from arenalake.audits.content import event_type_frequency
+from arenalake.jobs.compaction import compact_bronze
+from arenalake.jobs.silver import rebuild_events
+from arenalake.layers.tables import SilverTables
 from arenalake.operators.joins import lookup
-from arenalake.plans import audit_reports, layer_tables
+from arenalake.plans import audit_reports, game_reports, layer_tables
+from arenalake.sources.bronze import read_bronze, store_bronze
+from tests.building import bronze, envelope, frame, kill, lineage
+from tests.comparing import assert_same_rows
 
 
 def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.fixture
+def verbose(spark):
+    """A session whose plans list all filters and columns of a scan."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    return session
+
+
 def test_repeats_are_dropped_before_the_only_shuffle(spark, data_dirs):
     plan = plan_of(layer_tables.event_dedup(spark, data_dirs["sf0.001"]))
     assert plan.count("Exchange") == 1
@@ -32,6 +49,37 @@ def test_reports_without_payload_fields_do_not_read_payloads(spark, data_dirs, r
     assert "payload" not in plan_of(report(spark, data_dirs["sf0.001"]))
 
 
+def test_a_range_of_days_prunes_compacted_and_recent_partitions(spark, verbose, tmp_path):
+    folder, days = str(tmp_path / "bronze"), [date(2026, 8, day) for day in range(1, 5)]
+    rows = [{**kill(f"e{n}", "A", "B"), **lineage(n), "ingestion_date": day} for n, day in enumerate(days)]
+    store_bronze(frame(spark, rows, schemas.BRONZE), folder)
+    compact_bronze(spark, folder, through=days[1])
+
+    middle = read_bronze(verbose, folder, first_day=days[1], last_day=days[2])
+    assert len(re.findall(r"PartitionFilters: \[[^\]]*>= 2026-08-02", plan_of(middle))) == 2
+    assert_same_rows(middle.select("event_id"), [("e1",), ("e2",)])
+
+
+def test_a_report_on_a_lake_pushes_its_filters_and_columns_into_the_scan(spark, verbose, tmp_path):
+    rebuild_events(SilverTables(spark, f"{tmp_path}/silver"), bronze(spark, [kill("e1", "A", "B")]))
+
+    plan = plan_of(game_reports.player_weapon_ranking(verbose, str(tmp_path)))
+    assert re.search(r"PartitionFilters: \[[^\]]*= kills", plan)
+    assert re.search(r"PushedFilters: \[[^\]]*IsNotNull\(attacker_account_id\)", plan)
+    assert "ReadSchema: struct<event_type:string,attacker_account_id:string,weapon:string>" in plan
+
+
+def test_very_many_event_types_are_ranked_across_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    counts = {None: 2, **{f"type{number}": number % 3 + 1 for number in range(300)}}
+    log = [envelope("e", name) for name, count in counts.items() for _ in range(count)]
+
+    in_order = sorted(counts, key=lambda name: (-counts[name], name is None, name))
+    ranked = event_type_frequency(bronze(session, log))
+    assert_same_rows(ranked.select("frequency_rank", "event_type"), enumerate(in_order, start=1))
+
+
 def test_a_lookup_between_two_aggregations_splits_its_hot_key(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -14,5 +14,6 @@ def test_every_command_is_listed():
 
 
 def test_every_query_is_listed_with_its_description():
-    lines = [f"| `{name}` | {inspect.getdoc(query)} |" for name, query in all_queries().items()]
+    summaries = {name: inspect.getdoc(query).splitlines()[0] for name, query in all_queries().items()}
+    lines = [f"| `{name}` | {summary} |" for name, summary in summaries.items()]
     assert [line for line in lines if line not in README] == []

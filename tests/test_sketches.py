@@ -7,21 +7,19 @@ from datetime import UTC, timedelta
 import pytest
 
 from arenalake.analytics.sketches import hot_matches
+from arenalake.schemas import ACCOUNT_FIELDS, PAYLOAD_FIELDS
 from tests.comparing import assert_same_rows, defined_rows, dicts, input_rows
 
 ON_DATA = pytest.mark.parametrize("data", ["odd", "sf0.01"])
 
 
-@pytest.mark.parametrize("query", ["approx_active_players"])
-@pytest.mark.parametrize("data", ["odd", "sf0.1"])
-def test_player_estimates_are_within_five_percent(results, data_dirs, query, data):
+def assert_within_five_percent(rows, active_dates):
     accounts, days = defaultdict(set), defaultdict(set)
-    for row in defined_rows(data_dirs[data], "active_dates"):
+    for row in active_dates:
         day = row["activity_date"]
         for period in [("day", day), ("week", day - timedelta(day.weekday())), ("all", None)]:
             accounts[period].add(row["account_id"])
             days[period].add(day)
-    rows = results.rows(query, data)
     expected = [(*period, len(dates)) for period, dates in days.items()]
     assert_same_rows([tuple(row.values())[:3] for row in rows], expected)
     for row in rows:
@@ -29,6 +27,24 @@ def test_player_estimates_are_within_five_percent(results, data_dirs, query, dat
         assert abs(row["player_estimate"] - exact) <= 0.05 * exact
 
 
+@pytest.mark.parametrize("query", ["approx_active_players"])
+@pytest.mark.parametrize("data", ["odd", "sf0.1"])
+def test_player_estimates_are_within_five_percent(results, data_dirs, query, data):
+    assert_within_five_percent(results.rows(query, data), defined_rows(data_dirs[data], "active_dates"))
+
+
+@pytest.mark.parametrize("query", ["active_players_upsert"])
+@ON_DATA
+def test_updated_player_estimates_cover_old_and_new_events(results, data_dirs, query, data):
+    active_dates = [
+        {"account_id": event[field], "activity_date": event["happened"].date()}
+        for event in defined_rows(data_dirs[data], "merged_events")
+        for field in PAYLOAD_FIELDS.get(event["event_type"], ())
+        if field in ACCOUNT_FIELDS and None not in (event[field], event["happened"])
+    ]
+    assert_within_five_percent(results.rows(query, data), active_dates)
+
+
 @pytest.mark.parametrize("query", ["approx_delivery_lag"])
 @ON_DATA
 def test_lag_percentiles_are_close_in_rank(results, data_dirs, query, data):
