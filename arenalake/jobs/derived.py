@@ -145,14 +145,25 @@ class PlayerStats(DerivedTable):
         return differences(touched["stored"], self.all_rows(touched), ["account_id"])
 
 
+class MatchTallies(DerivedTable):
+    """Kills per match, started or not. Counts of new kills are appended."""
+
+    def __init__(self, source: SilverTables, tables: GoldTables) -> None:
+        super().__init__(tables.match_tallies, kills=source.facts["kills"])
+
+    def all_rows(self, sources: Rows) -> DataFrame:
+        return gold.kills_per_match(sources["kills"])
+
+
 class MatchSummary(DerivedTable):
-    """The match summary. Matches with new rows or kills are summarised again."""
+    """The match summary. Matches with new rows or tallies are summarised again."""
 
     def __init__(self, source: SilverTables, tables: GoldTables) -> None:
-        super().__init__(tables.matches, matches=source.matches, kills=source.facts["kills"])
+        super().__init__(tables.matches, matches=source.matches, tallies=tables.match_tallies)
 
     def all_rows(self, sources: Rows) -> DataFrame:
-        return gold.match_summary(sources["matches"], sources["kills"])
+        totals = sources["tallies"].groupBy("match_id").agg(F.sum("total_kills").alias("total_kills"))
+        return gold.summarise_matches(sources["matches"], totals)
 
     def changed_rows(self, sources: Rows, new: Rows) -> DataFrame:
         return self.all_rows(_touched_by("match_id", *new.values(), **sources))

@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import SparkSession
 
-from arenalake.jobs.derived import ItemCategoryStats, MatchSummary, PlayerStats, PlayerTallies
+from arenalake.jobs.derived import ItemCategoryStats, MatchSummary, MatchTallies, PlayerStats, PlayerTallies
 from arenalake.layers.tables import GoldTables, SilverTables
 from arenalake.session import concurrently
 
@@ -16,7 +16,7 @@ def refresh_gold(spark: SparkSession, silver_dir: str, gold_dir: str) -> dict[st
     silver, gold = _whole_silver(spark, silver_dir), GoldTables(spark, gold_dir)
     steps = {
         "player_stats": lambda: rebuild_players(silver, gold),
-        "match_summary": MatchSummary(silver, gold).rebuild,
+        "match_summary": lambda: rebuild_matches(silver, gold),
         "item_category_stats": ItemCategoryStats(silver, gold).rebuild,
     }
     row_counts = dict(zip(steps, concurrently(spark, *steps.values()), strict=True))
@@ -26,12 +26,12 @@ def refresh_gold(spark: SparkSession, silver_dir: str, gold_dir: str) -> dict[st
 
 
 def update_gold(spark: SparkSession, silver_dir: str, gold_dir: str) -> None:
-    """Update only the Gold rows that the merges into Silver have touched."""
+    """Update only the Gold rows that the merges into Silver have touched. No old fact is read again."""
     silver, gold = _whole_silver(spark, silver_dir), GoldTables(spark, gold_dir)
     concurrently(
         spark,
         lambda: update_players(silver, gold),
-        MatchSummary(silver, gold).catch_up,
+        lambda: update_matches(silver, gold),
         ItemCategoryStats(silver, gold).catch_up,
     )
 
@@ -48,6 +48,18 @@ def update_players(silver: SilverTables, gold: GoldTables) -> None:
     PlayerStats(silver, gold).catch_up()
 
 
+def rebuild_matches(silver: SilverTables, gold: GoldTables) -> int:
+    """Replace the kills per match and the match summary, and return the summary's number of rows."""
+    MatchTallies(silver, gold).rebuild()
+    return MatchSummary(silver, gold).rebuild()
+
+
+def update_matches(silver: SilverTables, gold: GoldTables) -> None:
+    """Count the new kills, then rewrite the summaries of the matches that have changed."""
+    MatchTallies(silver, gold).catch_up()
+    MatchSummary(silver, gold).catch_up()
+
+
 def _whole_silver(spark: SparkSession, silver_dir: str) -> SilverTables:
     """Silver, unless Gold would mix tables from before and after an interrupted refresh or merge."""
     silver = SilverTables(spark, silver_dir)

@@ -76,8 +76,13 @@ def kills_per_match(kills: DataFrame) -> DataFrame:
 
 def match_summary(matches: DataFrame, kills: DataFrame) -> DataFrame:
     """Each row of the match table without its times, and with the match's total kills."""
+    return summarise_matches(matches, kills_per_match(kills))
+
+
+def summarise_matches(matches: DataFrame, kill_totals: DataFrame) -> DataFrame:
+    """The match summary, given one row of `total_kills` for each match that has any."""
     settings = matches.drop("match_start_time", "match_end_time")
-    summary = lookup(settings, kills_per_match(kills), ["match_id"])
+    summary = lookup(settings, kill_totals, ["match_id"])
     return summary.withColumn("total_kills", or_zero("total_kills"))
 
 

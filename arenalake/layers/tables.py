@@ -24,6 +24,7 @@ HISTORY = (
     "valid_from string, valid_to string, is_current boolean"
 )
 TALLIES = "account_id string, weapon string, kill_count bigint, death_count bigint"
+MATCH_TALLIES = "match_id string, total_kills bigint"
 PLAYER_STATS = (
     "account_id string, kill_count bigint, death_count bigint, kd_ratio double, "
     "favorite_weapon string, nickname string, current_tier string"
@@ -97,6 +98,7 @@ class GoldTables:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.tallies = Table(spark, f"{folder}/player_tallies", TALLIES)
         self.players = KeyedTable(spark, f"{folder}/player_stats", PLAYER_STATS, ["account_id"])
+        self.match_tallies = Table(spark, f"{folder}/match_tallies", MATCH_TALLIES)
         self.matches = KeyedTable(spark, f"{folder}/match_summary", MATCH_SUMMARY, ["match_id"])
         self.items = KeyedTable(spark, f"{folder}/item_category_stats", ITEM_CATEGORY_STATS, ["category"])
         self.ratings = KeyedTable(spark, f"{folder}/elo_ratings", ELO_RATINGS, ["account_id", "rating_date"])

@@ -51,7 +51,9 @@ def revised_elo(ratings: DataFrame, kills: DataFrame, new_kills: DataFrame) -> D
     reopened = duels.agg(F.min(_duel_date())).scalar()
     settled = ratings.where(F.col("rating_date") < reopened)
     earlier = settled.groupBy("account_id").agg(F.max_by("rating", "rating_date").alias("rating"))
-    return daily_elo(kills.where(_duel_date() >= reopened), materialize(earlier))
+    # Readable times sort like their dates, and a test on the text itself can reach the Parquet scan.
+    recent = kills.where(F.col("event_time") >= reopened.cast("string"))
+    return daily_elo(recent, materialize(earlier))
 
 
 def _duel_date() -> Column:

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arenalake.jobs.activity import PlayerSketches, update_active_players
-from arenalake.jobs.derived import DerivedTable, Facts, Matches, MatchSummary
-from arenalake.jobs.gold import rebuild_players, update_players
+from arenalake.jobs.derived import DerivedTable, Facts, Matches
+from arenalake.jobs.gold import rebuild_matches, rebuild_players, update_matches, update_players
 from arenalake.jobs.merge import admit_events, merge_profiles
 from arenalake.jobs.ratings import EloRatings
 from arenalake.jobs.silver import rebuild_events, rebuild_profiles
@@ -118,16 +118,15 @@ def player_stats_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored Gold match summary after the backlog's late starts, ends and kills.
 
-    Only the matches that the backlog touches are written again.
+    Only the matches that the backlog touches are written again, and old kills are not read.
     """
     lake = _ScratchLake(spark, data_dir, *LIFECYCLE_TYPES, KILL)
     sources = [Matches(lake.silver), Facts(lake.silver, "kills")]
-    summary = MatchSummary(lake.silver, lake.gold)
     backlog = lake.backlog_after(partial(lake.build_from_bronze, *sources))
-    summary.rebuild()
+    rebuild_matches(lake.silver, lake.gold)
     lake.merge(backlog, *sources)
-    summary.catch_up()
-    return summary.table.read()
+    update_matches(lake.silver, lake.gold)
+    return lake.gold.matches.read()
 
 
 def elo_ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
