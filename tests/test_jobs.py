@@ -1,5 +1,7 @@
 """Batch jobs leave the right tables when they run again and when they were stopped."""
 
+from pathlib import Path
+
 import pytest
 
 from arenalake.jobs import alerts, merge
@@ -8,15 +10,15 @@ from arenalake.jobs.export import Export
 from arenalake.jobs.gold import refresh_gold, update_gold
 from arenalake.jobs.quarantine import RecordScreening, RepairedRecords
 from arenalake.jobs.reconcile import LakeMismatchError, verify_lake
-from arenalake.jobs.silver import refresh_silver
+from arenalake.jobs.silver import refresh_silver, tables_of_events
 from arenalake.layers.tables import GoldTables, LakeLayout, SilverTables
 from arenalake.plans.catalog import all_queries
 from arenalake.plans.inputs import Inputs
-from arenalake.schemas import KILL, RECORD_ID
+from arenalake.schemas import KILL, PICKUP, RECORD_ID, START
 from arenalake.sources.bronze import store_bronze
 from arenalake.sources.table import read_table
 from arenalake.sources.topic import FolderTopic
-from tests.building import bronze, deliver, frame, kill, record, time_text
+from tests.building import bronze, deliver, envelope, frame, kill, record, time_text
 from tests.comparing import assert_matches_sql, assert_same_rows, defined_rows
 from tests.stopping import stopped_at
 
@@ -111,6 +113,32 @@ def test_gold_updates_start_over_when_silver_was_rebuilt(spark, data_dirs, input
         assert_matches_sql(read_table(spark, f"{lake.gold}/{name}"), inputs.data_dir, name)
 
 
+def test_a_gold_update_reads_no_old_fact_even_after_a_stop(spark, lake, tmp_path):
+    (tmp_path / "none.json").write_text("[]")
+    store_bronze(bronze(spark, [kill("e1", "A", "B"), envelope("e2", PICKUP, category="Ammo")]), lake.bronze)
+    refresh_silver(spark, lake.bronze, lake.silver, f"{tmp_path}/none.json")
+    refresh_gold(spark, lake.silver, lake.gold)
+    silver, gold = SilverTables(spark, lake.silver), GoldTables(spark, lake.gold)
+
+    # Damage made up for the test: any job that opens one of these files fails.
+    old_files = [file for table in silver.facts.values() for file in Path(table.path).rglob("*.parquet")]
+    assert old_files
+    for file in old_files:
+        file.write_bytes(b"unreadable")
+
+    late = [envelope("e3", START), kill("e4", "A", None), envelope("e5", PICKUP, category="Ammo")]
+    merge.admit_events(silver, bronze(spark, late))
+    for table in tables_of_events(silver):
+        table.catch_up()
+    with stopped_at(gold.matches.path):
+        update_gold(spark, lake.silver, lake.gold)
+    update_gold(spark, lake.silver, lake.gold)
+
+    assert_same_rows(gold.matches.read().select("match_id", "total_kills"), [("m1", 2)])
+    assert_same_rows(gold.players.read().select("account_id", "kill_count"), [("A", 2), ("B", 0)])
+    assert_same_rows(gold.items.read(), [("Ammo", 2)])
+
+
 def test_verifying_a_lake_names_the_layer_that_fell_behind(spark, inputs, lake):
     store_bronze(bronze(spark, [kill("e1", "A", "B"), kill("e1", "A", "B")]), lake.bronze)
     refresh_silver(spark, lake.bronze, lake.silver, inputs.snapshot_folder())
