@@ -42,7 +42,9 @@ class AdditiveModel:
         return sigmoid(self.intercept + _looked_up(self.tables, _binned(features, self.edges)))
 
 
-def fit_additive_model(features: np.ndarray, labels: np.ndarray, settings: Boosting = Boosting()) -> AdditiveModel:
+def fit_additive_model(
+    features: np.ndarray, labels: np.ndarray, settings: Boosting = Boosting()
+) -> AdditiveModel:
     """Fit rows in random order to labels of 0 and 1: first single features, then the strongest pairs.
 
     Each stage averages one fit per fold, stopped early by that fold. With fewer rows than folds the
@@ -57,7 +59,9 @@ def fit_additive_model(features: np.ndarray, labels: np.ndarray, settings: Boost
     logits = np.full(len(labels), intercept)
     singles = _boost([(feature,) for feature in range(len(bins))], _line_tree, bins, labels, logits, settings)
     logits += _looked_up(singles, bins)
-    pairs = _boost(_strongest_pairs(bins, labels, logits, settings), _plane_tree, bins, labels, logits, settings)
+    pairs = _boost(
+        _strongest_pairs(bins, labels, logits, settings), _plane_tree, bins, labels, logits, settings
+    )
     return AdditiveModel(edges, intercept, singles | pairs)
 
 
@@ -119,7 +123,9 @@ def _boost(
     return dict(zip(terms, averaged, strict=True))
 
 
-def _strongest_pairs(bins: np.ndarray, labels: np.ndarray, logits: np.ndarray, settings: Boosting) -> list[Term]:
+def _strongest_pairs(
+    bins: np.ndarray, labels: np.ndarray, logits: np.ndarray, settings: Boosting
+) -> list[Term]:
     """The pairs of features in which one cut on each explains the most of what is left."""
 
     def strength(pair: Term) -> float:

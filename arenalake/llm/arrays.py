@@ -76,6 +76,11 @@ def from_binary(column: pa.Array, dtype: type | str = np.uint8) -> tuple[np.ndar
     return flat, (bounds - bounds[0]) // flat.itemsize
 
 
+def byte_strings(column: pa.Array) -> list[bytes]:
+    """The values of a binary column. Going through NumPy is several times faster than `to_pylist`."""
+    return column.to_numpy(zero_copy_only=False).tolist()
+
+
 def to_lists(flat: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """A ragged array as an Arrow column of lists."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(flat))

@@ -55,22 +55,33 @@ def format_conversations(
                 formatted = rows.select(["conv_id", "part"]).append_column("input_ids", to_lists(ids, bounds))
                 yield formatted.append_column("loss_mask", to_lists(mask, bounds))
 
-    return parts.mapInArrow(assemble, extended_schema(parts.select("conv_id", "part"), "input_ids array<int>, loss_mask array<boolean>"))
+    return parts.mapInArrow(
+        assemble,
+        extended_schema(parts.select("conv_id", "part"), "input_ids array<int>, loss_mask array<boolean>"),
+    )
 
 
 def read_back(formatted: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Decode formatted rows: `conv_id`, `part`, the `rendered` text, and the unescaped `turns` and `learned` text."""
+    """Each `conv_id` and `part` decoded: its `rendered` text, and unescaped `turns` and `learned` text."""
     tokenizer = ship(formatted.sparkSession, ByteTokenizer(tokenizer_path))
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in (batch[some] for some in portions(batch["input_ids"].value_lengths().to_numpy(), _SIZE_PER_STEP)):
+            for rows in (
+                batch[some]
+                for some in portions(batch["input_ids"].value_lengths().to_numpy(), _SIZE_PER_STEP)
+            ):
                 (ids, bounds), (mask, _) = from_lists(rows["input_ids"]), from_lists(rows["loss_mask"])
                 each = zip(np.split(ids, bounds[1:-1]), np.split(mask, bounds[1:-1]), strict=True)
                 decoded = pa.RecordBatch.from_pylist([_decode(tokenizer.value, *row) for row in each])
-                yield pa.record_batch([rows["conv_id"], rows["part"], *decoded], ["conv_id", "part", *decoded.column_names])
+                yield pa.record_batch(
+                    [rows["conv_id"], rows["part"], *decoded], ["conv_id", "part", *decoded.column_names]
+                )
 
-    schema = extended_schema(formatted.select("conv_id", "part"), "rendered string, turns array<struct<role string, text string>>, learned string")
+    schema = extended_schema(
+        formatted.select("conv_id", "part"),
+        "rendered string, turns array<struct<role string, text string>>, learned string",
+    )
     return formatted.select("conv_id", "part", "input_ids", "loss_mask").mapInArrow(decode, schema)
 
 
@@ -109,7 +120,7 @@ def _parts(turns: DataFrame, part_turns: int) -> DataFrame:
 
 
 def _splice(
-    tokenizer: ByteTokenizer, roles: pa.Array, texts: pa.Array, learned: np.ndarray, learn_closing_marker: bool
+    tokenizer: ByteTokenizer, roles: pa.Array, texts: pa.Array, learned: np.ndarray, with_closing: bool
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The ids and loss mask of consecutive turns, and the bounds of each turn in them."""
     controls = [*MARKERS, *tokenizer.special_strings]
@@ -125,7 +136,7 @@ def _splice(
     ids[ranges(separator + 1, text_sizes)] = text_ids
     steps = np.zeros(len(ids) + 1, np.int8)
     steps[separator[learned] + 1] += 1
-    steps[closing[learned] + learn_closing_marker] -= 1
+    steps[closing[learned] + with_closing] -= 1
     return ids, steps.cumsum()[:-1] > 0, bounds
 
 
@@ -134,10 +145,15 @@ def _decode(tokenizer: ByteTokenizer, ids: np.ndarray, mask: np.ndarray) -> dict
     markers = np.flatnonzero(ids >= tokenizer.size)
     rendered, segments, learned = [], [], []
     for start, end in zip(markers, [*markers[1:], len(ids)], strict=True):
-        marker, content, in_loss = MARKERS[ids[start] - tokenizer.size], ids[start + 1 : end], mask[start + 1 : end]
+        marker, content, in_loss = MARKERS[
+            ids[start] - tokenizer.size
+        ], ids[start + 1 : end], mask[start + 1 : end]
         escaped = tokenizer.decode(content)
         rendered += [marker, escaped]
         segments.append(unescape(escaped))
-        learned += [marker if mask[start] else "", unescape(escaped if in_loss.all() else tokenizer.decode(content[in_loss]))]
+        learned += [
+            marker if mask[start] else "",
+            unescape(escaped if in_loss.all() else tokenizer.decode(content[in_loss])),
+        ]
     turns = [{"role": role, "text": text} for role, text in zip(segments[0::3], segments[1::3], strict=True)]
     return {"rendered": "".join(rendered), "turns": turns, "learned": "".join(learned)}

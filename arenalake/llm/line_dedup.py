@@ -94,7 +94,9 @@ def _fingerprints(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
         return F.struct(line["hash"].alias("fingerprint"), extensions.alias("extensions"))
 
     selected = F.filter(F.transform(lines, candidate), lambda line: F.size(line["extensions"]) > 0)
-    hashed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _hashed_lines("text").alias("lines"))
+    hashed = docs.select(
+        "doc_id", F.xxhash64("text").alias("text_hash"), _hashed_lines("text").alias("lines")
+    )
     return hashed.select(*_DOCUMENT, F.inline(selected))
 
 
@@ -117,7 +119,11 @@ def _without_lines(text: str, cuts: str) -> Column:
     """The text without the lines of some ascending numbers, in time linear in its length."""
     previous = F.slice(F.array_prepend(cuts, -1), 1, F.size(cuts))
     stretches = F.zip_with(
-        previous, cuts, lambda before, cut: F.array_append(F.array_repeat(F.lit(False), cut - before - 1), True)
+        previous, cuts, lambda before, cut: F.array_append(
+            F.array_repeat(F.lit(False), cut - before - 1), True
+        )
+    )
+    kept = F.zip_with(
+        F.split(text, "\n"), F.flatten(stretches), lambda line, cut: F.when(cut, None).otherwise(line)
     )
-    kept = F.zip_with(F.split(text, "\n"), F.flatten(stretches), lambda line, cut: F.when(cut, None).otherwise(line))
     return F.array_join(kept, "\n")

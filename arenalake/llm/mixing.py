@@ -44,8 +44,12 @@ def sized_documents(docs: DataFrame) -> DataFrame:
     A null text has size 0. Rows equal in id, source and text are one document. Null is an id, and a
     source, like any other.
     """
-    rows = docs.select("doc_id", F.col("source").cast("string"), F.xxhash64("text").alias("text_hash"), "text")
-    return materialize(map_texts(rows, lambda texts: {"size": texts.word_counts}, "size long", DOCUMENT).distinct())
+    rows = docs.select(
+        "doc_id", F.col("source").cast("string"), F.xxhash64("text").alias("text_hash"), "text"
+    )
+    return materialize(
+        map_texts(rows, lambda texts: {"size": texts.word_counts}, "size long", DOCUMENT).distinct()
+    )
 
 
 def cyclic_weights(sized: DataFrame, pattern: Sequence[float]) -> DataFrame:
@@ -55,7 +59,9 @@ def cyclic_weights(sized: DataFrame, pattern: Sequence[float]) -> DataFrame:
     return sized.select("source").distinct().withColumn("weight", weight)
 
 
-def source_targets(sized: DataFrame, weights: DataFrame, share: float = 1.0, max_epochs: int = 3) -> DataFrame:
+def source_targets(
+    sized: DataFrame, weights: DataFrame, share: float = 1.0, max_epochs: int = 3
+) -> DataFrame:
     """Each `source` with its `source_size` and its `target`, its part by weight of `share` of all sizes.
 
     No target exceeds `max_epochs` times its source; the excess goes to the others by weight. A source
@@ -68,7 +74,7 @@ def source_targets(sized: DataFrame, weights: DataFrame, share: float = 1.0, max
     ceiling = F.when(weight > 0, F.col("source_size") * max_epochs).otherwise(0)
     filling = Window.orderBy(F.try_divide(ceiling, weight), "source")
     full, everyone = filling.rowsBetween(Window.unboundedPreceding, -1), Window.partitionBy()
-    # The tokens per unit of weight if just the sources before this one were full. The true level is the greatest.
+    # The tokens per unit of weight if just the earlier sources were full. The true level is the greatest.
     level = F.try_divide(
         F.sum("source_size").over(everyone) * share - or_zero(F.sum(ceiling).over(full)),
         F.sum(weight).over(everyone) - or_zero(F.sum(weight).over(full)),
@@ -89,7 +95,9 @@ def mix(sized: DataFrame, targets: DataFrame, layout: Layout = Layout()) -> Data
     if layout.block_length < 1 or layout.shard_blocks < 1:
         raise ValueError("block_length and shard_blocks must be positive")
     within_slot = F.col("offset") < F.col("slot_length")
-    pieces = lookup(_blocks(sized, layout), _slots(targets, layout), ["source", "block"], "inner", within_slot)
+    pieces = lookup(
+        _blocks(sized, layout), _slots(targets, layout), ["source", "block"], "inner", within_slot
+    )
     length = F.least("length", F.col("slot_length") - F.col("offset")).alias("length")
     return pieces.select("shard", "slot", "epoch", "block", *DOCUMENT, "size", "start", length, "offset")
 
@@ -104,7 +112,9 @@ def mixed_documents(docs: DataFrame, pieces: DataFrame) -> DataFrame:
         .alias("stretches")
     )
     passes = taken.groupBy(*DOCUMENT).agg(F.collect_list(F.struct("stretches")).alias("passes"))
-    document = F.struct("doc_id", F.col("source").cast("string").alias("source"), F.xxhash64("text").alias("text_hash"))
+    document = F.struct(
+        "doc_id", F.col("source").cast("string").alias("source"), F.xxhash64("text").alias("text_hash")
+    )
     # The window that drops repeated rows and the join share one shuffle of the texts.
     rows = (
         docs.select(document.alias("document"), F.struct("*").alias("row"))
@@ -117,7 +127,9 @@ def mixed_documents(docs: DataFrame, pieces: DataFrame) -> DataFrame:
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "text", 1 << 22):
             texts = map(_excerpt, batch["text"].cast(pa.binary()).to_pylist(), batch["stretches"].to_pylist())
-            yield pa.record_batch({"row": batch["row"], "text": pa.array(texts, pa.binary()).view(pa.string())})
+            yield pa.record_batch(
+                {"row": batch["row"], "text": pa.array(texts, pa.binary()).view(pa.string())}
+            )
 
     excerpts = rows.mapInArrow(cut, rows.drop("stretches").schema)
     return excerpts.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
@@ -188,7 +200,9 @@ def _slots(targets: DataFrame, layout: Layout) -> DataFrame:
             yield from _draw_shards(group, shards, layout)
 
     by_group = quotas.repartition(groups, "shard_group").sortWithinPartitions("shard_group", "source")
-    return by_group.mapInArrow(draw, "shard long, slot long, source string, epoch long, block long, slot_length long")
+    return by_group.mapInArrow(
+        draw, "shard long, slot long, source string, epoch long, block long, slot_length long"
+    )
 
 
 def _draw_shards(quotas: pa.RecordBatch, shards: int, layout: Layout) -> Iterator[pa.RecordBatch]:

@@ -109,7 +109,9 @@ def _sketches(rows: DataFrame, similarity: Similarity) -> DataFrame:
                 }
             )
 
-    sketched = rows.mapInArrow(sketch, "doc_id long, text_hash long, n_shingles long, set_hash binary, registers binary")
+    sketched = rows.mapInArrow(
+        sketch, "doc_id long, text_hash long, n_shingles long, set_hash binary, registers binary"
+    )
     least = F.min(F.struct("text_hash", "n_shingles", "set_hash", "registers"))
     return materialize(sketched.groupBy("doc_id").agg(least.alias("least")).select("doc_id", "least.*"))
 
@@ -127,28 +129,46 @@ def _with_representatives(sketches: DataFrame) -> DataFrame:
 def _bucket_members(representatives: DataFrame, similarity: Similarity) -> DataFrame:
     """The documents in every bucket that holds several, with its least id as `leader`."""
     width = similarity.band_registers * LEVEL.itemsize
-    keys = [F.xxhash64(F.lit(band), F.substring("registers", band * width + 1, width)) for band in range(similarity.bands)]
-    banded = representatives.select("doc_id", "n_shingles", F.posexplode(F.array(*keys)).alias("band", "bucket"))
+    keys = [
+        F.xxhash64(F.lit(band), F.substring("registers", band * width + 1, width))
+        for band in range(similarity.bands)
+    ]
+    banded = representatives.select(
+        "doc_id", "n_shingles", F.posexplode(F.array(*keys)).alias("band", "bucket")
+    )
     shared = materialize(
         banded.groupBy("bucket")
         .agg(F.min("doc_id").alias("leader"), F.count("*").alias("documents"))
         .where(F.col("documents") > 1)
         .drop("documents")
     )
-    return materialize(lookup(banded, shared, ["bucket"], "inner")).withColumn("component_id", F.col("doc_id"))
+    return materialize(
+        lookup(banded, shared, ["bucket"], "inner")
+    ).withColumn("component_id", F.col("doc_id"))
 
 
 def _candidates(rows: DataFrame, representatives: DataFrame, members: DataFrame) -> DataFrame:
     """The sketch and text of each document that shares a bucket, and the `leader` that it follows, if any."""
-    closeness = F.when(F.col("leader") != F.col("doc_id"), F.struct("count", (-F.col("leader")).alias("rank")))
-    leaders = members.groupBy("doc_id", "leader").count().groupBy("doc_id").agg(F.max_by("leader", closeness).alias("leader"))
+    closeness = F.when(
+        F.col("leader") != F.col("doc_id"), F.struct("count", (-F.col("leader")).alias("rank"))
+    )
+    leaders = (
+        members.groupBy("doc_id", "leader")
+        .count()
+        .groupBy("doc_id")
+        .agg(F.max_by("leader", closeness).alias("leader"))
+    )
     described, counted = materialize_measuring(
         representatives.select("doc_id", "text_hash", "n_shingles", "registers").join(leaders, "doc_id"),
         count=F.count("*"),
     )
     keys = described.select("doc_id", "text_hash")
     keys = F.broadcast(keys) if counted["count"] <= MAX_BROADCAST_KEYS else keys
-    texts = rows.join(keys, ["doc_id", "text_hash"], "left_semi").groupBy("doc_id").agg(F.first("text").alias("text"))
+    texts = (
+        rows.join(keys, ["doc_id", "text_hash"], "left_semi")
+        .groupBy("doc_id")
+        .agg(F.first("text").alias("text"))
+    )
     return materialize(described.join(texts, "doc_id"))
 
 
@@ -158,16 +178,24 @@ def _relabelled(rows: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _block_count(documents: Column, shingles: Column, similarity: Similarity) -> Column:
-    needed = F.greatest(divide_up(documents, similarity.block_documents), divide_up(shingles, similarity.block_shingles))
+    needed = F.greatest(
+        divide_up(documents, similarity.block_documents), divide_up(shingles, similarity.block_shingles)
+    )
     return F.least(needed, documents)
 
 
 def _leader_tiles(candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """One tile per block of a leader's followers, with the leader in each."""
     followers = candidates.where(F.col("leader").isNotNull()).select("doc_id", "n_shingles", "leader")
-    blocks = followers.groupBy("leader").agg(_block_count(F.count("*"), F.sum("n_shingles"), similarity).alias("blocks"))
-    seated = lookup(followers, blocks, ["leader"], "inner").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
-    leading = blocks.withColumns({"doc_id": F.col("leader"), "block": F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))})
+    blocks = followers.groupBy("leader").agg(
+        _block_count(F.count("*"), F.sum("n_shingles"), similarity).alias("blocks")
+    )
+    seated = lookup(followers, blocks, ["leader"], "inner").withColumn(
+        "block", F.pmod(F.xxhash64("doc_id"), "blocks")
+    )
+    leading = blocks.withColumns(
+        {"doc_id": F.col("leader"), "block": F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))}
+    )
     return seated.unionByName(leading, allowMissingColumns=True).select(
         F.xxhash64("leader", "block").alias("tile"),
         F.lit(_BOTH).alias("role"),
@@ -191,12 +219,16 @@ def _bucket_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
             F.col("main.component_id").alias("main"),
             _block_count(F.col("main.documents"), F.col("main.shingles"), similarity).alias("main_blocks"),
             _block_count(
-                F.col("documents") - F.col("main.documents"), F.col("shingles") - F.col("main.shingles"), similarity
+                F.col("documents") - F.col(
+                    "main.documents"
+                ), F.col("shingles") - F.col("main.shingles"), similarity
             ).alias("other_blocks"),
         )
     )
     in_main, ticket = F.col("component_id") == F.col("main"), F.xxhash64("doc_id")
-    block = F.when(in_main, F.col("other_blocks") + F.pmod(ticket, "main_blocks")).otherwise(F.pmod(ticket, "other_blocks"))
+    block = F.when(
+        in_main, F.col("other_blocks") + F.pmod(ticket, "main_blocks")
+    ).otherwise(F.pmod(ticket, "other_blocks"))
     met = F.col("other_blocks") + F.when(in_main, 0).otherwise(F.col("main_blocks"))
     meetings = lookup(members, plans, ["bucket"], "inner").withColumns(
         {"block": block, "opposite": F.explode(F.sequence(F.lit(0), met - 1))}
@@ -240,7 +272,9 @@ def _screen(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterat
         for pairs in _tile_pairs(rows):
             first, second = pairs
             sizes_allow = 100 * size[pairs].min(axis=0) >= similarity.min_percent * size[pairs].max(axis=0)
-            pairs = pairs[:, sizes_allow & (component[first] != component[second]) & ~is_suspect[pairs].all(axis=0)]
+            pairs = pairs[
+                :, sizes_allow & (component[first] != component[second]) & ~is_suspect[pairs].all(axis=0)
+            ]
             first, second = pairs
             pairs = pairs[:, (band_values[first] == band_values[second]).argmax(axis=1) >= band[first]]
             is_suspect[pairs[:, _plausible(levels[pairs], size[pairs], similarity)]] = True

@@ -47,13 +47,19 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     Repeated rows count once, and of different vectors under one id the least.
     """
     is_finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
-    usable = vectors.where(F.col("vec_id").isNotNull() & is_finite & F.exists("embedding", lambda value: value != 0))
-    return usable.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.min("embedding").alias("embedding"))
+    usable = vectors.where(
+        F.col("vec_id").isNotNull() & is_finite & F.exists("embedding", lambda value: value != 0)
+    )
+    return usable.groupBy(
+        F.col("vec_id").cast("long").alias("vec_id")
+    ).agg(F.min("embedding").alias("embedding"))
 
 
 def build_index(vectors: DataFrame, tables: int = 8, bucket_rows: int = 256, seed: int = 0) -> Index:
-    """Hash all `usable_vectors` into buckets of about `bucket_rows`. Shorter vectors are padded with zeros."""
-    rows, seen = materialize_measuring(usable_vectors(vectors), count=F.count("*"), dimension=F.max(F.size("embedding")))
+    """Hash all `usable_vectors` into buckets of about `bucket_rows`. Short ones are padded with zeros."""
+    rows, seen = materialize_measuring(
+        usable_vectors(vectors), count=F.count("*"), dimension=F.max(F.size("embedding"))
+    )
     bits = max((seen["count"] // bucket_rows).bit_length() - 1, _MIN_BITS)
     family = HashFamily(seen["dimension"] or 1, bits, tables, seed)
     return Index(materialize(_with_buckets(rows, family, probes=1)), family)
@@ -73,7 +79,9 @@ def tune_probes(
     if not wanted.num_rows:
         return Tuning(1, 1.0)
     query = np.searchsorted(sample["vec_id"].to_numpy(), wanted["query_id"].to_numpy())
-    homes = from_lists(wanted["buckets"].combine_chunks())[0].reshape(-1, family.tables) & ((1 << family.bits) - 1)
+    homes = from_lists(
+        wanted["buckets"].combine_chunks()
+    )[0].reshape(-1, family.tables) & ((1 << family.bits) - 1)
     tried = 16
     while True:
         needed = np.full(len(query), np.inf)
@@ -103,7 +111,9 @@ def search(index: Index, queries: DataFrame, k: int, probes: int, tile_rows: int
 
     def nearest(asking: DataFrame, probes: int) -> DataFrame:
         probing = materialize(_with_buckets(asking, index.family, probes))
-        found = materialize(_best(_rerank(_tiles(stored, probing, tile_rows), index.family.dimension, k + 1), k + 1))
+        found = materialize(
+            _best(_rerank(_tiles(stored, probing, tile_rows), index.family.dimension, k + 1), k + 1)
+        )
         served = found.where(F.col("rank") == k + 1).select("query_id")
         short = materialize(asking.join(served.toDF("vec_id"), "vec_id", "left_anti"))
         if probes >= 1 << index.family.bits or short.isEmpty():
@@ -112,7 +122,9 @@ def search(index: Index, queries: DataFrame, k: int, probes: int, tile_rows: int
 
     answers = nearest(distinct, probes).select(F.col("query_id").alias("asked_as"), "vec_id", "score")
     asked = lookup(askers, distinct.withColumnRenamed("vec_id", "asked_as"), ["embedding"], "inner")
-    answered = lookup(asked.select(F.col("vec_id").alias("query_id"), "asked_as"), answers, ["asked_as"], "inner")
+    answered = lookup(
+        asked.select(F.col("vec_id").alias("query_id"), "asked_as"), answers, ["asked_as"], "inner"
+    )
     return _best(answered.where("query_id != vec_id"), k)
 
 
@@ -133,17 +145,28 @@ def _with_buckets(rows: DataFrame, family: HashFamily, probes: int) -> DataFrame
     step = max(1, _CELLS_PER_STEP // max(4 * probes, family.dimension))
 
     def assign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (batch[start : start + step] for batch in batches for start in range(0, batch.num_rows, step)):
+        for part in (
+            batch[start : start + step] for batch in batches for start in range(0, batch.num_rows, step)
+        ):
             vectors = _matrix(part["embedding"], family.dimension)
-            buckets = np.hstack([family.probes(vectors, table, probes) + (table << family.bits) for table in range(family.tables)])
-            yield part.append_column("buckets", to_lists(buckets.ravel(), np.arange(len(buckets) + 1) * buckets.shape[1]))
+            buckets = np.hstack(
+                [
+                    family.probes(vectors, table, probes) + (table << family.bits)
+                    for table in range(family.tables)
+                ]
+            )
+            yield part.append_column(
+                "buckets", to_lists(buckets.ravel(), np.arange(len(buckets) + 1) * buckets.shape[1])
+            )
 
     return rows.mapInArrow(assign, extended_schema(rows, "buckets array<long>"))
 
 
 def _tiles(stored: DataFrame, probing: DataFrame, tile_rows: int) -> DataFrame:
     """Vectors and queries by `tile`. In a crowded bucket, each part of one side meets each of the other."""
-    sides = stored.withColumn("is_query", F.lit(False)).unionByName(probing.withColumn("is_query", F.lit(True)))
+    sides = stored.withColumn("is_query", F.lit(False)).unionByName(
+        probing.withColumn("is_query", F.lit(True))
+    )
     entries = sides.select("vec_id", "embedding", "is_query", F.explode("buckets").alias("bucket"))
     probed = materialize(
         entries.groupBy("bucket")
@@ -185,7 +208,9 @@ def _scan(index: Index, query_ids: np.ndarray, queries: np.ndarray, k: int) -> D
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _top_scores(query_ids, queries, batch["vec_id"].to_numpy(), _matrix(batch["embedding"], dimension), k)
+            yield from _top_scores(
+                query_ids, queries, batch["vec_id"].to_numpy(), _matrix(batch["embedding"], dimension), k
+            )
 
     return index.rows.select("vec_id", "embedding").mapInArrow(scan, _SCORED)
 
@@ -211,10 +236,14 @@ def _top_scores(
             scores += asked[query] * offered[row]
         bounds = run_bounds(query)
         best = np.lexsort((ids[row], -scores, query))[ranges(bounds[:-1], np.minimum(np.diff(bounds), k))]
-        yield pa.record_batch({"query_id": query_ids[start + query[best]], "vec_id": ids[row[best]], "score": scores[best]})
+        yield pa.record_batch(
+            {"query_id": query_ids[start + query[best]], "vec_id": ids[row[best]], "score": scores[best]}
+        )
 
 
 def _best(scored: DataFrame, k: int) -> DataFrame:
     """The `k` best distinct vectors of each query. Spark applies the limit before the shuffle too."""
     rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return scored.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k).distinct()
+    return (
+        scored.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k).distinct()
+    )

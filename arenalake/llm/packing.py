@@ -17,7 +17,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arenalake.llm.arrays import bounds_of, extended_schema, from_binary, owners, ranges, sliced, to_binary, to_lists
+from arenalake.llm.arrays import (
+    bounds_of,
+    extended_schema,
+    from_binary,
+    owners,
+    ranges,
+    sliced,
+    to_binary,
+    to_lists,
+)
 from arenalake.llm.queues import with_queue_offset
 from arenalake.llm.shipping import ship
 from arenalake.llm.tokenizer import ByteTokenizer
@@ -26,7 +35,9 @@ from arenalake.scratch import materialize_measuring
 # Credit is counted in integers with this many binary places, so that all tasks agree on it.
 CREDIT_BITS = 24
 
-_PIECE = "start long, length long, doc_tokens long, sequence_id long, offset long, queue_offset long, ids binary"
+_PIECE = (
+    "start long, length long, doc_tokens long, sequence_id long, offset long, queue_offset long, ids binary"
+)
 
 
 @dataclass(frozen=True)
@@ -83,7 +94,9 @@ def pack(
         raise ValueError("sequence_length and min_quantum must be positive, and no weight negative")
     tokenizer = ByteTokenizer(tokenizer_path)
     id_type = "<u2" if max(tokenizer.size - 1, separator_id) < 1 << 16 else "<u4"
-    encoded, counted = materialize_measuring(_encoded(docs, tokenizer, separator_id, id_type), count=F.count("*"))
+    encoded, counted = materialize_measuring(
+        _encoded(docs, tokenizer, separator_id, id_type), count=F.count("*")
+    )
     queue, schedule = _plan_queues(encoded, sequence_length, weights, min_quantum)
     identity = ["doc_id", "source", "text_hash"]
     queued = with_queue_offset(
@@ -118,7 +131,9 @@ def assemble_sequences(pieces: DataFrame, padding_id: int, sequence_length: int
 
 
 def _encoded(docs: DataFrame, tokenizer: ByteTokenizer, separator_id: int, id_type: str) -> DataFrame:
-    rows = docs.select("doc_id", F.col("source").cast("string"), F.xxhash64("text").alias("text_hash"), "text")
+    rows = docs.select(
+        "doc_id", F.col("source").cast("string"), F.xxhash64("text").alias("text_hash"), "text"
+    )
     shared = ship(docs.sparkSession, tokenizer)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,7 +172,9 @@ def _by_source(values: Mapping[str | None, float], default: float) -> Column:
     return F.coalesce(*cases, F.lit(default))
 
 
-def _pieces(batch: pa.RecordBatch, schedule: RoundRobin, sequence_length: int, id_type: str) -> pa.RecordBatch:
+def _pieces(
+    batch: pa.RecordBatch, schedule: RoundRobin, sequence_length: int, id_type: str
+) -> pa.RecordBatch:
     """Cut documents at the ends of their visits, and again where a sequence ends during a visit."""
     queues, offsets, sizes = (batch[name].to_numpy() for name in ("queue", "queue_offset", "doc_tokens"))
     document, start, length, position = schedule.visits(queues, offsets, sizes)

@@ -57,7 +57,9 @@ def find_personal_data(docs: DataFrame, min_probability: float = 0.6) -> DataFra
     scored = candidates.withColumn("probability", fit_span_model(candidates).probability())
     accepted = scored.where(F.coalesce("passes_rule", F.col("probability") >= min_probability))
     is_base = F.col("passes_rule").isNotNull()
-    forwards, backwards = (Window.partitionBy(*_DOCUMENT).orderBy(order) for order in (F.asc("start"), F.desc("start")))
+    forwards, backwards = (
+        Window.partitionBy(*_DOCUMENT).orderBy(order) for order in (F.asc("start"), F.desc("start"))
+    )
     touches_base = (F.max(F.when(is_base, F.col("end"))).over(forwards) > F.col("start")) | (
         F.min(F.when(is_base, F.col("start"))).over(backwards) < F.col("end")
     )
@@ -70,7 +72,7 @@ def find_personal_data(docs: DataFrame, min_probability: float = 0.6) -> DataFra
 
 
 def candidate_spans(docs: DataFrame) -> DataFrame:
-    """Every proposed span with its `votes` and `shape`, and for base kinds `passes_rule`. It holds no text."""
+    """Every proposed span with its `votes` and `shape`, and for base kinds `passes_rule`, but no text."""
     value = F.col("value")
     in_order = Window.partitionBy(*_DOCUMENT, "kind").orderBy("index")
     is_first_copy = F.lag("index", default=-1).over(in_order) != F.col("index")
@@ -88,7 +90,15 @@ def candidate_spans(docs: DataFrame) -> DataFrame:
         judged.withColumn("is_first_copy", is_first_copy)
         .where("is_first_copy")
         .withColumn("end", F.sum("advance").over(in_order))
-        .select(*_DOCUMENT, "kind", (F.col("end") - F.col("length")).alias("start"), "end", "passes_rule", "votes", "shape")
+        .select(
+            *_DOCUMENT,
+            "kind",
+            (F.col("end") - F.col("length")).alias("start"),
+            "end",
+            "passes_rule",
+            "votes",
+            "shape",
+        )
     )
 
 
@@ -98,7 +108,9 @@ def fit_span_model(candidates: DataFrame) -> SpanModel:
     # At most 3 ** labelers * 2 ** shapes rows.
     combinations = sorted(candidates.groupBy("votes", "shape").count().collect())
     table = np.array([[*row.votes, *row.shape, row["count"]] for row in combinations], float)
-    cast, shape, counts = np.split(table.reshape(-1, len(labelers) + len(shapes) + 1), [len(labelers), -1], axis=1)
+    cast, shape, counts = np.split(
+        table.reshape(-1, len(labelers) + len(shapes) + 1), [len(labelers), -1], axis=1
+    )
     reliabilities = estimate_reliabilities(cast, counts[:, 0])
     soft_labels = sigmoid(cast @ logit(reliabilities))
 
@@ -112,7 +124,10 @@ def fit_span_model(candidates: DataFrame) -> SpanModel:
         ridge=1.0,
     )
     names = [*(f"votes.{name}" for name in labelers), *(f"shape.{name}" for name in shapes)]
-    return SpanModel(dict(zip(labelers, reliabilities.tolist(), strict=True)), dict(zip(names, weights.tolist(), strict=True)))
+    return SpanModel(
+        dict(zip(labelers, reliabilities.tolist(), strict=True)),
+        dict(zip(names, weights.tolist(), strict=True)),
+    )
 
 
 def estimate_reliabilities(cast: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -142,7 +157,9 @@ def _matches(docs: DataFrame) -> DataFrame:
     present = F.array(*(F.col("text").rlike(need) for need in needs))
 
     def values_of(kind: Kind) -> Column:
-        return F.when(F.col("present")[needs.index(kind.needs)], F.regexp_extract_all("text", F.lit(kind.pattern), 0))
+        return F.when(
+            F.col("present")[needs.index(kind.needs)], F.regexp_extract_all("text", F.lit(kind.pattern), 0)
+        )
 
     def describe(value: Column, index: Column) -> Column:
         gap = F.get("gaps", index)
@@ -155,14 +172,19 @@ def _matches(docs: DataFrame) -> DataFrame:
 
     def found(number: int, kind: Kind) -> Column:
         values = F.col("values")[number]
-        described = F.struct(F.lit(number).alias("kind"), values.alias("values"), F.split("text", kind.pattern).alias("gaps"))
+        described = F.struct(
+            F.lit(number).alias("kind"), values.alias("values"), F.split("text", kind.pattern).alias("gaps")
+        )
         return F.when(F.size(values) > 0, described)
 
     return (
         docs.select("doc_id", "text", present.alias("present"))
         .select("doc_id", "text", F.array(*map(values_of, KINDS)).alias("values"))
         .withColumn("text_hash", F.xxhash64("text"))
-        .select(*_DOCUMENT, F.inline(F.array_compact(F.array(*(found(*numbered) for numbered in enumerate(KINDS))))))
+        .select(
+            *_DOCUMENT,
+            F.inline(F.array_compact(F.array(*(found(*numbered) for numbered in enumerate(KINDS))))),
+        )
         .select(*_DOCUMENT, "kind", F.inline(F.transform("values", describe)))
     )
 

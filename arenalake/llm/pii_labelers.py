@@ -24,7 +24,7 @@ GIVEN_NAMES = (
     "Philippe|Pierre|Richard|Robert|Sabine|Sarah|Sophie|Stefan|Susan|Thomas|Ursula|William|Wolfgang"
 )
 # Words that introduce a number or code which belongs to a thing and not to a person.
-IMPERSONAL_CUES = "version|release|build|section|isbn|order|invoice|serial|commit|checksum|hash|sha[0-9]*|md5|uuid"
+IMPERSONAL_CUES = "version|release|build|section|isbn|order|invoice|serial|commit|checksum|hash|sha[0-9]*|md5"
 
 
 @dataclass(frozen=True)
@@ -53,7 +53,11 @@ def digits_of(value: Column) -> Column:
 
 def passes_luhn(value: Column) -> Column:
     def weighted(digit: Column, place: Column) -> Column:
-        return F.when(place % 2 == 0, digit).otherwise(F.translate(digit, "0123456789", "0246813579")).cast("int")
+        return (
+            F.when(place % 2 == 0, digit)
+            .otherwise(F.translate(digit, "0123456789", "0246813579"))
+            .cast("int")
+        )
 
     digits = F.regexp_extract_all(F.reverse(value), F.lit("[0-9]"), 0)
     return F.aggregate(F.transform(digits, weighted), F.lit(0), lambda total, term: (total + term) % 10) == 0
@@ -124,7 +128,8 @@ KINDS = (
     Kind(
         "spelled_email",
         needs=r"[\[(](?i:at)[\])]",
-        pattern=r"(?<![\w.%+-])[\w.%+-]++ ?[\[(](?i:at)[\])] ?[\w-]++(?:(?:\.| ?[\[(](?i:dot)[\])] ?)[\w-]++)++",
+        pattern=r"(?<![\w.%+-])[\w.%+-]++ ?[\[(](?i:at)[\])] ?"
+        r"[\w-]++(?:(?:\.| ?[\[(](?i:dot)[\])] ?)[\w-]++)++",
         strict=r"(?i)[\[(]dot[\])]",
         known=rf"(?i)\W({COMMON_DOMAINS})$",
         cues=_MAIL_CUES,
@@ -153,7 +158,8 @@ KINDS = (
         pattern=_APART_BEFORE
         + r"(?:(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}|0[0-9]{1,4}(?:[ /.-][0-9]{2,8}+){1,4}+)"
         + _APART_AFTER,
-        strict=r"^(\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}[.-])[2-9][0-9]{2}[.-][0-9]{4}$|^0[1-9]([ .][0-9]{2}){4}$",
+        strict=r"^(\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}[.-])[2-9][0-9]{2}[.-][0-9]{4}$"
+        r"|^0[1-9]([ .][0-9]{2}){4}$",
         foreign=r"^[0-9]{1,2}[/.-][0-9]{2}([/.-][0-9]{2,4})?$",
         cues=_PHONE_CUES,
     ),
@@ -202,7 +208,9 @@ KINDS = (
 def by_kind(test: Callable[[Kind], Column | None]) -> Column:
     """The outcome of a test for the kind whose number a row holds in `kind`; null if it has no such test."""
     tests = {number: test(kind) for number, kind in enumerate(KINDS)}
-    return F.coalesce(*(F.when(F.col("kind") == number, test) for number, test in tests.items() if test is not None))
+    return F.coalesce(
+        *(F.when(F.col("kind") == number, test) for number, test in tests.items() if test is not None)
+    )
 
 
 def votes(value: Column, before: Column) -> dict[str, Column]:
@@ -212,7 +220,9 @@ def votes(value: Column, before: Column) -> dict[str, Column]:
         return by_kind(lambda kind: value.rlike(getattr(kind, field)) if getattr(kind, field) else None)
 
     def follows(cues: str) -> Column:
-        return before.rlike(rf"(?iu)(?<!\p{{L}})({cues})(?!\p{{L}})(\W+(is|at|me|us|on|no|number|address)){{0,3}}\W*$")
+        return before.rlike(
+            rf"(?iu)(?<!\p{{L}})({cues})(?!\p{{L}})(\W+(is|at|me|us|on|no|number|address)){{0,3}}\W*$"
+        )
 
     def vote(supports: Column, objects: Column) -> Column:
         return F.when(supports, 1).when(objects, -1).otherwise(0)

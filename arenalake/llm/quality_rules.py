@@ -107,17 +107,27 @@ def judge(
         return {**counts, "base_failed": base_failed, "kept": kept, "probability": probability}
 
     counts = ", ".join(f"{name} long" for name in BASE_COUNTS)
-    return map_texts(docs, verdicts, f"{counts}, base_failed boolean, kept boolean, probability double", carry)
+    return map_texts(
+        docs, verdicts, f"{counts}, base_failed boolean, kept boolean, probability double", carry
+    )
 
 
 def _ngram_buckets(texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each kind of n-gram, the bucket of every occurrence as a ragged array by text."""
-    words, characters = (texts.word_hashes(), texts.word_bounds), texts.code_points()
+    words, characters = (_with_ditto_marks(texts), texts.word_bounds), texts.code_points()
     kinds = [(*words, width) for width in WORD_WIDTHS] + [(*characters, width) for width in CHARACTER_WIDTHS]
     for kind, (symbols, symbol_bounds, width) in enumerate(kinds):
         starts, bounds = ngram_starts(symbol_bounds, width)
         buckets = window_hashes(symbols, width)[starts] >> (8 * symbols.itemsize - BUCKET_BITS)
-        yield buckets.astype(np.int64) + (kind << BUCKET_BITS), bounds
+        yield buckets.astype(np.int32) + (kind << BUCKET_BITS), bounds
+
+
+def _with_ditto_marks(texts: Texts) -> np.ndarray:
+    """Word hashes with one common mark for a word that repeats the one before, so that stutter shows."""
+    hashes = texts.word_hashes()
+    has_next, _ = ngram_starts(texts.word_bounds, 2)
+    hashes[1:][has_next[:-1] & (hashes[1:] == hashes[:-1])] = 1
+    return hashes
 
 
 def _frequencies(texts: Texts) -> dict[str, pa.Array]:

@@ -25,20 +25,28 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_quality_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled `doc_id` with its `label`, 1 for good and 0 for bad quality."""
-    return spark.read.parquet(input_path(data_dir, "labels")).select("doc_id", F.col("quality").alias("label"))
+    return spark.read.parquet(input_path(data_dir, "labels")).select(
+        "doc_id", F.col("quality").alias("label")
+    )
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, and whether the fixed rules and the n-gram classifier keep it."""
     docs = read_documents(spark, data_dir)
-    return quality_rules.judge(docs, quality_rules.fit_ngram_model(docs, read_quality_labels(spark, data_dir)))
+    return quality_rules.judge(
+        docs, quality_rules.fit_ngram_model(docs, read_quality_labels(spark, data_dir))
+    )
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
-    pieces = packing.pack(read_documents(spark, data_dir), tokenizer_file(BYTE_TOKENIZER), DOCUMENT_SEPARATOR_ID)
+    pieces = packing.pack(
+        read_documents(spark, data_dir), tokenizer_file(BYTE_TOKENIZER), DOCUMENT_SEPARATOR_ID
+    )
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "source")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "source"
+    )
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,11 +60,13 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     model = fit_quality_model(docs, read_quality_labels(spark, data_dir).where(~held_out))
     predicted = (F.col("score") >= 0.3).cast("int")
-    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    return score_quality(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's spans of personal data as `kind:start:end`, with counts and a digest of the base ones."""
+    """Each document's personal data as `kind:start:end`, with counts and a digest of the base spans."""
     docs = read_documents(spark, data_dir)
     order = F.array_position(F.lit([kind.name for kind in KINDS]), F.col("kind"))
     span = F.struct(order.alias("order"), "start", F.concat_ws(":", "kind", "start", "end").alias("label"))
@@ -71,7 +81,12 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         listing(span).alias("spans"),
     )
     listed = lookup(docs.select("doc_id").distinct(), found, ["doc_id"]).fillna("", ["base", "spans"])
-    return listed.select("doc_id", *(or_zero(name).alias(name) for name in counts), F.sha2("base", 256).alias("base_sha256"), "spans")
+    return listed.select(
+        "doc_id",
+        *(or_zero(name).alias(name) for name in counts),
+        F.sha2("base", 256).alias("base_sha256"),
+        "spans",
+    )
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,4 +114,6 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     targets = mixing.source_targets(sized, mixing.cyclic_weights(sized, SOURCE_WEIGHTS))
     taken = mixing.mix(sized, targets).groupBy(*mixing.DOCUMENT).agg(F.sum("length").alias("taken"))
     described = lookup(lookup(sized, taken, mixing.DOCUMENT), targets, ["source"])
-    return described.select("doc_id", "size", "source_size", "target", or_zero("taken").alias("taken"), "source")
+    return described.select(
+        "doc_id", "size", "source_size", "target", or_zero("taken").alias("taken"), "source"
+    )

@@ -48,7 +48,11 @@ def merge(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 
 def log_likelihoods(
-    first: np.ndarray, second: np.ndarray, first_sizes: np.ndarray, second_sizes: np.ndarray, similarities: np.ndarray
+    first: np.ndarray,
+    second: np.ndarray,
+    first_sizes: np.ndarray,
+    second_sizes: np.ndarray,
+    similarities: np.ndarray,
 ) -> np.ndarray:
     """For pairs of sketches of non-empty sets, how likely each Jaccard similarity makes what they show.
 
@@ -60,7 +64,9 @@ def log_likelihoods(
     share = (first_sizes / (first_sizes + second_sizes))[:, None]
     only_first, only_second = share - (1 - share) * similarities, 1 - share - share * similarities
     p_higher, p_lower = (
-        -np.log1p(-np.maximum(only, 1e-12) * (BASE - 1) / BASE) / np.log(BASE) for only in (only_first, only_second)
+        -np.log1p(
+            -np.maximum(only, 1e-12) * (BASE - 1) / BASE
+        ) / np.log(BASE) for only in (only_first, only_second)
     )
     equal = first.shape[1] - higher - lower
     values = higher * np.log(p_higher) + lower * np.log(p_lower) + equal * np.log1p(-p_higher - p_lower)

@@ -8,7 +8,15 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from arenalake.llm.arrays import bounds_of, extended_schema, from_binary, item_sums, ranges, sliced, to_binary
+from arenalake.llm.arrays import (
+    bounds_of,
+    byte_strings,
+    extended_schema,
+    from_binary,
+    item_sums,
+    sliced,
+    to_binary,
+)
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -35,7 +43,7 @@ class Texts:
         return len(self.word_counts)
 
     def as_bytes(self) -> list[bytes]:
-        return to_binary(self.data, self.bounds).to_pylist()
+        return byte_strings(to_binary(self.data, self.bounds))
 
     def count_bytes(self, chosen: np.ndarray) -> np.ndarray:
         """How many of each text's bytes a mask over `data` chooses."""
@@ -51,7 +59,7 @@ class Texts:
     def word_hashes(self) -> np.ndarray:
         """A 64-bit hash of every word, the same in every batch."""
         words, indices = self.distinct_words()
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, words.to_pylist()), np.uint64, len(words))[indices]
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, byte_strings(words)), np.uint64, len(words))[indices]
 
     def code_points(self) -> tuple[np.ndarray, np.ndarray]:
         """The characters of each text as a ragged array."""
@@ -71,9 +79,12 @@ def window_hashes(symbols: np.ndarray, width: int) -> np.ndarray:
 
 
 def ngram_starts(bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The positions at which `width` symbols of one text begin, as a ragged array by text."""
-    counts = np.maximum(np.diff(bounds) - width + 1, 0)
-    return ranges(bounds[:-1], counts), bounds_of(counts)
+    """A mask of the positions at which `width` symbols of one text begin, and their bounds by text."""
+    sizes = np.diff(bounds)
+    starts = np.ones(bounds[-1], bool)
+    for step in range(1, width):
+        starts[bounds[1:][sizes >= step] - step] = False
+    return starts, bounds_of(np.maximum(sizes - width + 1, 0))
 
 
 def map_texts(

@@ -94,7 +94,7 @@ def _repeat_words(texts: Texts) -> np.ndarray:
     words = scramble(texts.distinct_words()[1])
     windows = window_hashes(words, REPEAT_WINDOW)[starts] + owners(np.diff(bounds)).astype(np.uint64)
     _, kinds, occurrences = np.unique(windows, return_inverse=True, return_counts=True)
-    repeated_starts = starts[occurrences[kinds] > 1]
+    repeated_starts = np.flatnonzero(starts)[occurrences[kinds] > 1]
     covered = np.zeros(len(words), bool)
     for step in range(REPEAT_WINDOW):
         covered[repeated_starts + step] = True

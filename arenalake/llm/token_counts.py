@@ -47,7 +47,11 @@ class Vocabulary:
         """Build it from pieces. Any byte can also stand for itself, less likely than every piece."""
         fallback = min(log_probabilities.values(), default=0.0) - _BYTE_PENALTY
         pieces = {bytes([byte]): fallback for byte in range(256)}
-        pieces |= {piece.replace(WORD_START, " ").encode(): score for piece, score in log_probabilities.items() if piece}
+        pieces |= {
+            piece.replace(WORD_START, " ").encode(): score
+            for piece, score in log_probabilities.items()
+            if piece
+        }
         prefixes = sorted({piece[:end] for piece in pieces for end in range(len(piece) + 1)})
         states = {prefix: state for state, prefix in enumerate(prefixes, _ROOT)}
         parents = np.array([states[prefix[:-1]] for prefix in prefixes[1:]])
@@ -56,7 +60,9 @@ class Vocabulary:
         row = np.zeros(len(states) + 1, np.int32)
         row[branching] = np.arange(1, len(branching) + 1)
         children = np.zeros((len(branching) + 1, 256), np.min_scalar_type(len(states)))
-        children[row[parents], [prefix[-1] for prefix in prefixes[1:]]] = np.arange(_ROOT + 1, len(states) + 1)
+        children[
+            row[parents], [prefix[-1] for prefix in prefixes[1:]]
+        ] = np.arange(_ROOT + 1, len(states) + 1)
         costs = np.full(len(states) + 1, _NO_PIECE)
         for piece, score in pieces.items():
             costs[states[piece]] = round(-score / _COST_UNIT) << _COUNT_BITS | 1
@@ -120,10 +126,14 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, carry: Sequence[str] =
         return {
             "n_words": texts.word_counts,
             "n_tokens": item_sums(item_sums(tokens, by_word)[occurrences], texts.word_bounds),
-            "log_probability": item_sums(item_sums(-costs, by_word)[occurrences], texts.word_bounds) * _COST_UNIT,
+            "log_probability": item_sums(
+                item_sums(-costs, by_word)[occurrences], texts.word_bounds
+            ) * _COST_UNIT,
         }
 
-    return map_texts(docs, counts, "n_words long, n_tokens long, log_probability double", carry, batch_bytes=1 << 22)
+    return map_texts(
+        docs, counts, "n_words long, n_tokens long, log_probability double", carry, batch_bytes=1 << 22
+    )
 
 
 def _pretokens(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

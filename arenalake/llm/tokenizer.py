@@ -2,17 +2,18 @@
 
 import json
 import os
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from arenalake.llm.arrays import bounds_of, from_binary, to_binary
+from arenalake.llm.arrays import bounds_of, byte_strings, from_binary, to_binary
 
-# A worker forgets the words that it has encoded once they are this many.
+# A worker remembers the ids of about this many words, and of each at most this many bytes.
 _REMEMBERED_WORDS = 600_000
-_LONGEST_REMEMBERED_WORD = 64
+_LONGEST_REMEMBERED_IDS = 48
 _WORDS_PER_CALL = 8192
 
 
@@ -40,7 +41,12 @@ class ByteTokenizer:
             raise ValueError(f"{path} is not a byte-level tokenizer that leaves its input unchanged")
         added = {token["content"]: token["id"] for token in settings["added_tokens"]}
         self.special_strings = list(added)
-        self.size = max([*settings["model"]["vocab"].values(), *added.values()]) + 1
+        vocabulary = settings["model"]["vocab"]
+        self.size = max([*vocabulary.values(), *added.values()]) + 1
+        # The vocabulary writes every byte as one character.
+        self._token_bytes = np.zeros(self.size, np.int32)
+        self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        self._token_bytes[list(added.values())] = [len(token.encode()) for token in added]
         self._library = None
         self._known: dict[bytes, bytes] = {}
 
@@ -49,7 +55,7 @@ class ByteTokenizer:
         data, bounds = from_binary(texts)
         cuts = _safe_cuts(data, bounds)
         words = to_binary(data, cuts).dictionary_encode()
-        encoded = pa.array(self._encode_words(words.dictionary.to_pylist()), pa.large_binary())
+        encoded = pa.array(self._encode_words(byte_strings(words.dictionary)), pa.large_binary())
         ids, word_bounds = from_binary(encoded.take(words.indices), "<u4")
         return ids, word_bounds[np.searchsorted(cuts, bounds)]
 
@@ -66,20 +72,30 @@ class ByteTokenizer:
         return self._library
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        # Common words are met early, so the words met last are the ones to forget.
         if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
+            for _ in range(len(self._known) - _REMEMBERED_WORDS * 2 // 3):
+                self._known.popitem()
         encoded = list(map(self._known.get, words))
         missing = [index for index, ids in enumerate(encoded) if ids is None]
         for start in range(0, len(missing), _WORDS_PER_CALL):
             indices = missing[start : start + _WORDS_PER_CALL]
-            texts = [words[index].decode(errors="replace") for index in indices]
-            results = self._loaded().encode_batch_fast(texts, add_special_tokens=False)
-            for index, result in zip(indices, results, strict=True):
-                encoded[index] = np.array(result.ids, "<u4").tobytes()
-                if len(words[index]) <= _LONGEST_REMEMBERED_WORD:
-                    self._known[words[index]] = encoded[index]
+            new_ids = self._encode_new([words[index].decode(errors="replace") for index in indices])
+            for index, ids in zip(indices, new_ids, strict=True):
+                encoded[index] = ids
+                if len(ids) <= _LONGEST_REMEMBERED_IDS:
+                    self._known[words[index]] = ids
         return encoded
 
+    def _encode_new(self, words: list[str]) -> list[bytes]:
+        """Encode words joined into few strings, and tell their ids apart by the lengths of the tokens."""
+        breaks = [index for index, word in enumerate(words) if not (word[0] == " " and word[1:2].isalpha())]
+        strings = ["".join(words[start:end]) for start, end in pairwise([0, *breaks, len(words)])]
+        results = self._loaded().encode_batch_fast(strings, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(result.ids for result in results), "<u4")
+        word_bounds = bounds_of([len(word.encode()) for word in words])
+        return byte_strings(to_binary(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), word_bounds)))
+
 
 def _safe_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The ends of texts, and the spaces that follow visible ASCII or lead an ASCII letter."""
