@@ -73,7 +73,9 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_words: int = 5
 def _fingerprints(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
     """One row per line that is the minimum of a window, with its `extensions` over all such windows."""
     lines = F.col("lines")
-    reaches = [(back, ahead) for back in range(min_lines) for ahead in range(min_lines - back)]
+    # Only a window of two lines or more takes in the blank lines between them.
+    widest = max(min_lines, 2)
+    reaches = [(back, ahead) for back in range(widest) for ahead in range(widest - back)]
 
     def extension(index: Column, back: int, ahead: int) -> Column:
         """The window around a line, or null unless it is one and that line is its last minimum."""
@@ -82,7 +84,7 @@ def _fingerprints(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
         conditions = [
             *(least <= line["hash"] for line in window[:back]),
             *(least < line["hash"] for line in window[back + 1 :]),
-            F.lit(len(window) == min_lines) | (reduce(add, (line["words"] for line in window)) >= min_words),
+            F.lit(len(window) >= min_lines) | (reduce(add, (line["words"] for line in window)) >= min_words),
         ]
         content = F.xxhash64(*(line[part] for line in window for part in ("hash", "checksum")))
         first, last = window[0]["number"], window[-1]["number"]
