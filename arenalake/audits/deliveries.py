@@ -19,8 +19,8 @@ from arenalake.scratch import materialize
 
 
 def _by_offset(*keys: str) -> BlockedOrder:
-    """Offset order within a topic partition, in blocks of at most 4,096 records."""
-    block = F.shiftright("kafka_offset", 12)
+    """Offset order within a topic partition, in blocks of at most 262,144 records."""
+    block = F.shiftright("kafka_offset", 18)
     return BlockedOrder([*keys, "kafka_partition"], block, ["kafka_offset"])
 
 

@@ -9,7 +9,7 @@ from typing import Any, Literal, get_args, get_origin
 
 from arenalake.commands import COMMANDS
 from arenalake.session import start_session
-from arenalake.sources.topic import open_topic
+from arenalake.sources.topic import open_topic, session_settings
 
 _CONVERTERS = {int: int, date: date.fromisoformat}
 
@@ -18,9 +18,11 @@ def _option_settings(parameter: inspect.Parameter) -> dict[str, Any]:
     is_required = parameter.default is parameter.empty
     settings = {"required": True} if is_required else {"default": parameter.default}
     alternatives = get_args(parameter.annotation) or (parameter.annotation,)
+    named = {**settings, "metavar": parameter.name.upper()}
     if get_origin(parameter.annotation) is Literal:
-        listed = {"metavar": parameter.name.upper(), "help": "one of: %(choices)s"}
-        return {**settings, "choices": alternatives, **listed}
+        return {**named, "choices": alternatives, "help": "one of: %(choices)s"}
+    if get_origin(parameter.annotation) is Sequence:
+        return {**named, "nargs": "+", "choices": get_args(alternatives[0]), "help": "any of: %(choices)s"}
     return {**settings, "type": _CONVERTERS.get(alternatives[0], str)}
 
 
@@ -47,7 +49,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     command = arguments.pop("command")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("arenalake").setLevel(logging.INFO)
-    spark = start_session(f"arenalake {command}")
-    if arguments.get("topic"):
-        arguments["topic"] = open_topic(spark, arguments["topic"])
+    address = arguments.get("topic") or ""
+    spark = start_session(f"arenalake {command}", session_settings(address))
+    if address:
+        arguments["topic"] = open_topic(spark, address)
+        arguments["topic"].check_usable()
     COMMANDS[command](spark, **arguments)

@@ -1,23 +1,23 @@
 """The entry points of the command line. Each takes a session and plain arguments."""
 
-import json
-from dataclasses import asdict
+from collections.abc import Sequence
 from datetime import date
 from typing import Literal
 
 from pyspark.sql import SparkSession
 
-from arenalake import schemas
+from arenalake.faults import FAULTS
 from arenalake.jobs import inspection, merge
 from arenalake.jobs.activity import update_activity
 from arenalake.jobs.alerts import check_quality
 from arenalake.jobs.compaction import compact_bronze
 from arenalake.jobs.encode import land_actions
-from arenalake.jobs.end_to_end import run_all_stages
+from arenalake.jobs.end_to_end import refresh_lake, run_all_stages
 from arenalake.jobs.export import export_log, replay_export
 from arenalake.jobs.gold import refresh_gold, update_gold
 from arenalake.jobs.ingest import ingest_topic
-from arenalake.jobs.inject import FAULTS, write_faulty_log
+from arenalake.jobs.inject import write_faulty_log
+from arenalake.jobs.log_import import publish_logs
 from arenalake.jobs.publish import publish_files
 from arenalake.jobs.quarantine import RecordScreening, RepairedRecords
 from arenalake.jobs.ratings import update_ratings
@@ -28,10 +28,10 @@ from arenalake.layers.profiles import current_profiles
 from arenalake.layers.tables import SilverTables
 from arenalake.plans.catalog import all_queries
 from arenalake.sources import table
-from arenalake.sources.bronze import read_bronze
+from arenalake.sources.bronze import read_bronze, stream_bronze
 from arenalake.sources.inputs import read_input
 from arenalake.sources.match_logs import read_log_files
-from arenalake.sources.topic import Topic, stream_parquet
+from arenalake.sources.topic import Topic
 from arenalake.streaming.dedup import LiveEvents
 from arenalake.streaming.facts import LiveFacts
 from arenalake.streaming.kill_counts import LiveKillsByTier, LiveWeaponTrends
@@ -87,21 +87,20 @@ def follow_bronze(
     spark: SparkSession, bronze_dir: str, out_dir: str, every_seconds: int | None = None
 ) -> None:
     """Bring the live kill, damage and pickup tables up to date with Bronze's new files."""
-    bronze = stream_parquet(spark, bronze_dir, schemas.BRONZE)
-    wait_for(LiveFacts(spark, out_dir).start(bronze, every_seconds))
+    wait_for(LiveFacts(spark, out_dir).start(stream_bronze(spark, bronze_dir), every_seconds))
 
 
 def inject(
     spark: SparkSession,
-    fault: Literal[*FAULTS],
+    faults: Sequence[Literal[*FAULTS]],
     bronze_dir: str,
     out_dir: str,
     seed: int = 0,
     first_day: date | None = None,
     last_day: date | None = None,
 ) -> None:
-    """Write Bronze, or some of its ingestion days, with a deliberate fault, to test the jobs downstream."""
-    write_faulty_log(read_bronze(spark, bronze_dir, first_day, last_day), fault, out_dir, seed)
+    """Write Bronze, or some of its ingestion days, with deliberate faults, to test the jobs downstream."""
+    write_faulty_log(read_bronze(spark, bronze_dir, first_day, last_day), faults, out_dir, seed)
 
 
 def sample(
@@ -124,6 +123,12 @@ def scan_logs(spark: SparkSession, logs_dir: str, out_dir: str) -> None:
     inspection.scan_logs(read_log_files(spark, logs_dir), out_dir)
 
 
+def import_logs(spark: SparkSession, data_dir: str, topic: Topic, report_dir: str) -> None:
+    """Publish the known events of stored match logs as envelopes, and list the unreadable logs."""
+    logs, answers = (read_input(spark, data_dir, name) for name in ("match_logs", "match_responses"))
+    publish_logs(logs, answers, topic, report_dir)
+
+
 def inspect_samples(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Profile the event types of one stored log for each sample of matches."""
     names = ("sample_responses", "match_responses", "match_logs")
@@ -152,10 +157,8 @@ def sql(spark: SparkSession, lake_dir: str, statement: str, out_dir: str | None
 
 
 def show(spark: SparkSession, table_dir: str) -> None:
-    """Print a stored table's first rows, its manifest and the folders that it no longer uses."""
+    """Print a stored table's first rows."""
     table.read_table(spark, table_dir).show()
-    state = asdict(table.read_manifest(spark, table_dir))
-    print(json.dumps({**state, "unused_folders": table.unused_folders(spark, table_dir)}, indent=2))
 
 
 COMMANDS = {
@@ -165,6 +168,7 @@ COMMANDS = {
     "silver": refresh_silver,
     "gold": refresh_gold,
     "run-all": run_all_stages,
+    "refresh-lake": refresh_lake,
     "merge-backlog": merge.merge_backlog,
     "merge-snapshots": merge.merge_snapshots,
     "update-gold": update_gold,
@@ -183,6 +187,7 @@ COMMANDS = {
     "inject": inject,
     "sample": sample,
     "scan-logs": scan_logs,
+    "import-logs": import_logs,
     "inspect-samples": inspect_samples,
     "query": query,
     "sql": sql,

@@ -1,8 +1,11 @@
-"""Deliberate faults for a Bronze log, to test at full scale that the jobs downstream cope.
+"""Deliberate faults for a log of envelopes, to test at full scale that the jobs downstream cope.
 
 Rows are picked by a hash of the seed and their identity, so one seed always gives the same faults.
 """
 
+from collections.abc import Collection
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,44 +22,74 @@ EVENTS_PER_RETRY = 100
 LOST_END_RATE = 0.05
 
 
+class LogKeys(NamedTuple):
+    """The columns that identify a row of a log and name its day. The defaults are those of Bronze."""
+
+    identity: tuple[str, ...] = RECORD_ID
+    day: str = "ingestion_date"
+
+
 def is_in_play() -> Column:
     """True for everything but the start and the end of a match, events without a type included."""
     return ~F.coalesce(is_type(*LIFECYCLE_TYPES), F.lit(False))
 
 
-def blank_account_ids(log: DataFrame, seed: int, rate: float = NULL_ID_RATE) -> DataFrame:
+def drop_ends(log: DataFrame, seed: int, keys: LogKeys = LogKeys(), rate: float = LOST_END_RATE) -> DataFrame:
+    """The log without any end row of some matches. The pick goes by match, whatever the `keys`."""
+    picked = F.col("match_id").isNotNull() & chance(seeded_draw(seed, "lost ends", "match_id"), rate)
+    return log.where(~(F.col("event_type").eqNullSafe(END) & picked))
+
+
+def blank_account_ids(
+    log: DataFrame, seed: int, keys: LogKeys = LogKeys(), rate: float = NULL_ID_RATE
+) -> DataFrame:
     """Null all account ids in the payloads of some in-play rows, which `is_picked` marks."""
-    picked = is_in_play() & chance(seeded_draw(seed, "null ids", *RECORD_ID), rate)
+    picked = is_in_play() & chance(seeded_draw(seed, "null ids", *keys.identity), rate)
     anonymous = json_text.with_null_fields(F.col("payload"), ACCOUNT_FIELDS)
     payload = F.when(picked, anonymous).otherwise(F.col("payload"))
     return log.withColumns({"is_picked": picked, "payload": payload})
 
 
-def add_retries(log: DataFrame, seed: int, events_per_retry: int = EVENTS_PER_RETRY) -> DataFrame:
-    """Add an exact copy of one in every `events_per_retry` in-play rows of each ingestion day."""
+def add_retries(
+    log: DataFrame, seed: int, keys: LogKeys = LogKeys(), events_per_retry: int = EVENTS_PER_RETRY
+) -> DataFrame:
+    """Add a copy, which `is_retry` marks, of one in every `events_per_retry` in-play rows of each day."""
     marked = mark_sample(
         log.withColumn("_in_play", is_in_play()),
         "_retried",
-        strata=["ingestion_date", "_in_play"],
-        identity=RECORD_ID,
+        strata=[keys.day, "_in_play"],
+        identity=keys.identity,
         quota=lambda size: F.when(F.col("_in_play"), divide_down(size, events_per_retry)),
         seed=seed,
     )
-    copies = F.explode(F.sequence(F.lit(0), F.col("_retried").cast("int")))
-    return marked.withColumn("_copy", copies).select(*log.columns)
+    copies = F.explode(F.array_distinct(F.array(F.lit(False), "_retried")))
+    return marked.select(*log.columns, copies.alias("is_retry"))
 
 
-def mark_lost_ends(log: DataFrame, seed: int, rate: float = LOST_END_RATE) -> DataFrame:
-    """Add `is_dropped`, which is true for all end rows of some matches."""
-    picked = F.col("match_id").isNotNull() & chance(seeded_draw(seed, "lost ends", "match_id"), rate)
-    return log.withColumn("is_dropped", F.col("event_type").eqNullSafe(END) & picked)
+def shuffle_draw(log: DataFrame, seed: int, keys: LogKeys) -> Column:
+    """The random number by which a row is shuffled. A retry lands apart from its original."""
+    return seeded_draw(seed, "disorder", *keys.identity, *({"is_retry"} & set(log.columns)))
+
+
+def shuffle_days(log: DataFrame, seed: int, keys: LogKeys = LogKeys()) -> DataFrame:
+    """Put the rows of each day in random order. A large day spreads over many tasks."""
+    return log.orderBy(keys.day, shuffle_draw(log, seed, keys), *keys.identity)
 
 
-def drop_ends(log: DataFrame, seed: int, rate: float = LOST_END_RATE) -> DataFrame:
-    """The log without the rows that `mark_lost_ends` marks."""
-    return mark_lost_ends(log, seed, rate).where(~F.col("is_dropped")).drop("is_dropped")
+# The faults in the order in which they strike, so that a retry repeats an already blanked event.
+FAULTS = {
+    "lost-ends": drop_ends,
+    "null-ids": blank_account_ids,
+    "duplicates": add_retries,
+    "disorder": shuffle_days,
+}
 
 
-def shuffle_days(log: DataFrame, seed: int) -> DataFrame:
-    """Put the rows of each ingestion day in random order. A large day spreads over many tasks."""
-    return log.orderBy("ingestion_date", seeded_draw(seed, "disorder", *RECORD_ID), *RECORD_ID)
+def with_faults(log: DataFrame, faults: Collection[str], seed: int, keys: LogKeys = LogKeys()) -> DataFrame:
+    """The log after any of the `FAULTS`, with the columns by which they mark rows."""
+    if unknown := set(faults) - set(FAULTS):
+        raise ValueError(f"unknown faults {sorted(unknown)}; there are {list(FAULTS)}")
+    for name, strike in FAULTS.items():
+        if name in faults:
+            log = strike(log, seed, keys)
+    return log

@@ -1,5 +1,6 @@
 """Strict JSON parsing and editing with built-in functions."""
 
+import secrets
 from collections.abc import Callable, Collection
 
 from pyspark.sql import Column
@@ -7,6 +8,9 @@ from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+# A name that no input can know.
+_END_MARK = secrets.token_hex(6)
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -18,10 +22,15 @@ def _parse(text: Column, data_type: str) -> Column:
     """Parse text that is exactly one JSON value of the given type, or give null.
 
     On its own `from_json` ignores whatever follows the first value, takes an object for a
-    one-element array and cannot tell `{}` from garbage. As an array element it does none of this.
+    one-element array and cannot tell `{}` from garbage. As a member of an object it does none of this.
+    Text that closes that object itself, or adds to it, keeps the end mark from being its second member.
     """
-    framed = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{data_type}>", _STRICT)
-    return _let(framed, lambda values: F.when((F.size(values) == 2) & F.get(values, 1).isNull(), values[0]))
+    frame = F.concat(F.lit('{"":'), text, F.lit(f',"{_END_MARK}":null}}'))
+
+    def only_value(members: Column) -> Column:
+        return F.when(F.map_keys(members) == F.lit(["", _END_MARK]), members[""])
+
+    return _let(F.from_json(frame, f"map<string, {data_type}>", _STRICT), only_value)
 
 
 def parse_object(text: Column, schema: str) -> Column:
@@ -77,14 +86,33 @@ def serialize(struct: Column) -> Column:
     return F.to_json(struct, {"ignoreNullFields": "false"})
 
 
-def _members(text: Column) -> Column:
-    """The top-level members of an object in order, repeated names included, values as text."""
-    return F.map_entries(_parse(text, "map<string, string>"))
+def marked(text: Column) -> Column:
+    """JSON text with `s` put before every name and string, and every number made a string after `n`.
+
+    Parsing it into string fields tells "4" from 4 and loses no digit. It is valid just if the text is.
+    """
+    strings_marked = F.regexp_replace(text, _STRING_LITERAL, '"s$1"')
+    return F.regexp_replace(
+        strings_marked, rf'\G((?:{_STRING_LITERAL}|[^"\d-]++)*+)({_NUMBER})(?!\s*+:)', '$1"n$3"'
+    )
+
+
+def unmarked_text(marked_value: Column) -> Column:
+    """What a string field would have taken for a value that was parsed from `marked` text."""
+    nested = F.regexp_replace(marked_value, r'"n([^"]*+)"|(")s((?:[^"\\]++|\\.)*+")', "$1$2$3")
+    has_mark = F.substring(marked_value, 1, 1).isin("s", "n")
+    return F.when(has_mark, F.substr(marked_value, F.lit(2))).otherwise(nested)
+
+
+def unmarked_json(marked_value: Column) -> Column:
+    """The JSON text of a value that was parsed from `marked` text, with its numbers as they were written."""
+    text = unmarked_text(marked_value)
+    return F.when(marked_value.startswith("s"), _quoted(text)).otherwise(F.coalesce(text, F.lit("null")))
 
 
 def _marked_members(text: Column) -> Column:
-    """Members with `s` put before every name and string value, which tells "4" from 4."""
-    return _members(F.regexp_replace(text, _STRING_LITERAL, '"s$1"'))
+    """The top-level members of an object in order, repeated names included, parsed from `marked` text."""
+    return F.map_entries(_parse(marked(text), "map<string, string>"))
 
 
 def _kind(marked_value: Column) -> Column:
@@ -134,13 +162,10 @@ def with_null_fields(text: Column, names: Collection[str]) -> Column:
     No field is added and all others keep their values. Text that is no object stays as it is.
     """
 
-    def rewrite(member: Column, marked: Column) -> Column:
-        value = (
-            F.when(member["key"].isin(*names) | member["value"].isNull(), "null")
-            .when(_kind(marked["value"]) == "string", _quoted(member["value"]))
-            .otherwise(member["value"])
-        )
-        return F.concat(_quoted(member["key"]), F.lit(":"), value)
+    def rewrite(member: Column) -> Column:
+        is_named = member["key"].isin(*(f"s{name}" for name in names))
+        value = F.when(is_named, "null").otherwise(unmarked_json(member["value"]))
+        return F.concat(unmarked_json(member["key"]), F.lit(":"), value)
 
-    members = F.zip_with(_members(text), _marked_members(text), rewrite)
+    members = F.transform(_marked_members(text), rewrite)
     return F.coalesce(F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}")), text)

@@ -41,6 +41,11 @@ def floor_to(micros: Column | str, width: int) -> Column:
     return micros - F.pmod(micros, F.lit(width))
 
 
+def slots_between(start: Column | str, end: Column | str, width: int) -> Column:
+    """A generator of the starts of all slots of `width` microseconds that a period touches."""
+    return F.explode(F.sequence(floor_to(start, width), floor_to(end, width), F.lit(width).cast("bigint")))
+
+
 def utc_date(micros: Column | str) -> Column:
     """The UTC date of an instant."""
     return wall_clock(micros).cast("date")

@@ -4,18 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from arenalake.analytics.sketches import daily_player_sketches, player_estimates
 from arenalake.jobs.derived import DerivedTable, Rows
-from arenalake.layers.tables import GoldTables, SilverTables, stored_of_types
-from arenalake.schemas import GAMEPLAY_TYPES
+from arenalake.layers.tables import GoldTables, SilverTables
+from arenalake.operators.unions import union_all
 
 
 class PlayerSketches(DerivedTable):
     """Sketches of each day's active accounts. Late events add another sketch for their own day."""
 
     def __init__(self, source: SilverTables, tables: GoldTables) -> None:
-        super().__init__(tables.sketches, events=source.events)
+        super().__init__(tables.sketches, **source.facts)
 
     def all_rows(self, sources: Rows) -> DataFrame:
-        return daily_player_sketches(stored_of_types(sources["events"], GAMEPLAY_TYPES))
+        return daily_player_sketches(union_all(sources.values()))
 
 
 def update_activity(spark: SparkSession, silver_dir: str, gold_dir: str) -> None:

@@ -2,15 +2,14 @@
 
 import logging
 from datetime import UTC, date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arenalake.functions.numbers import divide_up
-from arenalake.operators.joins import lookup
 from arenalake.schemas import ENVELOPE_FIELDS, LINEAGE_FIELDS, RECORD_ID
-from arenalake.scratch import materialize_measuring, short_lived_scratch
-from arenalake.sources.bronze import compacted_days, ingested_rows, last_compacted_day
+from arenalake.sources.bronze import bronze_table
 
 log = logging.getLogger(__name__)
 
@@ -23,39 +22,42 @@ def compact_bronze(
     through: date | None = None,
     target_file_bytes: int = TARGET_FILE_BYTES,
 ) -> int:
-    """Compact the days up to `through` and return how many there were.
+    """Compact the days up to `through`, by default yesterday, and return how many needed it.
 
-    Days compacted earlier are not read again. The new files take over in one step, and only after
-    their row counts and checksums match the old ones. Ingestion refuses those days from then on,
-    so by default yesterday stays open too, for a run that began before midnight.
+    Only days with several files under half the target size are read. Their new files take the place of
+    the old ones after row counts and checksums have been found equal.
     """
-    through = through or datetime.now(UTC).date() - timedelta(days=2)
-    compacted = compacted_days(spark, bronze_dir)
-    rows = ingested_rows(spark, bronze_dir, after=last_compacted_day(compacted.manifest()))
-    rows = rows.where(F.col("ingestion_date") <= through)
-    with short_lived_scratch(spark):
-        days, extent = materialize_measuring(
-            _measure_days(rows, target_file_bytes),
-            days=F.count("*"),
-            files=F.sum("file_count"),
-            last_day=F.max(F.col("ingestion_date").cast("string")),
-        )
-        if not extent["days"]:
-            return 0
-        tasks = max(extent["files"], spark.sparkContext.defaultParallelism)
-        compacted.append(
-            _arranged_in_files(rows, days, tasks),
-            {"day": date.fromisoformat(extent["last_day"]).toordinal()},
-            verify=lambda written: _check_same_rows(days, written),
+    through = through or datetime.now(UTC).date() - timedelta(days=1)
+    bronze = bronze_table(spark, bronze_dir)
+    bronze.state()
+    # One row per day to compact.
+    days = (
+        data_files(spark, bronze_dir)
+        .where(F.col("ingestion_date") <= through)
+        .groupBy("ingestion_date")
+        .agg(
+            F.count_if(F.col("length") < target_file_bytes // 2).alias("small_files"),
+            divide_up(F.sum("length"), target_file_bytes).alias("file_count"),
+            F.collect_list(F.substring_index("path", "/", -2)).alias("files"),
         )
-    log.info("compacted %d days of %s", extent["days"], bronze_dir)
-    return extent["days"]
+        .where(F.col("small_files") > 1)
+        .collect()
+    )
+    if not days:
+        return 0
+    files = [name for day in days for name in day.files]
+    rows = bronze.read_files(files)
+    arranged = _arranged_in_files(rows, {day.ingestion_date: day.file_count for day in days})
+    bronze.rewrite(files, arranged, verify=partial(_check_same_rows, rows))
+    log.info("compacted %d days of %s", len(days), bronze_dir)
+    return len(days)
 
 
-def files_per_day(rows: DataFrame) -> DataFrame:
-    """The number of `files` from which the rows of each day are read."""
-    named = rows.select("ingestion_date", F.input_file_name().alias("file"))
-    return named.groupBy("ingestion_date").agg(F.count_distinct("file").alias("files"))
+def data_files(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """The `ingestion_date`, `path` and `length` of every file of Bronze, from a listing alone."""
+    files = spark.read.load(bronze_dir, "binaryFile", recursiveFileLookup=True)
+    day = F.regexp_extract("path", "ingestion_date=([^/]*)/[^/]*$", 1).try_cast("date")
+    return files.select(day.alias("ingestion_date"), "path", "length")
 
 
 def _fingerprint() -> list[Column]:
@@ -65,30 +67,17 @@ def _fingerprint() -> list[Column]:
     return [F.count("*").alias("rows"), F.sum(hashed.cast("decimal(20,0)")).alias("checksum")]
 
 
-def _measure_days(rows: DataFrame, target_file_bytes: int) -> DataFrame:
-    per_file = rows.groupBy("ingestion_date", "_metadata.file_path", "_metadata.file_size")
-    return (
-        per_file.agg(*_fingerprint())
-        .groupBy("ingestion_date")
-        .agg(
-            F.sum("rows").alias("rows"),
-            F.sum("checksum").alias("checksum"),
-            divide_up(F.sum("file_size"), target_file_bytes).alias("file_count"),
-        )
-    )
-
-
-def _arranged_in_files(rows: DataFrame, days: DataFrame, tasks: int) -> DataFrame:
+def _arranged_in_files(rows: DataFrame, file_counts: dict[date, int]) -> DataFrame:
     """Deal each day out over its number of files, keeping runs of neighbouring offsets together."""
+    by_day = F.map_from_arrays(F.lit(list(file_counts)), F.lit(list(file_counts.values())))
     run = F.xxhash64("kafka_partition", F.shiftright("kafka_offset", 10))
-    planned = lookup(rows, days.select("ingestion_date", "file_count"), ["ingestion_date"])
-    dealt = planned.repartition(tasks, "ingestion_date", F.pmod(run, F.col("file_count")))
+    tasks = max(sum(file_counts.values()), rows.sparkSession.sparkContext.defaultParallelism)
+    dealt = rows.repartition(tasks, "ingestion_date", F.pmod(run, by_day[F.col("ingestion_date")]))
     return dealt.sortWithinPartitions("ingestion_date", *RECORD_ID)
 
 
-def _check_same_rows(days: DataFrame, written: DataFrame) -> None:
-    expected = days.select("ingestion_date", "rows", "checksum")
-    found = written.groupBy("ingestion_date").agg(*_fingerprint())
+def _check_same_rows(old: DataFrame, new: DataFrame) -> None:
+    expected, found = (rows.groupBy("ingestion_date").agg(*_fingerprint()) for rows in (old, new))
     unmatched = expected.union(found).groupBy(*expected.columns).count().where("count = 1").first()
     if unmatched is not None:
         raise RuntimeError(f"the compacted rows of {unmatched.ingestion_date} differ from the old")

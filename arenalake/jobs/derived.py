@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arenalake.layers import gold, profiles, silver
-from arenalake.layers.tables import GoldTables, SilverTables, stored_of_types
+from arenalake.layers.tables import GoldTables, SilverTables
 from arenalake.operators.history import INSERTED, UNCHANGED, UPDATED, differences
 from arenalake.operators.joins import having_keys, lookup
 from arenalake.operators.unions import union_all
-from arenalake.schemas import FACT_TABLES, LIFECYCLE_TYPES
+from arenalake.schemas import LIFECYCLE_TYPES
 from arenalake.scratch import materialize, short_lived_scratch
-from arenalake.sources.table import KeyedTable, Manifest, Table
+from arenalake.sources.table import MergedTable, State, Table
 
 Rows = Mapping[str, DataFrame]
 
@@ -34,7 +34,7 @@ class DerivedTable(ABC):
         """The whole table, given the rows of its sources."""
 
     def changed_rows(self, sources: Rows, new: Rows) -> DataFrame:
-        """The rows to append or upsert, given also the source rows written since the last time.
+        """The rows to append or merge, given also the source rows written since the last time.
 
         This default suits tables to which each source row contributes on its own.
         """
@@ -43,27 +43,27 @@ class DerivedTable(ABC):
     def rebuild(self) -> int:
         """Replace the table and return its number of rows."""
         states = self._source_states()
-        rows = self.all_rows({name: self.sources[name].read(state) for name, state in states.items()})
+        rows = self.all_rows({name: source.read() for name, source in self.sources.items()})
         return self.table.replace(rows, {name: state.version for name, state in states.items()})
 
     def catch_up(self) -> None:
         """Write only what has changed, or rebuild if a source was replaced in the meantime."""
         states = self._source_states()
         versions = {name: state.version for name, state in states.items()}
-        applied = self.table.manifest().progress
+        applied = self.table.state().progress
         if any(applied.get(name, -1) < state.replaced_at for name, state in states.items()):
             self.rebuild()
         elif applied != versions:
             rows, new = {}, {}
             for name, source in self.sources.items():
-                rows[name] = source.read(states[name])
-                new[name] = source.written_since(applied[name], states[name])
-            write = self.table.upsert if isinstance(self.table, KeyedTable) else self.table.append
+                rows[name] = source.read()
+                new[name] = source.written_since(applied[name])
+            write = self.table.merge if isinstance(self.table, MergedTable) else self.table.append
             with short_lived_scratch(self.table.spark):
                 write(self.changed_rows(rows, new), versions)
 
-    def _source_states(self) -> dict[str, Manifest]:
-        return {name: source.required().manifest() for name, source in self.sources.items()}
+    def _source_states(self) -> dict[str, State]:
+        return {name: source.required().state() for name, source in self.sources.items()}
 
 
 def _touched_by(key: str, *changes: DataFrame, **tables: DataFrame) -> Rows:
@@ -72,29 +72,19 @@ def _touched_by(key: str, *changes: DataFrame, **tables: DataFrame) -> Rows:
     return {name: lookup(rows, keys, [key], "left_semi") for name, rows in tables.items()}
 
 
-class Facts(DerivedTable):
-    """One of the fact tables. Stored facts never change; new events are appended."""
-
-    def __init__(self, tables: SilverTables, name: str) -> None:
-        super().__init__(tables.facts[name], events=tables.events)
-        self.event_type = FACT_TABLES[name]
-
-    def all_rows(self, sources: Rows) -> DataFrame:
-        return stored_of_types(sources["events"], [self.event_type])
-
-
 class Matches(DerivedTable):
     """The match table. A match that gains a start or an end is paired again from all it has."""
 
     def __init__(self, tables: SilverTables) -> None:
-        super().__init__(tables.matches, events=tables.events)
+        super().__init__(tables.matches, events=tables.other_events)
 
     def all_rows(self, sources: Rows) -> DataFrame:
-        return silver.matches(stored_of_types(sources["events"], LIFECYCLE_TYPES))
+        return silver.matches(sources["events"])
 
     def changed_rows(self, sources: Rows, new: Rows) -> DataFrame:
-        arrived = stored_of_types(new["events"], LIFECYCLE_TYPES)
-        touched = having_keys(stored_of_types(sources["events"], LIFECYCLE_TYPES), arrived, ["match_id"])
+        is_lifecycle = silver.is_type(*LIFECYCLE_TYPES)
+        arrived = new["events"].where(is_lifecycle)
+        touched = having_keys(sources["events"].where(is_lifecycle), arrived, ["match_id"])
         flags = arrived.select("event_id", F.lit(True).alias("is_new"))
         events = materialize(lookup(touched, flags, ["event_id"]))
         starts = silver.match_starts(events, F.col("is_new").alias("new_start"))

@@ -1,21 +1,95 @@
-"""Turn the typed actions that game servers hand over into files that can be published."""
+"""Turn the typed actions that game servers hand over into day files that can be published."""
 
-from pyspark.sql import SparkSession
+import logging
+from collections.abc import Collection, Sequence
+from typing import Literal
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from arenalake import schemas
+from arenalake.faults import FAULTS, LogKeys, shuffle_draw, with_faults
+from arenalake.functions import json_text
+from arenalake.functions.hashing import draw_bin
+from arenalake.functions.numbers import divide_down
 from arenalake.layers.envelopes import encode_actions
-from arenalake.schemas import ENVELOPE_FIELDS
+from arenalake.layers.silver import is_type
+from arenalake.operators.joins import lookup
+from arenalake.operators.running import BlockedOrder, with_row_number
 from arenalake.scratch import materialize, short_lived_scratch
 from arenalake.sources.inputs import INPUT_SCHEMAS
-from arenalake.sources.row_files import read_rows, write_json_arrays
+from arenalake.sources.named_files import write_named_files
+from arenalake.sources.row_files import read_rows
+from arenalake.sources.table import Table
+
+log = logging.getLogger(__name__)
 
+ACTION_KEYS = LogKeys(("action_id",), "file_day")
+# A JSON array is read whole by one task, so a busy day is cut into several files.
+ENVELOPES_PER_FILE = 20_000
 
-def land_actions(spark: SparkSession, actions_path: str, item_lists_path: str, landing_dir: str) -> None:
-    """Wrap typed actions as envelopes and write them to a new landing folder.
 
-    An action always gets the same event id, so Silver absorbs one that is landed twice.
+def land_actions(
+    spark: SparkSession,
+    actions_path: str,
+    item_lists_path: str,
+    landing_dir: str,
+    faults: Sequence[Literal[*FAULTS]] = (),
+    seed: int = 0,
+) -> None:
+    """Wrap typed actions as envelopes and write them as day files, with deliberate faults if asked.
+
+    The files replace those that an earlier call wrote to the folder. An action always gets the same
+    event id, so Silver absorbs one that is published twice.
     """
     actions = read_rows(spark, actions_path, INPUT_SCHEMAS["match_actions"])
     item_lists = read_rows(spark, item_lists_path, INPUT_SCHEMAS["item_lists"])
     with short_lived_scratch(spark):
-        envelopes = materialize(encode_actions(actions, item_lists).select(*ENVELOPE_FIELDS))
-        write_json_arrays(envelopes, landing_dir)
+        write_day_files(dated_envelopes(actions, item_lists), landing_dir, faults, seed)
+
+
+def dated_envelopes(actions: DataFrame, item_lists: DataFrame) -> DataFrame:
+    """The stored envelope of each distinct action, with the `file_day` of its match's earliest start."""
+    starts = actions.where(is_type(schemas.START) & F.col("match_id").isNotNull())
+    days = starts.groupBy("match_id").agg(F.min("action_time").cast("date").alias("file_day"))
+    return materialize(lookup(encode_actions(actions, item_lists), days, ["match_id"]))
+
+
+def write_day_files(
+    envelopes: DataFrame,
+    landing_dir: str,
+    faults: Collection[str] = (),
+    seed: int = 0,
+    envelopes_per_file: int = ENVELOPES_PER_FILE,
+) -> DataFrame:
+    """Write `dated_envelopes` as JSON arrays named `<day>-<number>.json`, and return the rows written.
+
+    A day is in the order of its action ids unless it is shuffled. Matches without a start are `undated`.
+    """
+    # Files are numbered in blocks further down, which needs no sort of the whole log.
+    rows = materialize(with_faults(envelopes, set(faults) - {"disorder"}, seed, ACTION_KEYS))
+    draw = shuffle_draw(rows, seed, ACTION_KEYS)
+    shuffled = BlockedOrder(["file_day"], draw_bin(draw), [draw, "action_id"])
+    by_action = BlockedOrder(["file_day"], F.shiftright("action_id", 18), ["action_id"])
+    numbered = with_row_number(rows, "position", shuffled if "disorder" in faults else by_action)
+
+    path = F.format_string(
+        "%s-%08d.json", _day_name(), divide_down(F.col("position") - 1, envelopes_per_file)
+    )
+    element = json_text.serialize(F.struct(*schemas.ENVELOPE_FIELDS)).alias("element")
+    elements = F.sort_array(F.collect_list(F.struct("position", element)))["element"]
+    body = F.concat(F.lit("[\n"), F.array_join(elements, ",\n"), F.lit("\n]\n"))
+    per_day = sorted(rows.groupBy(_day_name()).count().collect())
+
+    def write(folder: str) -> int:
+        write_named_files(numbered.groupBy(path.alias("path")).agg(body.alias("body")), folder)
+        return sum(count for _, count in per_day)
+
+    Table(rows.sparkSession, landing_dir, schemas.ENVELOPE, file_format="json").replace_files(write)
+    for day, count in per_day:
+        log.info("wrote %d envelopes for %s", count, day)
+    return rows
+
+
+def _day_name() -> Column:
+    return F.coalesce(F.col("file_day").cast("string"), F.lit("undated"))

@@ -1,4 +1,4 @@
-"""Run every stage in order: day files, topic, Bronze, Silver, Gold."""
+"""Run the stages in order: day files, topic, Bronze, Silver, Gold."""
 
 import logging
 from functools import partial
@@ -48,3 +48,19 @@ def run_all_stages(
     if limits_path is not None:
         check_quality(spark, lake.silver, limits_path, lake.quality)
     return remaining
+
+
+def refresh_lake(
+    spark: SparkSession, topic: Topic, lake_dir: str, snapshots_path: str, limits_path: str
+) -> None:
+    """Run one scheduled cycle: ingest the topic's new records, refresh Silver, check it and refresh Gold.
+
+    Each stage starts only if the one before has succeeded, and all are safe to run again. A breach of a
+    quality limit is recorded as an alert and does not hold up Gold.
+    """
+    topic.check_usable()
+    lake = LakeLayout(lake_dir)
+    ingest_topic(spark, topic, lake.bronze, lake.bronze_progress)
+    refresh_silver(spark, lake.bronze, lake.silver, snapshots_path)
+    check_quality(spark, lake.silver, limits_path, lake.quality)
+    refresh_gold(spark, lake.silver, lake.gold)

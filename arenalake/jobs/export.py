@@ -10,30 +10,37 @@ from arenalake.functions.times import parse_micros, utc_date
 from arenalake.layers.envelopes import with_record_bytes
 from arenalake.layers.silver import is_type
 from arenalake.operators.joins import lookup
-from arenalake.scratch import materialize, short_lived_scratch
+from arenalake.operators.running import stored_in_blocks
+from arenalake.scratch import short_lived_scratch
 from arenalake.session import concurrently
 from arenalake.sources.bronze import read_bronze
 from arenalake.sources.row_files import read_snapshots
-from arenalake.sources.table import Table, read_table
+from arenalake.sources.table import Table
 from arenalake.sources.topic import Topic
 
 
+# A place in delivery order. Times are whole microseconds, which JSON keeps exactly.
+DELIVERY = "delivery struct<micros: bigint, partition: int, offset: bigint>"
+# The publisher reads a file whole, so none may be large.
+ENVELOPES_PER_FILE = 100_000
+
+
 class Export:
-    """An export folder: envelopes by `export_day`, and the profile snapshots undivided."""
+    """An export folder: envelopes by `export_day`, each with its `delivery`, and the snapshots undivided."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
-        by_day = f"{schemas.ENVELOPE}, export_day date"
-        self.events = Table(spark, f"{folder}/events", by_day, ["export_day"], file_format="json")
+        by_day = f"{schemas.ENVELOPE}, {DELIVERY}, export_day date"
+        self.events = Table(spark, f"{folder}/events", by_day, "export_day", file_format="json")
         self.snapshots = Table(spark, f"{folder}/snapshots", schemas.SNAPSHOT, file_format="json")
 
     def replace(self, bronze: DataFrame, snapshots: DataFrame) -> None:
-        # Rebalancing gathers small days into single files and splits large ones over many tasks.
         """Write both tables anew. Readers see each one's earlier rows until its write is complete."""
+        # Rebalancing gathers small days into single files and splits large ones over many tasks.
         envelopes = with_export_day(bronze).hint("rebalance", "export_day")
         concurrently(
             self.spark,
-            partial(self.events.replace, envelopes),
+            partial(self.events.replace, envelopes, maxRecordsPerFile=ENVELOPES_PER_FILE),
             partial(self.snapshots.replace, snapshots),
         )
 
@@ -45,14 +52,16 @@ def export_log(spark: SparkSession, bronze_dir: str, snapshots_path: str, export
 
 
 def replay_export(spark: SparkSession, export_dir: str, topic: Topic) -> None:
-    """Publish every envelope of an export to a topic, to restore a lake or fill a test one."""
-    envelopes = read_table(spark, f"{export_dir}/events").drop("export_day")
-    # Large JSON Lines files are read in pieces, and each piece is sent like a file of its own.
-    piece = F.format_string("%s@%020d", F.input_file_name(), F.input_file_block_start())
-    lines = envelopes.withColumns({"file_name": piece, "line": F.monotonically_increasing_id()})
-    position = F.row_number().over(Window.partitionBy("file_name").orderBy("line"))
+    """Publish every envelope of an export to a topic, to restore a lake or fill a test one.
+
+    They are sent in their first delivery order, so the same copy of every event id survives in Silver.
+    """
+    envelopes = Export(spark, export_dir).events.required().read().drop("export_day")
     with short_lived_scratch(spark):
-        topic.send(materialize(with_record_bytes(lines.withColumn("position", position))))
+        # Each even range of deliveries is sent like a file of its own.
+        ranges = stored_in_blocks(with_record_bytes(envelopes), "delivery")
+        position = F.row_number().over(Window.partitionBy("block").orderBy("delivery"))
+        topic.send(ranges.withColumns({"file_name": F.format_string("%010d", "block"), "position": position}))
 
 
 def with_export_day(bronze: DataFrame) -> DataFrame:
@@ -63,4 +72,9 @@ def with_export_day(bronze: DataFrame) -> DataFrame:
     starts = bronze.where(is_type(schemas.START) & F.col("match_id").isNotNull())
     first_day = utc_date(F.min(parse_micros("event_time"))).alias("export_day")
     days = starts.groupBy("match_id").agg(first_day)
-    return lookup(bronze.select(*schemas.ENVELOPE_FIELDS), days, ["match_id"])
+    delivery = F.struct(
+        F.unix_micros("kafka_timestamp").alias("micros"),
+        F.col("kafka_partition").alias("partition"),
+        F.col("kafka_offset").alias("offset"),
+    )
+    return lookup(bronze.select(*schemas.ENVELOPE_FIELDS, delivery.alias("delivery")), days, ["match_id"])

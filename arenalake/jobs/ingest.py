@@ -3,13 +3,13 @@
 import logging
 from datetime import UTC, date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from arenalake.layers.envelopes import bronze_rows
 from arenalake.locations import Location
-from arenalake.sources.bronze import compacted_days, last_compacted_day
+from arenalake.sources.bronze import bronze_table
 from arenalake.sources.topic import Topic
-from arenalake.streaming.runner import ProgressMismatchError, last_batches, start_stream, wait_for
+from arenalake.streaming.runner import ProgressMismatchError, check_progress, start_stream, wait_for
 
 log = logging.getLogger(__name__)
 
@@ -24,29 +24,24 @@ def ingest_topic(
     """Append every record that earlier runs have not stored to Bronze, exactly once, then stop.
 
     Records are stored under the UTC day on which the run starts, or under `processing_date`. Nothing
-    is dropped, however late, repeated or broken. Readers see a batch only once all of it is written.
+    is dropped, however late, repeated or broken. A batch's files enter Bronze once all are written.
     """
     day = processing_date or datetime.now(UTC).date()
-    _check_progress_belongs_to_table(spark, bronze_dir, progress_dir)
-    _check_day_is_open(spark, bronze_dir, day)
-    Location(spark, bronze_dir).make_folder()
-    writer = bronze_rows(topic.stream(), day).writeStream.partitionBy("ingestion_date")
-    wait_for(start_stream(spark, writer.format("parquet").option("path", bronze_dir), progress_dir))
-    # A compaction of the day during the run would hide the rows stored after it.
-    _check_day_is_open(spark, bronze_dir, day)
-    log.info("Bronze in %s has caught up with the topic", bronze_dir)
+    bronze, folder = bronze_table(spark, bronze_dir), Location(spark, bronze_dir)
+    if folder.names() and not bronze.state().version:
+        raise ProgressMismatchError(progress_dir, bronze_dir)
+    check_progress(spark, progress_dir, bronze)
+    folder.make_folder()
 
+    def store(batch: DataFrame, batch_id: int) -> None:
+        bronze.append(batch, {"batch": batch_id})
 
-def _check_progress_belongs_to_table(spark: SparkSession, bronze_dir: str, progress_dir: str) -> None:
-    """The sink silently skips batch numbers it has seen, so fresh progress would lose records."""
-    started, finished = last_batches(spark, progress_dir)
-    stored = Location(spark, f"{bronze_dir}/_spark_metadata").greatest_number(default=-1)
-    has_days = any(name.startswith("ingestion_date=") for name in Location(spark, bronze_dir).names())
-    if (has_days and started < 0) or not finished <= stored <= started:
-        raise ProgressMismatchError(progress_dir, bronze_dir)
+    wait_for(
+        start_stream(spark, bronze_rows(topic.stream(), day).writeStream.foreachBatch(store), progress_dir)
+    )
+    log.info("Bronze in %s has caught up with the topic", bronze_dir)
 
 
-def _check_day_is_open(spark: SparkSession, bronze_dir: str, day: date) -> None:
-    closed = last_compacted_day(compacted_days(spark, bronze_dir).manifest())
-    if closed is not None and day <= closed:
-        raise ValueError(f"cannot ingest under {day}: Bronze is compacted through {closed}")
+def load_history(rows: DataFrame, bronze_dir: str) -> None:
+    """Begin a Bronze table with older rows that are not on the topic. A second call adds nothing."""
+    bronze_table(rows.sparkSession, bronze_dir).append(rows, {"history": 1})

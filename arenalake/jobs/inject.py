@@ -1,20 +1,15 @@
-"""Write a copy of the Bronze log with one kind of fault in it."""
+"""Write a copy of the Bronze log with deliberate faults in it."""
+
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
-from arenalake import faults
+from arenalake.faults import with_faults
 from arenalake.sources.bronze import store_bronze
 
-FAULTS = {
-    "null-ids": faults.blank_account_ids,
-    "duplicates": faults.add_retries,
-    "lost-ends": faults.drop_ends,
-    "disorder": faults.shuffle_days,
-}
-
 
-def write_faulty_log(bronze: DataFrame, fault: str, out_dir: str, seed: int) -> DataFrame:
+def write_faulty_log(bronze: DataFrame, faults: Collection[str], out_dir: str, seed: int) -> DataFrame:
     """Write the faulty log to a new folder, which any job can take for Bronze, and read it back."""
-    log = FAULTS[fault](bronze, seed)
+    log = with_faults(bronze, faults, seed).drop("is_retry")
     store_bronze(log, out_dir)
     return bronze.sparkSession.read.schema(log.schema).parquet(out_dir)

@@ -1,7 +1,7 @@
 """Bring stored Silver tables up to date without rebuilding them.
 
-A delivery is first admitted to `events` or `snapshots` in a single write, and the published tables
-catch up from there. A delivery that comes twice finds nothing new to admit.
+A delivery's unseen events or snapshots are admitted first, and the match table and the profile history
+catch up from there. A delivery that comes again finds only what is still missing.
 """
 
 import logging
@@ -9,16 +9,15 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arenalake.jobs.derived import ProfileHistory
-from arenalake.jobs.silver import tables_of_events
+from arenalake.jobs.derived import Matches, ProfileHistory
+from arenalake.jobs.silver import route_events
 from arenalake.layers import profiles, silver
 from arenalake.layers.envelopes import decode_records
-from arenalake.layers.tables import SilverTables, with_family
+from arenalake.layers.tables import SilverTables
 from arenalake.operators.joins import having_keys, lookup
 from arenalake.schemas import KNOWN_TYPES
-from arenalake.session import concurrently
 from arenalake.sources.row_files import read_snapshots
-from arenalake.sources.table import Progress
+from arenalake.sources.table import Progress, Table
 from arenalake.sources.topic import Topic
 from arenalake.streaming.runner import StreamJob
 
@@ -34,7 +33,7 @@ class _EventAdmission(StreamJob):
 
     def __init__(self, tables: SilverTables, folder: str) -> None:
         self.tables = tables
-        super().__init__(f"{folder}/{tables.events.required().manifest().replaced_at}")
+        super().__init__(f"{folder}/{tables.other_events.required().state().replaced_at}")
 
     def changes(self, records: DataFrame) -> DataFrame:
         return decode_records(records)
@@ -47,7 +46,7 @@ def merge_backlog(spark: SparkSession, topic: Topic, silver_dir: str) -> None:
     """Merge the unseen events among the topic's new records into the fact and match tables."""
     tables = SilverTables(spark, silver_dir)
     _EventAdmission(tables, f"{silver_dir}/_backlog").catch_up(topic.stream())
-    concurrently(spark, *[table.catch_up for table in tables_of_events(tables)])
+    Matches(tables).catch_up()
 
 
 def merge_snapshots(spark: SparkSession, snapshots_path: str, silver_dir: str) -> None:
@@ -58,19 +57,19 @@ def merge_snapshots(spark: SparkSession, snapshots_path: str, silver_dir: str) -
 def admit_events(tables: SilverTables, deliveries: DataFrame) -> None:
     """Store the earliest delivery of each event id never seen before. Reads `deliveries` twice."""
     # History is probed with the backlog's ids, so a small backlog spares it the shuffle.
-    known_ids = having_keys(tables.events.read().select("event_id"), deliveries, ["event_id"])
+    known_ids = having_keys(tables.events().select("event_id"), deliveries, ["event_id"])
     unseen = lookup(silver.deduplicate(deliveries), known_ids, ["event_id"], "left_anti")
-    admitted = tables.events.append(with_family(silver.with_payload_fields(unseen, KNOWN_TYPES)))
-    log.info("admitted %d new events to %s", admitted, tables.events.path)
+    admitted = route_events(tables, silver.with_payload_fields(unseen, KNOWN_TYPES), Table.append)
+    log.info("admitted %d new events to Silver", admitted)
 
 
 def merge_profiles(tables: SilverTables, delivery: DataFrame) -> None:
     """Replace or add the delivered snapshots, then redo the history of their accounts."""
     delivered = profiles.settle_snapshots(delivery)
     stored = tables.snapshots.required().read()
-    tables.snapshots.upsert(lookup(delivered, stored, delivered.columns, "left_anti"))
+    tables.snapshots.merge(lookup(delivered, stored, delivered.columns, "left_anti"))
     ProfileHistory(tables).catch_up()
-    check_one_current_version(tables.history.read())
+    check_one_current_version(having_keys(tables.history.read(), delivery, ["account_id"]))
 
 
 def check_one_current_version(history: DataFrame) -> None:

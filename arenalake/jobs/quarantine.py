@@ -41,7 +41,10 @@ class RecordScreening(StreamJob):
 
 
 class RepairedRecords(DerivedTable):
-    """Cured copies of quarantined records. The quarantine keeps the originals as they came."""
+    """Cured copies of quarantined records, which a Silver refresh can take in place of the originals.
+
+    The quarantine and Bronze keep the originals as they came.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         repaired = Table(spark, f"{folder}/repaired", REPAIRED)

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arenalake.functions.numbers import total
-from arenalake.layers.silver import is_type
+from arenalake.layers.profiles import profile_history
+from arenalake.layers.silver import is_type, pairing_counts
 from arenalake.layers.tables import GoldTables, LakeLayout, SilverTables
 from arenalake.operators.unions import union_all
-from arenalake.schemas import FACT_TABLES
+from arenalake.schemas import FACT_TABLES, KILL, LIFECYCLE_TYPES, START
 from arenalake.sources.bronze import read_bronze
 
 log = logging.getLogger(__name__)
@@ -32,30 +33,42 @@ def control_totals(spark: SparkSession, lake_dir: str) -> DataFrame:
     """A row per `figure`, as `expected` from a table's sources and as `found` in the table itself."""
     lake = LakeLayout(lake_dir)
     silver, gold = SilverTables(spark, lake.silver), GoldTables(spark, lake.gold)
-    events, history = silver.events.read(), silver.history.read()
+    events, matches, history = silver.events(), silver.matches.read(), silver.history.read()
+    snapshots = silver.snapshots.read()
     facts = {name: table.read() for name, table in silver.facts.items()}
     # Silver may be ahead of Bronze after a merge of the backlog, but never behind it.
     all_ids = read_bronze(spark, lake.bronze).select("event_id").union(events.select("event_id"))
     rows = F.count("*")
     expected = [
         _figures(all_ids.distinct(), events=rows, event_ids=rows),
-        _figures(events, **{name: F.count_if(is_type(kind)) for name, kind in FACT_TABLES.items()}),
-        _figures(silver.snapshots.read(), current_profiles=F.count_distinct("account_id")),
+        _figures(
+            events.select("event_id", "event_type").distinct(),
+            **{name: F.count_if(is_type(kind)) for name, kind in FACT_TABLES.items()},
+        ),
+        _figures(
+            _rows_per_match(silver.events(*LIFECYCLE_TYPES, KILL)),
+            matches=total("rows"),
+            incomplete_matches=total("lost_rows"),
+            match_kills=total(F.col("rows") * F.col("kills")),
+        ),
+        _figures(snapshots, current_profiles=F.count_distinct("account_id")),
+        _figures(profile_history(snapshots), profile_versions=rows),
         _figures(
             facts["kills"],
             player_kills=F.count("attacker_account_id"),
             player_deaths=F.count("victim_account_id"),
         ),
-        _figures(silver.matches.read(), summarised_matches=rows),
+        _figures(matches, summarised_matches=rows),
         _figures(facts["pickups"], categorised_pickups=rows),
     ]
     found = [
         _figures(events, events=rows),
         _figures(events.select("event_id").distinct(), event_ids=rows),
         *[_figures(table, **{name: rows}) for name, table in facts.items()],
-        _figures(history, current_profiles=F.count_if("is_current")),
+        _figures(matches, matches=rows, incomplete_matches=F.count_if(~F.col("is_complete"))),
+        _figures(history, current_profiles=F.count_if("is_current"), profile_versions=rows),
         _figures(gold.players.read(), player_kills=total("kill_count"), player_deaths=total("death_count")),
-        _figures(gold.matches.read(), summarised_matches=rows),
+        _figures(gold.matches.read(), summarised_matches=rows, match_kills=total("total_kills")),
         _figures(gold.items.read(), categorised_pickups=total("pickup_count")),
     ]
     return (
@@ -65,6 +78,18 @@ def control_totals(spark: SparkSession, lake_dir: str) -> DataFrame:
     )
 
 
+def _rows_per_match(events: DataFrame) -> DataFrame:
+    """The `rows` that each match's events must give the match table, its `lost_rows` and its `kills`."""
+    counts = events.groupBy("match_id").agg(
+        F.count_if(is_type(START)).alias("starts"),
+        F.count_if(is_type(KILL) & F.col("match_id").isNotNull()).alias("kills"),
+        *pairing_counts(),
+    )
+    return counts.selectExpr(
+        "starts * rows_per_start AS rows", "starts * lost_per_start AS lost_rows", "kills"
+    )
+
+
 def _figures(rows: DataFrame, **aggregates: Column) -> DataFrame:
     """A row with the name and the value of each aggregate."""
     totals = rows.agg(*[aggregate.alias(name) for name, aggregate in aggregates.items()])

@@ -1,42 +1,53 @@
 """Rebuild Silver from all of Bronze and the profile snapshots."""
 
 import logging
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-from arenalake.jobs.derived import DerivedTable, Facts, Matches, ProfileHistory
+from arenalake.jobs.derived import Matches, ProfileHistory
+from arenalake.jobs.quarantine import RepairedRecords
 from arenalake.layers import profiles, quality, silver
-from arenalake.layers.tables import SilverTables, with_family
-from arenalake.schemas import FACT_TABLES
+from arenalake.layers.repairs import with_cures
+from arenalake.layers.tables import SilverTables
+from arenalake.schemas import FACT_TABLES, LINEAGE_FIELDS
 from arenalake.session import concurrently
 from arenalake.sources.bronze import read_bronze
 from arenalake.sources.row_files import read_snapshots
-from arenalake.sources.table import Table
+from arenalake.sources.table import Progress, Table
 
 log = logging.getLogger(__name__)
 
 
 def refresh_silver(
-    spark: SparkSession, bronze_dir: str, silver_dir: str, snapshots_path: str | None = None
+    spark: SparkSession,
+    bronze_dir: str,
+    silver_dir: str,
+    snapshots_path: str | None = None,
+    quarantine_dir: str | None = None,
 ) -> Row:
     """Replace the Silver tables, append the run's quality metrics and return them.
 
-    Without `snapshots_path` the profile history stays as it is. The metrics are written last, so a
-    row in their table marks a finished run.
+    Without `snapshots_path` the profile history stays as it is. With `quarantine_dir`, the records
+    repaired there count in their cured form. The metrics are written last, so a row in their table marks
+    a finished run.
     """
     tables = SilverTables(spark, silver_dir)
     bronze = read_bronze(spark, bronze_dir)
+    if quarantine_dir is not None:
+        bronze = with_cures(bronze, RepairedRecords(spark, quarantine_dir).table.required().read())
 
     def rebuild_from_bronze() -> None:
         rebuild_events(tables, bronze)
-        concurrently(spark, *[table.rebuild for table in tables_of_events(tables)])
+        Matches(tables).rebuild()
 
     steps = [rebuild_from_bronze]
     if snapshots_path is not None:
         steps.append(partial(rebuild_profiles, tables, read_snapshots(spark, snapshots_path)))
     concurrently(spark, *steps)
-    metrics = record_run(tables.metrics, bronze, tables.events.read()).first()
+    metrics = record_run(tables.metrics, bronze, tables.events()).first()
     log.info(
         "Silver holds %d events (%d duplicates dropped) and %d matches (loss ratio %.4f)",
         metrics.total_events,
@@ -47,14 +58,30 @@ def refresh_silver(
     return metrics
 
 
-def tables_of_events(tables: SilverTables) -> list[DerivedTable]:
-    """The fact tables and the match table, which all follow from the stored events."""
-    return [*[Facts(tables, name) for name in FACT_TABLES], Matches(tables)]
+def rebuild_events(tables: SilverTables, bronze: DataFrame) -> None:
+    """Replace the fact tables and the other events by those of Bronze."""
+    route_events(tables, silver.typed_events(bronze), Table.replace)
 
 
-def rebuild_events(tables: SilverTables, bronze: DataFrame) -> None:
-    """Deduplicate and parse Bronze, once for all the tables that follow from it."""
-    tables.events.replace(with_family(silver.typed_events(bronze)))
+def route_events(
+    tables: SilverTables, events: DataFrame, write: Callable[[Table, DataFrame, Progress], int]
+) -> int:
+    """Write each typed event once, to the table of its type, and return their number.
+
+    The events are deduplicated and parsed once for all four tables. These get the same `load` number, by
+    which a later job can tell that none of them was left behind.
+    """
+    load = {"load": 1 + max(table.state().progress.get("load", 0) for table in tables.event_tables())}
+    is_fact = F.coalesce(silver.is_type(*FACT_TABLES.values()), F.lit(False))
+    events = events.drop(*LINEAGE_FIELDS, "ingestion_date").persist()
+    try:
+        count = events.count()
+        routes = {tables.facts[name]: silver.facts(events, kind) for name, kind in FACT_TABLES.items()}
+        routes[tables.other_events] = events.where(~is_fact)
+        concurrently(tables.spark, *[partial(write, table, rows, load) for table, rows in routes.items()])
+    finally:
+        events.unpersist()
+    return count
 
 
 def rebuild_profiles(tables: SilverTables, snapshots: DataFrame) -> None:
@@ -65,6 +92,6 @@ def rebuild_profiles(tables: SilverTables, snapshots: DataFrame) -> None:
 
 def record_run(history: Table, bronze: DataFrame, events: DataFrame) -> DataFrame:
     """Append the quality metrics of Bronze to the run history, and return the stored row."""
-    before = history.manifest()
+    before = history.state()
     history.append(quality.run_metrics(bronze, events))
-    return history.written_since(before.version, history.manifest())
+    return history.written_since(before.version)

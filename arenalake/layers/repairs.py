@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from arenalake.functions.times import iso_text, wall_clock
 from arenalake.layers.envelopes import decode_records, envelope_fault
-from arenalake.schemas import ENVELOPE_FIELDS, KNOWN_TYPES, LINEAGE_FIELDS
+from arenalake.schemas import ENVELOPE_FIELDS, KNOWN_TYPES, LINEAGE_FIELDS, RECORD_ID
 
 _EPOCH_MILLIS = r"\A\d{13}\z"
 _LOOSE_TIME = r"\A\s*(\S{10})[ T](\S+?)Z?\s*\z"
@@ -35,6 +35,14 @@ def repair_records(records: DataFrame) -> DataFrame:
     )
 
 
+def with_cures(deliveries: DataFrame, repaired: DataFrame) -> DataFrame:
+    """The deliveries with the cured envelope in place of each one repaired at its partition and offset."""
+    cures = repaired.groupBy(*RECORD_ID).agg(F.min(F.struct(*ENVELOPE_FIELDS)).alias("cure"))
+    envelope = F.coalesce("cure", F.struct(*ENVELOPE_FIELDS))
+    cured = deliveries.join(cures, list(RECORD_ID), "left")
+    return cured.withColumns({name: envelope[name] for name in ENVELOPE_FIELDS}).select(deliveries.columns)
+
+
 def _known_type() -> Column:
     spelling = F.col("event_type")
     return F.coalesce(*[F.when(spelling.rlike(rf"(?i)\A\s*{name}\s*\z"), name) for name in KNOWN_TYPES])

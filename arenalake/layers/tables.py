@@ -1,18 +1,17 @@
 """The folders of a lake, and the stored tables of Silver and Gold."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arenalake import schemas
 from arenalake.layers.profiles import SNAPSHOT_KEY, VERSION_KEY
 from arenalake.layers.silver import fact_columns, is_type
-from arenalake.sources.table import KeyedTable, Table
+from arenalake.operators.unions import union_all
+from arenalake.sources.table import MergedTable, Table
 
-EVENTS = (
+OTHER_EVENTS = (
     "event_id string, event_type string, match_id string, event_time string, "
-    f"{schemas.ddl(schemas.payload_fields(*schemas.KNOWN_TYPES))}, family string"
+    f"{schemas.ddl(schemas.payload_fields(*schemas.LIFECYCLE_TYPES))}"
 )
 MATCHES = (
     "match_id string, match_start_time string, map_name string, mode string, team_size int, "
@@ -38,24 +37,6 @@ ELO_RATINGS = "account_id string, rating_date date, duel_count bigint, rating do
 PLAYER_SKETCHES = "activity_date date, sketch binary"
 ACTIVE_PLAYERS = "grain string, period_start date, active_days bigint, player_estimate bigint"
 
-# The partition of the `events` table in which each known type is stored.
-FAMILIES = {
-    **dict.fromkeys(schemas.LIFECYCLE_TYPES, "lifecycle"),
-    **{event_type: name for name, event_type in schemas.FACT_TABLES.items()},
-}
-
-
-def with_family(events: DataFrame) -> DataFrame:
-    """Add the partition in which each event is stored. Unknown types share one."""
-    known = [F.when(is_type(event_type), family) for event_type, family in FAMILIES.items()]
-    return events.withColumn("family", F.coalesce(*known, F.lit("other")))
-
-
-def stored_of_types(stored_events: DataFrame, event_types: Sequence[str]) -> DataFrame:
-    """The stored events of some known types, read from their partitions alone."""
-    families = [FAMILIES[event_type] for event_type in event_types]
-    return stored_events.where(F.col("family").isin(families) & is_type(*event_types))
-
 
 class LakeLayout:
     """Where the stages keep their data under one root folder."""
@@ -75,32 +56,49 @@ class LakeLayout:
 class SilverTables:
     """The six published Silver tables, and two that let later deliveries be merged into them.
 
-    `events` holds every distinct event of any type, so it knows all ids ever seen and the ends that
-    still wait for their start. `snapshots` holds the settled snapshots behind the profile history.
+    `other_events` holds the distinct events that are no facts: starts, ends that may still wait for their
+    start, and events of unknown types. `snapshots` holds the settled snapshots behind the profile history.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
-        self.events = Table(spark, f"{folder}/events", EVENTS, partition_by=["family"])
-        self.snapshots = KeyedTable(spark, f"{folder}/snapshots", SNAPSHOTS, SNAPSHOT_KEY)
+        self.other_events = Table(spark, f"{folder}/other_events", OTHER_EVENTS)
+        self.snapshots = MergedTable(spark, f"{folder}/snapshots", SNAPSHOTS, SNAPSHOT_KEY)
         self.facts = {
             name: Table(spark, f"{folder}/{name}", schemas.ddl(fact_columns(event_type)))
             for name, event_type in schemas.FACT_TABLES.items()
         }
-        self.matches = KeyedTable(spark, f"{folder}/matches", MATCHES, ["match_id"])
-        self.history = KeyedTable(spark, f"{folder}/player_profile_scd", HISTORY, VERSION_KEY)
+        self.matches = MergedTable(spark, f"{folder}/matches", MATCHES, ["match_id"])
+        self.history = MergedTable(spark, f"{folder}/player_profile_scd", HISTORY, VERSION_KEY)
         self.metrics = Table(spark, f"{folder}/quality_metrics", schemas.RUN_METRICS)
 
+    def event_tables(self) -> list[Table]:
+        """The tables that together hold every event exactly once."""
+        return [*self.facts.values(), self.other_events]
+
+    def events(self, *event_types: str) -> DataFrame:
+        """The stored events of some known types, or of all types. Only their own tables are read."""
+        parts = [
+            self.facts[name].read().withColumn("event_type", F.lit(event_type))
+            for name, event_type in schemas.FACT_TABLES.items()
+            if event_type in event_types or not event_types
+        ]
+        if not event_types:
+            parts.append(self.other_events.read())
+        elif len(parts) < len(event_types):
+            parts.append(self.other_events.read().where(is_type(*event_types)))
+        return union_all(parts)
+
 
 class GoldTables:
     """The Gold summaries and ratings, and the tallies and sketches that keep them updatable."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.tallies = Table(spark, f"{folder}/player_tallies", TALLIES)
-        self.players = KeyedTable(spark, f"{folder}/player_stats", PLAYER_STATS, ["account_id"])
+        self.players = MergedTable(spark, f"{folder}/player_stats", PLAYER_STATS, ["account_id"])
         self.match_tallies = Table(spark, f"{folder}/match_tallies", MATCH_TALLIES)
-        self.matches = KeyedTable(spark, f"{folder}/match_summary", MATCH_SUMMARY, ["match_id"])
-        self.items = KeyedTable(spark, f"{folder}/item_category_stats", ITEM_CATEGORY_STATS, ["category"])
-        self.ratings = KeyedTable(spark, f"{folder}/elo_ratings", ELO_RATINGS, ["account_id", "rating_date"])
+        self.matches = MergedTable(spark, f"{folder}/match_summary", MATCH_SUMMARY, ["match_id"])
+        self.items = MergedTable(spark, f"{folder}/item_category_stats", ITEM_CATEGORY_STATS, ["category"])
+        self.ratings = MergedTable(spark, f"{folder}/elo_ratings", ELO_RATINGS, ["account_id", "rating_date"])
         self.sketches = Table(spark, f"{folder}/player_sketches", PLAYER_SKETCHES)
         self.activity = Table(spark, f"{folder}/active_players", ACTIVE_PLAYERS)

@@ -1,21 +1,36 @@
 """Small metadata operations on whichever file system Spark itself would use for a path."""
 
 import uuid
+from collections.abc import Iterator
+from functools import cache
+from typing import Any
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 # A writer option for output that is known to be complete without a `_SUCCESS` file.
 NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
+@cache
+def _hadoop(context: SparkContext) -> tuple[Any, Any]:
+    """Hadoop's path class and the application's settings for it."""
+    return getattr(context._jvm, "org.apache.hadoop.fs.Path"), context._jsc.hadoopConfiguration()
+
+
 class Location:
     """A file or folder on a local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
-        self.hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-        self.file_system = self.hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path_class, settings = _hadoop(spark.sparkContext)
+        self.hadoop_path = self._path_class(path)
+        self.file_system = self.hadoop_path.getFileSystem(settings)
+
+    def uri(self) -> str:
+        """The full address, with scheme and host, in its escaped form."""
+        return self.file_system.makeQualified(self.hadoop_path).toUri().toASCIIString()
 
     def absolute_path(self) -> str:
         """The path from the root of its file system, without scheme or host."""
@@ -37,6 +52,44 @@ class Location:
         entries = self.file_system.listStatus(self.hadoop_path)
         return sorted(entries[index].getPath().getName() for index in range(len(entries)))
 
+    def files(self) -> list[str]:
+        """The paths within the folder of all files at any depth, or none if it does not exist."""
+
+        def below(folder: Any, prefix: str) -> Iterator[str]:
+            entries = self.file_system.listStatus(folder)
+            for entry in (entries[index] for index in range(len(entries))):
+                path = entry.getPath()
+                name = prefix + path.getName()
+                yield from below(path, f"{name}/") if entry.isDirectory() else [name]
+
+        return sorted(below(self.hadoop_path, "")) if self.exists() else []
+
+    def hidden_files(self) -> list[str]:
+        """The paths within the folder of the files that Spark passes over for a leading `_` or `.` in them.
+
+        Names are matched inside the JVM, level by level, so only the hidden ones reach Python.
+        """
+        root, level, found = self.absolute_path().rstrip("/"), self.path, []
+        while len(self.file_system.globStatus(self._path_class(f"{level}/*")) or ()):
+            entries = self.file_system.globStatus(self._path_class(f"{level}/[_.]*"))
+            for entry in (entries[index] for index in range(len(entries))):
+                name = entry.getPath().toUri().getPath()[len(root) + 1 :]
+                inside = Location(self.spark, f"{self.path}/{name}")
+                found += [f"{name}/{file}" for file in inside.files()] if entry.isDirectory() else [name]
+            level += "/*"
+        return found
+
+    def move_unless_moved(self, target: "Location") -> None:
+        """Rename the file or folder, unless an earlier attempt has already done so."""
+        if not target.exists():
+            self.file_system.mkdirs(target.hadoop_path.getParent())
+            if not self.file_system.rename(self.hadoop_path, target.hadoop_path):
+                raise OSError(f"cannot move {self.path} to {target.path}")
+
+    def delete(self) -> None:
+        """Remove the file or folder if it exists. This is only for what the present run has made."""
+        self.file_system.delete(self.hadoop_path, True)
+
     def greatest_number(self, default: int) -> int:
         """The greatest name in a folder of numbered log entries, ignoring their extensions."""
         stems = (name.partition(".")[0] for name in self.names())

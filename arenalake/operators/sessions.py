@@ -4,10 +4,10 @@ Time is cut into cells as long as the gap. Activity within one cell always share
 key is reduced to at most one span per cell before anything is sorted, however busy it is.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from arenalake.functions.times import floor_to
+from arenalake.functions.times import floor_to, slots_between
 from arenalake.operators.joins import lookup
 
 
@@ -30,16 +30,10 @@ def with_session_bounds(spans: DataFrame, key: str, gap: int) -> DataFrame:
     )
 
 
-def slots_of_session(width: int) -> Column:
-    """A generator of the starts of all slots of the given width that a session touches."""
-    first, last = floor_to("session_start", width), floor_to("session_end", width)
-    return F.explode(F.sequence(first, last, F.lit(width).cast("bigint")))
-
-
 def within_sessions(
     activity: DataFrame, sessions: DataFrame, key: str, time: str, gap: int
 ) -> DataFrame:
     """The activity that belongs to the given whole sessions, each row with its session's bounds."""
-    cells = sessions.withColumn("_cell", slots_of_session(gap))
+    cells = sessions.withColumn("_cell", slots_between("session_start", "session_end", gap))
     in_cells = activity.withColumn("_cell", floor_to(time, gap))
     return lookup(in_cells, cells, [key, "_cell"], "inner").drop("_cell")

@@ -1,18 +1,22 @@
-"""Copies of the Bronze log with deliberate faults."""
+"""Copies of the Bronze log, and day files, with deliberate faults."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arenalake import faults
+from arenalake.faults import FAULTS
+from arenalake.jobs.encode import dated_envelopes, write_day_files
 from arenalake.jobs.inject import write_faulty_log
+from arenalake.jobs.publish import publish_files
+from arenalake.layers.envelopes import decode_records
 from arenalake.plans.inputs import SEED, Inputs
-from arenalake.schemas import RECORD_ID
-from arenalake.scratch import scratch_path
+from arenalake.schemas import CONTENT_FIELDS, RECORD_ID
+from arenalake.scratch import materialize, scratch_path
 from arenalake.sources.bronze import with_stored_position
+from arenalake.sources.topic import FolderTopic, with_send_rank
 
 
 def _written_log(spark: SparkSession, data_dir: str, fault: str) -> DataFrame:
-    return write_faulty_log(Inputs(spark, data_dir).bronze(), fault, scratch_path(spark, "log"), SEED)
+    return write_faulty_log(Inputs(spark, data_dir).bronze(), [fault], scratch_path(spark, "log"), SEED)
 
 
 def inject_null_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,9 +43,9 @@ def inject_lost_ends(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Tests loss detection. A match that is picked loses all its ends, repeated ones included.
     """
-    _written_log(spark, data_dir, "lost-ends")
-    marked = faults.mark_lost_ends(Inputs(spark, data_dir).bronze(), SEED)
-    return marked.select(*RECORD_ID, "match_id", "event_type", "is_dropped")
+    written = _written_log(spark, data_dir, "lost-ends").select(*RECORD_ID, F.lit(True).alias("is_written"))
+    traced = Inputs(spark, data_dir).bronze().join(written, list(RECORD_ID), "left")
+    return traced.select(*RECORD_ID, "match_id", "event_type", F.isnull("is_written").alias("is_dropped"))
 
 
 def inject_disorder(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,3 +55,38 @@ def inject_disorder(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     log = with_stored_position(_written_log(spark, data_dir, "disorder"), "new_position")
     return log.select(*RECORD_ID, "ingestion_date", "event_id", "new_position")
+
+
+def actions_to_day_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each game action on its way through faulty day files to the topic.
+
+    Ends are lost, ids blanked, events doubled and days shuffled in one run, as a test feed for the whole
+    lake. `day_positions` are the places of an action's records in its day's send order: none for a lost
+    end and two for a retry.
+    """
+    inputs, folder = Inputs(spark, data_dir), scratch_path(spark, "feed")
+    encoded = dated_envelopes(inputs.table("match_actions"), inputs.table("item_lists"))
+    written = write_day_files(encoded, f"{folder}/landing", FAULTS, SEED)
+    topic = FolderTopic(spark, f"{folder}/topic")
+    publish_files(spark, f"{folder}/landing", topic, f"{folder}/report")
+
+    published = materialize(
+        decode_records(topic.read()).join(encoded.select("event_id", "file_day"), "event_id")
+    )
+    per_event = with_send_rank(published, "file_day").groupBy("event_id")
+    records = per_event.agg(
+        F.min(F.struct(*CONTENT_FIELDS)).alias("sent"), F.sort_array(
+            F.collect_list("send_rank")
+        ).alias("places")
+    )
+    blanked = written.where("is_picked AND NOT is_retry").select("event_id", "is_picked")
+    content = F.coalesce("sent", F.struct(*CONTENT_FIELDS))
+    traced = encoded.join(records, "event_id", "left").join(blanked, "event_id", "left")
+    return traced.select(
+        "action_id",
+        "file_day",
+        "event_id",
+        *[content[name].alias(name) for name in CONTENT_FIELDS],
+        F.isnotnull("is_picked").alias("is_blanked"),
+        F.coalesce("places", F.array()).alias("day_positions"),
+    )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from arenalake.layers import gold, profiles, silver
-from arenalake.layers.tables import LakeLayout, SilverTables, stored_of_types
+from arenalake.layers.tables import LakeLayout, SilverTables
 from arenalake.schemas import GAMEPLAY_TYPES, KILL, LIFECYCLE_TYPES, payload_fields
 from arenalake.scratch import materialize, scratch_path
 from arenalake.sources.bronze import read_bronze, store_bronze
@@ -100,10 +100,10 @@ class LakeInputs(Inputs):
         return FolderTopic(self.spark, self.lake.topic)
 
     def all_events(self, *parsed_types: str) -> DataFrame:
-        return self.silver.events.read()
+        return self.silver.events()
 
     def events(self, *event_types: str) -> DataFrame:
-        return stored_of_types(self.silver.events.read(), event_types)
+        return self.silver.events(*event_types)
 
     def reusable(self, events: DataFrame, columns: Sequence[str]) -> DataFrame:
         return events.select("event_type", *columns)
@@ -117,5 +117,5 @@ class LakeInputs(Inputs):
 
 def open_inputs(spark: SparkSession, data_dir: str) -> Inputs:
     """The lake in the folder if it holds one, and otherwise its raw input tables."""
-    is_lake = is_table(spark, f"{LakeLayout(data_dir).silver}/events")
+    is_lake = is_table(spark, f"{LakeLayout(data_dir).silver}/other_events")
     return LakeInputs(spark, data_dir) if is_lake else Inputs(spark, data_dir)

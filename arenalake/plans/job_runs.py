@@ -12,10 +12,11 @@ from arenalake.functions.nulls import all_present
 from arenalake.functions.numbers import or_zero, total
 from arenalake.functions.times import utc_date
 from arenalake.jobs import alerts, compaction, inspection
-from arenalake.jobs.end_to_end import run_all_stages
+from arenalake.jobs.end_to_end import refresh_lake, run_all_stages
 from arenalake.jobs.export import Export, replay_export
 from arenalake.jobs.gold import refresh_gold
-from arenalake.jobs.ingest import ingest_topic
+from arenalake.jobs.ingest import ingest_topic, load_history
+from arenalake.jobs.log_import import publish_logs
 from arenalake.jobs.publish import publish_files
 from arenalake.jobs.quarantine import RecordScreening, RepairedRecords
 from arenalake.jobs.reconcile import control_totals
@@ -23,13 +24,15 @@ from arenalake.jobs.silver import record_run, refresh_silver
 from arenalake.layers import silver
 from arenalake.layers.envelopes import decode_records
 from arenalake.layers.tables import GoldTables, LakeLayout, SilverTables
+from arenalake.locations import Location
 from arenalake.operators.unions import union_all
 from arenalake.plans.inputs import Inputs
-from arenalake.schemas import ENVELOPE_FIELDS, LIFECYCLE_TYPES, RECORD_ID
-from arenalake.scratch import scratch_path
+from arenalake.schemas import ENVELOPE_FIELDS, GAMEPLAY_TYPES, LIFECYCLE_TYPES, RECORD_ID
+from arenalake.scratch import materialize, scratch_path
 from arenalake.session import concurrently
-from arenalake.sources.bronze import compacted_days, read_bronze, store_bronze
+from arenalake.sources.bronze import read_bronze, store_bronze
 from arenalake.sources.day_files import LandingFolder, file_counts
+from arenalake.sources.inputs import input_path
 from arenalake.sources.table import Table
 from arenalake.sources.topic import FolderTopic, with_send_rank
 
@@ -116,7 +119,7 @@ def quarantine_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantined records that could be cured, as sound envelopes with the fields repaired.
 
     Only faults with a single reading are cured, such as a type in the wrong case. Ids and payloads are
-    never made up.
+    never made up. A Silver refresh that is given the quarantine takes these in place of the originals.
     """
     folder = scratch_path(spark, "screening")
     RecordScreening(spark, folder).catch_up(Inputs(spark, data_dir).topic().stream())
@@ -210,6 +213,55 @@ def files_to_gold_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return GoldTables(spark, lake.gold).players.read()
 
 
+def scheduled_lake_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lake after each of two scheduled cycles, before and after the topic's backlog arrives.
+
+    A cycle ingests, refreshes Silver, records quality alerts and refreshes Gold. The figures come from
+    reading the table folders as plain Parquet, as any other tool would.
+    """
+    inputs, lake = Inputs(spark, data_dir), _new_lake(spark)
+    _, snapshots_dir = concurrently(
+        spark, partial(load_history, inputs.bronze(), lake.bronze), inputs.snapshot_folder
+    )
+    Location(spark, lake.topic).make_folder()
+
+    def cycle(run_number: int) -> DataFrame:
+        limits_path = input_path(data_dir, "quality_limits")
+        refresh_lake(spark, FolderTopic(spark, lake.topic), lake.root, snapshots_dir, limits_path)
+        return materialize(_lake_figures(spark, lake).select(F.lit(run_number).alias("run_number"), "*"))
+
+    first = cycle(1)
+    inputs.table("topic_records").write.mode("append").parquet(lake.topic)
+    return first.union(cycle(2))
+
+
+def _lake_figures(spark: SparkSession, lake: LakeLayout) -> DataFrame:
+    """One row with the sizes of a lake's tables, the metrics of its last run and the rules that it broke."""
+
+    def figure(folder: str, aggregate: Column) -> Column:
+        return spark.read.parquet(folder).agg(aggregate).scalar()
+
+    rows, runs = F.count("*"), spark.read.parquet(f"{lake.silver}/quality_metrics")
+    of_last_run = F.col("run_timestamp") == runs.agg(F.max("run_timestamp")).scalar()
+    breaches = spark.read.schema(alerts.ALERT).parquet(f"{lake.quality}/alerts").where(of_last_run)
+    return runs.where(of_last_run).select(
+        spark.read.schema(schemas.BRONZE).parquet(lake.bronze).agg(rows).scalar().alias("bronze_rows"),
+        figure(f"{lake.silver}/kills", rows).alias("kill_rows"),
+        figure(f"{lake.silver}/damages", rows).alias("damage_rows"),
+        figure(f"{lake.silver}/pickups", rows).alias("pickup_rows"),
+        figure(f"{lake.gold}/player_stats", rows).alias("player_rows"),
+        "total_events",
+        "duplicate_count",
+        "total_matches",
+        "incomplete_matches",
+        "loss_ratio",
+        figure(f"{lake.gold}/player_stats", total("kill_count")).alias("player_kills"),
+        figure(f"{lake.gold}/match_summary", total("total_kills")).alias("match_kills"),
+        figure(f"{lake.gold}/item_category_stats", total("pickup_count")).alias("category_pickups"),
+        breaches.agg(F.sort_array(F.collect_list("rule_name"))).scalar().alias("breached_rules"),
+    )
+
+
 def republish_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze and Silver after publishing the same files once and twice: only duplicates grow.
 
@@ -223,7 +275,7 @@ def republish_replay(spark: SparkSession, data_dir: str) -> DataFrame:
         publish_files(spark, landing_dir, topic, lake.publish_report)
         ingest_topic(spark, topic, lake.bronze, lake.bronze_progress)
         refresh_silver(spark, lake.bronze, lake.silver)
-        metrics = tables.metrics.written_since(run_number - 1, tables.metrics.manifest())
+        metrics = tables.metrics.written_since(run_number - 1)
         sizes = {"bronze_rows": read_bronze(spark, lake.bronze), "kill_rows": tables.facts["kills"].read()}
         states.append(
             metrics.select(
@@ -271,9 +323,13 @@ def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder = scratch_path(spark, "bronze")
     store_bronze(_as_ingested(Inputs(spark, data_dir).bronze()), folder)
-    before = compaction.files_per_day(read_bronze(spark, folder))
+
+    def files_per_day(name: str) -> DataFrame:
+        listed = compaction.data_files(spark, folder).groupBy("ingestion_date")
+        return materialize(listed.agg(F.count("*").alias(name)))
+
+    before = files_per_day("files_before")
     compaction.compact_bronze(spark, folder, through=date.max)
-    after = compaction.files_per_day(compacted_days(spark, folder).read())
     return (
         read_bronze(spark, folder)
         .groupBy("ingestion_date")
@@ -284,8 +340,8 @@ def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
             F.min("kafka_timestamp").alias("first_timestamp"),
             F.max("kafka_timestamp").alias("last_timestamp"),
         )
-        .join(before.withColumnRenamed("files", "files_before"), "ingestion_date")
-        .join(after.withColumnRenamed("files", "files_after"), "ingestion_date")
+        .join(before, "ingestion_date")
+        .join(files_per_day("files_after"), "ingestion_date")
     )
 
 
@@ -313,7 +369,7 @@ def daily_event_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The envelopes on a fresh topic after replaying the JSON export, which are those of Bronze.
 
-    Proves that a lake can be restored from its export.
+    They are sent in their first delivery order, so a lake restored from them has the same Silver.
     """
     inputs, folder = Inputs(spark, data_dir), scratch_path(spark, "export")
     Export(spark, folder).replace(inputs.bronze(), inputs.table("profile_snapshots"))
@@ -332,6 +388,28 @@ def match_log_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspection.scan_logs(logs, scratch_path(spark, "log_scan"))
 
 
+def match_log_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic's records after importing the downloaded match logs, each with its place in its log.
+
+    Only events of the five known types are sent. The last four columns show what Silver will read from
+    each payload: who acted on whom, with which weapon, kind of damage or item, and how far or how hard.
+    """
+    table, lake = Inputs(spark, data_dir).table, _new_lake(spark)
+    topic = FolderTopic(spark, lake.topic)
+    places = publish_logs(table("match_logs"), table("match_responses"), topic, lake.publish_report)
+    published = decode_records(topic.read()).withColumn("sent_payload", F.col("payload"))
+    typed = silver.with_payload_fields(published, GAMEPLAY_TYPES).withColumnRenamed("sent_payload", "payload")
+    return places.join(typed, "event_id").select(
+        "log_url",
+        "event_index",
+        *ENVELOPE_FIELDS,
+        F.coalesce("attacker_account_id", "account_id").alias("actor_account_id"),
+        "victim_account_id",
+        F.coalesce("weapon", "damage_type", "item_id").alias("label"),
+        F.coalesce("distance", "damage").alias("amount"),
+    )
+
+
 def inspect_match_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each sample of matches, the event types of its first log with a kill, with examples.
 

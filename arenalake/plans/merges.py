@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arenalake.jobs.activity import PlayerSketches, update_active_players
-from arenalake.jobs.derived import DerivedTable, Facts, Matches
+from arenalake.jobs.derived import DerivedTable, Matches
 from arenalake.jobs.gold import rebuild_matches, rebuild_players, update_matches, update_players
 from arenalake.jobs.merge import admit_events, merge_profiles
 from arenalake.jobs.ratings import EloRatings
@@ -37,7 +37,8 @@ class _ScratchLake:
 
     def build_from_bronze(self, *tables: DerivedTable) -> None:
         rebuild_events(self.silver, blank_other_types(self.inputs.bronze(), self.event_types))
-        concurrently(self.spark, *[table.rebuild for table in tables])
+        for table in tables:
+            table.rebuild()
 
     def backlog_after(self, *builds: Callable[[], None]) -> DataFrame:
         """Run the builds and return the topic's backlog, which is decoded meanwhile."""
@@ -46,7 +47,8 @@ class _ScratchLake:
 
     def merge(self, backlog: DataFrame, *tables: DerivedTable) -> None:
         admit_events(self.silver, backlog)
-        concurrently(self.spark, *[table.catch_up for table in tables])
+        for table in tables:
+            table.catch_up()
 
     def build_profiles(self) -> None:
         rebuild_profiles(self.silver, self.inputs.table("profile_snapshots"))
@@ -62,14 +64,12 @@ def silver_facts_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     merging a backlog twice is harmless.
     """
     lake = _ScratchLake(spark, data_dir, *GAMEPLAY_TYPES)
-    facts = [Facts(lake.silver, name) for name in lake.silver.facts]
-    backlog = lake.backlog_after(partial(lake.build_from_bronze, *facts))
-    before = {name: table.manifest() for name, table in lake.silver.facts.items()}
-    lake.merge(backlog, *facts)
+    backlog = lake.backlog_after(lake.build_from_bronze)
+    before = {name: (table.state().version, table.read()) for name, table in lake.silver.facts.items()}
+    lake.merge(backlog)
     parts = []
-    for name, table in lake.silver.facts.items():
-        inserted = table.written_since(before[name].version, table.manifest())
-        for is_new, rows in ((False, table.read(before[name])), (True, inserted)):
+    for name, (version, old_files) in before.items():
+        for is_new, rows in ((False, old_files), (True, lake.silver.facts[name].written_since(version))):
             parts.append(rows.withColumns({"fact_table": F.lit(name), "is_new": F.lit(is_new)}))
     actor = F.coalesce("attacker_account_id", "account_id").alias("actor_account_id")
     return union_all(parts).select("fact_table", "event_id", "match_id", "event_time", actor, "is_new")
@@ -107,10 +107,9 @@ def player_stats_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     favourite weapon can be overtaken without reading old kills.
     """
     lake = _ScratchLake(spark, data_dir, KILL)
-    kills = Facts(lake.silver, "kills")
-    backlog = lake.backlog_after(partial(lake.build_from_bronze, kills), lake.build_profiles)
+    backlog = lake.backlog_after(lake.build_from_bronze, lake.build_profiles)
     rebuild_players(lake.silver, lake.gold)
-    concurrently(spark, partial(lake.merge, backlog, kills), lake.merge_profiles)
+    concurrently(spark, partial(lake.merge, backlog), lake.merge_profiles)
     update_players(lake.silver, lake.gold)
     return lake.gold.players.read_with_change_type()
 
@@ -121,10 +120,10 @@ def match_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     Only the matches that the backlog touches are written again, and old kills are not read.
     """
     lake = _ScratchLake(spark, data_dir, *LIFECYCLE_TYPES, KILL)
-    sources = [Matches(lake.silver), Facts(lake.silver, "kills")]
-    backlog = lake.backlog_after(partial(lake.build_from_bronze, *sources))
+    matches = Matches(lake.silver)
+    backlog = lake.backlog_after(partial(lake.build_from_bronze, matches))
     rebuild_matches(lake.silver, lake.gold)
-    lake.merge(backlog, *sources)
+    lake.merge(backlog, matches)
     update_matches(lake.silver, lake.gold)
     return lake.gold.matches.read()
 
@@ -135,10 +134,10 @@ def elo_ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     Days before the earliest new duel keep their ratings; that day and all later ones are rated again.
     """
     lake = _ScratchLake(spark, data_dir, KILL)
-    kills, ratings = Facts(lake.silver, "kills"), EloRatings(lake.silver, lake.gold)
-    backlog = lake.backlog_after(partial(lake.build_from_bronze, kills))
+    ratings = EloRatings(lake.silver, lake.gold)
+    backlog = lake.backlog_after(lake.build_from_bronze)
     ratings.rebuild()
-    lake.merge(backlog, kills)
+    lake.merge(backlog)
     ratings.catch_up()
     return ratings.table.read()
 

@@ -42,7 +42,7 @@ def stream_silver_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     live = LiveFacts(spark, scratch_path(spark, "live"))
     live.catch_up(stream_parquet(spark, input_path(data_dir, "bronze_events"), schemas.BRONZE))
-    facts = [table.read().withColumn("fact_table", F.lit(name)) for name, table in live.tables.items()]
+    facts = [live.read(name).withColumn("fact_table", F.lit(name)) for name in live.tables]
     return union_all(facts).select(
         "fact_table",
         "event_id",

@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -18,6 +19,7 @@ from arenalake.locations import NO_SUCCESS_MARKER, Location
 from arenalake.session import is_local
 
 _short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
+_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -53,15 +55,26 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _short_lived_folder.reset(token)
-        folder.file_system.delete(folder.hadoop_path, True)
+        folder.delete()
 
 
-def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, reader: SparkSession | None = None, partition_by: str | None = None
+) -> DataFrame:
     """Compute the rows once into a scratch table, and read it back in `reader` if one is given."""
     spark = reader or rows.sparkSession
     path = scratch_path(spark, "rows")
-    rows.write.options(**NO_SUCCESS_MARKER).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    rows.write.options(**NO_SUCCESS_MARKER).parquet(path, partitionBy=partition_by)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _paths[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove the files of results of `materialize` that nothing will read again. Others are left alone."""
+    for table in tables:
+        if table in _paths:
+            Location(table.sparkSession, _paths.pop(table)).delete()
 
 
 def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:

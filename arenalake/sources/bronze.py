@@ -1,8 +1,4 @@
-"""The Bronze folder: Parquet partitioned by `ingestion_date`, with its compacted days inside.
-
-Spark's stream sink lists its files in a log that cannot be edited, so compacted days are kept in a
-hidden table beside them. `read_bronze` takes each day from exactly one of the two.
-"""
+"""The Bronze folder: plain Parquet partitioned by `ingestion_date`."""
 
 from datetime import date
 
@@ -11,34 +7,21 @@ from pyspark.sql import functions as F
 
 from arenalake import schemas
 from arenalake.operators.joins import lookup
-from arenalake.sources.table import Manifest, Table
-
-
-def compacted_days(spark: SparkSession, folder: str) -> Table:
-    """The table that holds all days up to the last compacted one."""
-    return Table(spark, f"{folder}/_compacted", schemas.BRONZE, partition_by=["ingestion_date"])
-
+from arenalake.sources.table import Table
+from arenalake.sources.topic import stream_parquet
 
-def last_compacted_day(manifest: Manifest) -> date | None:
-    """The day through which Bronze is closed to ingestion, or None before the first compaction."""
-    ordinal = manifest.progress.get("day")
-    return None if ordinal is None else date.fromordinal(ordinal)
 
-
-def ingested_rows(spark: SparkSession, folder: str, after: date | None) -> DataFrame:
-    """The rows in the files that ingestion wrote, from the days later than `after`."""
-    rows = spark.read.schema(schemas.BRONZE).parquet(folder)
-    return rows if after is None else rows.where(F.col("ingestion_date") > after)
+def bronze_table(spark: SparkSession, folder: str) -> Table:
+    return Table(spark, folder, schemas.BRONZE, partition_by="ingestion_date")
 
 
 def read_bronze(
     spark: SparkSession, folder: str, first_day: date | None = None, last_day: date | None = None
 ) -> DataFrame:
-    """The committed rows of Bronze. Given a range of ingestion days, no other day's file is opened."""
-    compacted = compacted_days(spark, folder)
-    manifest = compacted.manifest()
-    recent = ingested_rows(spark, folder, last_compacted_day(manifest))
-    rows = compacted.read(manifest).unionByName(recent) if manifest.folders else recent
+    """The rows of Bronze, which must exist. Given a range of days, no other day's file is opened."""
+    table = bronze_table(spark, folder)
+    table.state()
+    rows = table.read_files([""])
     if first_day is not None:
         rows = rows.where(F.col("ingestion_date") >= first_day)
     if last_day is not None:
@@ -46,6 +29,11 @@ def read_bronze(
     return rows
 
 
+def stream_bronze(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of Bronze as a stream, each at least once: a compacted day comes again in its new files."""
+    return stream_parquet(spark, folder, schemas.BRONZE, ignoreMissingFiles="true")
+
+
 def with_stored_position(rows: DataFrame, name: str) -> DataFrame:
     """Number the rows of each day from 1, in the order in which its Parquet files hold them."""
     file = ["ingestion_date", "file_name"]

@@ -1,6 +1,6 @@
 """Day files: JSON arrays of envelopes that game servers drop into a landing folder.
 
-A file named `.jsonl` holds one envelope per line instead.
+A file named `.jsonl`, or `part-*.json` as Spark names those of an export, holds one envelope per line.
 """
 
 import pyarrow as pa
@@ -16,26 +16,23 @@ from arenalake.operators.joins import lacking_keys
 from arenalake.operators.unions import union_all
 from arenalake.scratch import materialize_measuring
 from arenalake.session import fallback_settings
-
-# Spark chooses the names of the files it writes, so `land_files` puts each name on folders. It is cut
-# into pieces that stay within the usual limit of 255 bytes even after Spark has escaped them again.
-_LANDED_PATH = r"^(landed\d+=[^/]*\.d/)+part-[^/]*\.txt$"
-_LANDED_PIECE = r"=([^/]*)\.d/"
-_PIECE_LENGTH = 140
-_FILE_PATTERN = "{*.json,*.jsonl,part-*.txt}"
+from arenalake.sources.named_files import write_named_files
+
+# `land_files` escapes each name, whatever it holds, and cuts a long one into pieces that fit a file name.
+_LANDED_PATH = r"^landed-\d+((?:/=[^/]*)+)\.json$"
+_PIECE_LENGTH = 180
+_FILES_PER_FOLDER = 10_000
+_EXTENSIONS = (".json", ".jsonl")
+_ONE_PER_LINE = r"\.jsonl$|/part-\d+-[^/]*\.json$"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def land_files(files: DataFrame, folder: str) -> None:
     """Write each row of (`file_name`, `body`) as one file of a new landing folder."""
-    name = F.url_encode("file_name")
-    longest = files.agg(F.max(F.length(name))).first()[0] or 1
-    pieces = {
-        f"landed{number}": F.concat(F.substring(name, start + 1, _PIECE_LENGTH), F.lit(".d"))
-        for number, start in enumerate(range(0, longest, _PIECE_LENGTH))
-    }
-    spread = files.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_name")
-    spread.withColumns(pieces).select(*pieces, "body").write.partitionBy(*pieces).text(folder)
+    subfolder = F.pmod(F.xxhash64("file_name"), F.lit(files.count() // _FILES_PER_FOLDER + 1))
+    pieces = F.regexp_replace(F.url_encode("file_name"), f"(.{{{_PIECE_LENGTH}}})(?=.)", "$1/=")
+    path = F.format_string("landed-%d/=%s.json", subfolder, pieces)
+    write_named_files(files.select(path.alias("path"), "body"), folder)
 
 
 def _percent_decoded(text: Column) -> Column:
@@ -83,35 +80,42 @@ class LandingFolder:
     """The day files under a folder at one moment, named by their paths within it."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._root = Location(spark, folder).absolute_path().rstrip("/")
+        self._folder = Location(spark, folder)
+        patterns = ",".join(f"*{extension}" for extension in _EXTENSIONS)
         # Left alone, Spark would start one task for every subfolder that it lists.
         listing_tasks = {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}
         with fallback_settings(spark, listing_tasks):
             self._texts = spark.read.text(
-                folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter=_FILE_PATTERN
+                folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter=f"{{{patterns}}}"
             )
 
     def parsed(self) -> DataFrame:
         """The files as `parse_files` gives them. Each is parsed by the task that reads it."""
         path, text = F.col("_metadata.file_path"), F.col("value")
-        body = F.when(path.endswith(".jsonl"), json_text.lines_as_array(text)).otherwise(text)
+        body = F.when(path.rlike(_ONE_PER_LINE), json_text.lines_as_array(text)).otherwise(text)
         return parse_files(self._texts.select(self._name(path), body.alias("body")))
 
     def parsed_once(self) -> DataFrame:
-        """The parsed files in scratch space, with the files of no bytes, which a scan skips, as invalid."""
-        parsed, scanned = materialize_measuring(self.parsed(), files=F.count("*"))
-        if scanned["files"] == len(self._texts._jdf.inputFiles()):
-            return parsed
-        return union_all([parsed, lacking_keys(self._listing(), parsed, ["file_name"])])
+        """The parsed files in scratch space, and as invalid ones those that a scan passes over.
 
-    def _listing(self) -> DataFrame:
-        """All file names, from the listing that Spark already holds."""
-        paths = pa.table({"path": pa.array(self._texts.inputFiles(), pa.string())})
-        return self._texts.sparkSession.createDataFrame(paths).select(self._name(F.col("path")))
+        These are files of no bytes, and files with a `_` or `.` at the start of any part of their path.
+        """
+        spark = self._texts.sparkSession
+        parsed, scanned = materialize_measuring(self.parsed(), files=F.count("*"))
+        parts = [parsed]
+        # The listing that Spark already holds stays inside the JVM.
+        listed = self._texts._jdf.inputFiles()
+        if scanned["files"] < len(listed):
+            sequence = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(listed)
+            strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+            paths = DataFrame(spark._jsparkSession.createDataset(sequence, strings).toDF(), spark)
+            parts.append(lacking_keys(paths.select(self._name(F.col("value"))), parsed, ["file_name"]))
+        if hidden := [name for name in self._folder.hidden_files() if name.endswith(_EXTENSIONS)]:
+            parts.append(spark.createDataFrame(pa.table({"file_name": hidden})))
+        return union_all(parts)
 
     def _name(self, uri: Column) -> Column:
         path = _percent_decoded(F.regexp_replace(uri, "^[^/:]+:(//[^/]*)?", ""))
-        relative = F.substr(path, F.lit(len(self._root) + 2))
-        pieces = F.regexp_extract_all(relative, F.lit(_LANDED_PIECE))
-        landed = F.url_decode(_percent_decoded(F.array_join(pieces, "")))
+        relative = F.substr(path, F.lit(len(self._folder.absolute_path().rstrip("/")) + 2))
+        landed = F.url_decode(F.replace(F.regexp_extract(relative, _LANDED_PATH, 1), F.lit("/=")))
         return F.when(relative.rlike(_LANDED_PATH), landed).otherwise(relative).alias("file_name")

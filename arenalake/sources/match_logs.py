@@ -9,12 +9,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arenalake.functions import json_text
+from arenalake.functions.hashing import stable_uuid
 from arenalake.operators.joins import lookup
+from arenalake.schemas import KNOWN_TYPES, PAYLOAD_FIELDS, payload_fields
 
 LOG_EVENT = "_T string, at string, actor struct<id: string>, target struct<id: string>"
 # Array elements are variants, so that one of an unexpected shape does not spoil the others.
 SAMPLE_ANSWER = "data struct<relationships: struct<matches: struct<data: array<variant>>>>"
 MATCH_ANSWER = "included array<variant>"
+# Where a log's event keeps the payload fields that describe players. All others are at its top level.
+PLAYER_FIELDS = {
+    "account_id": "actor.id",
+    "nickname": "actor.name",
+    "attacker_account_id": "actor.id",
+    "attacker_nickname": "actor.name",
+    "victim_account_id": "target.id",
+    "victim_nickname": "target.name",
+}
 
 _GZIP_MAGIC = b"\x1f\x8b"
 # Logs grow many times over when unzipped, so only a few are held in memory at once.
@@ -52,18 +63,21 @@ def _unzipped(logs: DataFrame) -> DataFrame:
     return logs.select("log_url", "body").mapInArrow(unzip_batches, "log_url string, body binary")
 
 
+def _log_texts(logs: DataFrame) -> DataFrame:
+    """Each `log_url` with its `text`, which is null unless it is UTF-8 once unzipped."""
+    return _unzipped(logs).select("log_url", F.try_validate_utf8(F.col("body").cast("string")).alias("text"))
+
+
 def log_events(logs: DataFrame, with_text: bool = False) -> DataFrame:
     """One row per event of every log, with the log's `is_readable` and optionally the event's JSON.
 
     A log is readable if it is one complete JSON array of objects. Unreadable and empty logs keep a
     single row whose `event_index` is null, so that they can be reported.
     """
-    text = F.try_validate_utf8(F.col("body").cast("string"))
-    texts = _unzipped(logs).select("log_url", text.alias("text"))
     parts = [json_text.parse_object_array(F.col("text"), LOG_EVENT).alias("fields")]
     if with_text:
         parts.append(json_text.element_texts(F.col("text")).alias("event_text"))
-    parsed = texts.select("log_url", json_text.spread(F.struct(*parts)))
+    parsed = _log_texts(logs).select("log_url", json_text.spread(F.struct(*parts)))
     elements = parsed.select(
         "log_url",
         F.col("fields").isNotNull().alias("is_readable"),
@@ -81,6 +95,52 @@ def log_events(logs: DataFrame, with_text: bool = False) -> DataFrame:
     )
 
 
+def log_envelopes(logs: DataFrame) -> DataFrame:
+    """An envelope without its match for every event of a known type, with its log's `is_readable`.
+
+    `event_index` counts all events of the log and `position` only these. The event id follows from the
+    log's address and that index. Payload values stay as the log wrote them, even if mistyped. A log
+    without such events keeps a single row whose `position` is null.
+    """
+    own_fields = [name for name in payload_fields(*KNOWN_TYPES) if name not in PLAYER_FIELDS]
+    player = "struct<sid: string, sname: string>"
+    schema = ", ".join(
+        [*(f"s{name} string" for name in ("_T", "at", *own_fields)), f"sactor {player}, starget {player}"]
+    )
+    elements = json_text.parse_object_array(json_text.marked(F.col("text")), schema)
+    indexed = F.transform(elements, lambda element, index: element.withField("event_index", index + 1))
+    known = F.filter(indexed, lambda element: element["s_T"].isin(*(f"s{name}" for name in KNOWN_TYPES)))
+    events = (
+        _log_texts(logs)
+        .select("log_url", F.explode(F.array(known)).alias("known"))
+        .select(
+            "log_url",
+            F.isnotnull("known").alias("is_readable"),
+            F.posexplode_outer("known").alias("index", "event"),
+        )
+    )
+
+    def member(name: str) -> Column:
+        path = ".".join(f"s{step}" for step in PLAYER_FIELDS.get(name, name).split("."))
+        return F.concat(F.lit(f'"{name}":'), json_text.unmarked_json(F.col(f"event.{path}")))
+
+    event_type = F.substr("event.s_T", F.lit(2))
+    members = [
+        F.when(event_type == name, F.concat_ws(",", *map(member, fields)))
+        for name, fields in PAYLOAD_FIELDS.items()
+    ]
+    return events.select(
+        "log_url",
+        "is_readable",
+        "event.event_index",
+        (F.col("index") + 1).alias("position"),
+        stable_uuid("log", F.concat_ws("#", "log_url", "event.event_index")).alias("event_id"),
+        event_type.alias("event_type"),
+        json_text.unmarked_text(F.col("event.sat")).alias("event_time"),
+        F.concat(F.lit("{"), F.coalesce(*members), F.lit("}")).alias("payload"),
+    )
+
+
 def _text_at(element: Column, path: str) -> Column:
     return F.try_variant_get(element, path, "string")
 

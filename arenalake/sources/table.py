@@ -1,14 +1,17 @@
-"""Parquet tables whose every write is all or nothing.
+"""Tables as plain folders of files, written so that a stopped job can simply run again.
 
-Spark's overwrite deletes a table before writing it anew, so a job that stops leaves nothing. Here
-a write goes to a folder of its own and takes effect when a small manifest naming that folder is
-published. A stopped job leaves the table as it was, and a running reader keeps its files. Nothing
-is deleted: `unused_folders` tells a retention policy what may go. A table has one writer at a time.
+A table's folder holds its current rows and nothing else, so any Parquet reader can open it. A write goes
+to a staging folder first. A small note then records how far the table has consumed its inputs and which
+renames put the new files in place; if the job stops among those, the next one finishes them. Notes and
+staging lie beside the table in `_tables/<name>`. A table has one writer at a time.
+
+Replaced files are deleted if this run wrote them. Those of earlier runs are only moved to
+`_tables/<name>/retired`, for a retention policy to clear.
 """
 
 import json
+import posixpath
 import uuid
-from bisect import bisect_left
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Self
@@ -19,24 +22,26 @@ from pyspark.sql.types import StructType
 
 from arenalake.locations import NO_SUCCESS_MARKER, Location
 from arenalake.operators.history import DELETED, UNCHANGED, UPDATED
-from arenalake.operators.joins import lookup
+from arenalake.operators.joins import having_keys, lacking_keys
+from arenalake.scratch import materialize, short_lived_scratch
 
 Progress = Mapping[str, int]
-Verifier = Callable[[DataFrame], None]
+# Writes files into the folder that it is given, and returns the number of rows in them.
+Writer = Callable[[str], int]
 
-# A stream adds a folder with every batch, and each read lists them all.
-MAX_STREAM_FOLDERS = 1000
+_CHANGES = "_changes"
+_files_of_this_run: set[str] = set()
 
 
 @dataclass(frozen=True)
-class Manifest:
-    """The state of a table after one write. `folders` has their row counts, oldest first."""
+class State:
+    """The note of a table's last write. Its version is 0 before the first."""
 
     version: int = 0
     replaced_at: int = 0
-    folders: dict[str, int] = field(default_factory=dict)
     progress: dict[str, int] = field(default_factory=dict)
-    definition: dict = field(default_factory=dict)
+    definition: dict[str, str] = field(default_factory=dict)
+    renames: list[tuple[str, str]] = field(default_factory=list)
 
     def covers(self, progress: Progress | None) -> bool:
         """Whether every named input has already been applied up to the given position."""
@@ -47,8 +52,7 @@ class Table:
     """A stored table that can be replaced or appended to.
 
     A write may carry `progress`: how far it has consumed each input, such as a stream's batch id or
-    another table's version. An append whose progress the table already covers is skipped, which is
-    what makes jobs safe to run again.
+    another table's version. An append whose progress the table already covers is skipped.
     """
 
     def __init__(
@@ -56,139 +60,241 @@ class Table:
         spark: SparkSession,
         path: str,
         schema: str,
-        partition_by: Sequence[str] = (),
+        partition_by: str | None = None,
         file_format: str = "parquet",
     ) -> None:
         self.spark = spark
-        self.path = path
+        self.path = path.rstrip("/")
         self.schema = schema
         self.columns = StructType.fromDDL(schema).fieldNames()
-        self.partition_by = list(partition_by)
+        self.partition_by = partition_by
         self.file_format = file_format
-        self.definition = {"schema": schema, "file_format": file_format}
+        self._parent, self._name = posixpath.split(self.path)
+        self._side = f"_tables/{self._name}"
+
+    def state(self) -> State:
+        """The state of the table, after finishing the renames of a write that was stopped.
 
-    def manifest(self) -> Manifest:
-        """The table's present state. Its version is 0 before the first write."""
-        return read_manifest(self.spark, self.path)
+        A table whose folder somebody has removed has lost its progress along with its rows.
+        """
+        state = _last_note(self.spark, self.path)
+        if state.renames and self._at(state.renames[-1][0]).exists():
+            self._rename(state.renames)
+        return state if self._at(self._name).exists() else State(state.version, replaced_at=state.version)
 
     def required(self) -> Self:
         """The table, if it has ever been written. A mistyped path must not pass for an empty source."""
-        if not is_table(self.spark, self.path):
+        if not (self.state().version and self._at(self._name).exists()):
             raise FileNotFoundError(f"no table in {self.path}")
         return self
 
-    def read(self, manifest: Manifest | None = None) -> DataFrame:
-        """The rows as they are now, or were at `manifest`. Later writes do not change them."""
-        return self._scan((manifest or self.manifest()).folders).drop("commit")
-
-    def written_since(self, version: int, manifest: Manifest) -> DataFrame:
-        """The rows of the writes after `version`, up to the state `manifest`."""
-        if version < manifest.replaced_at:
-            raise LookupError(f"{self.path} was replaced after version {version}")
-        return self._scan(f for f in manifest.folders if _version_of(f) > version).drop("commit")
-
-    def replace(self, rows: DataFrame, progress: Progress | None = None) -> int:
-        """Make `rows` the whole table and return their number."""
-        return self._write(rows, progress, replacing=True)
-
-    def append(
-        self, rows: DataFrame, progress: Progress | None = None, verify: Verifier | None = None
-    ) -> int:
-        """Add `rows` and return their number. `verify` sees the new files first and may raise."""
-        return self._write(rows, progress, replacing=False, verify=verify)
+    def read(self) -> DataFrame:
+        """The rows of the files that the table has now."""
+        self.state()
+        return self.read_files([""] if self._at(self._name).exists() else [])
 
-    def _scan(self, folders: Iterable[str]) -> DataFrame:
-        paths = [f"{self.path}/{name}" for name in folders]
+    def read_files(self, names: Iterable[str]) -> DataFrame:
+        """The rows of some files or folders, named by their paths within the table."""
+        paths = [f"{self.path}/{name}" for name in names]
         options = {"basePath": self.path} if paths else {}
-        schema = f"{self.schema}, commit string"
-        rows = self.spark.read.load(paths, self.file_format, schema, **options)
-        return rows.selectExpr(*self.columns, "commit")
-
-    def _write(
-        self,
-        rows: DataFrame,
-        progress: Progress | None,
-        replacing: bool,
-        verify: Verifier | None = None,
-    ) -> int:
-        before = self.manifest()
-        if not replacing and before.covers(progress):
-            return 0
+        return self.spark.read.load(paths, self.file_format, self.schema, **options)
+
+    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows in the partitions that some rows name. No other partition is even listed."""
+        if self.partition_by is None:
+            return self.read()
+        self.state()
+        values = rows.select(F.col(self.partition_by).cast("string")).distinct().collect()
+        folders = (f"{self.partition_by}={value}" for (value,) in values)
+        return self.read_files(name for name in folders if self._at(f"{self._name}/{name}").exists())
+
+    def written_since(self, version: int) -> DataFrame:
+        """The rows appended after `version`. Their files are told by name, so no others are opened."""
+        self._check_not_replaced_since(version)
+        return self.read().where(F.col("_metadata.file_name") > _file_prefix(version + 1))
+
+    def replace(self, rows: DataFrame, progress: Progress | None = None, **options: int | str) -> int:
+        """Make `rows` the whole table and return their number. `options` go to Spark's writer."""
+        return self.replace_files(self._writer(rows, **options), progress)
+
+    def replace_files(self, write: Writer, progress: Progress | None = None) -> int:
+        """Make the files of a writer the whole table. A folder that holds something else is refused."""
+        if not self.state().version and self._at(self._name).names():
+            raise FileExistsError(f"{self.path} holds files but no table; name a new or empty folder")
+        return self._commit(write, progress, dropped=None)
+
+    def append(self, rows: DataFrame, progress: Progress | None = None) -> int:
+        """Add `rows` and return their number."""
+        return 0 if self.state().covers(progress) else self._commit(self._writer(rows), progress, dropped=[])
+
+    def rewrite(self, files: Sequence[str], rows: DataFrame, verify: Callable[[DataFrame], None]) -> None:
+        """Put `rows` in the place of some files. `verify` sees the new files first and may raise."""
+
+        def write_and_verify(folder: str) -> int:
+            row_count = self._writer(rows)(folder)
+            verify(self.spark.read.load(folder, self.file_format, self.schema))
+            return row_count
+
+        self._commit(write_and_verify, None, files)
+
+    def _writer(self, rows: DataFrame, **options: int | str) -> Writer:
+        def write(folder: str) -> int:
+            written = Observation()
+            counted = rows.selectExpr(*self.columns).observe(written, F.count("*").alias("rows"))
+            writer = counted.write.options(ignoreNullFields=False, **NO_SUCCESS_MARKER, **options)
+            writer.save(folder, self.file_format, partitionBy=self.partition_by)
+            return written.get["rows"]
+
+        return write
+
+    def _commit(self, write: Writer, progress: Progress | None, dropped: Sequence[str] | None) -> int:
+        """Stage new files and put them in the place of the `dropped` ones, or of all if that is None."""
+        before = self.state()
         version = before.version + 1
-        folder = f"commit={version:010d}-{uuid.uuid4().hex[:8]}"
-        written = Observation()
-        rows.selectExpr(*self.columns).observe(written, F.count("*").alias("rows")).write.save(
-            f"{self.path}/{folder}",
-            format=self.file_format,
-            partitionBy=self.partition_by or None,
-            ignoreNullFields=False,
-            **NO_SUCCESS_MARKER,
-        )
-        if verify:
-            verify(self._scan([folder]).drop("commit"))
-        row_count = written.get["rows"]
-        kept = {} if replacing else before.folders
-        after = Manifest(
+        staged, retired = f"{self._side}/staged-{uuid.uuid4().hex}", f"{self._side}/retired/{version:010d}"
+        try:
+            row_count = write(self._at(staged).path)
+        except BaseException:
+            self._at(staged).delete()
+            raise
+
+        files = self._at(staged).files()
+        if dropped is None:
+            arriving = {name: f"{self._name}/{name}" for name in files}
+            leaving = [name for name in (self._name, f"{self._side}/{_CHANGES}") if self._at(name).exists()]
+            renames = [*((name, f"{retired}/{name}") for name in leaving), (staged, self._name)]
+        else:
+            arriving = {name: self._place_of(name, version) for name in files if row_count or dropped}
+            leaving = [f"{self._name}/{name}" for name in dropped]
+            renames = [
+                *((f"{staged}/{name}", place) for name, place in arriving.items()),
+                *((name, f"{retired}/{name}") for name in leaving),
+                (staged, f"{staged}-emptied"),
+            ]
+            self._at(self._name).make_folder()
+        after = State(
             version=version,
-            replaced_at=version if replacing else before.replaced_at,
-            folders={**kept, folder: row_count} if row_count else kept,
+            replaced_at=version if dropped is None else before.replaced_at,
             progress={**before.progress, **(progress or {})},
-            definition=self.definition,
+            definition={"schema": self.schema, "file_format": self.file_format},
+            renames=renames,
         )
-        _manifest_file(self.spark, self.path, version).publish_text(json.dumps(asdict(after)))
+        note = f"{self._side}/notes/{version:010d}.json"
+        self._at(note).publish_text(json.dumps(asdict(after)))
+        self._rename(renames)
+
+        self._at(f"{staged}-emptied").delete()
+        self._delete_if_own(retired, self._at(retired).files())
+        old_note = f"{self._side}/notes/{version - 2:010d}.json"
+        self._delete_if_own(old_note, [old_note])
+        _files_of_this_run.update(posixpath.join(self._parent, name) for name in (note, *arriving.values()))
         return row_count
 
+    def _place_of(self, staged_file: str, version: int) -> str:
+        folder, name = posixpath.split(staged_file)
+        if folder == _CHANGES:
+            return f"{self._side}/{_CHANGES}/{version:010d}/{name}"
+        return posixpath.join(self._name, folder, _file_prefix(version) + name)
 
-class KeyedTable(Table):
-    """A table in which an upsert replaces the rows of some keys and leaves the others alone.
+    def _rename(self, renames: Iterable[tuple[str, str]]) -> None:
+        for source, target in renames:
+            self._at(source).move_unless_moved(self._at(target))
 
-    An upsert appends only the changed rows, and a reader takes each key's rows from the last write
-    that has the key. A key may have several rows, and null is a key like any other. Once many
-    upserts outweigh the first write, all are folded into one, so rewriting never costs more than
-    twice what was upserted. Very many small upserts are folded as well.
-    """
+    def _delete_if_own(self, name: str, former_places: list[str]) -> None:
+        files = {posixpath.join(self._parent, place) for place in former_places}
+        if files and files <= _files_of_this_run:
+            self._at(name).delete()
+        _files_of_this_run.difference_update(files)
+
+    def _check_not_replaced_since(self, version: int) -> None:
+        if version < self.state().replaced_at:
+            raise LookupError(f"{self.path} was replaced after version {version}")
+
+    def _at(self, name: str) -> Location:
+        return Location(self.spark, posixpath.join(self._parent, name))
 
-    MIN_UPSERTS_PER_FOLD = 16
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> None:
-        super().__init__(spark, path, f"{schema}, change_type string")
+class _RewritableByKey(Table):
+    """A table in which the rows of some keys can be replaced, by rewriting only the files that hold them.
+
+    A key may have several rows, and null is a key like any other. In a partitioned table a key is looked
+    for only in the partition that comes with it.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], partition_by: str | None = None
+    ) -> None:
+        super().__init__(spark, path, schema, partition_by)
         self.key = list(key)
-        self.definition = {"schema": schema, "key": self.key}
 
-    def read(self, manifest: Manifest | None = None) -> DataFrame:
-        return self.read_with_change_type(manifest).drop("change_type")
+    def _files_and_new_rows(self, added: DataFrame, removed: DataFrame) -> tuple[list[str], DataFrame]:
+        """The files that hold a removed key, and the rows that take their place."""
+        file = F.substring_index("_metadata.file_path", "/", -2 if self.partition_by else -1).alias("file")
+        holders = having_keys(self.read_partitions_of(removed).select(*self.key, file), removed, self.key)
+        files = [row.file for row in holders.select("file").distinct().collect()]
+        rows = added.select(self.columns)
+        if files:
+            rows = rows.unionByName(lacking_keys(self.read_files(files), removed, self.key))
+        return files, rows.hint("rebalance", *filter(None, [self.partition_by]))
 
-    def read_with_change_type(self, manifest: Manifest | None = None) -> DataFrame:
-        """The rows with the `change_type` that their last write gave them."""
-        folders = list((manifest or self.manifest()).folders)
-        rows = self._scan(folders)
-        if len(folders) > 1:
-            # Only the upserts are aggregated; the large first write is merely probed against them.
-            latest = self._scan(folders[1:]).groupBy(*self.key).agg(F.max("commit").alias("latest"))
-            is_latest = F.col("latest").isNull() | (F.col("commit") == F.col("latest"))
-            rows = lookup(rows, latest, self.key).where(is_latest).drop("latest")
-        return rows.where(F.col("change_type") != DELETED).drop("commit")
 
-    def replace(self, rows: DataFrame, progress: Progress | None = None) -> int:
-        return super().replace(rows.withColumn("change_type", F.lit(UNCHANGED)), progress)
+class KeyedTable(_RewritableByKey):
+    """A table that a stream keeps current, key by key."""
 
     def upsert(
         self, rows: DataFrame, progress: Progress | None = None, deleted: DataFrame | None = None
-    ) -> int:
-        """Replace the keys of `rows`, remove the `deleted` keys and return the rows written.
-
-        A key that is in both keeps its new rows. `rows` may bring a `change_type` of its own.
-        """
-        sizes = list(self.manifest().folders.values())
-        is_outweighed = len(sizes) > self.MIN_UPSERTS_PER_FOLD and sum(sizes[1:]) >= sizes[0]
-        if is_outweighed or len(sizes) >= MAX_STREAM_FOLDERS:
-            self.replace(self.read())
+    ) -> None:
+        """Replace the keys of `rows` and remove the `deleted` keys. A key in both keeps its new rows."""
+        if not self.state().covers(progress):
+            with short_lived_scratch(self.spark):
+                rows = materialize(rows)
+                address = [name for name in self.columns if name in (*self.key, self.partition_by)]
+                removed = rows if deleted is None else rows.select(address).union(deleted.select(address))
+                self.update(rows, removed, progress)
+
+    def update(self, added: DataFrame, removed: DataFrame, progress: Progress | None = None) -> None:
+        """Remove the keys of `removed`, then add rows. With nothing to remove, no stored file is read."""
+        if not self.state().covers(progress):
+            files, rows = self._files_and_new_rows(added, removed)
+            self._commit(self._writer(rows), progress, files)
+
+
+class MergedTable(_RewritableByKey):
+    """A table that keeps the rows of each merge aside, so that others can follow its changes."""
+
+    def merge(self, rows: DataFrame, progress: Progress | None = None) -> None:
+        """Replace the keys of `rows`. They may bring a `change_type`; a deleted row only removes its key."""
+        if self.state().covers(progress):
+            return
         if "change_type" not in rows.columns:
             rows = rows.withColumn("change_type", F.lit(UPDATED))
-        if deleted is not None:
-            tombstones = deleted.select(*self.key, F.lit(DELETED).alias("change_type"))
-            rows = rows.unionByName(tombstones, allowMissingColumns=True)
-        return self.append(rows, progress)
+        with short_lived_scratch(self.spark):
+            changes = materialize(rows.select(*self.columns, "change_type"))
+            files, new_rows = self._files_and_new_rows(
+                changes.where(F.col("change_type") != DELETED), changes
+            )
+
+            def write(folder: str) -> int:
+                row_count = self._writer(new_rows)(folder)
+                changes.write.options(**NO_SUCCESS_MARKER).parquet(f"{folder}/{_CHANGES}")
+                return row_count
+
+            self._commit(write, progress, files)
+
+    def written_since(self, version: int) -> DataFrame:
+        """The rows merged in or deleted after `version`, with their `change_type`."""
+        self._check_not_replaced_since(version)
+        folder = self._at(f"{self._side}/{_CHANGES}")
+        paths = [f"{folder.path}/{name}" for name in folder.names() if int(name) > version]
+        return self.spark.read.load(paths, "parquet", f"{self.schema}, change_type string")
+
+    def read_with_change_type(self) -> DataFrame:
+        """The rows, with what the last merge that changed anything did to each."""
+        stored = self.read()
+        last = self._at(f"{self._side}/{_CHANGES}").greatest_number(default=self.state().version + 1)
+        changes = self.written_since(last - 1)
+        untouched = lacking_keys(stored, changes, self.key).withColumn("change_type", F.lit(UNCHANGED))
+        return untouched.unionByName(changes.where(F.col("change_type") != DELETED))
 
 
 def write_table(rows: DataFrame, path: str) -> int:
@@ -199,50 +305,32 @@ def write_table(rows: DataFrame, path: str) -> int:
 
 def is_table(spark: SparkSession, path: str) -> bool:
     """Whether any write to a table at `path` has taken effect."""
-    return _manifest_file(spark, path, 1).exists()
+    return _last_note(spark, path).version > 0
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The present rows of any table that this library has written."""
-    manifest = read_manifest(spark, path)
-    if manifest.version == 0:
+    """The rows of a table that this library has written, with its columns even if it has no file."""
+    note = _last_note(spark, path)
+    if not note.version:
         raise FileNotFoundError(f"no table in {path}")
-    kind = KeyedTable if "key" in manifest.definition else Table
-    return kind(spark, path, **manifest.definition).read(manifest)
+    return Table(spark, path, **note.definition).read()
 
 
 def stored(rows: DataFrame, path: str) -> DataFrame:
     """The rows as read back after writing them to the table at `path`."""
     write_table(rows, path)
-    return read_table(rows.sparkSession, path)
-
-
-def read_manifest(spark: SparkSession, path: str) -> Manifest:
-    """The latest manifest. Versions have no gaps, so bisection finds it without a long listing."""
-
-    def is_missing(version: int) -> bool:
-        return not _manifest_file(spark, path, version).exists()
-
-    missing = 1
-    while not is_missing(missing):
-        missing *= 2
-    version = bisect_left(range(missing), True, lo=missing // 2 + 1, key=is_missing) - 1
-    if version == 0:
-        return Manifest()
-    return Manifest(**json.loads(_manifest_file(spark, path, version).read_text()))
-
-
-def unused_folders(spark: SparkSession, path: str) -> list[str]:
-    """Folders of the table at `path` that were replaced, or left behind by a failed write."""
-    manifest = read_manifest(spark, path)
-    written = [name for name in Location(spark, path).names() if name.startswith("commit=")]
-    settled = [name for name in written if _version_of(name) <= manifest.version]
-    return [f"{path}/{name}" for name in settled if name not in manifest.folders]
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _manifest_file(spark: SparkSession, path: str, version: int) -> Location:
-    return Location(spark, f"{path}/_manifests/{version:010d}.json")
+def _last_note(spark: SparkSession, path: str) -> State:
+    parent, name = posixpath.split(path.rstrip("/"))
+    notes = Location(spark, posixpath.join(parent, "_tables", name, "notes"))
+    version = notes.greatest_number(default=0)
+    if not version:
+        return State()
+    return State(**json.loads(Location(spark, f"{notes.path}/{version:010d}.json").read_text()))
 
 
-def _version_of(folder: str) -> int:
-    return int(folder.removeprefix("commit=").partition("-")[0])
+def _file_prefix(version: int) -> str:
+    """What an added file's name begins with. It sorts after the `part-` of the files of a replacement."""
+    return f"v{version:010d}-"

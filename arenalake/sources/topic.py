@@ -4,33 +4,41 @@ Both hand out records with the columns of `schemas.RECORD`. Both take messages w
 `record_key`, `record_value`, `file_name` and `position`, and send them in the order of the last two.
 """
 
+import time
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyspark
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from arenalake import schemas
-from arenalake.functions.numbers import or_zero
 from arenalake.locations import Location
-from arenalake.operators.joins import lookup
 from arenalake.operators.running import BlockedOrder, stored_in_blocks, with_row_number
+from arenalake.scratch import short_lived_scratch
+from arenalake.sources.table import Progress, Table
 
 SEND_ORDER = ("file_name", "position")
+KAFKA_CONNECTOR = f"org.apache.spark:spark-sql-kafka-0-10_2.13:{pyspark.__version__}"
 
 # A long backlog is drained in several batches, so that a failure does not undo all the work.
 FILES_PER_BATCH = 10_000
 RECORDS_PER_BATCH = 1_000_000_000
+RECORDS_PER_WAVE = 20_000_000
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, path: str, schema: str, files_per_batch: int = FILES_PER_BATCH, **options: str
 ) -> DataFrame:
     """Read a Parquet folder, or a single Parquet file, as a stream from its beginning."""
     if Location(spark, path).is_file():
         # The file source watches folders and patterns only, so spell the file as a pattern.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return (
+        spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, **options).parquet(path)
+    )
 
 
 @dataclass(frozen=True)
@@ -50,52 +58,68 @@ class FolderTopic:
         """The records as a stream, from the earliest or from the reader's saved progress."""
         return stream_parquet(self.spark, self.path, schemas.RECORD, self.files_per_batch)
 
+    def check_usable(self) -> None:
+        """A folder needs no connector."""
+
     def send(self, messages: DataFrame) -> None:
         """Append the messages. A key keeps to one partition, and null keys spread over all.
 
         Offsets and timestamps both rise in send order. They are worked out per file from the sizes
-        of the files before it, so even one huge match is written by many tasks.
+        of the files before it, so even one huge match is written by many tasks. Where they end is saved
+        with the write, so the next send reads no old record.
         """
-        Location(self.spark, self.path).make_folder()
+        stored = Table(self.spark, self.path, schemas.RECORD)
+        marks = stored.state().progress or self._marks_of_unknown_records()
+        offsets = [marks.get(f"offset {partition}", 0) for partition in range(self.partitions)]
+        clock = max(time.time_ns() // 1000, marks.get("clock", 0))
+
         key = F.col("record_key")
         route = F.when(key.isNull(), F.hash(*SEND_ORDER)).otherwise(F.hash(key))
         routed = messages.withColumn("kafka_partition", F.pmod(route, F.lit(self.partitions)))
         share = ["file_name", "kafka_partition"]
+        shares = stored_in_blocks(routed.groupBy(*share).count(), "file_name")
         place = F.row_number().over(Window.partitionBy(*share).orderBy("position"))
-        records = routed.withColumn("place", place).join(self._starting_points(routed), share)
-        records.select(
-            "record_key",
-            "record_value",
-            "kafka_partition",
-            (F.col("first_offset") + F.col("place") - 1).alias("kafka_offset"),
-            F.timestamp_micros(F.col("clock") + F.col("position")).alias("kafka_timestamp"),
-        ).write.mode("append").parquet(self.path)
-
-    def _starting_points(self, routed: DataFrame) -> DataFrame:
-        """The first offset of each file in each partition, and the clock when the file's turn comes.
-
-        The clock ticks one microsecond per record. Files are counted up within blocks of neighbouring
-        names, and only the totals of those blocks meet in one task.
-        """
-        stored = self.read()
-        ends = stored.groupBy("kafka_partition").agg((F.max("kafka_offset") + 1).alias("next_offset"))
-        last_time = stored.agg(F.max("kafka_timestamp")).scalar()
-        now = F.unix_micros(F.greatest(F.current_timestamp(), last_time))
-        shares = stored_in_blocks(routed.groupBy("file_name", "kafka_partition").count(), "file_name")
-        blocks = shares.groupBy("block", "kafka_partition").agg(F.sum("count").alias("count"))
-        block_starts = lookup(_with_sent_before(blocks, "block"), ends, ["kafka_partition"]).select(
-            "block",
-            "kafka_partition",
-            (or_zero("next_offset") + F.col("to_partition")).alias("block_offset"),
-            (now + F.col("to_topic")).alias("block_clock"),
-        )
-        in_blocks = _with_sent_before(shares.repartition("block"), "file_name", "block")
-        return in_blocks.join(block_starts, ["block", "kafka_partition"]).select(
-            "file_name",
-            "kafka_partition",
-            (F.col("block_offset") + F.col("to_partition")).alias("first_offset"),
-            (F.col("block_clock") + F.col("to_topic")).alias("clock"),
+        records = routed.withColumn("place", place).join(_starting_points(shares, offsets, clock), share)
+        records = records.withColumns(
+            {
+                "kafka_offset": F.col("first_offset") + F.col("place") - 1,
+                "kafka_timestamp": F.timestamp_micros(F.col("clock") + F.col("position")),
+            }
         )
+        sent = dict(shares.groupBy("kafka_partition").sum("count").collect())
+        ends = {f"offset {partition}": offsets[partition] + count for partition, count in sent.items()}
+        stored.append(records, {**marks, **ends, "clock": clock + sum(sent.values())})
+
+    def _marks_of_unknown_records(self) -> Progress:
+        """The next offsets and the last time in a folder that something else has filled so far."""
+        if not Location(self.spark, self.path).names():
+            return {}
+        last_time = F.unix_micros(F.max("kafka_timestamp"))
+        ends = self.read().groupBy("kafka_partition").agg(F.max("kafka_offset"), last_time).collect()
+        offsets = {f"offset {partition}": offset + 1 for partition, offset, _ in ends}
+        return {**offsets, "clock": max((clock for _, _, clock in ends), default=0)}
+
+
+def _starting_points(shares: DataFrame, offsets: list[int], clock: int) -> DataFrame:
+    """The first offset of each file in each partition, and the clock when the file's turn comes.
+
+    The clock ticks one microsecond per record. Files are counted up within blocks of neighbouring
+    names, and only the totals of those blocks meet in one task.
+    """
+    blocks = shares.groupBy("block", "kafka_partition").agg(F.sum("count").alias("count"))
+    block_starts = _with_sent_before(blocks, "block").select(
+        "block",
+        "kafka_partition",
+        (F.get(F.lit(offsets), "kafka_partition") + F.col("to_partition")).alias("block_offset"),
+        (clock + F.col("to_topic")).alias("block_clock"),
+    )
+    in_blocks = _with_sent_before(shares.repartition("block"), "file_name", "block")
+    return in_blocks.join(block_starts, ["block", "kafka_partition"]).select(
+        "file_name",
+        "kafka_partition",
+        (F.col("block_offset") + F.col("to_partition")).alias("first_offset"),
+        (F.col("block_clock") + F.col("to_topic")).alias("clock"),
+    )
 
 
 def _with_sent_before(counts: DataFrame, unit: str, *within: str) -> DataFrame:
@@ -117,6 +141,7 @@ class KafkaTopic:
     servers: str
     name: str
     records_per_batch: int = RECORDS_PER_BATCH
+    records_per_wave: int = RECORDS_PER_WAVE
 
     def read(self) -> DataFrame:
         """All records that the brokers still retain."""
@@ -127,6 +152,13 @@ class KafkaTopic:
         options = {**self.source_options(), "maxOffsetsPerTrigger": self.records_per_batch}
         return from_kafka_columns(self.spark.readStream.load(format="kafka", **options))
 
+    def check_usable(self) -> None:
+        """Fail before any work is done if the session lacks the connector. No broker is contacted."""
+        try:
+            self.read()
+        except AnalysisException as error:
+            raise RuntimeError(f"Kafka topics need spark-submit --packages {KAFKA_CONNECTOR}") from error
+
     def send(self, messages: DataFrame) -> None:
         """Send every message at least once. A retried task sends again, and Silver drops the repeats."""
         options = {
@@ -134,7 +166,9 @@ class KafkaTopic:
             "kafka.enable.idempotence": "true",
             "topic": self.name,
         }
-        to_kafka_columns(messages).write.save(format="kafka", mode="append", **options)
+        with short_lived_scratch(self.spark):
+            for wave in in_waves(messages, self.records_per_wave):
+                to_kafka_columns(wave).write.save(format="kafka", mode="append", **options)
 
     def source_options(self) -> dict[str, str]:
         return {
@@ -147,6 +181,11 @@ class KafkaTopic:
 Topic = FolderTopic | KafkaTopic
 
 
+def session_settings(address: str) -> dict[str, str]:
+    """What a session that has yet to start needs in order to reach the topic at an address."""
+    return {"spark.jars.packages": KAFKA_CONNECTOR} if address.startswith("kafka://") else {}
+
+
 def open_topic(spark: SparkSession, address: str) -> Topic:
     """The topic at `kafka://host:port[,host:port]/name`, or the stand-in at any other path."""
     if not address.startswith("kafka://"):
@@ -166,6 +205,22 @@ def from_kafka_columns(records: DataFrame) -> DataFrame:
     )
 
 
+def in_waves(messages: DataFrame, records_per_wave: int) -> Iterator[DataFrame]:
+    """The messages in consecutive parts of their send order, each of about `records_per_wave`.
+
+    All tasks share the cutting into ranges of that order. When the waves are sent in turn, the task of
+    a hot key sorts only what one wave holds of it.
+    """
+    ranges = stored_in_blocks(messages.withColumn("order", F.struct(*SEND_ORDER)), "order")
+    sizes = sorted(ranges.groupBy("block").count().collect())
+    first, held = 0, 0
+    for block, size in sizes:
+        held += size
+        if held >= records_per_wave or block == sizes[-1].block:
+            yield ranges.where(F.col("block").between(first, block))
+            first, held = block + 1, 0
+
+
 def to_kafka_columns(messages: DataFrame) -> DataFrame:
     """Arrange messages for Spark's Kafka sink.
 
@@ -180,8 +235,8 @@ def to_kafka_columns(messages: DataFrame) -> DataFrame:
     )
 
 
-def with_send_rank(records: DataFrame) -> DataFrame:
+def with_send_rank(records: DataFrame, key: str = "record_key") -> DataFrame:
     """Number the records of each key from 1 in delivery order. Null keys count as one key."""
-    moment = F.shiftright(F.unix_micros("kafka_timestamp"), 12)
-    order = BlockedOrder(["record_key"], moment, schemas.DELIVERY_ORDER)
+    moment = F.shiftright(F.unix_micros("kafka_timestamp"), 18)
+    order = BlockedOrder([key], moment, schemas.DELIVERY_ORDER)
     return with_row_number(records, "send_rank", order)

@@ -1,30 +1,32 @@
 """Past rows of a stream, kept for the late records that may yet need them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arenalake.functions.times import DAY, floor_to
-from arenalake.sources.table import MAX_STREAM_FOLDERS, Progress, Table
+from arenalake.functions.times import HOUR, floor_to, slots_between
+from arenalake.sources.table import Progress, Table
 
 
-class DayArchive:
-    """An append-only table of rows with a `micros` time, partitioned by the day of that time.
+class HourArchive:
+    """An append-only table of rows with a `micros` time, partitioned by the hour of that time.
 
     Without a watermark nothing may be forgotten. Parquet holds that history far more cheaply than a
-    state store, and a batch reads back only the days that it touches.
+    state store, and a batch lists and reads only the hours that it touches.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
-        self.table = Table(spark, path, f"{schema}, micros bigint, day_start bigint", ["day_start"])
+        self.table = Table(spark, path, f"{schema}, micros bigint, hour_start bigint", "hour_start")
 
     def add(self, rows: DataFrame, progress: Progress) -> None:
-        """Append a batch, after gathering the earlier ones into whole days if they are very many."""
-        if len(self.table.manifest().folders) >= MAX_STREAM_FOLDERS:
-            self.table.replace(self.table.read().hint("rebalance", "day_start"))
-        by_day = rows.withColumn("day_start", floor_to("micros", DAY)).hint("rebalance", "day_start")
-        self.table.append(by_day, progress)
-
-    def on_days_of(self, instants: DataFrame) -> DataFrame:
-        """The archived rows of all days in which a `micros` time of `instants` falls."""
-        days = [row[0] for row in instants.select(floor_to("micros", DAY)).distinct().collect()]
-        return self.table.read().where(F.col("day_start").isin(days)).drop("day_start")
+        by_hour = rows.withColumn("hour_start", floor_to("micros", HOUR))
+        self.table.append(by_hour.hint("rebalance", "hour_start"), progress)
+
+    def during(self, periods: DataFrame, start: Column, end: Column) -> DataFrame:
+        """At least the archived rows between the `start` and `end` of any row of `periods`."""
+        hours = periods.select(slots_between(start, end, HOUR).alias("hour_start"))
+        first, last = periods.agg(F.min(start), F.max(end)).first()
+        return (
+            self.table.read_partitions_of(hours)
+            .where(F.col("micros").between(first, last))
+            .drop("hour_start")
+        )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from arenalake import schemas
 from arenalake.functions.hashing import digest
+from arenalake.functions.times import utc_date
 from arenalake.layers.envelopes import decode_records
 from arenalake.layers.silver import is_type, with_payload_fields
 from arenalake.operators.unions import union_all
@@ -19,18 +20,23 @@ def earliest_deliveries(deliveries: DataFrame, key: str) -> DataFrame:
     Arrival order is not delivery order, so a later batch can bring an earlier delivery. Such a row
     has `displaces` set and takes the place of the one emitted before. Other repeats emit nothing.
     Being an aggregation, this combines copies before the shuffle, which `dropDuplicates` does not.
+
+    `first_seen` is the broker's date of the key's first arrival. It never changes, so a table that is
+    partitioned by it finds a displaced row without a search.
     """
     # In a stream this is the batch's own time, and it is the same when a batch is redone.
     this_batch = F.current_timestamp()
     content = [name for name in deliveries.columns if name not in (key, *DELIVERY_ORDER)]
+    arrival = F.min(F.struct("_batch", "kafka_timestamp"))
     return (
         deliveries.withColumn("_batch", this_batch)
         .groupBy(key)
         .agg(
             F.min(F.struct(*DELIVERY_ORDER, "_batch", *content)).alias("_first"),
-            (F.min("_batch") != F.max("_batch")).alias("displaces"),
+            (arrival["_batch"] != F.max("_batch")).alias("displaces"),
+            utc_date(F.unix_micros(arrival["kafka_timestamp"])).alias("first_seen"),
         )
-        .select(key, "_first.*", "displaces")
+        .select(key, "_first.*", "displaces", "first_seen")
         .where(F.col("_batch") == this_batch)
         .drop("_batch")
     )
@@ -47,10 +53,10 @@ def with_verdicts(deliveries: DataFrame) -> DataFrame:
 
 
 def survivors(batch: DataFrame, wanted: Column | bool = True) -> DataFrame:
-    """The wanted deliveries that have a verdict in a batch of `with_verdicts`, with its `displaces`."""
+    """The wanted deliveries that have a verdict in a batch of `with_verdicts`, with its `first_seen`."""
     is_verdict = F.col("displaces").isNotNull()
-    verdicts = batch.where(is_verdict).select(*RECORD_ID, "displaces")
-    deliveries = batch.where(~is_verdict & wanted).drop("displaces")
+    verdicts = batch.where(is_verdict).select(*RECORD_ID, "first_seen")
+    deliveries = batch.where(~is_verdict & wanted).drop("displaces", "first_seen")
     return deliveries.join(verdicts, list(RECORD_ID)).dropDuplicates(RECORD_ID)
 
 
@@ -63,19 +69,22 @@ def distinct_events(records: DataFrame, event_types: list[str], columns: list[st
 
 
 class LiveEvents(StreamJob):
-    """The earliest delivery of every event id on the topic."""
+    """The earliest delivery of every event id on the topic.
+
+    New ids are appended. Only a file that holds a displaced delivery is ever written again.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        schema = f"{schemas.ENVELOPE}, {schemas.LINEAGE}"
-        self.events = KeyedTable(spark, f"{folder}/events", schema, ["event_id"])
+        schema = f"{schemas.ENVELOPE}, {schemas.LINEAGE}, first_seen date"
+        self.events = KeyedTable(spark, f"{folder}/events", schema, ["event_id"], "first_seen")
         super().__init__(folder, self.events)
 
     def changes(self, records: DataFrame) -> DataFrame:
         return with_verdicts(decode_records(records))
 
     def apply(self, batch: DataFrame, progress: Progress) -> None:
-        self.events.upsert(survivors(batch), progress)
+        self.events.update(survivors(batch), batch.where("displaces"), progress)
 
     def read(self) -> DataFrame:
         """The surviving delivery of each event as of the last batch."""
-        return self.events.read()
+        return self.events.read().drop("first_seen")

@@ -17,12 +17,10 @@ class LiveFacts(StreamJob):
     """Kills, damages and pickups with exactly the rows that a full rebuild would give them."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.tables = {
-            name: KeyedTable(
-                spark, f"{folder}/{name}", schemas.ddl(silver.fact_columns(event_type)), ["event_id"]
-            )
-            for name, event_type in FACT_TABLES.items()
-        }
+        self.tables = {}
+        for name, event_type in FACT_TABLES.items():
+            schema = f"{schemas.ddl(silver.fact_columns(event_type))}, first_seen date"
+            self.tables[name] = KeyedTable(spark, f"{folder}/{name}", schema, ["event_id"], "first_seen")
         super().__init__(folder, *self.tables.values())
 
     def changes(self, bronze: DataFrame) -> DataFrame:
@@ -33,8 +31,12 @@ class LiveFacts(StreamJob):
         """Route the survivors. A displaced delivery may have had any type, so it leaves all tables."""
         displaced = batch.where("displaces")
 
-        def upsert(name: str, event_type: str) -> None:
+        def write(name: str, event_type: str) -> None:
             events = survivors(batch, silver.is_type(event_type))
-            self.tables[name].upsert(silver.with_payload_fields(events, [event_type]), progress, displaced)
+            self.tables[name].update(silver.with_payload_fields(events, [event_type]), displaced, progress)
 
-        concurrently(batch.sparkSession, *[partial(upsert, *table) for table in FACT_TABLES.items()])
+        concurrently(batch.sparkSession, *[partial(write, *table) for table in FACT_TABLES.items()])
+
+    def read(self, name: str) -> DataFrame:
+        """One of the fact tables as of the last batch, by a plain scan."""
+        return self.tables[name].read().drop("first_seen")

@@ -12,7 +12,7 @@ from arenalake.streaming.runner import StreamJob
 
 TREND = (
     "window_start timestamp_ntz, window_end timestamp_ntz, weapon string, "
-    "kill_count bigint, max_distance double"
+    "kill_count bigint, max_distance double, window_date string"
 )
 TIER_PAIR = (
     "attacker_tier string, victim_tier string, "
@@ -22,7 +22,7 @@ TIER_PAIR = (
 
 def _accumulate(table: KeyedTable, partials: DataFrame, progress: Progress, **merges: Column) -> None:
     """Merge a batch's partial aggregates into the stored rows of the same keys."""
-    stored = having_keys(table.read(), partials, table.key)
+    stored = having_keys(table.read_partitions_of(partials), partials, table.key)
     merged = [merge.alias(name) for name, merge in merges.items()]
     table.upsert(stored.unionByName(partials).groupBy(*table.key).agg(*merged), progress)
 
@@ -34,8 +34,8 @@ class LiveWeaponTrends(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        key = ["window_start", "window_end", "weapon"]
-        self.windows = KeyedTable(spark, f"{folder}/windows", TREND, key)
+        key = ["window_date", "window_start", "window_end", "weapon"]
+        self.windows = KeyedTable(spark, f"{folder}/windows", TREND, key, "window_date")
         super().__init__(folder, self.windows)
 
     def changes(self, records: DataFrame) -> DataFrame:
@@ -47,6 +47,7 @@ class LiveWeaponTrends(StreamJob):
             timed.groupBy(F.window("time", "60 minutes", "15 minutes"), "weapon")
             .agg(F.count("*").alias("kill_count"), F.max("distance").alias("max_distance"))
             .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
+            .withColumn("window_date", F.col("window_start").cast("date").cast("string"))
             .drop("window")
         )
         _accumulate(
@@ -59,7 +60,7 @@ class LiveWeaponTrends(StreamJob):
 
     def read(self) -> DataFrame:
         """A row per window and weapon with a kill, the unfinished windows included."""
-        return self.windows.read()
+        return self.windows.read().drop("window_date")
 
 
 class LiveKillsByTier(StreamJob):

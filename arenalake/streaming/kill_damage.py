@@ -1,17 +1,17 @@
 """Live pairing of kills with the hits that led to them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arenalake.functions.nulls import all_present
-from arenalake.functions.times import SECOND, parse_micros, wall_clock
+from arenalake.functions.times import SECOND, parse_micros, utc_date, wall_clock
 from arenalake.layers.silver import is_type
 from arenalake.operators.joins import having_keys, join_preceding, lacking_keys
 from arenalake.operators.unions import union_all
 from arenalake.schemas import DAMAGE, KILL
 from arenalake.scratch import materialize
 from arenalake.sources.table import KeyedTable, Progress
-from arenalake.streaming.archive import DayArchive
+from arenalake.streaming.archive import HourArchive
 from arenalake.streaming.dedup import distinct_events
 from arenalake.streaming.runner import StreamJob
 
@@ -23,7 +23,7 @@ BLOW = (
 )
 PAIR = (
     "kill_digest binary, damage_digest binary, kill_event_id string, match_id string, "
-    "kill_micros bigint, damage_event_id string, damage_micros bigint, damage double"
+    "kill_micros bigint, damage_event_id string, damage_micros bigint, damage double, kill_date string"
 )
 
 
@@ -35,8 +35,8 @@ class LiveKillDamagePairs(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.blows = DayArchive(spark, f"{folder}/blows", BLOW)
-        self.pairs = KeyedTable(spark, f"{folder}/pairs", PAIR, ["kill_digest", "damage_digest"])
+        self.blows = HourArchive(spark, f"{folder}/blows", BLOW)
+        self.pairs = KeyedTable(spark, f"{folder}/pairs", PAIR, ["kill_digest", "damage_digest"], "kill_date")
         super().__init__(folder, self.blows.table, self.pairs)
 
     def changes(self, records: DataFrame) -> DataFrame:
@@ -49,15 +49,15 @@ class LiveKillDamagePairs(StreamJob):
         new = blows.withColumn("batch", F.lit(batch).cast("bigint"))
         self.blows.add(new.where(all_present(*FIGHT)), progress)
         time = F.col("micros")
-        in_reach = new.select(F.explode(F.array(time - REACH, time + REACH)).alias("micros"))
-        nearby = having_keys(self.blows.on_days_of(in_reach), new, FIGHT)
-        kills, hits = _side(nearby, KILL, "kill"), _side(nearby, DAMAGE, "damage", "damage")
+        nearby = having_keys(self.blows.during(new, time - REACH, time + REACH), new, FIGHT)
+        kill_date = utc_date("micros").cast("string").alias("kill_date")
+        kills, hits = _side(nearby, KILL, "kill", kill_date), _side(nearby, DAMAGE, "damage", "damage")
         pairs = join_preceding(kills, hits, FIGHT, "kill_micros", "damage_micros", REACH)
         pairs = materialize(pairs.where(F.greatest("kill_batch", "damage_batch") == batch))
-        unexplained = lacking_keys(_side(new, KILL, "kill"), pairs, ["kill_digest"])
-        explained_now = pairs.where(F.col("kill_batch") < batch).select("kill_digest").distinct()
+        unexplained = lacking_keys(_side(new, KILL, "kill", kill_date), pairs, ["kill_digest"])
+        explained_now = pairs.where(F.col("kill_batch") < batch).select("kill_digest", "kill_date")
         withdrawn = explained_now.withColumn("damage_digest", F.lit(None).cast("binary"))
-        self.pairs.upsert(union_all([pairs, unexplained]), progress, deleted=withdrawn)
+        self.pairs.update(union_all([pairs, unexplained]), withdrawn, progress)
 
     def read(self) -> DataFrame:
         """The pairs and the kills that are unexplained so far, with their times in UTC."""
@@ -71,6 +71,6 @@ class LiveKillDamagePairs(StreamJob):
         )
 
 
-def _side(blows: DataFrame, event_type: str, prefix: str, *keep: str) -> DataFrame:
+def _side(blows: DataFrame, event_type: str, prefix: str, *keep: Column | str) -> DataFrame:
     own = [F.col(name).alias(f"{prefix}_{name}") for name in ("digest", "event_id", "micros", "batch")]
     return blows.where(is_type(event_type)).select(*FIGHT, *own, *keep)

@@ -3,15 +3,20 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arenalake.functions.times import HOUR, parse_micros, wall_clock
+from arenalake.functions.times import HOUR, parse_micros, utc_date, wall_clock
 from arenalake.layers.envelopes import decode_records
 from arenalake.layers.silver import is_type
 from arenalake.operators.joins import lacking_keys
 from arenalake.schemas import END, LIFECYCLE_TYPES, START
+from arenalake.scratch import materialize
 from arenalake.sources.table import KeyedTable, Progress
 from arenalake.streaming.runner import StreamJob
 
-STATUS = "match_id string, start_time timestamp_ntz, end_time timestamp_ntz, status string"
+STATUS = (
+    "match_id string, start_time timestamp_ntz, end_time timestamp_ntz, status string, "
+    "first_seen string, shelf string"
+)
+RUNNING = "running"
 OVERDUE_AFTER = HOUR
 
 
@@ -19,11 +24,12 @@ class LiveMatchStatus(StreamJob):
     """Each match's earliest start and end, and a status: complete, orphan_end, running or lost.
 
     A match is lost once the broker's clock is more than an hour past its start, and turns complete
-    again whenever its end arrives.
+    again whenever its end arrives. Running matches share one partition, or `shelf`; all others lie on
+    that of the date when they were first seen. A batch reads only the shelves of its own matches.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.matches = KeyedTable(spark, f"{folder}/matches", STATUS, ["match_id"])
+        self.matches = KeyedTable(spark, f"{folder}/matches", STATUS, ["match_id"], "shelf")
         super().__init__(folder, self.matches)
 
     def changes(self, records: DataFrame) -> DataFrame:
@@ -31,14 +37,18 @@ class LiveMatchStatus(StreamJob):
         match = F.when(is_type(*LIFECYCLE_TYPES) & time.isNotNull(), F.col("match_id"))
         # Every record also counts under the null match, whose row thus carries the stream's clock.
         groups = F.explode(F.array_distinct(F.array(match, F.lit(None))))
+        # In a stream the current time is that of the batch.
+        first_arrival = F.min(F.struct("batch", "kafka_timestamp"))["kafka_timestamp"]
         return (
             decode_records(records)
             .withColumn("match_id", groups)
+            .withColumn("batch", F.current_timestamp())
             .groupBy("match_id")
             .agg(
                 wall_clock(F.min(F.when(is_type(START), time))).alias("start_time"),
                 wall_clock(F.min(F.when(is_type(END), time))).alias("end_time"),
                 F.max(F.unix_micros("kafka_timestamp")).alias("clock"),
+                utc_date(F.unix_micros(first_arrival)).cast("string").alias("first_seen"),
             )
         )
 
@@ -47,14 +57,17 @@ class LiveMatchStatus(StreamJob):
         clock = bounds.agg(F.max("clock")).scalar()
         is_overdue = F.col("start_time") < wall_clock(clock - OVERDUE_AFTER)
         touched = bounds.where(F.col("match_id").isNotNull()).drop("clock")
-        overdue = self.matches.read().where((F.col("status") == "running") & is_overdue)
-        timed_out = lacking_keys(overdue.drop("status"), touched, ["match_id"])
+        running = self.matches.read_partitions_of(bounds.select(F.lit(RUNNING).alias("shelf")))
+        timed_out = lacking_keys(running.where(is_overdue).select(touched.columns), touched, ["match_id"])
+        shelf = F.when(F.col("status") == RUNNING, RUNNING).otherwise(F.col("first_seen"))
         changed = touched.unionByName(timed_out).withColumn("status", _status(is_overdue))
-        self.matches.upsert(changed, progress)
+        changed = materialize(changed.withColumn("shelf", shelf))
+        either_shelf = F.explode(F.array(F.lit(RUNNING), "first_seen"))
+        self.matches.update(changed, changed.withColumn("shelf", either_shelf), progress)
 
     def read(self) -> DataFrame:
         """Every match with its status as of the last batch."""
-        return self.matches.read()
+        return self.matches.read().drop("first_seen", "shelf")
 
 
 def _status(is_overdue: Column) -> Column:
@@ -62,5 +75,5 @@ def _status(is_overdue: Column) -> Column:
         F.when(F.col("start_time").isNull(), "orphan_end")
         .when(F.col("end_time").isNotNull(), "complete")
         .when(is_overdue, "lost")
-        .otherwise("running")
+        .otherwise(RUNNING)
     )

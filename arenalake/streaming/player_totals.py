@@ -7,31 +7,35 @@ from arenalake.functions.times import parse_micros, wall_clock
 from arenalake.layers import gold, silver
 from arenalake.layers.envelopes import decode_records
 from arenalake.operators.joins import having_keys, lacking_keys
+from arenalake.operators.unions import union_all
 from arenalake.schemas import DELIVERY_ORDER, KILL
-from arenalake.scratch import materialize
+from arenalake.scratch import materialize, materialize_measuring
 from arenalake.sources.table import KeyedTable, Progress
 from arenalake.streaming.dedup import earliest_deliveries
 from arenalake.streaming.runner import StreamJob
 
 COUNTED_KILL = (
-    "event_id string, attacker_account_id string, victim_account_id string, time timestamp_ntz"
+    "event_id string, attacker_account_id string, victim_account_id string, time timestamp_ntz, "
+    "first_seen date"
 )
 TOTALS = (
     "account_id string, kill_count bigint, death_count bigint, kd_ratio double, "
-    "last_fight_time timestamp_ntz"
+    "last_fight_time timestamp_ntz, bucket int"
 )
 
 
 class LivePlayerTotals(StreamJob):
     """Totals over the earliest delivery of each kill, upserted for the accounts in each batch.
 
-    New kills are simply added. Only when a batch displaces a delivery counted earlier are the
-    players of that kill counted again from the stored kills.
+    New kills are added and displaced ones subtracted. The totals lie in `buckets` partitions by account,
+    a number that must never change, and a batch reads only those of its accounts. Old kills are scanned
+    only if a displacement takes away an account's latest fight.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.kills = KeyedTable(spark, f"{folder}/kills", COUNTED_KILL, ["event_id"])
-        self.totals = KeyedTable(spark, f"{folder}/totals", TOTALS, ["account_id"])
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = 32) -> None:
+        self.bucket = F.pmod(F.hash("account_id"), F.lit(buckets))
+        self.kills = KeyedTable(spark, f"{folder}/kills", COUNTED_KILL, ["event_id"], "first_seen")
+        self.totals = KeyedTable(spark, f"{folder}/totals", TOTALS, ["account_id"], "bucket")
         super().__init__(folder, self.totals, self.kills)
 
     def changes(self, records: DataFrame) -> DataFrame:
@@ -50,28 +54,47 @@ class LivePlayerTotals(StreamJob):
     def apply(self, survivors: DataFrame, progress: Progress) -> None:
         """Write the totals first: a redone batch then still finds the kills as they were before."""
         new_kills, displacing = survivors.where(silver.is_type(KILL)), survivors.where("displaces")
-        added = _count(new_kills)
-        earlier = having_keys(self.totals.read().drop("kd_ratio"), added, ["account_id"])
-        recounted = None
-        if self.kills.manifest().folders and not displacing.isEmpty():
-            stored = self.kills.read()
-            withdrawn = gold.kill_sides(having_keys(stored, displacing, ["event_id"]))
-            recounted = materialize(withdrawn.select("account_id").distinct())
-            standing = _count(lacking_keys(stored, displacing, ["event_id"]))
-            earlier = lacking_keys(earlier, recounted, ["account_id"])
-            earlier = earlier.unionByName(having_keys(standing, recounted, ["account_id"]))
-        totals = (
-            earlier.unionByName(added)
-            .groupBy("account_id")
-            .agg(*gold.summed_counts(), F.max("last_fight_time").alias("last_fight_time"))
-            .select("*", gold.kd_ratio())
+        withdrawn = having_keys(self.kills.read_partitions_of(displacing), displacing, ["event_id"])
+        taken_back = _count(withdrawn).selectExpr(
+            "account_id",
+            "-kill_count AS kill_count",
+            "-death_count AS death_count",
+            "last_fight_time AS withdrawn",
         )
-        self.totals.upsert(totals, progress, deleted=recounted)
-        self.kills.upsert(new_kills, progress, deleted=displacing)
+        added = _count(new_kills).withColumn("renewed", F.col("last_fight_time"))
+        changes = materialize(union_all([added, taken_back]).withColumn("bucket", self.bucket))
+        earlier = having_keys(self.totals.read_partitions_of(changes), changes, ["account_id"])
+        latest = F.max("last_fight_time")
+        lost_latest = (latest == F.max("withdrawn")) & ~latest.eqNullSafe(F.max("renewed"))
+        totals, accounts = materialize_measuring(
+            union_all([earlier, changes])
+            .groupBy("account_id", "bucket")
+            .agg(*gold.summed_counts(), latest.alias("last_fight_time"), lost_latest.alias("lost_latest")),
+            lost_latest=F.count_if("lost_latest"),
+        )
+        current = self._with_latest_fights(
+            totals, new_kills, displacing
+        ) if accounts["lost_latest"] else totals
+        current = current.where("kill_count + death_count > 0").select("*", gold.kd_ratio())
+        self.totals.update(current, totals, progress)
+        self.kills.update(new_kills, displacing, progress)
+
+    def _with_latest_fights(
+        self, totals: DataFrame, new_kills: DataFrame, displacing: DataFrame
+    ) -> DataFrame:
+        """Look up anew the `last_fight_time` of the accounts that have lost their latest fight."""
+        sought = totals.where("lost_latest")
+        stored = having_keys(gold.kill_sides(self.kills.read(), "event_id", "time"), sought, ["account_id"])
+        standing = union_all(
+            [lacking_keys(stored, displacing, ["event_id"]), gold.kill_sides(new_kills, "time")]
+        )
+        latest = standing.groupBy("account_id").agg(F.max("time").alias("time"))
+        time = F.when(F.col("lost_latest"), F.col("time")).otherwise(F.col("last_fight_time"))
+        return totals.join(latest, "account_id", "left").withColumn("last_fight_time", time)
 
     def read(self) -> DataFrame:
         """Every account's totals as of the last batch."""
-        return self.totals.read()
+        return self.totals.read().drop("bucket")
 
 
 def _count(kills: DataFrame) -> DataFrame:

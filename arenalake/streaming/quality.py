@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arenalake.functions.nulls import all_present
-from arenalake.functions.times import HOUR, MINUTE, floor_to
+from arenalake.functions.times import HOUR, MINUTE, floor_to, utc_date
 from arenalake.layers.envelopes import decode_records, delivery_lag
 from arenalake.schemas import REQUIRED_FIELDS
 from arenalake.sources.table import KeyedTable, Progress
@@ -12,7 +12,7 @@ from arenalake.streaming.runner import StreamJob
 
 HOURLY = (
     "hour_start timestamp, record_count bigint, broken_count bigint, late_count bigint, "
-    "is_alert boolean"
+    "is_alert boolean, hour_date date"
 )
 LATE_AFTER = 10 * MINUTE
 MAX_BROKEN_PERCENT = 2
@@ -27,8 +27,8 @@ class LiveQualityAlerts(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.hours = KeyedTable(spark, f"{folder}/hours", HOURLY, ["hour_start"])
-        self.alerts = KeyedTable(spark, f"{folder}/alerts", HOURLY, ["hour_start"])
+        self.hours = KeyedTable(spark, f"{folder}/hours", HOURLY, ["hour_start"], "hour_date")
+        self.alerts = KeyedTable(spark, f"{folder}/alerts", HOURLY, ["hour_start"], "hour_date")
         super().__init__(folder, self.hours, self.alerts)
 
     def changes(self, records: DataFrame) -> DataFrame:
@@ -44,6 +44,7 @@ class LiveQualityAlerts(StreamJob):
                 F.count_if(delivery_lag() > LATE_AFTER).alias("late_count"),
             )
             .withColumn("is_alert", too_broken | too_late)
+            .withColumn("hour_date", utc_date(F.unix_micros("hour_start")))
         )
 
     def apply(self, hours: DataFrame, progress: Progress) -> None:
@@ -52,4 +53,4 @@ class LiveQualityAlerts(StreamJob):
 
     def read(self) -> DataFrame:
         """The figures of every hour, whether or not it alerts."""
-        return self.hours.read()
+        return self.hours.read().drop("hour_date")

@@ -28,11 +28,13 @@ class ProgressMismatchError(RuntimeError):
         super().__init__(f"the progress in {progress_dir} does not belong to the table in {table_dir}")
 
 
-def last_batches(spark: SparkSession, progress_dir: str) -> tuple[int, int]:
-    """The numbers of the last batch started and the last one finished, or -1."""
+def check_progress(spark: SparkSession, progress_dir: str, *tables: Table) -> None:
+    """Raise unless each table has taken the last batch that was finished, or else the one begun after it."""
     started = Location(spark, f"{progress_dir}/offsets").greatest_number(default=-1)
     finished = Location(spark, f"{progress_dir}/commits").greatest_number(default=-1)
-    return started, finished
+    for table in tables:
+        if not finished <= table.state().progress.get("batch", -1) <= started:
+            raise ProgressMismatchError(progress_dir, table.path)
 
 
 def start_stream(
@@ -85,10 +87,7 @@ class StreamJob(ABC):
     def start(self, source: DataFrame, every_seconds: int | None = None) -> StreamingQuery:
         """Resume from the saved progress. With `every_seconds` the stream runs until it is stopped."""
         spark = source.sparkSession
-        started, finished = last_batches(spark, self._progress_dir)
-        for table in self._tables:
-            if not finished <= table.manifest().progress.get("batch", -1) <= started:
-                raise ProgressMismatchError(self._progress_dir, table.path)
+        check_progress(spark, self._progress_dir, *self._tables)
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             with short_lived_scratch(spark):

@@ -3,35 +3,39 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arenalake.functions.times import DAY, MINUTE, parse_micros, wall_clock
+from arenalake.functions.times import DAY, MINUTE, parse_micros, slots_between, utc_date, wall_clock
 from arenalake.layers import silver
 from arenalake.layers.envelopes import decode_records
 from arenalake.operators import sessions
 from arenalake.schemas import GAMEPLAY_TYPES
 from arenalake.scratch import materialize
 from arenalake.sources.table import KeyedTable, Progress
-from arenalake.streaming.archive import DayArchive
+from arenalake.streaming.archive import HourArchive
 from arenalake.streaming.runner import StreamJob
 
 GAP = 30 * MINUTE
 ACTIVITY = "account_id string, event_id string, match_id string"
 SESSION = (
     "account_id string, session_start bigint, session_end bigint, "
-    "event_count bigint, match_count bigint"
+    "event_count bigint, match_count bigint, shelf string"
 )
 BOUNDS = ("account_id", "session_start", "session_end")
+LONG = "long"
 
 
 class LivePlayerSessions(StreamJob):
     """Each account's activity cut into sessions at every pause of more than 30 minutes.
 
     A late event can lengthen a session or join two. Distinct counts cannot be added up, so the
-    sessions that a batch changes are counted again from the archived activity of their days.
+    sessions that a batch changes are counted again from the archived activity of their hours.
+
+    A session lies in the partition, or `shelf`, of the date when it ends, or on a common one if it lasts
+    over a day. So a batch knows the few shelves on which it can touch any.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.activity = DayArchive(spark, f"{folder}/activity", ACTIVITY)
-        self.sessions = KeyedTable(spark, f"{folder}/sessions", SESSION, BOUNDS[:2])
+        self.activity = HourArchive(spark, f"{folder}/activity", ACTIVITY)
+        self.sessions = KeyedTable(spark, f"{folder}/sessions", SESSION, BOUNDS[:2], "shelf")
         super().__init__(folder, self.activity.table, self.sessions)
 
     def changes(self, records: DataFrame) -> DataFrame:
@@ -44,8 +48,8 @@ class LivePlayerSessions(StreamJob):
         self.activity.add(activity, progress)
         spans = materialize(self._joined_spans(activity))
         changed = spans.where(~F.col("is_stored")).select(*BOUNDS).distinct()
-        absorbed = spans.where(F.col("is_stored") & (F.col("span_start") != F.col("session_start")))
-        past = self.activity.on_days_of(changed.select(sessions.slots_of_session(DAY).alias("micros")))
+        outgrown = spans.where("is_stored AND (span_start != session_start OR span_end != session_end)")
+        past = self.activity.during(changed, F.col("session_start"), F.col("session_end"))
         counted = (
             sessions.within_sessions(past, changed, "account_id", "micros", GAP)
             .groupBy(*BOUNDS)
@@ -54,17 +58,28 @@ class LivePlayerSessions(StreamJob):
                 F.count_distinct("match_id").alias("match_count"),
             )
         )
-        gone = absorbed.select("account_id", F.col("span_start").alias("session_start"))
-        self.sessions.upsert(counted, progress, deleted=gone)
+        gone = outgrown.select("account_id", "span_start", "span_end").toDF(*BOUNDS)
+        self.sessions.upsert(_with_shelf(counted), progress, deleted=_with_shelf(gone))
 
     def _joined_spans(self, activity: DataFrame) -> DataFrame:
-        """The batch's spans and its accounts' stored sessions, each with the session it now is in."""
+        """The batch's spans and the stored sessions near them, each with the session it now is in."""
         new = sessions.activity_spans(activity, "account_id", "micros", GAP)
-        stored = self.sessions.read().join(new.select("account_id"), "account_id", "left_semi")
+        days = new.select(
+            slots_between(F.col("span_start") - GAP, F.col("span_end") + GAP + DAY, DAY).alias("day")
+        )
+        shelves = days.select(F.explode(F.array(utc_date("day").cast("string"), F.lit(LONG))).alias("shelf"))
+        stored = self.sessions.read_partitions_of(shelves).join(
+            new.select("account_id"), "account_id", "left_semi"
+        )
         stored = stored.select(*BOUNDS).toDF(*new.columns).withColumn("is_stored", F.lit(True))
         spans = new.withColumn("is_stored", F.lit(False)).unionByName(stored)
         return sessions.with_session_bounds(spans, "account_id", GAP)
 
     def read(self) -> DataFrame:
         """All sessions, open ones included, with their bounds in UTC."""
-        return self.sessions.read().withColumns({name: wall_clock(name) for name in BOUNDS[1:]})
+        return self.sessions.read().drop("shelf").withColumns({name: wall_clock(name) for name in BOUNDS[1:]})
+
+
+def _with_shelf(rows: DataFrame) -> DataFrame:
+    is_long = F.col("session_end") - F.col("session_start") > DAY
+    return rows.withColumn("shelf", F.when(is_long, LONG).otherwise(utc_date("session_end").cast("string")))

@@ -11,7 +11,7 @@ from arenalake.sources.table import is_table, read_table
 def create_views(spark: SparkSession, lake_dir: str) -> list[str]:
     """Register `bronze` and every stored Silver and Gold table under its name, and return the names.
 
-    A view keeps showing its table as it was at this call, whatever jobs write afterwards.
+    A view reads the files that its table has at this call, so register them again after a job has run.
     """
     lake = LakeLayout(lake_dir)
     views = {

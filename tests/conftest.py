@@ -36,15 +36,22 @@ def odd_rows() -> dict[str, list]:
     return OddTables(seed=1).all()
 
 
+class DataFolders(dict):
+    """Folders by name. The supplied sizes are looked up only when a test asks for one."""
+
+    def __missing__(self, size: str) -> str:
+        if "TEST_DATA_DIR" not in os.environ:
+            raise RuntimeError(f"set TEST_DATA_DIR to the folder that holds the input tables in {size}")
+        return f"{os.environ['TEST_DATA_DIR']}/{size}"
+
+
 @pytest.fixture(scope="session")
 def data_dirs(spark, odd_rows, tmp_path_factory) -> dict[str, str]:
     """The folders of input tables: three supplied sizes, one of odd rows and one without rows."""
-    supplied = os.environ["TEST_DATA_DIR"]
-    return {
-        **{size: f"{supplied}/{size}" for size in ("sf0.001", "sf0.01", "sf0.1")},
-        "odd": write_inputs(tmp_path_factory.mktemp("odd"), odd_rows),
-        "empty": write_inputs(tmp_path_factory.mktemp("empty"), {}),
-    }
+    return DataFolders(
+        odd=write_inputs(tmp_path_factory.mktemp("odd"), odd_rows),
+        empty=write_inputs(tmp_path_factory.mktemp("empty"), {}),
+    )
 
 
 class Results:

@@ -1,7 +1,8 @@
-"""Stopping a job at a chosen write, as a crash would."""
+"""Stopping a job at a chosen write, as a crash would, and proving that it leaves files unopened."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 
@@ -10,11 +11,14 @@ from arenalake.locations import Location
 
 @contextmanager
 def stopped_at(table_dir: str, after_commit: bool = False) -> Iterator[None]:
-    """Expect the block to fail just before, or just after, a write to the table takes effect."""
-    publish_text = Location.publish_text
+    """Expect the block to fail just before, or just after, a write to the table is noted.
+
+    Just after the note, none of its renames has been done yet.
+    """
+    publish_text, table = Location.publish_text, Path(table_dir)
 
     def publish_or_stop(location: Location, text: str) -> None:
-        is_target = location.path.startswith(f"{table_dir}/_manifests/")
+        is_target = location.path.startswith(f"{table.parent}/_tables/{table.name}/notes/")
         if after_commit or not is_target:
             publish_text(location, text)
         if is_target:
@@ -24,3 +28,16 @@ def stopped_at(table_dir: str, after_commit: bool = False) -> Iterator[None]:
         patch.setattr(Location, "publish_text", publish_or_stop)
         with pytest.raises(Exception, match="stopped on purpose"):
             yield
+
+
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """Make anything that opens the files inside the block fail, by damage made up for the test."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file in contents:
+        file.write_bytes(b"unreadable")
+    yield
+    for file, content in contents.items():
+        assert file.exists()
+        file.write_bytes(content)

@@ -1,6 +1,7 @@
 """Each stage runs alone from the command line."""
 
 import json
+import re
 import shlex
 from datetime import date
 
@@ -19,7 +20,7 @@ from tests.comparing import assert_same_rows
 @pytest.fixture
 def run(spark, tmp_path, monkeypatch):
     """Run a command line in which @ stands for the test's folder."""
-    monkeypatch.setattr(cli, "start_session", lambda name: spark)
+    monkeypatch.setattr(cli, "start_session", lambda name, settings: spark)
     return lambda command_line: cli.main(shlex.split(command_line.replace("@", f"{tmp_path}/")))
 
 
@@ -88,7 +89,10 @@ def test_a_whole_run_raises_alerts_and_late_play_reaches_the_activity_table(spar
 
 def test_encoded_actions_reach_the_topic_unchanged(spark, run, results, data_dirs, tmp_path):
     actions, lists = (input_path(data_dirs["odd"], name) for name in ("match_actions", "item_lists"))
-    run(f"encode --actions-path {actions} --item-lists-path {lists} --landing-dir @landing")
+    for faults in ("--faults duplicates lost-ends", ""):
+        run(f"encode --actions-path {actions} --item-lists-path {lists} --landing-dir @landing {faults}")
+    names = [file.name for file in (tmp_path / "landing").iterdir()]
+    assert all(re.fullmatch(r"(\d{4}-\d\d-\d\d|undated)-\d{8}\.json", name) for name in names)
     run("publish --landing-dir @landing --topic @topic --report-dir @report")
     assert_same_rows(
         decode_records(FolderTopic(spark, f"{tmp_path}/topic").read()).select(*ENVELOPE_FIELDS),

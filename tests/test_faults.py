@@ -8,10 +8,12 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from arenalake.jobs.inject import FAULTS, write_faulty_log
+from arenalake.faults import FAULTS
+from arenalake.jobs.encode import dated_envelopes, write_day_files
+from arenalake.jobs.inject import write_faulty_log
 from arenalake.jobs.sample import write_match_sample
 from arenalake.layers.silver import deduplicate
-from arenalake.schemas import ACCOUNT_FIELDS, DELIVERY_ORDER, END, LIFECYCLE_TYPES, RECORD_ID
+from arenalake.schemas import ACCOUNT_FIELDS, DELIVERY_ORDER, END, LIFECYCLE_TYPES, RECORD_ID, START
 from arenalake.sources.bronze import read_bronze, with_stored_position
 from arenalake.sources.inputs import read_input
 from arenalake.sources.table import read_table
@@ -104,7 +106,7 @@ def test_faults_do_not_depend_on_how_rows_are_stored(spark, data_dirs, fault):
 @pytest.mark.parametrize("fault", ["duplicates", "disorder"])
 def test_deduplication_undoes_retries_and_disorder(spark, data_dirs, tmp_path, fault):
     folder = str(tmp_path / "log")
-    write_faulty_log(read_input(spark, data_dirs["odd"], "bronze_events"), fault, folder, seed=3)
+    write_faulty_log(read_input(spark, data_dirs["odd"], "bronze_events"), [fault], folder, seed=3)
     assert_matches_sql(deduplicate(read_bronze(spark, folder)), data_dirs["odd"], "event_dedup")
 
 
@@ -112,7 +114,7 @@ def test_shuffled_days_are_written_in_their_new_order(spark, data_dirs, tmp_path
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     log = read_input(session, data_dirs["odd"], "bronze_events").where("ingestion_date = '2026-08-01'")
-    written = write_faulty_log(log.repartition(5, "match_id"), "disorder", str(tmp_path / "log"), seed=3)
+    written = write_faulty_log(log.repartition(5, "match_id"), ["disorder"], str(tmp_path / "log"), seed=3)
     files = sorted((tmp_path / "log").glob("*/*.parquet"))
     in_files = [n for file in files for n in pq.read_table(file)["kafka_offset"].to_pylist()]
     by_position = with_stored_position(written, "position").orderBy("position")
@@ -121,6 +123,52 @@ def test_shuffled_days_are_written_in_their_new_order(spark, data_dirs, tmp_path
         assert [row["kafka_offset"] for row in dicts(ordered)] == in_files
 
 
+def test_several_faults_strike_in_one_run_and_retries_repeat_blanked_events(spark, data_dirs, tmp_path):
+    log = read_input(spark, data_dirs["sf0.1"], "bronze_events")
+    written = write_faulty_log(log, sorted(FAULTS), str(tmp_path / "log"), seed=3)
+    assert written.distinct().count() == FAULTS["lost-ends"](log, 3).count() < log.count()
+    assert not written.groupBy(written.columns).count().where("count = 2 AND is_picked").isEmpty()
+
+
+@pytest.mark.parametrize("query", ["actions_to_day_files"])
+@pytest.mark.parametrize("data", ["odd", "sf0.1"])
+def test_faulty_day_files_are_published_whole(results, data_dirs, query, data):
+    rows, days, starts = results.rows(query, data), defaultdict(list), defaultdict(list)
+    encoded = {row["action_id"]: row for row in results.rows("envelope_encode", data)}
+    for action in input_rows(data_dirs[data], "match_actions"):
+        if action["event_type"] == START and None not in (action["match_id"], action["action_time"]):
+            starts[action["match_id"]].append(action["action_time"].date())
+    assert sorted(row["action_id"] for row in rows) == sorted(encoded)
+    for row in sorted(rows, key=lambda row: row["action_id"]):
+        original = encoded[row["action_id"]]
+        fields = json.loads(original.pop("payload"))
+        blanked = {name: None for name in ACCOUNT_FIELDS if name in fields and row["is_blanked"]}
+        assert json.loads(row["payload"]) == {**fields, **blanked} and original.items() <= row.items()
+        assert row["file_day"] == min(starts[row["match_id"]], default=None)
+        assert row["day_positions"] or row["event_type"] == END
+        days[row["file_day"]].append(row)
+    for day in days.values():
+        positions = [position for row in day for position in row["day_positions"]]
+        in_play = [row for row in day if row["event_type"] not in LIFECYCLE_TYPES]
+        assert sorted(positions) == list(range(1, len(positions) + 1))
+        assert sum(len(row["day_positions"]) - 1 for row in in_play) == len(in_play) // 100
+        assert len(day) < 100 or abs(np.corrcoef(positions, sorted(positions))[0, 1]) < 5 / len(day) ** 0.5
+    assert_near_rate(sum(row["is_blanked"] for row in rows), len(rows), 0.03)
+
+
+def test_a_busy_day_is_cut_into_json_arrays_in_action_order(spark, data_dirs, tmp_path):
+    envelopes = dated_envelopes(
+        *(read_input(spark, data_dirs["odd"], name) for name in ("match_actions", "item_lists"))
+    )
+    write_day_files(envelopes, f"{tmp_path}/landing", envelopes_per_file=7)
+    arrays = [json.loads(file.read_bytes()) for file in sorted((tmp_path / "landing").iterdir())]
+    in_order = dicts(envelopes.orderBy(envelopes["file_day"].asc_nulls_last(), "action_id"))
+    assert max(map(len, arrays)) == 7
+    assert [
+        element["event_id"] for array in arrays for element in array
+    ] == [row["event_id"] for row in in_order]
+
+
 @pytest.mark.parametrize("tables", ["odd", "sf0.01"])
 def test_the_sample_holds_a_tenth_of_each_mode_with_all_events(spark, data_dirs, tmp_path, tables):
     folder = data_dirs[tables]

@@ -24,6 +24,10 @@ NOT_OBJECTS = [
     '{"n": 1}]',
     '{"n": 1}, {"n": 2}',
     '{"n": 1}, {"n": 2}]',
+    '{"weapon":"bow"},null] junk',
+    '{"n": 1}, "n": null} junk',
+    '{"n": 1}, "n": {"n": 2}',
+    '{"n": 1}, "": {"n": 2}',
 ]
 JSON_VALUES = st.recursive(
     st.none() | st.booleans() | st.integers() | st.floats(-1e300, 1e300) | st.text(max_size=6),
@@ -58,8 +62,9 @@ def test_a_mistyped_field_is_null_and_its_siblings_survive(spark):
 
 def test_an_array_parses_only_if_it_is_complete_and_all_objects(spark):
     texts = ["[]", '[{"s": "a"}, {}]', "{}", "[{}, 1]", "[{}, null]", '["{}"]', "[{}", "[][]", ""]
+    texts += ['[{"s":"e"}],null] junk', '[{"s":"e"}],"":null} junk']
     parsed = evaluate(spark, lambda text: json_text.parse_object_array(text, "s string"), texts)
-    assert parsed == [[], [{"s": "a"}, {"s": None}], *[None] * 7]
+    assert parsed == [[], [{"s": "a"}, {"s": None}], *[None] * 9]
 
 
 @settings(max_examples=15, deadline=None, database=None, derandomize=True)
@@ -78,6 +83,13 @@ def test_field_kinds_and_null_fields_agree_with_python(spark, objects):
     ]
 
 
+def test_nulling_a_field_keeps_every_other_number_as_written(spark):
+    kept = '"big":1e400,"long":0.12345678901234567890123,"deep":[-0.0,{"id":1E-400,"s":"n1 \\"2\\""}]'
+    texts = [f'{{"id":7,{kept}}}', '{"id":01}', '{"id":1,"x":1.}', '{"id":1,2:3}']
+    edited = evaluate(spark, lambda text: json_text.with_null_fields(text, ["id"]), texts)
+    assert edited == [f'{{"id":null,{kept}}}', *texts[1:]]
+
+
 def test_a_repeated_name_counts_with_its_last_value(spark):
     [kinds] = evaluate(spark, json_text.field_kinds, ['{"a": 1, "b": {"c": 1, "c": 2}, "a": "1"}'])
     assert [tuple(field.values()) for field in kinds] == [("b", "object"), ("a", "string")]

@@ -2,25 +2,32 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from arenalake.jobs import alerts, merge
+from arenalake.jobs.derived import Matches
 from arenalake.jobs.end_to_end import run_all_stages
-from arenalake.jobs.export import Export
+from arenalake.jobs.export import Export, replay_export
 from arenalake.jobs.gold import refresh_gold, update_gold
+from arenalake.jobs.ingest import ingest_topic
+from arenalake.jobs.publish import publish_files
 from arenalake.jobs.quarantine import RecordScreening, RepairedRecords
 from arenalake.jobs.reconcile import LakeMismatchError, verify_lake
-from arenalake.jobs.silver import refresh_silver, tables_of_events
+from arenalake.jobs.silver import refresh_silver
+from arenalake.layers.envelopes import decode_records
+from arenalake.layers.silver import deduplicate
 from arenalake.layers.tables import GoldTables, LakeLayout, SilverTables
 from arenalake.plans.catalog import all_queries
 from arenalake.plans.inputs import Inputs
-from arenalake.schemas import KILL, PICKUP, RECORD_ID, START
+from arenalake.schemas import ENVELOPE_FIELDS, KILL, PICKUP, RECORD_ID, START
 from arenalake.sources.bronze import store_bronze
 from arenalake.sources.table import read_table
 from arenalake.sources.topic import FolderTopic
 from tests.building import bronze, deliver, envelope, frame, kill, record, time_text
 from tests.comparing import assert_matches_sql, assert_same_rows, defined_rows
-from tests.stopping import stopped_at
+from tests.stopping import stopped_at, unreadable
 
 
 @pytest.fixture
@@ -47,9 +54,9 @@ def test_refreshes_recover_from_stops(spark, inputs, lake):
 
     definitions = {name: f"silver_{name}" for name in ("kills", "damages", "pickups", "matches")}
     for name, sql in {**definitions, "player_profile_scd": "player_profile_scd"}.items():
-        assert_matches_sql(read_table(spark, f"{lake.silver}/{name}"), inputs.data_dir, sql)
+        assert_matches_sql(spark.read.parquet(f"{lake.silver}/{name}"), inputs.data_dir, sql)
     for name in ("player_stats", "match_summary", "item_category_stats"):
-        assert_matches_sql(read_table(spark, f"{lake.gold}/{name}"), inputs.data_dir, name)
+        assert_matches_sql(spark.read.parquet(f"{lake.gold}/{name}"), inputs.data_dir, name)
         assert row_counts[name] == len(defined_rows(inputs.data_dir, name))
     for report in ("weapon_stats", "incomplete_matches", "kills_with_tier_at_event"):
         assert_matches_sql(all_queries()[report](spark, lake.root), inputs.data_dir, report)
@@ -59,7 +66,7 @@ def test_a_full_run_resumes_at_the_failed_stage(spark, inputs, lake):
     arguments = (spark, inputs.landing_folder(), inputs.snapshot_folder(), lake.root)
     with stopped_at(f"{lake.silver}/quality_metrics"):
         run_all_stages(*arguments)
-    assert GoldTables(spark, lake.gold).players.manifest().version == 0
+    assert GoldTables(spark, lake.gold).players.state().version == 0
     assert run_all_stages(*arguments) == ["silver", "gold"]
     players = GoldTables(spark, lake.gold).players.read()
     assert_matches_sql(players, inputs.data_dir, "files_to_gold_run")
@@ -84,9 +91,9 @@ def test_merges_survive_stops_and_repeats(spark, inputs, lake):
             merge_everything()
     merge_everything()
     tables = [*silver.facts.values(), silver.matches, silver.history, *vars(gold).values()]
-    folders = [table.manifest().folders for table in tables]
+    files = [sorted(table.read().inputFiles()) for table in tables]
     merge_everything()
-    assert [table.manifest().folders for table in tables] == folders
+    assert [sorted(table.read().inputFiles()) for table in tables] == files
 
     facts = defined_rows(inputs.data_dir, "silver_facts_merge")
     for name, table in silver.facts.items():
@@ -110,7 +117,7 @@ def test_gold_updates_start_over_when_silver_was_rebuilt(spark, data_dirs, input
         refresh_silver(spark, source.bronze_folder(), lake.silver, source.snapshot_folder())
         update_gold(spark, lake.silver, lake.gold)
     for name in ("player_stats", "match_summary", "item_category_stats"):
-        assert_matches_sql(read_table(spark, f"{lake.gold}/{name}"), inputs.data_dir, name)
+        assert_matches_sql(spark.read.parquet(f"{lake.gold}/{name}"), inputs.data_dir, name)
 
 
 def test_a_gold_update_reads_no_old_fact_even_after_a_stop(spark, lake, tmp_path):
@@ -120,19 +127,14 @@ def test_a_gold_update_reads_no_old_fact_even_after_a_stop(spark, lake, tmp_path
     refresh_gold(spark, lake.silver, lake.gold)
     silver, gold = SilverTables(spark, lake.silver), GoldTables(spark, lake.gold)
 
-    # Damage made up for the test: any job that opens one of these files fails.
     old_files = [file for table in silver.facts.values() for file in Path(table.path).rglob("*.parquet")]
-    assert old_files
-    for file in old_files:
-        file.write_bytes(b"unreadable")
-
     late = [envelope("e3", START), kill("e4", "A", None), envelope("e5", PICKUP, category="Ammo")]
     merge.admit_events(silver, bronze(spark, late))
-    for table in tables_of_events(silver):
-        table.catch_up()
-    with stopped_at(gold.matches.path):
+    with unreadable(old_files):
+        Matches(silver).catch_up()
+        with stopped_at(gold.matches.path):
+            update_gold(spark, lake.silver, lake.gold)
         update_gold(spark, lake.silver, lake.gold)
-    update_gold(spark, lake.silver, lake.gold)
 
     assert_same_rows(gold.matches.read().select("match_id", "total_kills"), [("m1", 2)])
     assert_same_rows(gold.players.read().select("account_id", "kill_count"), [("A", 2), ("B", 0)])
@@ -149,15 +151,62 @@ def test_verifying_a_lake_names_the_layer_that_fell_behind(spark, inputs, lake):
     later.write.mode("append").partitionBy("ingestion_date").parquet(lake.bronze)
     with pytest.raises(LakeMismatchError, match=": event_ids is 1, not 2; events is 1, not 2$"):
         verify_lake(spark, lake.root)
-    events = SilverTables(spark, lake.silver).events
-    events.append(events.read())
-    with pytest.raises(LakeMismatchError, match=": event_ids is 1, not 2; kills is"):
+    kills = SilverTables(spark, lake.silver).facts["kills"]
+    kills.append(kills.read())
+    with pytest.raises(LakeMismatchError, match=": event_ids is 1, not 2; kills is 2, not 1"):
         verify_lake(spark, lake.root)
     refresh_silver(spark, lake.bronze, lake.silver)
     with pytest.raises(LakeMismatchError, match=": player_kills is 1, not 2$"):
         verify_lake(spark, lake.root)
 
 
+def test_verifying_a_lake_notices_cut_matches_wrong_totals_and_lost_versions(spark, inputs, lake):
+    store_bronze(inputs.bronze(), lake.bronze)
+    refresh_silver(spark, lake.bronze, lake.silver, inputs.snapshot_folder())
+    refresh_gold(spark, lake.silver, lake.gold)
+    silver, summary = SilverTables(spark, lake.silver), GoldTables(spark, lake.gold).matches
+    summary.replace(summary.read().withColumn("total_kills", F.lit(0).cast("bigint")))
+    with pytest.raises(LakeMismatchError, match=r": match_kills is 0, not \d+$"):
+        verify_lake(spark, lake.root)
+
+    silver.matches.replace(silver.matches.read().limit(3))
+    silver.history.replace(silver.history.read().where("is_current"))
+    refresh_gold(spark, lake.silver, lake.gold)
+    with pytest.raises(LakeMismatchError, match=" matches is 3, not .*; profile_versions is"):
+        verify_lake(spark, lake.root)
+
+
+def test_three_refreshes_leave_every_event_stored_once(spark, lake, tmp_path):
+    (tmp_path / "none.json").write_text("[]")
+    store_bronze(
+        bronze(spark, [envelope("e1", START), kill("e2", "A", "B"), envelope("e3", None)]), lake.bronze
+    )
+    sizes = []
+    for _ in range(3):
+        refresh_silver(spark, lake.bronze, lake.silver, f"{tmp_path}/none.json")
+        refresh_gold(spark, lake.silver, lake.gold)
+        sizes.append(sum("quality_metrics" not in file.parts for file in tmp_path.rglob("*.parquet")))
+    assert len(set(sizes)) == 1
+    stored = [row for file in Path(lake.silver).rglob("*.parquet") for row in pq.read_table(file).to_pylist()]
+    assert sorted(row["event_id"] for row in stored if "event_id" in row) == ["e1", "e2", "e3"]
+    assert pq.read_table(f"{lake.gold}/player_stats").num_rows == 2
+
+
+def test_a_cured_kill_reaches_silver_if_asked(spark, lake, tmp_path):
+    # The misspelt type is made up for the test.
+    deliver(
+        Path(lake.topic),
+        [record({**kill("e1", "A", "B"), "event_type": KILL.lower()}, 0), record(kill("e2", "B", "A"), 1)],
+    )
+    topic, quarantine = FolderTopic(spark, lake.topic), f"{tmp_path}/screening"
+    ingest_topic(spark, topic, lake.bronze, lake.bronze_progress)
+    RecordScreening(spark, quarantine).catch_up(topic.stream())
+    RepairedRecords(spark, quarantine).catch_up()
+    for cures, expected in ((None, [("e2",)]), (quarantine, [("e1",), ("e2",)])):
+        assert refresh_silver(spark, lake.bronze, lake.silver, quarantine_dir=cures).total_events == 2
+        assert_same_rows(spark.read.parquet(f"{lake.silver}/kills").select("event_id"), expected)
+
+
 def test_a_history_with_two_current_versions_is_refused(spark):
     history = frame(spark, [("A", True), ("B", True), ("B", True)], "account_id string, is_current boolean")
     with pytest.raises(ValueError, match="B has 2"):
@@ -214,7 +263,23 @@ def test_no_alert_is_recorded_twice(spark, inputs, tmp_path):
 
 def test_an_export_replaces_the_one_before(spark, inputs, tmp_path):
     export, snapshots = Export(spark, str(tmp_path)), inputs.table("profile_snapshots")
-    for _ in range(2):
+    for _ in range(3):
         export.replace(inputs.bronze(), snapshots)
-    assert export.events.read().count() == inputs.bronze().count()
+    assert spark.read.json(export.events.path).count() == inputs.bronze().count()
+    assert not list((tmp_path / "_tables").rglob("part-*"))
     assert_same_rows(read_table(spark, f"{tmp_path}/snapshots"), snapshots)
+
+
+def test_an_export_can_be_published_and_its_replay_keeps_every_survivor(spark, inputs, tmp_path):
+    log = inputs.bronze()
+    Export(spark, f"{tmp_path}/export").replace(log, inputs.table("profile_snapshots"))
+    published, replayed = (FolderTopic(spark, f"{tmp_path}/{name}") for name in ("published", "replayed"))
+    assert not publish_files(
+        spark, f"{tmp_path}/export/events", published, f"{tmp_path}/report"
+    ).rejected_files
+    assert_same_rows(decode_records(published.read()).select(*ENVELOPE_FIELDS), log.select(*ENVELOPE_FIELDS))
+
+    replay_export(spark, f"{tmp_path}/export", replayed)
+    restored = deduplicate(decode_records(replayed.read()))
+    assert log.select(*ENVELOPE_FIELDS).distinct().count() > restored.count()
+    assert_same_rows(restored.select(*ENVELOPE_FIELDS), deduplicate(log).select(*ENVELOPE_FIELDS))

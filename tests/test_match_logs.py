@@ -2,13 +2,14 @@
 
 import gzip
 import json
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
 from arenalake.jobs import inspection
 from arenalake.plans.inputs import Inputs
-from arenalake.schemas import KILL, KNOWN_TYPES
+from arenalake.schemas import KILL, KNOWN_TYPES, PAYLOAD_FIELDS
+from arenalake.sources.match_logs import log_addresses
 from arenalake.sources.table import read_table
 from tests.comparing import assert_same_rows, defined_rows, input_rows
 
@@ -43,6 +44,36 @@ def test_every_event_of_every_readable_log_is_scanned(results, data_dirs, query,
     assert_same_rows(results.rows(query, data), expected)
 
 
+def payload_of(event):
+    def value(field):
+        if not field.endswith(("account_id", "nickname")):
+            return event.get(field)
+        player = event.get("target" if field.startswith("victim") else "actor")
+        return player.get("id" if field.endswith("id") else "name") if isinstance(player, dict) else None
+
+    return {field: value(field) for field in PAYLOAD_FIELDS[event["_T"]]}
+
+
+@pytest.mark.parametrize("query", ["match_log_import"])
+@ON_DATA
+def test_every_known_event_is_published_under_its_match(spark, results, data_dirs, query, data):
+    owners = defaultdict(list)
+    for match_id, url in log_addresses(Inputs(spark, data_dirs[data]).table("match_responses")).collect():
+        owners[url].append(match_id)
+    match_of = {url: matches[0] for url, matches in owners.items() if len(matches) == 1}
+    expected = [
+        (url, index, event["_T"], match_of.get(url), event.get("at"), payload_of(event))
+        for url, events in readable_logs(data_dirs[data]).items()
+        for index, event in enumerate(events, start=1)
+        if event.get("_T") in KNOWN_TYPES
+    ]
+    rows, described = results.rows(query, data), (
+        "log_url", "event_index", "event_type", "match_id", "event_time"
+    )
+    assert len({row["event_id"] for row in rows} - {None}) == len(expected) > 0
+    assert_same_rows([(*map(row.get, described), json.loads(row["payload"])) for row in rows], expected)
+
+
 @pytest.mark.parametrize("query", ["inspect_match_logs"])
 @ON_DATA
 def test_the_first_log_with_a_kill_is_profiled(results, data_dirs, query, data):

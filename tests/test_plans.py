@@ -52,21 +52,21 @@ def test_reports_without_payload_fields_do_not_read_payloads(spark, data_dirs, r
 def test_a_range_of_days_prunes_compacted_and_recent_partitions(spark, verbose, tmp_path):
     folder, days = str(tmp_path / "bronze"), [date(2026, 8, day) for day in range(1, 5)]
     rows = [{**kill(f"e{n}", "A", "B"), **lineage(n), "ingestion_date": day} for n, day in enumerate(days)]
-    store_bronze(frame(spark, rows, schemas.BRONZE), folder)
-    compact_bronze(spark, folder, through=days[1])
+    store_bronze(frame(spark, rows, schemas.BRONZE).union(frame(spark, rows, schemas.BRONZE)), folder)
+    assert compact_bronze(spark, folder, through=days[1]) == 2
 
     middle = read_bronze(verbose, folder, first_day=days[1], last_day=days[2])
-    assert len(re.findall(r"PartitionFilters: \[[^\]]*>= 2026-08-02", plan_of(middle))) == 2
-    assert_same_rows(middle.select("event_id"), [("e1",), ("e2",)])
+    assert re.search(r"PartitionFilters: \[[^\]]*>= 2026-08-02", plan_of(middle))
+    assert_same_rows(middle.select("event_id"), [("e1",), ("e2",)] * 2)
 
 
 def test_a_report_on_a_lake_pushes_its_filters_and_columns_into_the_scan(spark, verbose, tmp_path):
     rebuild_events(SilverTables(spark, f"{tmp_path}/silver"), bronze(spark, [kill("e1", "A", "B")]))
 
     plan = plan_of(game_reports.player_weapon_ranking(verbose, str(tmp_path)))
-    assert re.search(r"PartitionFilters: \[[^\]]*= kills", plan)
+    assert plan.count("FileScan") == 1 and "silver/kills]" in plan
     assert re.search(r"PushedFilters: \[[^\]]*IsNotNull\(attacker_account_id\)", plan)
-    assert "ReadSchema: struct<event_type:string,attacker_account_id:string,weapon:string>" in plan
+    assert "ReadSchema: struct<attacker_account_id:string,weapon:string>" in plan
 
 
 def test_very_many_event_types_are_ranked_across_tasks(spark):

@@ -13,12 +13,14 @@ from arenalake.jobs.publish import PublishReport, publish_files
 from arenalake.layers.envelopes import decode_records
 from arenalake.schemas import DELIVERY_ORDER, ENVELOPE_FIELDS, PICKUP
 from arenalake.sources import topic as topics
-from arenalake.sources.bronze import read_bronze, store_bronze
+from arenalake.sources.bronze import read_bronze, store_bronze, stream_bronze
 from arenalake.sources.inputs import read_input
 from arenalake.sources.table import read_table
+from arenalake.streaming.facts import LiveFacts
 from arenalake.streaming.runner import ProgressMismatchError
-from tests.building import NOON, bronze_rows, deliver, envelope, frame, record
+from tests.building import NOON, deliver, envelope, frame, record
 from tests.comparing import assert_same_rows, defined_rows, dicts, input_rows
+from tests.stopping import stopped_at, unreadable
 
 DAY_1, DAY_2 = date(2026, 9, 1), date(2026, 9, 2)
 MESSAGES = "record_key binary, record_value binary, file_name string, position int"
@@ -45,22 +47,27 @@ def test_publishing_twice_continues_offsets_and_delivery_order(spark, tmp_path):
         "eu/1 a+b%.json": json.dumps(events[:5], indent=2),
         "eu/2.json": json.dumps(events)[:-5],
         "eu/3.json": "",
+        "eu/_4.json": json.dumps(events),
+        "_asia/east/1.json": json.dumps(events),
         "notes.txt": "not a day file",
         "us.json": json.dumps(events[5:], ensure_ascii=False),
     }
     landing = tmp_path / "landing zone"
-    (landing / "eu").mkdir(parents=True)
     for name, body in files.items():
+        (landing / name).parent.mkdir(parents=True, exist_ok=True)
         (landing / name).write_text(body, encoding="utf-8")
     topic, report_dir = topics.FolderTopic(spark, str(tmp_path / "topic"), 3), str(tmp_path / "report")
-    for _ in range(2):
-        assert publish_files(spark, str(landing), topic, report_dir) == PublishReport(2, 2, 12)
+    assert publish_files(spark, str(landing), topic, report_dir) == PublishReport(2, 4, 12)
+    with unreadable((tmp_path / "topic").glob("*.parquet")):
+        assert publish_files(spark, str(landing), topic, report_dir) == PublishReport(2, 4, 12)
     assert_same_rows(
         read_table(spark, report_dir).select("file_name", "is_valid", "envelope_count"),
         [
             ("eu/1 a+b%.json", True, 5),
             ("eu/2.json", False, 0),
             ("eu/3.json", False, 0),
+            ("eu/_4.json", False, 0),
+            ("_asia/east/1.json", False, 0),
             ("us.json", True, 7),
         ],
     )
@@ -103,6 +110,31 @@ def test_kafka_addresses_and_columns(spark):
     assert dicts(outgoing) == [{"key": b"m", "value": value} for value in (b"1", b"2", b"3")]
 
 
+def test_a_hot_key_leaves_for_kafka_in_order_and_in_bounded_waves(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    messages = frame(
+        session, [(b"hot", b"%d" % n, f"{n // 150}.json", n) for n in reversed(range(400))], MESSAGES
+    )
+    waves = [dicts(topics.to_kafka_columns(wave)) for wave in topics.in_waves(messages, records_per_wave=80)]
+    assert [int(row["value"]) for wave in waves for row in wave] == list(range(400))
+    assert max(map(len, waves)) < 200
+
+
+def test_a_missing_connector_is_named_before_any_work(spark):
+    address = "kafka://one:9092/match-events"
+    assert topics.session_settings(address) == {"spark.jars.packages": topics.KAFKA_CONNECTOR}
+    with pytest.raises(RuntimeError, match="--packages org.apache.spark:spark-sql-kafka"):
+        topics.open_topic(spark, address).check_usable()
+
+
+def test_a_folder_filled_by_others_is_continued(spark, tmp_path):
+    deliver(tmp_path / "topic", [record(envelope("e", PICKUP), 41)])
+    topic = topics.FolderTopic(spark, f"{tmp_path}/topic", partitions=1)
+    topic.send(frame(spark, [(b"m1", b"{}", "a.json", 1)], MESSAGES))
+    assert_same_rows(topic.read().select("kafka_offset"), [(41,), (42,)])
+
+
 @pytest.fixture
 def ingest(spark, tmp_path):
     """Put records with the given offsets on a topic and ingest them into `tmp_path / bronze`."""
@@ -116,13 +148,16 @@ def ingest(spark, tmp_path):
     return run
 
 
-def test_ingestion_leaves_old_days_alone_and_hides_unfinished_files(ingest, tmp_path):
+def test_ingestion_leaves_old_days_alone_and_hides_unfinished_files(spark, ingest, tmp_path):
     ingest(DAY_1, 0, 1)
     first_day = tmp_path / "bronze" / f"ingestion_date={DAY_1}"
     files = {file: file.stat().st_mtime_ns for file in first_day.iterdir()}
-    unfinished = bronze_rows([envelope("left by a stopped task", PICKUP)])
-    deliver(tmp_path / "bronze" / f"ingestion_date={DAY_2}", unfinished, schemas.BRONZE)
-    assert_same_rows(ingest(DAY_2, 2), [(0, DAY_1), (1, DAY_1), (2, DAY_2)])
+    with stopped_at(f"{tmp_path}/bronze"):
+        ingest(DAY_2, 2)
+    assert spark.read.parquet(f"{tmp_path}/bronze").count() == 2
+    with stopped_at(f"{tmp_path}/bronze", after_commit=True):
+        ingest(DAY_2)
+    assert_same_rows(ingest(DAY_2), [(0, DAY_1), (1, DAY_1), (2, DAY_2)])
     assert {file: file.stat().st_mtime_ns for file in first_day.iterdir()} == files
 
 
@@ -133,30 +168,34 @@ def test_progress_and_table_must_belong_together(ingest, swapped):
         ingest(DAY_2, 1, **{swapped: "fresh"})
 
 
-def test_ingestion_goes_on_after_compaction(spark, ingest, tmp_path):
-    folder = str(tmp_path / "bronze")
+def test_ingestion_and_its_followers_go_on_after_compaction(spark, ingest, tmp_path):
+    folder, live = str(tmp_path / "bronze"), LiveFacts(spark, str(tmp_path / "live"))
     ingest(DAY_1, 0)
+    live.catch_up(stream_bronze(spark, folder))
     ingest(DAY_1, 1)
     assert compaction.compact_bronze(spark, folder, through=DAY_1) == 1
-    with pytest.raises(ValueError, match="compacted"):
-        ingest(DAY_1, 2)
+    ingest(DAY_2, 2)
+    ingest(DAY_2, 3)
+    with unreadable((tmp_path / "bronze").glob(f"*={DAY_1}/*.parquet")):
+        assert [compaction.compact_bronze(spark, folder, through=DAY_2) for _ in range(2)] == [1, 0]
+    assert len(list(tmp_path.glob("**/bronze/**/*.parquet"))) == 2
     expected = [(0, DAY_1), (1, DAY_1), (2, DAY_2), (3, DAY_2)]
-    assert_same_rows(ingest(DAY_2, 3), expected)
-    assert [compaction.compact_bronze(spark, folder, through=DAY_2) for _ in range(2)] == [1, 0]
-    assert_same_rows(read_bronze(spark, folder).select("kafka_offset", "ingestion_date"), expected)
+    assert_same_rows(spark.read.parquet(folder).select("kafka_offset", "ingestion_date"), expected)
+    live.catch_up(stream_bronze(spark, folder))
+    assert_same_rows(live.read("pickups").select("event_id"), [(f"e{n}",) for n in range(4)])
 
 
 def test_compaction_that_loses_a_row_does_not_take_over(spark, data_dirs, tmp_path, monkeypatch):
     log, folder = read_input(spark, data_dirs["odd"], "bronze_events"), str(tmp_path / "bronze")
-    store_bronze(log, folder)
+    store_bronze(log.repartition(12), folder)
     with monkeypatch.context() as patch:
         patch.setattr(compaction, "_arranged_in_files", lambda rows, *_: rows.offset(1))
         with pytest.raises(RuntimeError, match="differ"):
             compaction.compact_bronze(spark, folder, through=date.max)
     assert_same_rows(read_bronze(spark, folder), log)
-    days = compaction.compact_bronze(spark, folder, through=date.max, target_file_bytes=10_000)
+    days = compaction.compact_bronze(spark, folder, through=date.max, target_file_bytes=30_000)
     assert_same_rows(read_bronze(spark, folder), log)
-    assert len(read_table(spark, f"{folder}/_compacted").inputFiles()) > days
+    assert days < len(spark.read.parquet(folder).inputFiles()) < 6 * days
 
 
 @pytest.mark.parametrize("query", ["bronze_compaction"])

@@ -1,7 +1,7 @@
 """Live tables end up the same wherever batches are cut and whenever the job is stopped."""
 
 import random
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 
 import pytest
@@ -10,7 +10,6 @@ from arenalake import schemas
 from arenalake.plans.inputs import Inputs
 from arenalake.schemas import END, PICKUP, START
 from arenalake.sources.topic import FolderTopic, stream_parquet
-from arenalake.streaming import archive
 from arenalake.streaming.dedup import LiveEvents
 from arenalake.streaming.facts import LiveFacts
 from arenalake.streaming.kill_counts import LiveKillsByTier, LiveWeaponTrends
@@ -20,9 +19,9 @@ from arenalake.streaming.player_totals import LivePlayerTotals
 from arenalake.streaming.quality import LiveQualityAlerts
 from arenalake.streaming.runner import ProgressMismatchError
 from arenalake.streaming.sessions import LivePlayerSessions
-from tests.building import deliver, envelope, frame, hit, kill, record, time_text
+from tests.building import NOON, deliver, envelope, frame, hit, kill, record, time_text
 from tests.comparing import assert_matches_sql, assert_same_rows
-from tests.stopping import stopped_at
+from tests.stopping import stopped_at, unreadable
 
 
 def at(seconds):
@@ -87,8 +86,40 @@ def test_live_facts_equal_rebuilt_facts(spark, odd_rows, data_dirs, tmp_path):
         live.catch_up(stream_parquet(spark, str(log), schemas.BRONZE))
 
     run_in_waves(catch_up, odd_rows["bronze_events"], log, schemas.BRONZE, "damages")
-    for name, table in live.tables.items():
-        assert_matches_sql(table.read(), data_dirs["odd"], f"silver_{name}")
+    for name in live.tables:
+        assert_matches_sql(live.read(name), data_dirs["odd"], f"silver_{name}")
+        assert "Exchange" not in live.read(name)._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize(
+    "live_table",
+    [
+        LiveEvents,
+        LiveWeaponTrends,
+        LiveMatchStatus,
+        LivePlayerSessions,
+        LiveKillDamagePairs,
+        LivePlayerTotals,
+        LiveQualityAlerts,
+    ],
+)
+def test_a_small_batch_opens_no_file_of_old_days(spark, tmp_path, send, live_table):
+    def match(day):
+        where = {"match_id": f"m{day}", "at": day * 86_400}
+        events = [envelope(f"s{day}", START, **where), hit(f"h{day}", "A", "B", **where)]
+        events += [kill(f"k{day}", "A", "B", **where), envelope(f"e{day}", END, **where)]
+        return [record(event, 4 * day + n, where["at"] + 9) for n, event in enumerate(events)]
+
+    live = live_table(spark, str(tmp_path / "live"))
+    send(live, *[each for day in (0, 1, 2, 3, 20) for each in match(day)])
+    before = live.read().count()
+    recent = (NOON + timedelta(days=10)).timestamp() * 1e6
+    old_days = tmp_path.glob("live/*/*=2026-08-0?/*.parquet")
+    hours = tmp_path.glob("live/*/hour_start=*/*.parquet")
+    displacing = [{**each, "kafka_partition": -1} for each in match(20)]
+    with unreadable([*old_days, *(file for file in hours if int(file.parent.name.split("=")[1]) < recent)]):
+        send(live, *displacing, *match(21))
+    assert live.read().count() == (before if live_table is LivePlayerTotals else before * 6 // 5)
 
 
 def test_a_match_runs_is_lost_and_completes_late(spark, tmp_path, send):
@@ -110,8 +141,7 @@ def test_a_late_event_joins_two_sessions_across_midnight(spark, tmp_path, send):
     assert_same_rows(live.read(), [("A", at(midnight - 1900), at(midnight + 1700), 2, 2)])
 
 
-def test_a_running_stream_takes_in_each_delivery_and_gathers_its_archive(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(archive, "MAX_STREAM_FOLDERS", 2)
+def test_a_running_stream_takes_in_each_delivery(spark, tmp_path):
     live, topic = LivePlayerSessions(spark, str(tmp_path / "live")), tmp_path / "topic"
     topic.mkdir()
     query = live.start(FolderTopic(spark, str(topic)).stream(), every_seconds=1)
@@ -123,7 +153,13 @@ def test_a_running_stream_takes_in_each_delivery_and_gathers_its_archive(spark,
             assert_same_rows(live.read(), [("A", at(0), at(number), number + 1, 1)])
     finally:
         query.stop()
-    assert len(live.activity.table.manifest().folders) <= 2
+
+
+def test_a_session_of_several_days_takes_in_a_late_event(spark, tmp_path, send):
+    live, steps = LivePlayerSessions(spark, str(tmp_path / "live")), 100
+    send(live, *[record(kill(f"e{n}", "A", None, at=1800 * n), n) for n in range(steps + 1)])
+    send(live, record(kill("late", "A", None, at=-1800), 500))
+    assert_same_rows(live.read(), [("A", at(-1800), at(1800 * steps), steps + 2, 1)])
 
 
 def test_a_late_hit_from_before_midnight_explains_a_kill(spark, tmp_path, send):
@@ -164,6 +200,6 @@ def test_an_alert_is_withdrawn_when_its_hour_recovers(spark, tmp_path, send):
 
 def test_fresh_progress_over_existing_tables_is_refused(spark, tmp_path, send):
     live = LiveEvents(spark, str(tmp_path / "live"))
-    live.events.upsert(live.read(), {"batch": 0})
+    live.events.upsert(live.events.read(), {"batch": 0})
     with pytest.raises(ProgressMismatchError):
         send(live, record(envelope("e", PICKUP), 0))

@@ -7,9 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from arenalake import scratch
-from arenalake.sources.table import KeyedTable, Table, read_table, unused_folders
+from arenalake.locations import Location
+from arenalake.sources import table as tables
+from arenalake.sources.table import KeyedTable, MergedTable, Table, read_table
 from tests.building import frame
 from tests.comparing import assert_same_rows
+from tests.stopping import unreadable
 
 SCHEMA = "key string, value int"
 
@@ -28,39 +31,91 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert_same_rows(read_table(spark, str(tmp_path)), [("c", 3)])
 
 
-def test_a_reader_keeps_its_rows_while_the_table_is_replaced(spark, tmp_path):
-    table = Table(spark, str(tmp_path), SCHEMA)
+def test_a_replaced_table_is_plain_parquet_without_old_copies(spark, tmp_path):
+    table = Table(spark, f"{tmp_path}/table", SCHEMA)
+    table.replace(frame(spark, [("a", 1)], SCHEMA))
+    for _ in range(3):
+        table.append(frame(spark, [("b", 1)], SCHEMA))
+        table.replace(table.read().where("key = 'a'").withColumn("value", F.col("value") + 1).coalesce(1))
+    assert_same_rows(spark.read.parquet(table.path), [("a", 4)])
+    assert len(list(tmp_path.rglob("*.parquet"))) == 1 and len(list(tmp_path.rglob("*.json"))) == 2
+
+
+def test_files_of_an_earlier_run_are_set_aside_and_never_deleted(spark, tmp_path, monkeypatch):
+    table = Table(spark, f"{tmp_path}/table", SCHEMA)
     table.replace(frame(spark, [("a", 1)], SCHEMA))
-    earlier = table.read()
-    table.replace(earlier.withColumn("value", F.col("value") + 1))
-    assert_same_rows(earlier, [("a", 1)])
-    assert_same_rows(table.read(), [("a", 2)])
-    [unused] = unused_folders(spark, str(tmp_path))
-    assert_same_rows(spark.read.parquet(unused), [("a", 1)])
+    monkeypatch.setattr(tables, "_files_of_this_run", set())
+    table.replace(frame(spark, [("a", 2)], SCHEMA))
+    assert_same_rows(spark.read.parquet(table.path), [("a", 2)])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/_tables/table/retired/*/table"), [("a", 1)])
+
+
+def test_a_folder_of_other_files_is_not_replaced(spark, tmp_path):
+    (tmp_path / "thesis.txt").touch()
+    with pytest.raises(FileExistsError):
+        Table(spark, str(tmp_path), SCHEMA).replace(frame(spark, [], SCHEMA))
+    assert (tmp_path / "thesis.txt").exists()
+
+
+@pytest.mark.parametrize("write, renames_done", [("replace", 1), ("upsert", 1), ("upsert", 2)])
+def test_a_write_stopped_among_its_renames_is_finished_later(spark, tmp_path, write, renames_done):
+    table, move, done = KeyedTable(
+        spark, f"{tmp_path}/table", SCHEMA, ["key"]
+    ), Location.move_unless_moved, []
+    table.replace(frame(spark, [("a", 1)], SCHEMA))
+
+    def move_or_stop(source, target):
+        if len(done) == renames_done:
+            raise RuntimeError("stopped on purpose")
+        done.append(move(source, target))
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError, match="on purpose"):
+        patch.setattr(Location, "move_unless_moved", move_or_stop)
+        getattr(table, write)(frame(spark, [("a", 2)], SCHEMA), {"batch": 0})
+    assert table.state().progress == {"batch": 0}
+    assert_same_rows(spark.read.parquet(table.path), [("a", 2)])
 
 
 def test_an_append_with_known_progress_is_skipped(spark, tmp_path):
     table = Table(spark, str(tmp_path), SCHEMA)
     written = [table.append(frame(spark, [("a", n)], SCHEMA), {"batch": n}) for n in (0, 0, 1, 0, 2)]
     assert written == [1, 0, 1, 0, 1]
-    assert_same_rows(table.written_since(1, table.manifest()), [("a", 1), ("a", 2)])
+    assert_same_rows(table.written_since(1), [("a", 1), ("a", 2)])
     table.replace(table.read())
     with pytest.raises(LookupError):
-        table.written_since(1, table.manifest())
+        table.written_since(1)
 
 
-def test_upserts_replace_whole_keys_and_survive_folding(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(KeyedTable, "MIN_UPSERTS_PER_FOLD", 2)
+def test_upserts_replace_whole_keys(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     table.replace(frame(spark, [("a", 1), ("a", 2), ("b", 1), ("c", 1), (None, 1)], SCHEMA))
     gone = frame(spark, [("b",), ("a",)], "key string")
     table.upsert(frame(spark, [("a", 3), (None, 2), (None, 2)], SCHEMA), {"batch": 0}, gone)
     expected = [("a", 3), ("c", 1), (None, 2), (None, 2)]
     assert_same_rows(table.read(), expected)
-    for batch in (1, 2):
+    for batch in (1, 2, 1):
         table.upsert(frame(spark, [("d", batch)], SCHEMA), {"batch": batch})
-    assert len(table.manifest().folders) == 2 and table.manifest().progress == {"batch": 2}
-    assert_same_rows(read_table(spark, str(tmp_path)), [*expected, ("d", 2)])
+    assert table.state().progress == {"batch": 2}
+    assert_same_rows(spark.read.parquet(str(tmp_path)), [*expected, ("d", 2)])
+
+
+def test_an_upsert_opens_only_the_partitions_of_its_keys(spark, tmp_path):
+    schema = f"{SCHEMA}, shelf int"
+    table = KeyedTable(spark, str(tmp_path), schema, ["key"], partition_by="shelf")
+    table.upsert(frame(spark, [("a", 1, 1), ("b", 1, 2), ("c", 1, 2)], schema))
+    with unreadable(tmp_path.glob("shelf=1/*.parquet")):
+        table.upsert(frame(spark, [("b", 2, 2), ("d", 2, 3)], schema))
+    assert_same_rows(table.read(), [("a", 1, 1), ("b", 2, 2), ("c", 1, 2), ("d", 2, 3)])
+
+
+def test_change_types_are_those_of_the_last_merge_however_many_came_before(spark, tmp_path):
+    table, changes = MergedTable(spark, str(tmp_path), SCHEMA, ["key"]), f"{SCHEMA}, change_type string"
+    table.replace(frame(spark, [("0", 0)], SCHEMA))
+    for number in range(1, 21):
+        table.merge(frame(spark, [(str(number), number, "inserted")], changes))
+        earlier = [(str(other), other, "unchanged") for other in range(number)]
+        assert_same_rows(table.read_with_change_type(), [*earlier, (str(number), number, "inserted")])
+    assert table.state().replaced_at == 1 and table.written_since(1).count() == 20
 
 
 def test_scratch_lies_in_the_shared_folder_and_removes_only_its_own(spark, tmp_path):
@@ -73,6 +128,8 @@ def test_scratch_lies_in_the_shared_folder_and_removes_only_its_own(spark, tmp_p
         [passing] = scratch.materialize(session.range(1, numPartitions=1)).inputFiles()
     assert str(tmp_path) in passing and not Path(passing.removeprefix("file:")).exists()
     assert lasting.count() == 3 and (tmp_path / "of another job").exists()
+    scratch.release(lasting, session.range(1))
+    assert not list(tmp_path.rglob("*.parquet"))
 
 
 def test_a_cluster_must_name_its_shared_folder():
