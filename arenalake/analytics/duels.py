@@ -46,9 +46,9 @@ class DuelGraph:
         return lookup(self.accounts, rows, ["node"], "inner").drop("node")
 
 
-def duel_graph(records: DataFrame) -> DuelGraph:
+def duel_graph(records: DataFrame, partition_by: str | None = None) -> DuelGraph:
     """Store head-to-head records and number their accounts by a hash proven free of collisions."""
-    records = materialize(records)
+    records = materialize(records, partition_by=partition_by)
     for seed in count():
         accounts, found = materialize_measuring(
             records.groupBy(_number(seed, "account_id").alias("node")).agg(

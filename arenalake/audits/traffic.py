@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from arenalake.functions.numbers import or_zero, ratio, total
-from arenalake.functions.times import DAY, HOUR, MINUTE, floor_to, parse_micros
+from arenalake.functions.numbers import or_zero, ratio
+from arenalake.functions.times import DAY, HOUR, MINUTE, floor_to, parse_micros, slots_between
 from arenalake.operators.joins import lookup
 from arenalake.operators.running import BlockedOrder, with_preceding_max
-from arenalake.scratch import materialize, materialize_measuring
+from arenalake.scratch import materialize
 
 BASELINE_DAYS = 7
 UNUSUAL_FACTOR = 2
@@ -17,36 +17,44 @@ WATERMARK_MINUTES = (1, 10, 60, 6 * 60, 12 * 60, 24 * 60, 3 * 24 * 60, 7 * 24 *
 
 
 def hourly_volume(bronze: DataFrame) -> DataFrame:
-    """Each hour's records against `usual_count`, the median of that hour on the seven days before.
+    """Every hour from the first record to the last, with its `record_count`, `usual_count` and `status`.
 
-    `status` is silent without any record, low under half the usual, high over twice and else normal.
-    Every hour hands its count on to the next seven days, so an outage gets rows though it has none in
-    Bronze. The first week has no baseline and is left out, as are hours that are usually silent.
+    The usual count is the lower median of that hour on the last seven earlier days when it had records,
+    so an outage of any length does not become the norm. It is null if there was no such day. The status
+    is silent without any record, else unknown without a usual count, low under half of it, high over
+    twice and otherwise normal. The window sees one row per day.
     """
-    hour = F.col("hour")
-    counts, extent = materialize_measuring(
-        bronze.groupBy(floor_to(F.unix_micros("kafka_timestamp"), HOUR).alias("hour")).count(),
-        judged_from=F.min(hour) + BASELINE_DAYS * DAY,
-        judged_to=F.max(hour),
+    counts = materialize(
+        bronze.groupBy(floor_to(F.unix_micros("kafka_timestamp"), HOUR).alias("hour")).count()
     )
-    days_later, found, usual = F.col("days_later"), F.col("record_count"), F.col("usual_count")
-    earlier_counts = F.sort_array(F.collect_list(F.when(days_later > 0, F.col("count"))), asc=False)
+    calendar = (
+        counts.agg(F.min("hour").alias("first"), F.max("hour").alias("last"))
+        .withColumn("day", slots_between("first", "last", DAY))
+        .select(
+            slots_between(
+                F.greatest("day", "first"), F.least(F.col("day") + DAY - 1, "last"), HOUR
+            ).alias("hour")
+        )
+    )
+    same_hour = Window.partitionBy(F.pmod("hour", F.lit(DAY))).orderBy("hour")
+    recent = F.sort_array(F.collect_list("count").over(same_hour.rowsBetween(1 - BASELINE_DAYS, 0)))
+    medians = counts.withColumn("median", F.get(recent, F.shiftright(F.size(recent) - 1, 1)))
+    earlier_days = same_hour.rowsBetween(Window.unboundedPreceding, -1)
+    found, usual = F.col("record_count"), F.col("usual_count")
     status = (
         F.when(found == 0, "silent")
+        .when(usual.isNull(), "unknown")
         .when(found * UNUSUAL_FACTOR < usual, "low")
         .when(found > usual * UNUSUAL_FACTOR, "high")
         .otherwise("normal")
     )
     return (
-        counts.withColumn("days_later", F.explode(F.sequence(F.lit(0), F.lit(BASELINE_DAYS))))
-        .withColumn("hour", hour + days_later * DAY)
-        .where(hour.between(extent["judged_from"], extent["judged_to"]))
-        .groupBy(F.timestamp_micros(hour).alias("hour_start"))
-        .agg(
-            total(F.when(days_later == 0, F.col("count"))).alias("record_count"),
-            or_zero(F.get(earlier_counts, BASELINE_DAYS // 2)).alias("usual_count"),
+        calendar.join(medians, "hour", "left")
+        .select(
+            F.timestamp_micros("hour").alias("hour_start"),
+            or_zero("count").alias("record_count"),
+            F.last("median", ignorenulls=True).over(earlier_days).alias("usual_count"),
         )
-        .where(found + usual > 0)
         .withColumn("status", status)
     )
 

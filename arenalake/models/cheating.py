@@ -14,18 +14,19 @@ from arenalake.scratch import materialize
 
 # How far the quartiles of a normal distribution lie from its median, in standard deviations.
 _NORMAL_QUARTILE = 0.6745
-# No single blow weighs more than this many deviations, so one corrupt number convicts nobody.
-_MAX_BLOW_SCORE = 4.0
 SIGNALS = ("kill_rate", "reach", "damage")
 
 
-def suspect_scores(events: DataFrame, current_profiles: DataFrame) -> DataFrame:
+def suspect_scores(events: DataFrame, current_profiles: DataFrame, max_blow_score: float = 4.0) -> DataFrame:
     """For every attacker, three signals in standard deviations and a `suspicion_score`.
 
     `kill_rate_z` compares its kills with those that its tier makes in as many matches. `reach_z`
     compares its kill distances with the same weapon's, and `damage_z` its hits with those of the
     same tier and damage type. All grow with the evidence. The score is the length of the vector of
     positive signals, and `main_signal` names the greatest. `events` should be a stored table.
+
+    Every blow counts, but none for more than `max_blow_score` deviations, so that one corrupt number
+    convicts nobody. Infinity lifts that limit.
     """
     levels = current_profiles.select("account_id", "current_tier", tier_level("current_tier").alias("level"))
     attacker = F.col("attacker_account_id")
@@ -39,7 +40,7 @@ def suspect_scores(events: DataFrame, current_profiles: DataFrame) -> DataFrame:
     blows = lookup(blows, levels, ["account_id"])
     blows = blows.withColumn("peer_level", F.when(is_type(DAMAGE), F.col("level")))
     attackers = (
-        _with_robust_score(blows, ["event_type", "means", "peer_level"])
+        _with_robust_score(blows, ["event_type", "means", "peer_level"], max_blow_score)
         .groupBy("account_id", "current_tier", "level")
         .agg(
             F.count_if(is_type(KILL)).alias("kill_count"),
@@ -68,13 +69,13 @@ def suspect_scores(events: DataFrame, current_profiles: DataFrame) -> DataFrame:
     )
 
 
-def _with_robust_score(blows: DataFrame, peers: Sequence[str]) -> DataFrame:
+def _with_robust_score(blows: DataFrame, peers: Sequence[str], limit: float) -> DataFrame:
     """Add `z`: how far a blow's `size` lies from its peers' median, judged by their quartiles."""
     quartiles = F.percentile_approx("size", [0.25, 0.5, 0.75]).alias("quartiles")
     low, median, high = (F.col("quartiles")[index] for index in range(3))
     excess = F.col("size") - median
     z = F.try_divide(excess * _NORMAL_QUARTILE, F.when(excess > 0, high - median).otherwise(median - low))
-    clipped = F.signum(z) * F.least(F.abs(z), F.lit(_MAX_BLOW_SCORE))
+    clipped = F.signum(z) * F.least(F.abs(z), F.lit(limit))
     return lookup(blows, blows.groupBy(*peers).agg(quartiles), peers).withColumn("z", clipped)
 
 

@@ -11,15 +11,19 @@ from arenalake.operators.joins import lookup
 from arenalake.schemas import END, LIFECYCLE_TYPES, START
 from arenalake.scratch import materialize
 
-# Events further than this from the middle of their match come from a clock that is off.
-CLOCK_TOLERANCE_SECONDS = 30 * 60
+# An event comes from a clock that is off if it lies further from the middle of its match than this many
+# times the nearer quartile does. Evenly spread events reach twice as far, so long matches lose none.
+QUARTILE_DISTANCES = 6
+# The quartiles of a match with few events say little, so events this near the middle are always believed.
+ALWAYS_BELIEVED_SECONDS = 30 * 60
 
 
 def estimate_durations(events: DataFrame) -> DataFrame:
     """An estimated duration for every started match, using nothing from end events.
 
     The span of a match's other events falls short of its duration by about one gap between events.
-    A regression on matches with a known duration learns by how much.
+    A regression on matches with a known duration learns by how much. Its loss is robust, so that an
+    absurd duration does not bend the fit.
     """
     seconds = F.when(~F.col("event_type").eqNullSafe(END), parse_micros("event_time") / SECOND)
     timed = events.where(F.col("match_id").isNotNull())
@@ -30,13 +34,15 @@ def estimate_durations(events: DataFrame) -> DataFrame:
         .agg(
             F.bool_or(is_type(START)).alias("is_started"),
             F.min(F.when(duration > 0, duration)).alias("duration_seconds"),
-            F.percentile_approx("at", 0.5, 100).alias("middle"),
+            F.percentile_approx("at", [0.25, 0.5, 0.75], 1000).alias("quartiles"),
         )
         .where("is_started")
     )
-    is_near = F.abs(F.col("at") - F.col("middle")) <= CLOCK_TOLERANCE_SECONDS
+    low, middle, high = (F.col("quartiles")[index] for index in range(3))
+    tolerance = QUARTILE_DISTANCES * F.least(middle - low, high - middle)
+    is_near = F.abs(F.col("at") - middle) <= F.greatest(tolerance, F.lit(ALWAYS_BELIEVED_SECONDS))
     spans = (
-        lookup(timed, matches.select("match_id", "middle"), ["match_id"], "inner", is_near)
+        lookup(timed, matches.select("match_id", "quartiles"), ["match_id"], "inner", is_near)
         .groupBy("match_id")
         .agg(
             (F.max("at") - F.min("at")).alias("span"),
@@ -45,8 +51,6 @@ def estimate_durations(events: DataFrame) -> DataFrame:
     )
     rows = matches.join(spans, "match_id", "left").select("*", training.is_held_out("match_id"))
     span, sparsity = or_zero("span"), 1 / (or_zero("seen") + 1)
-    # A span cannot exceed twice the tolerance, and one absurd duration must not bend the fit.
-    label = F.when(duration.isNotNull(), F.least(duration, F.lit(2 * CLOCK_TOLERANCE_SECONDS)))
-    scored = training.with_regression(rows, [span, span * sparsity, sparsity], label - span, default=0.0)
+    scored = training.with_robust_regression(rows, [span, span * sparsity, sparsity], duration - span)
     estimate = F.greatest(span + F.col("prediction"), F.lit(1.0)).alias("estimated_seconds")
     return scored.select("match_id", "duration_seconds", "is_test", estimate)

@@ -1,20 +1,22 @@
 """Player strength from duels. Ratings stay in tables; only sums over them leave the executors."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from arenalake.analytics.duels import duel_graph, head_to_head
-from arenalake.functions.numbers import or_zero, total
+from arenalake.analytics.duels import DuelGraph, duel_graph, head_to_head
+from arenalake.functions.numbers import total
 from arenalake.functions.times import parse_micros, utc_date
+from arenalake.locations import NO_SUCCESS_MARKER, Location
 from arenalake.operators.joins import lookup
 from arenalake.operators.unions import union_all
-from arenalake.scratch import materialize, materialize_measuring
+from arenalake.scratch import materialize, materialize_measuring, release, scratch_path
 
 # The customary constants of the Elo system.
 FIRST_RATING = 1500.0
 K_FACTOR = 32
 RATING_SCALE = 400
 
+_RATED = "node bigint, day string, next_day string, duel_count bigint, rating double"
 _SMALLEST_STEP = 1e-6
 
 
@@ -24,22 +26,51 @@ def daily_elo(kills: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     All duels of a date use the ratings from before it, and a rating moves by the mean surprise of
     its duels. Only the dates follow one another; the duels of a date are rated in parallel. Accounts
     start from their (`account_id`, `rating`) in `earlier`, if they have one.
+
+    Each rating is written once, addressed to the account's next date with a duel. A date thus reads and
+    writes only the accounts that duel on it.
     """
+    spark = kills.sparkSession
     # As text, a date sorts rightly and is no constant in generated code, which all steps then share.
     dated = kills.withColumn("day", _duel_date().cast("string"))
     records = head_to_head(dated.where(F.col("day").isNotNull()), "day")
-    # Stored by date, so that Parquet statistics let each step skip the other dates.
-    graph = duel_graph(records.hint("rebalance", "day").sortWithinPartitions("day"))
-    days = sorted(row.day for row in graph.records.select("day").distinct().collect())
-    if earlier is None:
-        earlier = graph.accounts.limit(0).select("account_id", F.lit(FIRST_RATING).alias("rating"))
-    ratings = graph.accounts.join(earlier, "account_id").select("node", "rating")
-    states = [_rate_day(graph.records.limit(0), ratings.limit(0))]
-    for day in days:
-        states.append(materialize(_rate_day(graph.records.where(F.col("day") == day), ratings)))
-        ratings = states[-1].select("node", "rating")
-    rated = graph.with_accounts(union_all(states).where(F.col("rating_date").isNotNull()))
-    return rated.select("account_id", "rating_date", "duel_count", "rating")
+    graph = duel_graph(records.hint("rebalance", "day"), partition_by="day")
+    turns = materialize(_turns(graph, earlier).hint("rebalance", "day"), partition_by="day")
+    folder = Location(spark, scratch_path(spark, "ratings"))
+    folder.make_folder()
+
+    def rated() -> DataFrame:
+        return spark.read.schema(_RATED).parquet(folder.path)
+
+    for day in sorted(row.day for row in turns.select("day").distinct().collect()):
+        duelling = turns.where(F.col("day") == day)
+        newcomers = duelling.where(F.col("opening").isNotNull()).select("node", "opening")
+        ratings = rated().where(F.col("next_day") == day).select("node", "rating").union(newcomers)
+        results = _rate_day(graph.records.where(F.col("day") == day), duelling, ratings)
+        # In this order, Parquet statistics let a later date skip the ratings addressed to others.
+        results.sortWithinPartitions("next_day").write.options(**NO_SUCCESS_MARKER).parquet(
+            folder.path, "append"
+        )
+    rating_date = F.col("day").cast("date").alias("rating_date")
+    return graph.with_accounts(rated()).select("account_id", rating_date, "duel_count", "rating")
+
+
+def _turns(graph: DuelGraph, earlier: DataFrame | None) -> DataFrame:
+    """Each `node` and `day` with a duel, its `next_day` with one, and on its first its `opening` rating."""
+    turns, opening = graph.records.select("node", "day").distinct(), F.lit(FIRST_RATING)
+    if earlier is not None:
+        turns = turns.join(
+            graph.accounts.join(earlier, "account_id").select("node", "rating"), "node", "left"
+        )
+        opening = F.coalesce("rating", opening)
+    in_order = Window.partitionBy("node").orderBy("day")
+    is_first = F.lag("day").over(in_order).isNull()
+    return turns.select(
+        "node",
+        "day",
+        F.lead("day").over(in_order).alias("next_day"),
+        F.when(is_first, opening).alias("opening"),
+    )
 
 
 def revised_elo(ratings: DataFrame, kills: DataFrame, new_kills: DataFrame) -> DataFrame:
@@ -66,18 +97,17 @@ def _with_both_values(records: DataFrame, values: DataFrame) -> DataFrame:
     return lookup(with_own, values.toDF("neighbour", "theirs"), ["neighbour"])
 
 
-def _rate_day(records: DataFrame, ratings: DataFrame) -> DataFrame:
-    """All ratings after one day's records. Idle accounts keep theirs and have no `rating_date`."""
-    own, theirs = (F.coalesce(side, F.lit(FIRST_RATING)) for side in ("own", "theirs"))
+def _rate_day(records: DataFrame, turns: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The ratings after one day, given its records, its turns and their accounts' ratings before it."""
     met = F.col("wins") + F.col("losses")
-    surprise = F.col("wins") - met / (1 + F.pow(10, (theirs - own) / RATING_SCALE))
+    surprise = F.col("wins") - met / (1 + F.pow(10, (F.col("theirs") - F.col("own")) / RATING_SCALE))
     return (
-        union_all([_with_both_values(records, ratings), ratings.toDF("node", "own")])
-        .groupBy("node")
+        union_all([_with_both_values(records, ratings), turns])
+        .groupBy("node", "day")
         .agg(
-            F.max(F.col("day").cast("date")).alias("rating_date"),
+            F.max("next_day").alias("next_day"),
             F.sum(met).alias("duel_count"),
-            (F.max(own) + or_zero(K_FACTOR * F.sum(surprise) / F.sum(met))).alias("rating"),
+            (F.max("own") + K_FACTOR * F.sum(surprise) / F.sum(met)).alias("rating"),
         )
     )
 
@@ -97,10 +127,12 @@ def bradley_terry(kills: DataFrame, tolerance: float = 0.004) -> DataFrame:
         moved = F.col("strength") - step * F.col("gradient") / F.col("curvature")
         trial, trial_state = _assess(graph.records, fit.select("node", moved))
         if trial_state["cost"] < state["cost"]:
+            release(fit)
             fit, state = trial, trial_state
             # Below 1, or two players who only fight each other would overshoot in turn for ever.
             step = min(0.9, 2 * step)
         elif step > _SMALLEST_STEP:
+            release(trial)
             step /= 2
         else:
             raise ArithmeticError(f"floating point cannot bring the fit within {tolerance} of the best")

@@ -13,6 +13,8 @@ from arenalake.scratch import materialize_measuring
 HELD_OUT_ENDINGS = ("0", "1", "2")
 HORIZON_DAYS = 7
 _RIDGE = 0.001
+# A robust fit has settled once its predictions move by less than this part of a typical deviation.
+_SETTLED = 0.02
 
 
 def is_held_out(identifier: str) -> Column:
@@ -42,6 +44,28 @@ def with_regression(
     return rows.withColumn("prediction", _linear_term(model, features))
 
 
+def with_robust_regression(rows: DataFrame, features: Sequence[Column], label: Column) -> DataFrame:
+    """Like `with_regression`, but under Huber's loss, so that a wild label pulls no harder than a poor one.
+
+    It starts from the median label and reweights least squares until the predictions settle. Residuals
+    count as squares up to the labels' median deviation. Without any label it predicts 0.
+    """
+    rows, training, constant = _prepare(rows, features, label, 0.0)
+    if constant is not None:
+        return rows.withColumn("prediction", F.lit(constant))
+    low, median, high = training.approxQuantile("label", [0.25, 0.5, 0.75], 1e-4)
+    deviation = (high - low) / 2 or 1.0
+    prediction, moved = F.lit(median), deviation
+    while moved > _SETTLED * deviation:
+        weight = deviation / F.greatest(F.abs(F.col("label") - prediction), F.lit(deviation))
+        estimator = LinearRegression(regParam=_RIDGE, solver="normal", weightCol="weight")
+        previous, prediction = prediction, _linear_term(
+            estimator.fit(training.withColumn("weight", weight)), features
+        )
+        moved = training.agg(F.avg(F.abs(prediction - previous))).first()[0]
+    return rows.withColumn("prediction", prediction)
+
+
 def with_probability(rows: DataFrame, features: Sequence[Column], label: Column) -> DataFrame:
     """Add the `prediction` of a logistic regression: the chance that the label is true."""
     rows, training, constant = _prepare(rows, features, label, 0.5)

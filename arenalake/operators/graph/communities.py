@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from arenalake.functions.hashing import chance, seeded_draw
 from arenalake.functions.numbers import total
 from arenalake.operators.joins import lookup
-from arenalake.scratch import materialize_measuring
+from arenalake.scratch import materialize_measuring, release
 
-PASSES_PER_LEVEL = 5
 # Moves to a smaller community are made only this often, or neighbours would swap places for ever.
 DOWNHILL_CHANCE = 0.25
-MIN_LEVEL_GAIN = 0.002
+# Nodes that move at once can undo each other's gains for a while, so progress is judged over some passes.
+PATIENCE = 4
 
 
 @dataclass(frozen=True)
@@ -30,44 +30,63 @@ class _Level:
     modularity: float
 
 
-def communities(edges: DataFrame, seed: int) -> DataFrame:
+def communities(edges: DataFrame, seed: int, tolerance: float = 0.002) -> DataFrame:
     """The `community` of each `node`, given stored (`node`, `neighbour`, `weight`) edges both ways.
 
     Nodes move to the community that raises modularity most; then communities become the nodes of
     the next, smaller level. Unlike label propagation, this lets no hub draw everyone into its own.
+    Passes and levels both go on until they raise the measured modularity by less than `tolerance`.
     """
+    if tolerance <= 0:
+        raise ValueError("the tolerance must be positive")
     level = _stored_level(edges.groupBy("node").agg(F.sum("weight").alias("degree")), edges)
     membership = level.nodes.select("node", F.col("node").alias("community"))
     for depth in count():
-        placed = _place_nodes(level, seed, depth)
+        placed = _place_nodes(level, seed, depth, tolerance)
         if placed is None:
             break
         merged = _merge_communities(level, placed)
         gain = merged.modularity - level.modularity
         if gain > 0:
             membership = _relabel(membership, "community", placed)
-        if gain < MIN_LEVEL_GAIN:
+        if gain < tolerance:
             break
         level = merged
     return membership
 
 
-def _place_nodes(level: _Level, seed: int, depth: int) -> DataFrame | None:
-    """Start every node alone and let them move for a few passes. None if no node wants to move."""
+def _place_nodes(level: _Level, seed: int, depth: int, tolerance: float) -> DataFrame | None:
+    """Start every node alone and let them move while that pays. Returns the best placement, if any gains.
+
+    It ends when all moves on offer together, or the last `PATIENCE` passes, add less than `tolerance`.
+    """
     placed = level.nodes.withColumn("community", F.col("node"))
-    for number in range(PASSES_PER_LEVEL):
-        own, best = F.col("own"), F.col("best")
-        choices = _best_communities(level, placed)
-        choices, nodes = materialize_measuring(choices, restless=F.count_if(best != own))
-        if not nodes["restless"]:
-            return placed if number else None
+    own, best = F.col("own"), F.col("best")
+    # The best gain after each pass, the pass that holds the record, and all earlier passes.
+    records, winner, stored = [0.0], None, []
+    for number in count():
+        choices, sums = materialize_measuring(
+            _best_communities(level, placed), gained=total("gained"), on_offer=total("on_offer")
+        )
+        if sums["gained"] > records[-1]:
+            winner = choices
+        release(*(table for table in stored if table is not winner))
+        stored.append(choices)
+        records.append(max(records[-1], sums["gained"]))
+        has_stalled = number > PATIENCE and records[-1] - records[-1 - PATIENCE] < tolerance
+        if sums["on_offer"] < tolerance or has_stalled:
+            break
         moves = (best > own) | chance(seeded_draw(seed, f"move {depth}.{number}", "node"), DOWNHILL_CHANCE)
         placed = choices.withColumn("community", F.when(moves, best).otherwise(own)["community"])
-    return placed
+    return None if winner is None else winner.withColumn("community", own["community"])
 
 
 def _best_communities(level: _Level, placed: DataFrame) -> DataFrame:
-    """Each node's `own` and `best` community nearby, both as (volume, community)."""
+    """Each node's `own` and `best` community nearby, both as (volume, community).
+
+    `gained` adds up over all nodes to what the placement has added to the level's modularity. `on_offer`
+    is what the node's move would add if it moved alone.
+    """
     volumes = placed.groupBy("community").agg(F.sum("degree").alias("volume"))
     neighbours = lookup(placed.select(F.col("node").alias("neighbour"), "community"), volumes, ["community"])
     option, is_own = F.struct("volume", "community"), F.col("is_own")
@@ -81,6 +100,8 @@ def _best_communities(level: _Level, placed: DataFrame) -> DataFrame:
         .agg(
             F.max_by(option, is_own).alias("own"),
             F.max_by(option, F.struct(gain, is_own, "community")).alias("best"),
+            (F.max_by(gain, is_own) / level.volume).alias("gained"),
+            (2 * (F.max(gain) - F.max_by(gain, is_own)) / level.volume).alias("on_offer"),
         )
     )
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arenalake.operators.joins import lookup
-from arenalake.scratch import materialize_measuring
+from arenalake.scratch import materialize_measuring, release
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -19,7 +19,9 @@ def component_roots(links: DataFrame) -> DataFrame:
     )
     edges, state = materialize_measuring(edges.distinct(), moved=F.count("*"))
     while state["moved"]:
+        previous = edges
         edges, state = materialize_measuring(_small_star(_large_star(edges)), moved=F.count_if("moved"))
+        release(previous)
     return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 

@@ -4,27 +4,35 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arenalake.functions.numbers import total
-from arenalake.operators.joins import lookup
-from arenalake.scratch import materialize_measuring
-
-_STEPS_PER_WRITE = 3
+from arenalake.operators.joins import broadcast_if_few, lookup
+from arenalake.scratch import materialize_measuring, release
 
 
 def core_numbers(edges: DataFrame) -> DataFrame:
     """The exact `core` number of each `node`, given stored (`node`, `neighbour`) edges both ways.
 
     Estimates start at the degree and are replaced by the h-index of the neighbours' estimates (Lü et
-    al., 2016). They only ever fall, so an unchanged sum proves that they have reached the cores.
+    al., 2016). One can fall only after a neighbour's has, so each step works on just the edges around
+    the last step's falls. Once those are few, the other edges are passed over in the scan.
     """
-    degrees = edges.groupBy("node").agg(F.count("*").alias("core"))
-    cores, state = materialize_measuring(degrees, total=total("core"))
-    previous = None
-    while state != previous:
-        previous = state
-        for _ in range(_STEPS_PER_WRITE):
-            cores = _h_index(edges, cores)
-        cores, state = materialize_measuring(cores, total=total("core"))
-    return cores
+    degrees = edges.groupBy("node").agg(F.count("*").alias("degree"))
+    cores, reach = _stored(degrees.withColumns({"core": F.col("degree"), "fell": F.lit(True)}))
+    while reach:
+        fallen = broadcast_if_few(cores.where("fell").select(F.col("node").alias("neighbour")), reach)
+        shaken = lookup(edges, fallen, ["neighbour"], "left_semi").select("node").distinct()
+        around = lookup(edges, broadcast_if_few(shaken, reach), ["node"], "left_semi")
+        revised = _h_index(around, cores.select("node", "core")).withColumnRenamed("core", "revised")
+        lowered = {"core": F.least("core", "revised"), "fell": F.col("revised") < F.col("core")}
+        previous = cores
+        cores, reach = _stored(cores.join(revised, "node", "left").withColumns(lowered).drop("revised"))
+        release(previous)
+    return cores.select("node", "core")
+
+
+def _stored(cores: DataFrame) -> tuple[DataFrame, int]:
+    """The stored estimates, and the number of edges at the nodes whose estimate fell."""
+    cores, sums = materialize_measuring(cores, reach=total(F.when(F.col("fell"), F.col("degree"))))
+    return cores, sums["reach"]
 
 
 def _h_index(edges: DataFrame, cores: DataFrame) -> DataFrame:

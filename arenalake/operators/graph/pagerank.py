@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from arenalake.functions.numbers import or_zero, total
 from arenalake.operators.joins import lookup
-from arenalake.scratch import materialize
+from arenalake.scratch import materialize, release
 
 _STEPS_PER_WRITE = 5
 
@@ -31,12 +31,14 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float
     from_pool = flows.groupBy("dst").agg(F.sum("share").alias("share")).select(pool, "dst", "share")
     flows = materialize(flows.union(from_pool))
 
-    values = nodes.select("node", F.lit(even_share))
+    stored = values = nodes.select("node", F.lit(even_share))
     for step in range(1, iterations + 1):
         sent = lookup(flows, values.toDF("src", "value"), ["src"], "inner")
         values = sent.groupBy("dst").agg(F.sum(F.col("share") * F.col("value")).alias("value"))
         if step % _STEPS_PER_WRITE == 0:
             values = materialize(values)
+            release(stored)
+            stored = values
 
     values = values.toDF("node", "value")
     pooled = values.where(F.col("node").isNull()).agg(total("value")).scalar()

@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 from arenalake.functions.nulls import all_present
 from arenalake.functions.times import floor_to
 
+# Up to this many rows of a few numbers take some tens of megabytes as a broadcast hash table.
+MAX_BROADCAST_KEYS = 500_000
+
+
+def broadcast_if_few(keys: DataFrame, at_most: int) -> DataFrame:
+    """Narrow rows whose number is known to be `at_most`, marked for a broadcast only if that is small."""
+    return F.broadcast(keys) if at_most <= MAX_BROADCAST_KEYS else keys
+
 
 def lookup(
     rows: DataFrame,

@@ -57,7 +57,8 @@ def reissued_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour's records against the same hour of the week before, to spot outages and floods.
 
-    The usual count is the median of the seven days before. An hour without any record still gets a row.
+    Every hour gets a row, with or without records. The usual count is the median of the last seven earlier
+    days on which that hour had any, and null before the first.
     """
     return traffic.hourly_volume(open_inputs(spark, data_dir).bronze())
 

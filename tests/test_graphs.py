@@ -5,8 +5,10 @@ import random
 from collections import Counter, defaultdict
 from datetime import datetime
 from itertools import combinations, pairwise
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,8 +16,10 @@ from arenalake.analytics import network
 from arenalake.analytics.duels import duel_graph, head_to_head
 from arenalake.layers.tables import ELO_RATINGS
 from arenalake.models import ratings
+from arenalake.operators.graph import communities, cores
 from arenalake.operators.graph.components import component_roots
 from arenalake.schemas import KILL
+from arenalake.scratch import scratch_path, short_lived_scratch
 from tests.building import frame
 from tests.comparing import assert_same_rows, defined_rows, dicts
 
@@ -87,6 +91,60 @@ def test_cores_of_a_clique_with_a_ring_and_a_long_tail(spark):
     assert_same_rows(network.kill_trading_cores(frame(spark, kills, KILLS)), cores_by_peeling(kills))
 
 
+def both_ways(spark, pairs):
+    edges = [(*pair[::step], 1) for pair in pairs for step in (1, -1)]
+    return frame(spark, edges, "node long, neighbour long, weight long")
+
+
+def test_cores_revisit_only_what_fell_and_free_their_steps(spark, monkeypatch):
+    edges, h_index, visited = both_ways(
+        spark, [*combinations(range(30), 2), *pairwise(range(30, 38))]
+    ), cores._h_index, []
+
+    def counting(around, estimates):
+        visited.append(around.count())
+        return h_index(around, estimates)
+
+    monkeypatch.setattr(cores, "_h_index", counting)
+    with short_lived_scratch(spark):
+        assert_same_rows(cores.core_numbers(edges), [(node, 29 if node < 30 else 1) for node in range(38)])
+        assert len(list(Path(scratch_path(spark, "probe")).parent.iterdir())) == 1
+    assert len(visited) > 2 and max(visited[1:]) <= 8
+
+
+def test_elo_writes_an_idle_account_for_no_later_date(spark):
+    duels = [(f"idle{n}", "a", datetime(2026, 7, 1)) for n in range(50)]
+    duels += [
+        ("a", "b", datetime(2026, 7, day)) for day in range(2, 6)
+    ] + [("idle0", "b", datetime(2026, 7, 6))]
+    kills = frame(spark, [(a, b, time.isoformat()) for a, b, time in duels], f"{KILLS}, event_time string")
+    with short_lived_scratch(spark):
+        assert_same_rows(ratings.daily_elo(kills), elo_duel_by_duel(duels))
+        tables = [
+            pq.read_table(file) for file in Path(scratch_path(spark, "probe")).parent.glob("*/*.parquet")
+        ]
+    assert sum(
+        len(table) for table in tables if "rating" in table.column_names
+    ) == len(elo_duel_by_duel(duels))
+
+
+def test_community_passes_go_on_until_no_move_is_worth_making(spark, monkeypatch):
+    pick, best_communities, offers = random.Random(3), communities._best_communities, defaultdict(list)
+    pairs = {
+        tuple(sorted(pick.sample(range(start, start + 25), 2))) for start in (0, 20, 40) for _ in range(60)
+    }
+
+    def measuring(level, placed):
+        choices = best_communities(level, placed)
+        offers[level.modularity].append(choices.agg(F.sum("on_offer")).first()[0])
+        return choices
+
+    monkeypatch.setattr(communities, "_best_communities", measuring)
+    communities.communities(both_ways(spark, pairs), seed=1)
+    first_level = offers[min(offers)]
+    assert len(first_level) > 6 and first_level[-1] < 0.01 < first_level[4]
+
+
 @pytest.mark.parametrize("query", ["kill_trading_cores"])
 @pytest.mark.parametrize("data", ["odd", "sf0.01"])
 def test_cores_equal_peeling(results, data_dirs, query, data):

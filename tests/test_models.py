@@ -11,10 +11,11 @@ import pytest
 
 from arenalake.layers import silver
 from arenalake.models.cheating import suspect_scores
+from arenalake.models.durations import estimate_durations
 from arenalake.models.evaluation import area_under_roc
 from arenalake.plans import model_runs
-from arenalake.schemas import END, GAMEPLAY_TYPES, TIERS
-from tests.building import bronze, frame, hit, kill, time_text, write_inputs
+from arenalake.schemas import END, GAMEPLAY_TYPES, PICKUP, START, TIERS
+from tests.building import bronze, envelope, frame, hit, kill, time_text, write_inputs
 from tests.comparing import assert_same_rows, defined_rows, dicts, run_sql
 
 
@@ -141,6 +142,22 @@ def test_duration_estimates_beat_the_mean(results, data_dirs, query, data):
         assert error <= 0.5 * abs(truth - column(train, "duration_seconds").mean()).mean()
 
 
+def test_long_matches_are_estimated_despite_bad_clocks_and_absurd_durations(spark):
+    pick, events = random.Random(8), []
+    for number in range(400):
+        match, seconds = f"m{number}", pick.randint(4000, 7000)
+        times = [pick.uniform(0, seconds) for _ in range(20)] + [90_000] * (number % 7 == 0)
+        reported = 2_000_000_000 if number % 100 == 5 else seconds
+        events += [envelope(f"{match} {at}", PICKUP, match, at) for at in times]
+        events += [
+            envelope(f"{match} s", START, match),
+            envelope(f"{match} e", END, match, seconds, duration_seconds=reported),
+        ]
+    _, test = split(dicts(estimate_durations(silver.typed_events(bronze(spark, events)))), "duration_seconds")
+    truth = column(test, "duration_seconds")
+    assert abs(truth - column(test, "estimated_seconds")).mean() <= 0.5 * abs(truth - truth.mean()).mean()
+
+
 @pytest.mark.parametrize("query", ["model_scorecard"])
 @pytest.mark.parametrize("data", ["odd", "sf0.1"])
 def test_the_scorecard_agrees_with_numpy(results, query, data):

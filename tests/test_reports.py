@@ -1,6 +1,6 @@
 """Reports on small logs whose results were worked out by hand."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from arenalake import schemas
 from arenalake.analytics.survival import survival_curves
@@ -9,8 +9,8 @@ from arenalake.audits import traffic
 from arenalake.audits.deliveries import reissued_events
 from arenalake.layers import silver
 from arenalake.schemas import END, PICKUP, START
-from tests.building import NOON, bronze, envelope, frame, kill, lineage, time_text
-from tests.comparing import assert_same_rows
+from tests.building import bronze, envelope, frame, kill, lineage, time_text
+from tests.comparing import assert_same_rows, dicts
 
 DAY = 86_400
 
@@ -30,12 +30,23 @@ def test_survivors_and_lost_logs_leave_the_curve_without_lowering_it(spark):
     )
 
 
-def test_an_outage_and_a_flood_stand_out_from_the_week_before(spark):
-    records_per_day = [3, 3, 4, 4, 4, 5, 90, 0, 9, 1, 2]
+def noon_volumes(spark, records_per_day):
+    """The number of hours reported for records that all come at noon, and the figures of those noons."""
     days = [day for day, count in enumerate(records_per_day) for _ in range(count)]
     log = frame(spark, [lineage(offset, day * DAY) for offset, day in enumerate(days)], schemas.BRONZE)
-    expected = [(7, 0, 4, "silent"), (8, 9, 4, "high"), (9, 1, 4, "low"), (10, 2, 4, "normal")]
-    assert_same_rows(traffic.hourly_volume(log), [(NOON + timedelta(day), *rest) for day, *rest in expected])
+    hours = dicts(traffic.hourly_volume(log).orderBy("hour_start").drop("hour_start"))
+    return len(hours), [tuple(hour.values()) for hour in hours[::24]]
+
+
+def test_an_outage_and_a_flood_stand_out_from_the_week_before(spark):
+    hours, noons = noon_volumes(spark, [3, 3, 4, 4, 4, 5, 90, 0, 9, 1, 2])
+    assert hours == 10 * 24 + 1 and noons[:2] == [(3, None, "unknown"), (3, 3, "normal")]
+    assert noons[6:] == [(90, 4, "high"), (0, 4, "silent"), (9, 4, "high"), (1, 4, "low"), (2, 4, "normal")]
+
+
+def test_a_week_long_outage_is_reported_whole_and_does_not_become_the_norm(spark):
+    _, noons = noon_volumes(spark, [4] * 7 + [0] * 7 + [4])
+    assert noons[7:] == [(0, 4, "silent")] * 7 + [(4, 4, "normal")]
 
 
 def test_one_fast_clock_makes_a_watermark_drop_punctual_events(spark):
