@@ -169,7 +169,10 @@ def _blocks(sized: DataFrame, layout: Layout) -> DataFrame:
 
 
 def _slots(targets: DataFrame, layout: Layout) -> DataFrame:
-    """Every slot of every shard, with the source and block that it shows."""
+    """Every slot of every shard, with the source and block that it shows.
+
+    They are stored, or Spark would take them for as few as the sources and broadcast them.
+    """
     length = layout.block_length
     draws = F.expr(
         f"wanted div source_size * ((source_size + {length - 1}) div {length})"
@@ -200,9 +203,8 @@ def _slots(targets: DataFrame, layout: Layout) -> DataFrame:
             yield from _draw_shards(group, shards, layout)
 
     by_group = quotas.repartition(groups, "shard_group").sortWithinPartitions("shard_group", "source")
-    return by_group.mapInArrow(
-        draw, "shard long, slot long, source string, epoch long, block long, slot_length long"
-    )
+    schema = "shard long, slot long, source string, epoch long, block long, slot_length long"
+    return materialize(by_group.mapInArrow(draw, schema))
 
 
 def _draw_shards(quotas: pa.RecordBatch, shards: int, layout: Layout) -> Iterator[pa.RecordBatch]:
