@@ -5,14 +5,14 @@
 3. Each representative is compared with the leader that it shares most buckets with, and with some of
    that leader's other followers. This joins even a huge group of near copies in linear work.
 4. Buckets that still hold several groups are compared in full, except within their largest group, so
-   no link that a bucket proposes is lost.
+   no link that a bucket proposes is lost. A crowded one first sheds the documents that provably have
+   too much text of their own to be linked, such as those that only share a passage.
 
 All comparing is done in tiles of bounded size. A tile first weighs its pairs by their sketches, then
 fetches the texts of the documents in plausible pairs, and returns no more links than it has documents.
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -22,50 +22,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arenalake.functions.numbers import divide_up
-from arenalake.llm.arrays import (
-    bounds_of,
-    each_group,
-    from_binary,
-    owners,
-    portions,
-    ranges,
-    run_bounds,
-    sliced,
-    to_binary,
-    whole_groups,
-)
-from arenalake.llm.set_sketch import LEVEL, log_likelihoods, sketch_sets
-from arenalake.llm.shingles import intersection_sizes, shingle_sets
+from arenalake.llm.arrays import sliced, to_binary, to_lists
+from arenalake.llm.set_sketch import LEVEL, sketch_sets
+from arenalake.llm.shingles import shingle_sets
+from arenalake.llm.tiles import BOTH, Similarity, confirm, screen
 from arenalake.operators.graph.components import component_roots
-from arenalake.operators.joins import lookup
+from arenalake.operators.joins import broadcast_if_few, lookup
 from arenalake.scratch import materialize, materialize_measuring
 
-# The keys of at most this many documents are broadcast to fetch their texts; more are joined by a shuffle.
-MAX_BROADCAST_KEYS = 500_000
-
-# The roles in a tile. Every left document meets every right one, and those on both sides meet all.
-_LEFT, _BOTH, _RIGHT = 0, 1, 2
-_PAIRS_PER_STEP = 1 << 13
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """What makes two documents near duplicates, and how the search for them is sized.
-
-    With the defaults, a pair right at the threshold shares no band about twice in a million. A pair goes
-    unconfirmed only if its sketches make some lower similarity exp(`doubt`) times likelier than any
-    that would link it, which is rarer still. A block, one side of a tile, holds about `block_documents`
-    documents or `block_shingles` shingles at most.
-    """
-
-    shingle_words: int = 5
-    min_percent: int = 75
-    bands: int = 48
-    band_registers: int = 5
-    doubt: float = 12.0
-    block_documents: int = 256
-    block_shingles: int = 500_000
-
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Each integer `doc_id` with its `n_shingles`, its `component_id` and whether it is `kept`.
@@ -83,7 +47,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     candidates = _candidates(rows, representatives, members)
 
     first_roots = component_roots(_links(_leader_tiles(candidates, similarity), candidates, similarity))
-    open_tiles = _bucket_tiles(_relabelled(members, first_roots), similarity)
+    open_tiles = _bucket_tiles(_relabelled(members, first_roots), candidates, similarity)
     second_roots = component_roots(_links(open_tiles, candidates, similarity))
 
     grouped = sketches.select("doc_id", "n_shingles", F.col("representative").alias("component_id"))
@@ -162,8 +126,7 @@ def _candidates(rows: DataFrame, representatives: DataFrame, members: DataFrame)
         representatives.select("doc_id", "text_hash", "n_shingles", "registers").join(leaders, "doc_id"),
         count=F.count("*"),
     )
-    keys = described.select("doc_id", "text_hash")
-    keys = F.broadcast(keys) if counted["count"] <= MAX_BROADCAST_KEYS else keys
+    keys = broadcast_if_few(described.select("doc_id", "text_hash"), counted["count"])
     texts = (
         rows.join(keys, ["doc_id", "text_hash"], "left_semi")
         .groupBy("doc_id")
@@ -198,33 +161,81 @@ def _leader_tiles(candidates: DataFrame, similarity: Similarity) -> DataFrame:
     )
     return seated.unionByName(leading, allowMissingColumns=True).select(
         F.xxhash64("leader", "block").alias("tile"),
-        F.lit(_BOTH).alias("role"),
+        F.lit(BOTH).alias("role"),
         F.lit(0).alias("band"),
         "doc_id",
         F.col("doc_id").alias("component_id"),
     )
 
 
-def _bucket_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Tiles in which each document outside its bucket's main component meets all others of the bucket."""
-    main = F.max(F.struct("documents", "shingles", "component_id"))
-    plans = materialize(
+def _open_buckets(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The buckets of several components, with the `main` one and the blocks that it and the others fill."""
+    main_documents, main_shingles = F.col("main.documents"), F.col("main.shingles")
+    other_documents, other_shingles = F.col("documents") - main_documents, F.col("shingles") - main_shingles
+    return (
         members.groupBy("bucket", "component_id")
         .agg(F.count("*").alias("documents"), F.sum("n_shingles").alias("shingles"))
         .groupBy("bucket")
-        .agg(main.alias("main"), F.sum("documents").alias("documents"), F.sum("shingles").alias("shingles"))
-        .where(F.col("documents") > F.col("main.documents"))
+        .agg(
+            F.max(F.struct("documents", "shingles", "component_id")).alias("main"),
+            F.sum("documents").alias("documents"),
+            F.sum("shingles").alias("shingles"),
+        )
+        .where(other_documents > 0)
         .select(
             "bucket",
             F.col("main.component_id").alias("main"),
-            _block_count(F.col("main.documents"), F.col("main.shingles"), similarity).alias("main_blocks"),
-            _block_count(
-                F.col("documents") - F.col(
-                    "main.documents"
-                ), F.col("shingles") - F.col("main.shingles"), similarity
-            ).alias("other_blocks"),
+            _block_count(main_documents, main_shingles, similarity).alias("main_blocks"),
+            _block_count(other_documents, other_shingles, similarity).alias("other_blocks"),
         )
     )
+
+
+def _linkable(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members for which an exact bound allows a link to another component of their bucket.
+
+    A shingle that no other component has is private. An intersection holds none of a document's private
+    shingles, and the union holds all of the document and all private shingles of its partner.
+    """
+
+    def shingle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches, "text"):
+            hashes, bounds = shingle_sets(batch["text"], similarity.shingle_words)
+            yield batch.drop_columns("text").append_column(
+                "shingles", to_lists(hashes.view(np.int64), bounds)
+            )
+
+    texts = (
+        members.select("doc_id", "component_id")
+        .distinct()
+        .join(candidates.select("doc_id", "text"), "doc_id")
+    )
+    sets = materialize(texts.mapInArrow(shingle, "doc_id long, component_id long, shingles array<long>"))
+    uses = sets.select("doc_id", "component_id", F.explode("shingles").alias("shingle"))
+    is_common = F.min("component_id") != F.max("component_id")
+    common = uses.groupBy("shingle").agg(is_common.alias("is_common")).where("is_common")
+    counts = (
+        lookup(uses, common, ["shingle"], "left_semi").groupBy("doc_id").agg(F.count("*").alias("common"))
+    )
+    rated = materialize(members.join(counts, "doc_id"))
+    fewest = rated.groupBy("bucket").agg(F.min(F.col("n_shingles") - F.col("common")).alias("fewest_private"))
+    may_link = 100 * F.col("common") >= similarity.min_percent * (
+        F.col("n_shingles") + F.col("fewest_private")
+    )
+    return lookup(rated, fewest, ["bucket"], "inner", may_link).select(members.columns)
+
+
+def _bucket_tiles(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Tiles in which each document outside its bucket's main component meets all others of the bucket."""
+    is_crowded = F.col("other_blocks") > 1
+    plans, buckets = materialize_measuring(_open_buckets(members, similarity), crowded=F.count_if(is_crowded))
+    if buckets["crowded"]:
+        crowded = plans.where(is_crowded).select("bucket")
+        thinned = _linkable(
+            materialize(lookup(members, crowded, ["bucket"], "left_semi")), candidates, similarity
+        )
+        members = materialize(lookup(members, crowded, ["bucket"], "left_anti").unionByName(thinned))
+        plans = materialize(_open_buckets(members, similarity))
     in_main, ticket = F.col("component_id") == F.col("main"), F.xxhash64("doc_id")
     block = F.when(
         in_main, F.col("other_blocks") + F.pmod(ticket, "main_blocks")
@@ -235,7 +246,7 @@ def _bucket_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
     )
     return meetings.select(
         F.xxhash64("bucket", F.least("block", "opposite"), F.greatest("block", "opposite")).alias("tile"),
-        (_BOTH + F.signum(F.col("block") - F.col("opposite"))).cast("int").alias("role"),
+        (BOTH + F.signum(F.col("block") - F.col("opposite"))).cast("int").alias("role"),
         "band",
         "doc_id",
         "component_id",
@@ -248,71 +259,12 @@ def _links(tiles: DataFrame, candidates: DataFrame, similarity: Similarity) -> D
     suspects = (
         sketched.repartition("tile")
         .sortWithinPartitions("tile", "role")
-        .mapInArrow(partial(_screen, similarity=similarity), "tile long, doc_id long, component_id long")
+        .mapInArrow(partial(screen, similarity=similarity), "tile long, doc_id long, component_id long")
     )
     return (
         materialize(suspects)
         .join(candidates.select("doc_id", "text"), "doc_id")
         .repartition("tile")
         .sortWithinPartitions("tile")
-        .mapInArrow(partial(_confirm, similarity=similarity), "a long, b long")
+        .mapInArrow(partial(confirm, similarity=similarity), "a long, b long")
     )
-
-
-def _screen(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
-    """The rows of each tile that have a plausible partner from another component.
-
-    A pair is left to the tiles of the first band in which it agrees.
-    """
-    for rows in whole_groups(batches, "tile"):
-        component, size, band = (rows[name].to_numpy() for name in ("component_id", "n_shingles", "band"))
-        levels = from_binary(rows["registers"], LEVEL)[0].reshape(rows.num_rows, -1)
-        band_values = levels.view(f"V{similarity.band_registers * LEVEL.itemsize}")
-        is_suspect = np.zeros(rows.num_rows, bool)
-        for pairs in _tile_pairs(rows):
-            first, second = pairs
-            sizes_allow = 100 * size[pairs].min(axis=0) >= similarity.min_percent * size[pairs].max(axis=0)
-            pairs = pairs[
-                :, sizes_allow & (component[first] != component[second]) & ~is_suspect[pairs].all(axis=0)
-            ]
-            first, second = pairs
-            pairs = pairs[:, (band_values[first] == band_values[second]).argmax(axis=1) >= band[first]]
-            is_suspect[pairs[:, _plausible(levels[pairs], size[pairs], similarity)]] = True
-        yield rows.select(["tile", "doc_id", "component_id"]).filter(is_suspect)
-
-
-def _tile_pairs(rows: pa.RecordBatch) -> Iterator[np.ndarray]:
-    """The pairs of row numbers that meet in tiles sorted by role, a bounded number at a time."""
-    tile = owners(np.diff(run_bounds(rows["tile"].to_numpy())))
-    role, number = rows["role"].to_numpy(), np.arange(rows.num_rows)
-    seat = 3 * tile + role
-    first_partner = np.where(role == _BOTH, number + 1, np.searchsorted(seat, seat, side="right"))
-    partners = np.searchsorted(tile, tile, side="right") - first_partner
-    for part in portions(partners, _PAIRS_PER_STEP):
-        yield np.array([np.repeat(number[part], partners[part]), ranges(first_partner[part], partners[part])])
-
-
-def _plausible(levels: np.ndarray, sizes: np.ndarray, similarity: Similarity) -> np.ndarray:
-    """Whether a similarity that links each pair is within `doubt` of its likeliest one."""
-    percents = np.union1d(np.arange(0, 101, 5), [similarity.min_percent])
-    likelihoods = log_likelihoods(*levels, *sizes, percents / 100)
-    best_linking = likelihoods[:, percents >= similarity.min_percent].max(axis=1)
-    return best_linking >= likelihoods.max(axis=1) - similarity.doubt
-
-
-def _confirm(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
-    """Link every component of a tile to the least one that it reaches by exact similarity."""
-    for rows in whole_groups(batches, "tile"):
-        links = np.concatenate([_tile_links(tile, similarity) for tile in each_group([rows], "tile")], axis=1)
-        yield pa.record_batch({"a": links[0], "b": links[1]})
-
-
-def _tile_links(tile: pa.RecordBatch, similarity: Similarity) -> np.ndarray:
-    parts = [shingle_sets(part["text"], similarity.shingle_words) for part in sliced([tile], "text")]
-    sizes = np.concatenate([np.diff(bounds) for _, bounds in parts])
-    shared = intersection_sizes(np.concatenate([shingles for shingles, _ in parts]), bounds_of(sizes))
-    linked = 100 * shared >= similarity.min_percent * (sizes[:, None] + sizes - shared)
-    own = least = tile["component_id"].to_numpy()
-    while ((reached := np.where(linked, least, least[:, None]).min(axis=1)) < least).any():
-        least = reached
-    return np.unique([own[least < own], least[least < own]], axis=1)

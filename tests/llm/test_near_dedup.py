@@ -9,7 +9,8 @@ import pytest
 
 from arenalake.llm import near_dedup, queries, set_sketch
 from arenalake.llm.arrays import bounds_of, scramble
-from arenalake.llm.near_dedup import Similarity, near_duplicate_groups
+from arenalake.llm.near_dedup import near_duplicate_groups
+from arenalake.llm.tiles import Similarity
 from tests.comparing import assert_same_rows, input_rows
 from tests.llm.corpus import ODD_TEXTS, documents, numbered, prose, words_of
 
@@ -26,9 +27,8 @@ def groups_by_all_pairs(texts):
     group = {doc_id: doc_id for doc_id in sets}
     for first, second in combinations(sets, 2):
         shared = len(sets[first] & sets[second])
-        if shared and 100 * shared >= 75 * (
-            len(sets[first]) + len(sets[second]) - shared
-        ) and group[first] != group[second]:
+        union = len(sets[first]) + len(sets[second]) - shared
+        if shared and 100 * shared >= 75 * union and group[first] != group[second]:
             low, high = sorted((group[first], group[second]))
             group = {doc_id: low if label == high else label for doc_id, label in group.items()}
     return [(doc_id, len(sets[doc_id]), label, label == doc_id) for doc_id, label in group.items()]
@@ -88,21 +88,38 @@ def test_chains_crowds_and_pairs_at_the_threshold(spark, similarity):
     assert_same_rows(near_duplicate_groups(numbered(spark, texts), similarity), expected)
 
 
-def test_a_large_group_of_near_copies_takes_linear_work(spark, monkeypatch):
-    rng, seats, links = random.Random(2), [], near_dedup._links
-    original = prose(rng, 150)
-    texts = [edited(rng, original, 1) for _ in range(1500)] + [original] * 1500
+@pytest.fixture
+def seats(monkeypatch):
+    """How many places in tiles each pass of comparing fills."""
+    counts, links = [], near_dedup._links
 
     def counting(tiles, *rest):
-        seats.append(tiles.count())
+        counts.append(tiles.count())
         return links(tiles, *rest)
 
     monkeypatch.setattr(near_dedup, "_links", counting)
+    return counts
+
+
+def test_a_large_group_of_near_copies_takes_linear_work(spark, seats):
+    rng = random.Random(2)
+    original = prose(rng, 150)
+    texts = [edited(rng, original, 1) for _ in range(1500)] + [original] * 1500
     groups = near_duplicate_groups(numbered(spark, texts), Similarity(block_documents=32))
     assert_same_rows(groups.groupBy("component_id").count(), [(0, 3000)])
     assert sum(seats) < 2 * 1500
 
 
+def test_documents_that_only_share_a_passage_are_not_paired_up(spark, seats):
+    rng = random.Random(3)
+    passage = prose(rng, 124)
+    texts = [f"{passage} {prose(rng, 30)}" for _ in range(2000)]
+    groups = near_duplicate_groups(numbered(spark, texts), Similarity(block_documents=32))
+    assert groups.where("kept").count() == 2000
+    # Only small chance buckets remain. Tiling the crowded ones would seat each document over 300 times.
+    assert sum(seats) < 10 * 2000
+
+
 def test_repeated_rows_null_ids_and_no_rows(spark):
     rows = [(7, "a b", None), (7, "a b", None), (-3, "A b", "s"), (None, "a b", None), (9, None, None)]
     expected = [(7, 1, -3, False), (-3, 1, -3, True), (9, 0, 9, True)]
