@@ -67,10 +67,8 @@ def read_back(formatted: DataFrame, tokenizer_path: str) -> DataFrame:
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in (
-                batch[some]
-                for some in portions(batch["input_ids"].value_lengths().to_numpy(), _SIZE_PER_STEP)
-            ):
+            sizes = batch["input_ids"].value_lengths().to_numpy()
+            for rows in (batch[some] for some in portions(sizes, _SIZE_PER_STEP)):
                 (ids, bounds), (mask, _) = from_lists(rows["input_ids"]), from_lists(rows["loss_mask"])
                 each = zip(np.split(ids, bounds[1:-1]), np.split(mask, bounds[1:-1]), strict=True)
                 decoded = pa.RecordBatch.from_pylist([_decode(tokenizer.value, *row) for row in each])
@@ -145,9 +143,8 @@ def _decode(tokenizer: ByteTokenizer, ids: np.ndarray, mask: np.ndarray) -> dict
     markers = np.flatnonzero(ids >= tokenizer.size)
     rendered, segments, learned = [], [], []
     for start, end in zip(markers, [*markers[1:], len(ids)], strict=True):
-        marker, content, in_loss = MARKERS[
-            ids[start] - tokenizer.size
-        ], ids[start + 1 : end], mask[start + 1 : end]
+        marker = MARKERS[ids[start] - tokenizer.size]
+        content, in_loss = ids[start + 1 : end], mask[start + 1 : end]
         escaped = tokenizer.decode(content)
         rendered += [marker, escaped]
         segments.append(unescape(escaped))

@@ -46,9 +46,7 @@ class HashFamily:
             buckets = buckets[:, prefix] * axes.shape[1] + axes[:, axis]
             scores = scores[:, prefix] + np.take_along_axis(nearness, axes[:, axis], axis=1)
             best = np.argsort(-scores, axis=1, kind="stable")[:, :count]
-            buckets, scores = np.take_along_axis(
-                buckets, best, axis=1
-            ), np.take_along_axis(scores, best, axis=1)
+            buckets, scores = (np.take_along_axis(values, best, axis=1) for values in (buckets, scores))
         return buckets
 
     def _axis_nearness(self, vectors: np.ndarray, table: int) -> Iterator[np.ndarray]:

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arenalake.functions.numbers import or_zero
-from arenalake.llm.arrays import each_group, owners, ranges, scramble, sliced
+from arenalake.llm.arrays import byte_strings, each_group, owners, ranges, scramble, sliced
+from arenalake.llm.bundles import bundle, unbundled
 from arenalake.llm.queues import with_queue_offset
 from arenalake.llm.text import WORD, map_texts
 from arenalake.operators.joins import lookup
@@ -117,22 +118,20 @@ def mixed_documents(docs: DataFrame, pieces: DataFrame) -> DataFrame:
     )
     # The window that drops repeated rows and the join share one shuffle of the texts.
     rows = (
-        docs.select(document.alias("document"), F.struct("*").alias("row"))
+        docs.select(document.alias("document"), bundle(), "text")
         .withColumn("copy", F.row_number().over(Window.partitionBy("document").orderBy(F.lit(0))))
         .where(F.col("copy") == 1)
         .join(passes.select(F.struct(*DOCUMENT).alias("document"), "passes"), "document")
-        .select(F.col("row").withField("text", F.lit("")).alias("row"), "row.text", F.inline("passes"))
+        .select("bundle", "text", F.inline("passes"))
     )
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "text", 1 << 22):
-            texts = map(_excerpt, batch["text"].cast(pa.binary()).to_pylist(), batch["stretches"].to_pylist())
-            yield pa.record_batch(
-                {"row": batch["row"], "text": pa.array(texts, pa.binary()).view(pa.string())}
-            )
+            texts = byte_strings(batch["text"].cast(pa.binary()))
+            excerpts = pa.array(map(_excerpt, texts, batch["stretches"].to_pylist()), pa.binary())
+            yield batch.select(["bundle"]).append_column("text", excerpts.view(pa.string()))
 
-    excerpts = rows.mapInArrow(cut, rows.drop("stretches").schema)
-    return excerpts.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+    return unbundled(rows.mapInArrow(cut, rows.drop("stretches").schema))
 
 
 def permuted(indices: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.ndarray:

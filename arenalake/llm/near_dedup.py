@@ -106,16 +106,14 @@ def _bucket_members(representatives: DataFrame, similarity: Similarity) -> DataF
         .where(F.col("documents") > 1)
         .drop("documents")
     )
-    return materialize(
-        lookup(banded, shared, ["bucket"], "inner")
-    ).withColumn("component_id", F.col("doc_id"))
+    members = materialize(lookup(banded, shared, ["bucket"], "inner"))
+    return members.withColumn("component_id", F.col("doc_id"))
 
 
 def _candidates(rows: DataFrame, representatives: DataFrame, members: DataFrame) -> DataFrame:
     """The sketch and text of each document that shares a bucket, and the `leader` that it follows, if any."""
-    closeness = F.when(
-        F.col("leader") != F.col("doc_id"), F.struct("count", (-F.col("leader")).alias("rank"))
-    )
+    # The most buckets in common, and then the least id.
+    closeness = F.when(F.col("leader") != F.col("doc_id"), F.struct("count", F.bitwise_not("leader")))
     leaders = (
         members.groupBy("doc_id", "leader")
         .count()
@@ -201,9 +199,8 @@ def _linkable(members: DataFrame, candidates: DataFrame, similarity: Similarity)
     def shingle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "text"):
             hashes, bounds = shingle_sets(batch["text"], similarity.shingle_words)
-            yield batch.drop_columns("text").append_column(
-                "shingles", to_lists(hashes.view(np.int64), bounds)
-            )
+            shingles = to_lists(hashes.view(np.int64), bounds)
+            yield batch.drop_columns("text").append_column("shingles", shingles)
 
     texts = (
         members.select("doc_id", "component_id")
@@ -214,32 +211,32 @@ def _linkable(members: DataFrame, candidates: DataFrame, similarity: Similarity)
     uses = sets.select("doc_id", "component_id", F.explode("shingles").alias("shingle"))
     is_common = F.min("component_id") != F.max("component_id")
     common = uses.groupBy("shingle").agg(is_common.alias("is_common")).where("is_common")
-    counts = (
-        lookup(uses, common, ["shingle"], "left_semi").groupBy("doc_id").agg(F.count("*").alias("common"))
-    )
+    counts = lookup(uses, common, ["shingle"], "left_semi").groupBy("doc_id").count().toDF("doc_id", "common")
     rated = materialize(members.join(counts, "doc_id"))
     fewest = rated.groupBy("bucket").agg(F.min(F.col("n_shingles") - F.col("common")).alias("fewest_private"))
-    may_link = 100 * F.col("common") >= similarity.min_percent * (
-        F.col("n_shingles") + F.col("fewest_private")
-    )
+    least_union = F.col("n_shingles") + F.col("fewest_private")
+    may_link = 100 * F.col("common") >= similarity.min_percent * least_union
     return lookup(rated, fewest, ["bucket"], "inner", may_link).select(members.columns)
 
 
 def _bucket_tiles(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """Tiles in which each document outside its bucket's main component meets all others of the bucket."""
+    """Tiles that hold every pair of a bucket which could still join two components."""
     is_crowded = F.col("other_blocks") > 1
     plans, buckets = materialize_measuring(_open_buckets(members, similarity), crowded=F.count_if(is_crowded))
-    if buckets["crowded"]:
-        crowded = plans.where(is_crowded).select("bucket")
-        thinned = _linkable(
-            materialize(lookup(members, crowded, ["bucket"], "left_semi")), candidates, similarity
-        )
-        members = materialize(lookup(members, crowded, ["bucket"], "left_anti").unionByName(thinned))
-        plans = materialize(_open_buckets(members, similarity))
+    if not buckets["crowded"]:
+        return _tiled(members, plans)
+    crowded = plans.where(is_crowded).select("bucket")
+    crowds = materialize(lookup(members, crowded, ["bucket"], "left_semi"))
+    others = lookup(members, crowded, ["bucket"], "left_anti")
+    thinned = materialize(others.unionByName(_linkable(crowds, candidates, similarity)))
+    return _tiled(thinned, materialize(_open_buckets(thinned, similarity)))
+
+
+def _tiled(members: DataFrame, plans: DataFrame) -> DataFrame:
+    """Tiles in which each document outside its bucket's main component meets all others of the bucket."""
     in_main, ticket = F.col("component_id") == F.col("main"), F.xxhash64("doc_id")
-    block = F.when(
-        in_main, F.col("other_blocks") + F.pmod(ticket, "main_blocks")
-    ).otherwise(F.pmod(ticket, "other_blocks"))
+    main_block = F.col("other_blocks") + F.pmod(ticket, "main_blocks")
+    block = F.when(in_main, main_block).otherwise(F.pmod(ticket, "other_blocks"))
     met = F.col("other_blocks") + F.when(in_main, 0).otherwise(F.col("main_blocks"))
     meetings = lookup(members, plans, ["bucket"], "inner").withColumns(
         {"block": block, "opposite": F.explode(F.sequence(F.lit(0), met - 1))}

@@ -6,8 +6,10 @@ Copies of a vector are searched and stored only as often as can matter, and a bu
 crowded is cut into tiles, so no task holds more than a bounded number of vectors.
 """
 
+import logging
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,8 @@ from arenalake.llm.cross_polytope import HashFamily
 from arenalake.operators.joins import lookup
 from arenalake.scratch import materialize, materialize_measuring
 
+log = logging.getLogger(__name__)
+
 _MIN_BITS = 6
 _CELLS_PER_STEP = 1 << 18
 _SCORED = "query_id long, vec_id long, score double"
@@ -47,12 +51,10 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     Repeated rows count once, and of different vectors under one id the least.
     """
     is_finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
-    usable = vectors.where(
-        F.col("vec_id").isNotNull() & is_finite & F.exists("embedding", lambda value: value != 0)
-    )
-    return usable.groupBy(
-        F.col("vec_id").cast("long").alias("vec_id")
-    ).agg(F.min("embedding").alias("embedding"))
+    has_direction = F.exists("embedding", lambda value: value != 0)
+    rows = vectors.select(F.col("vec_id").cast("long"), "embedding")
+    usable = rows.where(F.col("vec_id").isNotNull() & is_finite & has_direction)
+    return usable.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
 def build_index(vectors: DataFrame, tables: int = 8, bucket_rows: int = 256, seed: int = 0) -> Index:
@@ -71,29 +73,23 @@ def tune_probes(
     """The fewest probes that find `target_recall` of the `k` true neighbours of a sample of the queries."""
     distinct = usable_vectors(queries).groupBy("embedding").agg(F.min("vec_id").alias("vec_id"))
     sample = distinct.orderBy(F.xxhash64("vec_id")).limit(sample_queries).toArrow().sort_by("vec_id")
-    family = index.family
+    family, ids = index.family, sample["vec_id"].to_numpy()
     asking = _matrix(sample["embedding"].combine_chunks(), family.dimension)
-    truth = _best(_scan(index, sample["vec_id"].to_numpy(), asking, k + 1).where("query_id != vec_id"), k)
+    truth = _best(_scan(index, ids, asking, k + 1).where("query_id != vec_id"), k)
     # The truth has at most `sample_queries * k` rows.
     wanted = index.rows.join(F.broadcast(truth), "vec_id").select("query_id", "buckets").toArrow()
     if not wanted.num_rows:
         return Tuning(1, 1.0)
-    query = np.searchsorted(sample["vec_id"].to_numpy(), wanted["query_id"].to_numpy())
-    homes = from_lists(
-        wanted["buckets"].combine_chunks()
-    )[0].reshape(-1, family.tables) & ((1 << family.bits) - 1)
-    tried = 16
-    while True:
-        needed = np.full(len(query), np.inf)
-        for table in range(family.tables):
-            for number, probed in enumerate(family.probes(asking, table, tried)):
-                own = np.flatnonzero(query == number)
-                neighbour, position = np.nonzero(homes[own, table, None] == probed)
-                needed[own[neighbour]] = np.minimum(needed[own[neighbour]], position + 1)
-        probes = np.quantile(needed, target_recall, method="higher")
-        if probes <= tried:
-            return Tuning(int(probes), float(np.mean(needed <= probes)))
+    query = np.searchsorted(ids, wanted["query_id"].to_numpy())
+    homes = np.array(wanted["buckets"].to_pylist()) % (1 << family.bits)
+    tried, probes = 4, np.inf
+    while probes > tried:
         tried *= 4
+        needed = _probes_needed(family, asking, query, homes, tried)
+        probes = np.quantile(needed, target_recall, method="higher")
+    tuning = Tuning(int(probes), float(np.mean(needed <= probes)))
+    log.info("%d of %d buckets give a recall of %.3f", tuning.probes, 1 << family.bits, tuning.recall)
+    return tuning
 
 
 def search(index: Index, queries: DataFrame, k: int, probes: int, tile_rows: int = 4096) -> DataFrame:
@@ -111,9 +107,8 @@ def search(index: Index, queries: DataFrame, k: int, probes: int, tile_rows: int
 
     def nearest(asking: DataFrame, probes: int) -> DataFrame:
         probing = materialize(_with_buckets(asking, index.family, probes))
-        found = materialize(
-            _best(_rerank(_tiles(stored, probing, tile_rows), index.family.dimension, k + 1), k + 1)
-        )
+        scored = _rerank(_tiles(stored, probing, tile_rows), index.family.dimension, k + 1)
+        found = materialize(_best(scored, k + 1))
         served = found.where(F.col("rank") == k + 1).select("query_id")
         short = materialize(asking.join(served.toDF("vec_id"), "vec_id", "left_anti"))
         if probes >= 1 << index.family.bits or short.isEmpty():
@@ -122,12 +117,23 @@ def search(index: Index, queries: DataFrame, k: int, probes: int, tile_rows: int
 
     answers = nearest(distinct, probes).select(F.col("query_id").alias("asked_as"), "vec_id", "score")
     asked = lookup(askers, distinct.withColumnRenamed("vec_id", "asked_as"), ["embedding"], "inner")
-    answered = lookup(
-        asked.select(F.col("vec_id").alias("query_id"), "asked_as"), answers, ["asked_as"], "inner"
-    )
+    answered = lookup(asked.selectExpr("vec_id AS query_id", "asked_as"), answers, ["asked_as"], "inner")
     return _best(answered.where("query_id != vec_id"), k)
 
 
+def _probes_needed(
+    family: HashFamily, asking: np.ndarray, query: np.ndarray, homes: np.ndarray, tried: int
+) -> np.ndarray:
+    """For each neighbour, the probes after which its `query` reaches one of its `homes`, or infinity."""
+    needed, step = np.full(len(query), np.inf), max(1, _CELLS_PER_STEP // tried)
+    for table, start in product(range(family.tables), range(0, len(asking), step)):
+        for number, probed in enumerate(family.probes(asking[start : start + step], table, tried), start):
+            own = np.flatnonzero(query == number)
+            neighbour, position = np.nonzero(homes[own, table, None] == probed)
+            needed[own[neighbour]] = np.minimum(needed[own[neighbour]], position + 1)
+    return needed
+
+
 def _matrix(column: pa.Array, dimension: int) -> np.ndarray:
     """Vectors as rows of doubles, padded with zeros. Components that no indexed vector has are left out."""
     values, bounds = from_lists(column)
@@ -145,19 +151,13 @@ def _with_buckets(rows: DataFrame, family: HashFamily, probes: int) -> DataFrame
     step = max(1, _CELLS_PER_STEP // max(4 * probes, family.dimension))
 
     def assign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (
-            batch[start : start + step] for batch in batches for start in range(0, batch.num_rows, step)
-        ):
-            vectors = _matrix(part["embedding"], family.dimension)
-            buckets = np.hstack(
-                [
-                    family.probes(vectors, table, probes) + (table << family.bits)
-                    for table in range(family.tables)
-                ]
-            )
-            yield part.append_column(
-                "buckets", to_lists(buckets.ravel(), np.arange(len(buckets) + 1) * buckets.shape[1])
-            )
+        for batch in batches:
+            for part in (batch[start : start + step] for start in range(0, batch.num_rows, step)):
+                vectors = _matrix(part["embedding"], family.dimension)
+                by_table = [family.probes(vectors, table, probes) for table in range(family.tables)]
+                buckets = np.hstack([own + (table << family.bits) for table, own in enumerate(by_table)])
+                bounds = np.arange(len(buckets) + 1) * buckets.shape[1]
+                yield part.append_column("buckets", to_lists(buckets.ravel(), bounds))
 
     return rows.mapInArrow(assign, extended_schema(rows, "buckets array<long>"))
 
@@ -208,9 +208,8 @@ def _scan(index: Index, query_ids: np.ndarray, queries: np.ndarray, k: int) -> D
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _top_scores(
-                query_ids, queries, batch["vec_id"].to_numpy(), _matrix(batch["embedding"], dimension), k
-            )
+            vectors = _matrix(batch["embedding"], dimension)
+            yield from _top_scores(query_ids, queries, batch["vec_id"].to_numpy(), vectors, k)
 
     return index.rows.select("vec_id", "embedding").mapInArrow(scan, _SCORED)
 
@@ -244,6 +243,5 @@ def _top_scores(
 def _best(scored: DataFrame, k: int) -> DataFrame:
     """The `k` best distinct vectors of each query. Spark applies the limit before the shuffle too."""
     rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return (
-        scored.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k).distinct()
-    )
+    ranked = scored.select("query_id", rank.alias("rank"), "vec_id", "score")
+    return ranked.where(F.col("rank") <= k).distinct()

@@ -25,17 +25,15 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_quality_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled `doc_id` with its `label`, 1 for good and 0 for bad quality."""
-    return spark.read.parquet(input_path(data_dir, "labels")).select(
-        "doc_id", F.col("quality").alias("label")
-    )
+    labels = spark.read.parquet(input_path(data_dir, "labels"))
+    return labels.select("doc_id", F.col("quality").alias("label"))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, and whether the fixed rules and the n-gram classifier keep it."""
     docs = read_documents(spark, data_dir)
-    return quality_rules.judge(
-        docs, quality_rules.fit_ngram_model(docs, read_quality_labels(spark, data_dir))
-    )
+    model = quality_rules.fit_ngram_model(docs, read_quality_labels(spark, data_dir))
+    return quality_rules.judge(docs, model)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,11 +63,12 @@ def log_likelihoods(
     higher, lower = (np.count_nonzero(cells, axis=1)[:, None] for cells in (first > second, first < second))
     share = (first_sizes / (first_sizes + second_sizes))[:, None]
     only_first, only_second = share - (1 - share) * similarities, 1 - share - share * similarities
-    p_higher, p_lower = (
-        -np.log1p(
-            -np.maximum(only, 1e-12) * (BASE - 1) / BASE
-        ) / np.log(BASE) for only in (only_first, only_second)
-    )
+    p_higher, p_lower = _chance_to_lead(only_first), _chance_to_lead(only_second)
     equal = first.shape[1] - higher - lower
     values = higher * np.log(p_higher) + lower * np.log(p_lower) + equal * np.log1p(-p_higher - p_lower)
     return np.where(np.minimum(only_first, only_second) < -1e-12, -np.inf, values)
+
+
+def _chance_to_lead(own_share: np.ndarray) -> np.ndarray:
+    """How likely a set has the higher level in a register, given the share of the union that it alone has."""
+    return -np.log1p(-np.maximum(own_share, 1e-12) * (BASE - 1) / BASE) / np.log(BASE)

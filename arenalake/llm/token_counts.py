@@ -60,9 +60,8 @@ class Vocabulary:
         row = np.zeros(len(states) + 1, np.int32)
         row[branching] = np.arange(1, len(branching) + 1)
         children = np.zeros((len(branching) + 1, 256), np.min_scalar_type(len(states)))
-        children[
-            row[parents], [prefix[-1] for prefix in prefixes[1:]]
-        ] = np.arange(_ROOT + 1, len(states) + 1)
+        last_bytes = [prefix[-1] for prefix in prefixes[1:]]
+        children[row[parents], last_bytes] = np.arange(_ROOT + 1, len(states) + 1)
         costs = np.full(len(states) + 1, _NO_PIECE)
         for piece, score in pieces.items():
             costs[states[piece]] = round(-score / _COST_UNIT) << _COUNT_BITS | 1
@@ -122,14 +121,10 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, carry: Sequence[str] =
     def counts(texts: Texts) -> dict[str, np.ndarray]:
         words, occurrences = texts.distinct_words()
         data, pretoken_bounds, by_word = _pretokens(*from_binary(words))
-        costs, tokens = np.divmod(shared.value.best_costs(data, pretoken_bounds), 1 << _COUNT_BITS)
-        return {
-            "n_words": texts.word_counts,
-            "n_tokens": item_sums(item_sums(tokens, by_word)[occurrences], texts.word_bounds),
-            "log_probability": item_sums(
-                item_sums(-costs, by_word)[occurrences], texts.word_bounds
-            ) * _COST_UNIT,
-        }
+        of_pretokens = np.divmod(shared.value.best_costs(data, pretoken_bounds), 1 << _COUNT_BITS)
+        of_words = (item_sums(values, by_word)[occurrences] for values in of_pretokens)
+        costs, tokens = (item_sums(values, texts.word_bounds) for values in of_words)
+        return {"n_words": texts.word_counts, "n_tokens": tokens, "log_probability": -costs * _COST_UNIT}
 
     return map_texts(
         docs, counts, "n_words long, n_tokens long, log_probability double", carry, batch_bytes=1 << 22

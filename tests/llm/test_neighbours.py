@@ -14,14 +14,11 @@ from tests.llm.corpus import with_clashing_columns
 VECTORS = "vec_id long, embedding array<float>"
 
 
-def searched(spark, rows, k, every=20, bucket_rows=256, **options):
+def searched(spark, rows, k, bucket_rows=256, **options):
     vectors = with_clashing_columns(frame(spark, rows, VECTORS))
-    index, asking = neighbours.build_index(
-        vectors, bucket_rows=bucket_rows
-    ), vectors.where(f"vec_id % {every} = 0")
-    return dicts(
-        neighbours.search(index, asking, k, neighbours.tune_probes(index, asking, k).probes, **options)
-    )
+    index, asking = neighbours.build_index(vectors, bucket_rows=bucket_rows), vectors.where("vec_id % 20 = 0")
+    probes = neighbours.tune_probes(index, asking, k).probes
+    return dicts(neighbours.search(index, asking, k, probes, **options))
 
 
 def recall(found, vectors, k):

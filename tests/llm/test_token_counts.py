@@ -45,9 +45,8 @@ def segmented(word):
 def test_words_with_shared_prefixes_ties_and_unknown_characters(spark):
     rng = random.Random(1)
     texts = ["".join(rng.choices("aaabbé \n", k=rng.randint(0, 300))) for _ in range(100)] + ODD_TEXTS
-    rows = [
-        (number, text, None) for number, text in enumerate(texts)
-    ] + [(0, texts[0], None), (None, "ab", None)]
+    rows = [(number, text, None) for number, text in enumerate(texts)]
+    rows += [rows[0], (None, "ab", None)]
     expected = []
     for doc_id, text, _ in rows:
         best = [segmented(word) for word in words_of(text)]
