@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from arenalake.llm import line_dedup, mixing, near_dedup, packing, quality_rules, queries
+from arenalake.llm.bundles import bundle, unbundled
 from arenalake.llm.text import WORD
 from arenalake.llm.tokenizer import tokenizer_file
 from arenalake.scratch import materialize
@@ -16,10 +17,8 @@ from arenalake.scratch import materialize
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The rows that pass the quality rules. Null and empty texts fail them; repeated rows stay."""
     model = quality_rules.fit_ngram_model(docs, queries.read_quality_labels(spark, sf_dir))
-    # The text travels beside its row, not inside it, so that it reaches the classifier only once.
-    rows = docs.select(F.struct("*").withField("text", F.lit("")).alias("row"), "text")
-    kept = quality_rules.judge(rows, model, carry=["row", "text"]).where("kept")
-    return kept.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+    verdicts = quality_rules.judge(docs.select(bundle(), "text"), model, carry=["bundle", "text"])
+    return unbundled(verdicts.where("kept"))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,13 +26,8 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Null and empty texts, and repeated rows, pass unchanged.
     """
-    rows = docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
-    cleaned = line_dedup.remove_repeated_runs(rows).where(
-        (F.col("removed_lines") == 0) | F.col("text").rlike(WORD)
-    )
-    return _recounted(
-        cleaned.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
-    )
+    cleaned = line_dedup.remove_repeated_runs(docs.select("doc_id", "text", bundle()))
+    return _recounted(unbundled(cleaned.where((F.col("removed_lines") == 0) | F.col("text").rlike(WORD))))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,13 +36,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Rows without id go. Null and empty texts resemble nothing and stay.
     """
     kept = near_dedup.near_duplicate_groups(docs).where("kept").select("doc_id")
-    copy = F.row_number().over(
-        Window.partitionBy("doc_id").orderBy(F.xxhash64("row.text"), F.xxhash64("row"))
-    )
-    rows = (
-        docs.select("doc_id", F.struct("*").alias("row")).withColumn("copy", copy).where(F.col("copy") == 1)
-    )
-    return rows.join(kept, "doc_id").select("row.*")
+    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text"), F.to_json("bundle")))
+    rows = docs.select("doc_id", "text", bundle()).withColumn("copy", copy).where(F.col("copy") == 1)
+    return unbundled(rows.join(kept, "doc_id"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
