@@ -27,14 +27,11 @@ def hourly_volume(bronze: DataFrame) -> DataFrame:
     counts = materialize(
         bronze.groupBy(floor_to(F.unix_micros("kafka_timestamp"), HOUR).alias("hour")).count()
     )
+    hours = slots_between(F.greatest("day", "first"), F.least(F.col("day") + DAY - 1, "last"), HOUR)
     calendar = (
         counts.agg(F.min("hour").alias("first"), F.max("hour").alias("last"))
         .withColumn("day", slots_between("first", "last", DAY))
-        .select(
-            slots_between(
-                F.greatest("day", "first"), F.least(F.col("day") + DAY - 1, "last"), HOUR
-            ).alias("hour")
-        )
+        .select(hours.alias("hour"))
     )
     same_hour = Window.partitionBy(F.pmod("hour", F.lit(DAY))).orderBy("hour")
     recent = F.sort_array(F.collect_list("count").over(same_hour.rowsBetween(1 - BASELINE_DAYS, 0)))

@@ -30,14 +30,21 @@ def inspect_samples(
 ) -> DataFrame:
     """Profile, for each sample, the first log with a kill among its first eight entries.
 
-    A log is unzipped once however many samples list it. Samples without such a log are reported.
+    A log is counted once however many samples list it, and examples are fetched from the chosen logs
+    only. Samples without such a log are reported.
     """
     entries = match_logs.sample_entries(sample_answers).where(F.col("entry_index") <= ENTRIES_TRIED)
     entries = materialize(lookup(entries, match_logs.log_addresses(match_answers), ["match_id"]))
     profiles = materialize(type_profiles(having_keys(logs, entries, ["log_url"])))
     with_kill = having_keys(entries, profiles.where(is_type(KILL)), ["log_url"])
-    chosen = first_per_key(with_kill, ["sample_id"], ["entry_index"])
-    found = lookup(chosen, profiles, ["log_url"], "inner").drop("entry_index", "log_url")
+    chosen = materialize(first_per_key(with_kill, ["sample_id"], ["entry_index"]))
+    examples = match_logs.event_texts(having_keys(logs, chosen, ["log_url"]))
+    example = F.substring(json_text.unescape_surrogates(F.col("event_text")), 1, SAMPLE_CHARACTERS)
+    found = (
+        lookup(lookup(chosen, profiles, ["log_url"], "inner"), examples, ["log_url", "event_index"], "inner")
+        .withColumn("sample_text", F.when(is_type(*KNOWN_TYPES), example))
+        .drop("entry_index", "log_url", "event_index", "event_text")
+    )
     found = stored(found, f"{out_dir}/profiles")
     unmatched = lacking_keys(sample_answers.select("sample_id"), found, ["sample_id"])
     report(unmatched, "samples have no log with a kill", f"{out_dir}/unmatched_samples")
@@ -45,21 +52,15 @@ def inspect_samples(
 
 
 def type_profiles(logs: DataFrame) -> DataFrame:
-    """The event types of each readable log by frequency, with the first example of known types."""
-    events = match_logs.log_events(logs, with_text=True).where(F.col("event_index").isNotNull())
-    example = F.when(is_type(*KNOWN_TYPES), F.col("event_text"))
+    """The event types of each readable log by frequency, each with the `event_index` of its first event."""
+    events = match_logs.log_events(logs).where(F.col("event_index").isNotNull())
     per_type = events.groupBy("log_url", "event_type").agg(
-        F.count("*").alias("event_count"),
-        F.min(F.struct("event_index", example.alias("text"))).alias("first"),
+        F.count("*").alias("event_count"), F.min("event_index").alias("event_index")
     )
     in_log = Window.partitionBy("log_url")
-    by_frequency = in_log.orderBy(F.desc("event_count"), "first.event_index")
-    sample_text = json_text.unescape_surrogates(F.col("first.text"))
+    by_frequency = in_log.orderBy(F.desc("event_count"), "event_index")
     return per_type.select(
-        "log_url",
-        "event_type",
-        "event_count",
+        "*",
         F.sum("event_count").over(in_log).alias("total_events"),
         F.row_number().over(by_frequency).alias("frequency_rank"),
-        F.substring(sample_text, 1, SAMPLE_CHARACTERS).alias("sample_text"),
     )

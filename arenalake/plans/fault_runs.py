@@ -75,9 +75,8 @@ def actions_to_day_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     per_event = with_send_rank(published, "file_day").groupBy("event_id")
     records = per_event.agg(
-        F.min(F.struct(*CONTENT_FIELDS)).alias("sent"), F.sort_array(
-            F.collect_list("send_rank")
-        ).alias("places")
+        F.min(F.struct(*CONTENT_FIELDS)).alias("sent"),
+        F.sort_array(F.collect_list("send_rank")).alias("places"),
     )
     blanked = written.where("is_picked AND NOT is_retry").select("event_id", "is_picked")
     content = F.coalesce("sent", F.struct(*CONTENT_FIELDS))

@@ -68,33 +68,36 @@ def _log_texts(logs: DataFrame) -> DataFrame:
     return _unzipped(logs).select("log_url", F.try_validate_utf8(F.col("body").cast("string")).alias("text"))
 
 
-def log_events(logs: DataFrame, with_text: bool = False) -> DataFrame:
-    """One row per event of every log, with the log's `is_readable` and optionally the event's JSON.
+def log_events(logs: DataFrame) -> DataFrame:
+    """One row per event of every log, with the log's `is_readable`.
 
     A log is readable if it is one complete JSON array of objects. Unreadable and empty logs keep a
     single row whose `event_index` is null, so that they can be reported.
     """
-    parts = [json_text.parse_object_array(F.col("text"), LOG_EVENT).alias("fields")]
-    if with_text:
-        parts.append(json_text.element_texts(F.col("text")).alias("event_text"))
-    parsed = _log_texts(logs).select("log_url", json_text.spread(F.struct(*parts)))
-    elements = parsed.select(
-        "log_url",
-        F.col("fields").isNotNull().alias("is_readable"),
-        F.posexplode_outer(F.arrays_zip(*parsed.columns[1:])).alias("index", "element"),
-    )
-    return elements.select(
+    return _elements(logs, json_text.parse_object_array(F.col("text"), LOG_EVENT)).select(
         "log_url",
         "is_readable",
         (F.col("index") + 1).alias("event_index"),
-        F.col("element.fields._T").alias("event_type"),
-        F.col("element.fields.at").alias("event_time"),
-        F.col("element.fields.actor.id").alias("actor_id"),
-        F.col("element.fields.target.id").alias("target_id"),
-        *(["element.event_text"] if with_text else []),
+        F.col("event._T").alias("event_type"),
+        F.col("event.at").alias("event_time"),
+        F.col("event.actor.id").alias("actor_id"),
+        F.col("event.target.id").alias("target_id"),
     )
 
 
+def event_texts(logs: DataFrame) -> DataFrame:
+    """The `log_url`, `event_index` and JSON `event_text` of every event of some readable logs."""
+    elements = _elements(logs, json_text.element_texts(F.col("text")))
+    return elements.selectExpr("log_url", "index + 1 AS event_index", "event AS event_text")
+
+
+def _elements(logs: DataFrame, parsed: Column) -> DataFrame:
+    """Each `event` and its `index` in the array that is `parsed`, once, from a log's `text`."""
+    arrays = _log_texts(logs).select("log_url", F.explode(F.array(parsed)).alias("events"))
+    is_readable = F.isnotnull("events").alias("is_readable")
+    return arrays.select("log_url", is_readable, F.posexplode_outer("events").alias("index", "event"))
+
+
 def log_envelopes(logs: DataFrame) -> DataFrame:
     """An envelope without its match for every event of a known type, with its log's `is_readable`.
 
@@ -110,15 +113,6 @@ def log_envelopes(logs: DataFrame) -> DataFrame:
     elements = json_text.parse_object_array(json_text.marked(F.col("text")), schema)
     indexed = F.transform(elements, lambda element, index: element.withField("event_index", index + 1))
     known = F.filter(indexed, lambda element: element["s_T"].isin(*(f"s{name}" for name in KNOWN_TYPES)))
-    events = (
-        _log_texts(logs)
-        .select("log_url", F.explode(F.array(known)).alias("known"))
-        .select(
-            "log_url",
-            F.isnotnull("known").alias("is_readable"),
-            F.posexplode_outer("known").alias("index", "event"),
-        )
-    )
 
     def member(name: str) -> Column:
         path = ".".join(f"s{step}" for step in PLAYER_FIELDS.get(name, name).split("."))
@@ -129,7 +123,7 @@ def log_envelopes(logs: DataFrame) -> DataFrame:
         F.when(event_type == name, F.concat_ws(",", *map(member, fields)))
         for name, fields in PAYLOAD_FIELDS.items()
     ]
-    return events.select(
+    return _elements(logs, known).select(
         "log_url",
         "is_readable",
         "event.event_index",

@@ -72,9 +72,9 @@ class LivePlayerTotals(StreamJob):
             .agg(*gold.summed_counts(), latest.alias("last_fight_time"), lost_latest.alias("lost_latest")),
             lost_latest=F.count_if("lost_latest"),
         )
-        current = self._with_latest_fights(
-            totals, new_kills, displacing
-        ) if accounts["lost_latest"] else totals
+        current = totals
+        if accounts["lost_latest"]:
+            current = self._with_latest_fights(totals, new_kills, displacing)
         current = current.where("kill_count + death_count > 0").select("*", gold.kd_ratio())
         self.totals.update(current, totals, progress)
         self.kills.update(new_kills, displacing, progress)

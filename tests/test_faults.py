@@ -164,9 +164,8 @@ def test_a_busy_day_is_cut_into_json_arrays_in_action_order(spark, data_dirs, tm
     arrays = [json.loads(file.read_bytes()) for file in sorted((tmp_path / "landing").iterdir())]
     in_order = dicts(envelopes.orderBy(envelopes["file_day"].asc_nulls_last(), "action_id"))
     assert max(map(len, arrays)) == 7
-    assert [
-        element["event_id"] for array in arrays for element in array
-    ] == [row["event_id"] for row in in_order]
+    written = [element["event_id"] for array in arrays for element in array]
+    assert written == [row["event_id"] for row in in_order]
 
 
 @pytest.mark.parametrize("tables", ["odd", "sf0.01"])

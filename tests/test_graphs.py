@@ -97,9 +97,8 @@ def both_ways(spark, pairs):
 
 
 def test_cores_revisit_only_what_fell_and_free_their_steps(spark, monkeypatch):
-    edges, h_index, visited = both_ways(
-        spark, [*combinations(range(30), 2), *pairwise(range(30, 38))]
-    ), cores._h_index, []
+    edges = both_ways(spark, [*combinations(range(30), 2), *pairwise(range(30, 38))])
+    h_index, visited = cores._h_index, []
 
     def counting(around, estimates):
         visited.append(around.count())
@@ -114,18 +113,16 @@ def test_cores_revisit_only_what_fell_and_free_their_steps(spark, monkeypatch):
 
 def test_elo_writes_an_idle_account_for_no_later_date(spark):
     duels = [(f"idle{n}", "a", datetime(2026, 7, 1)) for n in range(50)]
-    duels += [
-        ("a", "b", datetime(2026, 7, day)) for day in range(2, 6)
-    ] + [("idle0", "b", datetime(2026, 7, 6))]
+    duels += [("a", "b", datetime(2026, 7, day)) for day in range(2, 6)]
+    duels.append(("idle0", "b", datetime(2026, 7, 6)))
     kills = frame(spark, [(a, b, time.isoformat()) for a, b, time in duels], f"{KILLS}, event_time string")
     with short_lived_scratch(spark):
         assert_same_rows(ratings.daily_elo(kills), elo_duel_by_duel(duels))
         tables = [
             pq.read_table(file) for file in Path(scratch_path(spark, "probe")).parent.glob("*/*.parquet")
         ]
-    assert sum(
-        len(table) for table in tables if "rating" in table.column_names
-    ) == len(elo_duel_by_duel(duels))
+    written = sum(len(table) for table in tables if "rating" in table.column_names)
+    assert written == len(elo_duel_by_duel(duels))
 
 
 def test_community_passes_go_on_until_no_move_is_worth_making(spark, monkeypatch):

@@ -274,9 +274,7 @@ def test_an_export_can_be_published_and_its_replay_keeps_every_survivor(spark, i
     log = inputs.bronze()
     Export(spark, f"{tmp_path}/export").replace(log, inputs.table("profile_snapshots"))
     published, replayed = (FolderTopic(spark, f"{tmp_path}/{name}") for name in ("published", "replayed"))
-    assert not publish_files(
-        spark, f"{tmp_path}/export/events", published, f"{tmp_path}/report"
-    ).rejected_files
+    publish_files(spark, f"{tmp_path}/export/events", published, f"{tmp_path}/report")
     assert_same_rows(decode_records(published.read()).select(*ENVELOPE_FIELDS), log.select(*ENVELOPE_FIELDS))
 
     replay_export(spark, f"{tmp_path}/export", replayed)

@@ -59,9 +59,8 @@ def test_a_folder_of_other_files_is_not_replaced(spark, tmp_path):
 
 @pytest.mark.parametrize("write, renames_done", [("replace", 1), ("upsert", 1), ("upsert", 2)])
 def test_a_write_stopped_among_its_renames_is_finished_later(spark, tmp_path, write, renames_done):
-    table, move, done = KeyedTable(
-        spark, f"{tmp_path}/table", SCHEMA, ["key"]
-    ), Location.move_unless_moved, []
+    table = KeyedTable(spark, f"{tmp_path}/table", SCHEMA, ["key"])
+    move, done = Location.move_unless_moved, []
     table.replace(frame(spark, [("a", 1)], SCHEMA))
 
     def move_or_stop(source, target):
