@@ -2,19 +2,21 @@
 
 Patterns propose spans, and regex, gazetteer and context labelers vote on each. Expectation-maximisation
 estimates from their agreement how reliable each labeler is, which gives every span a soft label. A
-logistic span classifier is trained on those labels and decides.
+logistic span classifier is trained on those labels and decides. Every kind of data has models of its own,
+since a gazetteer of key prefixes may be sound where one of card issuers is not.
 
 The corpus is read once, with Spark's own functions only. Votes and features are discrete, so both models
-are fitted to the counts of their combinations over all spans: a table whose size is fixed by the number
-of labelers, whatever the corpus. The classifier is applied as a column expression.
+are fitted to the counts of their combinations over all spans: a table whose size is fixed by the numbers
+of kinds and labelers, whatever the corpus. The classifier is applied as a column expression.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from arenalake.functions.numbers import or_zero
 from arenalake.llm.learning import fit_logistic, logit, sigmoid
 from arenalake.llm.pii_labelers import KINDS, Kind, by_kind, digits_of, votes
 from arenalake.scratch import materialize
@@ -32,14 +34,14 @@ _DOCUMENT = ["doc_id", "text_hash"]
 
 @dataclass(frozen=True)
 class SpanModel:
-    """How often each labeler is right when it votes, and the classifier's weight of each vote and shape."""
+    """For one kind, how often each labeler's vote is right, and the weight of each vote and shape."""
 
     reliabilities: dict[str, float]
     weights: dict[str, float]
 
     def probability(self) -> Column:
         """The probability that a row of `candidate_spans` is personal data."""
-        margin = sum((F.col(name) * weight for name, weight in self.weights.items()), F.lit(0.0))
+        margin = F.expr(" + ".join(f"{name} * {weight!r}D" for name, weight in self.weights.items()))
         return 1 / (1 + F.exp(-margin))
 
 
@@ -48,24 +50,20 @@ def find_personal_data(docs: DataFrame, min_probability: float = 0.6) -> DataFra
 
     Positions count code points from 0, and the end is exclusive. Within a kind, matches are leftmost and
     do not overlap. A span of a base kind is reported exactly if it passes its kind's rule. Any other is
-    reported if it reaches `min_probability` and touches no base span.
+    reported if it reaches `min_probability` and lies inside no base span.
 
     Null and empty texts have no spans. Rows equal in id and text are one document, and a null id is an id
     like any other.
     """
     candidates = materialize(candidate_spans(docs))
-    scored = candidates.withColumn("probability", fit_span_model(candidates).probability())
+    models = fit_span_models(candidates)
+    scored = candidates.withColumn("probability", by_kind(lambda kind: models[kind.name].probability()))
     accepted = scored.where(F.coalesce("passes_rule", F.col("probability") >= min_probability))
     is_base = F.col("passes_rule").isNotNull()
-    forwards, backwards = (
-        Window.partitionBy(*_DOCUMENT).orderBy(order) for order in (F.asc("start"), F.desc("start"))
-    )
-    touches_base = (F.max(F.when(is_base, F.col("end"))).over(forwards) > F.col("start")) | (
-        F.min(F.when(is_base, F.col("start"))).over(backwards) < F.col("end")
-    )
+    base_reach = F.max(F.when(is_base, F.col("end"))).over(Window.partitionBy(*_DOCUMENT).orderBy("start"))
     name = F.get(F.lit([kind.name for kind in KINDS]), "kind")
     return (
-        accepted.withColumn("stands", is_base | ~F.coalesce(touches_base, F.lit(False)))
+        accepted.withColumn("stands", is_base | (F.col("end") > or_zero(base_reach)))
         .where("stands")
         .select("doc_id", name.alias("kind"), "start", "end", is_base.alias("is_base"), "probability")
     )
@@ -102,11 +100,18 @@ def candidate_spans(docs: DataFrame) -> DataFrame:
     )
 
 
-def fit_span_model(candidates: DataFrame) -> SpanModel:
-    """Fit labeler reliabilities and the span classifier to all candidates. Without any, the priors stand."""
+def fit_span_models(candidates: DataFrame) -> dict[str, SpanModel]:
+    """The model of each kind, fitted to all its candidates. Without any, the priors stand."""
     labelers, shapes = (candidates.schema[name].dataType.names for name in ("votes", "shape"))
-    # At most 3 ** labelers * 2 ** shapes rows.
-    combinations = sorted(candidates.groupBy("votes", "shape").count().collect())
+    # At most 3 ** labelers * 2 ** shapes rows for each kind.
+    combinations = sorted(candidates.groupBy("kind", "votes", "shape").count().collect())
+    return {
+        kind.name: _fit_span_model([row for row in combinations if row.kind == number], labelers, shapes)
+        for number, kind in enumerate(KINDS)
+    }
+
+
+def _fit_span_model(combinations: list[Row], labelers: list[str], shapes: list[str]) -> SpanModel:
     table = np.array([[*row.votes, *row.shape, row["count"]] for row in combinations], float)
     cast, shape, counts = np.split(
         table.reshape(-1, len(labelers) + len(shapes) + 1), [len(labelers), -1], axis=1

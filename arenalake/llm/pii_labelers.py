@@ -77,6 +77,8 @@ def _has_octets(value: Column) -> Column:
 
 
 _DIGIT = "[0-9]"
+# The one common form of key that may hold no digit.
+_ACCESS_KEY = r"AKIA[A-Z0-9]{16}(?![\w-])"
 _APART_BEFORE, _APART_AFTER = r"(?<![\w+-])", r"(?![\w-])"
 _MAIL_CUES = "e-?mail|mailto|contact|write to|reach|courriel|correo|kontakt"
 _PHONE_CUES = "phone|tel|tél|telefon|teléfono|téléphone|mobile|cell|fax|call"
@@ -144,12 +146,12 @@ KINDS = (
         cues=_HOST_CUES,
     ),
     Kind(
-        "short_card",
+        "other_card",
         needs=_DIGIT,
-        pattern=_APART_BEFORE + r"[0-9]{4}[ -]?[0-9]{6}[ -]?[0-9]{4,5}+" + _APART_AFTER,
+        pattern=_APART_BEFORE + r"(?:[0-9]{16}|[0-9]{4}[ -]?[0-9]{6}[ -]?[0-9]{4,5}+)" + _APART_AFTER,
         checksum=passes_luhn,
-        known="^3[04-8]",
-        foreign="^(?!3[04-8])",
+        known=f"^({CARD_ISSUERS})",
+        foreign=f"^(?!{CARD_ISSUERS})",
         cues=_CARD_CUES,
     ),
     Kind(
@@ -180,8 +182,9 @@ KINDS = (
     ),
     Kind(
         "secret",
-        needs=_DIGIT,
-        pattern=r"(?<![\w-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[\w-]{16,}+",
+        needs=f"{_DIGIT}|{_ACCESS_KEY}",
+        pattern=rf"(?<![\w-])(?:{_ACCESS_KEY}|(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[\w-]{{16,}}+)",
+        strict=f"^{_ACCESS_KEY}",
         known=f"^({KEY_PREFIXES})",
         foreign=r"^[a-z]+([_-][a-z]+){2}|^\p{XDigit}{8}-\p{XDigit}{4}-",
         cues="password|passwd|pwd|passwort|secret|token|key|apikey|bearer",
