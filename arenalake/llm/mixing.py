@@ -113,15 +113,15 @@ def mixed_documents(docs: DataFrame, pieces: DataFrame) -> DataFrame:
         .alias("stretches")
     )
     passes = taken.groupBy(*DOCUMENT).agg(F.collect_list(F.struct("stretches")).alias("passes"))
-    document = F.struct(
+    identity = F.struct(
         "doc_id", F.col("source").cast("string").alias("source"), F.xxhash64("text").alias("text_hash")
     )
-    # The window that drops repeated rows and the join share one shuffle of the texts.
+    # With one key that is never null, the window that drops repeated rows and the join share a shuffle.
     rows = (
-        docs.select(document.alias("document"), bundle(), "text")
+        docs.select(F.to_json(identity).alias("document"), bundle(), "text")
         .withColumn("copy", F.row_number().over(Window.partitionBy("document").orderBy(F.lit(0))))
         .where(F.col("copy") == 1)
-        .join(passes.select(F.struct(*DOCUMENT).alias("document"), "passes"), "document")
+        .join(passes.select(F.to_json(F.struct(*DOCUMENT)).alias("document"), "passes"), "document")
         .select("bundle", "text", F.inline("passes"))
     )
 

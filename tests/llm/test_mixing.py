@@ -112,6 +112,8 @@ def test_mixed_documents_hold_just_the_words_taken(spark, rows, mix):
     result = mixing.mixed_documents(docs, mix[1])
     found = [(row["doc_id"], row["text"]) for row in dicts(result)]
     assert result.dtypes == docs.dtypes
+    plan = mixing.mixed_documents(docs, mix[1])._jdf.queryExecution().executedPlan().toString()
+    assert "cast(document" not in plan
     assert_same_rows(
         [(doc_id, words_of(text)) for doc_id, text in found], [(key[0], some) for key, some in taken.items()]
     )
