@@ -10,11 +10,10 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from arenalake.llm.arrays import item_sums, owners, to_lists
+from arenalake.llm.arrays import item_sums, owners, sliced
 from arenalake.llm.learning import fit_logistic, labelled_sample, sigmoid
 from arenalake.llm.shipping import ship
 from arenalake.llm.text import Texts, map_texts, ngram_starts, window_hashes
@@ -62,23 +61,23 @@ class NgramModel:
 
 
 def fit_ngram_model(
-    docs: DataFrame, labels: DataFrame, max_rows: int = 4000, max_entries: int = 16_000_000
+    docs: DataFrame, labels: DataFrame, max_rows: int = 4000, max_bytes: int = 16_000_000
 ) -> NgramModel:
     """Learn from a sample of the labelled documents how likely a text is to have label 1.
 
-    The sample has at most `max_rows` whole texts with `max_entries` non-zero features in all. A quarter of
-    it is held back for calibration. Without examples of both labels the model has no opinion and gives
-    every text the probability 0.5. See `labelled_sample` for odd labels.
+    The sample has at most `max_rows` whole texts of `max_bytes` in all. A quarter of it is held back for
+    calibration. Without examples of both labels the model has no opinion and gives every text the
+    probability 0.5. See `labelled_sample` for odd labels.
     """
     sample = labelled_sample(docs, labels, max_rows).withColumn("order", F.xxhash64("text"))
-    vectors = map_texts(sample, _frequencies, "buckets array<int>, shares array<float>", ["order", "label"])
-    entries = F.sum(F.size("buckets")).over(Window.orderBy("order", "label"))
-    table = vectors.withColumn("entries", entries).where(F.col("entries") <= max_entries).toArrow()
+    running_bytes = F.sum(F.coalesce(F.octet_length("text"), F.lit(0))).over(Window.orderBy("order", "label"))
+    table = sample.withColumn("bytes", running_bytes).where(F.col("bytes") <= max_bytes).toArrow()
     training, held_back = [], []
-    for order, label, buckets, shares, _ in zip(*table.columns, strict=True):
-        example = _Example(buckets.values.to_numpy(), shares.values.to_numpy(), label.as_py())
-        # Equal texts fall on the same side.
-        (training if order.as_py() % 4 else held_back).append(example)
+    for batch in sliced(table.to_batches(), "text", 1 << 17):
+        orders, sample_labels = (batch[name].to_pylist() for name in ("order", "label"))
+        for order, *example in zip(orders, *_frequencies(Texts(batch["text"])), sample_labels, strict=True):
+            # Equal texts fall on the same side.
+            (training if order % 4 else held_back).append(_Example(*example))
     if len({example.label for example in training}) < 2:
         return NgramModel(np.zeros(FEATURE_COUNT), 0.0)
     return _calibrated(_fit_weights(training), held_back)
@@ -130,7 +129,7 @@ def _with_ditto_marks(texts: Texts) -> np.ndarray:
     return hashes
 
 
-def _frequencies(texts: Texts) -> dict[str, pa.Array]:
+def _frequencies(texts: Texts) -> tuple[list[np.ndarray], list[np.ndarray]]:
     """The buckets that each text fills, and the share of its n-grams of their kind in each."""
     cells, shares = [], []
     for buckets, bounds in _ngram_buckets(texts):
@@ -140,11 +139,9 @@ def _frequencies(texts: Texts) -> dict[str, pa.Array]:
         shares.append(counts / totals[filled // FEATURE_COUNT])
     order = np.argsort(np.concatenate(cells), kind="stable")
     text, bucket = np.divmod(np.concatenate(cells)[order], FEATURE_COUNT)
-    bounds = np.searchsorted(text, np.arange(len(texts) + 1))
-    return {
-        "buckets": to_lists(bucket.astype(np.int32), bounds),
-        "shares": to_lists(np.concatenate(shares, dtype=np.float32)[order], bounds),
-    }
+    cuts = np.searchsorted(text, np.arange(1, len(texts)))
+    compact_buckets = bucket.astype(np.min_scalar_type(FEATURE_COUNT - 1))
+    return np.split(compact_buckets, cuts), np.split(np.concatenate(shares, dtype=np.float32)[order], cuts)
 
 
 def _fit_weights(examples: list[_Example]) -> np.ndarray:
