@@ -64,7 +64,7 @@ def _whole_silver(spark: SparkSession, silver_dir: str) -> SilverTables:
     """Silver, unless Gold would mix tables from before and after an interrupted refresh or merge."""
     silver = SilverTables(spark, silver_dir)
     silver.history.required()
-    loads = {table.required().state().progress["load"] for table in silver.event_tables()}
+    loads = {frozenset(table.required().state().progress.items()) for table in silver.event_tables()}
     paired_up_to = silver.matches.required().state().progress["events"]
     if len(loads) > 1 or paired_up_to != silver.other_events.state().version:
         raise RuntimeError("the Silver tables reflect different events; finish the Silver job first")

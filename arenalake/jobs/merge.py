@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arenalake.jobs.derived import Matches, ProfileHistory
-from arenalake.jobs.silver import route_events
+from arenalake.jobs.silver import store_events
 from arenalake.layers import profiles, silver
 from arenalake.layers.envelopes import decode_records
 from arenalake.layers.tables import SilverTables
 from arenalake.operators.joins import having_keys, lookup
 from arenalake.schemas import KNOWN_TYPES
 from arenalake.sources.row_files import read_snapshots
-from arenalake.sources.table import Progress, Table
+from arenalake.sources.table import Progress
 from arenalake.sources.topic import Topic
 from arenalake.streaming.runner import StreamJob
 
@@ -59,7 +59,7 @@ def admit_events(tables: SilverTables, deliveries: DataFrame) -> None:
     # History is probed with the backlog's ids, so a small backlog spares it the shuffle.
     known_ids = having_keys(tables.events().select("event_id"), deliveries, ["event_id"])
     unseen = lookup(silver.deduplicate(deliveries), known_ids, ["event_id"], "left_anti")
-    admitted = route_events(tables, silver.with_payload_fields(unseen, KNOWN_TYPES), Table.append)
+    admitted = store_events(tables, silver.with_payload_fields(unseen, KNOWN_TYPES), replacing=False)
     log.info("admitted %d new events to Silver", admitted)
 
 

@@ -1,7 +1,8 @@
 """Rebuild Silver from all of Bronze and the profile snapshots."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -13,10 +14,11 @@ from arenalake.layers import profiles, quality, silver
 from arenalake.layers.repairs import with_cures
 from arenalake.layers.tables import SilverTables
 from arenalake.schemas import FACT_TABLES, LINEAGE_FIELDS
+from arenalake.scratch import materialize, release
 from arenalake.session import concurrently
 from arenalake.sources.bronze import read_bronze
 from arenalake.sources.row_files import read_snapshots
-from arenalake.sources.table import Progress, Table
+from arenalake.sources.table import Table
 
 log = logging.getLogger(__name__)
 
@@ -39,15 +41,20 @@ def refresh_silver(
     if quarantine_dir is not None:
         bronze = with_cures(bronze, RepairedRecords(spark, quarantine_dir).table.required().read())
 
-    def rebuild_from_bronze() -> None:
-        rebuild_events(tables, bronze)
-        Matches(tables).rebuild()
+    def rebuild_from_bronze() -> DataFrame:
+        with _cached(silver.typed_events(bronze)) as events:
+            # Measuring fills the cache for the writes, which then run side by side.
+            measured = materialize(quality.run_metrics(bronze, events))
+            _route(tables, events, replacing=True, after_lifecycle=Matches(tables).rebuild)
+        return measured
 
     steps = [rebuild_from_bronze]
     if snapshots_path is not None:
         steps.append(partial(rebuild_profiles, tables, read_snapshots(spark, snapshots_path)))
-    concurrently(spark, *steps)
-    metrics = record_run(tables.metrics, bronze, tables.events()).first()
+    measured = concurrently(spark, *steps)[0]
+    tables.metrics.append(measured)
+    metrics = measured.first()
+    release(measured)
     log.info(
         "Silver holds %d events (%d duplicates dropped) and %d matches (loss ratio %.4f)",
         metrics.total_events,
@@ -60,28 +67,45 @@ def refresh_silver(
 
 def rebuild_events(tables: SilverTables, bronze: DataFrame) -> None:
     """Replace the fact tables and the other events by those of Bronze."""
-    route_events(tables, silver.typed_events(bronze), Table.replace)
+    store_events(tables, silver.typed_events(bronze), replacing=True)
 
 
-def route_events(
-    tables: SilverTables, events: DataFrame, write: Callable[[Table, DataFrame, Progress], int]
-) -> int:
-    """Write each typed event once, to the table of its type, and return their number.
+def store_events(tables: SilverTables, typed_events: DataFrame, replacing: bool) -> int:
+    """Write each typed event once, to the table of its type, and return their number."""
+    with _cached(typed_events) as events:
+        count = events.count()
+        _route(tables, events, replacing)
+    return count
 
-    The events are deduplicated and parsed once for all four tables. These get the same `load` number, by
-    which a later job can tell that none of them was left behind.
-    """
-    load = {"load": 1 + max(table.state().progress.get("load", 0) for table in tables.event_tables())}
-    is_fact = F.coalesce(silver.is_type(*FACT_TABLES.values()), F.lit(False))
-    events = events.drop(*LINEAGE_FIELDS, "ingestion_date").persist()
+
+@contextmanager
+def _cached(typed_events: DataFrame) -> Iterator[DataFrame]:
+    """The events, deduplicated and parsed once for all that the block does with them."""
+    events = typed_events.drop(*LINEAGE_FIELDS, "ingestion_date").persist()
     try:
-        count = events.count()
-        routes = {tables.facts[name]: silver.facts(events, kind) for name, kind in FACT_TABLES.items()}
-        routes[tables.other_events] = events.where(~is_fact)
-        concurrently(tables.spark, *[partial(write, table, rows, load) for table, rows in routes.items()])
+        yield events
     finally:
         events.unpersist()
-    return count
+
+
+def _route(
+    tables: SilverTables, events: DataFrame, replacing: bool, after_lifecycle: Callable | None = None
+) -> None:
+    """Write the four event tables with the same progress, which shows that none was left behind."""
+    load = 1 + max(table.state().progress.get("load", 0) for table in tables.event_tables())
+    progress = {"load": load, "refresh": load} if replacing else {"load": load}
+    write = partial(Table.replace if replacing else Table.append, progress=progress)
+
+    def write_other_events() -> None:
+        is_fact = F.coalesce(silver.is_type(*FACT_TABLES.values()), F.lit(False))
+        write(tables.other_events, events.where(~is_fact))
+        if after_lifecycle:
+            after_lifecycle()
+
+    facts = [
+        partial(write, tables.facts[name], silver.facts(events, kind)) for name, kind in FACT_TABLES.items()
+    ]
+    concurrently(tables.spark, write_other_events, *facts)
 
 
 def rebuild_profiles(tables: SilverTables, snapshots: DataFrame) -> None:

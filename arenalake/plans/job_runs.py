@@ -44,9 +44,17 @@ def _new_lake(spark: SparkSession) -> LakeLayout:
 
 
 def _one_row_per_table(tables: Mapping[str, DataFrame], *figures: Column) -> DataFrame:
-    """Aggregates of each table, empty ones included, under its `table_name`."""
-    return union_all(
-        rows.agg(F.lit(name).alias("table_name"), *figures) for name, rows in tables.items()
+    """The `table_name`, `row_count` and further aggregates of each table, empty ones included."""
+    named = [
+        rows.withColumns({"table_name": F.lit(name), "is_row": F.lit(True)}) for name, rows in tables.items()
+    ]
+    names = (
+        named[0]
+        .sparkSession.range(1, numPartitions=1)
+        .select(F.explode(F.lit(list(tables))).alias("table_name"))
+    )
+    return (
+        union_all([*named, names]).groupBy("table_name").agg(F.count("is_row").alias("row_count"), *figures)
     )
 
 
@@ -158,7 +166,6 @@ def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
             name: table.read().select(entity, flag).toDF("entity", "is_flagged")
             for name, (table, entity, flag) in described.items()
         },
-        F.count("*").alias("row_count"),
         F.count_distinct("entity").alias("entity_count"),
         F.count_if("is_flagged").alias("flagged_count"),
     )
@@ -181,13 +188,12 @@ def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     return _one_row_per_table(
         {
-            name: table.read().select(events, attribute).toDF("events", "attribute")
+            name: table.read().select(events, F.isnull(attribute)).toDF("events", "is_unknown")
             for name, (table, events, attribute) in described.items()
         },
-        F.count("*").alias("row_count"),
         total("events").alias("event_total"),
         or_zero(F.max("events")).alias("event_max"),
-        F.count_if(F.isnull("attribute")).alias("unknown_count"),
+        F.count_if("is_unknown").alias("unknown_count"),
     )
 
 
