@@ -17,13 +17,13 @@ _MIN_AXES = 32
 
 def hadamard(columns: np.ndarray) -> np.ndarray:
     """The orthonormal Hadamard transform of each column, whose length is a power of two."""
-    size, count = columns.shape
-    half = 1
-    while half < size:
-        halves = columns.reshape(size // (2 * half), 2, half * count)
-        columns = np.stack([halves[:, 0] + halves[:, 1], halves[:, 0] - halves[:, 1]], axis=1)
-        half *= 2
-    return columns.reshape(size, count) / np.sqrt(size)
+    size = len(columns)
+    columns, spare = columns * size**-0.5, np.empty_like(columns)
+    for _ in range(size.bit_length() - 1):
+        np.add(columns[0::2], columns[1::2], out=spare[: size // 2])
+        np.subtract(columns[0::2], columns[1::2], out=spare[size // 2 :])
+        columns, spare = spare, columns
+    return columns
 
 
 @dataclass(frozen=True)
@@ -39,13 +39,13 @@ class HashFamily:
         """For each row the `count` buckets whose axes are nearest in sum, its own first."""
         buckets, scores = np.zeros((len(vectors), 1), np.int64), np.zeros((len(vectors), 1))
         for nearness in self._axis_nearness(vectors, table):
-            axes = np.argsort(-nearness, axis=1, kind="stable")
+            axes = _greatest(nearness, count)
             # The i-th best prefix with the j-th best axis is beaten by i * j - 1 other combinations.
             ranks = np.outer(np.arange(1, buckets.shape[1] + 1), np.arange(1, axes.shape[1] + 1))
             prefix, axis = np.nonzero(ranks <= count)
-            buckets = buckets[:, prefix] * axes.shape[1] + axes[:, axis]
+            buckets = buckets[:, prefix] * nearness.shape[1] + axes[:, axis]
             scores = scores[:, prefix] + np.take_along_axis(nearness, axes[:, axis], axis=1)
-            best = np.argsort(-scores, axis=1, kind="stable")[:, :count]
+            best = _greatest(scores, count)
             buckets, scores = (np.take_along_axis(values, best, axis=1) for values in (buckets, scores))
         return buckets
 
@@ -53,12 +53,19 @@ class HashFamily:
         """For each hash of a table, the cosine of every rotated row with each signed axis."""
         size = max(1 << (self.dimension - 1).bit_length(), _MIN_AXES)
         lengths = np.linalg.norm(vectors, axis=1)
-        units = np.zeros((size, len(vectors)))
+        units = np.zeros((size, len(vectors)), np.float32)
         units[: self.dimension] = vectors.T / np.where(lengths > 0, lengths, 1)
         random = np.random.default_rng([self.seed, table])
         for bits_left in range(self.bits, 0, -size.bit_length()):
             rotated = units
-            for signs in random.choice([-1.0, 1.0], (_ROTATION_STEPS, size, 1)):
+            for signs in random.choice(np.float32([-1, 1]), (_ROTATION_STEPS, size, 1)):
                 rotated = hadamard(rotated * signs)
             used = rotated[: 1 << (bits_left - 1)].T
             yield np.hstack([used, -used])
+
+
+def _greatest(values: np.ndarray, count: int) -> np.ndarray:
+    """The columns of the `count` greatest values of each row, in falling order and the earlier on a tie."""
+    if count == 1:
+        return values.argmax(axis=1, keepdims=True)
+    return np.argsort(-values, axis=1, kind="stable")[:, :count]

@@ -1,8 +1,11 @@
 """Nearest neighbours by inner product: cross-polytope tables collect candidates, exact scores rank them.
 
 The number of buckets grows with the corpus. How many of them a query probes is tuned on a sample of the
-queries, whose true neighbours one scan finds by brute force. Queries and vectors then meet by bucket.
-Copies of a vector are searched and stored only as often as can matter, and a bucket that is still
+queries, whose true neighbours one scan finds by brute force. Queries and vectors then meet by bucket, one
+table at a time, so the disks hold one shuffled copy of the vectors however many tables there are. A query
+takes the score that it has to beat from table to table, and only candidates that reach it are sent back.
+
+Copies of a vector are searched and shuffled only as often as can matter, and a bucket that is still
 crowded is cut into tiles, so no task holds more than a bounded number of vectors.
 """
 
@@ -13,25 +16,38 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arenalake.functions.numbers import divide_up
-from arenalake.llm.arrays import each_group, extended_schema, from_lists, owners, ranges, run_bounds, to_lists
+from arenalake.llm.arrays import (
+    each_group,
+    from_binary,
+    from_lists,
+    owners,
+    ranges,
+    run_bounds,
+    to_binary,
+    to_lists,
+)
 from arenalake.llm.cross_polytope import HashFamily
-from arenalake.operators.joins import lookup
-from arenalake.scratch import materialize, materialize_measuring
+from arenalake.operators.joins import MAX_BROADCAST_KEYS, lookup
+from arenalake.scratch import materialize, materialize_measuring, release
+from arenalake.session import fallback_settings
 
 log = logging.getLogger(__name__)
 
 _MIN_BITS = 6
 _CELLS_PER_STEP = 1 << 18
 _SCORED = "query_id long, vec_id long, score double"
+# Every step ends in a stored table, after which nothing needs its shuffle files.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
 class Index:
-    """Every usable `vec_id` and `embedding` with its `buckets`, one per table of the family."""
+    """Every usable `vec_id` with the bytes of its `vector` and its `buckets`, one per table of the family."""
 
     rows: DataFrame
     family: HashFamily
@@ -59,12 +75,17 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
 
 def build_index(vectors: DataFrame, tables: int = 8, bucket_rows: int = 256, seed: int = 0) -> Index:
     """Hash all `usable_vectors` into buckets of about `bucket_rows`. Short ones are padded with zeros."""
-    rows, seen = materialize_measuring(
-        usable_vectors(vectors), count=F.count("*"), dimension=F.max(F.size("embedding"))
-    )
+    if tables < 1 or bucket_rows < 1:
+        raise ValueError("tables and bucket_rows must be positive")
+    with fallback_settings(vectors.sparkSession, _FREE_SHUFFLES):
+        rows, seen = materialize_measuring(
+            usable_vectors(vectors), count=F.count("*"), dimension=F.max(F.size("embedding"))
+        )
     bits = max((seen["count"] // bucket_rows).bit_length() - 1, _MIN_BITS)
     family = HashFamily(seen["dimension"] or 1, bits, tables, seed)
-    return Index(materialize(_with_buckets(rows, family, probes=1)), family)
+    index = Index(materialize(_hashed(rows, family, probes=1)), family)
+    release(rows)
+    return index
 
 
 def tune_probes(
@@ -74,7 +95,7 @@ def tune_probes(
     distinct = usable_vectors(queries).groupBy("embedding").agg(F.min("vec_id").alias("vec_id"))
     sample = distinct.orderBy(F.xxhash64("vec_id")).limit(sample_queries).toArrow().sort_by("vec_id")
     family, ids = index.family, sample["vec_id"].to_numpy()
-    asking = _matrix(sample["embedding"].combine_chunks(), family.dimension)
+    asking = _padded(sample["embedding"].combine_chunks(), family.dimension)
     truth = _best(_scan(index, ids, asking, k + 1).where("query_id != vec_id"), k)
     # The truth has at most `sample_queries * k` rows.
     wanted = index.rows.join(F.broadcast(truth), "vec_id").select("query_id", "buckets").toArrow()
@@ -99,23 +120,23 @@ def search(index: Index, queries: DataFrame, k: int, probes: int, tile_rows: int
     with a query's own id is no candidate. A query that finds fewer than `k` rows probes more widely,
     until it has `k` or has seen them all. No usable query or vector gives no rows.
     """
+    if min(k, probes, tile_rows) < 1:
+        raise ValueError("k, probes and tile_rows must be positive")
     # Ties go to smaller ids, so later copies of a vector cannot be among anybody's first k + 1.
-    copy = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
-    stored = materialize(index.rows.withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy"))
+    offered = Index(_first_copies(index.rows, k + 1), index.family)
     askers = materialize(usable_vectors(queries))
     distinct = materialize(askers.groupBy("embedding").agg(F.min("vec_id").alias("vec_id")))
 
     def nearest(asking: DataFrame, probes: int) -> DataFrame:
-        probing = materialize(_with_buckets(asking, index.family, probes))
-        scored = _rerank(_tiles(stored, probing, tile_rows), index.family.dimension, k + 1)
-        found = materialize(_best(scored, k + 1))
+        found = _probe_tables(offered, asking, k + 1, probes, tile_rows)
         served = found.where(F.col("rank") == k + 1).select("query_id")
         short = materialize(asking.join(served.toDF("vec_id"), "vec_id", "left_anti"))
         if probes >= 1 << index.family.bits or short.isEmpty():
             return found
         return found.join(served, "query_id", "left_semi").unionByName(nearest(short, probes * 8))
 
-    answers = nearest(distinct, probes).select(F.col("query_id").alias("asked_as"), "vec_id", "score")
+    with fallback_settings(queries.sparkSession, _FREE_SHUFFLES):
+        answers = nearest(distinct, probes).select(F.col("query_id").alias("asked_as"), "vec_id", "score")
     asked = lookup(askers, distinct.withColumnRenamed("vec_id", "asked_as"), ["embedding"], "inner")
     answered = lookup(asked.selectExpr("vec_id AS query_id", "asked_as"), answers, ["asked_as"], "inner")
     return _best(answered.where("query_id != vec_id"), k)
@@ -134,9 +155,9 @@ def _probes_needed(
     return needed
 
 
-def _matrix(column: pa.Array, dimension: int) -> np.ndarray:
-    """Vectors as rows of doubles, padded with zeros. Components that no indexed vector has are left out."""
-    values, bounds = from_lists(column)
+def _padded(embeddings: pa.Array, dimension: int) -> np.ndarray:
+    """Lists as rows of doubles, padded with zeros. Components that no indexed vector has are left out."""
+    values, bounds = from_lists(embeddings)
     sizes = np.diff(bounds)
     if (sizes == dimension).all():
         return values.astype(float).reshape(-1, dimension)
@@ -145,91 +166,180 @@ def _matrix(column: pa.Array, dimension: int) -> np.ndarray:
     return matrix[:, :dimension]
 
 
-def _with_buckets(rows: DataFrame, family: HashFamily, probes: int) -> DataFrame:
-    """Add the best `probes` buckets of each table, numbered so that tables do not overlap."""
-    rows = rows.select("vec_id", "embedding")
+def _hashed(rows: DataFrame, family: HashFamily, probes: int) -> DataFrame:
+    """Each `vec_id` with its `vector` and the best `probes` buckets of each table, numbered apart.
+
+    A vector is the bytes of its components in their own precision, which Spark moves without looking at them.
+    """
     step = max(1, _CELLS_PER_STEP // max(4 * probes, family.dimension))
+    precision = "<f4" if dict(rows.dtypes)["embedding"] == "array<float>" else "<f8"
 
     def assign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch[start : start + step] for start in range(0, batch.num_rows, step)):
-                vectors = _matrix(part["embedding"], family.dimension)
+                vectors, bounds = _padded(part["embedding"], family.dimension), np.arange(len(part) + 1)
                 by_table = [family.probes(vectors, table, probes) for table in range(family.tables)]
                 buckets = np.hstack([own + (table << family.bits) for table, own in enumerate(by_table)])
-                bounds = np.arange(len(buckets) + 1) * buckets.shape[1]
-                yield part.append_column("buckets", to_lists(buckets.ravel(), bounds))
+                yield pa.record_batch(
+                    {
+                        "vec_id": part["vec_id"],
+                        "vector": to_binary(vectors.astype(precision).ravel(), bounds * family.dimension),
+                        "buckets": to_lists(buckets.ravel(), bounds * buckets.shape[1]),
+                    }
+                )
+
+    schema = "vec_id long, vector binary, buckets array<long>"
+    return rows.select("vec_id", "embedding").mapInArrow(assign, schema)
+
+
+def _ids_and_vectors(rows: pa.RecordBatch, dimension: int) -> tuple[np.ndarray, np.ndarray]:
+    """One or more rows of `_hashed`, with their vectors as doubles."""
+    data, bounds = from_binary(rows["vector"])
+    components = data.view(f"<f{bounds[1] // dimension}")
+    return rows["vec_id"].to_numpy(), components.astype(float).reshape(-1, dimension)
+
+
+def _first_copies(rows: DataFrame, copies: int) -> DataFrame:
+    """Of each vector, the `copies` rows of least id. Only digests are shuffled to find the others."""
+    digested = rows.withColumn("digest", F.md5("vector"))
+    copy = F.row_number().over(Window.partitionBy("digest").orderBy("vec_id"))
+    numbered = digested.select("digest", F.col("vec_id").alias("first_surplus"), copy.alias("copy"))
+    surplus = materialize(numbered.where(F.col("copy") == copies + 1))
+    is_surplus = F.col("vec_id") >= F.col("first_surplus")
+    return lookup(digested, surplus, ["digest"], "left_anti", is_surplus).drop("digest")
+
+
+def _probe_tables(index: Index, asking: DataFrame, k: int, probes: int, tile_rows: int) -> DataFrame:
+    """The `k` best vectors in the buckets that each query probes, gathered table by table."""
+    family = index.family
+    probing = materialize(_hashed(asking, family, probes))
+    plan = _plan_tiles(_entries(index.rows, probing), tile_rows)
+    found = None
+    # A table that is probed in full shows every vector.
+    for table in range(family.tables if probes < 1 << family.bits else 1):
+        entries = _entries(index.rows, _with_floors(probing, found, k))
+        in_table = entries.where(F.shiftright("bucket", family.bits) == table)
+        scored = _rerank(_tiles(in_table, plan), family.dimension, k)
+        if found is not None:
+            scored = scored.unionByName(found.drop("rank"))
+        earlier, found = found, materialize(_best(scored, k))
+        if earlier is not None:
+            release(earlier)
+    release(probing, plan.parts)
+    return found
+
+
+def _with_floors(probing: DataFrame, found: DataFrame | None, k: int) -> DataFrame:
+    """Add each query's `floor`, the `k`-th best score so far, which is null until it has that many."""
+    if found is None:
+        return probing.withColumn("floor", F.lit(None).cast("double"))
+    floors = found.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS floor")
+    return probing.join(floors, "vec_id", "left")
+
+
+def _entries(offered: DataFrame, probing: DataFrame) -> DataFrame:
+    """One row for each `bucket` of every vector and every query."""
+    sides = offered.withColumn("is_query", F.lit(False)).unionByName(
+        probing.withColumn("is_query", F.lit(True)), allowMissingColumns=True
+    )
+    return sides.withColumn("bucket", F.explode("buckets")).drop("buckets")
 
-    return rows.mapInArrow(assign, extended_schema(rows, "buckets array<long>"))
 
+@dataclass(frozen=True)
+class _TilePlan:
+    """Into how many `parts` each side of a bucket is cut, for all that matter or only the crowded ones."""
 
-def _tiles(stored: DataFrame, probing: DataFrame, tile_rows: int) -> DataFrame:
-    """Vectors and queries by `tile`. In a crowded bucket, each part of one side meets each of the other."""
-    sides = stored.withColumn("is_query", F.lit(False)).unionByName(
-        probing.withColumn("is_query", F.lit(True))
-    )
-    entries = sides.select("vec_id", "embedding", "is_query", F.explode("buckets").alias("bucket"))
-    probed = materialize(
+    parts: DataFrame
+    lists_all: bool
+
+
+def _plan_tiles(entries: DataFrame, tile_rows: int) -> _TilePlan:
+    """List all buckets in which both sides meet if they are few, so that no other vector is shuffled.
+
+    Of many buckets only the crowded ones are listed, since joining to all would cost a shuffle of its own.
+    """
+    parts, counted = materialize_measuring(
         entries.groupBy("bucket")
         .agg(
             divide_up(F.count_if("is_query"), tile_rows).alias("query_parts"),
             divide_up(F.count_if(~F.col("is_query")), tile_rows).alias("vector_parts"),
         )
-        .where(F.least("query_parts", "vector_parts") > 0)
+        .where(F.least("query_parts", "vector_parts") > 0),
+        buckets=F.count("*"),
     )
+    if counted["buckets"] <= MAX_BROADCAST_KEYS:
+        return _TilePlan(parts, lists_all=True)
+    crowded = materialize(parts.where(F.greatest("query_parts", "vector_parts") > 1))
+    release(parts)
+    return _TilePlan(crowded, lists_all=False)
+
+
+def _tiles(entries: DataFrame, plan: _TilePlan) -> DataFrame:
+    """Vectors and queries by `tile`. In a crowded bucket, each part of one side meets each of the other."""
 
     def by_side(for_query: str, for_vector: str) -> Column:
         return F.when(F.col("is_query"), F.col(for_query)).otherwise(F.col(for_vector))
 
-    meetings = lookup(entries, probed, ["bucket"], "inner").withColumns(
+    if plan.lists_all:
+        planned = entries.join(F.broadcast(plan.parts), "bucket")
+    else:
+        planned = lookup(entries, plan.parts, ["bucket"]).fillna(1, ["query_parts", "vector_parts"])
+    meetings = planned.withColumns(
         {
             "own": F.pmod(F.xxhash64("vec_id"), by_side("query_parts", "vector_parts")),
             "opposite": F.explode(F.sequence(F.lit(0), by_side("vector_parts", "query_parts") - 1)),
         }
     )
     tile = F.xxhash64("bucket", by_side("own", "opposite"), by_side("opposite", "own"))
-    return meetings.select(tile.alias("tile"), "is_query", "vec_id", "embedding")
+    return meetings.select(tile.alias("tile"), "is_query", "vec_id", "vector", "floor")
 
 
 def _rerank(tiles: DataFrame, dimension: int, k: int) -> DataFrame:
-    """The `k` best vectors of each tile for each of its queries."""
+    """For each query of a tile, those of the tile's `k` best vectors that reach its floor."""
 
     def rerank(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tile in each_group(batches, "tile"):
-            ids, vectors = tile["vec_id"].to_numpy(), _matrix(tile["embedding"], dimension)
-            asks = tile["is_query"].to_numpy(zero_copy_only=False)
-            yield from _top_scores(ids[asks], vectors[asks], ids[~asks], vectors[~asks], k)
+            asking, offered = tile.filter(tile["is_query"]), tile.filter(pc.invert(tile["is_query"]))
+            if asking.num_rows and offered.num_rows:
+                floors = asking["floor"].fill_null(-np.inf).to_numpy()
+                yield from _top_scores(
+                    *_ids_and_vectors(asking, dimension), floors, *_ids_and_vectors(offered, dimension), k
+                )
 
     return tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(rerank, _SCORED)
 
 
 def _scan(index: Index, query_ids: np.ndarray, queries: np.ndarray, k: int) -> DataFrame:
     """The `k` best vectors of every batch of the index for each of a few queries."""
-    dimension = index.family.dimension
+    dimension, floors = index.family.dimension, np.full(len(queries), -np.inf)
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            vectors = _matrix(batch["embedding"], dimension)
-            yield from _top_scores(query_ids, queries, batch["vec_id"].to_numpy(), vectors, k)
+        for batch in filter(len, batches):
+            yield from _top_scores(query_ids, queries, floors, *_ids_and_vectors(batch, dimension), k)
 
-    return index.rows.select("vec_id", "embedding").mapInArrow(scan, _SCORED)
+    return index.rows.select("vec_id", "vector").mapInArrow(scan, _SCORED)
 
 
 def _top_scores(
-    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
+    query_ids: np.ndarray,
+    queries: np.ndarray,
+    floors: np.ndarray,
+    ids: np.ndarray,
+    vectors: np.ndarray,
+    k: int,
 ) -> Iterator[pa.RecordBatch]:
-    """Each query's `k` best vectors.
+    """Each query's `k` best vectors, without those that fall clearly short of its floor.
 
     A matrix product only picks the finalists, because its rounding depends on a row's position. They are
     scored again term by term, so that a pair has the very same score in every tile.
     """
-    if not len(ids):
-        return
     step, last = max(1, _CELLS_PER_STEP // len(ids)), min(k, len(ids))
     for start in range(0, len(queries), step):
         asking = queries[start : start + step]
         rough = asking @ vectors.T
         rounding = 1e-12 * np.abs(asking).sum(axis=1) * np.abs(vectors).max()
-        query, row = np.nonzero(rough >= (np.partition(rough, -last, axis=1)[:, -last] - rounding)[:, None])
+        bar = np.maximum(np.partition(rough, -last, axis=1)[:, -last], floors[start : start + step])
+        query, row = np.nonzero(rough >= (bar - rounding)[:, None])
         scores = np.zeros(len(query))
         for asked, offered in zip(asking.T, vectors.T, strict=True):
             scores += asked[query] * offered[row]

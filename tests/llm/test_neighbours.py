@@ -70,6 +70,24 @@ def test_uneven_lengths_a_hot_vector_and_crowded_buckets(spark):
     assert recall(found, vectors, 10) >= 0.9
 
 
+@pytest.mark.parametrize("listed_buckets", [0, 10_000])
+def test_a_search_gives_exactly_the_best_of_the_probed_buckets(spark, monkeypatch, listed_buckets):
+    monkeypatch.setattr(neighbours, "MAX_BROADCAST_KEYS", listed_buckets)
+    # Few different components make many scores tie with a query's floor. Thirds need double precision.
+    vectors = np.random.default_rng(4).choice([-2, -1, 1, 2], (1200, 6)) / 3
+    rows = frame(spark, enumerate(vectors.tolist()), "vec_id long, embedding array<double>")
+    index = neighbours.build_index(rows, tables=3)
+    probed = [index.family.probes(vectors, table, 2) for table in range(3)]
+    expected = []
+    for query in range(0, len(vectors), 20):
+        is_met = np.any([np.isin(buckets[:, 0], buckets[query]) for buckets in probed], axis=0)
+        scores = (vectors * vectors[query]).cumsum(axis=1)[:, -1]
+        met = [int(other) for other in np.argsort(-scores, kind="stable") if is_met[other] and other != query]
+        expected += [(query, rank, other, float(scores[other])) for rank, other in enumerate(met[:5], 1)]
+    found = neighbours.search(index, rows.where("vec_id % 20 = 0"), k=5, probes=2, tile_rows=20)
+    assert_same_rows(found, expected)
+
+
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0]]
     rows = [
