@@ -19,11 +19,16 @@ from arenalake.functions.numbers import divide_down
 from arenalake.llm.arrays import bounds_of, extended_schema, from_lists, portions, ranges, to_lists
 from arenalake.llm.shipping import ship
 from arenalake.llm.tokenizer import ByteTokenizer
+from arenalake.operators.joins import lookup
+from arenalake.operators.running import BlockedOrder, stored_in_blocks, with_preceding_sum
+from arenalake.scratch import materialize_measuring
 
 # The markers in the order of their reserved ids, which begin at the size of the vocabulary.
 MARKERS = ("<turn>", "<text>", "</turn>")
 
 _SIZE_PER_STEP = 1 << 20
+_SPAN = ["conv_id", "span"]
+_TURN = ["turn", "role", "text"]
 
 
 def format_conversations(
@@ -32,18 +37,22 @@ def format_conversations(
     learned_roles: Sequence[str] = ("assistant",),
     learn_closing_marker: bool = False,
     part_turns: int = 256,
+    crowd_rows: int = 10_000,
 ) -> DataFrame:
     """Rows of `conv_id`, `turn`, `role` and `text` as `conv_id`, `part`, `input_ids` and `loss_mask`.
 
     The mask covers the content of the learned roles, and their closing marker if asked. A conversation
     is one row unless its turn numbers or rows exceed `part_turns`. Then it is several, which sort by
-    `part` and are formatted by different tasks; nothing is cut off.
+    `part` and are formatted by different tasks; nothing is cut off. Where more than `crowd_rows` rows share
+    a few turn numbers, their sorting is spread over all tasks too, with the same result.
 
     A null role or text is empty. Turns without a number come last, ties are ordered by role and text,
     and repeated rows are repeated turns. Rows without `conv_id` form one conversation.
     """
+    if part_turns < 1:
+        raise ValueError("part_turns must be positive")
     tokenizer = ship(turns.sparkSession, ByteTokenizer(tokenizer_path))
-    parts = _parts(turns, part_turns)
+    parts = _parts(turns, part_turns, crowd_rows)
 
     def assemble(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -95,8 +104,12 @@ def unescape(text: str) -> str:
     return re.sub(r"\\(.)", r"\1", text, flags=re.DOTALL)
 
 
-def _parts(turns: DataFrame, part_turns: int) -> DataFrame:
-    """At most `part_turns` ordered `turns` per row, and their `size` in bytes. This is the only shuffle."""
+def _parts(turns: DataFrame, part_turns: int, crowd_rows: int) -> DataFrame:
+    """At most `part_turns` ordered `turns` per row, and their `size` in bytes.
+
+    A span is `part_turns` turn numbers of a conversation. Only null or repeated numbers can crowd one, and
+    the texts of all other spans are shuffled just once.
+    """
     number = F.col("turn").cast("long")
     span = F.coalesce(divide_down(number, part_turns), F.lit(np.iinfo(np.int64).max))
     rows = turns.select(
@@ -105,10 +118,42 @@ def _parts(turns: DataFrame, part_turns: int) -> DataFrame:
         number.alias("turn"),
         *(F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")),
     )
-    position = F.row_number().over(Window.partitionBy("conv_id", "span").orderBy("turn", "role", "text")) - 1
+    crowded, counted = materialize_measuring(
+        rows.groupBy(*_SPAN).count().where(F.col("count") > crowd_rows), spans=F.count("*")
+    )
+    if not counted["spans"]:
+        return _gathered(_numbered(rows, part_turns))
+    usual, crowds = (lookup(rows, crowded, _SPAN, how) for how in ("left_anti", "left_semi"))
+    return _gathered(_numbered(usual, part_turns)).union(_gathered(_numbered_in_blocks(crowds, part_turns)))
+
+
+def _numbered(rows: DataFrame, part_turns: int) -> DataFrame:
+    """Add each row's `position` in its span, and as `overflow` the number of full parts before it."""
+    position = F.row_number().over(Window.partitionBy(*_SPAN).orderBy(*_TURN)) - 1
+    return rows.withColumn("position", position).withColumn(
+        "overflow", divide_down(F.col("position"), part_turns)
+    )
+
+
+def _numbered_in_blocks(rows: DataFrame, part_turns: int) -> DataFrame:
+    """The same for spans too large for one task. Equal rows are counted, and repeated again part by part."""
+    counted = rows.groupBy(F.struct(*_SPAN, *_TURN).alias("row")).agg(F.count("*").alias("copies"))
+    blocks = stored_in_blocks(counted, "row").select("row.*", "copies", "block")
+    placed = with_preceding_sum(blocks, "first", F.col("copies"), BlockedOrder(_SPAN, F.col("block"), _TURN))
+    first, last = F.col("first"), F.col("first") + F.col("copies") - 1
+    overflows = F.sequence(divide_down(first, part_turns), divide_down(last, part_turns))
+    part_start = F.col("overflow") * part_turns
+    positions = F.sequence(F.greatest(first, part_start), F.least(last, part_start + part_turns - 1))
+    return (
+        placed.withColumn("overflow", F.explode(overflows))
+        .repartition(*_SPAN, "overflow")
+        .withColumn("position", F.explode(positions))
+    )
+
+
+def _gathered(numbered: DataFrame) -> DataFrame:
     return (
-        rows.withColumn("position", position)
-        .groupBy("conv_id", "span", divide_down(F.col("position"), part_turns).alias("overflow"))
+        numbered.groupBy(*_SPAN, "overflow")
         .agg(
             F.sort_array(F.collect_list(F.struct("position", "role", "text"))).alias("turns"),
             F.sum(F.octet_length("text")).alias("size"),

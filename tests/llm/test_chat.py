@@ -6,10 +6,11 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from arenalake.llm.chat import MARKERS, escape, format_conversations, read_back, unescape
 from tests.building import frame
-from tests.comparing import dicts
+from tests.comparing import assert_same_rows, dicts
 from tests.llm.corpus import ODD_TEXTS, with_clashing_columns
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -72,5 +73,18 @@ def test_odd_rows_and_a_huge_conversation_come_back_in_order_from_bounded_parts(
         assert learned[conversation] == "".join(text for role, text in said if role == "assistant")
 
 
+@pytest.mark.parametrize("conv_id, turn", [(None, None), (5, 3)])
+def test_rows_crowded_under_one_turn_number_are_spread_over_tasks(spark, tokenizer_path, conv_id, turn):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = [(conv_id, turn, "user", f"text {number % 700}") for number in range(900)]
+    rows += [(conv_id, turn, "assistant", None)] * 333 + [(conv_id, 90, "user", "a"), (6, 0, "user", "b")]
+    spread, whole = (
+        formatted(session, rows, tokenizer_path, part_turns=20, crowd_rows=limit) for limit in (100, 10_000)
+    )
+    assert_same_rows(spread, whole)
+    assert spread.where("part.overflow > 0").select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_no_turns_give_no_rows(spark, tokenizer_path):
     assert read_back(formatted(spark, [], tokenizer_path), tokenizer_path).count() == 0
