@@ -6,7 +6,7 @@ them lie in one folder that this application creates for itself and removes when
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -63,7 +63,17 @@ def materialize(
 ) -> DataFrame:
     """Compute the rows once into a scratch table, and read it back in `reader` if one is given."""
     spark = reader or rows.sparkSession
+    return _stored(spark, rows, scratch_path(spark, "rows"), partition_by)
+
+
+def materialize_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the rows of a step, and remove all other scratch tables that it made on the way."""
     path = scratch_path(spark, "rows")
+    with short_lived_scratch(spark):
+        return _stored(spark, step(), path)
+
+
+def _stored(spark: SparkSession, rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     rows.write.options(**NO_SUCCESS_MARKER).parquet(path, partitionBy=partition_by)
     table = spark.read.schema(rows.schema).parquet(path)
     _paths[table] = path
