@@ -4,6 +4,8 @@ Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of input
 that the stage before it kept. All but the last return the columns of `docs`.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from arenalake.llm import line_dedup, mixing, near_dedup, packing, quality_rules
 from arenalake.llm.bundles import bundle, unbundled
 from arenalake.llm.text import WORD
 from arenalake.llm.tokenizer import tokenizer_file
-from arenalake.scratch import materialize
+from arenalake.scratch import materialize_step, release
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,10 +72,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`, writing each result to the shared scratch folder as Parquet."""
+    """Apply the stages to `documents`, writing each result to the shared scratch folder as Parquet.
+
+    Once a result is written, the stage's working tables and the result before it are freed, so scratch
+    space never holds more than one stage's input, work and output.
+    """
     docs = queries.read_documents(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        consumed, docs = docs, materialize_step(spark, partial(stage, spark, docs, sf_dir))
+        release(consumed)
     return docs
 
 
