@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from arenalake import scratch
 from arenalake.scratch import materialize
 from arenalake.sources.inputs import input_path
 from tests.building import arrow_table, frame
@@ -87,5 +88,16 @@ def test_each_stage_takes_odd_rows(spark, tmp_path, name, surviving):
     assert_same_rows(result.select("doc_id"), [(doc_id,) for doc_id in surviving])
 
 
+def test_a_run_keeps_its_input_and_leaves_only_its_result_in_scratch_space(spark, tmp_path, monkeypatch):
+    rng, session, shared = random.Random(3), spark.newSession(), scratch.shared_folder
+    watched = tmp_path / "scratch"
+    monkeypatch.setattr(scratch, "shared_folder", lambda one: str(watched) if one is session else shared(one))
+    folder = data_folder(tmp_path, [document(number, prose(rng, 40)) for number in range(9)], [])
+    pieces = corpus_pipeline.run(session, folder)
+    assert {piece["doc_id"] for piece in dicts(pieces)} == set(range(9))
+    assert len(list(watched.glob("*/*"))) == 1
+    assert pq.read_table(input_path(folder, "documents")).num_rows == 9
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(tmp_path, [], [])).count() == 0
