@@ -5,8 +5,8 @@
 3. Each representative is compared with the leader that it shares most buckets with, and with some of
    that leader's other followers. This joins even a huge group of near copies in linear work.
 4. Buckets that still hold several groups are compared in full, except within their largest group, so
-   no link that a bucket proposes is lost. A crowded one first sheds the documents that provably have
-   too much text of their own to be linked, such as those that only share a passage.
+   no link that a bucket proposes is lost. In a crowded one, documents that provably have too much text
+   of their own to be linked with each other, such as those that only share a passage, do not meet.
 
 All comparing is done in tiles of bounded size. A tile first weighs its pairs by their sketches, then
 fetches the texts of the documents in plausible pairs, and returns no more links than it has documents.
@@ -167,22 +167,22 @@ def _leader_tiles(candidates: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _open_buckets(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The buckets of several components, with the `main` one and the blocks that it and the others fill."""
+    """The buckets of several parties, with the `main` one and the blocks that it and the others fill."""
     main_documents, main_shingles = F.col("main.documents"), F.col("main.shingles")
     other_documents, other_shingles = F.col("documents") - main_documents, F.col("shingles") - main_shingles
     return (
-        members.groupBy("bucket", "component_id")
+        members.groupBy("bucket", "party")
         .agg(F.count("*").alias("documents"), F.sum("n_shingles").alias("shingles"))
         .groupBy("bucket")
         .agg(
-            F.max(F.struct("documents", "shingles", "component_id")).alias("main"),
+            F.max(F.struct("documents", "shingles", "party")).alias("main"),
             F.sum("documents").alias("documents"),
             F.sum("shingles").alias("shingles"),
         )
         .where(other_documents > 0)
         .select(
             "bucket",
-            F.col("main.component_id").alias("main"),
+            F.col("main.party").alias("main"),
             _block_count(main_documents, main_shingles, similarity).alias("main_blocks"),
             _block_count(other_documents, other_shingles, similarity).alias("other_blocks"),
         )
@@ -194,6 +194,9 @@ def _linkable(members: DataFrame, candidates: DataFrame, similarity: Similarity)
 
     A shingle that no other component has is private. An intersection holds none of a document's private
     shingles, and the union holds all of the document and all private shingles of its partner.
+
+    Of two linked documents, the one with fewer private shingles would also pass that bound with a partner
+    like itself. Those that would not cannot be linked with each other, and form the null `party`.
     """
 
     def shingle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,14 +216,22 @@ def _linkable(members: DataFrame, candidates: DataFrame, similarity: Similarity)
     common = uses.groupBy("shingle").agg(is_common.alias("is_common")).where("is_common")
     counts = lookup(uses, common, ["shingle"], "left_semi").groupBy("doc_id").count().toDF("doc_id", "common")
     rated = materialize(members.join(counts, "doc_id"))
-    fewest = rated.groupBy("bucket").agg(F.min(F.col("n_shingles") - F.col("common")).alias("fewest_private"))
-    least_union = F.col("n_shingles") + F.col("fewest_private")
-    may_link = 100 * F.col("common") >= similarity.min_percent * least_union
-    return lookup(rated, fewest, ["bucket"], "inner", may_link).select(members.columns)
+    private = F.col("n_shingles") - F.col("common")
+    fewest = rated.groupBy("bucket").agg(F.min(private).alias("fewest_private"))
+
+    def may_link(partner_private: Column) -> Column:
+        return 100 * F.col("common") >= similarity.min_percent * (F.col("n_shingles") + partner_private)
+
+    linkable = lookup(rated, fewest, ["bucket"], "inner", may_link(F.col("fewest_private")))
+    return linkable.withColumn("party", F.when(may_link(private), F.col("party"))).select(members.columns)
 
 
 def _bucket_tiles(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """Tiles that hold every pair of a bucket which could still join two components."""
+    """Tiles that hold every pair of a bucket which could still join two components.
+
+    A `party` is a set of documents that need not meet each other, at first a component.
+    """
+    members = members.withColumn("party", F.col("component_id"))
     is_crowded = F.col("other_blocks") > 1
     plans, buckets = materialize_measuring(_open_buckets(members, similarity), crowded=F.count_if(is_crowded))
     if not buckets["crowded"]:
@@ -233,8 +244,8 @@ def _bucket_tiles(members: DataFrame, candidates: DataFrame, similarity: Similar
 
 
 def _tiled(members: DataFrame, plans: DataFrame) -> DataFrame:
-    """Tiles in which each document outside its bucket's main component meets all others of the bucket."""
-    in_main, ticket = F.col("component_id") == F.col("main"), F.xxhash64("doc_id")
+    """Tiles in which each document outside its bucket's main party meets all others of the bucket."""
+    in_main, ticket = F.col("party").eqNullSafe(F.col("main")), F.xxhash64("doc_id")
     main_block = F.col("other_blocks") + F.pmod(ticket, "main_blocks")
     block = F.when(in_main, main_block).otherwise(F.pmod(ticket, "other_blocks"))
     met = F.col("other_blocks") + F.when(in_main, 0).otherwise(F.col("main_blocks"))

@@ -120,6 +120,17 @@ def test_documents_that_only_share_a_passage_are_not_paired_up(spark, seats):
     assert sum(seats) < 10 * 2000
 
 
+def test_fragments_of_a_shared_passage_do_not_pair_up_the_documents_that_quote_it(spark, seats):
+    rng = random.Random(4)
+    passage = prose(rng, 124).split()
+    texts = [" ".join([*passage, prose(rng, 30)]) for _ in range(2000)]
+    texts += [" ".join(passage[:100]), " ".join(passage[-100:])]
+    groups = near_duplicate_groups(numbered(spark, texts), Similarity(block_documents=32))
+    assert groups.where("kept").count() == len(texts)
+    # A document meets the fragments at most once in each band.
+    assert sum(seats) < 20 * len(texts)
+
+
 def test_repeated_rows_null_ids_and_no_rows(spark):
     rows = [(7, "a b", None), (7, "a b", None), (-3, "A b", "s"), (None, "a b", None), (9, None, None)]
     expected = [(7, 1, -3, False), (-3, 1, -3, True), (9, 0, 9, True)]
