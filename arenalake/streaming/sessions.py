@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arenalake.functions.times import DAY, MINUTE, parse_micros, slots_between, utc_date, wall_clock
+from arenalake.functions.numbers import total
+from arenalake.functions.times import DAY, MINUTE, floor_to, parse_micros, slots_between, utc_date, wall_clock
 from arenalake.layers import silver
 from arenalake.layers.envelopes import decode_records
 from arenalake.operators import sessions
+from arenalake.operators.unions import union_all
 from arenalake.schemas import GAMEPLAY_TYPES
 from arenalake.scratch import materialize
 from arenalake.sources.table import KeyedTable, Progress
@@ -21,13 +23,18 @@ SESSION = (
 )
 BOUNDS = ("account_id", "session_start", "session_end")
 LONG = "long"
+# Each count of a session, and the column whose distinct values it counts.
+COUNTS = {"event_count": "event_id", "match_count": "match_id"}
+COUNTED_ID = ("account_id", "counter", "id")
 
 
 class LivePlayerSessions(StreamJob):
     """Each account's activity cut into sessions at every pause of more than 30 minutes.
 
-    A late event can lengthen a session or join two. Distinct counts cannot be added up, so the
-    sessions that a batch changes are counted again from the archived activity of their hours.
+    A session that grows adds the ids that it has not held yet. The stream's state tells in which half
+    hours, or cells, an id has occurred, and the archive what the batch's own cells held before. So even a
+    session that never ends is not read again. Only when a late event joins two sessions, whose ids may
+    overlap, are they counted anew from the archive.
 
     A session lies in the partition, or `shelf`, of the date when it ends, or on a common one if it lasts
     over a day. So a batch knows the few shelves on which it can touch any.
@@ -41,25 +48,37 @@ class LivePlayerSessions(StreamJob):
     def changes(self, records: DataFrame) -> DataFrame:
         events = silver.with_payload_fields(decode_records(records), GAMEPLAY_TYPES)
         timed = events.withColumn("micros", parse_micros("event_time"))
-        activity = silver.participants(timed, "event_id", "match_id", "micros")
-        return activity.where(F.col("micros").isNotNull())
+        activity = silver.participants(timed, "event_id", "match_id", "micros").where("micros IS NOT NULL")
+        seen = _sightings(activity).groupBy(*COUNTED_ID).agg(F.collect_set("cell").alias("cells"))
+        return union_all([activity, seen.where(F.size("cells") > 1)])
 
-    def apply(self, activity: DataFrame, progress: Progress) -> None:
-        self.activity.add(activity, progress)
+    def apply(self, batch: DataFrame, progress: Progress) -> None:
+        """Write the sessions first: a redone batch then still finds the archive as it was before."""
+        activity = batch.where(F.col("cells").isNull())
+        seen = batch.select(*COUNTED_ID, F.explode("cells").alias("cell"))
         spans = materialize(self._joined_spans(activity))
-        changed = spans.where(~F.col("is_stored")).select(*BOUNDS).distinct()
+        counted = self._counted(spans, materialize(_sightings(activity).distinct()), seen)
         outgrown = spans.where("is_stored AND (span_start != session_start OR span_end != session_end)")
-        past = self.activity.during(changed, F.col("session_start"), F.col("session_end"))
-        counted = (
-            sessions.within_sessions(past, changed, "account_id", "micros", GAP)
-            .groupBy(*BOUNDS)
-            .agg(
-                F.count_distinct("event_id").alias("event_count"),
-                F.count_distinct("match_id").alias("match_count"),
-            )
-        )
         gone = outgrown.select("account_id", "span_start", "span_end").toDF(*BOUNDS)
         self.sessions.upsert(_with_shelf(counted), progress, deleted=_with_shelf(gone))
+        self.activity.add(activity, progress)
+
+    def _counted(self, spans: DataFrame, sighted: DataFrame, seen: DataFrame) -> DataFrame:
+        """The changed sessions with their counts. `seen` has all cells of ids that occur in several."""
+        is_joined = F.count_if("is_stored") > 1
+        carried = [F.when(~is_joined, F.max(name)).alias(name) for name in COUNTS]
+        changed = materialize(
+            spans.groupBy(*BOUNDS)
+            .agg(is_joined.alias("is_joined"), F.bool_and("is_stored").alias("is_untouched"), *carried)
+            .where("NOT is_untouched")
+        )
+        joined, grown = changed.where("is_joined"), changed.where("NOT is_joined")
+        recounted = _sightings(self.activity.during(joined, F.col("session_start"), F.col("session_end")))
+        in_same_cells = _sightings(self.activity.during(sighted, F.col("cell"), F.col("cell") + GAP - 1))
+        held = _ids_of(grown, seen.subtract(sighted).union(in_same_cells))
+        added = _ids_of(changed, sighted).union(_ids_of(joined, recounted)).subtract(held)
+        ones = added.withColumns({name: (F.col("counter") == name).cast("long") for name in COUNTS})
+        return union_all([changed, ones]).groupBy(*BOUNDS).agg(*(total(name).alias(name) for name in COUNTS))
 
     def _joined_spans(self, activity: DataFrame) -> DataFrame:
         """The batch's spans and the stored sessions near them, each with the session it now is in."""
@@ -71,8 +90,8 @@ class LivePlayerSessions(StreamJob):
         stored = self.sessions.read_partitions_of(shelves).join(
             new.select("account_id"), "account_id", "left_semi"
         )
-        stored = stored.select(*BOUNDS).toDF(*new.columns).withColumn("is_stored", F.lit(True))
-        spans = new.withColumn("is_stored", F.lit(False)).unionByName(stored)
+        stored = stored.select(*BOUNDS, *COUNTS, F.lit(True)).toDF(*new.columns, *COUNTS, "is_stored")
+        spans = union_all([new.withColumn("is_stored", F.lit(False)), stored])
         return sessions.with_session_bounds(spans, "account_id", GAP)
 
     def read(self) -> DataFrame:
@@ -80,6 +99,19 @@ class LivePlayerSessions(StreamJob):
         return self.sessions.read().drop("shelf").withColumns({name: wall_clock(name) for name in BOUNDS[1:]})
 
 
+def _sightings(activity: DataFrame) -> DataFrame:
+    """A row for each non-null `id` of the activity, with the `counter` that it belongs to and its `cell`."""
+    ids = F.create_map(*(part for name, column in COUNTS.items() for part in (F.lit(name), column)))
+    cell = floor_to("micros", GAP).alias("cell")
+    return activity.select("account_id", F.explode(ids).alias("counter", "id"), cell).where("id IS NOT NULL")
+
+
+def _ids_of(chosen: DataFrame, sightings: DataFrame) -> DataFrame:
+    """The ids sighted within the chosen sessions, each with its session's bounds."""
+    within = sessions.within_sessions(sightings, chosen.select(*BOUNDS), "account_id", "cell", GAP)
+    return within.select(*BOUNDS, "counter", "id")
+
+
 def _with_shelf(rows: DataFrame) -> DataFrame:
     is_long = F.col("session_end") - F.col("session_start") > DAY
     return rows.withColumn("shelf", F.when(is_long, LONG).otherwise(utc_date("session_end").cast("string")))

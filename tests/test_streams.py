@@ -59,6 +59,7 @@ def send(spark, tmp_path):
         ("stream_kills_by_tier", LiveKillsByTier, "pairs"),
         ("stream_match_lifecycle", LiveMatchStatus, "matches"),
         ("stream_player_sessions", LivePlayerSessions, "activity"),
+        ("stream_player_sessions", LivePlayerSessions, "sessions"),
         ("stream_kill_damage_join", LiveKillDamagePairs, "blows"),
         ("stream_player_totals", LivePlayerTotals, "totals"),
         ("stream_quality_alerts", LiveQualityAlerts, "hours"),
@@ -162,6 +163,20 @@ def test_a_session_of_several_days_takes_in_a_late_event(spark, tmp_path, send):
     assert_same_rows(live.read(), [("A", at(-1800), at(1800 * steps), steps + 2, 1)])
 
 
+def test_a_session_that_never_ends_grows_without_opening_its_old_hours(spark, tmp_path, send):
+    live, steps = LivePlayerSessions(spark, str(tmp_path / "live")), 100
+    end = 1800 * steps
+    old = [kill(f"e{n}", "A", None, match_id=f"m{n // 50}", at=1800 * n) for n in range(steps + 1)]
+    send(live, *map(record, old, range(len(old))))
+    # Ids from the first day, ids from the last moment, and new ones.
+    ids = [("e0", "m0"), ("e100", "m2"), ("new", "m3")]
+    new = [kill(event_id, "A", None, match_id=match_id, at=end + 60) for event_id, match_id in ids]
+    hours = sorted(tmp_path.glob("live/activity/hour_start=*"))
+    with unreadable(file for hour in hours[:-1] for file in hour.glob("*.parquet")):
+        send(live, *map(record, new, range(500, 503)))
+    assert_same_rows(live.read(), [("A", at(0), at(end + 60), steps + 2, 4)])
+
+
 def test_a_late_hit_from_before_midnight_explains_a_kill(spark, tmp_path, send):
     live, midnight = LiveKillDamagePairs(spark, str(tmp_path / "live")), 12 * 3600
     send(live, record(kill("k", "A", "B", at=midnight + 4), 0))
