@@ -30,11 +30,13 @@ from arenalake.llm.arrays import (
 from arenalake.llm.queues import with_queue_offset
 from arenalake.llm.shipping import ship
 from arenalake.llm.tokenizer import ByteTokenizer
-from arenalake.scratch import materialize_measuring
+from arenalake.operators.running import BlockedOrder, with_row_number
+from arenalake.scratch import materialize, materialize_measuring, release
 
 # Credit is counted in integers with this many binary places, so that all tasks agree on it.
 CREDIT_BITS = 24
 
+_DOCUMENT = ["doc_id", "source", "text_hash"]
 _PIECE = (
     "start long, length long, doc_tokens long, sequence_id long, offset long, queue_offset long, ids binary"
 )
@@ -89,19 +91,20 @@ def pack(
 
     A null text is empty and gives the separator alone. Null is a source like any other. Every row is
     packed, also a repeated one or one without id; `queue_offset` tells the pieces of such rows apart.
+    Each repeat draws its own place in the queue, so it does not follow its original.
     """
     if sequence_length < 1 or min_quantum < 1 or any(weight < 0 for weight in (weights or {}).values()):
         raise ValueError("sequence_length and min_quantum must be positive, and no weight negative")
     tokenizer = ByteTokenizer(tokenizer_path)
     id_type = "<u2" if max(tokenizer.size - 1, separator_id) < 1 << 16 else "<u4"
+    addresses = {"row_id": F.monotonically_increasing_id(), "writer": F.spark_partition_id()}
     encoded, counted = materialize_measuring(
-        _encoded(docs, tokenizer, separator_id, id_type), count=F.count("*")
+        _encoded(docs, tokenizer, separator_id, id_type).withColumns(addresses), count=F.count("*")
     )
     queue, schedule = _plan_queues(encoded, sequence_length, weights, min_quantum)
-    identity = ["doc_id", "source", "text_hash"]
-    queued = with_queue_offset(
-        encoded.withColumn("queue", queue), "queue", "doc_tokens", identity, counted["count"], seed
-    )
+    places = _places(encoded.drop("ids").withColumn("queue", queue), counted["count"], seed)
+    # A left join never broadcasts the tokens, however small many copies make their files.
+    queued = encoded.select("row_id", "doc_id", "source", "doc_tokens", "ids").join(places, "row_id", "left")
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "ids"):
@@ -167,6 +170,20 @@ def _plan_queues(
     return _by_source({row.source: queue for queue, row in enumerate(large)}, len(large)), schedule
 
 
+def _places(rows: DataFrame, row_count: int, seed: int) -> DataFrame:
+    """The `queue` and `queue_offset` of each stored `row_id`, worked out without moving any token.
+
+    Equal rows are numbered, in blocks by the task that wrote them, so that even a huge group of them is
+    no hot key. Which of them gets which number makes no difference.
+    """
+    among_copies = BlockedOrder(_DOCUMENT, F.col("writer"), ["row_id"])
+    numbered = materialize(with_row_number(rows, "copy", among_copies).drop("writer"))
+    queued = with_queue_offset(numbered, "queue", "doc_tokens", [*_DOCUMENT, "copy"], row_count, seed)
+    places = materialize(queued.select("row_id", "queue", "queue_offset"))
+    release(numbered)
+    return places
+
+
 def _by_source(values: Mapping[str | None, float], default: float) -> Column:
     cases = (F.when(F.col("source").eqNullSafe(source), value) for source, value in values.items())
     return F.coalesce(*cases, F.lit(default))

@@ -3,6 +3,7 @@
 import random
 import zlib
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -111,6 +112,23 @@ def test_every_sequence_holds_the_weights_until_a_source_runs_out(spark, tokeniz
     assert sum(piece["ids"].endswith((70_000).to_bytes(4, "little")) for piece in pieces) == len(rows)
 
 
+def test_repeats_of_a_document_are_spread_over_its_queue(spark, tokenizer_path):
+    pieces = dicts(pack(documents(spark, corpus("a" * 200) * 3), tokenizer_path, SEPARATOR, 256))
+    in_line = sorted({(piece["queue_offset"], piece["doc_id"]) for piece in pieces})
+    assert len(in_line) == 600
+    assert sum(first == second for (_, first), (_, second) in pairwise(in_line)) < 10
+
+
+def test_a_large_group_of_equal_rows_is_cut_by_several_tasks(spark, tokenizer_path):
+    docs = spark.range(0, 6000, numPartitions=4).selectExpr(
+        "CAST(NULL AS long) AS doc_id", "'the same' AS text", "'a' AS source"
+    )
+    packed = pack(docs, tokenizer_path, SEPARATOR, 256)
+    pieces = dicts(packed.selectExpr("*", "spark_partition_id() AS task"))
+    assert len(sequences_of(pieces, 256)) == -(-6000 * 3 // 256)
+    assert max(Counter(piece["task"] for piece in pieces).values()) < 0.6 * len(pieces)
+
+
 def test_no_documents_give_no_pieces(spark, tokenizer_path):
     assert assemble_sequences(pack(documents(spark, []), tokenizer_path, SEPARATOR), 0).count() == 0
 
