@@ -106,7 +106,8 @@ def mix(sized: DataFrame, targets: DataFrame, layout: Layout = Layout()) -> Data
 def mixed_documents(docs: DataFrame, pieces: DataFrame) -> DataFrame:
     """The rows of `docs` once for every pass that takes any of their words, with only the words taken.
 
-    A text taken whole is unchanged. Otherwise its separate stretches are joined by line ends.
+    A text taken whole is unchanged. Otherwise its separate stretches are joined by line ends. Of rows that
+    are one document but differ in other columns, the least by its JSON form stands for it.
     """
     taken = pieces.groupBy(*DOCUMENT, "size", "epoch").agg(
         F.when(F.sum("length") < F.col("size"), F.sort_array(F.collect_list(F.array("start", "length"))))
@@ -116,10 +117,11 @@ def mixed_documents(docs: DataFrame, pieces: DataFrame) -> DataFrame:
     identity = F.struct(
         "doc_id", F.col("source").cast("string").alias("source"), F.xxhash64("text").alias("text_hash")
     )
+    copy = F.row_number().over(Window.partitionBy("document").orderBy(F.to_json("bundle")))
     # With one key that is never null, the window that drops repeated rows and the join share a shuffle.
     rows = (
         docs.select(F.to_json(identity).alias("document"), bundle(), "text")
-        .withColumn("copy", F.row_number().over(Window.partitionBy("document").orderBy(F.lit(0))))
+        .withColumn("copy", copy)
         .where(F.col("copy") == 1)
         .join(passes.select(F.to_json(F.struct(*DOCUMENT)).alias("document"), "passes"), "document")
         .select("bundle", "text", F.inline("passes"))

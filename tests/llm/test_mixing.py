@@ -120,6 +120,13 @@ def test_mixed_documents_hold_just_the_words_taken(spark, rows, mix):
     assert all(text == texts[doc_id] for doc_id, text in found if words_of(text) == words[doc_id])
 
 
+def test_the_row_that_stands_for_a_document_does_not_depend_on_their_order(spark):
+    rows = [(1, "a b", "x", lang) for lang in ("fr", "de", "en")]
+    for ordered in (rows, rows[::-1]):
+        docs = frame(spark, ordered, "doc_id long, text string, source string, lang string").coalesce(1)
+        assert_same_rows(mixing.mixed_documents(docs, mixed(docs)[1]), [(1, "a b", "x", "de")])
+
+
 def test_a_source_without_weight_is_not_taken(spark):
     sized = mixing.sized_documents(documents(spark, [(1, "a b", "x"), (2, "a " * 20, "y"), (3, "a", "z")]))
     weights = frame(spark, [("x", 1.0), ("y", 0.0), ("absent", 9.0)], "source string, weight double")
