@@ -10,14 +10,17 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from arenalake.functions.numbers import or_zero
 from arenalake.llm.arrays import item_sums, owners, sliced
 from arenalake.llm.learning import fit_logistic, labelled_sample, sigmoid
 from arenalake.llm.shipping import ship
 from arenalake.llm.text import Texts, map_texts, ngram_starts, window_hashes
 from arenalake.llm.text_statistics import BASE_COUNTS, base_counts
+from arenalake.scratch import materialize, release
 
 WORD_WIDTHS = (1, 2)
 CHARACTER_WIDTHS = (2, 4)
@@ -61,17 +64,20 @@ class NgramModel:
 
 
 def fit_ngram_model(
-    docs: DataFrame, labels: DataFrame, max_rows: int = 4000, max_bytes: int = 16_000_000
+    docs: DataFrame,
+    labels: DataFrame,
+    max_rows: int = 4000,
+    max_bytes: int = 16_000_000,
+    long_text_bytes: int = 250_000,
 ) -> NgramModel:
     """Learn from a sample of the labelled documents how likely a text is to have label 1.
 
-    The sample has at most `max_rows` whole texts of `max_bytes` in all. A quarter of it is held back for
-    calibration. Without examples of both labels the model has no opinion and gives every text the
-    probability 0.5. See `labelled_sample` for odd labels.
+    The sample has at most `max_rows` whole texts of `max_bytes` in all. Texts of over `long_text_bytes`
+    get only the room that the others leave. A quarter of the sample is held back for calibration. Without
+    examples of both labels the model has no opinion and gives every text the probability 0.5. See
+    `labelled_sample` for odd labels.
     """
-    sample = labelled_sample(docs, labels, max_rows).withColumn("order", F.xxhash64("text"))
-    running_bytes = F.sum(F.coalesce(F.octet_length("text"), F.lit(0))).over(Window.orderBy("order", "label"))
-    table = sample.withColumn("bytes", running_bytes).where(F.col("bytes") <= max_bytes).toArrow()
+    table = _collected(labelled_sample(docs, labels, max_rows), max_bytes, long_text_bytes)
     training, held_back = [], []
     for batch in sliced(table.to_batches(), "text", 1 << 17):
         orders, sample_labels = (batch[name].to_pylist() for name in ("order", "label"))
@@ -111,6 +117,18 @@ def judge(
     )
 
 
+def _collected(sample: DataFrame, max_bytes: int, long_text_bytes: int) -> pa.Table:
+    """The rows of a sample that fit `max_bytes`, in a random `order`. Only their sizes meet in one task."""
+    stored = materialize(
+        sample.withColumns({"order": F.xxhash64("text"), "bytes": or_zero(F.octet_length("text"))})
+    )
+    admission = Window.orderBy(F.greatest("bytes", F.lit(long_text_bytes)), "order", "doc_id")
+    fitting = stored.select("doc_id", F.sum("bytes").over(admission).alias("filled"))
+    table = stored.join(fitting.where(F.col("filled") <= max_bytes), "doc_id", "left_semi").toArrow()
+    release(stored)
+    return table.sort_by([("order", "ascending"), ("label", "ascending")])
+
+
 def _ngram_buckets(texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each kind of n-gram, the bucket of every occurrence as a ragged array by text."""
     words, characters = (_with_ditto_marks(texts), texts.word_bounds), texts.code_points()

@@ -79,6 +79,15 @@ def test_the_rules_reject_unseen_junk_and_odd_rows_and_keep_clean_text(spark):
     assert judge(documents(spark, []), model).count() == 0
 
 
+def test_huge_labelled_texts_do_not_crowd_out_the_sample(spark):
+    rng, unseen = random.Random(8), labelled_texts(2, 40)
+    examples = [*labelled_texts(1, 300), *((prose(rng, 50) * 2000, 1) for _ in range(60))]
+    model = fit_ngram_model(*training_set(spark, examples), max_bytes=500_000)
+    verdicts = judge(numbered(spark, [text for text, _ in unseen]), model)
+    expected = [(number, bool(label)) for number, (_, label) in enumerate(unseen)]
+    assert_same_rows(verdicts.select("doc_id", "kept"), expected)
+
+
 def test_probabilities_are_calibrated_to_noisy_labels(spark):
     rng = random.Random(4)
     noisy = [(text, label if rng.random() < 0.8 else 1 - label) for text, label in labelled_texts(5, 2000)]
