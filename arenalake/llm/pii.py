@@ -46,14 +46,14 @@ class SpanModel:
 
 
 def find_personal_data(docs: DataFrame, min_probability: float = 0.6) -> DataFrame:
-    """One row per span: `doc_id`, `kind`, `start`, `end`, `is_base` and `probability`.
+    """One row per span: `doc_id`, `text_hash`, `kind`, `start`, `end`, `is_base` and `probability`.
 
     Positions count code points from 0, and the end is exclusive. Within a kind, matches are leftmost and
     do not overlap. A span of a base kind is reported exactly if it passes its kind's rule. Any other is
     reported if it reaches `min_probability` and lies inside no base span.
 
     Null and empty texts have no spans. Rows equal in id and text are one document, and a null id is an id
-    like any other.
+    like any other. `text_hash`, the `xxhash64` of the text, tells different texts under one id apart.
     """
     candidates = materialize(candidate_spans(docs))
     models = fit_span_models(candidates)
@@ -65,29 +65,32 @@ def find_personal_data(docs: DataFrame, min_probability: float = 0.6) -> DataFra
     return (
         accepted.withColumn("stands", is_base | (F.col("end") > or_zero(base_reach)))
         .where("stands")
-        .select("doc_id", name.alias("kind"), "start", "end", is_base.alias("is_base"), "probability")
+        .select(*_DOCUMENT, name.alias("kind"), "start", "end", is_base.alias("is_base"), "probability")
     )
 
 
 def candidate_spans(docs: DataFrame) -> DataFrame:
     """Every proposed span with its `votes` and `shape`, and for base kinds `passes_rule`, but no text."""
-    value = F.col("value")
-    in_order = Window.partitionBy(*_DOCUMENT, "kind").orderBy("index")
-    is_first_copy = F.lag("index", default=-1).over(in_order) != F.col("index")
-    judged = _matches(docs).select(
-        *_DOCUMENT,
-        "kind",
-        "index",
-        F.length(value).alias("length"),
-        (F.col("gap") + F.length(value)).alias("advance"),
-        by_kind(lambda kind: kind.rule(value) if kind.rule else None).alias("passes_rule"),
-        _struct(votes(value, F.col("before"))).alias("votes"),
-        _struct(_shape(value, F.col("before"))).alias("shape"),
-    )
+
+    def judge(match: Column, index: Column) -> Column:
+        value, before = match["value"], match["before"]
+        return F.struct(
+            index.alias("index"),
+            F.length(value).alias("length"),
+            (match["gap"] + F.length(value)).alias("advance"),
+            by_kind(lambda kind: kind.rule(value) if kind.rule else None).alias("passes_rule"),
+            _struct(votes(value, before)).alias("votes"),
+            _struct(_shape(value, before)).alias("shape"),
+        )
+
+    judged = _matches(docs).select(*_DOCUMENT, "kind", F.transform("matches", judge).alias("spans"))
+    of_one_kind = Window.partitionBy(*_DOCUMENT, "kind")
+    # Spark applies this limit in each task before the shuffle too, so a much repeated row is no hot key.
     return (
-        judged.withColumn("is_first_copy", is_first_copy)
-        .where("is_first_copy")
-        .withColumn("end", F.sum("advance").over(in_order))
+        judged.withColumn("copy", F.row_number().over(of_one_kind.orderBy("kind")))
+        .where(F.col("copy") == 1)
+        .select(*_DOCUMENT, "kind", F.inline("spans"))
+        .withColumn("end", F.sum("advance").over(of_one_kind.orderBy("index")))
         .select(
             *_DOCUMENT,
             "kind",
@@ -154,7 +157,7 @@ def estimate_reliabilities(cast: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def _matches(docs: DataFrame) -> DataFrame:
-    """Each match of each kind: its `index`, `value`, the text `before` it and the `gap` since the last one.
+    """A text's `matches` of each kind: their `value`, the text `before` and the `gap` since the last one.
 
     Splitting a text by a pattern gives the gaps between that pattern's matches.
     """
@@ -169,7 +172,6 @@ def _matches(docs: DataFrame) -> DataFrame:
     def describe(value: Column, index: Column) -> Column:
         gap = F.get("gaps", index)
         return F.struct(
-            index.alias("index"),
             value.alias("value"),
             F.length(gap).alias("gap"),
             F.right(gap, F.lit(CONTEXT_CHARS)).alias("before"),
@@ -190,7 +192,7 @@ def _matches(docs: DataFrame) -> DataFrame:
             *_DOCUMENT,
             F.inline(F.array_compact(F.array(*(found(*numbered) for numbered in enumerate(KINDS))))),
         )
-        .select(*_DOCUMENT, "kind", F.inline(F.transform("values", describe)))
+        .select(*_DOCUMENT, "kind", F.transform("values", describe).alias("matches"))
     )
 
 

@@ -64,8 +64,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's personal data as `kind:start:end`, with counts and a digest of the base spans."""
-    docs = read_documents(spark, data_dir)
+    """Each document's personal data as `kind:start:end`, with counts and a digest of the base spans.
+
+    Repeated rows give one row, and different texts under one id a row each.
+    """
+    docs, document = read_documents(spark, data_dir), ["doc_id", "text_hash"]
     order = F.array_position(F.lit([kind.name for kind in KINDS]), F.col("kind"))
     span = F.struct(order.alias("order"), "start", F.concat_ws(":", "kind", "start", "end").alias("label"))
 
@@ -73,12 +76,13 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.sort_array(F.collect_list(spans))["label"], ",")
 
     counts = {f"n_{kind.name}": F.count_if(F.col("kind") == kind.name) for kind in KINDS if kind.rule}
-    found = pii.find_personal_data(docs).groupBy("doc_id").agg(
+    found = pii.find_personal_data(docs).groupBy(*document).agg(
         *(count.alias(name) for name, count in counts.items()),
         listing(F.when(F.col("is_base"), span)).alias("base"),
         listing(span).alias("spans"),
     )
-    listed = lookup(docs.select("doc_id").distinct(), found, ["doc_id"]).fillna("", ["base", "spans"])
+    everyone = docs.select("doc_id", F.xxhash64("text").alias("text_hash")).distinct()
+    listed = lookup(everyone, found, document).fillna("", ["base", "spans"])
     return listed.select(
         "doc_id",
         *(or_zero(name).alias(name) for name in counts),
