@@ -140,7 +140,7 @@ def _encoded(docs: DataFrame, tokenizer: ByteTokenizer, separator_id: int, id_ty
     shared = ship(docs.sparkSession, tokenizer)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, "text", 1 << 21):
+        for batch in sliced(batches, "text", 1 << 23):
             ids, bounds = shared.value.encode(batch["text"])
             ids, sizes = np.insert(ids, bounds[1:], separator_id).astype(id_type), np.diff(bounds) + 1
             described = batch.drop_columns("text").append_column("doc_tokens", pa.array(sizes))

@@ -2,19 +2,21 @@
 
 import json
 import os
-from itertools import chain, pairwise
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from arenalake.llm.arrays import bounds_of, byte_strings, from_binary, to_binary
+from arenalake.llm.arrays import bounds_of, byte_strings, from_binary, portions, to_binary
 
-# A worker remembers the ids of about this many words, and of each at most this many bytes.
+# A worker remembers the ids of this many words, each of at most this many bytes.
 _REMEMBERED_WORDS = 600_000
-_LONGEST_REMEMBERED_IDS = 48
-_WORDS_PER_CALL = 8192
+_LONGEST_REMEMBERED_WORD = 32
+_KNOWN = pa.schema({"word": pa.binary(), "ids": pa.binary()})
+_BYTES_PER_CALL = 1 << 13
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -48,14 +50,14 @@ class ByteTokenizer:
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
         self._token_bytes[list(added.values())] = [len(token.encode()) for token in added]
         self._library = None
-        self._known: dict[bytes, bytes] = {}
+        self._known = pa.RecordBatch.from_pylist([], _KNOWN)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of each text as a ragged array of unsigned 32-bit integers. Null has none."""
         data, bounds = from_binary(texts)
         cuts = _safe_cuts(data, bounds)
         words = to_binary(data, cuts).dictionary_encode()
-        encoded = pa.array(self._encode_words(byte_strings(words.dictionary)), pa.large_binary())
+        encoded = self._encode_words(words.dictionary).cast(pa.large_binary())
         ids, word_bounds = from_binary(encoded.take(words.indices), "<u4")
         return ids, word_bounds[np.searchsorted(cuts, bounds)]
 
@@ -71,38 +73,56 @@ class ByteTokenizer:
             self._library.no_padding()
         return self._library
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        # Common words are met early, so the words met last are the ones to forget.
-        if len(self._known) > _REMEMBERED_WORDS:
-            for _ in range(len(self._known) - _REMEMBERED_WORDS * 2 // 3):
-                self._known.popitem()
-        encoded = list(map(self._known.get, words))
-        missing = [index for index, ids in enumerate(encoded) if ids is None]
-        for start in range(0, len(missing), _WORDS_PER_CALL):
-            indices = missing[start : start + _WORDS_PER_CALL]
-            new_ids = self._encode_new([words[index].decode(errors="replace") for index in indices])
-            for index, ids in zip(indices, new_ids, strict=True):
-                encoded[index] = ids
-                if len(ids) <= _LONGEST_REMEMBERED_IDS:
-                    self._known[words[index]] = ids
-        return encoded
-
-    def _encode_new(self, words: list[str]) -> list[bytes]:
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The ids of some distinct words. To remember them, the words unused for longest are forgotten."""
+        # Looking the known words up among these, and not the reverse, keeps the hash table small.
+        places = pc.index_in(self._known["word"], words)
+        met, is_new = places.drop_null().to_numpy(), np.ones(len(words), bool)
+        is_new[met] = False
+        order = np.empty(len(words), np.int64)
+        order[np.concatenate([met, np.flatnonzero(is_new)])] = np.arange(len(words))
+        parts = [self._known["ids"].filter(places.is_valid()), self._encode_new(words.filter(is_new))]
+        ids = pa.concat_arrays(parts).take(order)
+
+        is_short = pc.less_equal(pc.binary_length(words), _LONGEST_REMEMBERED_WORD)
+        recent = pa.record_batch([words, ids], _KNOWN).filter(is_short)[:_REMEMBERED_WORDS]
+        older = self._known.filter(places.is_null())[: _REMEMBERED_WORDS - len(recent)]
+        self._known = pa.concat_batches([recent, older])
+        return ids
+
+    def _encode_new(self, words: pa.Array) -> pa.Array:
         """Encode words joined into few strings, and tell their ids apart by the lengths of the tokens."""
-        breaks = [index for index, word in enumerate(words) if not (word[0] == " " and word[1:2].isalpha())]
-        strings = ["".join(words[start:end]) for start, end in pairwise([0, *breaks, len(words)])]
-        results = self._loaded().encode_batch_fast(strings, add_special_tokens=False)
-        ids = np.fromiter(chain.from_iterable(result.ids for result in results), "<u4")
-        word_bounds = bounds_of([len(word.encode()) for word in words])
-        return byte_strings(to_binary(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), word_bounds)))
+        data, bounds = from_binary(_valid_text(words))
+        # A word that begins with a space and a letter gets the same ids after any other word.
+        starts, sizes = bounds[:-1], np.diff(bounds)
+        may_follow = (data[starts] == 0x20) & _is_letter(data[starts + (sizes > 1)])
+        parts = [np.empty(0, "<u4")]
+        for some in portions(sizes, _BYTES_PER_CALL):
+            cuts = np.union1d(starts[some][~may_follow[some]], bounds[[some.start, some.stop]])
+            strings = [string.decode() for string in byte_strings(to_binary(data, cuts))]
+            results = self._loaded().encode_batch_fast(strings, add_special_tokens=False)
+            parts.append(np.fromiter(chain.from_iterable(result.ids for result in results), "<u4"))
+        ids = np.concatenate(parts)
+        return to_binary(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
+
+
+def _valid_text(words: pa.Array) -> pa.Array:
+    """The words as strings, with the replacement character for bytes that are not UTF-8."""
+    try:
+        return words.cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([word.decode(errors="replace") for word in byte_strings(words)])
+
+
+def _is_letter(data: np.ndarray) -> np.ndarray:
+    folded = data | 0x20
+    return (folded >= ord("a")) & (folded <= ord("z"))
 
 
 def _safe_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The ends of texts, and the spaces that follow visible ASCII or lead an ASCII letter."""
-    before, folded_after = data[:-2], data[2:] | 0x20
-    follows_visible = (before > 0x20) & (before < 0x7F)
-    leads_letter = (folded_after >= ord("a")) & (folded_after <= ord("z"))
+    follows_visible = (data[:-2] > 0x20) & (data[:-2] < 0x7F)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-2] = (data[1:-1] == 0x20) & (follows_visible | leads_letter)
+    is_cut[1:-2] = (data[1:-1] == 0x20) & (follows_visible | _is_letter(data[2:]))
     is_cut[bounds] = True
     return np.flatnonzero(is_cut)

@@ -59,6 +59,14 @@ def test_forgetting_words_changes_no_id(byte_tokenizer, token_ids, monkeypatch):
         assert byte_tokenizer.encode(pa.array([text]))[0].tolist() == token_ids(text)
 
 
+def test_bytes_that_are_not_text_are_encoded_as_replacement_characters(byte_tokenizer, token_ids):
+    # These bytes are corrupted on purpose for the test.
+    texts = [b"good \xff\xfe bad \xe2\x82 cut", b"\xc3", b"good bad"]
+    ids, bounds = byte_tokenizer.encode(pa.array(texts, pa.binary()))
+    expected = [token_ids(text.decode(errors="replace")) for text in texts]
+    assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
+
+
 def test_a_tokenizer_that_alters_text_is_refused():
     with pytest.raises(ValueError, match="byte-level"):
         ByteTokenizer(tokenizer_file("word_bpe_49k.json"))
