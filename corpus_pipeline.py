@@ -2,8 +2,12 @@
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of input tables, and works on all
 that the stage before it kept. All but the last return the columns of `docs`.
+
+As a job: `spark-submit corpus_pipeline.py --input-dir corpus --output-dir prepared`.
 """
 
+import argparse
+import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,7 +17,9 @@ from arenalake.llm import line_dedup, mixing, near_dedup, packing, quality_rules
 from arenalake.llm.bundles import bundle, unbundled
 from arenalake.llm.text import WORD
 from arenalake.llm.tokenizer import tokenizer_file
-from arenalake.scratch import materialize_step, release
+from arenalake.locations import Location
+from arenalake.scratch import materialize_step, release, short_lived_scratch
+from arenalake.session import start_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -84,6 +90,39 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def build(spark: SparkSession, sf_dir: str, output_dir: str) -> dict[str, int]:
+    """Keep each stage's result in a folder of its name under `output_dir`, and return their row counts.
+
+    A result gets its name only when it is complete, and a stage that has one is skipped. A stopped build
+    thus goes on where it was, and new input needs a new `output_dir`.
+    """
+    docs, row_counts = queries.read_documents(spark, sf_dir), {}
+    for name, stage in STAGES:
+        result = Location(spark, f"{output_dir}/{name}")
+        if not result.exists():
+            draft = Location(spark, f"{output_dir}/_{name}-{uuid.uuid4().hex}")
+            with short_lived_scratch(spark):
+                stage(spark, docs, sf_dir).write.parquet(draft.path)
+            draft.move_unless_moved(result)
+        docs = spark.read.parquet(result.path)
+        row_counts[name] = docs.count()
+    return row_counts
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--input-dir", required=True, help="holds documents.parquet and labels.parquet")
+    parser.add_argument("--output-dir", required=True, help="gets one Parquet folder for each stage")
+    arguments = parser.parse_args()
+    spark = start_session("arenalake corpus pipeline")
+    for name, rows in build(spark, arguments.input_dir, arguments.output_dir).items():
+        print(f"{name}: {rows:,} rows")
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     """Bring `n_chars`, where there is such a column, in line with a changed text."""
     return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
+
+
+if __name__ == "__main__":
+    main()
