@@ -99,5 +99,25 @@ def test_a_run_keeps_its_input_and_leaves_only_its_result_in_scratch_space(spark
     assert pq.read_table(input_path(folder, "documents")).num_rows == 9
 
 
+def test_a_stopped_build_goes_on_after_its_last_complete_stage(spark, tmp_path, monkeypatch):
+    folder = data_folder(tmp_path, [document(number, "a b") for number in range(6)], [])
+    output, calls = str(tmp_path / "prepared"), []
+
+    def keeping(condition):
+        def stage(spark, docs, sf_dir):
+            calls.append(condition)
+            return docs.where(condition)
+
+        return stage
+
+    first, stopping = ("first", keeping("doc_id < 4")), "assert_true(doc_id < 0, 'stopped') IS NULL"
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, ("second", keeping(stopping))])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.build(spark, folder, output)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, ("second", keeping("doc_id > 0"))])
+    assert corpus_pipeline.build(spark, folder, output) == {"first": 4, "second": 3}
+    assert calls == ["doc_id < 4", stopping, "doc_id > 0"]
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(tmp_path, [], [])).count() == 0
