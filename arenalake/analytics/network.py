@@ -80,7 +80,7 @@ def player_communities(kills: DataFrame, seed: int) -> DataFrame:
     """
     graph = duel_graph(head_to_head(kills))
     edges = graph.records.select("node", "neighbour", (F.col("wins") + F.col("losses")).alias("weight"))
-    found = materialize(communities(edges, seed))
+    found = communities(edges, seed)
     labelled = lookup(lookup(edges, found, ["node"]), found.toDF("neighbour", "theirs"), ["neighbour"])
     players = graph.with_accounts(
         labelled.groupBy("node", "community").agg(

@@ -1,6 +1,7 @@
 """Communities by the Louvain method (Blondel et al., 2008), with all nodes deciding at once."""
 
 from dataclasses import dataclass
+from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from arenalake.functions.hashing import chance, seeded_draw
 from arenalake.functions.numbers import total
 from arenalake.operators.joins import lookup
-from arenalake.scratch import materialize_measuring, release
+from arenalake.scratch import materialize_measuring, materialize_step, release
 
 # Moves to a smaller community are made only this often, or neighbours would swap places for ever.
 DOWNHILL_CHANCE = 0.25
@@ -36,9 +37,14 @@ def communities(edges: DataFrame, seed: int, tolerance: float = 0.002) -> DataFr
     Nodes move to the community that raises modularity most; then communities become the nodes of
     the next, smaller level. Unlike label propagation, this lets no hub draw everyone into its own.
     Passes and levels both go on until they raise the measured modularity by less than `tolerance`.
+    The result is stored, and the tables of all levels are freed.
     """
     if tolerance <= 0:
         raise ValueError("the tolerance must be positive")
+    return materialize_step(edges.sparkSession, partial(_climb_levels, edges, seed, tolerance))
+
+
+def _climb_levels(edges: DataFrame, seed: int, tolerance: float) -> DataFrame:
     level = _stored_level(edges.groupBy("node").agg(F.sum("weight").alias("degree")), edges)
     membership = level.nodes.select("node", F.col("node").alias("community"))
     for depth in count():

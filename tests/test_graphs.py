@@ -125,6 +125,15 @@ def test_elo_writes_an_idle_account_for_no_later_date(spark):
     assert written == len(elo_duel_by_duel(duels))
 
 
+def test_communities_leave_only_their_result_in_scratch_space(spark):
+    edges = both_ways(spark, [*combinations(range(4), 2), *combinations(range(4, 8), 2), (3, 4)])
+    with short_lived_scratch(spark):
+        found = communities.communities(edges, seed=1)
+        assert len(list(Path(scratch_path(spark, "probe")).parent.iterdir())) == 1
+        members = found.groupBy("community").agg(F.sort_array(F.collect_list("node"))).drop("community")
+        assert_same_rows(members, [([0, 1, 2, 3],), ([4, 5, 6, 7],)])
+
+
 def test_community_passes_go_on_until_no_move_is_worth_making(spark, monkeypatch):
     pick, best_communities, offers = random.Random(3), communities._best_communities, defaultdict(list)
     pairs = {
