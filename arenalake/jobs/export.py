@@ -1,6 +1,7 @@
 """Export the raw log as JSON Lines, one folder per day on which matches started."""
 
 from functools import partial
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,9 +10,9 @@ from arenalake import schemas
 from arenalake.functions.times import parse_micros, utc_date
 from arenalake.layers.envelopes import with_record_bytes
 from arenalake.layers.silver import is_type
-from arenalake.operators.joins import lookup
-from arenalake.operators.running import stored_in_blocks
-from arenalake.scratch import short_lived_scratch
+from arenalake.operators.joins import broadcast_if_few, lookup
+from arenalake.operators.running import cut_in_blocks
+from arenalake.scratch import materialize_measuring, short_lived_scratch
 from arenalake.session import concurrently
 from arenalake.sources.bronze import read_bronze
 from arenalake.sources.row_files import read_snapshots
@@ -24,6 +25,8 @@ DELIVERY = "delivery struct<micros: bigint, partition: int, offset: bigint>"
 # The publisher reads a file whole, so none may be large.
 ENVELOPES_PER_FILE = 100_000
 
+Compression = Literal["none", "gzip"]
+
 
 class Export:
     """An export folder: envelopes by `export_day`, each with its `delivery`, and the snapshots undivided."""
@@ -34,21 +37,36 @@ class Export:
         self.events = Table(spark, f"{folder}/events", by_day, "export_day", file_format="json")
         self.snapshots = Table(spark, f"{folder}/snapshots", schemas.SNAPSHOT, file_format="json")
 
-    def replace(self, bronze: DataFrame, snapshots: DataFrame) -> None:
-        """Write both tables anew. Readers see each one's earlier rows until its write is complete."""
-        # Rebalancing gathers small days into single files and splits large ones over many tasks.
-        envelopes = with_export_day(bronze).hint("rebalance", "export_day")
-        concurrently(
-            self.spark,
-            partial(self.events.replace, envelopes, maxRecordsPerFile=ENVELOPES_PER_FILE),
-            partial(self.snapshots.replace, snapshots),
-        )
-
-
-def export_log(spark: SparkSession, bronze_dir: str, snapshots_path: str, export_dir: str) -> None:
-    """Replace the export by every envelope of Bronze, repeats included, and all snapshots."""
+    def replace(self, bronze: DataFrame, snapshots: DataFrame, compression: Compression = "none") -> None:
+        """Write both tables anew. Readers see each one's earlier rows until its write is complete.
+
+        `compression` applies to the envelopes. `replay_export` reads them either way, but the publisher
+        of day files takes only plain ones.
+        """
+        options = {"maxRecordsPerFile": ENVELOPES_PER_FILE, "compression": compression}
+        with short_lived_scratch(self.spark):
+            # Rebalancing gathers small days into single files and splits large ones over many tasks.
+            envelopes = with_export_day(bronze).hint("rebalance", "export_day")
+            concurrently(
+                self.spark,
+                partial(self.events.replace, envelopes, **options),
+                partial(self.snapshots.replace, snapshots),
+            )
+
+
+def export_log(
+    spark: SparkSession,
+    bronze_dir: str,
+    snapshots_path: str,
+    export_dir: str,
+    compression: Compression = "none",
+) -> None:
+    """Replace the export by every envelope of Bronze, repeats included, and all snapshots.
+
+    Gzip suits an archive that is kept for `replay-export`. `publish` takes only a plain export.
+    """
     bronze, snapshots = read_bronze(spark, bronze_dir), read_snapshots(spark, snapshots_path)
-    Export(spark, export_dir).replace(bronze, snapshots)
+    Export(spark, export_dir).replace(bronze, snapshots, compression)
 
 
 def replay_export(spark: SparkSession, export_dir: str, topic: Topic) -> None:
@@ -59,22 +77,36 @@ def replay_export(spark: SparkSession, export_dir: str, topic: Topic) -> None:
     envelopes = Export(spark, export_dir).events.required().read().drop("export_day")
     with short_lived_scratch(spark):
         # Each even range of deliveries is sent like a file of its own.
-        ranges = stored_in_blocks(with_record_bytes(envelopes), "delivery")
-        position = F.row_number().over(Window.partitionBy("block").orderBy("delivery"))
-        topic.send(ranges.withColumns({"file_name": F.format_string("%010d", "block"), "position": position}))
+        ranges = cut_in_blocks(envelopes, "delivery")
+        files = ranges.withColumn("file_name", F.format_string("%010d", "block"))
+        # The match settles ties, so a position has the same key each time that the topic reads it.
+        position = F.row_number().over(Window.partitionBy("file_name").orderBy("delivery", "match_id"))
+        topic.send(with_record_bytes(files.withColumn("position", position)))
 
 
 def with_export_day(bronze: DataFrame) -> DataFrame:
     """The envelopes with the day of their match's earliest readable start, or null without one.
 
-    A match that crosses midnight thus stays in one folder.
+    A match that crosses midnight thus stays in one folder. Most envelopes bear that day in their own time,
+    so only the exceptions are looked up. While those are few, the envelopes need no shuffle to meet them.
     """
-    starts = bronze.where(is_type(schemas.START) & F.col("match_id").isNotNull())
-    first_day = utc_date(F.min(parse_micros("event_time"))).alias("export_day")
-    days = starts.groupBy("match_id").agg(first_day)
+    keys = ["match_id", "own_day"]
+    dated = bronze.withColumn("own_day", F.substring("event_time", 1, 10).try_cast("date"))
+    start = F.when(is_type(schemas.START) & F.col("match_id").isNotNull(), parse_micros("event_time"))
+    first_day = utc_date(F.min("start").over(Window.partitionBy("match_id")))
+    exceptions, measured = materialize_measuring(
+        dated.groupBy(*keys)
+        .agg(F.min(start).alias("start"))
+        .select(*keys, first_day.alias("first_day"), F.lit(True).alias("is_exception"))
+        .where(~F.col("first_day").eqNullSafe(F.col("own_day"))),
+        count=F.count("*"),
+    )
+    export_day = F.when(F.col("is_exception"), F.col("first_day")).otherwise(F.col("own_day"))
     delivery = F.struct(
         F.unix_micros("kafka_timestamp").alias("micros"),
         F.col("kafka_partition").alias("partition"),
         F.col("kafka_offset").alias("offset"),
     )
-    return lookup(bronze.select(*schemas.ENVELOPE_FIELDS, delivery.alias("delivery")), days, ["match_id"])
+    return lookup(dated, broadcast_if_few(exceptions, measured["count"]), keys).select(
+        *schemas.ENVELOPE_FIELDS, delivery.alias("delivery"), export_day.alias("export_day")
+    )

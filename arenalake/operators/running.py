@@ -10,11 +10,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from arenalake.functions.numbers import or_zero
-from arenalake.scratch import materialize
+from arenalake.scratch import materialize, materialize_measuring, release
 
 _EARLIER_ROWS = (Window.unboundedPreceding, -1)
+# Several blocks to a task even out the loads when blocks are dealt to tasks by their hash.
+_BLOCKS_PER_TASK = 8
+_SAMPLES_PER_BLOCK = 20
 
 
 @dataclass(frozen=True)
@@ -38,6 +42,28 @@ def stored_in_blocks(rows: DataFrame, column: str) -> DataFrame:
     return materialize(rows.repartitionByRange(column).withColumn("block", F.spark_partition_id()))
 
 
+def cut_in_blocks(rows: DataFrame, column: str) -> DataFrame:
+    """Add a `block` that rises with a column, for rows too wide to be shuffled and stored just for that.
+
+    The cuts come from a sample of the column, whose size follows the number of shuffle partitions. They
+    are constants of the result, so a row falls into the same block however often it is read.
+    """
+    blocks = _BLOCKS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    values, measured = materialize_measuring(rows.select(column), count=F.count("*"))
+    sample = values.sample(min(1.0, blocks * _SAMPLES_PER_BLOCK / max(measured["count"], 1)), seed=0)
+    chosen = F.filter(F.sort_array(F.collect_list(column)), lambda _, n: (n + 1) % _SAMPLES_PER_BLOCK == 0)
+    cuts_text, cut_count = sample.agg(F.to_json(chosen), F.size(chosen)).first()
+    release(values)
+    cuts = F.from_json(F.lit(cuts_text), ArrayType(values.schema[column].dataType))
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(cuts, passed + step - 1) <= F.col(column), passed + step).otherwise(passed)
+
+    # A binary search for the number of cuts at or below the value.
+    steps = [2**power for power in reversed(range(max(cut_count, 1).bit_length()))]
+    return rows.withColumn("block", F.aggregate(F.lit(steps), F.lit(0), advance))
+
+
 def with_preceding_sum(rows: DataFrame, name: str, value: Column, order: BlockedOrder) -> DataFrame:
     """Add the sum of `value` over the earlier rows of the key, which is 0 for its first row."""
     return _with_preceding(rows, name, value, order, F.sum, lambda a, b: or_zero(a) + or_zero(b))

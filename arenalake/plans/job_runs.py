@@ -378,7 +378,7 @@ def export_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     They are sent in their first delivery order, so a lake restored from them has the same Silver.
     """
     inputs, folder = Inputs(spark, data_dir), scratch_path(spark, "export")
-    Export(spark, folder).replace(inputs.bronze(), inputs.table("profile_snapshots"))
+    Export(spark, folder).replace(inputs.bronze(), inputs.table("profile_snapshots"), compression="gzip")
     topic = FolderTopic(spark, scratch_path(spark, "topic"))
     replay_export(spark, folder, topic)
     return decode_records(topic.read()).select(*ENVELOPE_FIELDS)

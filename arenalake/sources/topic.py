@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from arenalake import schemas
 from arenalake.locations import Location
+from arenalake.operators.joins import broadcast_if_few
 from arenalake.operators.running import BlockedOrder, stored_in_blocks, with_row_number
 from arenalake.scratch import short_lived_scratch
 from arenalake.sources.table import Progress, Table
@@ -78,15 +79,19 @@ class FolderTopic:
         routed = messages.withColumn("kafka_partition", F.pmod(route, F.lit(self.partitions)))
         share = ["file_name", "kafka_partition"]
         shares = stored_in_blocks(routed.groupBy(*share).count(), "file_name")
+        totals = shares.groupBy("kafka_partition").agg(F.sum("count"), F.count("*")).collect()
+        share_count = sum(files for _, _, files in totals)
+        # A broadcast spares messages that are already gathered by file another shuffle.
+        starts = broadcast_if_few(_starting_points(shares, offsets, clock), share_count)
         place = F.row_number().over(Window.partitionBy(*share).orderBy("position"))
-        records = routed.withColumn("place", place).join(_starting_points(shares, offsets, clock), share)
+        records = routed.withColumn("place", place).join(starts, share)
         records = records.withColumns(
             {
                 "kafka_offset": F.col("first_offset") + F.col("place") - 1,
                 "kafka_timestamp": F.timestamp_micros(F.col("clock") + F.col("position")),
             }
         )
-        sent = dict(shares.groupBy("kafka_partition").sum("count").collect())
+        sent = {partition: count for partition, count, _ in totals}
         ends = {f"offset {partition}": offsets[partition] + count for partition, count in sent.items()}
         stored.append(records, {**marks, **ends, "clock": clock + sum(sent.values())})
 
